@@ -1,0 +1,160 @@
+"""The two trained default models, both fitted by MLlib on complete, unscaled features."""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.ml.classification import (
+    LogisticRegression,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from loanloom.features.scaling import Scaler
+from loanloom.functions.draws import DEFAULT_SEED
+from loanloom.functions.numeric import logistic
+from loanloom.schema import FEATURES, LABEL, DataError
+from loanloom.workspace import shared_folder, small_frame
+
+DEFAULT_C = 0.5
+MAX_ITERATIONS = 500
+
+_VECTOR = "_features"
+# Column metadata that spares MLlib a pass over the data to count the classes.
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+_TOLERANCE = 1e-9
+_FOREST_ROWS_PER_TASK = 500_000
+_LEAST_FOREST_TASKS = 8
+
+
+@dataclass(frozen=True)
+class LogisticModel:
+    """Logistic regression on scaled features. It scores as a plain column expression."""
+
+    scaler: Scaler
+    intercept: float
+    coefficients: dict[str, float]
+
+    @classmethod
+    def fit(
+        cls, features: DataFrame, scaler: Scaler, c: float = DEFAULT_C, weight: str | None = None
+    ) -> "LogisticModel":
+        """Minimise half the sum of squared coefficients plus `c` times the summed log loss.
+
+        Each row counts `weight` times, which is the same as repeating it and reads less. MLlib
+        minimises the mean loss instead, so its penalty is 1 / (c * rows).
+        """
+        times = F.col(weight) if weight else F.lit(1)
+        size, defaults = features.agg(F.sum(times), F.sum(times * F.col(LABEL))).first()
+        if not defaults or defaults == size:
+            raise DataError("training needs both paid and defaulted loans")
+        vectors = features.select(
+            array_to_vector(F.array(*scaler.scaled().values())).alias(_VECTOR),
+            LABEL,
+            times.alias("_times"),
+        )
+        fitted = LogisticRegression(
+            featuresCol=_VECTOR,
+            labelCol=LABEL,
+            weightCol="_times",
+            family="binomial",
+            regParam=1 / (c * size),
+            standardization=False,
+            maxIter=MAX_ITERATIONS,
+            tol=_TOLERANCE,
+        ).fit(vectors)
+        coefficients = dict(zip(FEATURES, fitted.coefficients.toArray().tolist()))
+        return cls(scaler, fitted.intercept, coefficients)
+
+    def score(self, features: DataFrame, into: str = "default_prob") -> DataFrame:
+        """Add the probability of default."""
+        terms = (self.coefficients[name] * value for name, value in self.scaler.scaled().items())
+        return features.withColumn(into, logistic(sum(terms, F.lit(self.intercept))))
+
+    def figures(self, spark: SparkSession) -> DataFrame:
+        """Each coefficient, and the factor by which one deviation more multiplies the odds."""
+        terms = {"intercept": self.intercept, **self.coefficients}
+        rows = [(name, value, math.exp(value)) for name, value in terms.items()]
+        return small_frame(spark, rows, "feature string, coefficient double, odds_ratio double")
+
+
+@dataclass(frozen=True)
+class ForestSettings:
+    """The size of a random forest. Splits are sought among `bins` quantiles of a feature."""
+
+    trees: int = 200
+    max_depth: int = 10
+    min_leaf_rows: int = 20
+    bins: int = 32
+
+
+@dataclass(frozen=True)
+class ForestModel:
+    """A random forest. It trains and scores on the same unscaled features."""
+
+    fitted: RandomForestClassificationModel
+
+    @classmethod
+    def fit(
+        cls,
+        balanced: DataFrame,
+        keys: Sequence[str],
+        settings: ForestSettings = ForestSettings(),
+        seed: int = DEFAULT_SEED,
+    ) -> "ForestModel":
+        """Grow Gini trees on bootstrap samples of rows that `keys` and `copy_no` identify.
+
+        MLlib draws its samples by position. The rows are therefore laid out by key, in a number of
+        partitions that follows from their count, so that storage and retries can't change a draw.
+        """
+        shared_folder(balanced.sparkSession)
+        tasks = max(_LEAST_FOREST_TASKS, balanced.count() // _FOREST_ROWS_PER_TASK)
+        laid_out = balanced.repartition(tasks, *keys, "copy_no").sortWithinPartitions(*keys, "copy_no")
+        label = F.col(LABEL).cast("double").alias(LABEL, metadata=_TWO_CLASSES)
+        vectors = _with_vector(laid_out).select(_VECTOR, label).persist()
+        forest = RandomForestClassifier(
+            featuresCol=_VECTOR,
+            labelCol=LABEL,
+            rawPredictionCol="",
+            predictionCol="",
+            numTrees=settings.trees,
+            maxDepth=settings.max_depth,
+            minInstancesPerNode=settings.min_leaf_rows,
+            maxBins=settings.bins,
+            featureSubsetStrategy="sqrt",
+            impurity="gini",
+            cacheNodeIds=True,
+            seed=seed,
+        )
+        try:
+            return cls(forest.fit(vectors))
+        finally:
+            vectors.unpersist()
+
+    def score(self, features: DataFrame, into: str = "default_prob") -> DataFrame:
+        """Add the probability of default."""
+        scored = self.fitted.transform(_with_vector(features))
+        return scored.select(*features.columns, vector_to_array("probability")[1].alias(into))
+
+    def importances(self, spark: SparkSession, top: int = len(FEATURES)) -> DataFrame:
+        """The `top` features by their share of the decrease in impurity, ties by name."""
+        shares = zip(FEATURES, self.fitted.featureImportances.toArray().tolist())
+        ranked = sorted(shares, key=lambda share: (-share[1], share[0]))[:top]
+        rows = [(position, *share) for position, share in enumerate(ranked, 1)]
+        return small_frame(spark, rows, "position int, feature string, importance double")
+
+    def save(self, path: str) -> None:
+        """Write the forest, replacing an earlier one."""
+        self.fitted.write().overwrite().save(path)
+
+    @classmethod
+    def load(cls, path: str) -> "ForestModel":
+        """Read back what `save` wrote."""
+        return cls(RandomForestClassificationModel.load(path))
+
+
+def _with_vector(features: DataFrame) -> DataFrame:
+    return features.withColumn(_VECTOR, array_to_vector(F.array(*FEATURES)))
