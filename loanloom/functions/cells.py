@@ -51,12 +51,16 @@ def text(cell: Column) -> Column:
 def number(cell: Column, percent: bool = False) -> Column:
     """`cell` as a finite decimal number, else null; with `percent`, every % sign is ignored.
 
-    A plain cast is too forgiving: it reads `1d`, `0x1p3`, `inf` and `NaN` as numbers.
+    A cast alone is too forgiving: it reads `1d`, `0x1p3`, `inf` and `NaN` as numbers. It can be
+    trusted with text that starts and ends in a digit and is not hexadecimal. That is nearly every
+    cell, so only the rest pay for trimming and a regular expression.
     """
-    digits = trimmed(F.replace(cell, F.lit("%")) if percent else cell)
-    value = F.regexp_extract(digits, _DECIMAL, 0).try_cast("double")
-    # A number too large for a double is infinite, and zero times infinity is NaN.
-    return F.nanvl(value + value * 0, F.lit(None))
+    digits = F.replace(cell, F.lit("%")) if percent else cell
+    starts_plainly = (digits >= "0") & (digits < ":") & ((digits < "0:") | (digits >= "1"))
+    is_plain = starts_plainly & F.ascii(F.right(digits, F.lit(1))).between(ord("0"), ord("9"))
+    decimal = F.when(is_plain, digits).otherwise(F.regexp_extract(trimmed(digits), _DECIMAL, 0))
+    # The remainder by infinity leaves a finite number as it is, and makes NaN of an overflow.
+    return F.nanvl(decimal.try_cast("double") % float("inf"), F.lit(None))
 
 
 def is_unreadable_number(cell: Column, percent: bool = False) -> Column:

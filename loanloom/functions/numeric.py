@@ -28,9 +28,13 @@ def total(value: Column | str) -> Column:
 
 
 def round_half_even(value: Column | str, digits: int) -> Column:
-    """Round as NumPy does: scale, take the nearest integer with ties to even, scale back."""
+    """Round to `digits` decimals, with ties to even.
+
+    Sums of money often land on half a cent, give or take float error that varies with the
+    partitioning. Six decimals further down, that error is rounded off first, so a tie stays a tie.
+    """
     value = F.col(value) if isinstance(value, str) else value
-    return F.rint(value * 10**digits) / 10**digits
+    return F.rint(F.rint(value * 10.0 ** (digits + 6)) / 1e6) / 10**digits
 
 
 def clip(value: Column, low: float, high: float) -> Column:
