@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.decisions.pricing import MODEL, Policy, with_price, with_tier
+from loanloom.decisions.pricing import Policy, price_each
 from loanloom.functions import risk
+from loanloom.functions.expressions import literal, named, over, with_columns
 from loanloom.functions.numeric import present, total
 from loanloom.operators.lookup import Lookup
+from loanloom.schema import MODEL
 
 WATCH_LIST_LENGTH = 10
 
@@ -17,53 +19,48 @@ def price_by_portfolio(
     scored: DataFrame, portfolios: DataFrame, fallback: Policy = Policy()
 ) -> DataFrame:
     """Tier and price each loan by its portfolio's settings, or `fallback` for each one it lacks."""
-    defaults = {
+    usual = {
         "low_cut": fallback.low_limit,
         "medium_cut": fallback.medium_limit,
         "recovery_rate": fallback.recovery_rate,
     }
-    settings = Lookup.of(portfolios.select("portfolio_id", *defaults), ["portfolio_id"])
-    loans = settings.attach(scored, spread_by=["loan_id"]).fillna(defaults)
-    return with_price(with_tier(loans, F.col("low_cut"), F.col("medium_cut")), F.col("recovery_rate"))
+    settings = Lookup.of(portfolios.select("portfolio_id", *usual), ["portfolio_id"])
+    return price_each(
+        settings.attach(scored),
+        *(f"coalesce({present(name)}, {literal(value)})" for name, value in usual.items()),
+    )
 
 
 def loss_by_loan_type(
     scored: DataFrame,
     recovery_rates: DataFrame,
     by: Sequence[str] = MODEL,
-    flat_rate: float = risk.RECOVERY_RATE,
+    flat_rate: float = Policy.recovery_rate,
 ) -> DataFrame:
     """Per purpose, expected loss at the rate in force when each loan was issued, and at `flat_rate`.
 
     Loans are summed by day of issue first, so the join to the rates' periods is between two small
     tables, however large a share of the book one purpose has.
     """
-    at_risk = present("default_prob") * present("loan_amnt")
+    at_risk = present(risk.expected_loss("default_prob", "1"))
     days = scored.groupBy(*by, "purpose", "issue_date").agg(
-        F.count("*").alias("scores"), total(at_risk).alias("at_risk")
+        *named(scores="count(*)", at_risk=total(at_risk))
     )
-    periods = recovery_rates.select(
-        F.col("purpose").alias("rate_purpose"),
+    periods = recovery_rates.selectExpr(
+        "purpose AS rate_purpose",
         "valid_from",
-        F.lead("valid_from").over(Window.partitionBy("purpose").orderBy("valid_from")).alias("until"),
-        present("recovery_rate").alias("rate"),
-    )
-    issued, rate = F.col("issue_date"), F.col("rate")
-    in_force = (
-        (F.col("purpose") == F.col("rate_purpose"))
-        & (issued >= F.col("valid_from"))
-        & (F.col("until").isNull() | (issued < F.col("until")))
+        f"lead(valid_from) {over(['purpose'], 'valid_from')} AS replaced_on",
+        f"{present('recovery_rate')} AS rate",
     )
-    return (
-        days.join(periods, in_force, "left")
-        .groupBy(*by, "purpose")
-        .agg(
-            F.sum("scores").alias("scored_count"),
-            F.sum(F.col("scores") * rate.isNull().cast("int")).alias("flat_rate_count"),
-            F.sum(F.col("at_risk") * (1 - F.coalesce(rate, F.lit(flat_rate)))).alias("total_el"),
-            F.sum(F.col("at_risk") * (1 - flat_rate)).alias("flat_el"),
-        )
+    in_force = """purpose = rate_purpose AND issue_date >= valid_from
+        AND (replaced_on IS NULL OR issue_date < replaced_on)"""
+    figures = named(
+        scored_count="sum(scores)",
+        flat_rate_count="sum(if(rate IS NULL, scores, 0))",
+        total_el=f"sum(at_risk * (1 - coalesce(rate, {literal(flat_rate)})))",
+        flat_el=f"sum(at_risk * (1 - {literal(flat_rate)}))",
     )
+    return days.join(periods, F.expr(in_force), "left").groupBy(*by, "purpose").agg(*figures)
 
 
 def watch_list(priced: DataFrame, by: Sequence[str], length: int = WATCH_LIST_LENGTH) -> DataFrame:
@@ -72,17 +69,15 @@ def watch_list(priced: DataFrame, by: Sequence[str], length: int = WATCH_LIST_LE
     Spark keeps only each partition's own leaders before it shuffles a ranking that is cut short, so
     a large group is never gathered. The totals are a separate aggregate for the same reason.
     """
-    losses = priced.dropna(subset=["el"]).select(
-        F.struct(*by).alias("group"), "loan_id", "default_prob", "loan_amnt", "el"
+    loan = ("loan_id", "default_prob", "loan_amnt", "el")
+    losses = priced.where("el IS NOT NULL").select(*by, *loan)
+    leaders = with_columns(losses, position=f"row_number() {over(by, 'el DESC, loan_id')}").where(
+        f"position <= {length}"
     )
-    worst_first = Window.partitionBy("group").orderBy(F.desc("el"), "loan_id")
-    leaders = losses.withColumn("position", F.row_number().over(worst_first)).where(
-        F.col("position") <= length
-    )
-    totals = losses.groupBy("group").agg(F.sum("el").alias("group_el"))
-    return leaders.join(totals, "group").select(
-        "group.*",
-        "position",
-        *losses.columns[1:],
-        F.try_divide("el", "group_el").alias("el_share"),
+    totals = losses.groupBy(*by).agg(*named(group_el="sum(el)"))
+    group = f"struct({', '.join(by)}) AS group"
+    return (
+        leaders.selectExpr("*", group)
+        .join(totals.selectExpr(group, "group_el"), "group")
+        .selectExpr(*by, "position", *loan, "try_divide(el, group_el) AS el_share")
     )

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.decisions import portfolios, pricing, reports, thresholds
-from loanloom.decisions.pricing import MODEL, Policy
+from loanloom.decisions.pricing import Policy
 from loanloom.decisions.thresholds import SWEEP_FIGURES
 from loanloom.features.preprocessing import Preprocessor
-from loanloom.schema import OWN_VALUES
+from loanloom.schema import MODEL, OWN_VALUES
 from loanloom.sinks.outputs import OutputFolder
 from loanloom.sources.tables import read_table
-from loanloom.workspace import staged
+from loanloom.workspace import settled
 
 BY_PORTFOLIO = (*MODEL, "portfolio_id")
 
@@ -28,12 +28,12 @@ def priced_book(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -
 
 def assign_risk_tiers(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -> DataFrame:
     """Every score's tier, with its loan's amount, rate, income and outcome if the loan is known."""
-    return pricing.price(scored_book(spark, data_dir, "left"), policy).select(
+    return pricing.price(scored_book(spark, data_dir, "left"), policy).selectExpr(
         "loan_id",
         *MODEL,
         "default_prob",
         "risk_tier",
-        F.col("actual_default").isNotNull().alias("loan_known"),
+        "actual_default IS NOT NULL AS loan_known",
         *OWN_VALUES,
         "actual_default",
     )
@@ -57,7 +57,7 @@ def tier_business_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approvals, defaults and money at each of 50 thresholds, also written as CSV."""
-    sweep = staged(thresholds.sweep(priced_book(spark, data_dir)).select(*MODEL, *SWEEP_FIGURES))
+    sweep = settled(thresholds.sweep(priced_book(spark, data_dir)).select(*MODEL, *SWEEP_FIGURES))
     reports.write_sweep(sweep, OutputFolder.scratch(spark, "sweep"))
     return sweep
 

@@ -7,20 +7,25 @@ that approves it, and running sums over those few counts give all thresholds.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.decisions.pricing import MODEL, subtotals
+from loanloom.decisions.pricing import subtotals
 from loanloom.functions import risk
-from loanloom.functions.numeric import (
-    grid_point,
-    grid_points_reached,
-    present,
-    round_half_even,
-    total,
+from loanloom.functions.expressions import (
+    EARLIER,
+    SO_FAR,
+    aliased,
+    literal,
+    literals,
+    named,
+    over,
+    with_columns,
 )
+from loanloom.functions.numeric import grid_point, grid_points_reached, round_half_even, total
 from loanloom.operators.distributions import fill_slots
-from loanloom.operators.running import in_order, running_totals
+from loanloom.operators.running import running_totals
+from loanloom.schema import MODEL
 
 SWEEP_FIGURES = (
     "step",
@@ -55,15 +60,17 @@ class ThresholdGrid:
         if self.steps < 2 or not self.low < self.high:
             raise ValueError("a grid needs at least two steps, and low below high")
 
-    def threshold(self, step: Column) -> Column:
+    def threshold(self, step: str) -> str:
         """The threshold of a step, counting from 0."""
-        return grid_point(step, F.lit(self.low), F.lit(self.high), self.steps - 1)
+        return grid_point(step, *self._shape())
 
     def first_approving_step(self) -> Column:
-        """The first `step` that approves a row's `default_prob`; one past the last if none does."""
-        probability = present("default_prob")
-        reached = grid_points_reached(probability, F.lit(self.low), F.lit(self.high), self.steps - 1)
-        return F.coalesce(reached, F.lit(self.steps)).alias("step")
+        """The first `step` that approves a priced row; one past the last if none does."""
+        reached = grid_points_reached("default_prob", *self._shape())
+        return F.expr(f"coalesce({reached}, {self.steps}) AS step")
+
+    def _shape(self) -> tuple[str, str, int]:
+        return literal(float(self.low)), literal(float(self.high)), self.steps - 1
 
 
 def sweep(
@@ -84,32 +91,26 @@ def sweep_of(
     A step that approves no further loan adds an exact 0, so it always ties with the one before.
     """
     sums = _APPROVED_SUMS | {name: name for name in also}
-    by_step = totals.groupBy(*by, "step").agg(*(F.sum(name).alias(name) for name in sums))
-    group = Window.partitionBy(*by)
-    so_far = group.orderBy("step").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    approved = fill_slots(by_step, by, "step", grid.steps + 1, list(sums)).select(
+    by_step = totals.groupBy(*by, "step").agg(*named(**{name: f"sum({name})" for name in sums}))
+    approved = fill_slots(by_step, by, "step", grid.steps + 1, list(sums)).selectExpr(
         *by,
         "step",
-        F.sum("scores").over(group).alias("scored_count"),
-        *(F.sum(name).over(so_far).alias(summed) for name, summed in sums.items()),
-    )
-    return (
-        approved.where(F.col("step") < grid.steps)
-        .withColumns(
-            {
-                "threshold": round_half_even(grid.threshold(F.col("step")), 4),
-                "approval_rate": F.col("n_approved") / F.col("scored_count"),
-                "net_profit": F.col("total_revenue") - F.col("total_el"),
-            }
-        )
-        .select(*by, "scored_count", *SWEEP_FIGURES, *also)
+        f"sum(scores) {over(by)} AS scored_count",
+        *(f"sum({name}) {over(by, 'step', SO_FAR)} AS {summed}" for name, summed in sums.items()),
     )
+    return with_columns(
+        approved.where(f"step < {grid.steps}"),
+        threshold=round_half_even(grid.threshold("step"), 4),
+        approval_rate="n_approved / scored_count",
+        net_profit="total_revenue - total_el",
+    ).selectExpr(*by, "scored_count", *SWEEP_FIGURES, *also)
 
 
-def mark_optimal(swept: DataFrame, by: Sequence[str] = MODEL, profit: str = "net_profit") -> DataFrame:
+def mark_optimal(
+    swept: DataFrame, by: Sequence[str] = MODEL, profit: str = "net_profit"
+) -> DataFrame:
     """Add `is_optimal`: true at each group's highest `profit`, on a tie at the lowest threshold."""
-    best_first = Window.partitionBy(*by).orderBy(F.desc(profit), "step")
-    return swept.withColumn("is_optimal", F.row_number().over(best_first) == 1)
+    return swept.selectExpr("*", f"row_number() {over(by, f'{profit} DESC, step')} = 1 AS is_optimal")
 
 
 def optimal(swept: DataFrame, by: Sequence[str] = MODEL, profit: str = "net_profit") -> DataFrame:
@@ -127,12 +128,12 @@ def recovery_sensitivity(
 
     Loss is proportional to the share not recovered, so one sweep at total loss serves them all.
     """
-    total_loss = risk.expected_loss(present("default_prob"), F.lit(1.0), present("loan_amnt"))
-    loss = F.col("total_el") * (1 - F.col("recovery_pct") / 100)
-    scenarios = (
-        sweep(priced.withColumn("el", total_loss), by, grid)
-        .withColumn("recovery_pct", F.explode(F.lit(list(percents))))
-        .withColumns({"total_el": loss, "net_profit": F.col("total_revenue") - loss})
+    at_total_loss = sweep(with_columns(priced, el=risk.expected_loss("default_prob", "1")), by, grid)
+    loss = "total_el * (1 - recovery_pct / 100)"
+    scenarios = with_columns(
+        with_columns(at_total_loss, recovery_pct=f"explode(array({literals(percents)}))"),
+        total_el=loss,
+        net_profit=f"total_revenue - {loss}",
     )
     return optimal(scenarios, [*by, "recovery_pct"])
 
@@ -144,37 +145,24 @@ def backtest(
 
     Realised profit prices the same approved loans by their outcome in place of their probability.
     """
-    outcome, amount = F.col("actual_default"), present("loan_amnt")
     by_year = [*by, "test_year"]
-    totals = (
-        priced.dropna(subset=["issue_date"])
-        .groupBy(*by, F.year("issue_date").alias("test_year"), grid.first_approving_step())
-        .agg(
-            F.count("*").alias("scores"),
-            F.sum(outcome).alias("defaults"),
-            total("el").alias("el"),
-            total("revenue_est").alias("revenue_est"),
-            (
-                total(risk.expected_revenue(outcome, amount, present("int_rate"), F.col("term_num")))
-                - total(risk.expected_loss(outcome, F.col("lgd"), amount))
-            ).alias("realised_profit"),
-        )
-    )
-    earlier_years = (
-        Window.partitionBy(*by, "step").orderBy("test_year").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    history = (
-        sweep_of(totals, by_year, grid, also=["realised_profit"])
-        .withColumn("earlier_profit", F.sum("net_profit").over(earlier_years))
-        .dropna(subset=["earlier_profit"])
+    dated = with_columns(priced.where("issue_date IS NOT NULL"), test_year="year(issue_date)")
+    earned = total(risk.expected_revenue("actual_default"))
+    lost = total(risk.expected_loss("actual_default", "lgd"))
+    totals = subtotals(
+        dated, [*by_year, grid.first_approving_step()], realised_profit=f"{earned} - {lost}"
     )
-    return optimal(history, by_year, "earlier_profit").select(
+    history = with_columns(
+        sweep_of(totals, by_year, grid, also=["realised_profit"]),
+        earlier_profit=f"sum(net_profit) {over([*by, 'step'], 'test_year', EARLIER)}",
+    ).where("earlier_profit IS NOT NULL")
+    return optimal(history, by_year, "earlier_profit").selectExpr(
         *by_year,
         "threshold",
         "scored_count",
         "n_approved",
         "n_defaults",
-        F.col("net_profit").alias("expected_profit"),
+        "net_profit AS expected_profit",
         "realised_profit",
     )
 
@@ -184,30 +172,28 @@ def exact_cutoff(priced: DataFrame, by: Sequence[str] = MODEL) -> DataFrame:
 
     On a tie it approves the fewest loans. If no cut-off earns anything, it is null and approves none.
     """
-    by_score = priced.groupBy(*by, present("default_prob").alias("cutoff")).agg(
-        F.count("*").alias("scores"),
-        F.sum("actual_default").alias("defaults"),
-        (total("revenue_est") - total("el")).alias("profit"),
+    by_score = priced.groupBy(*by, "default_prob").agg(
+        *named(
+            scores="count(*)",
+            defaults="sum(actual_default)",
+            profit=f"{total('revenue_est')} - {total('el')}",
+        )
     )
-    ordered = in_order(by_score, by, [F.asc_nulls_last("cutoff")])
-    curve = running_totals(ordered, by, ["scores", "defaults", "profit"])
+    missing_last = "coalesce(default_prob, double('inf'))"
+    curve = running_totals(by_score, by, missing_last, ["scores", "defaults", "profit"])
     # Only a score that itself earns something can beat the one before it. Saying so keeps float
     # error at the edges of blocks from breaking ties.
-    is_candidate = (
-        F.col("cutoff").isNotNull() & (F.col("profit") > 0) & (F.col("profit_running") > 0)
+    is_candidate = "default_prob IS NOT NULL AND profit > 0 AND profit_running > 0"
+    best = "min(struct(-profit_running AS shortfall, default_prob, scores_running, defaults_running))"
+    figures = aliased(
+        cutoff="best.default_prob",
+        n_approved="coalesce(best.scores_running, 0)",
+        approval_rate="coalesce(best.scores_running, 0) / scored_count",
+        n_defaults="coalesce(best.defaults_running, 0)",
+        net_profit="coalesce(-best.shortfall, 0)",
     )
-    merit = F.when(is_candidate, F.struct("profit_running", -F.col("cutoff")))
-    best = F.max_by(F.struct("cutoff", "scores_running", "defaults_running", "profit_running"), merit)
-    approved = F.coalesce("best.scores_running", F.lit(0))
     return (
         curve.groupBy(*by)
-        .agg(best.alias("best"), F.sum("scores").alias("scored_count"))
-        .select(
-            *by,
-            "best.cutoff",
-            approved.alias("n_approved"),
-            (approved / F.col("scored_count")).alias("approval_rate"),
-            F.coalesce("best.defaults_running", F.lit(0)).alias("n_defaults"),
-            F.coalesce("best.profit_running", F.lit(0.0)).alias("net_profit"),
-        )
+        .agg(*named(best=f"{best} FILTER (WHERE {is_candidate})", scored_count="sum(scores)"))
+        .selectExpr(*by, *figures)
     )

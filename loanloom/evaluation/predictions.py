@@ -2,36 +2,32 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from loanloom.evaluation.ranking import present_scores
+from loanloom.functions.expressions import named, over
 from loanloom.functions.numeric import total
 from loanloom.operators.distributions import histogram
-from loanloom.profiling.book import status_label
+from loanloom.profiling.book import with_status_label
 from loanloom.workspace import staged
 
-DECISION_LIMIT = 0.5
-
-
-def predicted_default() -> Column:
-    """1 if `default_prob` is above one half, else 0; null without a probability."""
-    return (F.col("default_prob") > DECISION_LIMIT).cast("int")
+# 1 if the probability is above one half, else 0; null without a probability.
+PREDICTED_DEFAULT = "int(default_prob > 0.5d)"
 
 
 def confusion_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group, how many loans were predicted to default or to be paid, truly and falsely."""
-    says_default, is_default = predicted_default() == 1, F.col("actual_default") == 1
-    return (
-        present_scores(scored)
-        .groupBy(*by)
-        .agg(
-            F.count_if(says_default & is_default).alias("true_defaults"),
-            F.count_if(says_default & ~is_default).alias("false_defaults"),
-            F.count_if(~says_default & ~is_default).alias("true_paid"),
-            F.count_if(~says_default & is_default).alias("false_paid"),
-        )
+
+    def cell(predicted: int, actual: int) -> str:
+        return f"count_if({PREDICTED_DEFAULT} = {predicted} AND actual_default = {actual})"
+
+    counts = named(
+        true_defaults=cell(1, 1),
+        false_defaults=cell(1, 0),
+        true_paid=cell(0, 0),
+        false_paid=cell(0, 1),
     )
+    return present_scores(scored).groupBy(*by).agg(*counts)
 
 
 def classification_report(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -69,42 +65,36 @@ def classification_report(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def score_histogram(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """The density of each group's probabilities among paid and among defaulted loans."""
-    scores = staged(scored.select(*by, status_label("actual_default"), "default_prob"))
-    return histogram(scores, [*by, "status_label"], "default_prob")
+    groups = [*by, "actual_default"]
+    scores = staged(scored.select(*groups, "default_prob"))
+    return with_status_label(histogram(scores, groups, "default_prob"), "actual_default")
 
 
-def tier_migration(tiered: DataFrame) -> DataFrame:
+def tier_migration(priced: DataFrame) -> DataFrame:
     """For every two models, how the loans that both scored move between tiers, and how they did.
 
     Loans are first counted by their whole set of verdicts, one tier per model. Models are paired
     only on those few sets, never loan by loan.
     """
-    verdict = F.struct("model_name", "risk_tier")
     patterns = (
-        tiered.groupBy("loan_id", "actual_default", "loan_amnt")
-        .agg(F.sort_array(F.collect_list(verdict)).alias("verdicts"))
+        priced.groupBy("loan_id", "actual_default", "loan_amnt")
+        .agg(*named(verdicts="sort_array(collect_list(struct(model_name, risk_tier)))"))
         .groupBy("verdicts")
-        .agg(
-            F.count("*").alias("loans"),
-            F.sum("actual_default").alias("defaults"),
-            F.sum("loan_amnt").alias("amount"),
-        )
+        .agg(*named(loans="count(*)", defaults="sum(actual_default)", amount="sum(loan_amnt)"))
+    )
+    move = named(
+        model_a="a.model_name", model_b="b.model_name", tier_a="a.risk_tier", tier_b="b.risk_tier"
+    )
+    figures = named(
+        loan_count="sum(loans)",
+        actual_default_rate="sum(defaults) / sum(loans)",
+        total_amount=total("amount"),
     )
-    later = F.slice("verdicts", F.col("place") + 2, F.size("verdicts"))
-    from_tier = Window.partitionBy("model_a", "model_b", "tier_a")
+    from_tier = over(["model_a", "model_b", "tier_a"])
     return (
-        patterns.select("*", F.posexplode("verdicts").alias("place", "a"))
-        .withColumn("b", F.explode(later))
-        .groupBy(
-            F.col("a.model_name").alias("model_a"),
-            F.col("b.model_name").alias("model_b"),
-            F.col("a.risk_tier").alias("tier_a"),
-            F.col("b.risk_tier").alias("tier_b"),
-        )
-        .agg(
-            F.sum("loans").alias("loan_count"),
-            (F.sum("defaults") / F.sum("loans")).alias("actual_default_rate"),
-            total("amount").alias("total_amount"),
-        )
-        .withColumn("share_of_tier_a", F.col("loan_count") / F.sum("loan_count").over(from_tier))
+        patterns.selectExpr("*", "posexplode(verdicts) AS (place, a)")
+        .selectExpr("*", "explode(slice(verdicts, place + 2, size(verdicts))) AS b")
+        .groupBy(*move)
+        .agg(*figures)
+        .selectExpr("*", f"loan_count / sum(loan_count) {from_tier} AS share_of_tier_a")
     )

@@ -1,11 +1,10 @@
 """The measures of each outside model, run on the tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from loanloom.decisions.pricing import MODEL, with_tier
-from loanloom.decisions.queries import scored_book
+from loanloom.decisions.queries import priced_book, scored_book
 from loanloom.evaluation import predictions, ranking
+from loanloom.schema import MODEL
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,12 +22,12 @@ def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
 def auc_by_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a model ranks badly or is biased: AUC and predicted against actual rate, by portfolio."""
     by = [*MODEL, "portfolio_id"]
-    return ranking.ranking_metrics(scored_book(spark, data_dir), by).select(
+    return ranking.ranking_metrics(scored_book(spark, data_dir), by).selectExpr(
         *by,
         "scored_count",
         "default_count",
         "mean_prob",
-        F.col("base_rate").alias("actual_default_rate"),
+        "base_rate AS actual_default_rate",
         "auc",
     )
 
@@ -60,4 +59,4 @@ def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How loans would move between tiers if one model replaced another."""
-    return predictions.tier_migration(with_tier(scored_book(spark, data_dir)))
+    return predictions.tier_migration(priced_book(spark, data_dir))

@@ -7,41 +7,54 @@ by default, interpolates precision, and takes one group at a time.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.operators.running import BLOCK, POSITION, in_order, running_totals, with_ranks
-from loanloom.workspace import staged
+from loanloom.functions.expressions import SO_FAR, aliased, literal, named, over, with_columns
+from loanloom.functions.numeric import present
+from loanloom.operators.lookup import Lookup
+from loanloom.operators.running import ranked, running_totals
+from loanloom.workspace import settled
 
-# Width of the bins of `bounded_auc`, in log-odds. Doubles span under 800 of those.
-_BIN_WIDTH = 1 / 1024
+AUC_GAP = 0.002
+
+# The bins of `bounded_auc` per unit of log-odds. Doubles span fewer than 800 such units.
+_BINS_PER_UNIT = 1024
+# The pairs of a defaulted and a paid loan can be too many for a whole number.
+_ALL_PAIRS = "double(sum(defaults)) * sum(paid)"
+_AUC = f"try_divide(sum(paid * (defaults_running - defaults / 2)), {_ALL_PAIRS})"
 
 
 def present_scores(scored: DataFrame) -> DataFrame:
     """The rows whose probability is neither null nor NaN."""
-    return scored.dropna(subset=["default_prob"])
+    return scored.where(f"{present('default_prob')} IS NOT NULL")
+
 
+def score_curve(
+    scored: DataFrame, by: Sequence[str], weight: str = "1", peek: str | None = None
+) -> DataFrame:
+    """The `defaults` and `paid` loans at each distinct score, running from the riskiest down."""
+    counts = present_scores(scored).groupBy(*by, "default_prob").agg(*named(**_outcomes(weight)))
+    return running_totals(counts, by, "-default_prob", ["defaults", "paid"], peek)
 
-def ranking_metrics(scored: DataFrame, by: Sequence[str], weight: str | None = None) -> DataFrame:
+
+def ranking_metrics(scored: DataFrame, by: Sequence[str], weight: str = "1") -> DataFrame:
     """Per group: counts, `mean_prob`, `base_rate`, and the exact `auc` and `avg_precision`.
 
     Each row counts `weight` times. Ties count half in the AUC, and enter the precision together.
     """
-    curve = running_totals(_outcomes_by_score(scored, by, weight), by, ["defaults", "paid"])
-    defaults, paid = F.col("defaults"), F.col("paid")
-    caught = F.col("defaults_running")
-    precision = caught / (caught + F.col("paid_running"))
-    all_defaults, all_paid = F.sum(defaults), F.sum(paid)
-    size = all_defaults + all_paid
-    return curve.groupBy(*by).agg(
-        size.alias("scored_count"),
-        all_defaults.alias("default_count"),
-        all_paid.alias("paid_count"),
-        (F.sum(F.col("default_prob") * (defaults + paid)) / size).alias("mean_prob"),
-        (all_defaults / size).alias("base_rate"),
-        _per_pair(F.sum(paid * (caught - defaults / 2))).alias("auc"),
-        F.try_divide(F.sum(defaults * precision), all_defaults).alias("avg_precision"),
+    size = "sum(defaults + paid)"
+    precision = "defaults_running / (defaults_running + paid_running)"
+    figures = named(
+        scored_count=size,
+        default_count="sum(defaults)",
+        paid_count="sum(paid)",
+        mean_prob=f"sum(default_prob * (defaults + paid)) / {size}",
+        base_rate=f"sum(defaults) / {size}",
+        auc=_AUC,
+        avg_precision=f"try_divide(sum(defaults * ({precision})), sum(defaults))",
     )
+    return score_curve(scored, by, weight).groupBy(*by).agg(*figures)
 
 
 def roc_points(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -49,28 +62,24 @@ def roc_points(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
     A score is left out if the curve takes the same step there as at the next lower score.
     """
-    step = F.struct("defaults", "paid")
-    curve = running_totals(_outcomes_by_score(scored, by), by, ["defaults", "paid"], peek=step)
-    caught, flagged = F.col("defaults_running"), F.col("paid_running")
-    is_first = caught + flagged == F.col("defaults") + F.col("paid")
-    corners = curve.where(
-        (is_first | ~step.eqNullSafe(F.col("next")))
-        & (F.col("defaults_total") > 0)
-        & (F.col("paid_total") > 0)
-    ).select(
-        *by,
-        BLOCK,
-        POSITION,
-        F.col("default_prob").alias("threshold"),
-        (flagged / F.col("paid_total")).alias("fpr"),
-        (caught / F.col("defaults_total")).alias("tpr"),
-        F.lit(1).alias("points"),
+    step = "struct(defaults, paid)"
+    is_first = "defaults_running + paid_running = defaults + paid"
+    corners = (
+        score_curve(scored, by, peek=step)
+        .where(f"({is_first} OR NOT {step} <=> next) AND defaults_total > 0 AND paid_total > 0")
+        .selectExpr(
+            *by,
+            "default_prob AS threshold",
+            "paid_running / paid_total AS fpr",
+            "defaults_running / defaults_total AS tpr",
+            "1 AS points",
+        )
+    )
+    origin = "struct(0L AS point_no, double(NULL) AS threshold, 0d AS fpr, 0d AS tpr)"
+    point = "struct(points_running AS point_no, threshold, fpr, tpr)"
+    return running_totals(corners, by, "-threshold", ["points"]).selectExpr(
+        *by, f"inline(if(points_running = 1, array({origin}, {point}), array({point})))"
     )
-    numbered = running_totals(staged(corners), by, ["points"])
-    point = F.struct(F.col("points_running").alias("point_no"), "threshold", "fpr", "tpr")
-    origin = F.expr("struct(0L AS point_no, double(NULL) AS threshold, 0d AS fpr, 0d AS tpr)")
-    points = F.when(F.col("points_running") == 1, F.array(origin, point)).otherwise(F.array(point))
-    return numbered.select(*by, F.inline(points))
 
 
 def calibration_deciles(scored: DataFrame, by: Sequence[str], tie_break: str) -> DataFrame:
@@ -79,69 +88,59 @@ def calibration_deciles(scored: DataFrame, by: Sequence[str], tie_break: str) ->
     `captured_share` is the share of all defaults that a band and the riskier ones hold.
     """
     scores = present_scores(scored).select(*by, "default_prob", tie_break, "actual_default")
-    ranked = with_ranks(in_order(scores, by, [F.desc("default_prob"), tie_break]), by)
-    group = Window.partitionBy(*by)
-    captured = F.sum("default_count").over(group.orderBy("decile"))
+    figures = named(
+        loan_count="count(*)",
+        min_prob="min(default_prob)",
+        max_prob="max(default_prob)",
+        mean_prob="avg(default_prob)",
+        default_count="sum(actual_default)",
+        actual_default_rate="avg(actual_default)",
+    )
+    captured = f"sum(default_count) {over(by, 'decile', SO_FAR)}"
     return (
-        ranked.groupBy(*by, F.expr("int(10 * rank div group_size) + 1").alias("decile"))
-        .agg(
-            F.count("*").alias("loan_count"),
-            F.min("default_prob").alias("min_prob"),
-            F.max("default_prob").alias("max_prob"),
-            F.avg("default_prob").alias("mean_prob"),
-            F.sum("actual_default").alias("default_count"),
-            F.avg("actual_default").alias("actual_default_rate"),
-        )
-        .withColumn("captured_share", F.try_divide(captured, F.sum("default_count").over(group)))
+        ranked(scores, by, [F.desc("default_prob"), tie_break])
+        .groupBy(*by, *named(decile="int(10 * rank div group_size) + 1"))
+        .agg(*figures)
+        .selectExpr("*", f"try_divide({captured}, sum(default_count) {over(by)}) AS captured_share")
     )
 
 
-def bounded_auc(scored: DataFrame, by: Sequence[str], max_gap: float = 0.002) -> DataFrame:
+def bounded_auc(scored: DataFrame, by: Sequence[str], max_gap: float = AUC_GAP) -> DataFrame:
     """Each group's AUC between sure limits at most `max_gap` apart, usually from one aggregation.
 
     Scores are counted in narrow bins. Only the pairs inside one bin are in doubt, and not even
     those if all its scores are equal. A group whose scores crowd too closely is sorted after all.
     """
-    probability, defaults, paid = F.col("default_prob"), F.col("defaults"), F.col("paid")
+    inner_bin = f"floor(ln(try_divide(default_prob, 1 - default_prob)) * {_BINS_PER_UNIT})"
     # Scores of 0 and 1 have no log-odds, and get bins at either end.
-    log_odds = F.log(F.try_divide(probability, 1 - probability))
-    bin_no = F.coalesce(F.floor(log_odds / _BIN_WIDTH), F.floor((probability - 0.5) * 2**40))
-    above = F.sum(defaults).over(Window.partitionBy(*by).orderBy(F.desc("bin"))) - defaults
-    in_doubt = F.when(F.col("is_mixed"), defaults * paid.cast("double")).otherwise(0.0)
-    estimates = staged(
+    bin_no = f"coalesce({inner_bin}, floor((default_prob - 0.5d) * 1e12))"
+    figures = named(
+        default_count="sum(defaults)",
+        paid_count="sum(paid)",
+        auc=_AUC,
+        gap=f"try_divide(sum(if(is_mixed, double(defaults) * paid, 0)), {_ALL_PAIRS})",
+    )
+    estimates = settled(
         present_scores(scored)
-        .groupBy(*by, bin_no.alias("bin"))
-        .agg(*_outcome_counts(), (F.min(probability) < F.max(probability)).alias("is_mixed"))
-        .withColumn("above", above)
+        .groupBy(*by, *named(bin=bin_no))
+        .agg(*named(**_outcomes("1"), is_mixed="min(default_prob) < max(default_prob)"))
+        .selectExpr("*", f"sum(defaults) {over(by, 'bin DESC', SO_FAR)} AS defaults_running")
         .groupBy(*by)
-        .agg(
-            F.sum(defaults).alias("default_count"),
-            F.sum(paid).alias("paid_count"),
-            _per_pair(F.sum(paid * (F.col("above") + defaults / 2))).alias("auc"),
-            _per_pair(F.sum(in_doubt)).alias("gap"),
-        )
+        .agg(*figures)
     )
-    is_crowded = F.coalesce(F.col("gap") > max_gap, F.lit(False))
-    crowded = estimates.where(is_crowded).select(F.struct(*by).alias("group"))
+    is_crowded = f"coalesce(gap > {literal(max_gap)}, false)"
+    crowded = estimates.where(is_crowded).select(*by)
     if not crowded.isEmpty():
-        their_scores = scored.join(crowded, F.struct(*by) == F.col("group"), "left_semi")
-        exact = ranking_metrics(their_scores, by).withColumn("gap", F.lit(0.0))
-        estimates = estimates.where(~is_crowded).unionByName(exact.select(*estimates.columns))
-    auc, half_gap = F.col("auc"), F.col("gap") / 2
-    return estimates.withColumns({"auc_low": auc - half_gap, "auc_high": auc + half_gap}).drop("gap")
-
-
-def _outcomes_by_score(scored: DataFrame, by: Sequence[str], weight: str | None = None) -> DataFrame:
-    """The `defaults` and `paid` loans at each distinct score, sorted from the riskiest down."""
-    counts = present_scores(scored).groupBy(*by, "default_prob").agg(*_outcome_counts(weight))
-    return in_order(counts, by, [F.desc("default_prob")])
-
-
-def _outcome_counts(weight: str | None = None) -> list[Column]:
-    times, label = F.col(weight) if weight else F.lit(1), F.col("actual_default")
-    return [F.sum(times * label).alias("defaults"), F.sum(times * (1 - label)).alias("paid")]
+        exact = ranking_metrics(Lookup.of(crowded, by).attach(scored, "left_semi"), by)
+        estimates = estimates.where(f"NOT {is_crowded}").union(
+            with_columns(exact, gap="0d").select(*estimates.columns)
+        )
+    limits = aliased(auc_low="auc - gap / 2", auc_high="auc + gap / 2")
+    return estimates.selectExpr(*by, "default_count", "paid_count", "auc", *limits)
 
 
-def _per_pair(pairs: Column) -> Column:
-    """`pairs` as a share of all pairs of a defaulted and a paid loan, which can overflow a long."""
-    return F.try_divide(pairs, F.sum("defaults").cast("double") * F.sum("paid"))
+def _outcomes(weight: str) -> dict[str, str]:
+    return {
+        "defaults": f"sum({weight} * actual_default)",
+        "paid": f"sum({weight} * (1 - actual_default))",
+    }

@@ -1,51 +1,48 @@
 """Numbering the texts of a column, in a way that can be reused on later data."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from loanloom.functions.expressions import named, with_columns
 from loanloom.operators.lookup import Lookup
-from loanloom.operators.running import in_order, with_ranks
+from loanloom.operators.running import ranked_labels
 
 # The coded columns, with the feature that each one becomes.
 CODED_FEATURES = {"home_ownership": "home_enc", "purpose": "purpose_enc"}
 NULL_CATEGORY = "nan"
 UNSEEN_CODE = -1
 
+_CODE_KEY = ("column_name", "category")
+
 
 def code_table(loans: DataFrame) -> DataFrame:
     """Each category of the coded columns, numbered from 0 in code point order, with its count.
 
-    Texts are taken exactly as they are. Free text can make them as many as the loans, so they are
-    ranked across the cluster.
+    Texts are taken exactly as they are: case, white space and Unicode form all tell them apart.
     """
+    pairs = ", ".join(f"'{name}', {_category(name)}" for name in CODED_FEATURES)
     counts = (
-        loans.select(*(_category(name).alias(name) for name in CODED_FEATURES))
-        .unpivot([], list(CODED_FEATURES), "column_name", "category")
-        .groupBy("column_name", "category")
-        .agg(F.count("*").alias("loan_count"))
-    )
-    ranked = with_ranks(in_order(counts, ["column_name"], ["category"]), ["column_name"])
-    return ranked.select(
-        "column_name", "category", F.col("rank").cast("int").alias("code"), "loan_count"
+        loans.selectExpr(f"stack({len(CODED_FEATURES)}, {pairs}) AS (column_name, category)")
+        .groupBy(*_CODE_KEY)
+        .agg(*named(loan_count="count(*)"))
     )
+    ranks = ranked_labels(counts, ["column_name"], "category")
+    return ranks.selectExpr(*_CODE_KEY, "int(rank) AS code", "loan_count")
 
 
 def code_lookup(codes: DataFrame) -> Lookup:
     """A `code_table`, ready for `encode`."""
-    return Lookup.of(codes, ["column_name", "category"])
+    return Lookup.of(codes, _CODE_KEY)
 
 
-def encode(loans: DataFrame, codes: Lookup, keys: Sequence[str]) -> DataFrame:
+def encode(loans: DataFrame, codes: Lookup) -> DataFrame:
     """Add the coded features. A category that the table doesn't have gets `UNSEEN_CODE`."""
     for name, feature in CODED_FEATURES.items():
-        asking = loans.withColumns({"column_name": F.lit(name), "category": _category(name)})
-        loans = codes.attach(asking, spread_by=keys).select(
-            *loans.columns, F.coalesce("code", F.lit(UNSEEN_CODE)).cast("double").alias(feature)
+        asking = with_columns(loans, column_name=f"'{name}'", category=_category(name))
+        loans = codes.attach(asking).selectExpr(
+            *loans.columns, f"double(coalesce(code, {UNSEEN_CODE})) AS {feature}"
         )
     return loans
 
 
-def _category(name: str) -> Column:
-    return F.coalesce(name, F.lit(NULL_CATEGORY))
+def _category(name: str) -> str:
+    return f"coalesce({name}, '{NULL_CATEGORY}')"

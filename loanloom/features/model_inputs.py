@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from loanloom.features.preprocessing import LOAN_KEY, Preprocessor
+from loanloom.features.preprocessing import Preprocessor
 from loanloom.features.scaling import Scaler
 from loanloom.functions.draws import DEFAULT_SEED
+from loanloom.functions.expressions import with_columns
 from loanloom.functions.numeric import present
 from loanloom.operators.sampling import (
     TEST_SHARE,
@@ -16,10 +17,13 @@ from loanloom.operators.sampling import (
     one_row_per_copy,
     stratified_split,
 )
-from loanloom.schema import LABEL, LOAN_COLUMNS, OWN_VALUES, require_columns
+from loanloom.schema import LABEL, LOAN_COLUMNS, LOAN_KEY, OWN_VALUES, require_columns
 from loanloom.sinks.outputs import OutputFolder
 from loanloom.workspace import staged, together
 
+IS_TRAINING = "split = 'train'"
+IS_TEST = "split = 'test'"
+
 
 @dataclass(frozen=True)
 class ModelInputs:
@@ -32,7 +36,6 @@ class ModelInputs:
     loans: DataFrame
     keys: Sequence[str]
     preprocessor: Preprocessor
-    scaler: Scaler
 
     @classmethod
     def prepare(
@@ -43,32 +46,38 @@ class ModelInputs:
         test_share: float = TEST_SHARE,
         fit_on_training_only: bool = False,
     ) -> "ModelInputs":
-        """Hold out a stratified test set, balance the rest, and fit the scaler to the result.
+        """Hold out a stratified test set, and balance the rest.
 
         Balancing comes after the split, so no copy of a test loan can reach a model. Medians and
         codes, which never see the label, come from all loans unless `fit_on_training_only`.
         """
         require_columns(loans, [*keys, *LOAN_COLUMNS])
-        loans = stratified_split(loans.select(*keys, *LOAN_COLUMNS), keys, test_share, seed)
-        train, test = (loans.where(F.col("split") == side) for side in ("train", "test"))
-        done = together(
-            loans.sparkSession,
-            {
-                "fit": lambda: Preprocessor.fit(train if fit_on_training_only else loans, keys),
-                "train": lambda: bootstrap_copies(train, keys, seed),
-            },
-        )
-        marked = done["train"].unionByName(test.withColumn("copies", F.lit(0)))
-        own = F.struct(*(present(name).alias(name) for name in OWN_VALUES))
-        features = staged(
-            done["fit"].transform(marked.withColumn("own", own), keys, [LABEL, "split", "copies", "own"])
-        )
-        return cls(features, keys, done["fit"], Scaler.fit(one_row_per_copy(features, keys)))
+        own = ", ".join(f"{present(f'double({name})')} AS {name}" for name in OWN_VALUES)
+        loans = loans.selectExpr(*keys, *LOAN_COLUMNS, f"struct({own}) AS own")
+
+        def draw() -> tuple[DataFrame, DataFrame]:
+            sides = stratified_split(loans, keys, test_share, seed)
+            train, test = sides.where(IS_TRAINING), with_columns(sides.where(IS_TEST), copies="0L")
+            return train, bootstrap_copies(train, keys, seed).union(test)
+
+        if fit_on_training_only:
+            train, drawn = draw()
+            preprocessor = Preprocessor.fit(train)
+        else:
+            jobs = {"draw": draw, "fit": lambda: Preprocessor.fit(loans)}
+            (_, drawn), preprocessor = together(loans.sparkSession, jobs).values()
+        features = preprocessor.transform(drawn, keys, [LABEL, "split", "copies", "own"])
+        return cls(staged(features), keys, preprocessor)
+
+    @cached_property
+    def scaler(self) -> Scaler:
+        """The means and deviations of the balanced training set."""
+        return Scaler.fit(self.balanced)
 
     @property
     def weighted(self) -> DataFrame:
         """The balanced training set as one row per loan, with `copies` as its weight."""
-        return self.loans.where(F.col("copies") > 0)
+        return self.loans.where("copies > 0")
 
     @property
     def balanced(self) -> DataFrame:
@@ -78,17 +87,20 @@ class ModelInputs:
     @property
     def test(self) -> DataFrame:
         """The held-out loans, at their natural default rate."""
-        return self.loans.where(F.col("split") == "test").drop("copies")
+        return self.loans.where(IS_TEST).drop("copies")
 
     def save(self, output: OutputFolder) -> None:
         """Write the scaled training set, the test set both scaled and not, and the scaler."""
-        spark, test = self.loans.sparkSession, self.test.drop("own")
-        output.tables(
-            spark,
-            {
-                "train_scaled": lambda: self.scaler.transform(self.balanced),
-                "test_scaled": lambda: self.scaler.transform(test),
-                "test_unscaled": lambda: test,
-                "scaler": lambda: self.scaler.figures(spark),
-            },
-        )
+        spark, scaler, test = self.loans.sparkSession, self.scaler, self.test.drop("own")
+        tables = {
+            "train_scaled": lambda: scaler.transform(self.balanced),
+            "test_scaled": lambda: scaler.transform(test),
+            "test_unscaled": lambda: test,
+            "scaler": lambda: scaler.figures(spark),
+        }
+        output.tables(spark, tables)
+
+
+def with_own_values(loans: DataFrame) -> DataFrame:
+    """Rows of `ModelInputs.loans` with amount, rate and income as they were before filling."""
+    return with_columns(loans, **{name: f"own.{name}" for name in OWN_VALUES})

@@ -4,66 +4,62 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from loanloom.features.categories import code_lookup, code_table, encode
-from loanloom.functions.numeric import mapped, without_nan
+from loanloom.features.categories import CODED_FEATURES, code_lookup, code_table, encode
+from loanloom.functions.expressions import aliased, literal, mapped, with_columns
+from loanloom.functions.numeric import present
 from loanloom.functions.risk import TERM_MONTHS
 from loanloom.operators.lookup import Lookup
 from loanloom.operators.quantiles import column_medians
-from loanloom.schema import FEATURES, GRADES, LABEL, LOAN_FIELDS, DataError, require_columns
+from loanloom.schema import (
+    FEATURES,
+    GRADES,
+    LABEL,
+    LOAN_FIELDS,
+    LOAN_KEY,
+    NUMERIC_FIELDS,
+    DataError,
+    require_columns,
+)
 from loanloom.sinks.outputs import OutputFolder
 from loanloom.workspace import measured, small_frame, together
 
-LOAN_KEY = ("loan_id",)
-
 # Years in the job for each length that exports state, and the value for any other text.
 JOB_YEARS = {"< 1 year": 0, "1 year": 1, **{f"{n} years": n for n in range(2, 10)}, "10+ years": 10}
 UNKNOWN_JOB_YEARS = -1
 GRADE_NUMBERS = {grade: number for number, grade in enumerate(GRADES, 1)}
 
+# The features that follow from a loan's own fields alone, null where those don't give them.
+_OWN_FEATURES = {name: present(f"double({name})") for name in NUMERIC_FIELDS} | {
+    "term_num": mapped("term", TERM_MONTHS),
+    "grade_num": f"double({mapped('grade', GRADE_NUMBERS)})",
+    "emp_length_num": f"double({mapped('emp_length', JOB_YEARS, UNKNOWN_JOB_YEARS)})",
+    "monthly_payment_est": present("double(loan_amnt) * (double(int_rate) / 100) / 12"),
+}
+_MEDIANS_SCHEMA = "feature string, median double"
+
 
 @dataclass(frozen=True)
 class Preprocessor:
-    """The medians and category codes of a training book, to be applied to any loans.
-
-    In all methods, `keys` are columns that tell rows apart.
-    """
+    """The medians and category codes of a training book, to be applied to any loans."""
 
     medians: dict[str, float]
     codes: Lookup
 
     @classmethod
-    def fit(cls, loans: DataFrame, keys: Sequence[str] = LOAN_KEY) -> "Preprocessor":
-        """Learn from `loans`. Stops, naming the feature, if one has no value at all.
-
-        The income median comes first, because income over amount is worked out from filled incomes.
-        """
-        require_columns(loans, [*keys, *LOAN_FIELDS])
-        first = together(
-            loans.sparkSession,
-            {
-                "codes": lambda: code_lookup(code_table(loans)),
-                "medians": lambda: column_medians(loans, ["annual_inc"]),
-            },
-        )
-        with_gaps = cls(**first).with_gaps(loans, keys)
-        return cls(column_medians(with_gaps, FEATURES), first["codes"])
-
-    def with_gaps(self, loans: DataFrame, keys: Sequence[str] = LOAN_KEY) -> DataFrame:
+    def fit(cls, loans: DataFrame) -> "Preprocessor":
+        """Learn from `loans`. Stops, naming the feature, if one has no value at all."""
+        require_columns(loans, LOAN_FIELDS)
+        jobs = {
+            "medians": lambda: _feature_medians(loans),
+            "codes": lambda: code_lookup(code_table(loans)),
+        }
+        return cls(**together(loans.sparkSession, jobs))
+
+    def with_gaps(self, loans: DataFrame) -> DataFrame:
         """`loans` with all features, null wherever `transform` would put the median."""
-        amount = F.col("loan_amnt")
-        income = F.coalesce("annual_inc", F.lit(self.medians["annual_inc"]))
-        job_years = F.coalesce(mapped("emp_length", JOB_YEARS), F.lit(UNKNOWN_JOB_YEARS))
-        return encode(without_nan(loans), self.codes, keys).withColumns(
-            {
-                "term_num": mapped("term", TERM_MONTHS),
-                "grade_num": mapped("grade", GRADE_NUMBERS).cast("double"),
-                "emp_length_num": job_years.cast("double"),
-                "inc_to_loan": F.try_divide(income, amount),
-                "monthly_payment_est": amount * (F.col("int_rate") / 100) / 12,
-            }
-        )
+        ratio = _income_to_loan(self.medians["annual_inc"])
+        return with_columns(encode(loans, self.codes), **_OWN_FEATURES, inc_to_loan=ratio)
 
     def transform(
         self,
@@ -76,28 +72,35 @@ class Preprocessor:
 
         Every feature is complete, except those named in `unfilled`, for reports.
         """
-        fills = {name: median for name, median in self.medians.items() if name not in unfilled}
-        return self.with_gaps(loans, keys).fillna(fills).select(*keys, *FEATURES, *keep)
+        features = {name: name for name in FEATURES} | {
+            name: f"coalesce({name}, {literal(median)})"
+            for name, median in self.medians.items()
+            if name not in unfilled
+        }
+        return self.with_gaps(loans).selectExpr(*keys, *aliased(**features), *keep)
 
     def save(self, output: OutputFolder) -> None:
         """Write the tables `medians` and `category_codes`."""
         spark = self.codes.table.sparkSession
-        output.table("medians", small_frame(spark, self.medians.items(), "feature string, median double"))
-        output.table("category_codes", self.codes.table)
+        tables = {
+            "medians": lambda: small_frame(spark, self.medians.items(), _MEDIANS_SCHEMA),
+            "category_codes": lambda: self.codes.table,
+        }
+        output.tables(spark, tables)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: OutputFolder) -> "Preprocessor":
         """Read back what `save` wrote."""
-        medians = dict(spark.read.parquet(folder.location("medians")).collect())
-        codes = code_lookup(spark.read.parquet(folder.location("category_codes")))
-        return cls({name: medians[name] for name in FEATURES}, codes)
+        medians = spark.read.schema(_MEDIANS_SCHEMA).parquet(folder.location("medians"))
+        codes = spark.read.parquet(folder.location("category_codes"))
+        return cls(dict(medians.collect()), code_lookup(codes))
 
 
 def store_features(loans: DataFrame, output: OutputFolder) -> DataFrame:
     """Fit on `loans`, write their table `features`, and confirm that nothing in it is missing."""
     features = Preprocessor.fit(loans).transform(loans)
-    is_incomplete = " OR ".join(f"nanvl({name}, NULL) IS NULL" for name in FEATURES)
-    features, seen = measured(features, incomplete=F.count_if(F.expr(is_incomplete)))
+    is_incomplete = " OR ".join(f"{present(name)} IS NULL" for name in FEATURES)
+    features, seen = measured(features, incomplete=f"count_if({is_incomplete})")
     stored = output.table("features", features)
     if seen.get["incomplete"]:
         raise DataError(f"{seen.get['incomplete']} loans still lack a feature after filling")
@@ -106,9 +109,11 @@ def store_features(loans: DataFrame, output: OutputFolder) -> DataFrame:
 
 def fill_statistics(loans: DataFrame, preprocessor: Preprocessor) -> DataFrame:
     """Per feature: how many values were filled and with what, and what the finished one is like."""
+    with_gaps = preprocessor.with_gaps(loans)
+    medians = preprocessor.medians | column_medians(with_gaps, list(CODED_FEATURES.values()))
 
     def figures(name: str) -> str:
-        fill = f"double('{preprocessor.medians[name]!r}')"
+        fill = literal(medians[name])
         filled = f"coalesce({name}, {fill})"
         return f"""struct(
             '{name}' AS feature, count(*) - count({name}) AS filled_count, {fill} AS fill_value,
@@ -116,8 +121,17 @@ def fill_statistics(loans: DataFrame, preprocessor: Preprocessor) -> DataFrame:
             min({filled}) AS min_value, max({filled}) AS max_value,
             count_if(isnan({filled})) AS residual_missing)"""
 
-    return (
-        preprocessor.with_gaps(loans)
-        .selectExpr(f"array({', '.join(map(figures, FEATURES))}) AS figures")
-        .select(F.inline("figures"))
-    )
+    summary = with_gaps.selectExpr(f"array({', '.join(map(figures, FEATURES))}) AS figures")
+    return summary.selectExpr("inline(figures)")
+
+
+def _feature_medians(loans: DataFrame) -> dict[str, float]:
+    """Income over amount comes last, because it is worked out from filled incomes."""
+    medians = column_medians(loans.selectExpr(*aliased(**_OWN_FEATURES)), list(_OWN_FEATURES))
+    ratios = loans.selectExpr(*aliased(inc_to_loan=_income_to_loan(medians["annual_inc"])))
+    return medians | column_medians(ratios, ["inc_to_loan"])
+
+
+def _income_to_loan(usual_income: float) -> str:
+    income = f"coalesce({_OWN_FEATURES['annual_inc']}, {literal(usual_income)})"
+    return f"try_divide({income}, {_OWN_FEATURES['loan_amnt']})"

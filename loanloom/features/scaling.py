@@ -2,12 +2,15 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from loanloom.functions.expressions import literal, with_columns
 from loanloom.schema import FEATURES, DataError
 from loanloom.workspace import small_frame
 
+# A deviation of less than this share of a feature's size is the float error of a constant.
+_NOISE = 1e-13
+
 
 @dataclass(frozen=True)
 class Scaler:
@@ -20,29 +23,30 @@ class Scaler:
     def fit(cls, features: DataFrame) -> "Scaler":
         """Learn from complete features. A constant one gets deviation 1, and so scales to 0."""
         found = features.selectExpr(
-            *(f"struct(avg({n}), stddev_pop({n}), min({n}), max({n})) AS {n}" for n in FEATURES)
+            *(f"array(avg({name}), stddev_pop({name}), max({name}))" for name in FEATURES)
         ).first()
         means, deviations = {}, {}
-        for name in FEATURES:
-            mean, deviation, least, most = found[name]
+        for name, (mean, deviation, largest) in zip(FEATURES, found):
             if mean is None:
                 raise DataError("there are no loans to scale by")
-            # Float error can give a constant a tiny deviation, so its range decides instead.
-            means[name], deviations[name] = (mean, deviation) if least < most else (least, 1.0)
+            is_constant = deviation <= _NOISE * abs(largest)
+            means[name], deviations[name] = (largest, 1.0) if is_constant else (mean, deviation)
         return cls(means, deviations)
 
-    def scaled(self) -> dict[str, Column]:
-        """Every feature's scaled value, in feature order."""
+    def scaled(self) -> dict[str, str]:
+        """The expression for every feature's scaled value, in feature order."""
         return {
-            name: F.expr(
-                f"({name} - double('{self.means[name]!r}')) / double('{self.deviations[name]!r}')"
-            )
+            name: f"(({name} - {literal(self.means[name])}) / {literal(self.deviations[name])})"
             for name in FEATURES
         }
 
+    def scaled_array(self) -> str:
+        """The expression for an array of all `scaled` values."""
+        return f"array({', '.join(self.scaled().values())})"
+
     def transform(self, features: DataFrame) -> DataFrame:
         """`features` with each feature replaced by its scaled value."""
-        return features.withColumns(self.scaled())
+        return with_columns(features, **self.scaled())
 
     def figures(self, spark: SparkSession) -> DataFrame:
         """The means and deviations as a table."""

@@ -1,9 +1,6 @@
 """Reading the text cells of a loan export."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from loanloom.functions.numeric import mapped
+from loanloom.functions.expressions import literal, literals, mapped
 from loanloom.schema import GRADES, MISSING_MARKERS, OUTCOMES
 
 PERCENT_FIELDS = ("int_rate", "revol_util")
@@ -14,6 +11,10 @@ FICO_WITHOUT_GRADE = 670
 # Scores are published in bands whose top lies this far above their bottom.
 FICO_BAND_WIDTH = 4
 
+# Job lengths that mean "not stated", and kinds of home that are too rare to stand alone.
+UNSTATED_JOB_LENGTHS = ("nan", "n/a", "N/A")
+RARE_HOMES = ("ANY", "NONE")
+
 # Every character with the Unicode White_Space property.
 _WHITE_SPACE_POINTS = (
     *range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
@@ -21,101 +22,123 @@ _WHITE_SPACE_POINTS = (
 )
 _WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_POINTS))
 _DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
-_ISSUE_MONTH = r"(?i)\A(jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec)-([0-9]{4})\z"
+_ISSUE_YEAR = r"\A[A-Za-z]{3}-([0-9]{4})\z"
 _MONTH_NAMES = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
 _FIRST_ISSUE_YEAR = 1900
-# One cell and the comma that ends it. The group is the cell without its enclosing quotes.
-_CSV_CELL = r'"?((?<=")(?:[^"]++|"")*+|[^,]*+)"?,'
+# One CSV cell. The group is the cell without its enclosing quotes.
+_CSV_CELL = r'"?((?<=")(?:[^"]++|"")*+|[^,]*+)"?'
 
 
-def trimmed(cell: Column) -> Column:
+def trimmed(cell: str) -> str:
     """`cell` without Unicode white space at either end."""
-    return F.btrim(cell, F.lit(_WHITE_SPACE))
+    return f"btrim({cell}, {literal(_WHITE_SPACE)})"
 
 
-def is_blank(cell: Column) -> Column:
+def is_blank(cell: str) -> str:
     """Whether `cell` is null or exactly a missing marker."""
-    return F.coalesce(cell, F.lit("")).isin(*MISSING_MARKERS)
+    return f"(coalesce({cell}, '') IN ({literals(MISSING_MARKERS)}))"
 
 
-def unless_blank(cell: Column) -> Column:
+def unless_blank(cell: str) -> str:
     """`cell`, or null if it is a missing marker."""
-    return F.when(~is_blank(cell), cell)
+    return f"if({is_blank(cell)}, NULL, {cell})"
 
 
-def text(cell: Column) -> Column:
+def text(cell: str) -> str:
     """The trimmed text of `cell`, null if it is a missing marker."""
     return trimmed(unless_blank(cell))
 
 
-def number(cell: Column, percent: bool = False) -> Column:
-    """`cell` as a finite decimal number, else null; with `percent`, every % sign is ignored.
+def number(cell: str) -> str:
+    """`cell` as a finite decimal number, else null.
 
     A cast alone is too forgiving: it reads `1d`, `0x1p3`, `inf` and `NaN` as numbers. It can be
     trusted with text that starts and ends in a digit and is not hexadecimal. That is nearly every
     cell, so only the rest pay for trimming and a regular expression.
     """
-    digits = F.replace(cell, F.lit("%")) if percent else cell
-    starts_plainly = (digits >= "0") & (digits < ":") & ((digits < "0:") | (digits >= "1"))
-    is_plain = starts_plainly & F.ascii(F.right(digits, F.lit(1))).between(ord("0"), ord("9"))
-    decimal = F.when(is_plain, digits).otherwise(F.regexp_extract(trimmed(digits), _DECIMAL, 0))
+    # The colon is the character after 9.
+    starts_plainly = f"({cell} BETWEEN '1' AND '9:' OR {cell} BETWEEN '0' AND '0:')"
+    ends_in_digit = f"contains('0123456789', substring({cell}, -1))"
+    checked = f"regexp_substr({trimmed(cell)}, {literal(_DECIMAL)})"
+    parsed = f"try_cast(if({starts_plainly} AND {ends_in_digit}, {cell}, {checked}) AS double)"
     # The remainder by infinity leaves a finite number as it is, and makes NaN of an overflow.
-    return F.nanvl(decimal.try_cast("double") % float("inf"), F.lit(None))
+    return f"nanvl({parsed} % double('inf'), NULL)"
+
 
+def field_number(field: str) -> str:
+    """The `number` in the column `field`. In a percent field, every % sign is ignored."""
+    return number(f"replace({field}, '%')" if field in PERCENT_FIELDS else field)
 
-def is_unreadable_number(cell: Column, percent: bool = False) -> Column:
-    """Whether `cell` claims to hold a value that `number` can't read."""
-    return ~is_blank(cell) & number(cell, percent).isNull()
 
+def is_unreadable(field: str) -> str:
+    """Whether the column `field` claims to hold a number that can't be read."""
+    return f"({field_number(field)} IS NULL AND NOT {is_blank(field)})"
 
-def outcome(status: Column) -> Column:
+
+def outcome(status: str) -> str:
     """The label of a status text: 1 defaulted, 0 paid, null for open loans and anything else."""
     return mapped(trimmed(status), OUTCOMES)
 
 
-def is_banner(first_cell: Column, status: Column) -> Column:
+def is_banner(first_cell: str, status: str) -> str:
     """Whether a record is the legal notice that some exports print below their header.
 
     A record with a status is never one, so no loan can be mistaken for a banner.
     """
-    return is_blank(status) & F.coalesce(first_cell.rlike("(?i)notes|offered"), F.lit(False))
+    return f"(coalesce({first_cell} RLIKE '(?i)notes|offered', false) AND {is_blank(status)})"
 
 
-def grade_text(cell: Column) -> Column:
+def grade(cell: str) -> str:
     """A grade cell trimmed and in upper case."""
-    return F.upper(text(cell))
+    return f"upper({text(cell)})"
 
 
-def grade_or_other(grade: Column) -> Column:
+def grade_or_other(cleaned_grade: str) -> str:
     """A cleaned grade if it is one of A to G, else `other`."""
-    return F.when(grade.isin(*GRADES), grade).otherwise("other")
+    return mapped(cleaned_grade, dict(zip(GRADES, GRADES)), "other")
+
 
+def job_length(cell: str) -> str:
+    """A length of employment, trimmed; `Unknown` if none is stated."""
+    return f"if({text(cell)} NOT IN ({literals(UNSTATED_JOB_LENGTHS)}), {text(cell)}, 'Unknown')"
 
-def fico_from_grade(grade: Column) -> Column:
+
+def home(cell: str) -> str:
+    """A kind of home, trimmed and in upper case; `OTHER` if it is rare, `NAN` if it is missing."""
+    kind = f"coalesce(upper({text(cell)}), 'NAN')"
+    return f"if({kind} IN ({literals(RARE_HOMES)}), 'OTHER', {kind})"
+
+
+def fico_from_grade(cleaned_grade: str) -> str:
     """The usual credit score for a cleaned grade; a sub-grade such as B3 counts as its letter."""
-    usual = mapped(F.substring(grade, 1, 1), FICO_BY_GRADE)
-    return F.coalesce(usual, F.lit(FICO_WITHOUT_GRADE)).cast("double")
+    letter = f"substring({cleaned_grade}, 1, 1)"
+    return f"double({mapped(letter, FICO_BY_GRADE, FICO_WITHOUT_GRADE)})"
 
 
-def fico_from_band_top(cell: Column) -> Column:
+def fico_from_band_top(cell: str) -> str:
     """The bottom of the score band whose top is in `cell`."""
-    return number(cell) - FICO_BAND_WIDTH
+    return f"({number(cell)} - {FICO_BAND_WIDTH})"
 
 
-def issue_month(cell: Column) -> Column:
+def issue_month(cell: str) -> str:
     """The first day of a month written like `Mar-2016`, in any case; null if unreadable."""
-    written = trimmed(cell)
-    month = F.find_in_set(F.lower(F.regexp_extract(written, _ISSUE_MONTH, 1)), F.lit(_MONTH_NAMES))
-    year = F.regexp_extract(written, _ISSUE_MONTH, 2).try_cast("int")
-    return F.when(year >= _FIRST_ISSUE_YEAR, F.make_date(year, month, F.lit(1)))
+    month = f"find_in_set(lower(substring({trimmed(cell)}, 1, 3)), '{_MONTH_NAMES}')"
+    year = f"regexp_extract({trimmed(cell)}, {literal(_ISSUE_YEAR)})"
+    is_readable = f"{year} >= '{_FIRST_ISSUE_YEAR}' AND {month} > 0"
+    return f"if({is_readable}, make_date(int({year}), {month}, 1), NULL)"
 
 
-def csv_cells(record: Column) -> Column:
+def csv_cells(record: str) -> str:
     """The cells of one CSV record, whatever their number, for `csv_cell` to pick from."""
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CSV_CELL), 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+    quoted = f"regexp_extract_all({record} || ',', {literal(_CSV_CELL + ',')})"
+    return f"""if(contains({record}, '"'), {quoted}, split({record}, ','))"""
 
 
-def csv_cell(cells: Column, position: Column) -> Column:
+def csv_cell(cells: str, position: str) -> str:
     """The text of the cell at `position`, counting from 1; null beyond the record's end."""
-    return F.replace(F.try_element_at(cells, position), F.lit('""'), F.lit('"'))
+    return f"""replace(try_element_at({cells}, {position}), '""', '"')"""
+
+
+def first_csv_cell(record: str) -> str:
+    """The first of `csv_cells`, without the work of finding the others."""
+    return f"regexp_extract({record}, {literal(_CSV_CELL)})"

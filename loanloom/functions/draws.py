@@ -7,12 +7,9 @@ A hash of the key gives the same draw on any cluster, every time.
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from itertools import accumulate
-from typing import Any
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from loanloom.functions.expressions import literal
 
 DEFAULT_SEED = 42
 
@@ -24,35 +21,38 @@ class Draws:
     keys: Sequence[str]
     seed: int = DEFAULT_SEED
 
-    def bits(self, name: str) -> Column:
-        """64 random bits, as a signed integer."""
-        return F.xxhash64(F.lit(f"{self.seed}/{name}"), *self.keys)
-
-    def uniform(self, name: str) -> Column:
+    def uniform(self, name: str) -> str:
         """Uniform from 0 up to but excluding 1."""
-        return F.shiftrightunsigned(self.bits(name), 11) / float(2**53)
+        return f"(shiftrightunsigned({self._bits(name)}, 11) / {2**53})"
+
+    def integer(self, name: str, below: int) -> str:
+        """Uniform among the whole numbers from 0 up to but excluding `below`."""
+        return f"pmod({self._bits(name)}, {below})"
 
-    def normal(self, name: str, mean: float = 0.0, deviation: float = 1.0) -> Column:
+    def normal(self, name: str, mean: float = 0.0, deviation: float = 1.0) -> str:
         """Normal, by the Box-Muller transform."""
-        radius = F.sqrt(-2 * F.log1p(-self.uniform(f"{name}/radius")))
-        return mean + deviation * radius * F.cos(math.tau * self.uniform(f"{name}/angle"))
+        radius = f"sqrt(-2 * log1p(-{self.uniform(f'{name}/radius')}))"
+        angle = f"2 * pi() * {self.uniform(f'{name}/angle')}"
+        return f"({literal(mean)} + {literal(deviation)} * {radius} * cos({angle}))"
 
-    def beta(self, name: str, a: int, b: int) -> Column:
+    def beta(self, name: str, a: int, b: int) -> str:
         """Beta with whole parameters: the a-th smallest of a + b - 1 uniform draws."""
-        draws = F.array(*(self.uniform(f"{name}/{i}") for i in range(a + b - 1)))
-        return F.sort_array(draws)[a - 1]
+        draws = ", ".join(self.uniform(f"{name}/{i}") for i in range(a + b - 1))
+        return f"sort_array(array({draws}))[{a - 1}]"
 
-    def choice(self, name: str, shares: Mapping[Any, float]) -> Column:
+    def choice(self, name: str, shares: Mapping[str | int, float]) -> str:
         """One of the keys of `shares`, each with its share; the last takes what is left."""
-        draw = self.uniform(name)
         *leading, (last, _) = zip(shares, accumulate(shares.values()))
-        return reduce(
-            lambda rest, step: F.when(draw < step[1], step[0]).otherwise(rest),
-            reversed(leading),
-            F.lit(last),
+        cases = " ".join(
+            f"WHEN {self.uniform(name)} < {literal(limit)} THEN {literal(option)}"
+            for option, limit in leading
         )
+        return f"CASE {cases} ELSE {literal(last)} END"
 
-    def poisson(self, name: str, mean: float, most: int) -> Column:
+    def poisson(self, name: str, mean: float, most: int) -> str:
         """Poisson, with counts above `most` lowered to it."""
         shares = {k: math.exp(-mean) * mean**k / math.factorial(k) for k in range(most + 1)}
         return self.choice(name, shares)
+
+    def _bits(self, name: str) -> str:
+        return f"xxhash64({literal(f'{self.seed}/{name}')}, {', '.join(self.keys)})"

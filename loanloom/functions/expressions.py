@@ -1,0 +1,54 @@
+"""Writing SQL expressions, and putting them to work on DataFrames."""
+
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import chain
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Window frames: from the first row through the current one, and up to the one before it.
+SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
+
+def literal(value: str | float | None) -> str:
+    """A number or a fixed text as SQL. A float stays a double, to its last bit.
+
+    Texts from the data don't belong in SQL text: pass them through `F.lit` or a join.
+    """
+    if value is None:
+        return "NULL"
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return f"double('{float(value)!r}')" if isinstance(value, float) else f"({value})"
+
+
+def literals(values: Iterable) -> str:
+    """Constants separated by commas, for `IN (...)` or `array(...)`."""
+    return ", ".join(map(literal, values))
+
+
+def mapped(key: str, mapping: Mapping, otherwise: str | float | None = None) -> str:
+    """The entry of a small constant `mapping` for `key`, or `otherwise` if it has none."""
+    entry = f"try_element_at(map({literals(chain.from_iterable(mapping.items()))}), {key})"
+    return entry if otherwise is None else f"coalesce({entry}, {literal(otherwise)})"
+
+
+def over(by: Sequence[str], order: str = "", frame: str = "") -> str:
+    """The clause that makes a function a window over the groups of `by`."""
+    return f"OVER (PARTITION BY {', '.join(by)} {order and f'ORDER BY {order}'} {frame})"
+
+
+def aliased(**expressions: str) -> list[str]:
+    """Each expression under its name, for `selectExpr`."""
+    return [f"{expression} AS `{name}`" for name, expression in expressions.items()]
+
+
+def named(**expressions: str) -> list[Column]:
+    """Each expression as a column of its name, for `groupBy` and `agg`."""
+    return [F.expr(expression) for expression in aliased(**expressions)]
+
+
+def with_columns(rows: DataFrame, /, **expressions: str) -> DataFrame:
+    """`rows` with columns added, or replaced where they stand."""
+    return rows.selectExpr(*aliased(**{name: f"`{name}`" for name in rows.columns} | expressions))

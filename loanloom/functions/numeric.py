@@ -1,69 +1,66 @@
 """Arithmetic that treats null and NaN alike as missing."""
 
-from collections.abc import Mapping
-from itertools import chain
+from pyspark.sql import DataFrame
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from loanloom.functions.expressions import literal, with_columns
 
 
-def present(name: str) -> Column:
-    """A double column with NaN turned into null, which aggregates and comparisons skip."""
-    return F.expr(f"nanvl(`{name}`, NULL)")
+def present(value: str) -> str:
+    """A double with NaN turned into null, which aggregates and comparisons skip."""
+    return f"nanvl({value}, NULL)"
 
 
 def without_nan(rows: DataFrame) -> DataFrame:
     """`rows` with NaN turned into null in every double column."""
-    return rows.selectExpr(
-        *(
-            f"nanvl(`{name}`, NULL) AS `{name}`" if kind == "double" else f"`{name}`"
-            for name, kind in rows.dtypes
-        )
-    )
+    doubles = {name: present(f"`{name}`") for name, kind in rows.dtypes if kind == "double"}
+    return with_columns(rows, **doubles)
 
 
-def total(value: Column | str) -> Column:
+def total(value: str) -> str:
     """The sum of the present values, 0 if there are none."""
-    return F.coalesce(F.sum(value), F.lit(0.0))
+    return f"coalesce(sum({value}), 0d)"
 
 
-def round_half_even(value: Column | str, digits: int) -> Column:
+def round_half_even(value: str, digits: int) -> str:
     """Round to `digits` decimals, with ties to even.
 
     Sums of money often land on half a cent, give or take float error that varies with the
     partitioning. Six decimals further down, that error is rounded off first, so a tie stays a tie.
     """
-    value = F.col(value) if isinstance(value, str) else value
-    return F.rint(F.rint(value * 10.0 ** (digits + 6)) / 1e6) / 10**digits
+    return f"(rint(rint(({value}) * 1e{digits + 6}) / 1e6) / 1e{digits})"
 
 
-def clip(value: Column, low: float, high: float) -> Column:
+def clip(value: str, low: float, high: float) -> str:
     """`value` moved into the range from `low` to `high`; null stays null."""
-    return F.when(value < low, float(low)).when(value > high, float(high)).otherwise(value)
+    inside = f"least(greatest({value}, {literal(float(low))}), {literal(float(high))})"
+    return f"if({value} IS NULL, NULL, {inside})"
 
 
-def logistic(log_odds: Column) -> Column:
+def logistic(log_odds: str) -> str:
     """The probability that belongs to `log_odds`."""
-    return 1 / (1 + F.exp(-log_odds))
+    return f"(1 / (1 + exp(-({log_odds}))))"
 
 
-def mapped(key: Column | str, mapping: Mapping) -> Column:
-    """The entry of a small constant `mapping` for `key`, null if it has none."""
-    entries = F.create_map(*map(F.lit, chain.from_iterable(mapping.items())))
-    return F.try_element_at(entries, key)
+def magnitude_bin(value: str, fineness: int) -> str:
+    """A bin number that never falls as `value` rises, for values whose range is unknown.
+
+    A bin is about one part in `fineness` of its values wide. The logarithm of any double lies
+    between -745 and 710, so there are fewer than 3,000 times `fineness` bins.
+    """
+    return f"coalesce(bigint(sign({value})) * floor((ln(abs({value})) + 746) * {fineness}), 0)"
 
 
-def grid_point(index: Column, low: Column, high: Column, intervals: int) -> Column:
+def grid_point(index: str, low: str, high: str, intervals: int) -> str:
     """Point `index` of the even grid that runs from exactly `low` to exactly `high`."""
-    return F.when(index == intervals, high).otherwise(low + index * ((high - low) / intervals))
+    return f"if({index} = {intervals}, {high}, {low} + ({index}) * (({high} - {low}) / {intervals}))"
 
 
-def grid_points_reached(value: Column, low: Column, high: Column, intervals: int) -> Column:
+def grid_points_reached(value: str, low: str, high: str, intervals: int) -> str:
     """How many points of that grid lie at or below `value`; null for null.
 
     Division only finds the nearest point. A comparison with that point then decides the side, so
     a value that sits exactly on a point is never misplaced by float error.
     """
-    steps = F.try_divide(value - low, (high - low) / intervals)
-    nearest = F.least(F.greatest(F.rint(steps), F.lit(0.0)), F.lit(float(intervals))).cast("int")
-    return nearest + (value >= grid_point(nearest, low, high, intervals)).cast("int")
+    steps = f"try_divide({value} - {low}, ({high} - {low}) / {intervals})"
+    nearest = f"int(least(greatest(rint({steps}), 0), {intervals}))"
+    return f"({nearest} + int({value} >= {grid_point(nearest, low, high, intervals)}))"

@@ -1,44 +1,34 @@
 """Risk tiers, and what a loan is expected to lose and to earn."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from loanloom.functions.numeric import mapped
+from loanloom.functions.expressions import mapped
 
 TIERS = ("Low", "Medium", "High")
 
-# The house policy: upper limits of the first two tiers, and the share recovered after a default.
-LOW_LIMIT = 0.15
-MEDIUM_LIMIT = 0.35
-RECOVERY_RATE = 0.40
-
 # The two terms on offer, in months. A loan whose term is unknown is priced at the shorter one.
 TERM_MONTHS = {"36 months": 36.0, "60 months": 60.0}
 USUAL_MONTHS = 36.0
 
 
-def risk_tier(
-    probability: Column, low: Column | float = LOW_LIMIT, medium: Column | float = MEDIUM_LIMIT
-) -> Column:
+def risk_tier(probability: str, low: str, medium: str) -> str:
     """Low below `low`, else Medium below `medium`, else High. A missing probability is High."""
-    return F.when(probability < low, "Low").when(probability < medium, "Medium").otherwise("High")
+    return f"if({probability} < {low}, 'Low', if({probability} < {medium}, 'Medium', 'High'))"
 
 
-def tier_order(tier: Column | str) -> Column:
+def tier_order(tier: str) -> str:
     """1 for Low, 2 for Medium, 3 for High."""
     return mapped(tier, {name: place for place, name in enumerate(TIERS, 1)})
 
 
-def term_months(term: Column | str) -> Column:
+def term_months(term: str) -> str:
     """The months that a term text is priced at."""
-    return F.coalesce(mapped(term, TERM_MONTHS), F.lit(USUAL_MONTHS))
+    return mapped(term, TERM_MONTHS, USUAL_MONTHS)
 
 
-def expected_loss(probability: Column, loss_given_default: Column, amount: Column) -> Column:
-    """Probability of default, times the share lost in a default, times the amount lent."""
-    return probability * loss_given_default * amount
+def expected_loss(probability: str, loss_given_default: str) -> str:
+    """Probability of default, times the share lost in a default, times `loan_amnt`."""
+    return f"({probability} * ({loss_given_default}) * loan_amnt)"
 
 
-def expected_revenue(probability: Column, amount: Column, rate: Column, months: Column) -> Column:
-    """Simple interest on the full amount for the whole term, earned only if the loan is paid."""
-    return amount * (rate / 100) * (months / 12) * (1 - probability)
+def expected_revenue(probability: str) -> str:
+    """Simple interest on all of `loan_amnt` for `term_num` months, earned if the loan is paid."""
+    return f"(loan_amnt * (int_rate / 100) * (term_num / 12) * (1 - {probability}))"

@@ -1,89 +1,92 @@
 """Checks on raw exports that show what cleaning would drop, null or estimate."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from loanloom.functions import cells
+from loanloom.functions.expressions import aliased, literals, mapped, named
 from loanloom.schema import LABEL, NUMERIC_FIELDS
-from loanloom.workspace import staged
+from loanloom.workspace import settled
+
+_NUMBER_CELLS = (*NUMERIC_FIELDS, "fico_range_high")
 
 
 def load_report(exports: DataFrame) -> DataFrame:
     """Per sender and export, every record in exactly one of four kinds, and the default rate."""
-    status = F.col(LABEL)
-    flags = exports.select(
-        "portfolio_id",
-        "export_date",
-        cells.is_blank(status).alias("blank"),
-        cells.is_banner(F.col("loan_amnt"), status).alias("banner"),
-        cells.outcome(status).alias(LABEL),
+    export = ("portfolio_id", "export_date")
+    flags = aliased(
+        blank=cells.is_blank(LABEL),
+        banner=f"if({cells.is_blank(LABEL)}, {cells.is_banner('loan_amnt', LABEL)}, false)",
+        label=cells.outcome(LABEL),
     )
-    blank, banner = F.col("blank"), F.col("banner")
-    return flags.groupBy("portfolio_id", "export_date").agg(
-        F.count("*").alias("raw_rows"),
-        F.count_if(banner).alias("banner_rows"),
-        F.count_if(blank & ~banner).alias("no_status_rows"),
-        F.count_if(~blank & status.isNull()).alias("no_outcome_rows"),
-        F.count(LABEL).alias("kept_rows"),
-        F.avg(LABEL).alias("default_rate"),
+    counts = named(
+        raw_rows="count(*)",
+        banner_rows="count_if(banner)",
+        no_status_rows="count_if(blank AND NOT banner)",
+        no_outcome_rows="count_if(NOT blank AND label IS NULL)",
+        kept_rows="count(label)",
+        default_rate="avg(label)",
     )
+    return exports.selectExpr(*export, *flags).groupBy(*export).agg(*counts)
 
 
 def status_census(exports: DataFrame) -> DataFrame:
     """Every trimmed status text with the outcome it gets, and how many rows and loans have it."""
-    census = staged(
-        exports.groupBy(cells.text(F.col(LABEL)).alias("status_text")).agg(
-            F.count("*").alias("row_count"), F.count_distinct("loan_id").alias("loan_count")
+    census = settled(
+        exports.groupBy(*named(status_text=cells.text(LABEL))).agg(
+            *named(row_count="count(*)", loan_count="count(DISTINCT loan_id)")
         )
     )
-    label = cells.outcome(F.col("status_text"))
-    return census.select(
+    outcome = mapped(cells.outcome("status_text"), {0: "paid", 1: "default"}, "dropped")
+    return census.withColumn("all_rows", census.selectExpr("sum(row_count)").scalar()).selectExpr(
         "status_text",
-        F.when(label == 1, "default").when(label == 0, "paid").otherwise("dropped").alias("outcome"),
+        f"{outcome} AS outcome",
         "row_count",
         "loan_count",
-        (F.col("row_count") / census.agg(F.sum("row_count")).scalar()).alias("row_share"),
+        "row_count / all_rows AS row_share",
     )
 
 
 def bad_numbers(exports: DataFrame) -> DataFrame:
     """One row per cell that should be a number, is not marked as missing, and can't be read."""
-    numeric = [*NUMERIC_FIELDS, "fico_range_high"]
-    is_percent = F.col("column_name").isin(*cells.PERCENT_FIELDS)
-    raw = F.col("raw_text")
-    unreadable = F.when(is_percent, cells.is_unreadable_number(raw, percent=True)).otherwise(
-        cells.is_unreadable_number(raw)
-    )
+    bad_cells = ", ".join(f"if({cells.is_unreadable(name)}, {name}, NULL)" for name in _NUMBER_CELLS)
     return (
-        exports.unpivot(["row_id", "loan_id", LABEL], numeric, "column_name", "raw_text")
-        .where(unreadable)
-        .select(
+        exports.selectExpr("row_id", "loan_id", LABEL, f"array({bad_cells}) AS bad_cells")
+        .selectExpr("*", "posexplode_outer(bad_cells) AS (place, raw_text)")
+        .where("raw_text IS NOT NULL")
+        .selectExpr(
             "row_id",
-            "column_name",
+            f"array({literals(_NUMBER_CELLS)})[place] AS column_name",
             "loan_id",
             "raw_text",
-            cells.outcome(F.col(LABEL)).isNotNull().alias("row_kept"),
+            f"{cells.outcome(LABEL)} IS NOT NULL AS row_kept",
         )
     )
 
 
 def fico_estimate_errors(exports: DataFrame) -> DataFrame:
-    """Per grade letter, how far the two stand-ins for a credit score lie from the true score."""
-    letter = F.substring(cells.grade_text(F.col("grade")), 1, 1)
-    scores = exports.select(
-        cells.grade_or_other(letter).alias("grade_letter"),
-        cells.number(F.col("fico_range_low")).alias("fico"),
-        cells.fico_from_band_top(F.col("fico_range_high")).alias("from_band"),
-    ).withColumn("grade_estimate", cells.fico_from_grade(F.col("grade_letter")))
-    band_error = F.abs(F.col("from_band") - F.col("fico"))
-    return (
-        scores.groupBy("grade_letter", "grade_estimate")
-        .agg(
-            F.count("fico").alias("row_count"),
-            F.avg("fico").alias("mean_fico"),
-            F.avg(F.abs(F.col("grade_estimate") - F.col("fico"))).alias("grade_abs_error"),
-            F.count(band_error).alias("high_rows"),
-            F.avg(band_error).alias("high_abs_error"),
+    """Per grade letter, how far the two stand-ins for a credit score lie from the true score.
+
+    The three cells take few values, so equal rows are counted first and read only once.
+    """
+    scores = (
+        exports.groupBy("grade", "fico_range_low", "fico_range_high")
+        .agg(*named(times="count(*)"))
+        .selectExpr(
+            "times",
+            *aliased(
+                grade_letter=cells.grade_or_other(f"substring({cells.grade('grade')}, 1, 1)"),
+                grade_estimate=cells.fico_from_grade(cells.grade("grade")),
+                fico=cells.number("fico_range_low"),
+                from_band=cells.fico_from_band_top("fico_range_high"),
+            ),
         )
-        .where(F.col("row_count") > 0)
     )
+    high_rows = "sum(if(from_band IS NULL, 0, times))"
+    errors = named(
+        row_count="sum(times)",
+        mean_fico="sum(times * fico) / sum(times)",
+        grade_abs_error="sum(times * abs(grade_estimate - fico)) / sum(times)",
+        high_rows=high_rows,
+        high_abs_error=f"try_divide(sum(times * abs(from_band - fico)), {high_rows})",
+    )
+    return scores.where("fico IS NOT NULL").groupBy("grade_letter", "grade_estimate").agg(*errors)

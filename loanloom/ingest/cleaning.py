@@ -4,18 +4,11 @@ import logging
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from loanloom.functions import cells
-from loanloom.schema import (
-    LABEL,
-    LOAN_COLUMNS,
-    LOAN_FIELDS,
-    NUMERIC_FIELDS,
-    DataError,
-    require_columns,
-)
+from loanloom.functions.expressions import aliased
+from loanloom.schema import LABEL, LOAN_FIELDS, DataError, require_columns
 from loanloom.sinks.outputs import OutputFolder
 from loanloom.workspace import measured, small_frame
 
@@ -23,9 +16,17 @@ log = logging.getLogger(__name__)
 
 EXPORT_KEYS = ("row_id", "loan_id")
 
-# Job lengths that mean "not stated", and kinds of home that are too rare to stand alone.
-UNSTATED_JOB_LENGTHS = ("nan", "n/a", "N/A")
-RARE_HOMES = ("ANY", "NONE")
+_TEXT_RULES = {
+    "term": cells.text,
+    "grade": cells.grade,
+    "emp_length": cells.job_length,
+    "home_ownership": cells.home,
+    "purpose": cells.unless_blank,
+}
+# The 14 loan fields and the label, each as an expression over the export cell of the same name.
+CLEANED = {name: _TEXT_RULES.get(name, cells.field_number)(name) for name in LOAN_FIELDS} | {
+    LABEL: cells.outcome(LABEL)
+}
 
 
 @dataclass(frozen=True)
@@ -37,60 +38,37 @@ class LoadCounts:
     default_rate: float | None
 
 
-def cleaned_fields() -> dict[str, Column]:
-    """The 14 loan fields, each as an expression over the export cell of the same name."""
-    job_length = F.coalesce(cells.text(F.col("emp_length")), F.lit("Unknown"))
-    home = F.coalesce(F.upper(cells.text(F.col("home_ownership"))), F.lit("NAN"))
-    fields = {
-        "term": cells.text(F.col("term")),
-        "grade": cells.grade_text(F.col("grade")),
-        "emp_length": F.when(job_length.isin(*UNSTATED_JOB_LENGTHS), "Unknown").otherwise(job_length),
-        "home_ownership": F.when(home.isin(*RARE_HOMES), "OTHER").otherwise(home),
-        "purpose": cells.unless_blank(F.col("purpose")),
-        **{name: cells.number(F.col(name), name in cells.PERCENT_FIELDS) for name in NUMERIC_FIELDS},
-    }
-    return {name: fields[name] for name in LOAN_FIELDS}
-
-
 def typed_records(exports: DataFrame, keep: Sequence[str] = EXPORT_KEYS) -> DataFrame:
     """Every record as `keep`, the typed loan fields and a label that is null without an outcome.
 
     Works on streams too. A field that the input lacks is null; a lacking status stops the job.
     """
     require_columns(exports, [*keep, LABEL])
-    absent = [name for name in LOAN_FIELDS if name not in exports.columns]
+    absent = {n: f"{kind}(NULL)" for n, kind in LOAN_FIELDS.items() if n not in exports.columns}
     if absent:
         log.warning("the export lacks these fields, which will be null: %s", ", ".join(absent))
-    fields = cleaned_fields() | {name: F.lit(None).cast(LOAN_FIELDS[name]) for name in absent}
-    return exports.select(
-        *keep,
-        *(field.alias(name) for name, field in fields.items()),
-        cells.outcome(F.col(LABEL)).alias(LABEL),
-    )
-
-
-def finished_loans(exports: DataFrame, keep: Sequence[str] = EXPORT_KEYS) -> DataFrame:
-    """The typed records that have an outcome. Open loans, banners and footers fall away."""
-    return typed_records(exports, keep).where(F.col(LABEL).isNotNull())
+    return exports.selectExpr(*keep, *aliased(**CLEANED | absent))
 
 
 def require_readable_percents(exports: DataFrame, keys: Sequence[str] = ("row_id",)) -> None:
     """Stop at a percent cell that is no number, even in a record that cleaning would drop."""
     names = [name for name in cells.PERCENT_FIELDS if name in exports.columns]
-    unreadable = [cells.is_unreadable_number(F.col(name), percent=True) for name in names]
-    example = exports.where(F.array_contains(F.array(*unreadable), True)).select(*keys, *names)
-    if names and (row := example.first()):
+    is_unreadable = " OR ".join(["false", *map(cells.is_unreadable, names)])
+    if row := exports.where(is_unreadable).select(*keys, *names).first():
         raise DataError(f"unreadable percent cell in {row.asDict()}")
 
 
 def store_finished_loans(records: DataFrame, output: OutputFolder) -> tuple[DataFrame, LoadCounts]:
     """Write the typed `records` that have an outcome as `loans`, and their `load_counts`.
 
-    The counts are taken during the write, so the export is read once.
+    Open loans, banners and footers fall away. The counts are taken during the write, so the export
+    is read once.
     """
-    records, seen = measured(records, raw=F.count("*"), kept=F.count(LABEL), rate=F.avg(LABEL))
-    loans = output.table("loans", records.where(F.col(LABEL).isNotNull()))
-    counts = LoadCounts(seen.get["raw"], seen.get["kept"], seen.get["rate"])
+    records, seen = measured(
+        records, raw_rows="count(*)", cleaned_rows=f"count({LABEL})", default_rate=f"avg({LABEL})"
+    )
+    loans = output.table("loans", records.where(f"{LABEL} IS NOT NULL"))
+    counts = LoadCounts(**seen.get)
     log.info("loaded %s", counts)
     schema = "raw_rows bigint, cleaned_rows bigint, default_rate double"
     output.json("load_counts", small_frame(loans.sparkSession, [astuple(counts)], schema))
@@ -103,7 +81,7 @@ def clean_exports(exports: DataFrame, output: OutputFolder, strict: bool = False
     An unreadable number becomes null. With `strict`, an unreadable percent stops the job before
     anything is written.
     """
-    records = typed_records(exports).select(*EXPORT_KEYS, *LOAN_COLUMNS)
+    records = typed_records(exports)
     if strict:
         require_readable_percents(exports)
     return store_finished_loans(records, output)[0]

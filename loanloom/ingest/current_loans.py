@@ -1,17 +1,18 @@
 """One current record per loan, from exports that list the same loan again and again."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from loanloom.functions.expressions import named, with_columns
 from loanloom.ingest.cleaning import typed_records
 from loanloom.schema import LOAN_COLUMNS
 from loanloom.sinks.outputs import OutputFolder
 from loanloom.sinks.versioned import KeyedTable, VersionedTable
+from loanloom.workspace import together
 
 # The current record of a loan is the one that is greatest in these columns.
-RECENCY = ("export_date", "row_id")
+RECENCY = "export_date, row_id"
 
 _RECORD = ("row_id", "portfolio_id", "export_date")
 
@@ -22,69 +23,86 @@ def latest_records(exports: DataFrame, columns: Sequence[str]) -> DataFrame:
     As an aggregate, this thins out a much repeated loan before the shuffle, which a window can't.
     """
     return (
-        exports.where(F.col("loan_id").isNotNull())
+        exports.where("loan_id IS NOT NULL")
         .groupBy("loan_id")
-        .agg(F.max(F.struct(*RECENCY, *columns)).alias("record"))
+        .agg(*named(record=f"max(struct({RECENCY}, {', '.join(columns)}))"))
         .select("loan_id", "record.*")
     )
 
 
 class CurrentLoans:
-    """The stored table of every loan's current, cleaned record, open loans included."""
+    """The stored table of every loan's current, cleaned record, open loans included.
+
+    Each write notes the last `row_id` taken so far from every export. A rerun therefore skips what
+    is done, and of an export that has grown it takes only the records that landed late.
+    """
 
     def __init__(self, spark: SparkSession, output: OutputFolder):
-        self._table = KeyedTable(spark, output.location("current_loans"), "loan_id", _fold_records)
+        self._table = KeyedTable(spark, output.location("current_loans"), _fold_records)
         self._without_id = VersionedTable(spark, output.location("without_loan_id"))
 
     def merge(self, exports: DataFrame) -> DataFrame:
-        """Upsert the exports one at a time, and return the stored table.
-
-        Each upsert notes the last `row_id` merged so far from every export. A rerun therefore
-        skips what is done, and of an export that has grown it takes only the late records.
-        """
-        last_rows = exports.groupBy("export_date").agg(F.max("row_id")).orderBy("export_date")
-        merged = self._table.last_note()
-        records = typed_records(exports, ["loan_id", *_RECORD])
-        for export_date, last_row in last_rows.collect():
-            export = str(export_date)
-            is_new = (F.col("export_date") == export_date) & (F.col("row_id") <= last_row)
-            if export in merged:
-                if last_row <= merged[export]:
-                    continue
-                is_new &= F.col("row_id") > merged[export]
-            merged[export] = last_row
-            self._upsert(exports.where(is_new), records.where(is_new), merged)
-        if not merged:
-            self._upsert(exports, records, merged)
+        """Upsert the exports one at a time, and return the stored table."""
+        ends = exports.groupBy("export_date").max("row_id").collect()
+        last_rows = {str(export_date): last_row for export_date, last_row in sorted(ends)}
+        jobs = {
+            "loans": lambda: self._upsert(exports.where("loan_id IS NOT NULL"), last_rows),
+            "others": lambda: self._set_aside(exports.where("loan_id IS NULL"), last_rows),
+        }
+        together(exports.sparkSession, jobs)
         return self._table.compact()
 
     def without_loan_id(self) -> DataFrame:
         """The raw records that were set aside because they name no loan."""
-        return self._without_id.read(*self._without_id.versions(self._table.next_version()))
+        return self._without_id.read(*self._without_id.versions())
 
-    def _upsert(self, raw: DataFrame, records: DataFrame, merged: dict) -> None:
-        version = self._table.next_version()
-        self._without_id.write(raw.where(F.col("loan_id").isNull()), version, replace=True)
-        loans = records.where(F.col("loan_id").isNotNull()).withColumns(
-            {"first_export_date": F.col("export_date"), "record_count": F.lit(1)}
+    def _upsert(self, exports: DataFrame, last_rows: Mapping[str, int]) -> None:
+        records = with_columns(
+            typed_records(exports, ["loan_id", *_RECORD]),
+            first_export_date="export_date",
+            record_count="1L",
         )
-        self._table.upsert(_fold_records(loans), version, note=merged)
+        merged, first_version = self._table.upserts.last_note(), self._table.upserts.next_version()
+        if not last_rows:
+            self._table.upsert(records, first_version, merged)
+        for version, (export, is_new) in enumerate(_news(last_rows, merged).items(), first_version):
+            merged[export] = last_rows[export]
+            self._table.upsert(records.where(is_new), version, merged)
+
+    def _set_aside(self, records: DataFrame, last_rows: Mapping[str, int]) -> None:
+        taken = self._without_id.last_note()
+        news = _news(last_rows, taken)
+        self._without_id.write(
+            records.where(" OR ".join(["false", *news.values()])),
+            self._without_id.next_version(),
+            taken | {export: last_rows[export] for export in news},
+        )
+
+
+def _news(last_rows: Mapping[str, int], done: Mapping[str, int]) -> dict[str, str]:
+    """For each export that reaches beyond what is `done`, the condition that picks the rest."""
+    return {
+        export: f"(export_date = DATE '{export}' AND row_id <= {last_row}"
+        + (f" AND row_id > {done[export]})" if export in done else ")")
+        for export, last_row in last_rows.items()
+        if export not in done or last_row > done[export]
+    }
 
 
 def _fold_records(loans: DataFrame) -> DataFrame:
-    current = F.max_by(F.struct(*_RECORD, *LOAN_COLUMNS), F.struct(*RECENCY))
+    figures = named(
+        latest=f"max(struct({RECENCY}, portfolio_id, {', '.join(LOAN_COLUMNS)}))",
+        first_export_date="min(first_export_date)",
+        record_count="sum(record_count)",
+    )
     return (
         loans.groupBy("loan_id")
-        .agg(
-            current.alias("current"),
-            F.min("first_export_date").alias("first_export_date"),
-            F.sum("record_count").alias("record_count"),
-        )
-        .select(
+        .agg(*figures)
+        .selectExpr(
             "loan_id",
-            *(f"current.{name}" for name in _RECORD),
+            *(f"latest.{name}" for name in _RECORD),
             "first_export_date",
             "record_count",
-            *(f"current.{name}" for name in LOAN_COLUMNS),
+            *(f"latest.{name}" for name in LOAN_COLUMNS),
         )
     )

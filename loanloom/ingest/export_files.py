@@ -7,15 +7,17 @@ hold most of them: each record looks up where its file keeps which column, and i
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions import cells
-from loanloom.ingest.cleaning import cleaned_fields, store_finished_loans
+from loanloom.functions.expressions import aliased, literals, named, with_columns
+from loanloom.ingest.cleaning import CLEANED, store_finished_loans
 from loanloom.operators.lookup import Lookup
-from loanloom.operators.running import BLOCK, block_of, running_totals
+from loanloom.operators.running import first_rows
 from loanloom.schema import LABEL, LOAN_COLUMNS, LOAN_FIELDS
 from loanloom.sinks.outputs import OutputFolder
+from loanloom.workspace import together
 
 log = logging.getLogger(__name__)
 
@@ -26,48 +28,38 @@ _SOURCE_COLUMNS = (*LOAN_COLUMNS, "fico_range_high")
 _FICO_SOURCES = ("fico_range_low", "fico_range_high", "grade")
 _FILES_TO_LOG = 20
 
+_IS_ACCEPTED = "verdict = 'ok'"
+_IS_BODY = f"({_IS_ACCEPTED} AND record_no > 0)"
+_STATUS_CELL = cells.csv_cell(cells.csv_cells("record_text"), f"positions.{LABEL}")
+_FIRST_CELL = cells.first_csv_cell("record_text")
+
 
 def file_layouts(records: DataFrame) -> Lookup:
-    """One row per file: its `verdict`, and for an accepted one, where its columns are.
+    """One row per file: its `verdict`, and for an accepted one, the `positions` of its columns.
 
     A file is rejected whole if it has no header, no status column, or a name twice.
     """
-    names = F.col("names")
-    verdict = (
-        F.when(names.isNull(), "no_header")
-        .when(~F.array_contains(names, LABEL), "no_status")
-        .when(F.size(F.array_distinct(names)) < F.size(names), "repeated_name")
-        .otherwise("ok")
-    )
-    fico_source = F.coalesce(
-        *(F.when(F.array_contains(names, name), name) for name in _FICO_SOURCES), F.lit("constant")
-    )
+    names = f"transform({cells.csv_cells('record_text')}, name -> lower({cells.trimmed('name')}))"
+    headers = records.where("record_no = 0").selectExpr("file_id", f"{names} AS names")
+    verdict = f"""CASE
+        WHEN names IS NULL THEN 'no_header'
+        WHEN NOT array_contains(names, '{LABEL}') THEN 'no_status'
+        WHEN size(array_distinct(names)) < size(names) THEN 'repeated_name'
+        ELSE 'ok' END"""
+    absent = f"array_except(array({literals(sorted(LOAN_FIELDS))}), names)"
+    fico_sources = f"array_intersect(array({literals(_FICO_SOURCES)}), names)"
+    positions = {name: f"int(nullif(array_position(names, '{name}'), 0))" for name in _SOURCE_COLUMNS}
     details = {
-        "absent_columns": F.array_join(F.array_except(F.lit(sorted(LOAN_FIELDS)), names), ","),
-        "fico_source": fico_source,
-        "at": F.struct(
-            *(
-                F.expr(f"int(nullif(array_position(names, '{name}'), 0)) AS {name}")
-                for name in _SOURCE_COLUMNS
-            )
-        ),
+        "absent_columns": f"array_join({absent}, ',')",
+        "fico_source": f"coalesce(get({fico_sources}, 0), 'constant')",
+        "positions": f"struct({', '.join(aliased(**positions))})",
     }
-    headers = records.where(F.col("record_no") == 0).select(
-        "file_id",
-        F.transform(
-            cells.csv_cells(F.col("record_text")), lambda name: F.lower(cells.trimmed(name))
-        ).alias("names"),
-    )
     layouts = (
         records.select("file_id")
         .distinct()
-        .join(headers.dropDuplicates(["file_id"]), "file_id", "left")
-        .withColumn("verdict", verdict)
-        .select(
-            "file_id",
-            "verdict",
-            *(F.when(_is_accepted(), detail).alias(name) for name, detail in details.items()),
-        )
+        .join(headers, "file_id", "left")
+        .selectExpr("*", f"{verdict} AS verdict")
+        .selectExpr("file_id", "verdict", *aliased(**_if_accepted(details)))
     )
     return Lookup.of(layouts, ["file_id"])
 
@@ -81,96 +73,70 @@ def typed_file_records(records: DataFrame, layouts: Lookup, row_cap: int = 0) ->
     """
     if row_cap < 0:
         raise ValueError("row_cap can't be negative")
-    body = _split_records(records, layouts).where(_is_body() & ~_is_banner())
+    is_banner = cells.is_banner(_FIRST_CELL, _STATUS_CELL)
+    body = layouts.attach(records).where(f"{_IS_BODY} AND NOT {is_banner}")
     if row_cap:
-        body = _first_records(body, row_cap)
-    fields = cleaned_fields()
-    for name in ("emp_length", "home_ownership"):
-        fields[name] = F.when(F.col("at")[name].isNotNull(), fields[name])
-    source = F.col("fico_source")
-    fields["fico_range_low"] = (
-        F.when(source == "fico_range_low", fields["fico_range_low"])
-        .when(source == "fico_range_high", cells.fico_from_band_top(F.col("fico_range_high")))
-        .otherwise(cells.fico_from_grade(fields["grade"]))
-    )
-    return body.withColumns({name: _cell(name) for name in _SOURCE_COLUMNS}).select(
-        *RECORD_KEYS,
-        *(field.alias(name) for name, field in fields.items()),
-        cells.outcome(F.col(LABEL)).alias(LABEL),
-    )
+        body = first_rows(body, ["file_id"], "record_no", row_cap)
+
+    source_cells = {name: cells.csv_cell("cells", f"positions.{name}") for name in _SOURCE_COLUMNS}
+    fields = CLEANED | {
+        name: f"if(positions.{name} IS NULL, NULL, {CLEANED[name]})"
+        for name in ("emp_length", "home_ownership")
+    }
+    fields["fico_range_low"] = f"""CASE fico_source
+        WHEN 'fico_range_low' THEN {CLEANED["fico_range_low"]}
+        WHEN 'fico_range_high' THEN {cells.fico_from_band_top("fico_range_high")}
+        ELSE {cells.fico_from_grade(CLEANED["grade"])} END"""
+    split = with_columns(body, cells=cells.csv_cells("record_text"))
+    return with_columns(split, **source_cells).selectExpr(*RECORD_KEYS, *aliased(**fields))
 
 
-def load_files(
-    records: DataFrame, output: OutputFolder, row_cap: int = 0, files: DataFrame | None = None
-) -> DataFrame:
+def load_files(records: DataFrame, output: OutputFolder, row_cap: int = 0) -> DataFrame:
     """Load export files into the stored table `loans`, and return it.
 
-    Also writes `files`, the verdict and the absent columns of each file, and logs the first that
-    have a problem. Pass `files`, with `file_id` and `file_path`, to see their paths there.
+    Also writes `files`, with the verdict and the absent columns of each file, and logs the first
+    files that have a problem.
     """
     layouts = file_layouts(records)
-    report = layouts.table.drop("at")
-    if files is not None:
-        report = files.join(report, "file_id", "left").fillna({"verdict": "no_header"})
-    _log_problems(output.table("files", report))
-    return store_finished_loans(typed_file_records(records, layouts, row_cap), output)[0]
+    typed = typed_file_records(records, layouts, row_cap)
+    jobs = {
+        "loans": lambda: store_finished_loans(typed, output)[0],
+        "files": lambda: _log_problems(output.table("files", layouts.table.drop("positions"))),
+    }
+    return together(records.sparkSession, jobs)["loans"]
 
 
 def audit_files(records: DataFrame) -> DataFrame:
     """Per file: its verdict and, if it is accepted, what it lacks and what a load would keep."""
-    label = F.when(_is_body(), cells.outcome(_cell(LABEL)))
+    file = ("file_id", "verdict", "absent_columns", "fico_source")
+    flags = aliased(
+        banner=f"if({_IS_BODY}, {cells.is_banner(_FIRST_CELL, 'status')}, NULL)",
+        label=cells.outcome("status"),
+    )
     counts = {
-        "banner_records": F.count_if(_is_body() & _is_banner()),
-        "raw_records": F.count_if(_is_body() & ~_is_banner()),
-        "kept_records": F.count(label),
-        "default_rate": F.avg(label),
+        "banner_records": "count_if(banner)",
+        "raw_records": "count_if(NOT banner)",
+        "kept_records": "count(label)",
+        "default_rate": "avg(label)",
     }
     return (
-        _split_records(records, file_layouts(records))
-        .groupBy("file_id", "verdict", "absent_columns", "fico_source")
-        .agg(*(F.when(_is_accepted(), count).alias(name) for name, count in counts.items()))
-    )
-
-
-def _split_records(records: DataFrame, layouts: Lookup) -> DataFrame:
-    """Each record as its `cells`, next to its file's layout.
-
-    The split goes through a generator, or Spark would repeat it in every filter on a cell.
-    """
-    return layouts.attach(records, spread_by=["record_no"]).withColumn(
-        "cells", F.explode(F.array(cells.csv_cells(F.col("record_text"))))
-    )
-
-
-def _first_records(body: DataFrame, count: int) -> DataFrame:
-    """The first `count` records of each file. Only a file's leading blocks are shuffled."""
-    blocks = body.drop("record_text").withColumns({BLOCK: block_of("record_no"), "one": F.lit(1)})
-    return running_totals(
-        blocks, ["file_id"], ["one"], ["record_no"], wanted=lambda before, *_: before < count
+        file_layouts(records)
+        .attach(records)
+        .selectExpr("*", f"if({_IS_BODY}, {_STATUS_CELL}, NULL) AS status")
+        .selectExpr(*file, *flags)
+        .groupBy(*file)
+        .agg(*named(**_if_accepted(counts)))
     )
 
 
-def _cell(name: str) -> Column:
-    return cells.csv_cell(F.col("cells"), F.col(f"at.{name}"))
-
-
-def _is_accepted() -> Column:
-    return F.col("verdict") == "ok"
-
-
-def _is_body() -> Column:
-    return _is_accepted() & (F.col("record_no") > 0)
-
-
-def _is_banner() -> Column:
-    return cells.is_banner(F.col("cells")[0], _cell(LABEL))
+def _if_accepted(figures: dict[str, str]) -> dict[str, str]:
+    return {name: f"if({_IS_ACCEPTED}, {figure}, NULL)" for name, figure in figures.items()}
 
 
-def _log_problems(report: DataFrame) -> None:
-    problems = report.where(~_is_accepted() | (F.col("absent_columns") != ""))
-    for file in problems.orderBy(_is_accepted(), "file_id").take(_FILES_TO_LOG):
-        name = file.asDict().get("file_path", file.file_id)
+def _log_problems(files: DataFrame) -> None:
+    problems = files.where(f"NOT {_IS_ACCEPTED} OR absent_columns != ''")
+    for file in problems.orderBy(F.expr(_IS_ACCEPTED), "file_id").take(_FILES_TO_LOG):
         if file.verdict == "ok":
-            log.warning("file %s lacks these columns: %s", name, file.absent_columns)
+            log.warning("file %s lacks these columns: %s", file.file_id, file.absent_columns)
         else:
-            log.warning("file %s is rejected: %s", name, file.verdict)
+            log.warning("file %s is rejected: %s", file.file_id, file.verdict)

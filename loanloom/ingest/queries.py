@@ -6,7 +6,7 @@ from loanloom.ingest import audits
 from loanloom.ingest.cleaning import clean_exports
 from loanloom.ingest.current_loans import CurrentLoans
 from loanloom.ingest.export_files import audit_files, file_layouts, load_files, typed_file_records
-from loanloom.ingest.servicing import refresh_outcomes
+from loanloom.ingest.servicing import LoanStatuses
 from loanloom.schema import LABEL
 from loanloom.sinks.outputs import OutputFolder
 from loanloom.sources.tables import read_table
@@ -64,8 +64,6 @@ def merge_latest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_status_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every exported loan after the servicing feed has been merged in."""
-    return refresh_outcomes(
-        read_table(spark, data_dir, "loan_exports"),
-        read_table(spark, data_dir, "status_updates"),
-        OutputFolder.scratch(spark, "servicing"),
+    return LoanStatuses(spark, OutputFolder.scratch(spark, "servicing")).refresh(
+        read_table(spark, data_dir, "loan_exports"), read_table(spark, data_dir, "status_updates")
     )

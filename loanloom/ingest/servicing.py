@@ -1,113 +1,95 @@
-"""Keeping the outcome of exported loans current from the servicing feed."""
+"""Keeping the outcome of exported loans current from the servicing feed.
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+Export records and feed rows both become rows of `loan_id`, `record` and `update`, with one of the
+two structs null. Both structs sort by recency, so a loan's state is simply the greatest of each,
+and neither order nor repeats make a difference.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.functions import cells
-from loanloom.ingest.current_loans import RECENCY, latest_records
+from loanloom.functions.expressions import aliased, named
+from loanloom.ingest.current_loans import RECENCY
 from loanloom.operators.lookup import Lookup
 from loanloom.schema import LABEL
 from loanloom.sinks.outputs import OutputFolder
 from loanloom.sinks.versioned import KeyedTable, VersionedTable
-from loanloom.workspace import staged
 
+# A feed row says nothing about a loan unless it has all of these.
+IS_USABLE_UPDATE = f"loan_id IS NOT NULL AND status_at IS NOT NULL AND NOT {cells.is_blank(LABEL)}"
+UPDATE = f"struct(status_at, update_id, {cells.trimmed(LABEL)} AS status_text)"
+
+_RECORD_TYPE = "struct<export_date: date, row_id: bigint, grade: string, status_text: string>"
 _UPDATE_TYPE = "struct<status_at: timestamp_ntz, update_id: bigint, status_text: string>"
 
 
-def usable_update() -> Column:
-    """A feed row as a struct that sorts by recency; null if it lacks a time or a status."""
-    update = F.struct("status_at", "update_id", cells.trimmed(F.col(LABEL)).alias("status_text"))
-    return F.when(F.col("status_at").isNotNull() & ~cells.is_blank(F.col(LABEL)), update)
+def export_states(exports: DataFrame) -> DataFrame:
+    """What each export record says about its loan."""
+    return exports.where("loan_id IS NOT NULL").selectExpr(
+        "loan_id",
+        f"struct({RECENCY}, grade, {cells.text(LABEL)} AS status_text) AS record",
+        f"CAST(NULL AS {_UPDATE_TYPE}) AS update",
+    )
+
+
+def update_states(updates: DataFrame) -> DataFrame:
+    """What each usable feed row says about its loan."""
+    return updates.where(IS_USABLE_UPDATE).selectExpr(
+        "loan_id", f"CAST(NULL AS {_RECORD_TYPE}) AS record", f"{UPDATE} AS update"
+    )
+
+
+def fold_states(states: DataFrame) -> DataFrame:
+    """One row per loan, with its latest record and its latest update."""
+    return states.groupBy("loan_id").agg(*named(record="max(record)", update="max(update)"))
 
 
-def status_after(update: Column) -> Column:
-    """The status of a loan with this latest `update`: its `update_id`, `text` and `date`.
+def applies(update: str) -> str:
+    """Whether a loan's latest `update` is news, compared with its `record`.
 
-    An update from before the export of the loan's `record` is already reflected there. If the
-    latest update is that old, so are all others, which is why no other needs to be kept.
+    An update from before the export is already reflected there. If the latest update is that old,
+    so are all others, which is why no other needs to be kept.
     """
-    record = F.col("record")
-    day = update.status_at.cast("date")
-    return F.when(
-        day >= record.export_date,
-        F.struct(
-            update.update_id.alias("update_id"), update.status_text.alias("text"), day.alias("date")
-        ),
-    ).otherwise(
-        F.struct(
-            F.lit(None).cast("bigint").alias("update_id"),
-            record.status_text.alias("text"),
-            record.export_date.alias("date"),
-        )
-    )
+    return f"date({update}.status_at) >= record.export_date"
+
+
+def status_after(update: str) -> str:
+    """The status text of a loan, given its `record` and its latest `update`."""
+    return f"if({applies(update)}, {update}.status_text, record.status_text)"
 
 
 class LoanStatuses:
-    """The stored table of each exported loan's current `record` and latest `update`.
+    """The stored table of each loan's latest export record and latest update.
 
-    Both are merged by taking the greatest, so order and repeats make no difference.
+    An update that comes ahead of its loan's first export waits in the table and adds no loan.
     """
 
     def __init__(self, spark: SparkSession, output: OutputFolder):
-        self.table = KeyedTable(spark, output.location("loan_statuses"), "loan_id", _fold_statuses)
+        self._table = KeyedTable(spark, output.location("loan_statuses"), fold_states)
         self._unmatched = VersionedTable(spark, output.location("unmatched_updates"))
 
-    def add_exports(self, exports: DataFrame, version: int) -> None:
-        """Bring in the loans of raw exports."""
-        record = F.struct(
-            *RECENCY,
-            cells.grade_or_other(cells.grade_text(F.col("grade"))).alias("grade"),
-            cells.text(F.col(LABEL)).alias("status_text"),
-        )
-        loans = latest_records(exports, ["grade", LABEL]).select(
-            "loan_id", record.alias("record"), F.lit(None).cast(_UPDATE_TYPE).alias("update")
-        )
-        self.table.upsert(loans, version)
-
-    def add_updates(self, updates: DataFrame, version: int) -> DataFrame:
-        """Merge feed rows in, and set aside those for unknown or null loans.
+    def refresh(self, exports: DataFrame, updates: DataFrame) -> DataFrame:
+        """Merge in exports and feed rows, old or new, and return every exported loan's status.
 
-        Returns the loans that changed, with their `record`, their `update` and the `previous` one.
+        Feed rows for unknown or null loans are set aside.
         """
-        newest = staged(updates.groupBy("loan_id").agg(F.max(usable_update()).alias("update")))
-        stored = self.table.read(before=version, only=newest).withColumnRenamed("update", "previous")
-        matched = staged(newest.join(stored, "loan_id", "left"))
-
-        strangers = Lookup.of(matched.where(F.col("record").isNull()).select("loan_id"), ["loan_id"])
-        self._unmatched.write(strangers.attach(updates, ["update_id"], "left_semi"), version)
-
-        is_newer = F.col("previous").isNull() | (F.col("update") > F.col("previous"))
-        changed = matched.where(F.col("record").isNotNull() & F.col("update").isNotNull() & is_newer)
-        self.table.upsert(changed.select("loan_id", "record", "update"), version)
-        return changed
+        states = export_states(exports).union(update_states(updates))
+        self._table.upsert(states, self._table.upserts.next_version())
+        loans = self._table.compact().where("record IS NOT NULL")
+
+        strangers = updates.select("loan_id").distinct().join(loans, "loan_id", "left_anti")
+        unmatched = Lookup.of(strangers, ["loan_id"]).attach(updates, "left_semi")
+        self._unmatched.write(unmatched, self._unmatched.next_version())
+
+        status = aliased(
+            update_id=f"if({applies('update')}, update.update_id, NULL)",
+            status_text=status_after("update"),
+            status_date=f"if({applies('update')}, date(update.status_at), record.export_date)",
+            loan_status=cells.outcome(status_after("update")),
+            export_loan_status=cells.outcome("record.status_text"),
+        )
+        return loans.selectExpr("loan_id", *status)
 
     def unmatched_updates(self) -> DataFrame:
         """The feed rows that were set aside, each once."""
         return self._unmatched.read(*self._unmatched.versions()).distinct()
-
-
-def current_statuses(stored: DataFrame) -> DataFrame:
-    """The rows of a `LoanStatuses` table with their status, its label, and the export's label."""
-    return stored.withColumn("status", status_after(F.col("update"))).select(
-        "loan_id",
-        "status.update_id",
-        F.col("status.text").alias("status_text"),
-        F.col("status.date").alias("status_date"),
-        cells.outcome(F.col("status.text")).alias(LABEL),
-        cells.outcome(F.col("record.status_text")).alias("export_loan_status"),
-    )
-
-
-def refresh_outcomes(exports: DataFrame, updates: DataFrame, output: OutputFolder) -> DataFrame:
-    """Merge exports and then the feed into the stored statuses, and return every loan's status."""
-    statuses = LoanStatuses(exports.sparkSession, output)
-    version = statuses.table.next_version()
-    statuses.add_exports(exports, version)
-    statuses.add_updates(updates, version + 1)
-    return current_statuses(statuses.table.compact())
-
-
-def _fold_statuses(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("loan_id").agg(
-        F.max("record").alias("record"), F.max("update").alias("update")
-    )

@@ -3,15 +3,14 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loanloom.decisions.pricing import Policy, price
-from loanloom.features.preprocessing import LOAN_KEY, Preprocessor
+from loanloom.features.preprocessing import Preprocessor
 from loanloom.functions.draws import DEFAULT_SEED
-from loanloom.functions.numeric import present
-from loanloom.models.learners import ForestModel, ForestSettings
+from loanloom.functions.expressions import with_columns
+from loanloom.models.forest import ForestModel, ForestSettings
 from loanloom.operators.sampling import bootstrap_copies, one_row_per_copy
-from loanloom.schema import LABEL
+from loanloom.schema import LABEL, LOAN_KEY
 from loanloom.sinks.outputs import OutputFolder
 from loanloom.sources.tables import distinct_applications
 from loanloom.workspace import staged
@@ -37,19 +36,19 @@ class ApplicationScorer:
 
     def score(self, applications: DataFrame, policy: Policy = Policy()) -> DataFrame:
         """Each application once, with probability, tier, and the expected loss on its own amount."""
-        own = distinct_applications(applications).withColumn("own_amount", present("loan_amnt"))
+        own = with_columns(distinct_applications(applications), own_amount="loan_amnt")
         features = self.preprocessor.transform(own, ["application_id"], keep=["own_amount"])
-        scored = self.forest.score(features).withColumn("loan_amnt", F.col("own_amount"))
+        scored = with_columns(self.forest.score(features), loan_amnt="own_amount")
         return price(scored, policy).select(
             "application_id", "loan_amnt", "default_prob", "risk_tier", "el"
         )
 
-    def save(self, output: OutputFolder) -> None:
+    def save(self, spark: SparkSession, output: OutputFolder) -> None:
         """Write the medians, the category codes and the forest."""
         self.preprocessor.save(output)
-        self.forest.save(output.location("forest"))
+        self.forest.save(spark, output.child("forest"))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: OutputFolder) -> "ApplicationScorer":
         """Read back what `save` wrote."""
-        return cls(Preprocessor.load(spark, folder), ForestModel.load(folder.location("forest")))
+        return cls(Preprocessor.load(spark, folder), ForestModel.load(spark, folder.child("forest")))

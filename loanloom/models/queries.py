@@ -1,16 +1,16 @@
 """The modelling jobs, run on the tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from loanloom.decisions.pricing import with_tier
-from loanloom.evaluation.predictions import predicted_default
-from loanloom.features.model_inputs import ModelInputs
+from loanloom.decisions.pricing import price
+from loanloom.evaluation.predictions import PREDICTED_DEFAULT
+from loanloom.features.model_inputs import IS_TEST, ModelInputs
 from loanloom.features.preprocessing import Preprocessor
 from loanloom.features.scaling import Scaler
 from loanloom.models import training
+from loanloom.models.calibration import calibrated_intercepts
 from loanloom.models.deployment import ApplicationScorer
-from loanloom.models.learners import LogisticModel
+from loanloom.models.logistic import LogisticModel
 from loanloom.models.scorecard import STANDARD_INTERCEPT, Scorecard
 from loanloom.models.validation import walk_forward
 from loanloom.schema import LABEL
@@ -23,14 +23,14 @@ def scorecard_pd(
 ) -> DataFrame:
     """Every loan's default probability and tier by the fixed scorecard."""
     loans = read_table(spark, data_dir, "loans")
-    scored = with_tier(Scorecard.fit(loans, intercept).score(loans))
+    scored = price(Scorecard.fit(loans, intercept).score(loans))
     return scored.select("loan_id", "log_odds", "default_prob", "risk_tier")
 
 
 def scorecard_intercept_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each portfolio, the intercept at which the scorecard predicts its true default rate."""
     loans = read_table(spark, data_dir, "loans")
-    return Scorecard.fit(loans).calibrate(loans, ["portfolio_id"])
+    return calibrated_intercepts(Scorecard.fit(loans), loans, ["portfolio_id"])
 
 
 def logistic_regression_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,10 +44,12 @@ def logistic_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loan's side of the split and, for test loans, what the logistic model predicts."""
     inputs = ModelInputs.prepare(read_table(spark, data_dir, "loans"))
     scored = training.fit_logistic(inputs).score(inputs.loans)
-    held_out = F.when(F.col("split") == "test", F.col("default_prob"))
-    return scored.select(
-        "loan_id", F.col(LABEL).alias("actual_default"), "split", held_out.alias("default_prob")
-    ).withColumn("predicted_default", predicted_default())
+    return scored.selectExpr(
+        "loan_id",
+        f"{LABEL} AS actual_default",
+        "split",
+        f"if({IS_TEST}, default_prob, NULL) AS default_prob",
+    ).selectExpr("*", f"{PREDICTED_DEFAULT} AS predicted_default")
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +77,7 @@ def walk_forward_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_new_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """New applications scored, tiered and priced by the book's forest, as saved and read back."""
     output = OutputFolder.scratch(spark, "applications")
-    ApplicationScorer.fit(read_table(spark, data_dir, "loans")).save(output.child("model"))
+    ApplicationScorer.fit(read_table(spark, data_dir, "loans")).save(spark, output.child("model"))
     scorer = ApplicationScorer.load(spark, output.child("model"))
     scored = scorer.score(read_table(spark, data_dir, "applications"))
     return output.table("scored_applications", scored)

@@ -1,14 +1,13 @@
 """A default model with fixed coefficients, which needs no training."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from loanloom.functions.expressions import literal, with_columns
 from loanloom.functions.numeric import logistic, present
 from loanloom.operators.quantiles import column_medians
-from loanloom.schema import LABEL
 
 # The scorecard. For each linear input: its weight in log-odds, and the value at which it adds
 # nothing. Then the weights of log(1 + income in tens of thousands) and of the long term.
@@ -31,18 +30,26 @@ CONSUMER_BOOK_INTERCEPT = -1.5
 
 INPUTS = (*LINEAR_INPUTS, "annual_inc")
 
-_BINS_PER_UNIT = 128
-_NEWTON_STEPS = 30
-_BISECTION_STEPS = 100
-_TOLERANCE = 1e-10
 
+def contributions(inputs: Mapping[str, str] | None = None) -> dict[str, str]:
+    """What each field adds to the log-odds. A negative income counts as 0.
 
-def log_odds(inputs: Mapping[str, Column], term: Column, intercept: float) -> Column:
-    """The scorecard's log-odds of default for complete `inputs`. A negative income counts as 0."""
-    linear = (weight * (inputs[name] - neutral) for name, (weight, neutral) in LINEAR_INPUTS.items())
-    income = F.log1p(F.greatest(inputs["annual_inc"], F.lit(0.0)) / INCOME_UNIT)
-    long_term = F.when(term == LONG_TERM, LONG_TERM_WEIGHT).otherwise(0.0)
-    return sum(linear, F.lit(intercept)) + INCOME_WEIGHT * income + long_term
+    A field is read from its expression in `inputs`, if it has one, else from its own column.
+    """
+    values = {name: name for name in (*INPUTS, "term")} | dict(inputs or {})
+    income = f"log1p(greatest({values['annual_inc']}, 0) / {INCOME_UNIT})"
+    return {
+        name: f"{literal(weight)} * ({values[name]} - {neutral})"
+        for name, (weight, neutral) in LINEAR_INPUTS.items()
+    } | {
+        "annual_inc": f"{literal(INCOME_WEIGHT)} * {income}",
+        "term": f"if({values['term']} = '{LONG_TERM}', {literal(LONG_TERM_WEIGHT)}, 0)",
+    }
+
+
+def log_odds(intercept: float, inputs: Mapping[str, str] | None = None) -> str:
+    """The log-odds of default: the intercept and all `contributions`."""
+    return f"({literal(float(intercept))} + {' + '.join(contributions(inputs).values())})"
 
 
 @dataclass(frozen=True)
@@ -57,76 +64,11 @@ class Scorecard:
         """Take the exact medians of `loans`. Stops if an input has no value at all."""
         return cls(column_medians(loans, INPUTS), intercept)
 
+    def filled_inputs(self) -> dict[str, str]:
+        """The expression for each numeric input, with the median in place of a missing value."""
+        return {name: f"coalesce({present(name)}, {literal(self.medians[name])})" for name in INPUTS}
+
     def score(self, loans: DataFrame) -> DataFrame:
         """Add `log_odds` and `default_prob`, leaving the fields unfilled. Works on streams too."""
-        filled = {name: F.coalesce(present(name), F.lit(self.medians[name])) for name in INPUTS}
-        scored = loans.withColumn("log_odds", log_odds(filled, F.col("term"), self.intercept))
-        return scored.withColumn("default_prob", logistic(F.col("log_odds")))
-
-    def calibrate(self, loans: DataFrame, by: Sequence[str]) -> DataFrame:
-        """Per group, the `intercept` at which it is predicted as many defaults as it really had.
-
-        One pass sums the loans up in bins of 1/128 in log-odds. Count, mean and variance of a bin
-        give its predicted defaults at any intercept closely enough to place the answer within
-        1e-8, so the search runs on the bins, whose number follows the spread of the scores and not
-        the size of the group. A group without both outcomes has no such intercept.
-        """
-        bins = (
-            self.score(loans)
-            .groupBy(*by, F.floor(F.col("log_odds") * _BINS_PER_UNIT))
-            .agg(
-                F.count("*").alias("loans"),
-                F.avg("log_odds").alias("mean"),
-                F.var_pop("log_odds").alias("variance"),
-                F.sum(LABEL).alias("defaults"),
-                F.sum("default_prob").alias("predicted"),
-            )
-        )
-        groups = bins.groupBy(*by).agg(
-            F.sum("loans").alias("loan_count"),
-            F.sum("defaults").alias("default_count"),
-            (F.sum("predicted") / F.sum("loans")).alias("mean_prob_before"),
-            F.collect_list(F.struct("loans", "mean", "variance")).alias("bins"),
-        )
-        defaults, size = F.col("default_count"), F.col("loan_count")
-        shift = F.when(defaults.between(1, size - 1), _matching_shift(F.col("bins"), defaults, size))
-        return groups.withColumn("shift", shift).select(
-            *groups.columns[:-1],
-            (self.intercept + F.col("shift")).alias("intercept"),
-            F.exp("shift").alias("odds_factor"),
-        )
-
-
-def _matching_shift(bins: Column, defaults: Column, size: Column) -> Column:
-    """The change in log-odds at which `bins` predict `defaults`, by Newton's method.
-
-    The answer stays bracketed, and the bracket is halved whenever Newton leaves it or is slow.
-    """
-
-    def search(low: Column, high: Column, at: Column, done: Column) -> Column:
-        return F.struct(low.alias("low"), high.alias("high"), at.alias("at"), done.alias("done"))
-
-    def add_bin(sums: Column, part: Column) -> Column:
-        slope = part.p * (1 - part.p)
-        mean_p = part.p + part.variance / 2 * slope * (1 - 2 * part.p)
-        return F.array(sums[0] + part.loans * mean_p, sums[1] + part.loans * slope)
-
-    def improve(state: Column, step: Column) -> Column:
-        def move(sums: Column) -> Column:
-            excess = sums[0] - defaults
-            low = F.when(excess < 0, state.at).otherwise(state.low)
-            high = F.when(excess < 0, state.high).otherwise(state.at)
-            newton = state.at - F.try_divide(excess, sums[1])
-            is_usable = (step <= _NEWTON_STEPS) & newton.between(low, high)
-            at = F.when(is_usable, newton).otherwise((low + high) / 2)
-            return search(low, high, at, F.abs(at - state.at) < _TOLERANCE)
-
-        parts = F.transform(bins, lambda part: part.withField("p", logistic(part.mean + state.at)))
-        moved = F.aggregate(parts, F.array(F.lit(0.0), F.lit(0.0)), add_bin, move)
-        return F.when(state.done, state).otherwise(moved)
-
-    target = F.log(defaults / (size - defaults))
-    low, high = target - F.array_max(bins.mean) - 1, target - F.array_min(bins.mean) + 1
-    start = search(low, high, (low + high) / 2, F.lit(False))
-    steps = F.sequence(F.lit(1), F.lit(_NEWTON_STEPS + _BISECTION_STEPS))
-    return F.aggregate(steps, start, improve).at
+        scored = with_columns(loans, log_odds=log_odds(self.intercept, self.filled_inputs()))
+        return with_columns(scored, default_prob=logistic("log_odds"))

@@ -4,21 +4,20 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from loanloom.decisions.pricing import MODEL
 from loanloom.evaluation.predictions import (
+    PREDICTED_DEFAULT,
     classification_report,
     confusion_counts,
-    predicted_default,
 )
 from loanloom.evaluation.ranking import ranking_metrics, roc_points
-from loanloom.features.model_inputs import ModelInputs
+from loanloom.features.model_inputs import IS_TEST, IS_TRAINING, ModelInputs
 from loanloom.functions.draws import DEFAULT_SEED
-from loanloom.functions.numeric import mapped
-from loanloom.models.learners import DEFAULT_C, ForestModel, ForestSettings, LogisticModel
-from loanloom.schema import LABEL, DataError
+from loanloom.functions.expressions import literal, named, over, with_columns
+from loanloom.models.forest import ForestModel, ForestSettings
+from loanloom.models.logistic import DEFAULT_C, LogisticModel
+from loanloom.schema import LABEL, MODEL, DataError
 from loanloom.sinks.outputs import OutputFolder
 from loanloom.workspace import staged, together
 
@@ -51,14 +50,18 @@ class TrainedModels:
 
     @classmethod
     def train(
-        cls, inputs: ModelInputs, settings: ForestSettings = ForestSettings(), seed: int = DEFAULT_SEED
+        cls,
+        inputs: ModelInputs,
+        settings: ForestSettings = ForestSettings(),
+        seed: int = DEFAULT_SEED,
     ) -> "TrainedModels":
         """Fit both models and score the test loans. Stops if either set lacks an outcome."""
         train_rows = _checked_train_rows(inputs)
-        models = together(
-            inputs.loans.sparkSession,
-            {LOGISTIC: partial(fit_logistic, inputs), FOREST: partial(fit_forest, inputs, settings, seed)},
-        )
+        fits = {
+            LOGISTIC: partial(fit_logistic, inputs),
+            FOREST: partial(fit_forest, inputs, settings, seed),
+        }
+        models = together(inputs.loans.sparkSession, fits)
         scored = inputs.test.withColumnRenamed(LABEL, "actual_default")
         for name, model in models.items():
             scored = model.score(scored, into=name)
@@ -66,9 +69,10 @@ class TrainedModels:
 
     def predictions(self) -> DataFrame:
         """One row per test loan and model, with its probability and predicted class."""
-        return self.scored_test.unpivot(
+        scores = self.scored_test.unpivot(
             [*self.inputs.keys, "actual_default"], [LOGISTIC, FOREST], "model_name", "default_prob"
-        ).withColumn("predicted_default", predicted_default())
+        )
+        return with_columns(scores, predicted_default=PREDICTED_DEFAULT)
 
     def metrics(self) -> DataFrame:
         """Per model: the sizes of both sets, AUC, average precision, and the defaults predicted."""
@@ -76,11 +80,11 @@ class TrainedModels:
         return (
             ranking_metrics(predictions, MODEL)
             .join(confusion_counts(predictions, MODEL), list(MODEL))
-            .select(
+            .selectExpr(
                 *MODEL,
-                F.lit(self.train_rows).cast("bigint").alias("train_rows"),
-                F.col("scored_count").alias("test_size"),
-                F.col("default_count").alias("test_defaults"),
+                f"bigint({self.train_rows}) AS train_rows",
+                "scored_count AS test_size",
+                "default_count AS test_defaults",
                 "auc",
                 "avg_precision",
                 "true_defaults",
@@ -114,48 +118,44 @@ def compare_settings(
     `is_best` marks the highest test AUC; a tie goes to the logistic model, then the smaller setting.
     """
     _checked_train_rows(inputs)
-    fits = {(LOGISTIC, c): partial(fit_logistic, inputs, c) for c in strengths} | {
+    logistic = partial(LogisticModel.fit, inputs.weighted, inputs.scaler, weight="copies")
+    fits = {(LOGISTIC, c): partial(logistic, c) for c in strengths} | {
         (FOREST, depth): partial(fit_forest, inputs, replace(settings, max_depth=depth), seed)
         for depth in depths
     }
     models = together(inputs.loans.sparkSession, fits)
-    candidates = {f"candidate_{number}": key for number, key in enumerate(models)}
-
-    is_test = F.col("split") == "test"
-    scored = inputs.loans.withColumn("times", F.when(is_test, 1).otherwise(F.col("copies")))
-    scored = scored.where(F.col("times") > 0).withColumnRenamed(LABEL, "actual_default")
-    for column, key in candidates.items():
-        scored = models[key].score(scored, into=column)
-    facts = ["split", "times", "actual_default"]
-    scores = staged(scored.select(*facts, *candidates)).unpivot(
-        facts, list(candidates), "candidate", "default_prob"
-    )
 
-    def figure(name: str, split: str) -> Column:
-        return F.max(F.when(F.col("split") == split, F.col(name)))
+    facts = ("split", "times", "actual_default")
+    scored = with_columns(inputs.loans, times=f"if({IS_TEST}, 1, copies)", actual_default=LABEL)
+    scored, candidates = scored.where("times > 0"), {}
+    for number, ((name, setting), model) in enumerate(models.items()):
+        column = f"candidate_{number}"
+        scored = model.score(scored, into=column)
+        candidates[column] = f"'{name}', {literal(float(setting))}, {column}"
+    stacked = f"stack({len(candidates)}, {', '.join(candidates.values())})"
+    scores = staged(scored.select(*facts, *candidates)).selectExpr(
+        *facts, f"{stacked} AS (model_name, setting, default_prob)"
+    )
 
-    results = (
-        ranking_metrics(scores, ["candidate", "split"], weight="times")
-        .groupBy(
-            mapped("candidate", {c: name for c, (name, _) in candidates.items()}).alias("model_name"),
-            mapped("candidate", {c: float(v) for c, (_, v) in candidates.items()}).alias("setting"),
-        )
-        .agg(
-            figure("scored_count", "train").alias("train_rows"),
-            figure("scored_count", "test").alias("test_size"),
-            figure("auc", "train").alias("train_auc"),
-            figure("auc", "test").alias("test_auc"),
-        )
+    candidate = [*MODEL, "setting"]
+    figures = named(
+        train_rows=f"max(scored_count) FILTER (WHERE {IS_TRAINING})",
+        test_size=f"max(scored_count) FILTER (WHERE {IS_TEST})",
+        train_auc=f"max(auc) FILTER (WHERE {IS_TRAINING})",
+        test_auc=f"max(auc) FILTER (WHERE {IS_TEST})",
     )
-    best_first = Window.partitionBy("test_size").orderBy(
-        F.desc("test_auc"), F.col("model_name") != LOGISTIC, "setting"
+    best_first = over(["test_size"], f"test_auc DESC, model_name != '{LOGISTIC}', setting")
+    return (
+        ranking_metrics(scores, [*candidate, "split"], weight="times")
+        .groupBy(*candidate)
+        .agg(*figures)
+        .selectExpr("*", f"row_number() {best_first} = 1 AS is_best")
     )
-    return results.withColumn("is_best", F.row_number().over(best_first) == 1)
 
 
 def _checked_train_rows(inputs: ModelInputs) -> int:
     """The size of the balanced set, once it is sure that both sets have both outcomes."""
-    groups = inputs.loans.groupBy("split", LABEL).agg(F.sum("copies").alias("copies")).collect()
+    groups = inputs.loans.groupBy("split", LABEL).sum("copies").collect()
     if len(groups) < 4:
         raise DataError("training and test loans must each include paid and defaulted ones")
-    return sum(group.copies for group in groups)
+    return sum(copies for *_, copies in groups)

@@ -1,7 +1,6 @@
 """Validating the logistic model through time, as it would have been used."""
 
 import logging
-from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from loanloom.evaluation.ranking import ranking_metrics
 from loanloom.features.preprocessing import Preprocessor
 from loanloom.features.scaling import Scaler
-from loanloom.models.learners import DEFAULT_C, LogisticModel
+from loanloom.models.logistic import DEFAULT_C, LogisticModel
 from loanloom.schema import LABEL, DataError
 from loanloom.workspace import small_frame, together
 
@@ -26,27 +25,28 @@ def walk_forward(loans: DataFrame, c: float = DEFAULT_C) -> DataFrame:
     year is left out if those lack an outcome or all values of a feature.
     """
     spark = loans.sparkSession
-    years = dict(loans.dropna(subset=["issue_date"]).groupBy(F.year("issue_date")).count().collect())
+    dated = loans.where("issue_date IS NOT NULL")
+    years = dict(dated.groupBy(F.year("issue_date")).count().collect())
     folds = {
         year: partial(_year_scores, loans, year, sum(n for y, n in years.items() if y < year), c)
         for year in sorted(years, reverse=True)[:-1]
     }
     scores = [fold for fold in together(spark, folds).values() if fold is not None]
     scored = reduce(DataFrame.union, scores, small_frame(spark, [], _SCORES_SCHEMA))
-    return ranking_metrics(scored, ["test_year", "train_count"]).select(
+    return ranking_metrics(scored, ["test_year", "train_count"]).selectExpr(
         "test_year",
         "train_count",
-        F.col("scored_count").alias("test_count"),
-        F.col("base_rate").alias("actual_default_rate"),
+        "scored_count AS test_count",
+        "base_rate AS actual_default_rate",
         "mean_prob",
         "auc",
     )
 
 
 def _year_scores(loans: DataFrame, year: int, train_count: int, c: float) -> DataFrame | None:
-    issued = F.col("issue_date")
-    train = loans.where(issued < date(year, 1, 1))
-    test = loans.where(issued.between(date(year, 1, 1), date(year, 12, 31)))
+    first_day, last_day = f"make_date({year}, 1, 1)", f"make_date({year}, 12, 31)"
+    train = loans.where(f"issue_date < {first_day}")
+    test = loans.where(f"issue_date >= {first_day} AND issue_date <= {last_day}")
     try:
         preprocessor = Preprocessor.fit(train)
         features = preprocessor.transform(train)

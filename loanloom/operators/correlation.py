@@ -2,9 +2,9 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from loanloom.functions.expressions import literal, literals
 from loanloom.functions.numeric import clip
 
 
@@ -18,26 +18,24 @@ def correlations(rows: DataFrame, centres: Mapping[str, float]) -> DataFrame:
     names = list(centres)
     pairs = [(a, b) for place, a in enumerate(names) for b in names[: place + 1]]
     sums = rows.selectExpr(
-        *(f"{name} - double('{centre!r}') AS {name}" for name, centre in centres.items())
+        *(f"{name} - {literal(float(centre))} AS {name}" for name, centre in centres.items())
     ).selectExpr(
         "count(*) AS n",
         f"array({', '.join(f'sum({name})' for name in names)}) AS sums",
         f"array({', '.join(f'sum({a} * {b})' for a, b in pairs)}) AS products",
     )
 
-    def scatter(i: Column, j: Column) -> Column:
-        product = F.col("products")[(i * (i + 1) / 2).cast("int") + j]
-        return product - F.col("sums")[i] * F.col("sums")[j] / F.col("n")
+    def scatter(i: str, j: str) -> str:
+        return f"products[int({i} * ({i} + 1) / 2) + {j}] - sums[{i}] * (sums[{j}] / n)"
 
-    a, b = F.col("a"), F.col("b")
-    pearson = F.try_divide(scatter(a, b), F.sqrt(scatter(a, a)) * F.sqrt(scatter(b, b)))
-    labels = F.lit(names)
+    spreads = f"sqrt({scatter('a', 'a')}) * sqrt({scatter('b', 'b')})"
+    pearson = f"try_divide({scatter('a', 'b')}, {spreads})"
     return (
-        sums.withColumn("a", F.explode(F.sequence(F.lit(1), F.lit(len(names) - 1))))
-        .withColumn("b", F.explode(F.sequence(F.lit(0), a - 1)))
-        .select(
-            labels[a].alias("feature_a"),
-            labels[b].alias("feature_b"),
-            clip(pearson, -1, 1).alias("correlation"),
+        sums.selectExpr("*", f"explode(sequence(1, {len(names) - 1})) AS a")
+        .selectExpr("*", "explode(sequence(0, a - 1)) AS b")
+        .selectExpr(
+            f"array({literals(names)})[a] AS feature_a",
+            f"array({literals(names)})[b] AS feature_b",
+            f"{clip(pearson, -1, 1)} AS correlation",
         )
     )

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from loanloom.functions.expressions import aliased, literal, mapped, named, over, with_columns
 from loanloom.functions.numeric import grid_point, grid_points_reached, present
 from loanloom.operators.lookup import Lookup
-from loanloom.operators.quantiles import quantiles
+from loanloom.operators.quantiles import column_quantiles
 
+BINS = 40
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 # Fences stand this many interquartile ranges outside the box. The slack keeps float error from
 # making an outlier of a value that lies on a fence.
@@ -20,90 +21,76 @@ def fill_slots(
     totals: DataFrame, by: Sequence[str], slot: str, slots: int, measures: Sequence[str]
 ) -> DataFrame:
     """Give each group a row for every `slot` from 0 to `slots` - 1, with zeros where it had none."""
-    in_sequence = Window.partitionBy(*by).orderBy(slot)
-    first = F.when(F.lag(slot).over(in_sequence).isNull(), 0).otherwise(F.col(slot))
-    last = F.lead(slot, 1, slots).over(in_sequence) - 1
-    is_own = F.col("_slot") == F.col(slot)
+    first = f"if(lag({slot}) {over(by, slot)} IS NULL, 0, {slot})"
+    last = f"lead({slot}, 1, {slots}) {over(by, slot)} - 1"
+    own_or_zero = {name: f"if(_slot = {slot}, {name}, 0)" for name in measures}
     return (
-        totals.withColumn("_covers", F.sequence(first, last))
-        .withColumn("_slot", F.explode("_covers"))
-        .select(
-            *by,
-            F.col("_slot").alias(slot),
-            *(F.when(is_own, F.col(name)).otherwise(0).alias(name) for name in measures),
-        )
+        totals.selectExpr("*", f"sequence({first}, {last}) AS _covers")
+        .selectExpr("*", "explode(_covers) AS _slot")
+        .selectExpr(*by, f"_slot AS {slot}", *aliased(**own_or_zero))
     )
 
 
-def histogram(rows: DataFrame, by: Sequence[str], value: str, bins: int = 40) -> DataFrame:
+def histogram(rows: DataFrame, by: Sequence[str], value: str, bins: int = BINS) -> DataFrame:
     """Equally wide bins between each group's own smallest and largest value, empty ones included.
 
     A bin holds its lower edge, and the last one its upper edge too. A group of equal values gets
     a range of width 1 around them. `density` times bin width adds up to 1 in each group.
     """
-    values = _present_values(rows.select(*by, value), value)
-    low, high = F.col("low"), F.col("high")
-    margin = F.when(F.min(value) == F.max(value), 0.5).otherwise(0.0)
+    values = rows.selectExpr(*by, f"{present(value)} AS value").where("value IS NOT NULL")
+    margin = "if(min(value) = max(value), 0.5d, 0d)"
     ranges = values.groupBy(*by).agg(
-        (F.min(value) - margin).alias("low"),
-        (F.max(value) + margin).alias("high"),
-        F.count("*").alias("value_count"),
+        *named(low=f"min(value) - {margin}", high=f"max(value) + {margin}", size="count(*)")
     )
-    group = [*by, "low", "high", "value_count"]
-    bin_no = F.least(grid_points_reached(F.col(value), low, high, bins), F.lit(bins)) - 1
+    group = [*by, "low", "high", "size"]
+    bin_no = f"least({grid_points_reached('value', 'low', 'high', bins)}, {bins}) - 1"
     counts = (
         Lookup.of(ranges, by)
-        .attach(values, spread_by=[value])
-        .groupBy(*group, bin_no.alias("bin"))
-        .agg(F.count("*").alias("loan_count"))
+        .attach(values)
+        .groupBy(*group, *named(bin=bin_no))
+        .agg(*named(loan_count="count(*)"))
     )
-    bin_low, bin_high = (grid_point(F.col("bin") + side, low, high, bins) for side in (0, 1))
-    share = F.col("loan_count") / F.col("value_count")
-    return fill_slots(counts, group, "bin", bins, ["loan_count"]).select(
+    bin_low, bin_high = (grid_point(edge, "low", "high", bins) for edge in ("bin", "bin + 1"))
+    return fill_slots(counts, group, "bin", bins, ["loan_count"]).selectExpr(
         *by,
         "bin",
-        bin_low.alias("bin_low"),
-        bin_high.alias("bin_high"),
+        f"{bin_low} AS bin_low",
+        f"{bin_high} AS bin_high",
         "loan_count",
-        F.try_divide(share, bin_high - bin_low).alias("density"),
+        f"try_divide(loan_count / size, {bin_high} - {bin_low}) AS density",
     )
 
 
-def against_fences(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """The rows with a present `value`, each with its group's exact quartiles.
+def against_fences(rows: DataFrame, by: str, groups: Sequence[int], value: str) -> DataFrame:
+    """The rows with a present `value`, each with the exact quartiles of its one of a few `groups`.
 
     Outliers also get the `side` they lie on, `low` or `high`, and that side's `fence`.
     """
-    values = _present_values(rows, value)
-    boxes = Lookup.of(quantiles(values, by, value, QUARTILES), by)
-    reach = FENCE_DISTANCE * (F.col("q3") - F.col("q1"))
-    low_fence, high_fence = F.col("q1") - reach, F.col("q3") + reach
-    below = F.col(value) < low_fence - FENCE_SLACK
-    above = F.col(value) > high_fence + FENCE_SLACK
-    return boxes.attach(values, spread_by=[value]).withColumns(
-        {
-            "side": F.when(below, "low").when(above, "high"),
-            "fence": F.when(below, low_fence).when(above, high_fence),
-        }
+    members = {f"group_{i}": f"if({by} = {group}, {value}, NULL)" for i, group in enumerate(groups)}
+    found = column_quantiles(with_columns(rows, **members), list(members), list(QUARTILES.values()))
+    boxes = [found.get(name, [None] * len(QUARTILES)) for name in members]
+    quartiles = {
+        name: f"double({mapped(by, dict(zip(groups, figures)))})"
+        for name, figures in zip(QUARTILES, zip(*boxes))
+    }
+    reach, slack = f"{literal(FENCE_DISTANCE)} * (q3 - q1)", literal(FENCE_SLACK)
+    below, above = f"{value} < q1 - {reach} - {slack}", f"{value} > q3 + {reach} + {slack}"
+    return with_columns(
+        with_columns(rows.where(f"{present(value)} IS NOT NULL"), **quartiles),
+        side=f"CASE WHEN {below} THEN 'low' WHEN {above} THEN 'high' END",
+        fence=f"CASE WHEN {below} THEN q1 - {reach} WHEN {above} THEN q3 + {reach} END",
     )
 
 
-def box_plot(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Exact quartiles, whiskers and outlier counts of each group."""
-    inside = F.when(F.col("side").isNull(), F.col(value))
-    return (
-        against_fences(rows, by, value)
-        .groupBy(*by)
-        .agg(
-            F.count("*").alias("loan_count"),
-            *(F.max(name).alias(name) for name in QUARTILES),
-            F.least(F.min(inside), F.max("q1")).alias("whisker_low"),
-            F.greatest(F.max(inside), F.max("q3")).alias("whisker_high"),
-            F.count_if(F.col("side") == "low").alias("outliers_low"),
-            F.count_if(F.col("side") == "high").alias("outliers_high"),
-        )
+def box_plot(rows: DataFrame, by: str, groups: Sequence[int], value: str) -> DataFrame:
+    """Exact quartiles, whiskers and outlier counts of each of a few `groups`."""
+    inside = f"if(side IS NULL, {value}, NULL)"
+    figures = named(
+        loan_count="count(*)",
+        **{name: f"max({name})" for name in QUARTILES},
+        whisker_low=f"least(min({inside}), max(q1))",
+        whisker_high=f"greatest(max({inside}), max(q3))",
+        outliers_low="count_if(side = 'low')",
+        outliers_high="count_if(side = 'high')",
     )
-
-
-def _present_values(rows: DataFrame, value: str) -> DataFrame:
-    return rows.where(present(value).isNotNull())
+    return against_fences(rows, by, groups, value).groupBy(by).agg(*figures)

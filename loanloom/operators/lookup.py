@@ -6,26 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.workspace import measured, staged
+from loanloom.workspace import held_if_small, staged
 
-# A table is broadcast only if its rows, written out as JSON, take at most this many bytes.
-BROADCAST_BYTES = 64 * 2**20
-SALTS = 32
+SALTS = 64
 
-_KEY = "_lookup_key"
-_SALT = "_lookup_salt"
-
-
-def _staged_with_verdict(table: DataFrame) -> tuple[DataFrame, bool]:
-    """`table` staged, and whether its size, measured while writing it, allows a broadcast."""
-    table, size = measured(table, bytes=F.expr("sum(octet_length(to_json(struct(*))))"))
-    return staged(table), (size.get["bytes"] or 0) <= BROADCAST_BYTES
-
-
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """`table` for a join without hot keys: broadcast if it is measured small, else shuffled."""
-    table, small = _staged_with_verdict(table)
-    return F.broadcast(table) if small else table
+_SALT = "_salt"
 
 
 @dataclass(frozen=True)
@@ -38,21 +23,23 @@ class Lookup:
 
     @classmethod
     def of(cls, table: DataFrame, keys: Sequence[str]) -> "Lookup":
-        """Compute and measure `table` once, for any number of joins."""
-        table, small = _staged_with_verdict(table)
-        return cls(table, keys, small)
+        """Compute and measure `table`, for any number of joins."""
+        held = held_if_small(table)
+        return cls(staged(table), keys, small=False) if held is None else cls(held, keys, small=True)
 
-    def attach(self, rows: DataFrame, spread_by: Sequence[str], how: str = "left") -> DataFrame:
+    def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Add the table's other columns to `rows`.
 
-        A small table is broadcast. A large one is joined on salted keys, where the columns
-        `spread_by` deal the rows of one key out over many tasks.
+        A small table is broadcast. A large one is repeated once per salt, and each partition of
+        `rows` joins one of the copies, so that the rows of a hot key are dealt out over many tasks.
         """
-        key = F.struct(*self.keys)
-        table = self.table.withColumn(_KEY, key).drop(*self.keys)
-        rows = rows.withColumn(_KEY, key)
-        if self.small:
-            return rows.join(F.broadcast(table), _KEY, how).drop(_KEY)
-        rows = rows.withColumn(_SALT, F.pmod(F.hash(*spread_by), F.lit(SALTS)))
-        table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        return rows.join(table, [_KEY, _SALT], how).drop(_KEY, _SALT)
+        table, keys = self.table, self.keys
+        if not self.small:
+            rows = rows.selectExpr("*", f"spark_partition_id() % {SALTS} AS {_SALT}")
+            table = table.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS {_SALT}")
+            keys = [*keys, _SALT]
+        theirs = {key: f"_looked_up_{key}" for key in keys}
+        table = table.withColumnsRenamed(theirs)
+        same_key = F.expr(" AND ".join(f"{key} <=> {their}" for key, their in theirs.items()))
+        joined = rows.join(F.broadcast(table) if self.small else table, same_key, how)
+        return joined.drop(_SALT, *theirs.values())

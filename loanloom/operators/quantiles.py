@@ -1,95 +1,165 @@
-"""Exact quantiles without gathering a group's values in one place.
+"""Exact quantiles without sorting the rows, and without gathering a group's values in one place.
 
 Spark's own `percentile` and `median` merge all distinct values of a group in a single task. Here
-equal values are counted where they lie, the distinct values are sorted across the cluster, and
-only the blocks that hold a wanted rank are looked into.
+values are only counted in bins, where they lie. The counts tell which bin holds a wanted rank, and
+only that bin is looked at more closely.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+import math
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.functions.numeric import present
-from loanloom.operators.running import in_order, running_totals
+from loanloom.functions.expressions import SO_FAR, literals, named, over, with_columns
+from loanloom.functions.numeric import magnitude_bin, present
+from loanloom.operators.lookup import Lookup
+from loanloom.operators.running import running_totals
 from loanloom.schema import DataError
 
+# The first look at a column has bins of one part in this many of their values. Each closer look
+# shares this many bins among all the spans that it narrows.
+COLUMN_FINENESS = 256
+BINS_PER_PASS = 2**18
+# Many groups get coarser bins, so that counting still shrinks the rows before they are shuffled.
+GROUP_FINENESS = 16
 
-def stacked(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per cell of the numeric `columns`: `keep`, `column_name` and `value`."""
-    doubles = rows.selectExpr(*keep, *(f"CAST({name} AS double) AS {name}" for name in columns))
-    return doubles.unpivot(list(keep), list(columns), "column_name", "value")
+_BIN_FIGURES = {"n": "count(*)", "low": "min(value)", "high": "max(value)"}
 
 
-def values_at_ranks(
-    rows: DataFrame, by: Sequence[str], value: str, ranks: Callable[[Column], Column]
-) -> DataFrame:
-    """Per group with any present value: `value_count`, and the array `values` at chosen ranks.
+@dataclass(frozen=True)
+class Span:
+    """The `count` values of a column from `low` to `high`, and how many come `before` them."""
 
-    `ranks` turns a group's number of values into an ascending array of ranks, counting from 1.
-    """
+    column: str
+    low: float
+    high: float
+    before: int
+    count: int
 
-    def ranks_between(before: Column, through: Column, count: Column) -> Column:
-        return F.filter(ranks(count), lambda rank: (rank > before) & (rank <= through))
 
-    counts = (
-        rows.select(*by, present(value).alias("value"))
-        .where(F.col("value").isNotNull())
-        .groupBy(*by, "value")
-        .agg(F.count("*").alias("n"))
-    )
-    found = running_totals(
-        in_order(counts, by, ["value"]),
-        by,
-        ["n"],
-        wanted=lambda *span: F.size(ranks_between(*span)) > 0,
-    )
-    through = F.col("n_running")
-    own_ranks = ranks_between(through - F.col("n"), through, F.col("n_total"))
-    return (
-        found.withColumn("rank", F.explode(own_ranks))
-        .groupBy(*by)
-        .agg(
-            F.max("n_total").alias("value_count"),
-            F.sort_array(F.collect_list("value")).alias("values"),
+class RankSearch:
+    """Finds the values at given ranks of a few numeric columns, skipping null and NaN.
+
+    Every pass is a scan that yields a bounded number of bins, however many rows there are and
+    however they repeat. Two passes usually do for millions of rows, and three for billions.
+    """
+
+    def __init__(self, rows: DataFrame, columns: Sequence[str]):
+        self._rows = rows
+        first_look = self._count_bins(columns, magnitude_bin("value", COLUMN_FINENESS))
+        self._bins = dict(zip(columns, first_look))
+        self.counts = {column: int(bins["n"].sum()) for column, bins in self._bins.items()}
+
+    def find(self, wanted: Iterable[tuple[str, int]]) -> dict[tuple[str, int], Span]:
+        """For each column and rank, counting from 1, the span of all values equal to that one."""
+        found = {(name, rank): _span_at(rank, name, self._bins[name], 0) for name, rank in wanted}
+        while wide := list(dict.fromkeys(span for span in found.values() if span.low < span.high)):
+            closer = dict(zip(wide, self._count_inside(wide)))
+            for (name, rank), span in found.items():
+                if span in closer:
+                    found[name, rank] = _span_at(rank, name, closer[span], span.before)
+        return found
+
+    def _count_inside(self, spans: Sequence[Span]) -> list[pd.DataFrame]:
+        low = f"array({literals(span.low for span in spans)})[place]"
+        high = f"array({literals(span.high for span in spans)})[place]"
+        bin_no = f"floor((value - {low}) / ({high} - {low}) * {max(BINS_PER_PASS // len(spans), 2)})"
+        is_inside = f"value >= {low} AND value <= {high}"
+        return self._count_bins([span.column for span in spans], bin_no, is_inside)
+
+    def _count_bins(
+        self, columns: Sequence[str], bin_no: str, is_wanted: str = "value IS NOT NULL"
+    ) -> list[pd.DataFrame]:
+        """The non-empty bins of each of `columns`, in rising order."""
+        values = ", ".join(present(f"double({name})") for name in columns)
+        bins = (
+            self._rows.selectExpr(f"posexplode(array({values})) AS (place, value)")
+            .where(is_wanted)
+            .groupBy("place", *named(bin=bin_no))
+            .agg(*named(**_BIN_FIGURES))
+            .toArrow()
+            .sort_by("bin")
+            .to_pandas()
         )
-    )
+        return [bins[bins["place"] == place] for place in range(len(columns))]
 
 
-def quantiles(
-    rows: DataFrame, by: Sequence[str], value: str, shares: Mapping[str, float]
-) -> DataFrame:
-    """Per group with any present value: `value_count`, and a column for each of `shares`.
+def column_quantiles(
+    rows: DataFrame, columns: Sequence[str], shares: Sequence[float]
+) -> dict[str, list[float]]:
+    """The exact quantiles of each column that has any value.
 
     Quantile q lies at place q * (n - 1) of the n sorted values, between its two neighbours.
     """
 
-    def neighbours(count: Column) -> Column:
-        places = [(count - 1) * share for share in shares.values()]
-        return F.array(*(side(place) + 1 for place in places for side in (F.floor, F.ceil)))
+    def neighbours(place: float) -> tuple[int, int]:
+        return math.floor(place) + 1, math.ceil(place) + 1
 
-    found = values_at_ranks(rows, by, value, lambda count: F.array_sort(neighbours(count)))
-    ranks = F.array_sort(neighbours(F.col("value_count")))
+    search = RankSearch(rows, columns)
+    places = {name: [q * (n - 1) for q in shares] for name, n in search.counts.items() if n}
+    found = search.find(
+        (name, rank) for name in places for place in places[name] for rank in neighbours(place)
+    )
 
-    def interpolated(share: float) -> Column:
-        place = (F.col("value_count") - 1) * share
-        below, above = (
-            F.element_at("values", F.array_position("ranks", side(place) + 1).cast("int"))
-            for side in (F.floor, F.ceil)
-        )
-        weight = place - F.floor(place)
-        return F.when(below == above, below).otherwise((1 - weight) * below + weight * above)
+    def interpolated(name: str, place: float) -> float:
+        below, above = (found[name, rank].low for rank in neighbours(place))
+        return below if below == above else (1 - place % 1) * below + place % 1 * above
 
-    return found.withColumn("ranks", ranks).select(
-        *by, "value_count", *(interpolated(share).alias(name) for name, share in shares.items())
-    )
+    return {name: [interpolated(name, place) for place in places[name]] for name in places}
 
 
 def column_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
-    """The exact median of each column, from one scan. Stops if a column has no value at all."""
-    found = quantiles(stacked(rows, columns), ["column_name"], "value", {"median": 0.5})
-    medians = {row.column_name: row.median for row in found.collect()}
-    empty = [name for name in columns if name not in medians]
-    if empty:
+    """The exact median of each column. Stops, naming them, if any have no value at all."""
+    found = column_quantiles(rows, columns, [0.5])
+    if empty := [name for name in columns if name not in found]:
         raise DataError(f"no value to take a median from in: {', '.join(empty)}")
-    return {name: medians[name] for name in columns}
+    return {name: median for name, (median,) in found.items()}
+
+
+def group_medians(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The exact median of each column within each of any number of groups that have a value.
+
+    Only the distinct values in the bins around the middle of a group are ever sorted.
+    """
+    series = [*by, "place"]
+    holds_middle = "2 * through >= size AND 2 * (through - n) <= size"
+    values = rows.selectExpr(
+        *by, f"posexplode(array({', '.join(map(present, columns))})) AS (place, value)"
+    ).where("value IS NOT NULL")
+    middles = (
+        values.groupBy(*series, *named(bin=magnitude_bin("value", GROUP_FINENESS)))
+        .agg(*named(**_BIN_FIGURES))
+        .selectExpr(
+            "*",
+            f"sum(n) {over(series, 'bin', SO_FAR)} AS through",
+            f"sum(n) {over(series)} AS size",
+        )
+        .where(holds_middle)
+        .groupBy(*series, "size")
+        .agg(*named(low="min(low)", high="max(high)", earlier="min(through - n)"))
+    )
+    near = (
+        Lookup.of(middles, series)
+        .attach(values)
+        .where("value >= low AND value <= high")
+        .groupBy(*series, "size", "earlier", "value")
+        .agg(F.expr("count(*) AS n"))
+    )
+    medians = {name: f"avg(value) FILTER (WHERE place = {i})" for i, name in enumerate(columns)}
+    return (
+        with_columns(running_totals(near, series, "value", ["n"]), through="earlier + n_running")
+        .where(holds_middle)
+        .groupBy(*by)
+        .agg(*named(**medians))
+    )
+
+
+def _span_at(rank: int, column: str, bins: pd.DataFrame, before: int) -> Span:
+    """The one of `bins` that holds `rank`, given how many values come `before` them all."""
+    through = before + bins["n"].cumsum().to_numpy()
+    place = through.searchsorted(rank)
+    count, low, high = (bins[figure].iat[place].item() for figure in _BIN_FIGURES)
+    return Span(column, low, high, int(through[place]) - count, count)

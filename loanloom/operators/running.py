@@ -1,120 +1,133 @@
 """Ranks and running totals over groups of any size.
 
-A window over a whole group sorts that group in one task. Here a group is cut into blocks of
-neighbouring rows instead. Windows run inside the blocks, and a far smaller window over one
-summary row per block tells each block what came before it.
-
-The functions take rows that carry a `BLOCK` column, which never falls along the order of a group.
-`in_order` makes one for any order; callers whose order has natural ranges compute their own.
+A window over a whole group sorts that group in one task. Here a large group is cut into blocks of
+neighbouring rows instead. Windows run inside the blocks, and a far smaller window over one summary
+row per block tells each block what came before it.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import numpy as np
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.operators.lookup import broadcast_if_small
-from loanloom.workspace import staged
-
-# A block holds at most 2 ** BLOCK_BITS rows.
-BLOCK_BITS = 17
-
-BLOCK = "_block"
-POSITION = "_position"
-_KEY = "_block_key"
-
-# Tells from (total before, total through, total of the group) whether a stretch of rows matters.
-SpanTest = Callable[[Column, Column, Column], Column]
+from loanloom.functions.expressions import EARLIER, SO_FAR, aliased, named, over, with_columns
+from loanloom.functions.numeric import magnitude_bin
+from loanloom.operators.lookup import Lookup
+from loanloom.workspace import held_if_small, measured, staged
 
+# A table of at most this many rows needs no blocks.
+ONE_TASK_ROWS = 250_000
+# Blocks have about this many rows, or more where there would else be more than `MOST_BLOCKS`.
+BLOCK_ROWS = 20_000
+MOST_BLOCKS = 2**15
 
-def block_of(position: Column | str) -> Column:
-    """The block of an integer that rises along the order and is different on every row."""
-    return F.shiftright(position, BLOCK_BITS)
-
-
-def in_order(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Sort `rows` across the cluster, adding a rising `POSITION` and its `BLOCK`.
-
-    The result is staged: range boundaries come from a sample, so positions must not be recomputed.
-    """
-    ordered = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
-    positioned = staged(ordered.withColumn(POSITION, F.monotonically_increasing_id()))
-    return positioned.withColumn(BLOCK, block_of(POSITION))
+_SAMPLES_PER_BLOCK = 32
+_LEADING_BLOCK_FINENESS = 16
 
 
 def running_totals(
-    blocks: DataFrame,
-    by: Sequence[str],
-    weights: Sequence[str],
-    order: Sequence[str] = (POSITION,),
-    wanted: SpanTest | None = None,
-    peek: Column | None = None,
+    rows: DataFrame, by: Sequence[str], place: str, weights: Sequence[str], peek: str | None = None
 ) -> DataFrame:
     """Add `<weight>_running`, through the row itself, and `<weight>_total` for each weight.
 
-    With `wanted`, only the rows whose stretch of the first weight passes that test are returned.
-    The test is put to whole blocks first, so the other blocks are never shuffled or sorted. It
-    must hold for a stretch whenever it holds for a part of it.
-
+    A group runs by rising `place`, a number that is never null and that no two of its rows share.
     With `peek`, an expression that is never null, `next` is its value on the group's next row.
     """
-    group = Window.partitionBy(*by)
-    across = group.orderBy(BLOCK)
-    inside = Window.partitionBy(_KEY).orderBy(*order)
-    so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    summaries = [F.sum(weight).alias(weight) for weight in weights]
-    carried = {f"_{weight}_before": _sum_before(weight, across) for weight in weights}
-    added = {f"{w}_running": F.col(f"_{w}_before") + F.sum(w).over(so_far) for w in weights}
-    if peek is not None:
-        summaries.append(F.min_by(peek, F.struct(*order)).alias("_head"))
-        carried["_next_head"] = F.lead("_head").over(across)
-        added["next"] = F.coalesce(F.lead(peek).over(inside), "_next_head")
-    totals = {f"{weight}_total": F.sum(weight).over(group) for weight in weights}
-    offsets = blocks.groupBy(*by, BLOCK).agg(*summaries).withColumns(carried | totals)
-
-    first, first_total = F.col(weights[0]), F.col(f"{weights[0]}_total")
-    if wanted:
-        before = F.col(f"_{weights[0]}_before")
-        offsets = offsets.where(wanted(before, before + first, first_total))
-    offsets = _keyed(offsets, by).select(_KEY, *carried, *totals)
-    rows = (
-        _keyed(blocks, by)
-        .join(broadcast_if_small(offsets) if wanted else offsets, _KEY)
-        .withColumns(added)
-        .drop(_KEY, *carried)
+    rows, seen = measured(rows, size="count(*)")
+    rows = with_columns(staged(rows), _place=place)
+    if seen.get["size"] > ONE_TASK_ROWS:
+        blocks = _in_even_ranges(rows, seen.get["size"])
+        summed = totals_by_block(blocks, by, "int(_range)", "_place", weights, peek)
+        return summed.drop("_place", "_range")
+    added = {f"{name}_running": f"sum({name}) {over(by, '_place', SO_FAR)}" for name in weights}
+    added |= {f"{name}_total": f"sum({name}) {over(by)}" for name in weights}
+    if peek:
+        added["next"] = f"lead({peek}) {over(by, '_place')}"
+    return with_columns(rows, **added).drop("_place")
+
+
+def totals_by_block(
+    rows: DataFrame,
+    by: Sequence[str],
+    block: str,
+    order: str,
+    weights: Sequence[str],
+    peek: str | None = None,
+) -> DataFrame:
+    """`running_totals` for groups that run by a known `block`, and by `order` inside each block."""
+    # One struct as the key lets null groups join, and lets join and window share a shuffle.
+    keyed = with_columns(rows, _key=f"struct({', '.join(by)}, {block} AS block)")
+    group, inside = [f"_key.{name}" for name in by], ["_key"]
+
+    summaries, carried, added = {}, {}, {}
+    for name in weights:
+        summaries[name] = f"sum({name})"
+        carried[f"_{name}_before"] = _sum_before(name, group, "_key.block")
+        added[f"{name}_running"] = f"_{name}_before + sum({name}) {over(inside, order, SO_FAR)}"
+    if peek:
+        summaries["head"] = f"min_by({peek}, struct({order}))"
+        carried["_next_head"] = f"lead(head) {over(group, '_key.block')}"
+        added["next"] = f"coalesce(lead({peek}) {over(inside, order)}, _next_head)"
+    totals = {f"{name}_total": f"sum({name}) {over(group)}" for name in weights}
+    offsets = keyed.groupBy("_key").agg(*named(**summaries))
+    offsets = offsets.selectExpr("_key", *aliased(**carried, **totals))
+    return with_columns(keyed.join(offsets, "_key"), **added).drop("_key", *carried)
+
+
+def ranked(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Add each row's `rank` in its group, from 0, and the `group_size`, by one sort of all rows.
+
+    The sorted rows are staged: range boundaries come from a sample and must not be drawn again.
+    """
+    ordered = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    positioned = staged(
+        with_columns(ordered, _block="spark_partition_id()", _id="monotonically_increasing_id()")
     )
-    if wanted:
-        through = F.col(f"{weights[0]}_running")
-        rows = rows.where(wanted(through - first, through, first_total))
-    return rows
-
-
-def with_ranks(ordered: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add `rank`, from 0, and `group_size` to the rows of `in_order`, without sorting them again."""
-    group = Window.partitionBy(*by)
-    starts = (
-        ordered.groupBy(*by, BLOCK)
-        .agg(F.count("*").alias("size"), F.min(POSITION).alias("start"))
-        .select(
-            F.struct(*by, BLOCK).alias(_KEY),
-            (_sum_before("size", group.orderBy(BLOCK)) - F.col("start")).alias("_shift"),
-            F.sum("size").over(group).alias("group_size"),
+    blocks = (
+        positioned.groupBy(*by, "_block")
+        .agg(*named(size="count(*)", first_id="min(_id)"))
+        .selectExpr(
+            *by,
+            "_block",
+            f"{_sum_before('size', by, '_block')} - first_id AS _shift",
+            f"sum(size) {over(by)} AS group_size",
         )
     )
-    return (
-        _keyed(ordered, by)
-        .join(broadcast_if_small(starts), _KEY)
-        .withColumn("rank", F.col(POSITION) + F.col("_shift"))
-        .drop(_KEY, "_shift", POSITION, BLOCK)
-    )
+    shifted = Lookup.of(blocks, [*by, "_block"]).attach(positioned)
+    return shifted.selectExpr(*rows.columns, "_id + _shift AS rank", "group_size")
+
 
+def ranked_labels(labels: DataFrame, by: Sequence[str], label: str) -> DataFrame:
+    """Add the `rank` of distinct labels, which are usually few but as free text may be countless."""
+    few = held_if_small(labels)
+    if few is None:
+        return ranked(labels, by, [label]).drop("group_size")
+    return with_columns(few, rank=f"row_number() {over(by, label)} - 1L")
 
-def _keyed(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One struct as the key lets null groups join, and lets join and window share a shuffle."""
-    return rows.withColumn(_KEY, F.struct(*by, BLOCK))
+
+def first_rows(rows: DataFrame, by: Sequence[str], number: str, count: int) -> DataFrame:
+    """The `count` rows of each group with the lowest `number`, a position that may have gaps.
+
+    One pass finds the block in which each group reaches `count`. No later row is shuffled.
+    """
+    blocks = with_columns(rows, _block=magnitude_bin(number, _LEADING_BLOCK_FINENESS))
+    last_blocks = (
+        blocks.groupBy(*by, "_block")
+        .agg(F.expr("count(*) AS size"))
+        .selectExpr(*by, "_block", f"{count} - {_sum_before('size', by, '_block')} AS room")
+        .where("room > 0")
+        .groupBy(*by)
+        .agg(*named(_last_block="max(_block)", _room="min(room)"))
+    )
+    leading = Lookup.of(last_blocks, by).attach(blocks).where("_block <= _last_block")
+    return (
+        with_columns(leading, _turn=f"row_number() {over([*by, '_block'], number)}")
+        .where("_block < _last_block OR _turn <= _room")
+        .selectExpr(*rows.columns)
+    )
 
 
-def _sum_before(weight: str, blocks: WindowSpec) -> Column:
-    earlier = blocks.rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum(weight).over(earlier), F.lit(0))
+def _sum_before(weight: str, by: Sequence[str], order: str) -> str:
+    return f"coalesce(sum({weight}) {over(by, order, EARLIER)}, 0)"

@@ -12,41 +12,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.draws import DEFAULT_SEED, Draws
-from loanloom.operators import running
-from loanloom.operators.running import BLOCK, running_totals
+from loanloom.functions.expressions import literal, named, with_columns
+from loanloom.operators.quantiles import RankSearch, Span
+from loanloom.operators.running import totals_by_block
 from loanloom.schema import LABEL, DataError
 
 TEST_SHARE = 0.2
+COPIES_PER_CHUNK = 4096
 
 _DRAWS_PER_TASK = 4_000_000
-_COPIES_PER_CHUNK = 4096
-_TICKET = "_ticket"
+_BAD_LABEL = f"{LABEL} must be 0 or 1 on every row"
 
 
-def outcome_counts(rows: DataFrame) -> dict[int, int]:
-    """The number of rows with label 0 and with label 1. Stops at any other label."""
-    label = F.col(LABEL)
-    paid, defaulted, everything = rows.agg(
-        F.count_if(label == 0), F.count_if(label == 1), F.count("*")
-    ).first()
-    if paid + defaulted < everything:
-        raise DataError(f"{LABEL} must be 0 or 1 on every row")
-    return {0: paid, 1: defaulted}
-
+def holdout_quotas(paid: int, defaulted: int, test_share: float = TEST_SHARE) -> tuple[int, int]:
+    """How many paid and how many defaulted loans make a test set of `test_share`, rounded up.
 
-def holdout_quotas(counts: dict[int, int], test_share: float = TEST_SHARE) -> dict[int, int]:
-    """How many test rows each label gives, for a test set of `test_share`, rounded up.
-
-    Labels share it in proportion. A place left over goes to the larger remainder, on a tie to 0.
+    The two share it in proportion. A place left over goes to the larger remainder, or to the paid.
     """
     if not 0 <= test_share <= 1:
         raise ValueError("test_share must lie between 0 and 1")
-    size = sum(counts.values())
+    size = paid + defaulted
     places = math.ceil(size * Fraction(str(test_share)))
-    shares = {label: divmod(places * count, size or 1) for label, count in counts.items()}
-    by_remainder = sorted(shares, key=lambda label: (-shares[label][1], label))
-    left_over = places - sum(whole for whole, _ in shares.values())
-    return {label: shares[label][0] + (label in by_remainder[:left_over]) for label in counts}
+    whole, remainder = divmod(places * defaulted, size or 1)
+    for_defaulted = whole + (2 * remainder > size)
+    return places - for_defaulted, for_defaulted
 
 
 def stable_split(
@@ -56,7 +45,8 @@ def stable_split(
 
     A row's side depends on nothing but its key, so it keeps it while the table grows.
     """
-    return rows.withColumn("split", _side(Draws(keys, seed).uniform("split") < test_share))
+    ticket = Draws(keys, seed).uniform("split")
+    return with_columns(rows, split=f"if({ticket} < {literal(test_share)}, 'test', 'train')")
 
 
 def stratified_split(
@@ -67,23 +57,22 @@ def stratified_split(
     Each row draws a ticket, and the lowest tickets of a label are its test rows. Only the last
     winning ticket is searched for; the rows themselves are marked where they lie, unshuffled.
     """
-    counts = outcome_counts(rows)
-    quotas = holdout_quotas(counts, test_share)
-    ticket = Draws(keys, seed).bits("split")
-    quota = F.when(F.col(LABEL) == 0, quotas[0]).otherwise(quotas[1])
-    last_winners = _number_by_ticket(
-        rows.select(LABEL, *keys),
-        keys,
-        ticket,
-        max(counts.values()),
-        wanted=lambda before, through, _: (before < quota) & (quota <= through),
-    )
-    types = dict(rows.dtypes) | {_TICKET: "bigint"}
+    ticket = Draws(keys, seed).uniform("split")
+    tickets = {
+        "_paid": f"if({LABEL} = 0, {ticket}, NULL)",
+        "_defaulted": f"if({LABEL} = 1, {ticket}, NULL)",
+        "_neither": f"if({LABEL} IN (0, 1), NULL, 0)",
+    }
+    ticketed = with_columns(rows, **tickets)
+    search = RankSearch(ticketed, list(tickets))
+    paid, defaulted, neither = search.counts.values()
+    if neither:
+        raise DataError(_BAD_LABEL)
+    quotas = zip(tickets, holdout_quotas(paid, defaulted, test_share))
     is_test = F.lit(False)
-    for last in last_winners.collect():
-        cutoff = F.struct(*(F.lit(last[c]).cast(types[c]).alias(c) for c in (_TICKET, *keys)))
-        is_test |= (F.col(LABEL) == last[LABEL]) & (F.struct(ticket.alias(_TICKET), *keys) <= cutoff)
-    return rows.withColumn("split", _side(is_test))
+    for (_, quota), last in search.find((name, quota) for name, quota in quotas if quota).items():
+        is_test |= _wins_place(ticketed, keys, last, places_left=quota - last.before)
+    return ticketed.withColumn("split", F.when(is_test, "test").otherwise("train")).drop(*tickets)
 
 
 def bootstrap_copies(rows: DataFrame, keys: Sequence[str], seed: int = DEFAULT_SEED) -> DataFrame:
@@ -92,24 +81,26 @@ def bootstrap_copies(rows: DataFrame, keys: Sequence[str], seed: int = DEFAULT_S
     A row with label 0 is in it once. Rows with label 1 are drawn uniformly with replacement, as
     often as there are rows with label 0, even if that is less often than their own number.
     """
-    counts = outcome_counts(rows)
-    if not counts[1]:
+    paid, defaulted, size = rows.selectExpr(
+        f"count_if({LABEL} = 0)", f"count_if({LABEL} = 1)", "count(*)"
+    ).first()
+    if paid + defaulted < size:
+        raise DataError(_BAD_LABEL)
+    if not defaulted:
         raise DataError("there is no defaulted loan to draw from")
-    defaulted = _number_by_ticket(
-        rows.where(F.col(LABEL) == 1), keys, Draws(keys, seed).bits("pool"), counts[1]
-    )
+
+    block = Draws(keys, seed).integer("pool", below=math.isqrt(defaulted))
+    pool = with_columns(rows.where(f"{LABEL} = 1"), one="1")
+    numbered = totals_by_block(pool, [LABEL], block, ", ".join(keys), ["one"])
+
     spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, counts[0] // _DRAWS_PER_TASK)
-    drawn = F.pmod(Draws(["id"], seed).bits("bootstrap"), F.lit(counts[1])) + 1
-    times_drawn = (
-        spark.range(counts[0], numPartitions=tasks)
-        .groupBy(drawn.alias("one_running"))
-        .agg(F.count("*").alias("copies"))
-    )
+    tasks = max(spark.sparkContext.defaultParallelism, paid // _DRAWS_PER_TASK)
+    drawn = Draws(["id"], seed).integer("bootstrap", below=defaulted)
+    times_drawn = spark.range(paid, numPartitions=tasks).groupBy(*named(one_running=f"{drawn} + 1"))
     return (
-        defaulted.join(times_drawn, "one_running", "left")
-        .select(*rows.columns, F.coalesce("copies", F.lit(0)).alias("copies"))
-        .unionByName(rows.where(F.col(LABEL) == 0).withColumn("copies", F.lit(1).cast("long")))
+        numbered.join(times_drawn.count(), "one_running", "left")
+        .selectExpr(*rows.columns, "coalesce(count, 0) AS copies")
+        .union(with_columns(rows.where(f"{LABEL} = 0"), copies="1L"))
     )
 
 
@@ -119,39 +110,23 @@ def one_row_per_copy(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     With very few defaults, one loan has a large share of all copies. Such loans are cut into
     chunks and dealt out over the cluster before they are repeated.
     """
-    copies, first = F.col("copies"), F.col("_first_copy")
-    usual = rows.where(copies.between(1, _COPIES_PER_CHUNK)).withColumn("_first_copy", F.lit(0))
-    chunks = F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_CHUNK))
-    frequent = (
-        rows.where(copies > _COPIES_PER_CHUNK)
-        .withColumn("_first_copy", F.explode(chunks))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys, first)
-    )
-    numbers = F.sequence(first, F.least(first + _COPIES_PER_CHUNK, copies) - 1)
-    return (
-        usual.unionByName(frequent)
-        .withColumn("copy_no", F.explode(numbers))
-        .drop("copies", "_first_copy")
-    )
+    usual = with_columns(rows.where(f"copies BETWEEN 1 AND {COPIES_PER_CHUNK}"), _first="0L")
+    frequent = with_columns(
+        rows.where(f"copies > {COPIES_PER_CHUNK}"),
+        _first=f"explode(sequence(0, copies - 1, {COPIES_PER_CHUNK}))",
+    ).repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys, "_first")
+    numbers = f"explode(sequence(_first, least(_first + {COPIES_PER_CHUNK}, copies) - 1))"
+    return with_columns(usual.union(frequent), copy_no=numbers).drop("copies", "_first")
 
 
-def _number_by_ticket(
-    rows: DataFrame,
-    keys: Sequence[str],
-    ticket: Column,
-    most_rows: int,
-    wanted: running.SpanTest | None = None,
-) -> DataFrame:
-    """Number each label's rows from 1 by rising ticket, in `one_running`.
+def _wins_place(ticketed: DataFrame, keys: Sequence[str], last: Span, places_left: int) -> Column:
+    """Whether a row's ticket wins, given the `last` one that does.
 
-    Tickets are uniform, so their leading bits make even blocks with no need to sample or sort.
+    Among billions of rows, a few may draw that same ticket. Their keys then decide.
     """
-    leading_bits = max(most_rows.bit_length() - running.BLOCK_BITS, 0) + 6
-    blocks = rows.withColumns(
-        {_TICKET: ticket, BLOCK: F.shiftright(ticket, 64 - leading_bits), "one": F.lit(1)}
-    )
-    return running_totals(blocks, [LABEL], ["one"], [_TICKET, *keys], wanted)
-
-
-def _side(is_test: Column) -> Column:
-    return F.when(is_test, "test").otherwise("train")
+    ticket = F.col(last.column)
+    if places_left == last.count:
+        return ticket <= last.low
+    cutoff = ticketed.where(ticket == last.low).select(*keys).orderBy(*keys).take(places_left)[-1]
+    last_key = F.struct(*(F.lit(cutoff[key]).alias(key) for key in keys))
+    return (ticket < last.low) | ((ticket == last.low) & (F.struct(*keys) <= last_key))

@@ -3,25 +3,16 @@
 from pyspark.sql import DataFrame
 
 from loanloom.decisions import pricing
-from loanloom.decisions.pricing import MODEL, Policy
-from loanloom.decisions.reports import BusinessReport
+from loanloom.decisions.pricing import Policy
+from loanloom.decisions.reports import PRICED_COLUMNS, BusinessReport
 from loanloom.decisions.thresholds import ThresholdGrid
-from loanloom.ingest.cleaning import EXPORT_KEYS, store_finished_loans, typed_records
+from loanloom.ingest.cleaning import EXPORT_KEYS, clean_exports
 from loanloom.models.scorecard import CONSUMER_BOOK_INTERCEPT, Scorecard
-from loanloom.schema import LABEL, OWN_VALUES
+from loanloom.schema import LABEL, MODEL, OWN_VALUES
 from loanloom.sinks.outputs import OutputFolder
 from loanloom.workspace import together
 
-_PRICED_COLUMNS = (
-    *OWN_VALUES,
-    "term_num",
-    "actual_default",
-    "default_prob",
-    "risk_tier",
-    "lgd",
-    "el",
-    "revenue_est",
-)
+_SCORED_COLUMNS = (*OWN_VALUES, "term_num", *PRICED_COLUMNS)
 
 
 def decide(
@@ -36,15 +27,13 @@ def decide(
     Returns the headline figures of each model and tier.
     """
     priced = pricing.price(pricing.attach_loans(scores, loans), policy)
-    stored = output.table("scored_loans", priced.select("loan_id", *MODEL, *_PRICED_COLUMNS))
+    stored = output.table("scored_loans", priced.select("loan_id", *MODEL, *_SCORED_COLUMNS))
     report = BusinessReport.of(stored, grid)
-    together(
-        stored.sparkSession,
-        {
-            "tables": lambda: report.save(output),
-            "metrics": lambda: output.json("run_metrics", report.metrics()),
-        },
-    )
+    jobs = {
+        "tables": lambda: report.save(output),
+        "metrics": lambda: output.json("run_metrics", report.metrics()),
+    }
+    together(stored.sparkSession, jobs)
     return report.headlines()
 
 
@@ -54,9 +43,9 @@ def score_exports(
     intercept: float = CONSUMER_BOOK_INTERCEPT,
     policy: Policy = Policy(),
 ) -> DataFrame:
-    """Clean raw exports, price them by the scorecard, and return the stored economics of each tier."""
-    loans, _ = store_finished_loans(typed_records(exports), output)
+    """Clean raw exports, price them by the scorecard, and return each tier's stored economics."""
+    loans = clean_exports(exports, output)
     scored = Scorecard.fit(loans, intercept).score(loans).withColumnRenamed(LABEL, "actual_default")
-    priced = pricing.price(scored, policy).select(*EXPORT_KEYS, *_PRICED_COLUMNS)
+    priced = pricing.price(scored, policy).select(*EXPORT_KEYS, *_SCORED_COLUMNS)
     stored = output.table("scored_loans", priced)
     return output.table("tier_economics", pricing.tier_economics(stored, by=()))

@@ -3,16 +3,25 @@
 from collections.abc import Callable
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from loanloom.features.preprocessing import Preprocessor
 from loanloom.ingest.cleaning import store_finished_loans, typed_records
 from loanloom.profiling import book
-from loanloom.schema import LABEL
 from loanloom.sinks.outputs import OutputFolder
+from loanloom.workspace import small_frame
 
-_BOX_FIGURES = ("q1", "median", "q3", "whisker_low", "whisker_high")
+_BOX_FIGURES = ["q1", "median", "q3", "whisker_low", "whisker_high"]
+_REPORT_SCHEMA = "chart string, series string, item string, value double"
+# Where each chart's table has the series, the item and the value of the report.
+_REPORTED = {
+    "income_histogram": ("status_label", "string(bin)", "density"),
+    "loan_amount_histogram": ("status_label", "string(bin)", "density"),
+    "rate_boxplot": ("status_label", "figure", "value"),
+    "default_rate_by_emp_length": ("'default_rate'", "emp_length", "default_rate"),
+    "default_rate_by_grade": ("'default_rate'", "grade", "default_rate"),
+    "feature_correlation": ("feature_a", "feature_b", "correlation"),
+}
 
 
 def profile_tables(loans: DataFrame) -> dict[str, Callable[[], DataFrame]]:
@@ -32,31 +41,20 @@ def profile_exports(exports: DataFrame, output: OutputFolder) -> DataFrame:
 
     The report has one row for each number of each chart: `chart`, `series`, `item` and `value`.
     """
+    spark = exports.sparkSession
     loans, counts = store_finished_loans(typed_records(exports), output)
 
     def correlation() -> DataFrame:
-        preprocessor = Preprocessor.fit(loans, ["row_id"])
-        return book.feature_correlation(preprocessor.transform(loans, ["row_id"]), preprocessor)
-
-    charts = output.tables(loans.sparkSession, {"feature_correlation": correlation, **profile_tables(loans)})
-
-    def numbers(chart: str, rows: DataFrame, series: Column | str, item: str, value: str) -> DataFrame:
-        return rows.select(F.lit(chart), series, F.col(item).cast("string"), value).toDF(
-            "chart", "series", "item", "value"
-        )
-
-    box = charts["rate_boxplot"].unpivot("status_label", list(_BOX_FIGURES), "figure", "value")
-    overall = loans.sparkSession.range(1).select(
-        F.lit("all").alias("item"), F.lit(counts.default_rate).cast("double").alias(LABEL)
-    )
-    parts = [
-        numbers("rate_boxplot", box, "status_label", "figure", "value"),
-        numbers("feature_correlation", charts["feature_correlation"], "feature_a", "feature_b", "correlation"),
+        preprocessor = Preprocessor.fit(loans)
+        return book.feature_correlation(preprocessor.transform(loans), preprocessor)
+
+    charts = output.tables(spark, {"feature_correlation": correlation, **profile_tables(loans)})
+    boxes = charts["rate_boxplot"]
+    charts["rate_boxplot"] = boxes.unpivot("status_label", _BOX_FIGURES, "figure", "value")
+    overall_rates = [
+        (chart, "overall", "all", counts.default_rate)
+        for chart in ("default_rate_by_emp_length", "default_rate_by_grade")
     ]
-    for chart in ("income_histogram", "loan_amount_histogram"):
-        parts.append(numbers(chart, charts[chart], "status_label", "bin", "density"))
-    for column in ("emp_length", "grade"):
-        chart = f"default_rate_by_{column}"
-        parts.append(numbers(chart, charts[chart], F.lit("default_rate"), column, "default_rate"))
-        parts.append(numbers(chart, overall, F.lit("overall"), "item", LABEL))
-    return output.table("report", reduce(DataFrame.union, parts))
+    numbers = (charts[chart].selectExpr(f"'{chart}'", *parts) for chart, parts in _REPORTED.items())
+    report = reduce(DataFrame.union, numbers, small_frame(spark, overall_rates, _REPORT_SCHEMA))
+    return output.table("report", report)

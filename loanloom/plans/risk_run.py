@@ -3,26 +3,26 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.decisions.pricing import MODEL, Policy, price
+from loanloom.decisions.pricing import Policy, price
 from loanloom.decisions.reports import BusinessReport, publish_scored_loans
 from loanloom.decisions.thresholds import ThresholdGrid
 from loanloom.evaluation.predictions import score_histogram
-from loanloom.features.model_inputs import ModelInputs
-from loanloom.features.preprocessing import LOAN_KEY
+from loanloom.features.model_inputs import IS_TRAINING, ModelInputs, with_own_values
 from loanloom.functions.draws import DEFAULT_SEED
+from loanloom.functions.expressions import aliased, literal, literals, with_columns
 from loanloom.functions.numeric import round_half_even
 from loanloom.functions.risk import TIERS
 from loanloom.ingest.export_files import RECORD_KEYS, load_files
-from loanloom.models.learners import ForestSettings
+from loanloom.models.forest import ForestSettings
 from loanloom.models.training import FOREST, LOGISTIC, TrainedModels
 from loanloom.plans.profile_run import profile_tables
 from loanloom.profiling.book import feature_correlation
-from loanloom.schema import LABEL, OWN_VALUES
+from loanloom.schema import LABEL, LOAN_KEY, MODEL, OWN_VALUES
 from loanloom.sinks.outputs import OutputFolder
-from loanloom.workspace import staged, together
+from loanloom.workspace import settled, together
 
 
 @dataclass(frozen=True)
@@ -32,6 +32,7 @@ class RunSettings:
     data_source: str
     seed: int = DEFAULT_SEED
     row_cap: int = 0
+    fit_on_training_only: bool = False
     forest: ForestSettings = ForestSettings()
     policy: Policy = Policy()
     grid: ThresholdGrid = ThresholdGrid()
@@ -48,34 +49,30 @@ class RiskRun:
 
     def loans(self) -> DataFrame:
         """Every loan with its side of the split; only test loans have a probability and a price."""
-        facts = ["actual_default", *OWN_VALUES, "term_num", "lgd"]
-        priced = ["default_prob", "risk_tier", "el", "revenue_est"]
-        keys = self.inputs.keys
-        train = (
-            _with_own_values(self.inputs.loans.where(F.col("split") == "train"))
-            .withColumnRenamed(LABEL, "actual_default")
-            .withColumn("lgd", F.lit(1 - self.settings.policy.recovery_rate))
-            .select(*keys, "split", *facts)
+        facts = [*self.inputs.keys, "split", "actual_default", *OWN_VALUES, "term_num", "lgd"]
+        train = with_columns(
+            with_own_values(self.inputs.loans.where(IS_TRAINING)),
+            actual_default=LABEL,
+            lgd=literal(1.0 - self.settings.policy.recovery_rate),
+        )
+        test = with_columns(self.scored_loans, split="'test'")
+        return train.select(*facts).unionByName(
+            test.select(*facts, "default_prob", "risk_tier", "el", "revenue_est"),
+            allowMissingColumns=True,
         )
-        test = self.scored_loans.select(*keys, F.lit("test").alias("split"), *facts, *priced)
-        return train.unionByName(test, allowMissingColumns=True)
 
     def tiers(self) -> DataFrame:
         """The run metrics as a row for each of the three tiers, also for an empty one."""
-
-        def of_tier(figures: str) -> Column:
-            return F.try_element_at(figures, "risk_tier")
-
-        return self.metrics.withColumn("risk_tier", F.explode(F.lit(list(TIERS)))).select(
+        return with_columns(self.metrics, risk_tier=f"explode(array({literals(TIERS)}))").selectExpr(
             "risk_tier",
-            F.coalesce(of_tier("risk_tier_counts"), F.lit(0)).alias("tier_count"),
-            of_tier("tier_avg_pd").alias("tier_avg_pd"),
-            F.coalesce(of_tier("tier_total_el"), F.lit(0.0)).alias("tier_total_el"),
+            "coalesce(risk_tier_counts[risk_tier], 0) AS tier_count",
+            "tier_avg_pd[risk_tier] AS tier_avg_pd",
+            "coalesce(tier_total_el[risk_tier], 0) AS tier_total_el",
             "dataset_size",
             "default_rate",
             "test_size",
-            F.col(f"{LOGISTIC}.auc").alias("lr_auc"),
-            F.col(f"{FOREST}.auc").alias("rf_auc"),
+            f"{LOGISTIC}.auc AS lr_auc",
+            f"{FOREST}.auc AS rf_auc",
             "optimal_threshold",
             "optimal_approval_rate",
             "estimated_net_profit",
@@ -90,76 +87,63 @@ def run_on_book(
     Every output replaces that of an earlier run. `run_metrics` is written last.
     """
     spark = loans.sparkSession
-    inputs = ModelInputs.prepare(loans, keys, settings.seed)
+    inputs = ModelInputs.prepare(
+        loans, keys, settings.seed, fit_on_training_only=settings.fit_on_training_only
+    )
     profile = profile_tables(loans) | {
         "feature_correlation": lambda: feature_correlation(inputs.loans, inputs.preprocessor)
     }
-    models = together(
-        spark,
-        {
-            "models": lambda: TrainedModels.train(inputs, settings.forest, settings.seed),
-            "profile": lambda: output.tables(spark, profile),
-        },
-    )["models"]
-    done = together(
-        spark,
-        {
-            "evaluation": lambda: models.save_evaluation(output),
-            "decisions": lambda: _decide(models, output, settings),
-        },
+    first_jobs = {
+        "models": lambda: TrainedModels.train(inputs, settings.forest, settings.seed),
+        "profile": lambda: output.tables(spark, profile),
+    }
+    models = together(spark, first_jobs)["models"]
+    last_jobs = {
+        "evaluation": lambda: _book_figures(inputs, models.save_evaluation(output)),
+        "decisions": lambda: _decide(models, output, settings),
+    }
+    book_figures, (scored_loans, report) = together(spark, last_jobs).values()
+
+    options = aliased(nrows_used=f"nullif({settings.row_cap}L, 0)", seed=literal(settings.seed))
+    metrics = settled(
+        report.metrics()
+        .drop(*MODEL)
+        .withColumnRenamed("scored_count", "test_size")
+        .selectExpr(*options, *aliased(**book_figures), "*")
+        .select(F.lit(settings.data_source).alias("data_source"), "*")
     )
-    scored_loans, report = done["decisions"]
-    metrics = staged(_run_metrics(settings, inputs, done["evaluation"], report))
     output.json("run_metrics", metrics)
     return RiskRun(settings, inputs, scored_loans, metrics)
 
 
-def run_on_export_files(
-    records: DataFrame, output: OutputFolder, settings: RunSettings, files: DataFrame | None = None
-) -> RiskRun:
+def run_on_export_files(records: DataFrame, output: OutputFolder, settings: RunSettings) -> RiskRun:
     """Load the records of CSV export files, up to the row cap of each, and `run_on_book`."""
-    loans = load_files(records, output, settings.row_cap, files)
-    return run_on_book(loans, output, settings, RECORD_KEYS)
+    return run_on_book(load_files(records, output, settings.row_cap), output, settings, RECORD_KEYS)
 
 
 def _decide(
     models: TrainedModels, output: OutputFolder, settings: RunSettings
 ) -> tuple[DataFrame, BusinessReport]:
-    scored = _with_own_values(models.scored_test).withColumnRenamed(FOREST, "default_prob")
-    stored, _ = publish_scored_loans(price(scored, settings.policy), output, models.inputs.keys)
-    named = stored.withColumn("model_name", F.lit(FOREST))
-    report = BusinessReport.of(named, settings.grid)
-    together(
-        stored.sparkSession,
-        {
-            "report": lambda: report.save(output),
-            "histogram": lambda: output.table("score_histogram", score_histogram(named, MODEL)),
-        },
-    )
-    return stored, report
-
-
-def _with_own_values(loans: DataFrame) -> DataFrame:
-    return loans.withColumns({name: F.col("own")[name] for name in OWN_VALUES})
-
-
-def _run_metrics(
-    settings: RunSettings, inputs: ModelInputs, evaluation: DataFrame, report: BusinessReport
-) -> DataFrame:
-    size, default_rate = inputs.loans.agg(F.count("*"), F.avg(LABEL)).first()
-    quality = [
-        F.struct(
-            *(round_half_even(F.lit(model[name]), 4).alias(name) for name in ("auc", "avg_precision"))
-        ).alias(model.model_name)
-        for model in sorted(evaluation.collect())
-    ]
-    decisions = report.metrics().drop(*MODEL).withColumnRenamed("scored_count", "test_size")
-    return decisions.select(
-        F.lit(settings.data_source).alias("data_source"),
-        F.lit(settings.row_cap or None).cast("bigint").alias("nrows_used"),
-        F.lit(settings.seed).alias("seed"),
-        F.lit(size).cast("bigint").alias("dataset_size"),
-        round_half_even(F.lit(default_rate), 4).alias("default_rate"),
-        *quality,
-        "*",
-    )
+    scored = with_own_values(models.scored_test).withColumnRenamed(FOREST, "default_prob")
+    priced = with_columns(price(scored, settings.policy), model_name=literal(FOREST))
+    report = BusinessReport.of(priced, settings.grid)
+    jobs = {
+        "loans": lambda: publish_scored_loans(priced, output, models.inputs.keys)[0],
+        "report": lambda: report.save(output),
+        "histogram": lambda: output.table("score_histogram", score_histogram(priced, MODEL)),
+    }
+    return together(priced.sparkSession, jobs)["loans"], report
+
+
+def _book_figures(inputs: ModelInputs, evaluation: DataFrame) -> dict[str, str]:
+    """The book's size and default rate and each model's quality, as constant expressions."""
+
+    def rounded(share: float) -> str:
+        return round_half_even(literal(share), 4)
+
+    size, default_rate = inputs.loans.selectExpr("count(*)", f"avg({LABEL})").first()
+    figures = {"dataset_size": f"bigint({size})", "default_rate": rounded(default_rate)}
+    for model in sorted(evaluation.collect()):
+        quality = aliased(auc=rounded(model.auc), avg_precision=rounded(model.avg_precision))
+        figures[model.model_name] = f"struct({', '.join(quality)})"
+    return figures

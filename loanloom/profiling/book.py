@@ -2,24 +2,25 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from loanloom.features.preprocessing import LOAN_KEY, Preprocessor
-from loanloom.functions.numeric import clip, mapped, present, without_nan
+from loanloom.features.preprocessing import Preprocessor
+from loanloom.functions.expressions import literals, mapped, named, with_columns
+from loanloom.functions.numeric import clip, present, without_nan
 from loanloom.operators.correlation import correlations
 from loanloom.operators.distributions import against_fences, box_plot, histogram
-from loanloom.operators.running import in_order, with_ranks
-from loanloom.schema import GRADES, LABEL, LOAN_COLUMNS, STATUS_LABELS
-from loanloom.workspace import staged
+from loanloom.operators.running import ranked_labels
+from loanloom.schema import FEATURES, GRADES, LABEL, LOAN_COLUMNS, LOAN_KEY, STATUS_LABELS
+from loanloom.workspace import settled
 
 # Incomes are charted within this range, so that a few huge ones don't flatten the picture.
 CHARTED_INCOMES = (0, 200_000)
 
 
-def status_label(label: str = LABEL) -> Column:
-    """The name of a 0/1 label, as the column `status_label`."""
-    return mapped(label, STATUS_LABELS).alias("status_label")
+def with_status_label(report: DataFrame, label: str = LABEL) -> DataFrame:
+    """`report` with its 0/1 `label` replaced by the label's name, as `status_label`."""
+    in_words = with_columns(report, **{label: mapped(label, STATUS_LABELS)})
+    return in_words.withColumnRenamed(label, "status_label")
 
 
 def missing_values(loans: DataFrame, columns: Sequence[str] = LOAN_COLUMNS) -> DataFrame:
@@ -30,67 +31,67 @@ def missing_values(loans: DataFrame, columns: Sequence[str] = LOAN_COLUMNS) -> D
         for name in columns
     )
     return (
-        without_nan(loans.select(*columns))
+        without_nan(loans)
         .selectExpr(f"sort_array(array({gaps})) AS gaps")
-        .select(F.posexplode(F.filter("gaps", lambda gap: gap.missing_count > 0)))
-        .select(
-            "col.column_name",
-            "col.missing_count",
-            (-F.col("col.worst_first") / 100).alias("missing_pct"),
-            (F.col("pos") + 1).alias("position"),
+        .selectExpr("posexplode(filter(gaps, gap -> gap.missing_count > 0)) AS (place, gap)")
+        .selectExpr(
+            "gap.column_name",
+            "gap.missing_count",
+            "-gap.worst_first / 100 AS missing_pct",
+            "place + 1 AS position",
         )
     )
 
 
 def income_histogram(loans: DataFrame) -> DataFrame:
     """The density of annual income among paid and among defaulted loans."""
-    income = clip(present("annual_inc"), *CHARTED_INCOMES).alias("annual_inc")
-    return histogram(loans.select(status_label(), income), ["status_label"], "annual_inc")
+    income = clip(present("annual_inc"), *CHARTED_INCOMES)
+    return with_status_label(histogram(loans, [LABEL], income))
 
 
 def amount_histogram(loans: DataFrame) -> DataFrame:
     """The density of the amount lent among paid and among defaulted loans."""
-    return histogram(loans.select(status_label(), "loan_amnt"), ["status_label"], "loan_amnt")
+    return with_status_label(histogram(loans, [LABEL], "loan_amnt"))
 
 
 def rate_box_plot(loans: DataFrame) -> DataFrame:
     """Box-plot statistics of the interest rate of paid and of defaulted loans."""
-    return box_plot(loans.select(status_label(), "int_rate"), ["status_label"], "int_rate")
+    rates = loans.select(LABEL, "int_rate")
+    return with_status_label(box_plot(rates, LABEL, list(STATUS_LABELS), "int_rate"))
 
 
 def rate_outliers(loans: DataFrame, keys: Sequence[str] = LOAN_KEY) -> DataFrame:
     """The loans whose rate lies beyond a fence of their outcome's box plot."""
-    rates = loans.select(*keys, status_label(), "int_rate")
-    fenced = against_fences(rates, ["status_label"], "int_rate")
-    return fenced.where(F.col("side").isNotNull()).select(*rates.columns, "side", "fence")
+    columns = [*keys, LABEL, "int_rate"]
+    fenced = against_fences(loans.select(*columns), LABEL, list(STATUS_LABELS), "int_rate")
+    return with_status_label(fenced.where("side IS NOT NULL").select(*columns, "side", "fence"))
 
 
 def default_rates(loans: DataFrame, column: str) -> DataFrame:
     """The default rate for each value of `column`, null included, next to that of all loans."""
-    counts = staged(
-        loans.groupBy(column).agg(
-            F.count("*").alias("loan_count"), F.sum(LABEL).alias("default_count")
-        )
-    )
-    overall = counts.agg(F.sum("default_count") / F.sum("loan_count")).scalar()
-    return counts.withColumns(
-        {"default_rate": F.col("default_count") / F.col("loan_count"), "overall_rate": overall}
+    counts = settled(
+        loans.groupBy(column).agg(*named(loan_count="count(*)", default_count=f"sum({LABEL})"))
     )
+    overall = counts.selectExpr("sum(default_count) / sum(loan_count)").scalar()
+    rates = with_columns(counts, default_rate="default_count / loan_count")
+    return rates.withColumn("overall_rate", overall)
 
 
 def default_rate_by_grade(loans: DataFrame) -> DataFrame:
     """The default rate of each grade from A to G. Other grades only count in the overall rate."""
-    return default_rates(loans, "grade").where(F.col("grade").isin(*GRADES))
+    return default_rates(loans, "grade").where(f"grade IN ({literals(GRADES)})")
 
 
 def default_rate_by_job_length(loans: DataFrame) -> DataFrame:
     """The default rate of each stated job length, numbered in code point order of the texts."""
-    rates = default_rates(loans, "emp_length").dropna(subset=["emp_length"])
-    ordered = in_order(rates.withColumn("chart", F.lit("emp_length")), ["chart"], ["emp_length"])
-    position = (F.col("rank") + 1).cast("int").alias("position")
-    return with_ranks(ordered, ["chart"]).select("emp_length", position, *rates.columns[1:])
+    rates = default_rates(loans, "emp_length")
+    stated = with_columns(rates, is_stated="emp_length IS NOT NULL").where("is_stated")
+    return ranked_labels(stated, ["is_stated"], "emp_length").selectExpr(
+        "emp_length", "int(rank + 1) AS position", *rates.columns[1:]
+    )
 
 
 def feature_correlation(features: DataFrame, preprocessor: Preprocessor) -> DataFrame:
     """The correlation of every two of the features that `preprocessor` made and the label."""
-    return correlations(features, preprocessor.medians | {LABEL: 0.0})
+    centres = {name: preprocessor.medians.get(name, 0.0) for name in (*FEATURES, LABEL)}
+    return correlations(features, centres)

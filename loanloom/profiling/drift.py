@@ -2,29 +2,44 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from loanloom.functions.numeric import without_nan
-from loanloom.operators.quantiles import stacked, values_at_ranks
+from loanloom.functions.expressions import literal, literals, named
+from loanloom.functions.numeric import present
+from loanloom.operators.quantiles import RankSearch
 from loanloom.sources.tables import distinct_applications
 
 WATCHED_FIELDS = ("loan_amnt", "int_rate", "annual_inc", "dti", "fico_range_low", "revol_util")
 BANDS = 10
-# An empty bin would make the index infinite, so no share counts as less than this.
+MISSING_BAND = BANDS
+# An empty band would make the index infinite, so no share counts as less than this.
 LEAST_SHARE = 0.0001
 
-_MISSING_BIN = BANDS
 
+def decile_bands(loans: DataFrame, fields: Sequence[str]) -> dict[str, str]:
+    """For each field, the expression that tells in which tenth of `loans` a value falls.
 
-def decile_cuts(loans: DataFrame, fields: Sequence[str]) -> dict[str, list[float]]:
-    """The nine values that cut each field's present values into tenths; none if it has none."""
+    The band is the number of cut points below the value, and `MISSING_BAND` without a value.
+    """
+    search = RankSearch(loans, fields)
+    ranks = {
+        name: [(k * count + BANDS - 1) // BANDS for k in range(1, BANDS) if count]
+        for name, count in search.counts.items()
+    }
+    found = search.find((name, rank) for name in fields for rank in ranks[name])
+
+    def band(name: str) -> str:
+        passed = (f"int({name} > {literal(found[name, rank].low)})" for rank in ranks[name])
+        return f"if({present(name)} IS NULL, {MISSING_BAND}, {' + '.join(['0', *passed])})"
+
+    return {name: band(name) for name in fields}
 
-    def ranks(count: Column) -> Column:
-        return F.array(*(F.ceil(count * k / BANDS) for k in range(1, BANDS)))
 
-    found = values_at_ranks(stacked(loans, fields), ["column_name"], "value", ranks).collect()
-    return dict.fromkeys(fields, []) | {row.column_name: row["values"] for row in found}
+def divergence(shares: str, other_shares: str) -> str:
+    """How far two arrays of shares lie apart: the sum of (a - b) * ln(a / b) over the bands."""
+    a, b = (f"greatest({share}, {literal(LEAST_SHARE)})" for share in "ab")
+    parts = f"zip_with({shares}, {other_shares}, (a, b) -> ({a} - {b}) * ln({a} / {b}))"
+    return f"aggregate({parts}, 0d, (so_far, part) -> so_far + part)"
 
 
 def monthly_drift(
@@ -32,42 +47,30 @@ def monthly_drift(
 ) -> DataFrame:
     """Per field and month, the population stability index of applications against `loans`.
 
-    The bins are the tenths of the book, and one for missing values. By the usual reading, an index
-    below 0.1 is stable and one above 0.25 is a real shift.
+    The bands are the tenths of the book, and one for missing values. By the usual reading, an
+    index below 0.1 is stable and one above 0.25 is a real shift.
     """
-    cuts = decile_cuts(loans, fields)
-    month = F.trunc(F.col("submitted_at").cast("date"), "month").alias("submit_month")
-    dated = applications.dropna(subset=["submitted_at"]).select("application_id", month, *fields)
-    months = _bin_shares(distinct_applications(dated), cuts, ["submit_month"])
-    book = _bin_shares(loans, cuts, []).select("column_name", F.col("shares").alias("book_shares"))
-
-    def contribution(now: Column, before: Column) -> Column:
-        now, before = (F.greatest(share, F.lit(LEAST_SHARE)) for share in (now, before))
-        return (now - before) * F.log(now / before)
-
-    book_shares = F.coalesce("book_shares", F.array_repeat(F.lit(0.0), BANDS + 1))
-    psi = F.aggregate(F.zip_with("shares", book_shares, contribution), F.lit(0.0), lambda a, b: a + b)
-    return months.join(book, "column_name", "left").select(
+    bands = decile_bands(loans, fields)
+    dated = applications.where("submitted_at IS NOT NULL").selectExpr(
+        "application_id", "trunc(date(submitted_at), 'month') AS submit_month", *fields
+    )
+    months = band_shares(distinct_applications(dated), bands, ["submit_month"])
+    book = band_shares(loans, bands, []).selectExpr("column_name", "shares AS book_shares")
+    return months.join(book, "column_name", "left").selectExpr(
         "column_name",
         "submit_month",
-        F.col("row_count").alias("application_count"),
-        F.col("shares")[_MISSING_BIN].alias("missing_share"),
-        psi.alias("psi"),
+        "row_count AS application_count",
+        f"shares[{MISSING_BAND}] AS missing_share",
+        f"{divergence('shares', 'coalesce(book_shares, array())')} AS psi",
     )
 
 
-def _bin_shares(rows: DataFrame, cuts: Mapping[str, list[float]], by: Sequence[str]) -> DataFrame:
-    """Per group and field, `row_count` and the array of the `shares` of all bins."""
-
-    def bin_of(name: str) -> str:
-        cuts_below = " + ".join(["0", *(f"int({name} > double('{cut!r}'))" for cut in cuts[name])])
-        return f"if({name} IS NULL, {_MISSING_BIN}, {cuts_below}) AS {name}"
-
-    shares = ", ".join(f"count_if(bin = {number}) / count(*)" for number in range(BANDS + 1))
+def band_shares(rows: DataFrame, bands: Mapping[str, str], by: Sequence[str]) -> DataFrame:
+    """Per group and `column_name`: the `row_count` and the array of the `shares` of all bands."""
+    shares = ", ".join(f"count_if(band = {band}) / count(*)" for band in range(BANDS + 1))
     return (
-        without_nan(rows.select(*by, *cuts))
-        .selectExpr(*by, *map(bin_of, cuts))
-        .unpivot(list(by), list(cuts), "column_name", "bin")
-        .groupBy(*by, "column_name")
-        .agg(F.count("*").alias("row_count"), F.expr(f"array({shares})").alias("shares"))
+        rows.selectExpr(*by, f"posexplode(array({', '.join(bands.values())})) AS (place, band)")
+        .groupBy(*by, "place")
+        .agg(*named(row_count="count(*)", shares=f"array({shares})"))
+        .selectExpr(*by, f"array({literals(bands)})[place] AS column_name", "row_count", "shares")
     )

@@ -1,21 +1,21 @@
 """Profiles that start from raw exports: by vintage and by portfolio."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from loanloom.functions import cells
+from loanloom.functions.expressions import aliased, named
 from loanloom.functions.numeric import total
-from loanloom.ingest.cleaning import finished_loans
+from loanloom.ingest.cleaning import typed_records
 from loanloom.ingest.current_loans import latest_records
-from loanloom.operators.quantiles import quantiles, stacked
+from loanloom.operators.quantiles import group_medians
 from loanloom.schema import LABEL
 from loanloom.workspace import staged
 
 _PROFILED_MEDIANS = {
-    "loan_amnt": "median_amount",
-    "int_rate": "median_rate",
-    "annual_inc": "median_income",
-    "dti": "median_dti",
+    "median_amount": "loan_amnt",
+    "median_rate": "int_rate",
+    "median_income": "annual_inc",
+    "median_dti": "dti",
 }
 
 
@@ -23,44 +23,47 @@ def default_rate_by_vintage(exports: DataFrame) -> DataFrame:
     """Per quarter of issue and grade, how many loans have finished and how many defaulted.
 
     Each loan counts once, by its current record. A high `open_share` warns that the rate is early.
+    The three cells take few values, so loans with equal ones are counted first and read only once.
     """
-    loans = latest_records(exports, ["issue_d", "grade", LABEL]).select(
-        F.trunc(cells.issue_month(F.col("issue_d")), "quarter").alias("issue_quarter"),
-        cells.grade_or_other(cells.grade_text(F.col("grade"))).alias("grade"),
-        cells.outcome(F.col(LABEL)).alias(LABEL),
+    raw = ("issue_d", "grade", LABEL)
+    vintage = aliased(
+        issue_quarter=f"trunc({cells.issue_month('issue_d')}, 'quarter')",
+        grade=cells.grade_or_other(cells.grade("grade")),
+        label=cells.outcome(LABEL),
     )
-    return loans.groupBy("issue_quarter", "grade").agg(
-        F.count("*").alias("loan_count"),
-        F.count(LABEL).alias("finished_count"),
-        F.count_if(F.col(LABEL) == 1).alias("default_count"),
-        F.avg(LABEL).alias("default_rate"),
-        F.avg(F.col(LABEL).isNull().cast("int")).alias("open_share"),
+    finished, defaulted = "sum(if(label IS NULL, 0, loans))", "sum(if(label = 1, loans, 0))"
+    figures = named(
+        loan_count="sum(loans)",
+        finished_count=finished,
+        default_count=defaulted,
+        default_rate=f"try_divide({defaulted}, {finished})",
+        open_share=f"(sum(loans) - {finished}) / sum(loans)",
+    )
+    return (
+        latest_records(exports, raw)
+        .groupBy(*raw)
+        .agg(*named(loans="count(*)"))
+        .selectExpr("loans", *vintage)
+        .groupBy("issue_quarter", "grade")
+        .agg(*figures)
     )
 
 
 def portfolio_profile(exports: DataFrame, portfolios: DataFrame) -> DataFrame:
     """Per portfolio, the size, default rate and exact medians of its finished loans."""
-    keys = ["portfolio_id", "loan_id"]
-    loans = staged(finished_loans(exports, keys).select(*keys, LABEL, *_PROFILED_MEDIANS))
-    sizes = loans.groupBy("portfolio_id").agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("loan_id").alias("loan_count"),
-        F.avg(LABEL).alias("default_rate"),
-        total("loan_amnt").alias("total_amount"),
-    )
-    values = stacked(loans, list(_PROFILED_MEDIANS), keep=["portfolio_id"])
-    medians = (
-        quantiles(values, ["portfolio_id", "column_name"], "value", {"median": 0.5})
-        .groupBy("portfolio_id")
-        .agg(
-            *(
-                F.max(F.when(F.col("column_name") == name, F.col("median"))).alias(median)
-                for name, median in _PROFILED_MEDIANS.items()
-            )
-        )
-    )
+    keys, fields = ["portfolio_id", "loan_id"], list(_PROFILED_MEDIANS.values())
+    records = typed_records(exports, keys).select(*keys, LABEL, *fields)
+    loans = staged(records.where(f"{LABEL} IS NOT NULL"))
+    sizes = {
+        "row_count": "count(*)",
+        "loan_count": "count(DISTINCT loan_id)",
+        "default_rate": f"avg({LABEL})",
+        "total_amount": total("loan_amnt"),
+    }
     return (
-        sizes.join(medians, "portfolio_id", "left")
+        loans.groupBy("portfolio_id")
+        .agg(*named(**sizes))
+        .join(group_medians(loans, ["portfolio_id"], fields), "portfolio_id", "left")
         .join(portfolios.select("portfolio_id", "portfolio_name"), "portfolio_id", "left")
-        .select("portfolio_id", "portfolio_name", *sizes.columns[1:], *medians.columns[1:])
+        .selectExpr("portfolio_id", "portfolio_name", *sizes, *aliased(**_PROFILED_MEDIANS))
     )

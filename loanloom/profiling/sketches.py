@@ -1,13 +1,12 @@
-"""Quantiles from one scan with a known rank error, for books too large to sort."""
+"""Quantiles from a single scan, with a known rank error."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from loanloom.functions.numeric import without_nan
+from loanloom.functions.expressions import literals, named
+from loanloom.functions.numeric import present, without_nan
 from loanloom.operators.distributions import QUARTILES
-from loanloom.operators.quantiles import stacked
 from loanloom.schema import LABEL, NUMERIC_FIELDS
 
 _SKETCHES_PER_CORE = 4
@@ -17,27 +16,30 @@ def estimated_medians(
     loans: DataFrame, fields: Sequence[str] = NUMERIC_FIELDS, rank_error: float = 0.001
 ) -> DataFrame:
     """Per field, exact counts and a value whose rank is within `rank_error` of the middle."""
-    values = without_nan(stacked(_in_few_parts(loans), fields))
-    return values.groupBy("column_name").agg(
-        F.count("value").alias("value_count"),
-        F.count_if(F.col("value").isNull()).alias("missing_count"),
-        F.percentile_approx("value", 0.5, _accuracy(rank_error)).alias("approx_median"),
+    figures = ", ".join(
+        f"""struct(
+            '{name}' AS column_name,
+            count({name}) AS value_count,
+            count(*) - count({name}) AS missing_count,
+            percentile_approx({name}, 0.5d, {_accuracy(rank_error)}) AS approx_median)"""
+        for name in fields
     )
+    summary = without_nan(_in_few_parts(loans)).selectExpr(f"array({figures}) AS figures")
+    return summary.selectExpr("inline(figures)")
 
 
 def estimated_rate_quartiles(loans: DataFrame, rank_error: float = 0.01) -> DataFrame:
     """Per portfolio and outcome, the exact range of the rate and quartiles within `rank_error`."""
-    estimates = F.percentile_approx("int_rate", list(QUARTILES.values()), _accuracy(rank_error))
-    return (
-        _in_few_parts(loans.dropna(subset=["int_rate"]))
-        .groupBy("portfolio_id", LABEL)
-        .agg(
-            F.count("*").alias("loan_count"),
-            F.min("int_rate").alias("min_rate"),
-            *(estimates[place].alias(name) for place, name in enumerate(QUARTILES)),
-            F.max("int_rate").alias("max_rate"),
-        )
+    shares = f"array({literals(QUARTILES.values())})"
+    estimates = f"percentile_approx(int_rate, {shares}, {_accuracy(rank_error)})"
+    figures = named(
+        loan_count="count(*)",
+        min_rate="min(int_rate)",
+        **{name: f"{estimates}[{place}]" for place, name in enumerate(QUARTILES)},
+        max_rate="max(int_rate)",
     )
+    rated = loans.where(f"{present('int_rate')} IS NOT NULL")
+    return _in_few_parts(rated).groupBy("portfolio_id", LABEL).agg(*figures)
 
 
 def _accuracy(rank_error: float) -> int:

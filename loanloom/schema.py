@@ -22,6 +22,7 @@ LOAN_FIELDS = {
 }
 NUMERIC_FIELDS = tuple(name for name, kind in LOAN_FIELDS.items() if kind == "double")
 
+LOAN_KEY = ("loan_id",)
 LABEL = "loan_status"
 LOAN_COLUMNS = (*LOAN_FIELDS, LABEL)
 
@@ -45,6 +46,9 @@ FEATURES = (
     "monthly_payment_est",
 )
 
+# Scores are judged and summed up separately for each value of this key.
+MODEL = ("model_name",)
+
 # Reports and prices use a loan's own values of these features, never filled ones.
 OWN_VALUES = ("loan_amnt", "int_rate", "annual_inc")
 

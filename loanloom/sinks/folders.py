@@ -1,11 +1,14 @@
 """The few file operations that Spark has no DataFrame call for, on any Hadoop file system."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern."""
-    file_system, path = _resolve(spark, pattern)
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths in `folder` that match a glob pattern."""
+    literal_folder = re.sub(r"[*?\[\]{}]", r"\\\g<0>", folder)
+    file_system, path = _resolve(spark, f"{literal_folder}/{pattern}")
     return sorted(found.getPath().toString() for found in file_system.globStatus(path) or ())
 
 

@@ -45,11 +45,9 @@ class OutputFolder:
 
     def csv(self, name: str, report: DataFrame, order: Sequence[str]) -> None:
         """Write a short report as a single, ordered CSV file with a header."""
-        single = report.repartition(1).sortWithinPartitions(*order)
+        single = report.coalesce(1).sortWithinPartitions(*order)
         single.write.csv(self.location(name), mode="overwrite", header=True, escape='"')
 
     def json(self, name: str, report: DataFrame) -> None:
         """Write a short report as a single file with one JSON object per row, nulls included."""
-        report.repartition(1).write.json(
-            self.location(name), mode="overwrite", ignoreNullFields=False
-        )
+        report.coalesce(1).write.json(self.location(name), mode="overwrite", ignoreNullFields=False)

@@ -7,11 +7,15 @@ marker and writes nothing. One job at a time may write to a table.
 
 import json
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from loanloom.sinks import folders
 
+UPSERTS_PER_SNAPSHOT = 16
+
 _MARKER = "_COMMITTED"
 
 
@@ -21,32 +25,43 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = path.rstrip("/")
+        self._schema: StructType | None = None
         self._written: set[int] = set()
 
     def versions(self, before: int | None = None) -> list[int]:
         """The finished versions, oldest first."""
-        markers = folders.matching(self._spark, f"{self._path}/v[0-9]*/{_MARKER}")
+        markers = folders.matching(self._spark, self._path, f"v[0-9]*/{_MARKER}")
         numbers = sorted(int(marker.split("/")[-2][1:]) for marker in markers)
         return [number for number in numbers if before is None or number < before]
 
-    def write(
-        self, rows: DataFrame, version: int, note: dict | None = None, replace: bool = False
-    ) -> None:
-        """Store `rows`, and a `note` with them. A finished `version` stays unless told to `replace`."""
-        marker = f"{self._folder(version)}/{_MARKER}"
-        if replace or not folders.exists(self._spark, marker):
+    def next_version(self) -> int:
+        """The number after the last finished version."""
+        return max(self.versions(), default=-1) + 1
+
+    def last_note(self) -> dict:
+        """The note of the last finished version."""
+        versions = self.versions()
+        if not versions:
+            return {}
+        return json.loads(folders.read_text(self._spark, self._marker(versions[-1])))
+
+    def write(self, rows: DataFrame, version: int, note: dict | None = None) -> None:
+        """Store `rows`, and a `note` with them, unless `version` is already finished."""
+        self._schema = rows.schema
+        if not folders.exists(self._spark, self._marker(version)):
             rows.write.mode("overwrite").parquet(self._folder(version))
-            folders.create_text(self._spark, marker, json.dumps(note or {}))
+            folders.create_text(self._spark, self._marker(version), json.dumps(note or {}))
             self._written.add(version)
 
     def publish(self, rows: DataFrame, version: int) -> None:
         """Make `rows` the whole table. The version before stays for readers and for a retry."""
         self.write(rows, version)
-        self.forget(before=self.versions()[-2:][0])
+        self.forget(before=max((old for old in self._written if old < version), default=0))
 
     def read(self, *versions: int) -> DataFrame:
         """All rows of the given versions."""
-        return self._spark.read.parquet(*map(self._folder, versions))
+        reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
+        return reader.parquet(*map(self._folder, versions))
 
     def latest(self, before: int | None = None) -> DataFrame:
         """The newest finished version."""
@@ -55,10 +70,6 @@ class VersionedTable:
             raise FileNotFoundError(f"nothing has been written to {self._path}")
         return self.read(versions[-1])
 
-    def note(self, version: int) -> dict:
-        """The note that was stored with `version`."""
-        return json.loads(folders.read_text(self._spark, f"{self._folder(version)}/{_MARKER}"))
-
     def forget(self, before: int) -> None:
         """Remove old versions, but only those that this object wrote itself."""
         for version in sorted(number for number in self._written if number < before):
@@ -68,66 +79,50 @@ class VersionedTable:
     def _folder(self, version: int) -> str:
         return f"{self._path}/v{version:010d}"
 
+    def _marker(self, version: int) -> str:
+        return f"{self._folder(version)}/{_MARKER}"
+
 
 class KeyedTable:
-    """A table with one row per key, where an upsert costs as much as its own rows.
+    """A table with one row per key, where an upsert costs no more than writing its own rows.
 
-    Upserts are stored next to the last snapshot and folded in by `merge` when the table is read.
-    `merge` must reduce rows to one per key, in the same columns, whatever their order or batching.
+    Upserts are stored next to the last snapshot, and `fold` merges them in when the table is read.
+    It must reduce rows to one per key, in the same columns, whatever their order or batching.
     Every few upserts, a new snapshot keeps reads short.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: str,
-        merge: Callable[[DataFrame], DataFrame],
-        upserts_per_snapshot: int = 16,
-    ):
-        self._upserts = VersionedTable(spark, f"{path.rstrip('/')}/upserts")
+    def __init__(self, spark: SparkSession, path: str, fold: Callable[[DataFrame], DataFrame]):
+        self.upserts = VersionedTable(spark, f"{path.rstrip('/')}/upserts")
         self._snapshots = VersionedTable(spark, f"{path.rstrip('/')}/snapshots")
-        self._key = key
-        self._merge = merge
-        self._upserts_per_snapshot = upserts_per_snapshot
-
-    def next_version(self) -> int:
-        """The number after the last finished upsert."""
-        return max(self._upserts.versions(), default=-1) + 1
-
-    def last_note(self) -> dict:
-        """The note of the last finished upsert."""
-        versions = self._upserts.versions()
-        return self._upserts.note(versions[-1]) if versions else {}
+        self._fold = fold
 
     def upsert(self, rows: DataFrame, version: int, note: dict | None = None) -> None:
-        """Merge in `rows`, at most one per key. Repeating a finished `version` changes nothing."""
-        self._upserts.write(rows, version, note)
-        if len(self._parts()[1]) >= self._upserts_per_snapshot:
+        """Merge in `rows`. Repeating a finished `version` changes nothing."""
+        self.upserts.write(rows, version, note)
+        if (version + 1) % UPSERTS_PER_SNAPSHOT == 0:
             self.compact()
 
-    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The table, as it was `before` a version, for all keys or `only` those of a DataFrame."""
-        snapshot, upserts = self._parts(before)
-        if not snapshot and not upserts:
+    def read(self) -> DataFrame:
+        """The table after all finished upserts."""
+        return self._fold(self.unfolded())
+
+    def unfolded(self, before: int | None = None) -> DataFrame:
+        """The rows that fold into the table as it was `before` a version, to filter them first."""
+        snapshot = self._snapshots.versions(before)[-1:]
+        covered = max(snapshot, default=-1)
+        later = [number for number in self.upserts.versions(before) if number > covered]
+        parts = [
+            table.read(*versions)
+            for table, versions in ((self._snapshots, snapshot), (self.upserts, later))
+            if versions
+        ]
+        if not parts:
             raise FileNotFoundError("the table has no upserts yet")
-        rows = self._upserts.read(*upserts) if upserts else self._snapshots.read(*snapshot)
-        if upserts and snapshot:
-            rows = rows.unionByName(self._snapshots.read(*snapshot))
-        if only is not None:
-            rows = rows.join(only.select(self._key), self._key, "left_semi")
-        return self._merge(rows) if len(snapshot) + len(upserts) > 1 else rows
+        return reduce(DataFrame.unionByName, parts)
 
     def compact(self) -> DataFrame:
         """Fold all upserts into a snapshot, a plain Parquet table, and return it."""
-        snapshot, upserts = self._parts()
-        if upserts:
-            self._snapshots.publish(self.read(), upserts[-1])
-            self._upserts.forget(before=max(snapshot, default=0))
-        return self._snapshots.latest()
-
-    def _parts(self, before: int | None = None) -> tuple[list[int], list[int]]:
-        """The last snapshot, if there is one, and the upserts that came after it."""
-        snapshot = self._snapshots.versions(before)[-1:]
-        covered = max(snapshot, default=-1)
-        return snapshot, [number for number in self._upserts.versions(before) if number > covered]
+        version = self.upserts.next_version() - 1
+        self._snapshots.publish(self.read(), version)
+        self.upserts.forget(before=max(self._snapshots.versions(before=version), default=0))
+        return self._snapshots.read(version)

@@ -13,13 +13,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from loanloom.sinks.outputs import OutputFolder
 from loanloom.sinks.versioned import VersionedTable
-from loanloom.workspace import new_folder, temporary_workspace
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -57,21 +57,6 @@ class StreamJob(ABC):
     def _stored(self, table: str) -> DataFrame:
         return self.spark.read.parquet(self.output.location(table))
 
-    def _each_batch(self, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-        """Call `handle` with each batch and its number.
-
-        The batch is staged first. That runs its stateful steps exactly once, even if `handle`
-        reads it twice or, finding its output already written before a stop, not at all.
-        """
-
-        def run(batch: DataFrame, number: int) -> None:
-            with temporary_workspace(self.spark):
-                folder = new_folder(self.spark, "batch")
-                batch.write.parquet(folder)
-                handle(self.spark.read.schema(batch.schema).parquet(folder), number)
-
-        return rows.writeStream.foreachBatch(run)
-
 
 class ReportJob(StreamJob):
     """A job that keeps a few running totals, and publishes a `report` on them after each batch."""
@@ -92,12 +77,30 @@ class ReportJob(StreamJob):
         def publish(totals: DataFrame, number: int) -> None:
             self._reports.publish(self._report(totals), number)
 
-        return self._each_batch(self._totals(feed), publish).outputMode("complete")
+        return each_batch_once(self._totals(feed), self._reports, publish).outputMode("complete")
 
     def result(self) -> DataFrame:
         return self._reports.latest()
 
 
+def each_batch_once(
+    rows: DataFrame, table: VersionedTable, write: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
+    """Have `write` store each batch of `rows` as the version of `table` with the batch's number.
+
+    After a stop, Spark may repeat a batch that is already stored. That batch is computed all the
+    same and thrown away, because only computing it moves the stream's state on.
+    """
+
+    def handle(batch: DataFrame, number: int) -> None:
+        if number < table.next_version():
+            batch.write.format("noop").mode("append").save()
+        else:
+            write(batch, number)
+
+    return rows.writeStream.foreachBatch(handle)
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Choose RocksDB for a stream started inside, unless the session has settings of its own."""

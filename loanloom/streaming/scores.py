@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.decisions import pricing, thresholds
-from loanloom.decisions.pricing import MODEL, Policy
+from loanloom.decisions.pricing import Policy
 from loanloom.decisions.thresholds import SWEEP_FIGURES, ThresholdGrid
+from loanloom.schema import MODEL
 from loanloom.sinks.outputs import OutputFolder
 from loanloom.streaming.jobs import ReportJob
 

@@ -1,17 +1,15 @@
 """Following the servicing feed, whose updates come late, twice and out of order."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from loanloom.functions import cells
-from loanloom.ingest.servicing import LoanStatuses, status_after, usable_update
+from loanloom.functions.expressions import named, with_columns
+from loanloom.ingest import servicing
 from loanloom.schema import LABEL
 from loanloom.sinks.outputs import OutputFolder
 from loanloom.sinks.versioned import KeyedTable, VersionedTable
-from loanloom.streaming.jobs import StreamJob
+from loanloom.streaming.jobs import StreamJob, each_batch_once
 
 _COUNTS = ("loan_count", "finished_count", "default_count")
 
@@ -21,28 +19,25 @@ class LatestStatus(StreamJob):
 
     def __init__(self, spark: SparkSession, output: OutputFolder):
         super().__init__(spark, output)
-        self._table = KeyedTable(spark, output.location("latest_status"), "loan_id", _fold_updates)
+        self._table = KeyedTable(spark, output.location("latest_status"), _fold_updates)
 
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
-        updates = feed.dropna(subset=["loan_id"]).select(
-            "update_id",
+        unseen = feed.where(servicing.IS_USABLE_UPDATE).dropDuplicates(["update_id"])
+        updates = unseen.selectExpr(
             "loan_id",
-            usable_update().alias("update"),
-            F.when(cells.outcome(F.col(LABEL)) == 1, F.col("status_at")).alias("first_default_at"),
-            F.lit(1).alias("update_count"),
-        )
-        unseen = updates.where(F.col("update").isNotNull()).dropDuplicates(["update_id"])
-        return self._each_batch(
-            unseen, lambda batch, number: self._table.upsert(_fold_updates(batch), number)
+            f"{servicing.UPDATE} AS update",
+            f"if({cells.outcome(LABEL)} = 1, status_at, NULL) AS first_default_at",
+            "1L AS update_count",
         )
+        return each_batch_once(updates, self._table.upserts, self._table.upsert)
 
     def result(self) -> DataFrame:
-        return self._table.read().select(
+        return self._table.read().selectExpr(
             "loan_id",
             "update.update_id",
             "update.status_at",
             "update.status_text",
-            cells.outcome(F.col("update.status_text")).alias(LABEL),
+            f"{cells.outcome('update.status_text')} AS {LABEL}",
             "first_default_at",
             "update_count",
         )
@@ -51,54 +46,63 @@ class LatestStatus(StreamJob):
 class GradeDefaultRates(StreamJob):
     """Keeps the default rate of each grade current as exported loans finish, default or recover.
 
-    A batch looks up only the loans that it mentions. Each one that changes takes its old outcome
-    out of the stored counts and puts its new one in. The exports are read on the first start only.
+    A batch looks up only the loans that it mentions. Each of them takes its old outcome out of the
+    stored counts and puts its new one in. The exports are read on the first start only, and are
+    version 0 of both tables.
     """
 
     def __init__(self, spark: SparkSession, output: OutputFolder, exports: DataFrame):
         super().__init__(spark, output)
         self._exports = exports
-        self._statuses = LoanStatuses(spark, output)
+        self._states = KeyedTable(spark, output.location("loan_statuses"), servicing.fold_states)
         self._rates = VersionedTable(spark, output.location("report"))
 
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
         if not self._rates.versions():
-            self._statuses.add_exports(self._exports, version=0)
-            self._rates.publish(_rates(_counted(self._statuses.table.read(), "update", 1)), 0)
-        return self._each_batch(feed, lambda updates, number: self._apply(updates, number + 1))
+            loans = self._store(servicing.export_states(self._exports), version=0)
+            self._rates.publish(_rates(_counted(loans, update=1)), version=0)
+        return feed.writeStream.foreachBatch(lambda batch, number: self._apply(batch, number + 1))
 
     def result(self) -> DataFrame:
         return self._rates.latest()
 
+    def _store(self, states: DataFrame, version: int) -> DataFrame:
+        self._states.upsert(servicing.fold_states(states), version)
+        return self._states.upserts.read(version)
+
     def _apply(self, updates: DataFrame, version: int) -> None:
-        changed = self._statuses.add_updates(updates, version)
-        counts = [
-            self._rates.latest(before=version).select("grade", *_COUNTS),
-            _counted(changed, "previous", -1),
-            _counted(changed, "update", 1),
-        ]
-        self._rates.publish(_rates(reduce(DataFrame.unionByName, counts)), version)
+        news = self._store(servicing.update_states(updates), version)
+        mentioned = (
+            self._states.unfolded(before=version)
+            .join(news.selectExpr("loan_id", "update AS news"), "loan_id")
+            .groupBy("loan_id")
+            .agg(*named(record="max(record)", old="max(update)", new="max(greatest(update, news))"))
+            .where("record IS NOT NULL")
+        )
+        so_far = self._rates.latest(before=version).select("grade", *_COUNTS)
+        self._rates.publish(_rates(so_far.union(_counted(mentioned, old=-1, new=1))), version)
 
 
 def _fold_updates(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("loan_id").agg(
-        F.max("update").alias("update"),
-        F.min("first_default_at").alias("first_default_at"),
-        F.sum("update_count").alias("update_count"),
+    figures = named(
+        update="max(update)",
+        first_default_at="min(first_default_at)",
+        update_count="sum(update_count)",
     )
+    return rows.groupBy("loan_id").agg(*figures)
 
 
-def _counted(loans: DataFrame, update: str, sign: int) -> DataFrame:
-    """What each loan adds to the counts of its grade, given the `update` in that column."""
-    label = cells.outcome(status_after(F.col(update)).text)
-    return loans.select(
-        "record.grade",
-        F.lit(sign).alias("loan_count"),
-        (label.isNotNull().cast("int") * sign).alias("finished_count"),
-        (F.coalesce(label, F.lit(0)) * sign).alias("default_count"),
-    )
+def _counted(loans: DataFrame, **signs: int) -> DataFrame:
+    """What each loan adds to its grade's counts, given the update in each column of `signs`."""
+    labels = {cells.outcome(servicing.status_after(update)): sign for update, sign in signs.items()}
+    return loans.selectExpr(
+        cells.grade_or_other(cells.grade("record.grade")),
+        str(sum(signs.values())),
+        " + ".join(f"if({label} IS NULL, 0, {sign})" for label, sign in labels.items()),
+        " + ".join(f"if({label} = 1, {sign}, 0)" for label, sign in labels.items()),
+    ).toDF("grade", *_COUNTS)
 
 
 def _rates(counts: DataFrame) -> DataFrame:
-    totals = counts.groupBy("grade").agg(*(F.sum(name).alias(name) for name in _COUNTS))
-    return totals.withColumn("default_rate", F.try_divide("default_count", "finished_count"))
+    totals = counts.groupBy("grade").agg(*named(**{name: f"sum({name})" for name in _COUNTS}))
+    return with_columns(totals, default_rate="try_divide(default_count, finished_count)")

@@ -1,8 +1,8 @@
-"""Intermediate tables in the cluster's shared folder, and running independent jobs side by side."""
+"""Keeping intermediate tables, and running independent jobs side by side."""
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -10,12 +10,17 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from loanloom.functions.expressions import named
 from loanloom.sinks.folders import remove_folder
 
+# Only a table within both limits is ever held by one machine, broadcast or given to one task.
+SMALL_ROWS = 100_000
+SMALL_BYTES = 32 * 2**20
+
 _PROCESS_FOLDER = f"loanloom-{uuid.uuid4().hex}"
 _JOBS_AT_ONCE = 8
 
@@ -28,12 +33,12 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may go without the setting; it gets a temporary folder.
     """
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="loanloom-"))
-    return configured or context.getCheckpointDir()
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="loanloom-"))
+    return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -66,20 +71,35 @@ def staged(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
+def held_if_small(rows: DataFrame) -> DataFrame | None:
+    """`rows` computed and held in memory, or None if they turn out not to be small."""
+    head = rows.limit(SMALL_ROWS + 1).toArrow()
+    if head.num_rows > SMALL_ROWS or head.nbytes > SMALL_BYTES:
+        return None
+    return rows.sparkSession.createDataFrame(head, rows.schema).coalesce(1)
+
+
+def settled(summary: DataFrame) -> DataFrame:
+    """Compute a usually small table once, for several uses. Work on a small one needs no shuffle."""
+    held = held_if_small(summary)
+    return staged(summary) if held is None else held
+
+
+def measured(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, Observation]:
     """`rows` with aggregates attached that its first action works out in passing."""
     observation = Observation()
-    return rows.observe(observation, *(m.alias(name) for name, m in metrics.items())), observation
+    return rows.observe(observation, *named(**aggregates)), observation
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few figures, such as coefficients, built without Python workers."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    table = pa.Table.from_pylist(records, to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct).coalesce(1)
 
 
-def together(spark: SparkSession, jobs: Mapping[Any, Callable[[], Any]]) -> dict:
+def together(spark: SparkSession, jobs: Mapping[Hashable, Callable[[], Any]]) -> dict:
     """Run independent jobs at once, so that one's short stages don't leave the cluster idle."""
     with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
         running = {
