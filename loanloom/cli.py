@@ -15,7 +15,7 @@ from loanloom.ingest.export_files import load_files
 from loanloom.ingest.servicing import LoanStatuses
 from loanloom.models.deployment import ApplicationScorer
 from loanloom.models.forest import ForestSettings
-from loanloom.models.scorecard import CONSUMER_BOOK_INTERCEPT, Scorecard
+from loanloom.models.scorecard import APPROVAL_THRESHOLD, CONSUMER_BOOK_INTERCEPT, Scorecard
 from loanloom.plans import decision_run, risk_run
 from loanloom.plans.profile_run import profile_exports
 from loanloom.schema import DataError
@@ -177,7 +177,7 @@ _SEED = {"seed": (DEFAULT_SEED, "seed of all random choices")}
 _ROW_CAP = {"row-cap": (0, "records to read of each CSV file; 0 for all")}
 _SIZE = {"size": (DEFAULT_SIZE, "loans in the synthetic book, which is used if no input is given")}
 _INTERCEPT = {"intercept": (CONSUMER_BOOK_INTERCEPT, "the scorecard's intercept")}
-_THRESHOLD = {"threshold": (applications.APPROVAL_THRESHOLD, "approve probabilities below this")}
+_THRESHOLD = {"threshold": (APPROVAL_THRESHOLD, "approve probabilities below this")}
 _POLICY = {
     "low-limit": (Policy.low_limit, "probabilities below this are Low risk"),
     "medium-limit": (Policy.medium_limit, "other probabilities below this are Medium risk"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanloom.decisions import portfolios, pricing, reports, thresholds
+from loanloom.decisions import portfolios, pricing, reports, stress, thresholds
 from loanloom.decisions.pricing import Policy
 from loanloom.decisions.thresholds import SWEEP_FIGURES
 from loanloom.features.preprocessing import Preprocessor
@@ -122,6 +122,18 @@ def top_expected_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolios.watch_list(priced_book(spark, data_dir), BY_PORTFOLIO)
 
 
+def downturn_stress_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How tiers, loss and profit would change if the odds of default rose up to threefold."""
+    figures = ("row_count", "avg_pd", "total_el", "est_revenue", "net_profit")
+    scenarios = stress.stressed_economics(scored_book(spark, data_dir))
+    return scenarios.select(*MODEL, "odds_factor", "risk_tier", *figures)
+
+
+def portfolio_loss_surprises(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which portfolios lost more, or less, than a model expected by more than chance explains."""
+    return stress.loss_surprises(priced_book(spark, data_dir), BY_PORTFOLIO)
+
+
 def scored_loans_extract(spark: SparkSession, data_dir: str, model: str = "champion") -> DataFrame:
     """Publish all loans that `model` scored, with their features; returns the 500-row extract."""
     loans = read_table(spark, data_dir, "loans")

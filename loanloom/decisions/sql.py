@@ -188,3 +188,24 @@ SELECT loan_id, {", ".join(
 FROM {PRICED} own JOIN {features(BOOK)} filled USING (loan_id)
 WHERE model_name = 'champion' ORDER BY loan_id LIMIT 500
 """
+
+_STRESSED = priced(
+    f"""(SELECT * REPLACE (
+        odds_factor * default_prob / (1 + (odds_factor - 1) * default_prob) AS default_prob)
+    FROM (SELECT *, unnest([1, 1.5, 2, 3])::DOUBLE AS odds_factor FROM {SCORED}))"""
+)
+
+DOWNTURN_STRESS_TEST = f"""
+SELECT model_name, odds_factor, risk_tier, count(*) AS row_count, avg(default_prob) AS avg_pd,
+    coalesce(sum(el), 0) AS total_el, coalesce(sum(revenue_est), 0) AS est_revenue,
+    est_revenue - total_el AS net_profit
+FROM {_STRESSED} GROUP BY model_name, odds_factor, risk_tier
+"""
+
+PORTFOLIO_LOSS_SURPRISES = f"""
+SELECT model_name, portfolio_id, count(*) AS loan_count, sum(el) AS expected_loss,
+    0.6 * sum(loan_status * loan_amnt) AS realised_loss,
+    0.6 * sqrt(sum(default_prob * (1 - default_prob) * loan_amnt ** 2)) AS loss_deviation,
+    (realised_loss - expected_loss) / nullif(loss_deviation, 0) AS surprise
+FROM {PRICED} WHERE el IS NOT NULL GROUP BY model_name, portfolio_id
+"""

@@ -42,6 +42,11 @@ def roc_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.roc_points(scored_book(spark, data_dir), MODEL)
 
 
+def score_separation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's Gini coefficient, and the score that best parts defaulted from paid loans."""
+    return ranking.separation(scored_book(spark, data_dir), MODEL)
+
+
 def score_calibration_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's predicted against actual default rate in ten equally large bands."""
     return ranking.calibration_deciles(scored_book(spark, data_dir), MODEL, tie_break="loan_id")

@@ -82,6 +82,22 @@ def roc_points(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def separation(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group with both outcomes: the Gini coefficient, and the widest point of the ROC curve.
+
+    Declining from `threshold` up catches the share `tpr` of the defaults and loses the share `fpr`
+    of the good loans. No other threshold has a larger gap between the two, the `ks_statistic`.
+    """
+    rates = with_columns(
+        score_curve(scored, by).where("defaults_total > 0 AND paid_total > 0"),
+        tpr="defaults_running / defaults_total",
+        fpr="paid_running / paid_total",
+    )
+    widest = "max(struct(tpr - fpr AS ks_statistic, default_prob AS threshold, tpr, fpr))"
+    figures = named(gini=f"2 * {_AUC} - 1", widest=widest)
+    return rates.groupBy(*by).agg(*figures).select(*by, "gini", "widest.*")
+
+
 def calibration_deciles(scored: DataFrame, by: Sequence[str], tie_break: str) -> DataFrame:
     """Predicted against actual default rates in ten equally large bands, riskiest first.
 

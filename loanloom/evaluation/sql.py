@@ -90,3 +90,16 @@ SELECT a.model_name AS model_a, b.model_name AS model_b, a.risk_tier AS tier_a,
 FROM {PRICED} a JOIN {PRICED} b ON a.loan_id = b.loan_id AND a.model_name < b.model_name
 GROUP BY a.model_name, b.model_name, a.risk_tier, b.risk_tier
 """
+
+SCORE_SEPARATION = f"""
+WITH points AS (
+    SELECT model_name, default_prob AS threshold,
+        sum(loan_status) OVER riskier / sum(loan_status) OVER model AS tpr,
+        sum(1 - loan_status) OVER riskier / sum(1 - loan_status) OVER model AS fpr
+    FROM {PRESENT}
+    WINDOW model AS (PARTITION BY model_name),
+        riskier AS (PARTITION BY model_name ORDER BY default_prob DESC))
+SELECT model_name, 2 * auc - 1 AS gini, tpr - fpr AS ks_statistic, threshold, tpr, fpr
+FROM points JOIN ({ROC_AUC}) USING (model_name) WHERE auc IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY tpr - fpr DESC, threshold DESC) = 1
+"""

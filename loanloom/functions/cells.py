@@ -61,13 +61,14 @@ def number(cell: str) -> str:
     ends_in_digit = f"contains('0123456789', substring({cell}, -1))"
     checked = f"regexp_substr({trimmed(cell)}, {literal(_DECIMAL)})"
     parsed = f"try_cast(if({starts_plainly} AND {ends_in_digit}, {cell}, {checked}) AS double)"
-    # The remainder by infinity leaves a finite number as it is, and makes NaN of an overflow.
-    return f"nanvl({parsed} % double('inf'), NULL)"
+    # Adding zero times itself leaves a finite number as it is, and makes NaN of an overflow. Spark
+    # parses only once, in a method of its own, which keeps a row's code short enough for the JIT.
+    return f"nanvl({parsed} + 0 * {parsed}, NULL)"
 
 
 def field_number(field: str) -> str:
     """The `number` in the column `field`. In a percent field, every % sign is ignored."""
-    return number(f"replace({field}, '%')" if field in PERCENT_FIELDS else field)
+    return number(f"trim(replace({field}, '%'))" if field in PERCENT_FIELDS else field)
 
 
 def is_unreadable(field: str) -> str:
@@ -100,13 +101,16 @@ def grade_or_other(cleaned_grade: str) -> str:
 
 def job_length(cell: str) -> str:
     """A length of employment, trimmed; `Unknown` if none is stated."""
-    return f"if({text(cell)} NOT IN ({literals(UNSTATED_JOB_LENGTHS)}), {text(cell)}, 'Unknown')"
+    stated = text(cell)
+    is_unstated = f"{stated} IS NULL OR {stated} IN ({literals(UNSTATED_JOB_LENGTHS)})"
+    return f"if({is_unstated}, 'Unknown', {stated})"
 
 
 def home(cell: str) -> str:
     """A kind of home, trimmed and in upper case; `OTHER` if it is rare, `NAN` if it is missing."""
     kind = f"coalesce(upper({text(cell)}), 'NAN')"
-    return f"if({kind} IN ({literals(RARE_HOMES)}), 'OTHER', {kind})"
+    is_rare = " OR ".join(f"{kind} = '{rare}'" for rare in RARE_HOMES)
+    return f"if({is_rare}, 'OTHER', {kind})"
 
 
 def fico_from_grade(cleaned_grade: str) -> str:

@@ -10,7 +10,7 @@ from loanloom.functions import cells
 from loanloom.functions.expressions import aliased
 from loanloom.schema import LABEL, LOAN_FIELDS, DataError, require_columns
 from loanloom.sinks.outputs import OutputFolder
-from loanloom.workspace import measured, small_frame
+from loanloom.workspace import SHORT_METHODS, default_settings, measured, small_frame
 
 log = logging.getLogger(__name__)
 
@@ -67,7 +67,8 @@ def store_finished_loans(records: DataFrame, output: OutputFolder) -> tuple[Data
     records, seen = measured(
         records, raw_rows="count(*)", cleaned_rows=f"count({LABEL})", default_rate=f"avg({LABEL})"
     )
-    loans = output.table("loans", records.where(f"{LABEL} IS NOT NULL"))
+    with default_settings(records.sparkSession, SHORT_METHODS):
+        loans = output.table("loans", records.where(f"{LABEL} IS NOT NULL"))
     counts = LoadCounts(**seen.get)
     log.info("loaded %s", counts)
     schema = "raw_rows bigint, cleaned_rows bigint, default_rate double"

@@ -9,7 +9,7 @@ from loanloom.ingest.cleaning import typed_records
 from loanloom.schema import LOAN_COLUMNS
 from loanloom.sinks.outputs import OutputFolder
 from loanloom.sinks.versioned import KeyedTable, VersionedTable
-from loanloom.workspace import together
+from loanloom.workspace import SHORT_METHODS, default_settings, together
 
 # The current record of a loan is the one that is greatest in these columns.
 RECENCY = "export_date, row_id"
@@ -49,7 +49,8 @@ class CurrentLoans:
             "loans": lambda: self._upsert(exports.where("loan_id IS NOT NULL"), last_rows),
             "others": lambda: self._set_aside(exports.where("loan_id IS NULL"), last_rows),
         }
-        together(exports.sparkSession, jobs)
+        with default_settings(exports.sparkSession, SHORT_METHODS):
+            together(exports.sparkSession, jobs)
         return self._table.compact()
 
     def without_loan_id(self) -> DataFrame:

@@ -6,7 +6,7 @@ from loanloom.ingest import audits
 from loanloom.ingest.cleaning import clean_exports
 from loanloom.ingest.current_loans import CurrentLoans
 from loanloom.ingest.export_files import audit_files, file_layouts, load_files, typed_file_records
-from loanloom.ingest.servicing import LoanStatuses
+from loanloom.ingest.servicing import LoanStatuses, roll_rates
 from loanloom.schema import LABEL
 from loanloom.sinks.outputs import OutputFolder
 from loanloom.sources.tables import read_table
@@ -67,3 +67,10 @@ def apply_status_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return LoanStatuses(spark, OutputFolder.scratch(spark, "servicing")).refresh(
         read_table(spark, data_dir, "loan_exports"), read_table(spark, data_dir, "status_updates")
     )
+
+
+def status_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often loans roll from one stage of repayment to another, late ones that recover too."""
+    return roll_rates(
+        read_table(spark, data_dir, "loan_exports"), read_table(spark, data_dir, "status_updates")
+    )

@@ -8,7 +8,7 @@ and neither order nor repeats make a difference.
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.functions import cells
-from loanloom.functions.expressions import aliased, named
+from loanloom.functions.expressions import aliased, mapped, named, over
 from loanloom.ingest.current_loans import RECENCY
 from loanloom.operators.lookup import Lookup
 from loanloom.schema import LABEL
@@ -19,6 +19,20 @@ from loanloom.sinks.versioned import KeyedTable, VersionedTable
 IS_USABLE_UPDATE = f"loan_id IS NOT NULL AND status_at IS NOT NULL AND NOT {cells.is_blank(LABEL)}"
 UPDATE = f"struct(status_at, update_id, {cells.trimmed(LABEL)} AS status_text)"
 
+# The stage of repayment that each status text stands for.
+STAGES = {
+    "Issued": "current",
+    "Current": "current",
+    "In Grace Period": "grace",
+    "Late (16-30 days)": "late",
+    "Late (31-120 days)": "very_late",
+    "Default": "lost",
+    "Charged Off": "lost",
+    "Does not meet the credit policy. Status:Charged Off": "lost",
+    "Fully Paid": "paid",
+    "Does not meet the credit policy. Status:Fully Paid": "paid",
+}
+
 _RECORD_TYPE = "struct<export_date: date, row_id: bigint, grade: string, status_text: string>"
 _UPDATE_TYPE = "struct<status_at: timestamp_ntz, update_id: bigint, status_text: string>"
 
@@ -58,6 +72,21 @@ def status_after(update: str) -> str:
     return f"if({applies(update)}, {update}.status_text, record.status_text)"
 
 
+def roll_rates(exports: DataFrame, updates: DataFrame) -> DataFrame:
+    """How many loans have moved from each stage at their last export to each stage now."""
+    move = named(
+        from_stage=mapped("record.status_text", STAGES, "other"),
+        to_stage=mapped(status_after("update"), STAGES, "other"),
+    )
+    return (
+        fold_states(export_states(exports).union(update_states(updates)))
+        .where("record IS NOT NULL")
+        .groupBy(*move)
+        .agg(*named(loan_count="count(*)"))
+        .selectExpr("*", f"loan_count / sum(loan_count) {over(['from_stage'])} AS roll_rate")
+    )
+
+
 class LoanStatuses:
     """The stored table of each loan's latest export record and latest update.
 

@@ -44,6 +44,11 @@ def listed_grade(grade: str) -> str:
     return f"(CASE WHEN {grade} IN ('A', 'B', 'C', 'D', 'E', 'F', 'G') THEN {grade} ELSE 'other' END)"
 
 
+def _upper(cell: str) -> str:
+    """DuckDB maps letter to letter, where Unicode, Python and Spark turn a sharp s into two."""
+    return f"upper(replace({trim(unmarked(cell))}, 'ß', 'ss'))"
+
+
 def _usual_fico(grade: str) -> str:
     return f"""(CASE left({grade}, 1) WHEN 'A' THEN 760 WHEN 'B' THEN 720 WHEN 'C' THEN 690
         WHEN 'D' THEN 660 WHEN 'E' THEN 640 WHEN 'F' THEN 620 WHEN 'G' THEN 600 ELSE 670 END)::DOUBLE"""
@@ -55,11 +60,11 @@ def _is_banner(first_cell: str) -> str:
 
 
 def _typed(source: str) -> str:
-    job, home = trim(unmarked("emp_length")), f"upper({trim(unmarked('home_ownership'))})"
+    job, home = trim(unmarked("emp_length")), _upper("home_ownership")
     return f"""SELECT * REPLACE (
         {", ".join(f"{number(name)} AS {name}" for name in [*_NUMBERS, "fico_range_high"])},
         {trim(unmarked("term"))} AS term,
-        upper({trim(unmarked("grade"))}) AS grade,
+        {_upper("grade")} AS grade,
         CASE WHEN {job} NOT IN ('nan', 'n/a', 'N/A') THEN {job} ELSE 'Unknown' END AS emp_length,
         CASE WHEN {home} IN ('ANY', 'NONE') THEN 'OTHER' ELSE coalesce({home}, 'NAN') END
             AS home_ownership,
@@ -196,3 +201,20 @@ SELECT loan_id, update_id, status_text, status_date, {label("status_text")} AS l
     export_loan_status
 FROM winners
 """
+
+
+def _stage(status: str) -> str:
+    return f"""CASE WHEN {status} IN ('Issued', 'Current') THEN 'current'
+        WHEN {status} = 'In Grace Period' THEN 'grace'
+        WHEN {status} = 'Late (16-30 days)' THEN 'late'
+        WHEN {status} = 'Late (31-120 days)' THEN 'very_late'
+        WHEN {label(status)} = 1 THEN 'lost' WHEN {label(status)} = 0 THEN 'paid' ELSE 'other' END"""
+
+
+STATUS_ROLL_RATES = f"""
+SELECT *, loan_count / sum(loan_count) OVER (PARTITION BY from_stage) AS roll_rate FROM (
+    SELECT {_stage(trim("record.loan_status"))} AS from_stage,
+        {_stage("now.status_text")} AS to_stage, count(*) AS loan_count
+    FROM ({APPLY_STATUS_UPDATES}) now JOIN ({LATEST_EXPORT_RECORDS}) record USING (loan_id)
+    GROUP BY 1, 2)
+"""

@@ -17,8 +17,6 @@ from loanloom.workspace import small_frame
 DEFAULT_C = 0.5
 MAX_ITERATIONS = 500
 
-_TOLERANCE = 1e-9
-
 
 @dataclass(frozen=True)
 class LogisticModel:
@@ -47,7 +45,6 @@ class LogisticModel:
             regParam=1 / (c * size),
             standardization=False,
             maxIter=MAX_ITERATIONS,
-            tol=_TOLERANCE,
         ).fit(features.select(vector, *named(label=LABEL, times=weight)))
         coefficients = dict(zip(FEATURES, fitted.coefficients.toArray().tolist()))
         return cls(scaler, fitted.intercept, coefficients)

@@ -11,11 +11,11 @@ from loanloom.models import training
 from loanloom.models.calibration import calibrated_intercepts
 from loanloom.models.deployment import ApplicationScorer
 from loanloom.models.logistic import LogisticModel
-from loanloom.models.scorecard import STANDARD_INTERCEPT, Scorecard
+from loanloom.models.scorecard import CONSUMER_BOOK_INTERCEPT, STANDARD_INTERCEPT, Scorecard
 from loanloom.models.validation import walk_forward
 from loanloom.schema import LABEL
 from loanloom.sinks.outputs import OutputFolder
-from loanloom.sources.tables import read_table
+from loanloom.sources.tables import distinct_applications, read_table
 
 
 def scorecard_pd(
@@ -33,6 +33,13 @@ def scorecard_intercept_calibration(spark: SparkSession, data_dir: str) -> DataF
     return calibrated_intercepts(Scorecard.fit(loans), loans, ["portfolio_id"])
 
 
+def decline_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three fields that count most against each application that the scorecard declines."""
+    scorecard = Scorecard.fit(read_table(spark, data_dir, "loans"), CONSUMER_BOOK_INTERCEPT)
+    applications = distinct_applications(read_table(spark, data_dir, "applications"))
+    return scorecard.decline_reasons(applications)
+
+
 def logistic_regression_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients and odds ratios of the penalised logistic model of the whole book."""
     loans = read_table(spark, data_dir, "loans")

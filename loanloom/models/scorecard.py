@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from loanloom.functions.expressions import literal, with_columns
-from loanloom.functions.numeric import logistic, present
+from loanloom.functions.numeric import logistic, present, round_half_even
 from loanloom.operators.quantiles import column_medians
 
 # The scorecard. For each linear input: its weight in log-odds, and the value at which it adds
@@ -28,10 +28,14 @@ LONG_TERM = "60 months"
 # The intercept for books in which about a fifth of the loans default.
 CONSUMER_BOOK_INTERCEPT = -1.5
 
+# Applications are approved if their probability is below this.
+APPROVAL_THRESHOLD = 0.23
+REASONS_GIVEN = 3
+
 INPUTS = (*LINEAR_INPUTS, "annual_inc")
 
 
-def contributions(inputs: Mapping[str, str] | None = None) -> dict[str, str]:
+def _contributions(inputs: Mapping[str, str] | None = None) -> dict[str, str]:
     """What each field adds to the log-odds. A negative income counts as 0.
 
     A field is read from its expression in `inputs`, if it has one, else from its own column.
@@ -48,8 +52,8 @@ def contributions(inputs: Mapping[str, str] | None = None) -> dict[str, str]:
 
 
 def log_odds(intercept: float, inputs: Mapping[str, str] | None = None) -> str:
-    """The log-odds of default: the intercept and all `contributions`."""
-    return f"({literal(float(intercept))} + {' + '.join(contributions(inputs).values())})"
+    """The log-odds of default: the intercept and what each field adds."""
+    return f"({literal(float(intercept))} + {' + '.join(_contributions(inputs).values())})"
 
 
 @dataclass(frozen=True)
@@ -72,3 +76,34 @@ class Scorecard:
         """Add `log_odds` and `default_prob`, leaving the fields unfilled. Works on streams too."""
         scored = with_columns(loans, log_odds=log_odds(self.intercept, self.filled_inputs()))
         return with_columns(scored, default_prob=logistic("log_odds"))
+
+    def decline_reasons(
+        self,
+        applications: DataFrame,
+        threshold: float = APPROVAL_THRESHOLD,
+        reasons: int = REASONS_GIVEN,
+    ) -> DataFrame:
+        """For each declined application, the fields that add most to its log-odds, worst first.
+
+        A field is compared with that of a median loan on the short term, and is no reason unless
+        it is worse. A missing field is filled with the median, so it is never a reason.
+        """
+        usual = {name: literal(median) for name, median in self.medians.items()} | {"term": "''"}
+        own, baseline = _contributions(self.filled_inputs()), _contributions(usual)
+        # Rounding lets fields that add the same tie, and so come in the order of their names.
+        saved = {name: round_half_even(f"{baseline[name]} - {own[name]}", 9) for name in own}
+        fields = ", ".join(f"struct({saved[name]} AS saved, '{name}' AS field)" for name in saved)
+        worst = f"slice(sort_array(array({fields})), 1, {reasons})"
+        return (
+            self.score(applications)
+            .where(f"default_prob >= {literal(threshold)}")
+            .selectExpr("application_id", "default_prob", f"posexplode({worst}) AS (place, reason)")
+            .where("reason.saved < 0")
+            .selectExpr(
+                "application_id",
+                "default_prob",
+                "place + 1 AS position",
+                "reason.field AS column_name",
+                "-reason.saved AS added_log_odds",
+            )
+        )

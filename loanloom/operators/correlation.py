@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from loanloom.functions.expressions import literal, literals
+from loanloom.functions.expressions import literal, literals, named
 from loanloom.functions.numeric import clip
 
 
@@ -16,26 +16,27 @@ def correlations(rows: DataFrame, centres: Mapping[str, float]) -> DataFrame:
     and gives a constant column a variance of exactly 0, and so a null correlation.
     """
     names = list(centres)
-    pairs = [(a, b) for place, a in enumerate(names) for b in names[: place + 1]]
-    sums = rows.selectExpr(
-        *(f"{name} - {literal(float(centre))} AS {name}" for name, centre in centres.items())
-    ).selectExpr(
-        "count(*) AS n",
-        f"array({', '.join(f'sum({name})' for name in names)}) AS sums",
-        f"array({', '.join(f'sum({a} * {b})' for a, b in pairs)}) AS products",
+    # One row of the matrix per group keeps the aggregate narrow enough for whole-stage codegen.
+    products = ", ".join(f"sum(value * {name})" for name in names)
+    matrix = (
+        rows.selectExpr(*(f"{name} - {literal(float(centres[name]))} AS {name}" for name in names))
+        .selectExpr("*", f"posexplode(array({', '.join(names)})) AS (place, value)")
+        .groupBy("place")
+        .agg(*named(total="sum(value)", mean="avg(value)", products=f"array({products})"))
+        .selectExpr("sort_array(collect_list(struct(*))) AS sums")
     )
 
     def scatter(i: str, j: str) -> str:
-        return f"products[int({i} * ({i} + 1) / 2) + {j}] - sums[{i}] * (sums[{j}] / n)"
+        return f"sums[{i}].products[{j}] - sums[{i}].total * sums[{j}].mean"
 
     spreads = f"sqrt({scatter('a', 'a')}) * sqrt({scatter('b', 'b')})"
     pearson = f"try_divide({scatter('a', 'b')}, {spreads})"
     return (
-        sums.selectExpr("*", f"explode(sequence(1, {len(names) - 1})) AS a")
+        matrix.selectExpr("sums", f"explode(sequence(1, {len(names) - 1})) AS a")
         .selectExpr("*", "explode(sequence(0, a - 1)) AS b")
         .selectExpr(
             f"array({literals(names)})[a] AS feature_a",
             f"array({literals(names)})[b] AS feature_b",
-            f"{clip(pearson, -1, 1)} AS correlation",
+            f"if(size(sums) > 0, {clip(pearson, -1, 1)}, NULL) AS correlation",
         )
     )

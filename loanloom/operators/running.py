@@ -56,24 +56,30 @@ def totals_by_block(
     weights: Sequence[str],
     peek: str | None = None,
 ) -> DataFrame:
-    """`running_totals` for groups that run by a known `block`, and by `order` inside each block."""
-    # One struct as the key lets null groups join, and lets join and window share a shuffle.
-    keyed = with_columns(rows, _key=f"struct({', '.join(by)}, {block} AS block)")
-    group, inside = [f"_key.{name}" for name in by], ["_key"]
+    """`running_totals` for groups that run by a known `block`, and by `order` inside each block.
 
-    summaries, carried, added = {}, {}, {}
+    Each block is opened by an extra row that carries the weight of all blocks before it, so the
+    rows are shuffled once and nothing is joined.
+    """
+    blocks = with_columns(rows, _block=block)
+    inside, opener_first = ["_block", *by], f"_opens DESC, {order}"
+    so_far = over(inside, opener_first, SO_FAR)
+
+    summaries, carried, added = {}, {"_opens": "true"}, {}
     for name in weights:
         summaries[name] = f"sum({name})"
-        carried[f"_{name}_before"] = _sum_before(name, group, "_key.block")
-        added[f"{name}_running"] = f"_{name}_before + sum({name}) {over(inside, order, SO_FAR)}"
+        carried[name] = _sum_before(name, by, "_block")
+        carried[f"{name}_total"] = f"sum({name}) {over(by)}"
+        added[f"{name}_running"] = f"sum({name}) {so_far}"
+        added[f"{name}_total"] = f"first({name}_total) {so_far}"
     if peek:
         summaries["head"] = f"min_by({peek}, struct({order}))"
-        carried["_next_head"] = f"lead(head) {over(group, '_key.block')}"
-        added["next"] = f"coalesce(lead({peek}) {over(inside, order)}, _next_head)"
-    totals = {f"{name}_total": f"sum({name}) {over(group)}" for name in weights}
-    offsets = keyed.groupBy("_key").agg(*named(**summaries))
-    offsets = offsets.selectExpr("_key", *aliased(**carried, **totals))
-    return with_columns(keyed.join(offsets, "_key"), **added).drop("_key", *carried)
+        carried["next"] = f"lead(head) {over(by, '_block')}"
+        added["next"] = f"coalesce(lead({peek}) {over(inside, opener_first)}, first(next) {so_far})"
+
+    openers = blocks.groupBy(*inside).agg(*named(**summaries)).selectExpr(*inside, *aliased(**carried))
+    opened = blocks.unionByName(openers, allowMissingColumns=True)
+    return with_columns(opened, **added).where("_opens IS NULL").drop("_block", "_opens")
 
 
 def ranked(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -129,5 +135,17 @@ def first_rows(rows: DataFrame, by: Sequence[str], number: str, count: int) -> D
     )
 
 
+def _in_even_ranges(rows: DataFrame, size: int) -> DataFrame:
+    """Add `_range`, which rises with `_place`. Any bounds give the same totals; a sample makes
+    the ranges about equally full, however the places crowd together.
+    """
+    ranges = min(size // BLOCK_ROWS + 2, MOST_BLOCKS)
+    share = min(ranges * _SAMPLES_PER_BLOCK / size, 1.0)
+    sample = rows.select("_place").sample(share, seed=0).toArrow()["_place"].to_numpy()
+    bounds = np.sort(sample)[:: len(sample) // ranges + 1]
+    splits = np.unique([-np.inf, 0.0, *bounds, np.inf]).tolist()
+    return Bucketizer(splits=splits, inputCol="_place", outputCol="_range").transform(rows)
+
+
 def _sum_before(weight: str, by: Sequence[str], order: str) -> str:
     return f"coalesce(sum({weight}) {over(by, order, EARLIER)}, 0)"

@@ -7,10 +7,19 @@ from pyspark.sql import DataFrame
 from loanloom.features.preprocessing import Preprocessor
 from loanloom.functions.expressions import literals, mapped, named, with_columns
 from loanloom.functions.numeric import clip, present, without_nan
+from loanloom.operators.bands import band_shares, decile_bands, divergence
 from loanloom.operators.correlation import correlations
 from loanloom.operators.distributions import against_fences, box_plot, histogram
 from loanloom.operators.running import ranked_labels
-from loanloom.schema import FEATURES, GRADES, LABEL, LOAN_COLUMNS, LOAN_KEY, STATUS_LABELS
+from loanloom.schema import (
+    FEATURES,
+    GRADES,
+    LABEL,
+    LOAN_COLUMNS,
+    LOAN_KEY,
+    NUMERIC_FIELDS,
+    STATUS_LABELS,
+)
 from loanloom.workspace import settled
 
 # Incomes are charted within this range, so that a few huge ones don't flatten the picture.
@@ -95,3 +104,18 @@ def feature_correlation(features: DataFrame, preprocessor: Preprocessor) -> Data
     """The correlation of every two of the features that `preprocessor` made and the label."""
     centres = {name: preprocessor.medians.get(name, 0.0) for name in (*FEATURES, LABEL)}
     return correlations(features, centres)
+
+
+def information_values(loans: DataFrame, fields: Sequence[str] = NUMERIC_FIELDS) -> DataFrame:
+    """Per field, how differently paid and defaulted loans spread over its tenths and its gaps.
+
+    Unlike a correlation, this sees bends and is not swayed by outliers. By the usual reading, below
+    0.02 a field is useless on its own, and above 0.3 it is strong. Null without both outcomes.
+    """
+    paid, defaulted = (f"first(shares) FILTER (WHERE {LABEL} = {label})" for label in (0, 1))
+    return (
+        band_shares(loans, decile_bands(loans, fields), [LABEL])
+        .groupBy("column_name")
+        .agg(*named(paid=paid, defaulted=defaulted))
+        .selectExpr("column_name", f"{divergence('paid', 'defaulted')} AS information_value")
+    )

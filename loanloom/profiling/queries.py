@@ -51,6 +51,11 @@ def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return book.feature_correlation(preprocessor.transform(loans), preprocessor)
 
 
+def field_information_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each numeric field, on its own, tells defaulted loans from paid ones."""
+    return book.information_values(read_table(spark, data_dir, "loans"))
+
+
 def default_rate_by_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default rate and share of open loans by quarter of issue and grade, from raw exports."""
     return exports.default_rate_by_vintage(read_table(spark, data_dir, "loan_exports"))

@@ -153,3 +153,23 @@ FROM shares now JOIN shares book ON book.column_name = now.column_name AND book.
 WHERE now.submit_month IS NOT NULL AND book.submit_month IS NULL
 GROUP BY now.column_name, now.submit_month, now.n
 """
+
+FIELD_INFORMATION_VALUE = f"""
+WITH cells AS (
+    SELECT loan_status, column_name, value
+    FROM {BOOK} UNPIVOT INCLUDE NULLS (value FOR column_name IN ({", ".join(NUMBERS)}))),
+cuts AS (
+    SELECT column_name, list_transform(range(1, 10), lambda k: sorted[(k * n + 9) // 10]) AS cuts
+    FROM (SELECT column_name, list_sort(list(value)) AS sorted, count(value) AS n
+        FROM cells GROUP BY column_name)),
+bands AS (
+    SELECT column_name,
+        greatest(count(*) FILTER (loan_status = 0)
+            / (SELECT count(*) FROM loans WHERE loan_status = 0), 0.0001) AS paid,
+        greatest(count(*) FILTER (loan_status = 1)
+            / (SELECT count(*) FROM loans WHERE loan_status = 1), 0.0001) AS defaulted
+    FROM cells JOIN cuts USING (column_name)
+    GROUP BY column_name, value IS NULL, len(list_filter(cuts, lambda cut: cut < value)))
+SELECT column_name, sum((paid - defaulted) * ln(paid / defaulted)) AS information_value
+FROM bands GROUP BY column_name
+"""

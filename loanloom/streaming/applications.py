@@ -9,14 +9,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from loanloom.decisions.pricing import Policy, price
 from loanloom.functions.expressions import literal, named
 from loanloom.functions.numeric import total, without_nan
-from loanloom.models.scorecard import CONSUMER_BOOK_INTERCEPT, Scorecard
+from loanloom.models.scorecard import APPROVAL_THRESHOLD, CONSUMER_BOOK_INTERCEPT, Scorecard
 from loanloom.schema import LOAN_FIELDS
 from loanloom.sinks import folders
 from loanloom.sinks.outputs import OutputFolder
 from loanloom.sources.tables import distinct_applications
 from loanloom.streaming.jobs import ReportJob, StreamJob
 
-APPROVAL_THRESHOLD = 0.23
 WINDOW_DAYS = 7
 
 _SUBMIT_DAY = "date(submitted_at) AS submit_day"

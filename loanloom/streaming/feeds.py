@@ -11,6 +11,8 @@ from loanloom.workspace import new_folder
 FILES_PER_BATCH = 1000
 REPLAY_BATCHES = 3
 
+_LEAST_FILE_ROWS = 12_000
+
 
 def arrivals(
     spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH
@@ -23,15 +25,19 @@ def arrivals(
     return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").parquet(folder)
 
 
-def replay(spark: SparkSession, data_dir: str, table: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+def replay(
+    spark: SparkSession, data_dir: str, table: str, batches: int = REPLAY_BATCHES
+) -> DataFrame:
     """A stored table as a stream of about `batches` batches, to backfill or rehearse a job.
 
-    A table of many files is read where it lies. One of too few is first cut into more.
+    A table of many files is read where it lies. One of too few is first cut into more: enough for
+    every batch to keep all cores busy, as far as its size warrants.
     """
     folder, stored = table_path(data_dir, table), read_table(spark, data_dir, table)
     if len(stored.inputFiles()) < batches:
-        folder = new_folder(spark, "landing")
-        rows_per_file = math.ceil(stored.count() / batches)
-        stored.select(*TABLES[table]).write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+        folder, batch_rows = new_folder(spark, "landing"), stored.count() // batches + 1
+        parts = min(batch_rows // _LEAST_FILE_ROWS + 1, spark.sparkContext.defaultParallelism)
+        writer = stored.select(*TABLES[table]).write
+        writer.option("maxRecordsPerFile", batch_rows // parts + 1).parquet(folder)
         stored = spark.read.schema(table_schema(table)).parquet(folder)
     return arrivals(spark, folder, table, math.ceil(len(stored.inputFiles()) / batches))

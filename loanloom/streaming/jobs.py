@@ -5,14 +5,15 @@ running totals are kept for good, in RocksDB on the executors and backed by the
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from loanloom.sinks.outputs import OutputFolder
 from loanloom.sinks.versioned import VersionedTable
+from loanloom.workspace import SHORT_METHODS, default_settings
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -29,6 +30,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, output: OutputFolder):
         self.spark = spark
         self.output = output
+        self._schemas: dict[str, StructType] = {}
 
     @abstractmethod
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
@@ -42,7 +44,7 @@ class StreamJob(ABC):
         """Look for new files `every` interval, like "1 minute"; else stop once all are read."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer(feed).option("checkpointLocation", self.output.location("checkpoint"))
-        with _state_on_disk(self.spark):
+        with default_settings(self.spark, _STATE_SETTINGS | SHORT_METHODS):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, feed: DataFrame) -> DataFrame:
@@ -52,10 +54,12 @@ class StreamJob(ABC):
 
     def _append(self, rows: DataFrame, table: str) -> DataStreamWriter:
         """Append `rows` to a Parquet table, whose commit log makes each batch count once."""
+        self._schemas[table] = rows.schema
         return rows.writeStream.format("parquet").option("path", self.output.location(table))
 
     def _stored(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.output.location(table))
+        """The rows appended so far. Until there are any, no file tells their schema."""
+        return self.spark.read.load(self.output.location(table), "parquet", self._schemas.get(table))
 
 
 class ReportJob(StreamJob):
@@ -99,16 +103,3 @@ def each_batch_once(
             write(batch, number)
 
     return rows.writeStream.foreachBatch(handle)
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Choose RocksDB for a stream started inside, unless the session has settings of its own."""
-    added = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in added:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in added:
-            spark.conf.unset(name)
