@@ -1,0 +1,8 @@
+"""The script to hand to `spark-submit`, which can't run a package by its name."""
+
+import sys
+
+from loanloom.cli import main
+
+if __name__ == "__main__":
+    sys.exit(main())
