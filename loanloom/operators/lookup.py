@@ -6,11 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanloom.functions.expressions import with_columns
 from loanloom.workspace import held_if_small, staged
 
-SALTS = 64
-
-_SALT = "_salt"
+# The most frequent keys are each dealt out over many tasks. No other key can then hold more than
+# a thousandth of the rows.
+HOT_KEYS = 1000
+SALTS = 512
 
 
 @dataclass(frozen=True)
@@ -25,21 +27,29 @@ class Lookup:
     def of(cls, table: DataFrame, keys: Sequence[str]) -> "Lookup":
         """Compute and measure `table`, for any number of joins."""
         held = held_if_small(table)
-        return cls(staged(table), keys, small=False) if held is None else cls(held, keys, small=True)
+        return cls(staged(table) if held is None else held, keys, small=held is not None)
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Add the table's other columns to `rows`.
 
-        A small table is broadcast. A large one is repeated once per salt, and each partition of
-        `rows` joins one of the copies, so that the rows of a hot key are dealt out over many tasks.
+        A small table is broadcast. Of a large one, the facts about hot keys are repeated once per
+        salt, and each partition of `rows` joins another of the copies.
         """
-        table, keys = self.table, self.keys
-        if not self.small:
-            rows = rows.selectExpr("*", f"spark_partition_id() % {SALTS} AS {_SALT}")
-            table = table.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS {_SALT}")
-            keys = [*keys, _SALT]
-        theirs = {key: f"_looked_up_{key}" for key in keys}
-        table = table.withColumnsRenamed(theirs)
-        same_key = F.expr(" AND ".join(f"{key} <=> {their}" for key, their in theirs.items()))
-        joined = rows.join(F.broadcast(table) if self.small else table, same_key, how)
-        return joined.drop(_SALT, *theirs.values())
+        if self.small:
+            return _joined(rows, F.broadcast(self.table), self.keys, how)
+        frequent = rows.groupBy(*self.keys).count().orderBy(F.desc("count")).limit(HOT_KEYS)
+        hot = staged(frequent.selectExpr(*self.keys, f"least(count, {SALTS}) AS _salts"))
+
+        def salted(side: DataFrame, salt: str) -> DataFrame:
+            marked = _joined(side, F.broadcast(hot), self.keys, "left").fillna({"_salts": 1})
+            return with_columns(marked, _salt=salt).drop("_salts")
+
+        dealt_out = salted(rows, "spark_partition_id() % _salts")
+        copies = salted(self.table, "explode(sequence(0, _salts - 1))")
+        return _joined(dealt_out, copies, [*self.keys, "_salt"], how).drop("_salt")
+
+
+def _joined(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    theirs = {key: f"_looked_up_{key}" for key in keys}
+    same_key = F.expr(" AND ".join(f"{key} <=> {their}" for key, their in theirs.items()))
+    return rows.join(table.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())

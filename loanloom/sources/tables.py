@@ -14,5 +14,5 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def distinct_applications(applications: DataFrame) -> DataFrame:
-    """Each application once; the feed sends some again, unchanged. Works on streams too."""
+    """Each application once; the feed sends some again, unchanged."""
     return applications.dropDuplicates(["application_id"])

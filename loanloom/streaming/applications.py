@@ -13,7 +13,7 @@ from loanloom.models.scorecard import APPROVAL_THRESHOLD, CONSUMER_BOOK_INTERCEP
 from loanloom.schema import LOAN_FIELDS
 from loanloom.sinks import folders
 from loanloom.sinks.outputs import OutputFolder
-from loanloom.sources.tables import distinct_applications
+from loanloom.streaming.feeds import first_arrivals
 from loanloom.streaming.jobs import ReportJob, StreamJob
 
 WINDOW_DAYS = 7
@@ -60,7 +60,7 @@ class ApplicationDecisions(StreamJob):
             "el",
             "revenue_est",
         )
-        return self._append(distinct_applications(decisions), "decisions")
+        return self._append(first_arrivals(decisions, "application_id"), "decisions")
 
     def result(self) -> DataFrame:
         return self._stored("decisions")
@@ -89,7 +89,7 @@ class TierExposure(ReportJob):
         priced = price(self._scorecard.score(feed.where("submitted_at IS NOT NULL")), self._policy)
         days = priced.selectExpr("application_id", _SUBMIT_DAY, "risk_tier", *summed)
         return (
-            distinct_applications(days)
+            first_arrivals(days, "application_id")
             .groupBy("submit_day", "risk_tier")
             .agg(*named(applications="count(*)", **{name: total(name) for name in summed}))
         )
@@ -115,7 +115,7 @@ class MissingMonitor(ReportJob):
         )
         counts = {name: f"count_if({name})" for name in LOAN_FIELDS}
         return (
-            distinct_applications(gaps)
+            first_arrivals(gaps, "application_id")
             .groupBy("submit_day")
             .agg(*named(application_count="count(*)", **counts))
         )

@@ -1,7 +1,10 @@
 """Folders of arriving Parquet files, read as streams."""
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.schema import TABLES, table_schema
@@ -25,6 +28,21 @@ def arrivals(
     return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").parquet(folder)
 
 
+def first_arrivals(feed: DataFrame, key: str) -> DataFrame:
+    """Each row once, however often and late it is sent again under the same `key`.
+
+    A stream drops duplicates only after its shuffle, so a flood of copies of one row would all meet
+    in one task. They are therefore thinned out first, where they are read.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch[key].to_numpy(zero_copy_only=False)
+            yield batch.take(np.unique(keys, return_index=True)[1])
+
+    return feed.mapInArrow(thin_out, feed.schema).dropDuplicates([key])
+
+
 def replay(
     spark: SparkSession, data_dir: str, table: str, batches: int = REPLAY_BATCHES
 ) -> DataFrame:

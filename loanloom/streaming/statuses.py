@@ -9,6 +9,7 @@ from loanloom.ingest import servicing
 from loanloom.schema import LABEL
 from loanloom.sinks.outputs import OutputFolder
 from loanloom.sinks.versioned import KeyedTable, VersionedTable
+from loanloom.streaming.feeds import first_arrivals
 from loanloom.streaming.jobs import StreamJob, each_batch_once
 
 _COUNTS = ("loan_count", "finished_count", "default_count")
@@ -22,8 +23,8 @@ class LatestStatus(StreamJob):
         self._table = KeyedTable(spark, output.location("latest_status"), _fold_updates)
 
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
-        unseen = feed.where(servicing.IS_USABLE_UPDATE).dropDuplicates(["update_id"])
-        updates = unseen.selectExpr(
+        usable = feed.where(servicing.IS_USABLE_UPDATE).drop("received_at")
+        updates = first_arrivals(usable, "update_id").selectExpr(
             "loan_id",
             f"{servicing.UPDATE} AS update",
             f"if({cells.outcome(LABEL)} = 1, status_at, NULL) AS first_default_at",
