@@ -100,7 +100,8 @@ class Commands:
     def refresh(self) -> None:
         """Bring the outcomes of exported loans up to date from the servicing feed."""
         stored = LoanStatuses(self.spark, self.output)
-        self.output.table("outcomes", stored.refresh(self._table("exports"), self._table("updates")))
+        outcomes = stored.refresh(self._table("exports"), self._table("updates"))
+        self.output.table("outcomes", outcomes)
 
     def train(self) -> None:
         """Train the forest on a whole book, and save it with its preprocessing."""

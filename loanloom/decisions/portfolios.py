@@ -37,7 +37,7 @@ def loss_by_loan_type(
     by: Sequence[str] = MODEL,
     flat_rate: float = Policy.recovery_rate,
 ) -> DataFrame:
-    """Per purpose, expected loss at the rate in force when each loan was issued, and at `flat_rate`.
+    """Per purpose, expected loss at the rate in force at each loan's issue, and at `flat_rate`.
 
     Loans are summed by day of issue first, so the join to the rates' periods is between two small
     tables, however large a share of the book one purpose has.

@@ -25,7 +25,8 @@ def attach_loans(scores: DataFrame, loans: DataFrame, how: str = "inner") -> Dat
 
     A loan has one score per model, so the join has no hot key. `scores` may be a stream.
     """
-    return without_nan(scores.join(loans.withColumnRenamed(LABEL, "actual_default"), "loan_id", how))
+    facts = loans.withColumnRenamed(LABEL, "actual_default")
+    return without_nan(scores.join(facts, "loan_id", how))
 
 
 def price(scored: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -34,7 +35,9 @@ def price(scored: DataFrame, policy: Policy = Policy()) -> DataFrame:
     return price_each(scored, *(literal(float(setting)) for setting in settings))
 
 
-def price_each(scored: DataFrame, low_limit: str, medium_limit: str, recovery_rate: str) -> DataFrame:
+def price_each(
+    scored: DataFrame, low_limit: str, medium_limit: str, recovery_rate: str
+) -> DataFrame:
     """`price` with settings that are expressions, and so may differ from loan to loan.
 
     Loss and revenue are each null if a number that they need is missing. The months come from

@@ -8,7 +8,8 @@ from loanloom.features.sql import BOOK, FEATURES, features, present
 SCORES = f"(SELECT * REPLACE ({present('default_prob')} AS default_prob) FROM loan_scores)"
 SCORED = f"(SELECT * FROM {SCORES} JOIN {BOOK} USING (loan_id))"
 
-TIER = "CASE WHEN default_prob < 0.15 THEN 'Low' WHEN default_prob < 0.35 THEN 'Medium' ELSE 'High' END"
+TIER = """CASE WHEN default_prob < 0.15 THEN 'Low' WHEN default_prob < 0.35 THEN 'Medium'
+    ELSE 'High' END"""
 _TIER_ORDER = "list_position(['Low', 'Medium', 'High'], risk_tier)"
 _MONTHS = "(CASE WHEN term = '60 months' THEN 60 ELSE 36 END)::DOUBLE"
 
@@ -27,8 +28,9 @@ def rounded(value: str, digits: int) -> str:
 
 
 def _at_every_threshold(rows: str) -> str:
-    cut = "CASE WHEN step = 49 THEN 0.6 ELSE 0.05::DOUBLE + step * ((0.6::DOUBLE - 0.05::DOUBLE) / 49) END"
-    return f"""(SELECT *, {rounded(cut, 4)} AS threshold, coalesce(default_prob < {cut}, false) AS approved
+    cut = "if(step = 49, 0.6, 0.05::DOUBLE + step * ((0.6::DOUBLE - 0.05::DOUBLE) / 49))"
+    return f"""(SELECT *, {rounded(cut, 4)} AS threshold,
+        coalesce(default_prob < {cut}, false) AS approved
     FROM (SELECT *, unnest(range(50))::INT AS step FROM {rows}))"""
 
 
@@ -117,26 +119,32 @@ EXACT_OPTIMAL_CUTOFF = f"""
 WITH candidates AS (
     SELECT DISTINCT model_name, default_prob AS cutoff, count(*) OVER approved AS n_approved,
         sum(loan_status) OVER approved AS n_defaults,
-        sum((coalesce(revenue_est, 0) - coalesce(el, 0))::DECIMAL(38, 12)) OVER approved AS net_profit
+        sum((coalesce(revenue_est, 0) - coalesce(el, 0))::DECIMAL(38, 12)) OVER approved
+            AS net_profit
     FROM {PRICED} WHERE default_prob IS NOT NULL
     WINDOW approved AS (PARTITION BY model_name ORDER BY default_prob)
     UNION ALL SELECT DISTINCT model_name, NULL, 0, 0, 0 FROM {PRICED})
 SELECT model_name, cutoff, n_approved, n_approved / scored_count AS approval_rate,
     n_defaults::BIGINT AS n_defaults, net_profit::DOUBLE AS net_profit
-FROM candidates JOIN (SELECT model_name, count(*) AS scored_count FROM {PRICED} GROUP BY 1) USING (model_name)
-QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY candidates.net_profit DESC, n_approved) = 1
+FROM candidates JOIN (SELECT model_name, count(*) AS scored_count FROM {PRICED} GROUP BY 1)
+    USING (model_name)
+QUALIFY row_number() OVER (
+    PARTITION BY model_name ORDER BY candidates.net_profit DESC, n_approved) = 1
 """
 
 THRESHOLD_BACKTEST = f"""
-WITH dated AS (SELECT *, year(issue_date)::INT AS issued FROM {PRICED} WHERE issue_date IS NOT NULL),
+WITH dated AS (SELECT *, year(issue_date)::INT AS issued FROM {PRICED}
+    WHERE issue_date IS NOT NULL),
 history AS (
-    SELECT * FROM dated JOIN (SELECT DISTINCT model_name, issued AS test_year FROM dated) USING (model_name)
+    SELECT * FROM dated JOIN (SELECT DISTINCT model_name, issued AS test_year FROM dated)
+        USING (model_name)
     WHERE issued < test_year),
 chosen AS (
     SELECT model_name, test_year AS issued, step
     FROM {marked_sweep("history", "model_name, test_year")} WHERE is_optimal)
 SELECT model_name, issued AS test_year, threshold, count(*) AS scored_count,
-    count(*) FILTER (approved) AS n_approved, count(*) FILTER (approved AND loan_status = 1) AS n_defaults,
+    count(*) FILTER (approved) AS n_approved,
+    count(*) FILTER (approved AND loan_status = 1) AS n_defaults,
     {_approved_sum("revenue_est")} - {_approved_sum("el")} AS expected_profit,
     {_approved_sum("loan_amnt * (int_rate / 100) * (term_num / 12) * (1 - loan_status)")}
         - {_approved_sum("loan_status * lgd * loan_amnt")} AS realised_profit
@@ -162,7 +170,8 @@ FROM {_OWN_POLICY} GROUP BY model_name, portfolio_id, risk_tier
 EXPECTED_LOSS_BY_LOAN_TYPE = f"""
 WITH rated AS (
     SELECT s.*, {present("r.recovery_rate")} AS rate
-    FROM {PRICED} s LEFT JOIN recovery_rates r ON r.purpose = s.purpose AND r.valid_from <= s.issue_date
+    FROM {PRICED} s LEFT JOIN recovery_rates r
+        ON r.purpose = s.purpose AND r.valid_from <= s.issue_date
     QUALIFY row_number() OVER (PARTITION BY loan_id, model_name ORDER BY valid_from DESC) = 1)
 SELECT model_name, purpose, count(*) AS scored_count, count(*) - count(rate) AS flat_rate_count,
     coalesce(sum(default_prob * (1 - coalesce(rate, 0.4)) * loan_amnt), 0) AS total_el,
@@ -172,7 +181,8 @@ FROM rated GROUP BY model_name, purpose
 
 TOP_EXPECTED_LOSSES = f"""
 SELECT model_name, portfolio_id,
-    (row_number() OVER (PARTITION BY model_name, portfolio_id ORDER BY el DESC, loan_id))::INT AS position,
+    (row_number() OVER (PARTITION BY model_name, portfolio_id ORDER BY el DESC, loan_id))::INT
+        AS position,
     loan_id, default_prob, loan_amnt, el,
     el / nullif(sum(el) OVER (PARTITION BY model_name, portfolio_id), 0) AS el_share
 FROM {PRICED} WHERE el IS NOT NULL QUALIFY position <= 10
@@ -184,7 +194,8 @@ SELECT loan_id, {", ".join(
     for name in FEATURES
 )},
     own.loan_status AS actual_default, default_prob, risk_tier, lgd, el,
-    own.loan_amnt * (own.int_rate / 100) * (filled.term_num / 12) * (1 - default_prob) AS revenue_est
+    own.loan_amnt * (own.int_rate / 100) * (filled.term_num / 12) * (1 - default_prob)
+        AS revenue_est
 FROM {PRICED} own JOIN {features(BOOK)} filled USING (loan_id)
 WHERE model_name = 'champion' ORDER BY loan_id LIMIT 500
 """

@@ -110,7 +110,8 @@ def mark_optimal(
     swept: DataFrame, by: Sequence[str] = MODEL, profit: str = "net_profit"
 ) -> DataFrame:
     """Add `is_optimal`: true at each group's highest `profit`, on a tie at the lowest threshold."""
-    return swept.selectExpr("*", f"row_number() {over(by, f'{profit} DESC, step')} = 1 AS is_optimal")
+    best_first = over(by, f"{profit} DESC, step")
+    return swept.selectExpr("*", f"row_number() {best_first} = 1 AS is_optimal")
 
 
 def optimal(swept: DataFrame, by: Sequence[str] = MODEL, profit: str = "net_profit") -> DataFrame:
@@ -128,7 +129,8 @@ def recovery_sensitivity(
 
     Loss is proportional to the share not recovered, so one sweep at total loss serves them all.
     """
-    at_total_loss = sweep(with_columns(priced, el=risk.expected_loss("default_prob", "1")), by, grid)
+    unrecovered = with_columns(priced, el=risk.expected_loss("default_prob", "1"))
+    at_total_loss = sweep(unrecovered, by, grid)
     loss = "total_el * (1 - recovery_pct / 100)"
     scenarios = with_columns(
         with_columns(at_total_loss, recovery_pct=f"explode(array({literals(percents)}))"),
@@ -170,7 +172,7 @@ def backtest(
 def exact_cutoff(priced: DataFrame, by: Sequence[str] = MODEL) -> DataFrame:
     """Each group's most profitable `cutoff` among all its scores, approving those at or below it.
 
-    On a tie it approves the fewest loans. If no cut-off earns anything, it is null and approves none.
+    On a tie it approves the fewest loans. If none earns anything, it is null and approves nobody.
     """
     by_score = priced.groupBy(*by, "default_prob").agg(
         *named(
@@ -184,13 +186,13 @@ def exact_cutoff(priced: DataFrame, by: Sequence[str] = MODEL) -> DataFrame:
     # Only a score that itself earns something can beat the one before it. Saying so keeps float
     # error at the edges of blocks from breaking ties.
     is_candidate = "default_prob IS NOT NULL AND profit > 0 AND profit_running > 0"
-    best = "min(struct(-profit_running AS shortfall, default_prob, scores_running, defaults_running))"
+    best = "min(struct(-profit_running AS loss, default_prob, scores_running, defaults_running))"
     figures = aliased(
         cutoff="best.default_prob",
         n_approved="coalesce(best.scores_running, 0)",
         approval_rate="coalesce(best.scores_running, 0) / scored_count",
         n_defaults="coalesce(best.defaults_running, 0)",
-        net_profit="coalesce(-best.shortfall, 0)",
+        net_profit="coalesce(-best.loss, 0)",
     )
     return (
         curve.groupBy(*by)

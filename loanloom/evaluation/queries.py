@@ -20,7 +20,7 @@ def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def auc_by_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where a model ranks badly or is biased: AUC and predicted against actual rate, by portfolio."""
+    """Where a model ranks badly or is biased: each portfolio's AUC, predicted and actual rate."""
     by = [*MODEL, "portfolio_id"]
     return ranking.ranking_metrics(scored_book(spark, data_dir), by).selectExpr(
         *by,

@@ -25,20 +25,23 @@ AUC_BY_PORTFOLIO = f"SELECT * EXCLUDE (paid_count) FROM {_ranked('model_name, po
 AVERAGE_PRECISION = f"""
 SELECT model_name, count(*) AS scored_count, avg(loan_status) AS base_rate,
     avg(hit_rate) FILTER (loan_status = 1) AS avg_precision
-FROM (SELECT *, avg(loan_status) OVER (PARTITION BY model_name ORDER BY default_prob DESC) AS hit_rate
+FROM (SELECT *, avg(loan_status) OVER (PARTITION BY model_name ORDER BY default_prob DESC)
+    AS hit_rate
     FROM {PRESENT})
 GROUP BY model_name
 """
 
 ROC_CURVE_POINTS = f"""
 WITH steps AS (
-    SELECT model_name, default_prob AS threshold, sum(loan_status) AS bad, sum(1 - loan_status) AS good
+    SELECT model_name, default_prob AS threshold, sum(loan_status) AS bad,
+        sum(1 - loan_status) AS good
     FROM {PRESENT} GROUP BY model_name, default_prob),
 points AS (
     SELECT model_name, threshold, sum(good) OVER down / sum(good) OVER whole AS fpr,
         sum(bad) OVER down / sum(bad) OVER whole AS tpr
     FROM steps
-    WINDOW whole AS (PARTITION BY model_name), down AS (PARTITION BY model_name ORDER BY threshold DESC)
+    WINDOW whole AS (PARTITION BY model_name),
+        down AS (PARTITION BY model_name ORDER BY threshold DESC)
     QUALIFY sum(good) OVER whole > 0 AND sum(bad) OVER whole > 0 AND (row_number() OVER down = 1
         OR lead(bad, 1, -1) OVER down <> bad OR lead(good, 1, -1) OVER down <> good))
 SELECT model_name, row_number() OVER (PARTITION BY model_name ORDER BY threshold DESC) AS point_no,
@@ -48,7 +51,8 @@ UNION ALL SELECT DISTINCT model_name, 0, NULL, 0, 0 FROM points
 
 SCORE_CALIBRATION_DECILES = f"""
 WITH banded AS (
-    SELECT *, (10 * (row_number() OVER (PARTITION BY model_name ORDER BY default_prob DESC, loan_id) - 1)
+    SELECT *, (10 * (row_number() OVER (PARTITION BY model_name
+        ORDER BY default_prob DESC, loan_id) - 1)
         // count(*) OVER (PARTITION BY model_name) + 1)::INT AS decile
     FROM {PRESENT})
 SELECT model_name, decile, count(*) AS loan_count, min(default_prob) AS min_prob,
@@ -60,9 +64,11 @@ FROM banded GROUP BY model_name, decile
 """
 
 CLASSIFICATION_REPORT = f"""
-WITH predicted AS (SELECT model_name, loan_status, (default_prob > 0.5)::INT AS guess FROM {PRESENT}),
+WITH predicted AS (SELECT model_name, loan_status, (default_prob > 0.5)::INT AS guess
+    FROM {PRESENT}),
 classes AS (
-    SELECT model_name, class, coalesce(avg((loan_status = class)::INT) FILTER (guess = class), 0) AS p,
+    SELECT model_name, class, coalesce(avg((loan_status = class)::INT) FILTER (guess = class), 0)
+        AS p,
         coalesce(avg((guess = class)::INT) FILTER (loan_status = class), 0) AS r,
         coalesce(2 * p * r / nullif(p + r, 0), 0) AS f, count(*) FILTER (loan_status = class) AS n
     FROM (SELECT *, unnest([0, 1]) AS class FROM predicted) GROUP BY model_name, class)
@@ -79,14 +85,17 @@ FROM predicted GROUP BY 1
 """
 
 SCORE_HISTOGRAM = "FROM " + histogram(
-    f"(SELECT model_name, {STATUS_LABEL}, default_prob AS x FROM {SCORED})", "model_name, status_label"
+    f"(SELECT model_name, {STATUS_LABEL}, default_prob AS x FROM {SCORED})",
+    "model_name, status_label",
 )
 
 TIER_MIGRATION = f"""
-SELECT a.model_name AS model_a, b.model_name AS model_b, a.risk_tier AS tier_a, b.risk_tier AS tier_b,
+SELECT a.model_name AS model_a, b.model_name AS model_b, a.risk_tier AS tier_a,
+    b.risk_tier AS tier_b,
     count(*) AS loan_count, avg(a.loan_status) AS actual_default_rate,
     coalesce(sum(a.loan_amnt), 0) AS total_amount,
-    count(*) / sum(count(*)) OVER (PARTITION BY a.model_name, b.model_name, a.risk_tier) AS share_of_tier_a
+    count(*) / sum(count(*)) OVER (PARTITION BY a.model_name, b.model_name, a.risk_tier)
+        AS share_of_tier_a
 FROM {PRICED} a JOIN {PRICED} b ON a.loan_id = b.loan_id AND a.model_name < b.model_name
 GROUP BY a.model_name, b.model_name, a.risk_tier, b.risk_tier
 """

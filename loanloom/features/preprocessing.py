@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.features.categories import CODED_FEATURES, code_lookup, code_table, encode
-from loanloom.functions.expressions import aliased, literal, mapped, with_columns
+from loanloom.functions.expressions import aliased, literal, literals, mapped, named, with_columns
 from loanloom.functions.numeric import present
 from loanloom.functions.risk import TERM_MONTHS
 from loanloom.operators.lookup import Lookup
@@ -111,18 +111,23 @@ def fill_statistics(loans: DataFrame, preprocessor: Preprocessor) -> DataFrame:
     """Per feature: how many values were filled and with what, and what the finished one is like."""
     with_gaps = preprocessor.with_gaps(loans)
     medians = preprocessor.medians | column_medians(with_gaps, list(CODED_FEATURES.values()))
-
-    def figures(name: str) -> str:
-        fill = literal(medians[name])
-        filled = f"coalesce({name}, {fill})"
-        return f"""struct(
-            '{name}' AS feature, count(*) - count({name}) AS filled_count, {fill} AS fill_value,
-            avg({filled}) AS mean_value, stddev_pop({filled}) AS std_value,
-            min({filled}) AS min_value, max({filled}) AS max_value,
-            count_if(isnan({filled})) AS residual_missing)"""
-
-    summary = with_gaps.selectExpr(f"array({', '.join(map(figures, FEATURES))}) AS figures")
-    return summary.selectExpr("inline(figures)")
+    fill = f"array({literals(medians[name] for name in FEATURES)})[place]"
+    figures = named(
+        filled_count="count_if(value IS NULL)",
+        fill_value=fill,
+        mean_value="avg(filled)",
+        std_value="stddev_pop(filled)",
+        min_value="min(filled)",
+        max_value="max(filled)",
+        residual_missing=f"count_if({present('filled')} IS NULL)",
+    )
+    summary = (
+        with_gaps.selectExpr(f"posexplode(array({', '.join(FEATURES)})) AS (place, value)")
+        .selectExpr("*", f"coalesce(value, {fill}) AS filled")
+        .groupBy("place")
+        .agg(*figures)
+    )
+    return summary.selectExpr(f"array({literals(FEATURES)})[place] AS feature", "* EXCEPT (place)")
 
 
 def _feature_medians(loans: DataFrame) -> dict[str, float]:

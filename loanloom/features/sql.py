@@ -35,7 +35,8 @@ def with_gaps(rows: str, book: str = BOOK) -> str:
     """SQL for `rows` with their features before the last fill, by the figures of `book`."""
     return rf"""(SELECT r.*,
         CASE term WHEN '36 months' THEN 36 WHEN '60 months' THEN 60 END::DOUBLE AS term_num,
-        list_position(['A', 'B', 'C', 'D', 'E', 'F', 'G'], coalesce(grade, ''))::DOUBLE AS grade_num,
+        list_position(['A', 'B', 'C', 'D', 'E', 'F', 'G'], coalesce(grade, ''))::DOUBLE
+            AS grade_num,
         CASE WHEN emp_length = '< 1 year' THEN 0 WHEN emp_length = '10+ years' THEN 10
             WHEN regexp_full_match(emp_length, '1 year|[2-9] years') THEN emp_length[1]::INT
             ELSE -1 END::DOUBLE AS emp_length_num,
@@ -45,13 +46,16 @@ def with_gaps(rows: str, book: str = BOOK) -> str:
             AS inc_to_loan,
         loan_amnt * (int_rate / 100) / 12 AS monthly_payment_est
     FROM {rows} r
-    LEFT JOIN {_codes(book, "home_ownership")} home ON home.category = coalesce(home_ownership, 'nan')
+    LEFT JOIN {_codes(book, "home_ownership")} home
+        ON home.category = coalesce(home_ownership, 'nan')
     LEFT JOIN {_codes(book, "purpose")} use ON use.category = coalesce(purpose, 'nan'))"""
 
 
 def features(rows: str, book: str = BOOK) -> str:
     """SQL for `rows` with their complete features, by the figures of `book`."""
-    filled = ", ".join(f"coalesce({name}, (SELECT median({name}) FROM fitted)) AS {name}" for name in FEATURES)
+    filled = ", ".join(
+        f"coalesce({name}, (SELECT median({name}) FROM fitted)) AS {name}" for name in FEATURES
+    )
     return f"""(WITH fitted AS MATERIALIZED {with_gaps(book, book)}
     SELECT * REPLACE ({filled}) FROM {with_gaps(rows, book)})"""
 
@@ -60,7 +64,9 @@ CATEGORY_CODES = f"{_codes('loans', 'home_ownership')} UNION ALL {_codes('loans'
 
 FEATURE_TABLE = f"SELECT loan_id, {', '.join(FEATURES)}, loan_status FROM {features(BOOK)}"
 
-FEATURE_STATISTICS = f"WITH gaps AS {with_gaps(BOOK)}, filled AS {features(BOOK)} " + " UNION ALL ".join(
+_BEFORE_AND_AFTER = f"WITH gaps AS {with_gaps(BOOK)}, filled AS {features(BOOK)} "
+
+FEATURE_STATISTICS = _BEFORE_AND_AFTER + " UNION ALL ".join(
     f"""SELECT '{name}' AS feature,
         (SELECT count(*) - count({name}) FROM gaps) AS filled_count,
         (SELECT median({name}) FROM gaps) AS fill_value,

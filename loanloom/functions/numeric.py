@@ -52,7 +52,8 @@ def magnitude_bin(value: str, fineness: int) -> str:
 
 def grid_point(index: str, low: str, high: str, intervals: int) -> str:
     """Point `index` of the even grid that runs from exactly `low` to exactly `high`."""
-    return f"if({index} = {intervals}, {high}, {low} + ({index}) * (({high} - {low}) / {intervals}))"
+    inner_point = f"{low} + ({index}) * (({high} - {low}) / {intervals})"
+    return f"if({index} = {intervals}, {high}, {inner_point})"
 
 
 def grid_points_reached(value: str, low: str, high: str, intervals: int) -> str:

@@ -48,9 +48,10 @@ def status_census(exports: DataFrame) -> DataFrame:
 
 def bad_numbers(exports: DataFrame) -> DataFrame:
     """One row per cell that should be a number, is not marked as missing, and can't be read."""
-    bad_cells = ", ".join(f"if({cells.is_unreadable(name)}, {name}, NULL)" for name in _NUMBER_CELLS)
+    if_bad = ", ".join(f"if({cells.is_unreadable(name)}, {name}, NULL)" for name in _NUMBER_CELLS)
+    # Before a plain explode, Spark would work the array out a second time to see if it is empty.
     return (
-        exports.selectExpr("row_id", "loan_id", LABEL, f"array({bad_cells}) AS bad_cells")
+        exports.selectExpr("row_id", "loan_id", LABEL, f"array({if_bad}) AS bad_cells")
         .selectExpr("*", "posexplode_outer(bad_cells) AS (place, raw_text)")
         .where("raw_text IS NOT NULL")
         .selectExpr(

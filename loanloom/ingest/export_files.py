@@ -48,7 +48,9 @@ def file_layouts(records: DataFrame) -> Lookup:
         ELSE 'ok' END"""
     absent = f"array_except(array({literals(sorted(LOAN_FIELDS))}), names)"
     fico_sources = f"array_intersect(array({literals(_FICO_SOURCES)}), names)"
-    positions = {name: f"int(nullif(array_position(names, '{name}'), 0))" for name in _SOURCE_COLUMNS}
+    positions = {
+        name: f"int(nullif(array_position(names, '{name}'), 0))" for name in _SOURCE_COLUMNS
+    }
     details = {
         "absent_columns": f"array_join({absent}, ',')",
         "fico_source": f"coalesce(get({fico_sources}, 0), 'constant')",

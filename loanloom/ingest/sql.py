@@ -3,6 +3,7 @@
 _MARKERS = """('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND',
     '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null')"""
 _SPACE = r"[\t-\r\x{85}\pZ]"
+_DECIMAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 _FIELDS = (
     "loan_amnt term int_rate grade emp_length home_ownership annual_inc purpose dti delinq_2yrs "
     "fico_range_low open_acc pub_rec revol_util"
@@ -26,7 +27,7 @@ def unmarked(cell: str) -> str:
 def number(cell: str) -> str:
     """SQL for the finite decimal number in a cell."""
     digits = trim(f"replace({cell}, '%', '')" if cell in ("int_rate", "revol_util") else cell)
-    return rf"""(CASE WHEN regexp_full_match({digits}, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+    return f"""(CASE WHEN regexp_full_match({digits}, '{_DECIMAL}')
         AND isfinite(try_cast({digits} AS DOUBLE)) THEN try_cast({digits} AS DOUBLE) END)"""
 
 
@@ -41,7 +42,7 @@ def label(status: str) -> str:
 
 def listed_grade(grade: str) -> str:
     """SQL for a grade from A to G, or 'other'."""
-    return f"(CASE WHEN {grade} IN ('A', 'B', 'C', 'D', 'E', 'F', 'G') THEN {grade} ELSE 'other' END)"
+    return f"(CASE WHEN {grade} SIMILAR TO '[A-G]' THEN {grade} ELSE 'other' END)"
 
 
 def _upper(cell: str) -> str:
@@ -51,7 +52,8 @@ def _upper(cell: str) -> str:
 
 def _usual_fico(grade: str) -> str:
     return f"""(CASE left({grade}, 1) WHEN 'A' THEN 760 WHEN 'B' THEN 720 WHEN 'C' THEN 690
-        WHEN 'D' THEN 660 WHEN 'E' THEN 640 WHEN 'F' THEN 620 WHEN 'G' THEN 600 ELSE 670 END)::DOUBLE"""
+        WHEN 'D' THEN 660 WHEN 'E' THEN 640 WHEN 'F' THEN 620 WHEN 'G' THEN 600
+            ELSE 670 END)::DOUBLE"""
 
 
 def _is_banner(first_cell: str) -> str:
@@ -75,7 +77,9 @@ def _typed(source: str) -> str:
 
 TYPED_EXPORTS = _typed("loan_exports")
 
-CLEAN_LOANS = f"SELECT row_id, loan_id, {_COLUMNS} FROM ({TYPED_EXPORTS}) WHERE loan_status IS NOT NULL"
+CLEAN_LOANS = f"""
+SELECT row_id, loan_id, {_COLUMNS} FROM ({TYPED_EXPORTS}) WHERE loan_status IS NOT NULL
+"""
 
 LATEST_EXPORT_RECORDS = """SELECT * FROM loan_exports WHERE loan_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY loan_id ORDER BY export_date DESC, row_id DESC) = 1"""
@@ -109,7 +113,8 @@ def _loaded(records: str) -> str:
     SELECT file_id, record_no, {_COLUMNS} FROM (
         SELECT * REPLACE (
             CASE WHEN list_contains(names, 'emp_length') THEN emp_length END AS emp_length,
-            CASE WHEN list_contains(names, 'home_ownership') THEN home_ownership END AS home_ownership,
+            CASE WHEN list_contains(names, 'home_ownership')
+                THEN home_ownership END AS home_ownership,
             CASE WHEN list_contains(names, 'fico_range_low') THEN fico_range_low
                 WHEN list_contains(names, 'fico_range_high') THEN fico_range_high - 4
                 ELSE {_usual_fico("grade")} END AS fico_range_low)
@@ -157,7 +162,8 @@ GROUP BY portfolio_id, export_date
 
 EXPORT_STATUS_CENSUS = f"""
 SELECT status_text,
-    CASE {label("status_text")} WHEN 1 THEN 'default' WHEN 0 THEN 'paid' ELSE 'dropped' END AS outcome,
+    CASE {label("status_text")} WHEN 1 THEN 'default' WHEN 0 THEN 'paid'
+        ELSE 'dropped' END AS outcome,
     count(*) AS row_count, count(DISTINCT loan_id) AS loan_count,
     count(*) / (SELECT count(*) FROM loan_exports) AS row_share
 FROM (SELECT {trim(unmarked("loan_status"))} AS status_text, loan_id FROM loan_exports)
@@ -196,7 +202,8 @@ WITH winners AS (
     FROM ({LATEST_EXPORT_RECORDS}) r
     LEFT JOIN (SELECT * FROM status_updates WHERE {unmarked("loan_status")} IS NOT NULL) u
         ON u.loan_id = r.loan_id AND u.status_at >= r.export_date::TIMESTAMP
-    QUALIFY row_number() OVER (PARTITION BY r.loan_id ORDER BY u.status_at DESC, u.update_id DESC) = 1)
+    QUALIFY row_number() OVER (
+        PARTITION BY r.loan_id ORDER BY u.status_at DESC, u.update_id DESC) = 1)
 SELECT loan_id, update_id, status_text, status_date, {label("status_text")} AS loan_status,
     export_loan_status
 FROM winners
@@ -208,7 +215,8 @@ def _stage(status: str) -> str:
         WHEN {status} = 'In Grace Period' THEN 'grace'
         WHEN {status} = 'Late (16-30 days)' THEN 'late'
         WHEN {status} = 'Late (31-120 days)' THEN 'very_late'
-        WHEN {label(status)} = 1 THEN 'lost' WHEN {label(status)} = 0 THEN 'paid' ELSE 'other' END"""
+        WHEN {label(status)} = 1 THEN 'lost' WHEN {label(status)} = 0 THEN 'paid'
+            ELSE 'other' END"""
 
 
 STATUS_ROLL_RATES = f"""

@@ -63,13 +63,14 @@ def _matching_shift() -> str:
     rough = f"{target} - ln(try_divide(mean_prob_before, 1 - mean_prob_before))"
     start = _search_state(low, high, f"least(greatest({rough}, {low}), {high})", "false")
     steps = f"sequence(1, {_NEWTON_STEPS + _BISECTION_STEPS})"
-    return f"aggregate({steps}, {start}, (state, step) -> if(state.done, state, {_improved()})).guess"
+    advance = f"(state, step) -> if(state.done, state, {_improved()})"
+    return f"aggregate({steps}, {start}, {advance}).guess"
 
 
 def _improved() -> str:
-    """The next state: by Newton's method, or halfway between the limits if that strays or is slow."""
+    """The next state: by Newton's method, or by halving if that strays or is slow."""
     p = logistic("bin.mean + state.guess")
-    parts = f"transform(bins, bin -> struct(bin.loans AS loans, bin.variance AS variance, {p} AS p))"
+    parts = f"transform(bins, bin -> struct(bin.loans, bin.variance, {p} AS p))"
     slope = "part.p * (1 - part.p)"
     mean_p = f"part.p + part.variance / 2 * {slope} * (1 - 2 * part.p)"
     added = f"array(sums[0] + part.loans * ({mean_p}), sums[1] + part.loans * {slope})"

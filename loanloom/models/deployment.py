@@ -1,4 +1,4 @@
-"""A forest trained on the whole book, saved with its preprocessing, for scoring new applications."""
+"""A forest trained on the whole book, saved with its preprocessing, to score new applications."""
 
 from dataclasses import dataclass
 
@@ -35,7 +35,7 @@ class ApplicationScorer:
         return cls(preprocessor, ForestModel.fit(balanced, LOAN_KEY, settings, seed))
 
     def score(self, applications: DataFrame, policy: Policy = Policy()) -> DataFrame:
-        """Each application once, with probability, tier, and the expected loss on its own amount."""
+        """Each application once, with probability, tier, and expected loss on its own amount."""
         own = with_columns(distinct_applications(applications), own_amount="loan_amnt")
         features = self.preprocessor.transform(own, ["application_id"], keep=["own_amount"])
         scored = with_columns(self.forest.score(features), loan_amnt="own_amount")
@@ -51,4 +51,5 @@ class ApplicationScorer:
     @classmethod
     def load(cls, spark: SparkSession, folder: OutputFolder) -> "ApplicationScorer":
         """Read back what `save` wrote."""
-        return cls(Preprocessor.load(spark, folder), ForestModel.load(spark, folder.child("forest")))
+        forest = ForestModel.load(spark, folder.child("forest"))
+        return cls(Preprocessor.load(spark, folder), forest)

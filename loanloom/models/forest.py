@@ -26,7 +26,8 @@ ROWS_PER_TASK = 250_000
 
 # Column metadata that spares MLlib a pass over the data to count the classes.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-# Loans that are alike in these features take much the same way down most trees.
+# Loans that are alike in these features take much the same way down most trees, so handling them
+# one after the other finds the nodes in the processor's caches.
 _ALIKE = ("grade_num", "term_num", "fico_range_low", "int_rate")
 _CONTENTS_SCHEMA = "grove string"
 
@@ -60,7 +61,7 @@ class ForestModel:
         MLlib draws its samples by position. The rows are therefore laid out by key, in a number of
         partitions that follows from their count, so that storage and retries can't change a draw.
         """
-        row = (*keys, "copy_no")
+        spark, row = balanced.sparkSession, (*keys, "copy_no")
         tasks = balanced.count() // ROWS_PER_TASK + 1
         laid_out = balanced.repartition(tasks, *row).sortWithinPartitions(*_ALIKE, *row)
         label = F.col(LABEL).cast("double").alias("label", metadata=_TWO_CLASSES)
@@ -70,14 +71,21 @@ class ForestModel:
         for number, first_tree in enumerate(range(0, settings.trees, TREES_PER_GROVE)):
             trees, name = min(TREES_PER_GROVE, settings.trees - first_tree), f"grove_{number:04d}"
             jobs[name] = partial(_grow, vectors, name, trees, settings, seeds.getrandbits(31))
+        # Each grove caches its own binned copy of the rows, so only enough run to fill the cluster.
+        at_once = spark.sparkContext.defaultParallelism // tasks + 1
         try:
-            return cls(together(balanced.sparkSession, jobs))
+            return cls(together(spark, jobs, at_once))
         finally:
             vectors.unpersist()
 
     def score(self, features: DataFrame, into: str = "default_prob") -> DataFrame:
-        """Add the probability of default: the mean, over all trees, of its share in the leaf."""
-        scored, votes, trees = _with_vector(features), F.lit(0.0), 0
+        """Add the probability of default: the mean, over all trees, of its share in the leaf.
+
+        Walking the trees costs far more than a shuffle, so the rows are first dealt out evenly.
+        """
+        cores = features.sparkSession.sparkContext.defaultParallelism
+        dealt_out = features.repartition(max(cores, features.count() // ROWS_PER_TASK))
+        scored, votes, trees = _with_vector(dealt_out.sortWithinPartitions(*_ALIKE)), F.lit(0.0), 0
         for name, grove in self.groves.items():
             scored = grove.transform(scored)
             votes += vector_to_array(name)[1] * grove.getNumTrees

@@ -68,13 +68,16 @@ class Scorecard:
         """Take the exact medians of `loans`. Stops if an input has no value at all."""
         return cls(column_medians(loans, INPUTS), intercept)
 
-    def filled_inputs(self) -> dict[str, str]:
+    def _filled_inputs(self) -> dict[str, str]:
         """The expression for each numeric input, with the median in place of a missing value."""
-        return {name: f"coalesce({present(name)}, {literal(self.medians[name])})" for name in INPUTS}
+        return {
+            name: f"coalesce({present(name)}, {literal(median)})"
+            for name, median in self.medians.items()
+        }
 
     def score(self, loans: DataFrame) -> DataFrame:
         """Add `log_odds` and `default_prob`, leaving the fields unfilled. Works on streams too."""
-        scored = with_columns(loans, log_odds=log_odds(self.intercept, self.filled_inputs()))
+        scored = with_columns(loans, log_odds=log_odds(self.intercept, self._filled_inputs()))
         return with_columns(scored, default_prob=logistic("log_odds"))
 
     def decline_reasons(
@@ -89,7 +92,7 @@ class Scorecard:
         it is worse. A missing field is filled with the median, so it is never a reason.
         """
         usual = {name: literal(median) for name, median in self.medians.items()} | {"term": "''"}
-        own, baseline = _contributions(self.filled_inputs()), _contributions(usual)
+        own, baseline = _contributions(self._filled_inputs()), _contributions(usual)
         # Rounding lets fields that add the same tie, and so come in the order of their names.
         saved = {name: round_half_even(f"{baseline[name]} - {own[name]}", 9) for name in own}
         fields = ", ".join(f"struct({saved[name]} AS saved, '{name}' AS field)" for name in saved)

@@ -115,7 +115,7 @@ def compare_settings(
 ) -> DataFrame:
     """Training and test AUC of a logistic model for each C, and of a forest for each depth.
 
-    `is_best` marks the highest test AUC; a tie goes to the logistic model, then the smaller setting.
+    `is_best` marks the highest test AUC; ties go to the logistic model, then the smaller setting.
     """
     _checked_train_rows(inputs)
     logistic = partial(LogisticModel.fit, inputs.weighted, inputs.scaler, weight="copies")

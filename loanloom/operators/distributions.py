@@ -20,7 +20,7 @@ FENCE_SLACK = 1e-9
 def fill_slots(
     totals: DataFrame, by: Sequence[str], slot: str, slots: int, measures: Sequence[str]
 ) -> DataFrame:
-    """Give each group a row for every `slot` from 0 to `slots` - 1, with zeros where it had none."""
+    """Give each group a row for every `slot` below `slots`, with zeros where it had none."""
     first = f"if(lag({slot}) {over(by, slot)} IS NULL, 0, {slot})"
     last = f"lead({slot}, 1, {slots}) {over(by, slot)} - 1"
     own_or_zero = {name: f"if(_slot = {slot}, {name}, 0)" for name in measures}

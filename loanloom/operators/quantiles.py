@@ -66,7 +66,8 @@ class RankSearch:
     def _count_inside(self, spans: Sequence[Span]) -> list[pd.DataFrame]:
         low = f"array({literals(span.low for span in spans)})[place]"
         high = f"array({literals(span.high for span in spans)})[place]"
-        bin_no = f"floor((value - {low}) / ({high} - {low}) * {max(BINS_PER_PASS // len(spans), 2)})"
+        bins = max(BINS_PER_PASS // len(spans), 2)
+        bin_no = f"floor((value - {low}) / ({high} - {low}) * {bins})"
         is_inside = f"value >= {low} AND value <= {high}"
         return self._count_bins([span.column for span in spans], bin_no, is_inside)
 

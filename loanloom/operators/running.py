@@ -77,7 +77,8 @@ def totals_by_block(
         carried["next"] = f"lead(head) {over(by, '_block')}"
         added["next"] = f"coalesce(lead({peek}) {over(inside, opener_first)}, first(next) {so_far})"
 
-    openers = blocks.groupBy(*inside).agg(*named(**summaries)).selectExpr(*inside, *aliased(**carried))
+    block_sums = blocks.groupBy(*inside).agg(*named(**summaries))
+    openers = block_sums.selectExpr(*inside, *aliased(**carried))
     opened = blocks.unionByName(openers, allowMissingColumns=True)
     return with_columns(opened, **added).where("_opens IS NULL").drop("_block", "_opens")
 
@@ -106,7 +107,7 @@ def ranked(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) ->
 
 
 def ranked_labels(labels: DataFrame, by: Sequence[str], label: str) -> DataFrame:
-    """Add the `rank` of distinct labels, which are usually few but as free text may be countless."""
+    """Add the `rank` of distinct labels, which are usually few, but countless if free text."""
     few = held_if_small(labels)
     if few is None:
         return ranked(labels, by, [label]).drop("group_size")

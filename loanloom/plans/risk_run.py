@@ -1,4 +1,4 @@
-"""The whole run: from a loan book to trained models, priced test loans and an approval threshold."""
+"""The whole run: from a loan book to trained models, priced test loans and a threshold."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -63,7 +63,8 @@ class RiskRun:
 
     def tiers(self) -> DataFrame:
         """The run metrics as a row for each of the three tiers, also for an empty one."""
-        return with_columns(self.metrics, risk_tier=f"explode(array({literals(TIERS)}))").selectExpr(
+        every_tier = f"explode(array({literals(TIERS)}))"
+        return with_columns(self.metrics, risk_tier=every_tier).selectExpr(
             "risk_tier",
             "coalesce(risk_tier_counts[risk_tier], 0) AS tier_count",
             "tier_avg_pd[risk_tier] AS tier_avg_pd",

@@ -41,9 +41,11 @@ UNION ALL
 SELECT 'default_rate_by_emp_length', 'default_rate', emp_length, default_rate
 FROM {charts.rate_by_job_length("cleaned")}
 UNION ALL
-SELECT 'default_rate_by_grade', 'default_rate', grade, default_rate FROM {charts.rate_by_grade("cleaned")}
+SELECT 'default_rate_by_grade', 'default_rate', grade, default_rate
+    FROM {charts.rate_by_grade("cleaned")}
 UNION ALL
-SELECT unnest(['default_rate_by_emp_length', 'default_rate_by_grade']), 'overall', 'all', avg(loan_status)
+SELECT unnest(['default_rate_by_emp_length', 'default_rate_by_grade']), 'overall', 'all',
+    avg(loan_status)
 FROM cleaned
 UNION ALL
 SELECT 'feature_correlation', feature_a, feature_b, correlation FROM {charts.correlation("cleaned")}

@@ -43,7 +43,7 @@ def estimated_rate_quartiles(loans: DataFrame, rank_error: float = 0.01) -> Data
 
 
 def _accuracy(rank_error: float) -> int:
-    """Spark's sketch is good to one part in its accuracy; ask for twice that to stay well inside."""
+    """Spark's sketch is good to one part in its accuracy; twice that stays well inside."""
     return round(2 / rank_error)
 
 

@@ -28,7 +28,8 @@ def histogram(values: str, by: str) -> str:
 
 def income_histogram(book: str) -> str:
     """SQL for the histogram of incomes."""
-    income = "CASE WHEN annual_inc < 0 THEN 0 WHEN annual_inc > 200000 THEN 200000 ELSE annual_inc END"
+    income = """CASE WHEN annual_inc < 0 THEN 0 WHEN annual_inc > 200000 THEN 200000
+        ELSE annual_inc END"""
     return histogram(f"(SELECT {STATUS_LABEL}, {income} AS x FROM {book})", "status_label")
 
 
@@ -52,7 +53,8 @@ def rate_boxplot(book: str) -> str:
     return f"""(SELECT status_label, count(*) AS loan_count, q1, median, q3,
         least(min(int_rate) FILTER (side IS NULL), q1) AS whisker_low,
         greatest(max(int_rate) FILTER (side IS NULL), q3) AS whisker_high,
-        count(*) FILTER (side = 'low') AS outliers_low, count(*) FILTER (side = 'high') AS outliers_high
+        count(*) FILTER (side = 'low') AS outliers_low,
+        count(*) FILTER (side = 'high') AS outliers_high
     FROM {_fenced(book)} GROUP BY status_label, q1, median, q3)"""
 
 
@@ -108,7 +110,8 @@ WHERE missing_count > 0
 DEFAULT_RATE_BY_VINTAGE = f"""
 WITH latest AS (
     SELECT CASE WHEN regexp_full_match({trim("issue_d")}, '[A-Za-z]{{3}}-(19|[2-9][0-9])[0-9]{{2}}')
-            THEN date_trunc('quarter', try_strptime({trim("issue_d")}, '%b-%Y'))::DATE END AS issue_quarter,
+            THEN date_trunc('quarter', try_strptime({trim("issue_d")}, '%b-%Y'))::DATE END
+                AS issue_quarter,
         {listed_grade(f"upper({trim('grade')})")} AS grade, {label("loan_status")} AS outcome
     FROM ({LATEST_EXPORT_RECORDS}))
 SELECT issue_quarter, grade, count(*) AS loan_count, count(outcome) AS finished_count,
@@ -135,12 +138,14 @@ WITH cells AS (
         WHERE submitted_at IS NOT NULL)
     UNPIVOT INCLUDE NULLS (x FOR column_name IN ({_WATCHED}))),
 cuts AS (
-    SELECT column_name, list_transform(range(1, 10), lambda k: sorted[(k * len(sorted) + 9) // 10]) AS cuts
+    SELECT column_name, list_transform(range(1, 10), lambda k: sorted[(k * len(sorted) + 9) // 10])
+        AS cuts
     FROM (SELECT column_name, list(x ORDER BY x) AS sorted FROM cells
         WHERE submit_month IS NULL AND x IS NOT NULL GROUP BY column_name)),
 binned AS (
     SELECT column_name, submit_month,
-        CASE WHEN x IS NULL THEN 10 ELSE coalesce(len(list_filter(cuts, lambda c: c < x)), 0) END AS own
+        CASE WHEN x IS NULL THEN 10 ELSE coalesce(len(list_filter(cuts, lambda c: c < x)), 0) END
+            AS own
     FROM cells LEFT JOIN cuts USING (column_name)),
 shares AS (
     SELECT column_name, submit_month, bin, count(*) AS n, avg((own = bin)::INT) AS share

@@ -44,7 +44,7 @@ class StreamJob(ABC):
         """Look for new files `every` interval, like "1 minute"; else stop once all are read."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer(feed).option("checkpointLocation", self.output.location("checkpoint"))
-        with default_settings(self.spark, _STATE_SETTINGS | SHORT_METHODS):
+        with default_settings(self.spark, _stream_settings(self.spark)):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, feed: DataFrame) -> DataFrame:
@@ -59,7 +59,8 @@ class StreamJob(ABC):
 
     def _stored(self, table: str) -> DataFrame:
         """The rows appended so far. Until there are any, no file tells their schema."""
-        return self.spark.read.load(self.output.location(table), "parquet", self._schemas.get(table))
+        schema = self._schemas.get(table)
+        return self.spark.read.load(self.output.location(table), "parquet", schema)
 
 
 class ReportJob(StreamJob):
@@ -103,3 +104,11 @@ def each_batch_once(
             write(batch, number)
 
     return rows.writeStream.foreachBatch(handle)
+
+
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """Spark never merges the partitions of a state, so a single machine gets just one per core."""
+    context, settings = spark.sparkContext, _STATE_SETTINGS | SHORT_METHODS
+    if context.master.startswith("local"):
+        settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    return settings

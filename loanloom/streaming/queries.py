@@ -58,5 +58,6 @@ def stream_default_rate_by_grade(spark: SparkSession, data_dir: str) -> DataFram
 
 def stream_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's approval sweep and best threshold, kept current as scores arrive."""
-    job = LiveSweep(spark, OutputFolder.scratch(spark, "sweep"), read_table(spark, data_dir, "loans"))
+    loans = read_table(spark, data_dir, "loans")
+    job = LiveSweep(spark, OutputFolder.scratch(spark, "sweep"), loans)
     return job.catch_up(replay(spark, data_dir, "loan_scores"))

@@ -29,7 +29,8 @@ WHERE submitted_at IS NOT NULL GROUP BY window_start, risk_tier
 """
 
 STREAM_MISSING_MONITOR = " UNION ALL ".join(
-    f"""SELECT submitted_at::DATE AS submit_day, '{name}' AS column_name, count(*) AS application_count,
+    f"""SELECT submitted_at::DATE AS submit_day, '{name}' AS column_name,
+        count(*) AS application_count,
         count(*) - count({name}) AS missing_count, missing_count / count(*) AS missing_share
     FROM {APPLICATIONS} GROUP BY submit_day HAVING missing_count > 0"""
     for name in [*NUMBERS, *TEXTS]
@@ -50,9 +51,11 @@ QUALIFY row_number() OVER (PARTITION BY loan_id ORDER BY status_at DESC, update_
 
 STREAM_DEFAULT_RATE_BY_GRADE = f"""
 SELECT {listed_grade(f"upper({trim('record.grade')})")} AS grade, count(*) AS loan_count,
-    count(now.loan_status) AS finished_count, count(*) FILTER (now.loan_status = 1) AS default_count,
+    count(now.loan_status) AS finished_count,
+    count(*) FILTER (now.loan_status = 1) AS default_count,
     avg(now.loan_status) AS default_rate
-FROM ({ingest.APPLY_STATUS_UPDATES}) now JOIN ({ingest.LATEST_EXPORT_RECORDS}) record USING (loan_id)
+FROM ({ingest.APPLY_STATUS_UPDATES}) now JOIN ({ingest.LATEST_EXPORT_RECORDS}) record
+    USING (loan_id)
 GROUP BY 1
 """
 

@@ -26,7 +26,6 @@ SMALL_BYTES = 32 * 2**20
 SHORT_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 _PROCESS_FOLDER = f"loanloom-{uuid.uuid4().hex}"
-_JOBS_AT_ONCE = 8
 
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
@@ -97,7 +96,7 @@ def held_if_small(rows: DataFrame) -> DataFrame | None:
 
 
 def settled(summary: DataFrame) -> DataFrame:
-    """Compute a usually small table once, for several uses. Work on a small one needs no shuffle."""
+    """Compute a usually small table once, for several uses: held in memory, or else staged."""
     held = held_if_small(summary)
     return staged(summary) if held is None else held
 
@@ -116,9 +115,14 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(table, struct).coalesce(1)
 
 
-def together(spark: SparkSession, jobs: Mapping[Hashable, Callable[[], Any]]) -> dict:
-    """Run independent jobs at once, so that one's short stages don't leave the cluster idle."""
-    with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
+def together(
+    spark: SparkSession, jobs: Mapping[Hashable, Callable[[], Any]], at_once: int = 8
+) -> dict:
+    """Run independent jobs side by side, so that one's short stages don't leave the cluster idle.
+
+    Returns their results under the same names, in the same order.
+    """
+    with ThreadPoolExecutor(at_once) as pool:
         running = {
             name: pool.submit(copy_context().run, inheritable_thread_target(spark)(job))
             for name, job in jobs.items()

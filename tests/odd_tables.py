@@ -29,8 +29,8 @@ _TEXTS = {
     "term": ["36 months", "36 months", "60 months", " 60 months", "60 MONTHS", "", None],
     "grade": [*"AABBCDG", "b", " C", "B3", "H", "", None],
     "emp_length": ["< 1 year", "1 year", "2 years", "10+ years", "Unknown", " n/a", "nan ", None],
-    "home_ownership": ["RENT", "OWN", " rent ", "any", "NONE", "nan", "Straße", None],
-    "purpose": ["car", "car", "Car", "car ", "café", "café", "～", "\U0001f3e0"]
+    "home_ownership": ["RENT", "OWN", " rent\u00a0", "any", "NONE", "nan", "Stra\u00dfe", None],
+    "purpose": ["car", "car", "Car", "car ", "caf\u00e9", "cafe\u0301", "\uff5e", "\U0001f3e0"]
     + ['a "b",\nc', "it's ${odd} \\", "", None],
 }
 _RANGES = {
@@ -45,11 +45,12 @@ _RANGES = {
     "revol_util": (0, 120, 1),
 }
 _BROKEN_NUMBERS = [
-    *(" 7\t", " 8.5 ", "1%2", "%", " ", ".5", "5.", "+3", "-0", "1e4", "1E-2", "007"),
-    *("1d", "2f", "0x1p3", "12,500", "1 2", "1e", "1e999", "inf", "Infinity", "tbd", "٣"),
+    *(" 7\t", "\u00a08.5\u2003", "1%2", "%", " ", ".5", "5.", "+3", "-0", "1e4", "1E-2", "007"),
+    *("1d", "2f", "0x1p3", "12,500", "1 2", "1e", "1e999", "inf", "Infinity", "tbd", "\u0663"),
     *("\x017", "7\x1f", None),
 ]
-_STATUSES = [*OUTCOMES, "Fully Paid", "\tFully Paid ", "fully paid", "Current", " ", "NA", None]
+_ODD_STATUSES = ["\tFully Paid\u00a0", "fully paid", "Current", " ", "NA", None]
+_STATUSES = [*OUTCOMES, "Fully Paid", *_ODD_STATUSES]
 _PORTFOLIOS = [1, 1, 1, 2, 3, 4, 99]
 _EXPORT_DATES = [date(2019, 1, 15), date(2019, 4, 15), date(2019, 7, 15)]
 _MIDNIGHT = datetime(2019, 4, 15)
@@ -163,10 +164,11 @@ def _scores(chance: random.Random) -> list[dict]:
         "silent": lambda: chance.choice([None, math.nan]),
     }
     scored = [(loan, name) for loan in range(-3, 250) for name in models if chance.random() < 0.6]
+    scores = [(loan, name, models[name]()) for loan, name in scored] + [(0, "lonely", 0.1)]
     return [
-        {"loan_id": loan, "model_name": name, "scored_at": _MIDNIGHT, "default_prob": models[name]()}
-        for loan, name in scored
-    ] + [{"loan_id": 0, "model_name": "lonely", "scored_at": _MIDNIGHT, "default_prob": 0.1}]
+        {"loan_id": loan, "model_name": name, "scored_at": _MIDNIGHT, "default_prob": score}
+        for loan, name, score in scores
+    ]
 
 
 def _applications(chance: random.Random) -> list[dict]:

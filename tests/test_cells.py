@@ -46,7 +46,7 @@ def test_percent_signs_are_ignored_only_in_percent_fields(spark):
     ("rule", "expected"),
     [
         (cells.text, {**dict.fromkeys(MISSING_MARKERS), " n/a": "n/a", "NONE": "NONE", " ": ""}),
-        (cells.outcome, {**OUTCOMES, "　Default\t": 1, "default": None, "Current": None}),
+        (cells.outcome, {**OUTCOMES, "\u3000Default\t": 1, "default": None, "Current": None}),
         (cells.job_length, {None: "Unknown", " N/A ": "Unknown", " 1 year": "1 year", "NA ": "NA"}),
         (cells.home, {None: "NAN", "None": "NAN", "none": "OTHER", " Any": "OTHER", "own": "OWN"}),
         (cells.fico_from_grade, {"A": 760, "G5": 600, "H": 670, "": 670, None: 670}),
@@ -74,7 +74,7 @@ def test_csv_cells_come_back_as_written(spark, quoting):
         csv.writer(line, quoting=quoting).writerow(row)
         return line.getvalue().removesuffix("\r\n")
 
-    picked = ", ".join(cells.csv_cell(cells.csv_cells("cell"), str(place)) for place in (1, 2, 3, 4))
+    picked = ", ".join(cells.csv_cell(cells.csv_cells("cell"), place) for place in "1234")
     assert evaluate(spark, f"array({picked})", list(map(record, rows))) == [
         [*row, None] for row in rows
     ]

@@ -48,7 +48,8 @@ def test_saved_preprocessing_gives_the_same_features(spark, odd_dir, output):
     book = read_table(spark, odd_dir, "loans")
     fitted = Preprocessor.fit(book)
     fitted.save(output)
-    assert tuples(Preprocessor.load(spark, output).transform(book)) == tuples(fitted.transform(book))
+    loaded = Preprocessor.load(spark, output)
+    assert tuples(loaded.transform(book)) == tuples(fitted.transform(book))
 
 
 def test_a_constant_feature_scales_to_exactly_zero(spark):

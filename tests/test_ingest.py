@@ -39,7 +39,8 @@ def test_strict_cleaning_stops_even_at_a_record_that_it_would_drop(spark, output
     with pytest.raises(DataError, match="ten"):
         clean_exports(table(spark, "loan_exports", RECORDS), output, strict=True)
     assert not Path(output.path).exists()
-    assert clean_exports(table(spark, "loan_exports", RECORDS[:2]), output, strict=True).count() == 2
+    readable = table(spark, "loan_exports", RECORDS[:2])
+    assert clean_exports(readable, output, strict=True).count() == 2
 
 
 def test_only_the_status_column_is_required(spark, output):

@@ -81,7 +81,7 @@ def test_ranks_have_no_gaps_across_partitions(spark, awkward, any_size):
 
 
 def test_labels_are_ranked_by_code_point(spark, any_size):
-    labels = ["b", "B", "", "\U0001f3e0", "～", "10", "2"]
+    labels = ["b", "B", "", "\U0001f3e0", "\uff5e", "10", "2"]
     found = ranked_labels(spread(spark, kind=[1] * len(labels), label=labels), ["kind"], "label")
     assert tuples(found, "rank", "label") == list(enumerate(sorted(labels)))
 

@@ -52,6 +52,6 @@ def test_the_watch_list_is_cut_short_before_its_shuffle(spark, small_dir, plan_o
 @pytest.mark.parametrize(
     "query", [evaluation.roc_auc, decisions.exact_optimal_cutoff, decisions.portfolio_policy_tiers]
 )
-def test_nothing_large_is_broadcast_or_sent_to_one_task(spark, small_dir, plan_of, as_if_huge, query):
+def test_nothing_large_is_broadcast_or_gathered(spark, small_dir, plan_of, as_if_huge, query):
     plan = plan_of(query(spark, small_dir))
     assert not re.search("Broadcast|SinglePartition|CartesianProduct|Python", plan)

@@ -84,7 +84,8 @@ def test_the_decision_layer_follows_its_options(spark, odd_dir, output):
     options = {"recovery_rate": 1, "low_limit": 0, "lowest": 0.1, "highest": 0.3, "steps": 3}
     assert command("decide", output, **inputs, **options) == 0
     sweep = spark.read.csv(output.location("threshold_sweep"), header=True)
-    assert set(tuples(sweep, "threshold", "total_el")) == {(t, "0.0") for t in ("0.1", "0.2", "0.3")}
+    without_loss = {(threshold, "0.0") for threshold in ("0.1", "0.2", "0.3")}
+    assert set(tuples(sweep, "threshold", "total_el")) == without_loss
     assert not any("Low" in model["risk_tier_counts"] for model in json_rows(output, "run_metrics"))
 
 

@@ -23,7 +23,7 @@ def test_records_come_back_whole_wherever_a_file_is_split(spark, tmp_path, line_
         for _ in range(size):
             line = io.StringIO()
             lengths = chance.choices([0, 1, 2, 5, 300], [9, 9, 9, 9, 1], k=3)
-            csv.writer(line).writerow("".join(chance.choices('é,"\n', k=k)) for k in lengths)
+            csv.writer(line).writerow("".join(chance.choices('\u00e9,"\n', k=k)) for k in lengths)
             records.append(line.getvalue().removesuffix("\r\n"))
         (tmp_path / name).write_bytes(line_ending.join(records).encode())
         expected += [(name, number, record) for number, record in enumerate(records)]
@@ -41,7 +41,7 @@ def test_an_unclosed_quote_stops_the_read(spark, tmp_path, monkeypatch):
 
 def test_a_folder_of_differing_files_loads_as_one_table(spark, tmp_path, output, caplog):
     files = {
-        "a.csv": "﻿ Loan_Status ,int_rate,FICO_RANGE_HIGH\nNotes offered\nFully Paid,9%,704\n",
+        "a.csv": "\ufeff Loan_Status ,int_rate,FICO_RANGE_HIGH\nNotes offered\nFully Paid,9%,704\n",
         "b.csv.gz": 'id,grade,loan_status\n"Notes offered"\n, b2,Charged Off\n3,A,Current\n',
         "c.csv": "grade\nA\n",
         "d.csv": "loan_status,dti,DTI\nDefault,1,2\n",
@@ -73,7 +73,8 @@ def test_the_synthetic_book_has_its_stated_shape(spark):
 
     found = fetch(book, "loan_id")
     for field, shares in synthetic.SHARES.items():
-        assert found[field].value_counts(normalize=True).to_dict() == pytest.approx(shares, abs=0.01)
+        seen = found[field].value_counts(normalize=True).to_dict()
+        assert seen == pytest.approx(shares, abs=0.01)
     for field in LOAN_FIELDS:
         expected = synthetic.MISSING_SHARES.get(field, 0)
         assert found[field].isna().mean() == pytest.approx(expected, abs=0.004)

@@ -41,7 +41,9 @@ def forget_last_commit(output) -> None:
 
 
 @pytest.mark.parametrize("kind", JOBS, ids=lambda kind: kind.__name__)
-def test_a_job_that_dies_mid_batch_resumes_exactly(kind, spark, odd_dir, tmp_path, output, monkeypatch):
+def test_a_job_that_dies_mid_batch_resumes_exactly(
+    kind, spark, odd_dir, tmp_path, output, monkeypatch
+):
     monkeypatch.setattr(versioned, "UPSERTS_PER_SNAPSHOT", 2)
     followed, needs, statement = JOBS[kind]
     rows, landing = odd_tables.build()[followed], tmp_path / "landing"
