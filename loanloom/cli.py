@@ -150,7 +150,10 @@ class Commands:
 
     def _follow(self, job: StreamJob, table: str) -> None:
         feed = arrivals(self.spark, self.options.landing, table)
-        job.start(feed, self.options.every).awaitTermination()
+        if self.options.every:
+            job.start(feed, self.options.every).awaitTermination()
+        else:
+            job.catch_up(feed)
 
     def _table(self, option: str) -> DataFrame:
         return self.spark.read.parquet(getattr(self.options, option))

@@ -77,7 +77,8 @@ class Preprocessor:
             for name, median in self.medians.items()
             if name not in unfilled
         }
-        return self.with_gaps(loans).selectExpr(*keys, *aliased(**features), *keep)
+        needed = loans.selectExpr(*dict.fromkeys([*keys, *LOAN_FIELDS, *keep]))
+        return self.with_gaps(needed).selectExpr(*keys, *aliased(**features), *keep)
 
     def save(self, output: OutputFolder) -> None:
         """Write the tables `medians` and `category_codes`."""
@@ -109,7 +110,7 @@ def store_features(loans: DataFrame, output: OutputFolder) -> DataFrame:
 
 def fill_statistics(loans: DataFrame, preprocessor: Preprocessor) -> DataFrame:
     """Per feature: how many values were filled and with what, and what the finished one is like."""
-    with_gaps = preprocessor.with_gaps(loans)
+    with_gaps = preprocessor.with_gaps(loans.selectExpr(*LOAN_FIELDS))
     medians = preprocessor.medians | column_medians(with_gaps, list(CODED_FEATURES.values()))
     fill = f"array({literals(medians[name] for name in FEATURES)})[place]"
     figures = named(

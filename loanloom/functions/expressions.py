@@ -36,7 +36,9 @@ def mapped(key: str, mapping: Mapping, otherwise: str | float | None = None) ->
 
 def over(by: Sequence[str], order: str = "", frame: str = "") -> str:
     """The clause that makes a function a window over the groups of `by`."""
-    return f"OVER (PARTITION BY {', '.join(by)} {order and f'ORDER BY {order}'} {frame})"
+    partitioning = f"PARTITION BY {', '.join(by)}" if by else ""
+    ordering = f"ORDER BY {order}" if order else ""
+    return f"OVER ({partitioning} {ordering} {frame})"
 
 
 def aliased(**expressions: str) -> list[str]:

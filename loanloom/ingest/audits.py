@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from loanloom.functions import cells
 from loanloom.functions.expressions import aliased, literals, mapped, named
+from loanloom.operators.spreading import on_all_cores
 from loanloom.schema import LABEL, NUMERIC_FIELDS
 from loanloom.workspace import settled
 
@@ -51,7 +52,8 @@ def bad_numbers(exports: DataFrame) -> DataFrame:
     if_bad = ", ".join(f"if({cells.is_unreadable(name)}, {name}, NULL)" for name in _NUMBER_CELLS)
     # Before a plain explode, Spark would work the array out a second time to see if it is empty.
     return (
-        exports.selectExpr("row_id", "loan_id", LABEL, f"array({if_bad}) AS bad_cells")
+        on_all_cores(exports, ["row_id"])
+        .selectExpr("row_id", "loan_id", LABEL, f"array({if_bad}) AS bad_cells")
         .selectExpr("*", "posexplode_outer(bad_cells) AS (place, raw_text)")
         .where("raw_text IS NOT NULL")
         .selectExpr(

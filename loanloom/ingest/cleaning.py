@@ -2,12 +2,12 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame
 
 from loanloom.functions import cells
 from loanloom.functions.expressions import aliased
+from loanloom.operators.spreading import on_all_cores
 from loanloom.schema import LABEL, LOAN_FIELDS, DataError, require_columns
 from loanloom.sinks.outputs import OutputFolder
 from loanloom.workspace import SHORT_METHODS, default_settings, measured, small_frame
@@ -27,15 +27,12 @@ _TEXT_RULES = {
 CLEANED = {name: _TEXT_RULES.get(name, cells.field_number)(name) for name in LOAN_FIELDS} | {
     LABEL: cells.outcome(LABEL)
 }
-
-
-@dataclass(frozen=True)
-class LoadCounts:
-    """How many records a load read, how many loans it kept, and the share that defaulted."""
-
-    raw_rows: int
-    cleaned_rows: int
-    default_rate: float | None
+_LOAD_COUNTS = {
+    "raw_rows": "count(*)",
+    "cleaned_rows": f"count({LABEL})",
+    "default_rate": f"avg({LABEL})",
+}
+_LOAD_COUNTS_SCHEMA = "raw_rows bigint, cleaned_rows bigint, default_rate double"
 
 
 def typed_records(exports: DataFrame, keep: Sequence[str] = EXPORT_KEYS) -> DataFrame:
@@ -58,22 +55,19 @@ def require_readable_percents(exports: DataFrame, keys: Sequence[str] = ("row_id
         raise DataError(f"unreadable percent cell in {row.asDict()}")
 
 
-def store_finished_loans(records: DataFrame, output: OutputFolder) -> tuple[DataFrame, LoadCounts]:
+def store_finished_loans(records: DataFrame, output: OutputFolder) -> DataFrame:
     """Write the typed `records` that have an outcome as `loans`, and their `load_counts`.
 
     Open loans, banners and footers fall away. The counts are taken during the write, so the export
     is read once.
     """
-    records, seen = measured(
-        records, raw_rows="count(*)", cleaned_rows=f"count({LABEL})", default_rate=f"avg({LABEL})"
-    )
+    records, seen = measured(records, **_LOAD_COUNTS)
     with default_settings(records.sparkSession, SHORT_METHODS):
         loans = output.table("loans", records.where(f"{LABEL} IS NOT NULL"))
-    counts = LoadCounts(**seen.get)
-    log.info("loaded %s", counts)
-    schema = "raw_rows bigint, cleaned_rows bigint, default_rate double"
-    output.json("load_counts", small_frame(loans.sparkSession, [astuple(counts)], schema))
-    return loans, counts
+    counts = [seen.get[name] for name in _LOAD_COUNTS]
+    log.info("read %s records and kept %s loans, with a default rate of %s", *counts)
+    output.json("load_counts", small_frame(loans.sparkSession, [counts], _LOAD_COUNTS_SCHEMA))
+    return loans
 
 
 def clean_exports(exports: DataFrame, output: OutputFolder, strict: bool = False) -> DataFrame:
@@ -82,7 +76,7 @@ def clean_exports(exports: DataFrame, output: OutputFolder, strict: bool = False
     An unreadable number becomes null. With `strict`, an unreadable percent stops the job before
     anything is written.
     """
-    records = typed_records(exports)
+    require_columns(exports, [*EXPORT_KEYS, LABEL])
     if strict:
         require_readable_percents(exports)
-    return store_finished_loans(records, output)[0]
+    return store_finished_loans(typed_records(on_all_cores(exports, EXPORT_KEYS)), output)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.functions.expressions import named, with_columns
 from loanloom.ingest.cleaning import typed_records
+from loanloom.operators.spreading import on_all_cores
 from loanloom.schema import LOAN_COLUMNS
 from loanloom.sinks.outputs import OutputFolder
 from loanloom.sinks.versioned import KeyedTable, VersionedTable
@@ -46,7 +47,7 @@ class CurrentLoans:
         ends = exports.groupBy("export_date").max("row_id").collect()
         last_rows = {str(export_date): last_row for export_date, last_row in sorted(ends)}
         jobs = {
-            "loans": lambda: self._upsert(exports.where("loan_id IS NOT NULL"), last_rows),
+            "loans": lambda: self._upsert(on_all_cores(exports, ["row_id"]), last_rows),
             "others": lambda: self._set_aside(exports.where("loan_id IS NULL"), last_rows),
         }
         with default_settings(exports.sparkSession, SHORT_METHODS):
@@ -59,7 +60,7 @@ class CurrentLoans:
 
     def _upsert(self, exports: DataFrame, last_rows: Mapping[str, int]) -> None:
         records = with_columns(
-            typed_records(exports, ["loan_id", *_RECORD]),
+            typed_records(exports.where("loan_id IS NOT NULL"), ["loan_id", *_RECORD]),
             first_export_date="export_date",
             record_count="1L",
         )

@@ -15,6 +15,7 @@ from loanloom.functions.expressions import aliased, literals, named, with_column
 from loanloom.ingest.cleaning import CLEANED, store_finished_loans
 from loanloom.operators.lookup import Lookup
 from loanloom.operators.running import first_rows
+from loanloom.operators.spreading import on_all_cores
 from loanloom.schema import LABEL, LOAN_COLUMNS, LOAN_FIELDS
 from loanloom.sinks.outputs import OutputFolder
 from loanloom.workspace import together
@@ -100,9 +101,9 @@ def load_files(records: DataFrame, output: OutputFolder, row_cap: int = 0) -> Da
     files that have a problem.
     """
     layouts = file_layouts(records)
-    typed = typed_file_records(records, layouts, row_cap)
+    typed = typed_file_records(on_all_cores(records, RECORD_KEYS), layouts, row_cap)
     jobs = {
-        "loans": lambda: store_finished_loans(typed, output)[0],
+        "loans": lambda: store_finished_loans(typed, output),
         "files": lambda: _log_problems(output.table("files", layouts.table.drop("positions"))),
     }
     return together(records.sparkSession, jobs)["loans"]
@@ -123,7 +124,7 @@ def audit_files(records: DataFrame) -> DataFrame:
     }
     return (
         file_layouts(records)
-        .attach(records)
+        .attach(on_all_cores(records, RECORD_KEYS))
         .selectExpr("*", f"if({_IS_BODY}, {_STATUS_CELL}, NULL) AS status")
         .selectExpr(*file, *flags)
         .groupBy(*file)

@@ -6,13 +6,12 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 
 from loanloom.features.preprocessing import Preprocessor
-from loanloom.ingest.cleaning import store_finished_loans, typed_records
+from loanloom.ingest.cleaning import clean_exports
 from loanloom.profiling import book
+from loanloom.schema import LABEL
 from loanloom.sinks.outputs import OutputFolder
-from loanloom.workspace import small_frame
 
 _BOX_FIGURES = ["q1", "median", "q3", "whisker_low", "whisker_high"]
-_REPORT_SCHEMA = "chart string, series string, item string, value double"
 # Where each chart's table has the series, the item and the value of the report.
 _REPORTED = {
     "income_histogram": ("status_label", "string(bin)", "density"),
@@ -42,7 +41,7 @@ def profile_exports(exports: DataFrame, output: OutputFolder) -> DataFrame:
     The report has one row for each number of each chart: `chart`, `series`, `item` and `value`.
     """
     spark = exports.sparkSession
-    loans, counts = store_finished_loans(typed_records(exports), output)
+    loans = clean_exports(exports, output)
 
     def correlation() -> DataFrame:
         preprocessor = Preprocessor.fit(loans)
@@ -51,10 +50,11 @@ def profile_exports(exports: DataFrame, output: OutputFolder) -> DataFrame:
     charts = output.tables(spark, {"feature_correlation": correlation, **profile_tables(loans)})
     boxes = charts["rate_boxplot"]
     charts["rate_boxplot"] = boxes.unpivot("status_label", _BOX_FIGURES, "figure", "value")
-    overall_rates = [
-        (chart, "overall", "all", counts.default_rate)
-        for chart in ("default_rate_by_emp_length", "default_rate_by_grade")
-    ]
+    overall_rates = loans.selectExpr(f"avg({LABEL}) AS value").selectExpr(
+        "explode(array('default_rate_by_emp_length', 'default_rate_by_grade')) AS chart",
+        "'overall' AS series",
+        "'all' AS item",
+        "value",
+    )
     numbers = (charts[chart].selectExpr(f"'{chart}'", *parts) for chart, parts in _REPORTED.items())
-    report = reduce(DataFrame.union, numbers, small_frame(spark, overall_rates, _REPORT_SCHEMA))
-    return output.table("report", report)
+    return output.table("report", reduce(DataFrame.union, numbers, overall_rates))

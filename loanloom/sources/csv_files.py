@@ -10,7 +10,7 @@ from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.functions.expressions import EARLIER, SO_FAR, named, over, with_columns
+from loanloom.functions.expressions import EARLIER, SO_FAR, literal, named, over, with_columns
 from loanloom.operators.lookup import Lookup
 from loanloom.schema import DataError
 from loanloom.workspace import small_frame, staged
@@ -18,6 +18,9 @@ from loanloom.workspace import small_frame, staged
 # A record of more lines than this is taken for a quote that was never closed.
 MOST_LINES_PER_RECORD = 100_000
 
+_CELL = r'(?:"(?:[^"]++|"")*+"|[^",\n]*+)'
+_WELL_FORMED = rf"\A{_CELL}(?:,{_CELL})*+\r?\z"
+
 _FILE = ("file_id",)
 _SPLIT = ("file_id", "split_start")
 _RECORD = ("file_id", "record_no")
@@ -89,9 +92,18 @@ def _records_started(lines: str, odd_lines: str) -> str:
 
 
 def _joined_lines(pieces: DataFrame) -> DataFrame:
-    """The records that run over several lines, put together again."""
+    """The records that run over several lines, put together again.
+
+    A stray quote would glue the loans after it into one record, so that stops the job.
+    """
     records = pieces.groupBy(*_RECORD)
-    if runaway := records.count().where(f"count > {MOST_LINES_PER_RECORD}").first():
-        raise DataError(f"record {runaway.record_no} of {runaway.file_id} has an unclosed quote")
+    _stop_at_any(records.count().where(f"count > {MOST_LINES_PER_RECORD}"))
     in_order = "sort_array(collect_list(struct(split_start, line_no, line))).line"
-    return records.agg(*named(line=rf"array_join({in_order}, '\n')"))
+    joined = staged(records.agg(*named(line=rf"array_join({in_order}, '\n')")))
+    _stop_at_any(joined.where(f"line NOT RLIKE {literal(_WELL_FORMED)}"))
+    return joined
+
+
+def _stop_at_any(broken: DataFrame) -> None:
+    if record := broken.select(*_RECORD).orderBy(*_RECORD).first():
+        raise DataError(f"record {record.record_no} of {record.file_id} has a stray double quote")

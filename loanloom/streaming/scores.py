@@ -5,15 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 from loanloom.decisions import pricing, thresholds
 from loanloom.decisions.pricing import Policy
 from loanloom.decisions.thresholds import SWEEP_FIGURES, ThresholdGrid
-from loanloom.schema import MODEL
+from loanloom.schema import LABEL, MODEL
 from loanloom.sinks.outputs import OutputFolder
 from loanloom.streaming.jobs import ReportJob
 
+_PRICING_FACTS = ("loan_id", "loan_amnt", "int_rate", "term", LABEL)
+
 
 class LiveSweep(ReportJob):
     """Each model's sweep over all its scores so far, with the best threshold marked.
 
-    The state is one row of sums per model and step, so earlier scores are never read again.
+    The state is one row of sums per model and step, so earlier scores are never read again. The
+    loans are cached in the order of the join, so that each batch shuffles only its own scores.
     """
 
     def __init__(
@@ -25,12 +28,19 @@ class LiveSweep(ReportJob):
         grid: ThresholdGrid = ThresholdGrid(),
     ):
         super().__init__(spark, output)
-        self._loans = loans
+        facts = loans.select(*_PRICING_FACTS)
+        self._loans = facts.repartition("loan_id").sortWithinPartitions("loan_id")
         self._policy = policy
         self._grid = grid
 
+    def catch_up(self, feed: DataFrame) -> DataFrame:
+        try:
+            return super().catch_up(feed)
+        finally:
+            self._loans.unpersist()
+
     def _totals(self, feed: DataFrame) -> DataFrame:
-        priced = pricing.price(pricing.attach_loans(feed, self._loans), self._policy)
+        priced = pricing.price(pricing.attach_loans(feed, self._loans.persist()), self._policy)
         return pricing.subtotals(priced, [*MODEL, self._grid.first_approving_step()])
 
     def _report(self, totals: DataFrame) -> DataFrame:

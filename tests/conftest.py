@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom import workspace
-from loanloom.operators import lookup, quantiles, running
+from loanloom.operators import lookup, quantiles, running, spreading
 from loanloom.sinks.outputs import OutputFolder
 from loanloom.sources.tables import read_table
 from tests import odd_tables
@@ -51,7 +51,9 @@ def output(tmp_path) -> OutputFolder:
 def as_if_huge(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Shrink every size limit, so that a few rows take the ways that billions would."""
     monkeypatch.setattr(workspace, "SMALL_ROWS", 0)
+    monkeypatch.setattr(lookup, "HOT_KEYS", 2)
     monkeypatch.setattr(lookup, "SALTS", 3)
+    monkeypatch.setattr(spreading, "LARGE_PIECE_ROWS", 0)
     monkeypatch.setattr(running, "ONE_TASK_ROWS", 0)
     monkeypatch.setattr(running, "BLOCK_ROWS", 7)
     monkeypatch.setattr(quantiles, "COLUMN_FINENESS", 1)

@@ -46,6 +46,12 @@ def test_the_lowest_threshold_of_a_plateau_is_optimal(spark):
     assert tuples(thresholds.optimal(swept), "threshold", "n_approved") == [(0.3, 2)]
 
 
+def test_the_scores_of_a_single_model_need_no_group(spark, any_size):
+    scores = priced(spark, [0.01, 0.25, 0.9]).drop("model_name")
+    assert thresholds.optimal(thresholds.sweep(scores, by=()), by=()).first().n_approved == 2
+    assert thresholds.exact_cutoff(scores, by=()).first().cutoff == 0.25
+
+
 def test_approving_nobody_wins_if_every_loan_loses(spark):
     assert tuples(thresholds.exact_cutoff(priced(spark, [0.8, 0.9]))) == [("m", None, 0, 0, 0, 0)]
 

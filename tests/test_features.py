@@ -39,6 +39,12 @@ def test_a_feature_without_any_value_stops_the_job(spark, change, feature):
         Preprocessor.fit(loans(spark, [change, change]))
 
 
+def test_other_columns_of_the_book_make_no_difference(spark):
+    book = loans(spark, [{}, {"purpose": "boat"}])
+    wider = book.selectExpr("*", "7 AS code", "'retail' AS category")
+    assert_same(Preprocessor.fit(wider).transform(wider), Preprocessor.fit(book).transform(book))
+
+
 def test_a_lacking_column_is_named(spark):
     with pytest.raises(DataError, match="grade, dti"):
         ModelInputs.prepare(loans(spark, [{}]).drop("dti", "grade"))

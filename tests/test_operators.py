@@ -9,7 +9,9 @@ from loanloom.operators.distributions import histogram
 from loanloom.operators.lookup import Lookup
 from loanloom.operators.quantiles import RankSearch, column_medians, column_quantiles, group_medians
 from loanloom.operators.running import first_rows, ranked, ranked_labels, running_totals
+from loanloom.operators.spreading import on_all_cores
 from loanloom.schema import DataError
+from loanloom.workspace import staged
 from tests.support import fetch, spread, tuples
 
 SIZE = 3000
@@ -100,6 +102,19 @@ def test_a_lookup_keeps_every_row_once_and_matches_null_keys(spark, awkward, any
     assert found == sorted(zip(awkward["turn"], map(facts.get, awkward["team"])))
 
 
+def test_a_large_lookup_deals_a_hot_key_out_over_several_tasks(spark, awkward, as_if_huge):
+    lookup = Lookup.of(spread(spark, team=["hot"], fact=[1]), ["team"])
+    hot = lookup.attach(spread(spark, **awkward)).where("team = 'hot'")
+    assert len(set(tuples(hot.selectExpr("fact", "spark_partition_id()")))) > 1
+
+
+def test_only_a_large_unsplit_file_is_dealt_out(spark):
+    small, large = (staged(spark.range(size, numPartitions=1)) for size in (100, 50_000))
+    assert on_all_cores(small, ["id"]) is small
+    tasks = on_all_cores(large, ["id"]).selectExpr("spark_partition_id()").distinct()
+    assert tasks.count() == spark.sparkContext.defaultParallelism
+
+
 def test_a_table_of_few_but_long_rows_is_not_broadcast(spark, monkeypatch):
     monkeypatch.setattr("loanloom.workspace.SMALL_BYTES", 1000)
     assert Lookup.of(spread(spark, key=["short"]), ["key"]).small

@@ -32,9 +32,14 @@ def test_records_come_back_whole_wherever_a_file_is_split(spark, tmp_path, line_
         assert tuples(csv_files.read_records(spark, str(tmp_path))) == expected
 
 
-def test_an_unclosed_quote_stops_the_read(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize(
+    "rest",
+    ['3,"4\n' + "5,6\n" * 20, '3,"4\n5,6\n', '3,4" wide\n5,6\n7,8" high\n9,10\n'],
+    ids=["never closed", "open at the end", "inside two cells"],
+)
+def test_a_stray_quote_stops_the_read_instead_of_losing_records(spark, tmp_path, monkeypatch, rest):
     monkeypatch.setattr(csv_files, "MOST_LINES_PER_RECORD", 10)
-    (tmp_path / "broken.csv").write_text('a,b\n1,2\n3,"4\n' + "5,6\n" * 20)
+    (tmp_path / "broken.csv").write_text(f"a,b\n1,2\n{rest}")
     with pytest.raises(DataError, match="record 2 of broken.csv"):
         csv_files.read_records(spark, str(tmp_path))
 
