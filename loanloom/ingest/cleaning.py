@@ -70,8 +70,13 @@ def store_finished_loans(records: DataFrame, output: OutputFolder) -> DataFrame:
     return loans
 
 
-def clean_exports(exports: DataFrame, output: OutputFolder, strict: bool = False) -> DataFrame:
-    """Clean export rows into the stored table `loans`, and return it.
+def clean_exports(
+    exports: DataFrame,
+    output: OutputFolder,
+    strict: bool = False,
+    fields: Sequence[str] = tuple(LOAN_FIELDS),
+) -> DataFrame:
+    """Clean the `fields` of export rows into the stored table `loans`, and return it.
 
     An unreadable number becomes null. With `strict`, an unreadable percent stops the job before
     anything is written.
@@ -79,4 +84,5 @@ def clean_exports(exports: DataFrame, output: OutputFolder, strict: bool = False
     require_columns(exports, [*EXPORT_KEYS, LABEL])
     if strict:
         require_readable_percents(exports)
-    return store_finished_loans(typed_records(on_all_cores(exports, EXPORT_KEYS)), output)
+    records = typed_records(on_all_cores(exports, EXPORT_KEYS))
+    return store_finished_loans(records.selectExpr(*EXPORT_KEYS, *fields, LABEL), output)

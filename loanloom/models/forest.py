@@ -1,8 +1,8 @@
 """The random forest, grown by MLlib.
 
 The trees of a forest are independent, so it is grown as several groves side by side, each from all
-the rows, and their votes are averaged. That is the same model, and trains about twice as fast: a
-task keeps split statistics for every open node, and those of one grove fit the processor's caches.
+the rows, and their votes are averaged. That is the same model, and trains faster: every task ships
+split statistics for each open node, and groves fill the cluster with fewer tasks per node.
 """
 
 import random

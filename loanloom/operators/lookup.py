@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.expressions import with_columns
-from loanloom.workspace import held_if_small, staged
+from loanloom.workspace import held_if_small, measured, staged
 
+# A table is broadcast only if its rows, written out as JSON, take at most this many bytes.
+BROADCAST_BYTES = 64 * 2**20
 # The most frequent keys are each dealt out over many tasks. No other key can then hold more than
 # a thousandth of the rows.
 HOT_KEYS = 1000
@@ -21,21 +23,25 @@ class Lookup:
 
     table: DataFrame
     keys: Sequence[str]
-    small: bool
+    can_broadcast: bool
 
     @classmethod
     def of(cls, table: DataFrame, keys: Sequence[str]) -> "Lookup":
         """Compute and measure `table`, for any number of joins."""
         held = held_if_small(table)
-        return cls(staged(table) if held is None else held, keys, small=held is not None)
+        if held is not None:
+            return cls(held, keys, can_broadcast=True)
+        table, seen = measured(table, size="sum(octet_length(to_json(struct(*))))")
+        stored = staged(table)
+        return cls(stored, keys, can_broadcast=seen.get["size"] <= BROADCAST_BYTES)
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Add the table's other columns to `rows`.
 
-        A small table is broadcast. Of a large one, the facts about hot keys are repeated once per
-        salt, and each partition of `rows` joins another of the copies.
+        If the table is too large to broadcast, its facts about hot keys are repeated once per salt,
+        and each partition of `rows` joins another of the copies.
         """
-        if self.small:
+        if self.can_broadcast:
             return _joined(rows, F.broadcast(self.table), self.keys, how)
         frequent = rows.groupBy(*self.keys).count().orderBy(F.desc("count")).limit(HOT_KEYS)
         hot = staged(frequent.selectExpr(*self.keys, f"least(count, {SALTS}) AS _salts"))

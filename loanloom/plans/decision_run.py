@@ -7,7 +7,7 @@ from loanloom.decisions.pricing import Policy
 from loanloom.decisions.reports import PRICED_COLUMNS, BusinessReport
 from loanloom.decisions.thresholds import ThresholdGrid
 from loanloom.ingest.cleaning import EXPORT_KEYS, clean_exports
-from loanloom.models.scorecard import CONSUMER_BOOK_INTERCEPT, Scorecard
+from loanloom.models.scorecard import CONSUMER_BOOK_INTERCEPT, INPUTS, Scorecard
 from loanloom.schema import LABEL, MODEL, OWN_VALUES
 from loanloom.sinks.outputs import OutputFolder
 from loanloom.workspace import together
@@ -44,7 +44,7 @@ def score_exports(
     policy: Policy = Policy(),
 ) -> DataFrame:
     """Clean raw exports, price them by the scorecard, and return each tier's stored economics."""
-    loans = clean_exports(exports, output)
+    loans = clean_exports(exports, output, fields=("loan_amnt", "term", *INPUTS))
     scored = Scorecard.fit(loans, intercept).score(loans).withColumnRenamed(LABEL, "actual_default")
     priced = pricing.price(scored, policy).select(*EXPORT_KEYS, *_SCORED_COLUMNS)
     stored = output.table("scored_loans", priced)

@@ -17,9 +17,9 @@ from pyspark.sql.types import StructType
 from loanloom.functions.expressions import named
 from loanloom.sinks.folders import remove_folder
 
-# Only a table within both limits is ever held by one machine, broadcast or given to one task.
-SMALL_ROWS = 100_000
-SMALL_BYTES = 32 * 2**20
+# A table within both limits is small: it may be held in memory and given to one task.
+SMALL_ROWS = 10_000
+SMALL_BYTES = 8 * 2**20
 
 # The JVM never compiles a method of over 8,000 bytes, and the code that cleans a whole record can
 # be longer. With this setting Spark cuts such code into short methods, which run much faster.

@@ -51,6 +51,7 @@ def output(tmp_path) -> OutputFolder:
 def as_if_huge(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Shrink every size limit, so that a few rows take the ways that billions would."""
     monkeypatch.setattr(workspace, "SMALL_ROWS", 0)
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(lookup, "HOT_KEYS", 2)
     monkeypatch.setattr(lookup, "SALTS", 3)
     monkeypatch.setattr(spreading, "LARGE_PIECE_ROWS", 0)

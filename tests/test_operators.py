@@ -115,10 +115,11 @@ def test_only_a_large_unsplit_file_is_dealt_out(spark):
     assert tasks.count() == spark.sparkContext.defaultParallelism
 
 
-def test_a_table_of_few_but_long_rows_is_not_broadcast(spark, monkeypatch):
+def test_bytes_and_not_rows_decide_on_a_broadcast(spark, monkeypatch):
     monkeypatch.setattr("loanloom.workspace.SMALL_BYTES", 1000)
-    assert Lookup.of(spread(spark, key=["short"]), ["key"]).small
-    assert not Lookup.of(spread(spark, key=["long" * 1000]), ["key"]).small
+    monkeypatch.setattr("loanloom.operators.lookup.BROADCAST_BYTES", 10**6)
+    assert Lookup.of(spark.range(20_000), ["id"]).can_broadcast
+    assert not Lookup.of(spread(spark, id=["long" * 10**6]), ["id"]).can_broadcast
 
 
 @pytest.mark.parametrize(
