@@ -58,7 +58,9 @@ class Commands:
             data_source=source.rstrip("/").rsplit("/", 1)[-1],
             seed=options.seed,
             row_cap=options.row_cap if options.csv or options.records else 0,
+            strict=options.strict,
             fit_on_training_only=options.fit_on_training_only,
+            undo_balancing=options.undo_balancing,
             forest=self._forest(),
             policy=self._policy(),
             grid=self._grid(),
@@ -87,7 +89,7 @@ class Commands:
 
     def load(self) -> None:
         """Load CSV export files of differing layouts into one typed table of finished loans."""
-        load_files(self._records(), self.output, self.options.row_cap)
+        load_files(self._records(), self.output, self.options.row_cap, self.options.strict)
 
     def clean(self) -> None:
         """Turn raw export cells into a typed table of finished loans."""
@@ -176,9 +178,14 @@ class Commands:
         return ForestSettings(self.options.trees, self.options.depth)
 
 
-# Options with a value, in the groups that commands share: each with its default and its meaning.
+# Options, in the groups that commands share: each with its default and its meaning.
 _SEED = {"seed": (DEFAULT_SEED, "seed of all random choices")}
 _ROW_CAP = {"row-cap": (0, "records to read of each CSV file; 0 for all")}
+_STRICT = {"strict": (False, "stop at an unreadable percent cell")}
+_TRAINING = {
+    "fit-on-training-only": (False, "keep test loans out of the medians and category codes"),
+    "undo-balancing": (False, "price at the book's default rate, not at the balanced one"),
+}
 _SIZE = {"size": (DEFAULT_SIZE, "loans in the synthetic book, which is used if no input is given")}
 _INTERCEPT = {"intercept": (CONSUMER_BOOK_INTERCEPT, "the scorecard's intercept")}
 _THRESHOLD = {"threshold": (APPROVAL_THRESHOLD, "approve probabilities below this")}
@@ -211,8 +218,9 @@ def build_parser() -> ArgumentParser:
             command.add_argument(f"--{table}", required=True, help=f"table of {_INPUTS[table]}")
         for group in ({"output": ("outputs", "folder for all that the job writes")}, *groups):
             for option, (default, meaning) in group.items():
+                kind = {"action": "store_true"} if default is False else {"type": type(default)}
                 told = f"{meaning} (default: {default})"
-                command.add_argument(f"--{option}", type=type(default), default=default, help=told)
+                command.add_argument(f"--{option}", default=default, help=told, **kind)
         return command
 
     def choose_input(command: ArgumentParser, tables: Sequence[str], required: bool) -> None:
@@ -226,17 +234,13 @@ def build_parser() -> ArgumentParser:
         command.add_argument("--landing", required=True, help="folder in which Parquet files land")
         command.add_argument("--every", help="like '1 minute'; without it, catch up and stop")
 
-    run = batch(Commands.run, [], _ROW_CAP, _SIZE, _SEED, _FOREST, _POLICY, _GRID)
-    choose_input(run, ["records", "loans"], required=False)
-    run.add_argument(
-        "--fit-on-training-only", action="store_true", help="keep test loans out of the medians"
-    )
+    run_options = (_ROW_CAP, _STRICT, _SIZE, _SEED, _TRAINING, _FOREST, _POLICY, _GRID)
+    choose_input(batch(Commands.run, [], *run_options), ["records", "loans"], required=False)
     batch(Commands.decide, ["scores", "loans"], _POLICY, _GRID)
     batch(Commands.scorecard, ["exports"], _INTERCEPT, _POLICY)
     batch(Commands.profile, ["exports"])
-    choose_input(batch(Commands.load, [], _ROW_CAP), ["records"], required=True)
-    clean = batch(Commands.clean, ["exports"])
-    clean.add_argument("--strict", action="store_true", help="stop at an unreadable percent cell")
+    choose_input(batch(Commands.load, [], _ROW_CAP, _STRICT), ["records"], required=True)
+    batch(Commands.clean, ["exports"], _STRICT)
     batch(Commands.merge, ["exports"])
     batch(Commands.refresh, ["exports", "updates"])
     batch(Commands.train, ["loans"], _SEED, _FOREST)
@@ -264,7 +268,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
             summary = options.job(Commands(spark, options))
             if summary is not None:
                 summary.show(truncate=False)
-    except DataError as problem:
+    except (DataError, FileExistsError) as problem:
         log.error("stopped: %s", problem)
         return 1
     log.info("outputs are in %s", options.output)

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.decisions.pricing import Policy, price_each
 from loanloom.functions import risk
-from loanloom.functions.expressions import literal, named, over, with_columns
+from loanloom.functions.columns import position
 from loanloom.functions.numeric import present, total
 from loanloom.operators.lookup import Lookup
 from loanloom.schema import MODEL
@@ -25,10 +25,7 @@ def price_by_portfolio(
         "recovery_rate": fallback.recovery_rate,
     }
     settings = Lookup.of(portfolios.select("portfolio_id", *usual), ["portfolio_id"])
-    return price_each(
-        settings.attach(scored),
-        *(f"coalesce({present(name)}, {literal(value)})" for name, value in usual.items()),
-    )
+    return price_each(settings.attach(scored).fillna(usual), *map(F.col, usual))
 
 
 def loss_by_loan_type(
@@ -42,25 +39,33 @@ def loss_by_loan_type(
     Loans are summed by day of issue first, so the join to the rates' periods is between two small
     tables, however large a share of the book one purpose has.
     """
-    at_risk = present(risk.expected_loss("default_prob", "1"))
     days = scored.groupBy(*by, "purpose", "issue_date").agg(
-        *named(scores="count(*)", at_risk=total(at_risk))
+        F.count("*").alias("scores"),
+        total(present(risk.expected_loss("default_prob", 1))).alias("at_risk"),
     )
-    periods = recovery_rates.selectExpr(
-        "purpose AS rate_purpose",
+    history = Window.partitionBy("purpose").orderBy("valid_from")
+    periods = recovery_rates.select(
+        F.col("purpose").alias("rate_purpose"),
         "valid_from",
-        f"lead(valid_from) {over(['purpose'], 'valid_from')} AS replaced_on",
-        f"{present('recovery_rate')} AS rate",
+        F.lead("valid_from").over(history).alias("replaced_on"),
+        present("recovery_rate").alias("rate"),
     )
-    in_force = """purpose = rate_purpose AND issue_date >= valid_from
-        AND (replaced_on IS NULL OR issue_date < replaced_on)"""
-    figures = named(
-        scored_count="sum(scores)",
-        flat_rate_count="sum(if(rate IS NULL, scores, 0))",
-        total_el=f"sum(at_risk * (1 - coalesce(rate, {literal(flat_rate)})))",
-        flat_el=f"sum(at_risk * (1 - {literal(flat_rate)}))",
+    issued, at_risk = F.col("issue_date"), F.col("at_risk")
+    is_in_force = [
+        F.col("purpose") == F.col("rate_purpose"),
+        issued >= F.col("valid_from"),
+        F.isnull("replaced_on") | (issued < F.col("replaced_on")),
+    ]
+    return (
+        days.join(periods, is_in_force, "left")
+        .groupBy(*by, "purpose")
+        .agg(
+            F.sum("scores").alias("scored_count"),
+            total(F.when(F.isnull("rate"), F.col("scores"))).alias("flat_rate_count"),
+            F.sum(at_risk * (1 - F.coalesce("rate", F.lit(flat_rate)))).alias("total_el"),
+            F.sum(at_risk * (1 - flat_rate)).alias("flat_el"),
+        )
     )
-    return days.join(periods, F.expr(in_force), "left").groupBy(*by, "purpose").agg(*figures)
 
 
 def watch_list(priced: DataFrame, by: Sequence[str], length: int = WATCH_LIST_LENGTH) -> DataFrame:
@@ -71,13 +76,13 @@ def watch_list(priced: DataFrame, by: Sequence[str], length: int = WATCH_LIST_LE
     """
     loan = ("loan_id", "default_prob", "loan_amnt", "el")
     losses = priced.where("el IS NOT NULL").select(*by, *loan)
-    leaders = with_columns(losses, position=f"row_number() {over(by, 'el DESC, loan_id')}").where(
-        f"position <= {length}"
-    )
-    totals = losses.groupBy(*by).agg(*named(group_el="sum(el)"))
-    group = f"struct({', '.join(by)}) AS group"
+    ranking = losses.withColumn("position", position(by, F.desc("el"), "loan_id"))
+    totals = losses.groupBy(*by).agg(F.sum("el").alias("group_el"))
+    # Inside a struct, a null key matches itself.
+    group = F.struct(*by).alias("group")
     return (
-        leaders.selectExpr("*", group)
-        .join(totals.selectExpr(group, "group_el"), "group")
-        .selectExpr(*by, "position", *loan, "try_divide(el, group_el) AS el_share")
+        ranking.where(F.col("position") <= length)
+        .select("*", group)
+        .join(totals.select(group, "group_el"), "group")
+        .select(*by, "position", *loan, F.try_divide("el", "group_el").alias("el_share"))
     )

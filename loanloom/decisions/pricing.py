@@ -4,10 +4,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from loanloom.functions import risk
-from loanloom.functions.expressions import aliased, literal, named, with_columns
-from loanloom.functions.numeric import present, round_half_even, total, without_nan
+from loanloom.functions.columns import ColumnOrName, mapped
+from loanloom.functions.numeric import Number, present, round_half_even, total, without_nan
 from loanloom.schema import LABEL, MODEL
 
 
@@ -31,64 +32,64 @@ def attach_loans(scores: DataFrame, loans: DataFrame, how: str = "inner") -> Dat
 
 def price(scored: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Add `risk_tier`, `lgd`, `el` and `revenue_est` under one `policy`."""
-    settings = (policy.low_limit, policy.medium_limit, policy.recovery_rate)
-    return price_each(scored, *(literal(float(setting)) for setting in settings))
+    return price_each(scored, policy.low_limit, policy.medium_limit, policy.recovery_rate)
 
 
 def price_each(
-    scored: DataFrame, low_limit: str, medium_limit: str, recovery_rate: str
+    scored: DataFrame, low_limit: Number, medium_limit: Number, recovery_rate: Number
 ) -> DataFrame:
-    """`price` with settings that are expressions, and so may differ from loan to loan.
+    """`price` with settings that may be columns, and so differ from loan to loan.
 
     Loss and revenue are each null if a number that they need is missing. The months come from
     `term_num` if there is such a column, else from the text `term`, else they are the usual ones.
     """
+    months = F.lit(risk.USUAL_MONTHS)
     if "term_num" in scored.columns:
-        months = f"coalesce({present('term_num')}, {literal(risk.USUAL_MONTHS)})"
-    else:
-        months = risk.term_months("term" if "term" in scored.columns else "''")
+        months = F.coalesce(present("term_num"), months)
+    elif "term" in scored.columns:
+        months = mapped("term", risk.TERM_MONTHS, risk.USUAL_MONTHS)
     inputs = {name: present(name) for name in ("default_prob", "loan_amnt", "int_rate")}
-    return with_columns(
-        with_columns(scored, **inputs, term_num=months, lgd=f"1 - {recovery_rate}"),
-        risk_tier=risk.risk_tier("default_prob", low_limit, medium_limit),
-        el=risk.expected_loss("default_prob", "lgd"),
-        revenue_est=risk.expected_revenue("default_prob"),
-    )
+    inputs |= {"term_num": months, "lgd": F.lit(1.0 - recovery_rate)}
+    prices = {
+        "risk_tier": risk.risk_tier(F.col("default_prob"), low_limit, medium_limit),
+        "el": risk.expected_loss("default_prob", F.col("lgd")),
+        "revenue_est": risk.expected_revenue("default_prob"),
+    }
+    return scored.withColumns(inputs).withColumns(prices)
 
 
-def subtotals(priced: DataFrame, by: Sequence[Column | str], **more_sums: str) -> DataFrame:
+def subtotals(priced: DataFrame, by: Sequence[ColumnOrName], *more_sums: Column) -> DataFrame:
     """The counts and sums of priced loans that all reports are made from.
 
     They add up across groups and batches, so one pass by fine groups serves several reports.
     """
-    figures = named(
-        scores="count(*)",
-        defaults="sum(actual_default)",
-        **{f"{name}_count": f"count({name})" for name in ("loan_amnt", "default_prob", "el")},
-        **{name: total(name) for name in ("loan_amnt", "default_prob", "el", "revenue_est")},
-        **more_sums,
+    averaged = ("loan_amnt", "default_prob", "el")
+    return priced.groupBy(*by).agg(
+        F.count("*").alias("scores"),
+        F.sum("actual_default").alias("defaults"),
+        *(F.count(name).alias(f"{name}_count") for name in averaged),
+        *(total(name).alias(name) for name in (*averaged, "revenue_est")),
+        *more_sums,
     )
-    return priced.groupBy(*by).agg(*figures)
 
 
 def economics_of(totals: DataFrame, by: Sequence[str]) -> DataFrame:
     """Unrounded means and sums per group of `subtotals`. Each skips its own missing values."""
 
-    def mean(name: str) -> str:
-        return f"try_divide(sum({name}), sum({name}_count))"
-
-    figures = named(
-        row_count="sum(scores)",
-        loan_count="sum(loan_amnt_count)",
-        avg_loan=mean("loan_amnt"),
-        avg_pd=mean("default_prob"),
-        avg_el=mean("el"),
-        actual_default_rate="sum(defaults) / sum(scores)",
-        total_el="sum(el)",
-        est_revenue="sum(revenue_est)",
-        net_profit="sum(revenue_est) - sum(el)",
+    def mean(name: str) -> Column:
+        return F.try_divide(F.sum(name), F.sum(f"{name}_count"))
+
+    return totals.groupBy(*by).agg(
+        F.sum("scores").alias("row_count"),
+        F.sum("loan_amnt_count").alias("loan_count"),
+        mean("loan_amnt").alias("avg_loan"),
+        mean("default_prob").alias("avg_pd"),
+        mean("el").alias("avg_el"),
+        (F.sum("defaults") / F.sum("scores")).alias("actual_default_rate"),
+        F.sum("el").alias("total_el"),
+        F.sum("revenue_est").alias("est_revenue"),
+        (F.sum("revenue_est") - F.sum("el")).alias("net_profit"),
     )
-    return totals.groupBy(*by).agg(*figures)
 
 
 def tier_economics(priced: DataFrame, by: Sequence[str] = MODEL) -> DataFrame:
@@ -111,7 +112,6 @@ def business_summary(economics: DataFrame, by: Sequence[str] = MODEL) -> DataFra
 def _tier_report(
     economics: DataFrame, by: Sequence[str], figures: Sequence[str], digits: int
 ) -> DataFrame:
-    rounded = aliased(**{name: round_half_even(name, digits) for name in figures})
-    return economics.selectExpr(
-        *by, "risk_tier", f"{risk.tier_order('risk_tier')} AS tier_order", "loan_count", *rounded
-    )
+    order = risk.tier_order("risk_tier").alias("tier_order")
+    rounded = [round_half_even(name, digits).alias(name) for name in figures]
+    return economics.select(*by, "risk_tier", order, "loan_count", *rounded)

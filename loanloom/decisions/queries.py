@@ -28,12 +28,12 @@ def priced_book(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -
 
 def assign_risk_tiers(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -> DataFrame:
     """Every score's tier, with its loan's amount, rate, income and outcome if the loan is known."""
-    return pricing.price(scored_book(spark, data_dir, "left"), policy).selectExpr(
+    return pricing.price(scored_book(spark, data_dir, "left"), policy).select(
         "loan_id",
         *MODEL,
         "default_prob",
         "risk_tier",
-        "actual_default IS NOT NULL AS loan_known",
+        F.isnotnull("actual_default").alias("loan_known"),
         *OWN_VALUES,
         "actual_default",
     )

@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loanloom.decisions.pricing import Policy, price, tier_economics
 from loanloom.functions import risk
-from loanloom.functions.expressions import literals, named, with_columns
+from loanloom.functions.numeric import with_odds_times
 from loanloom.schema import MODEL
 
 ODDS_FACTORS = (1.0, 1.5, 2.0, 3.0)
@@ -22,9 +23,9 @@ def stressed_economics(
 
     Scaling the odds, unlike scaling the probability, keeps it below 1 and keeps the loans' order.
     """
-    scenarios = with_columns(scored, odds_factor=f"explode(array({literals(odds_factors)}))")
-    raised = "odds_factor * default_prob / (1 + (odds_factor - 1) * default_prob)"
-    priced = price(with_columns(scenarios, default_prob=raised), policy)
+    scenarios = scored.withColumn("odds_factor", F.explode(F.lit(list(odds_factors))))
+    raised = with_odds_times(F.col("default_prob"), F.col("odds_factor"))
+    priced = price(scenarios.withColumn("default_prob", raised), policy)
     return tier_economics(priced, [*by, "odds_factor"])
 
 
@@ -33,14 +34,17 @@ def loss_surprises(priced: DataFrame, by: Sequence[str]) -> DataFrame:
 
     The deviation takes defaults to be independent. A `surprise` beyond about 3 is more than luck.
     """
-    at_stake = risk.expected_loss("1", "lgd")
-    figures = named(
-        loan_count="count(*)",
-        expected_loss="sum(el)",
-        realised_loss=f"sum({risk.expected_loss('actual_default', 'lgd')})",
-        loss_deviation=f"sqrt(sum(default_prob * (1 - default_prob) * {at_stake} * {at_stake}))",
-    )
-    return with_columns(
-        priced.where("el IS NOT NULL").groupBy(*by).agg(*figures),
-        surprise="try_divide(realised_loss - expected_loss, loss_deviation)",
+    probability, at_stake = F.col("default_prob"), F.col("lgd") * F.col("loan_amnt")
+    variance = probability * (1 - probability) * at_stake * at_stake
+    excess = F.col("realised_loss") - F.col("expected_loss")
+    return (
+        priced.where("el IS NOT NULL")
+        .groupBy(*by)
+        .agg(
+            F.count("*").alias("loan_count"),
+            F.sum("el").alias("expected_loss"),
+            F.sum(risk.expected_loss("actual_default", F.col("lgd"))).alias("realised_loss"),
+            F.sqrt(F.sum(variance)).alias("loss_deviation"),
+        )
+        .withColumn("surprise", F.try_divide(excess, "loss_deviation"))
     )

@@ -4,24 +4,16 @@ A sweep reads the loans once, not once per threshold: each loan is counted at th
 that approves it, and running sums over those few counts give all thresholds.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.decisions.pricing import subtotals
 from loanloom.functions import risk
-from loanloom.functions.expressions import (
-    EARLIER,
-    SO_FAR,
-    aliased,
-    literal,
-    literals,
-    named,
-    over,
-    with_columns,
-)
+from loanloom.functions.columns import earlier_rows, position, rows_so_far
 from loanloom.functions.numeric import grid_point, grid_points_reached, round_half_even, total
 from loanloom.operators.distributions import fill_slots
 from loanloom.operators.running import running_totals
@@ -60,17 +52,14 @@ class ThresholdGrid:
         if self.steps < 2 or not self.low < self.high:
             raise ValueError("a grid needs at least two steps, and low below high")
 
-    def threshold(self, step: str) -> str:
+    def threshold(self, step: Column) -> Column:
         """The threshold of a step, counting from 0."""
-        return grid_point(step, *self._shape())
+        return grid_point(step, self.low, self.high, self.steps - 1)
 
     def first_approving_step(self) -> Column:
         """The first `step` that approves a priced row; one past the last if none does."""
-        reached = grid_points_reached("default_prob", *self._shape())
-        return F.expr(f"coalesce({reached}, {self.steps}) AS step")
-
-    def _shape(self) -> tuple[str, str, int]:
-        return literal(float(self.low)), literal(float(self.high)), self.steps - 1
+        reached = grid_points_reached(F.col("default_prob"), self.low, self.high, self.steps - 1)
+        return F.coalesce(reached, F.lit(self.steps)).alias("step")
 
 
 def sweep(
@@ -90,28 +79,28 @@ def sweep_of(
 
     A step that approves no further loan adds an exact 0, so it always ties with the one before.
     """
-    sums = _APPROVED_SUMS | {name: name for name in also}
-    by_step = totals.groupBy(*by, "step").agg(*named(**{name: f"sum({name})" for name in sums}))
-    approved = fill_slots(by_step, by, "step", grid.steps + 1, list(sums)).selectExpr(
-        *by,
-        "step",
-        f"sum(scores) {over(by)} AS scored_count",
-        *(f"sum({name}) {over(by, 'step', SO_FAR)} AS {summed}" for name, summed in sums.items()),
+    sums, so_far = _APPROVED_SUMS | {name: name for name in also}, rows_so_far(by, "step")
+    by_step = totals.groupBy(*by, "step").agg(*(F.sum(name).alias(name) for name in sums))
+    derived = {
+        "threshold": round_half_even(grid.threshold(F.col("step")), 4),
+        "approval_rate": F.col("n_approved") / F.col("scored_count"),
+        "net_profit": _net_profit(),
+    }
+    return (
+        fill_slots(by_step, by, "step", grid.steps + 1, list(sums))
+        .withColumn("scored_count", F.sum("scores").over(Window.partitionBy(*by)))
+        .withColumns({summed: F.sum(name).over(so_far) for name, summed in sums.items()})
+        .where(F.col("step") < grid.steps)
+        .withColumns(derived)
+        .select(*by, "scored_count", *SWEEP_FIGURES, *also)
     )
-    return with_columns(
-        approved.where(f"step < {grid.steps}"),
-        threshold=round_half_even(grid.threshold("step"), 4),
-        approval_rate="n_approved / scored_count",
-        net_profit="total_revenue - total_el",
-    ).selectExpr(*by, "scored_count", *SWEEP_FIGURES, *also)
 
 
 def mark_optimal(
     swept: DataFrame, by: Sequence[str] = MODEL, profit: str = "net_profit"
 ) -> DataFrame:
     """Add `is_optimal`: true at each group's highest `profit`, on a tie at the lowest threshold."""
-    best_first = over(by, f"{profit} DESC, step")
-    return swept.selectExpr("*", f"row_number() {best_first} = 1 AS is_optimal")
+    return swept.withColumn("is_optimal", position(by, F.desc(profit), "step") == 1)
 
 
 def optimal(swept: DataFrame, by: Sequence[str] = MODEL, profit: str = "net_profit") -> DataFrame:
@@ -129,13 +118,11 @@ def recovery_sensitivity(
 
     Loss is proportional to the share not recovered, so one sweep at total loss serves them all.
     """
-    unrecovered = with_columns(priced, el=risk.expected_loss("default_prob", "1"))
-    at_total_loss = sweep(unrecovered, by, grid)
-    loss = "total_el * (1 - recovery_pct / 100)"
-    scenarios = with_columns(
-        with_columns(at_total_loss, recovery_pct=f"explode(array({literals(percents)}))"),
-        total_el=loss,
-        net_profit=f"total_revenue - {loss}",
+    scenarios = (
+        sweep(priced.withColumn("el", risk.expected_loss("default_prob", 1)), by, grid)
+        .withColumn("recovery_pct", F.explode(F.lit(list(percents))))
+        .withColumn("total_el", F.col("total_el") * (1 - F.col("recovery_pct") / 100))
+        .withColumn("net_profit", _net_profit())
     )
     return optimal(scenarios, [*by, "recovery_pct"])
 
@@ -148,23 +135,25 @@ def backtest(
     Realised profit prices the same approved loans by their outcome in place of their probability.
     """
     by_year = [*by, "test_year"]
-    dated = with_columns(priced.where("issue_date IS NOT NULL"), test_year="year(issue_date)")
+    dated = priced.where("issue_date IS NOT NULL").withColumn("test_year", F.year("issue_date"))
     earned = total(risk.expected_revenue("actual_default"))
-    lost = total(risk.expected_loss("actual_default", "lgd"))
+    lost = total(risk.expected_loss("actual_default", F.col("lgd")))
     totals = subtotals(
-        dated, [*by_year, grid.first_approving_step()], realised_profit=f"{earned} - {lost}"
+        dated, [*by_year, grid.first_approving_step()], (earned - lost).alias("realised_profit")
     )
-    history = with_columns(
-        sweep_of(totals, by_year, grid, also=["realised_profit"]),
-        earlier_profit=f"sum(net_profit) {over([*by, 'step'], 'test_year', EARLIER)}",
-    ).where("earlier_profit IS NOT NULL")
-    return optimal(history, by_year, "earlier_profit").selectExpr(
+    earlier_years = earlier_rows([*by, "step"], "test_year")
+    history = (
+        sweep_of(totals, by_year, grid, also=["realised_profit"])
+        .withColumn("earlier_profit", F.sum("net_profit").over(earlier_years))
+        .where("earlier_profit IS NOT NULL")
+    )
+    return optimal(history, by_year, "earlier_profit").select(
         *by_year,
         "threshold",
         "scored_count",
         "n_approved",
         "n_defaults",
-        "net_profit AS expected_profit",
+        F.col("net_profit").alias("expected_profit"),
         "realised_profit",
     )
 
@@ -175,27 +164,31 @@ def exact_cutoff(priced: DataFrame, by: Sequence[str] = MODEL) -> DataFrame:
     On a tie it approves the fewest loans. If none earns anything, it is null and approves nobody.
     """
     by_score = priced.groupBy(*by, "default_prob").agg(
-        *named(
-            scores="count(*)",
-            defaults="sum(actual_default)",
-            profit=f"{total('revenue_est')} - {total('el')}",
-        )
+        F.count("*").alias("scores"),
+        F.sum("actual_default").alias("defaults"),
+        (total("revenue_est") - total("el")).alias("profit"),
     )
-    missing_last = "coalesce(default_prob, double('inf'))"
+    missing_last = F.coalesce("default_prob", F.lit(math.inf))
     curve = running_totals(by_score, by, missing_last, ["scores", "defaults", "profit"])
     # Only a score that itself earns something can beat the one before it. Saying so keeps float
     # error at the edges of blocks from breaking ties.
-    is_candidate = "default_prob IS NOT NULL AND profit > 0 AND profit_running > 0"
-    best = "min(struct(-profit_running AS loss, default_prob, scores_running, defaults_running))"
-    figures = aliased(
-        cutoff="best.default_prob",
-        n_approved="coalesce(best.scores_running, 0)",
-        approval_rate="coalesce(best.scores_running, 0) / scored_count",
-        n_defaults="coalesce(best.defaults_running, 0)",
-        net_profit="coalesce(-best.loss, 0)",
-    )
+    is_candidate = F.expr("default_prob IS NOT NULL AND profit > 0 AND profit_running > 0")
+    loss = F.negative("profit_running").alias("loss")
+    candidate = F.struct(loss, "default_prob", "scores_running", "defaults_running")
+    approved = F.zeroifnull("best.scores_running")
     return (
         curve.groupBy(*by)
-        .agg(*named(best=f"{best} FILTER (WHERE {is_candidate})", scored_count="sum(scores)"))
-        .selectExpr(*by, *figures)
+        .agg(F.min(F.when(is_candidate, candidate)).alias("best"), F.sum("scores").alias("size"))
+        .select(
+            *by,
+            F.col("best.default_prob").alias("cutoff"),
+            approved.alias("n_approved"),
+            (approved / F.col("size")).alias("approval_rate"),
+            F.zeroifnull("best.defaults_running").alias("n_defaults"),
+            F.zeroifnull(F.negative("best.loss")).alias("net_profit"),
+        )
     )
+
+
+def _net_profit() -> Column:
+    return F.col("total_revenue") - F.col("total_el")

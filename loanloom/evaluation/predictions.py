@@ -2,32 +2,29 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from loanloom.evaluation.ranking import present_scores
-from loanloom.functions.expressions import named, over
 from loanloom.functions.numeric import total
+from loanloom.functions.risk import predicted_default
 from loanloom.operators.distributions import histogram
 from loanloom.profiling.book import with_status_label
 from loanloom.workspace import staged
 
-# 1 if the probability is above one half, else 0; null without a probability.
-PREDICTED_DEFAULT = "int(default_prob > 0.5d)"
+_REPORT_COLUMNS = ("row_label", "precision_score", "recall_score", "f1_score", "support")
 
 
 def confusion_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group, how many loans were predicted to default or to be paid, truly and falsely."""
-
-    def cell(predicted: int, actual: int) -> str:
-        return f"count_if({PREDICTED_DEFAULT} = {predicted} AND actual_default = {actual})"
-
-    counts = named(
-        true_defaults=cell(1, 1),
-        false_defaults=cell(1, 0),
-        true_paid=cell(0, 0),
-        false_paid=cell(0, 1),
+    predicted, happened = predicted_default("default_prob") == 1, F.col("actual_default") == 1
+    groups = present_scores(scored).groupBy(*by)
+    return groups.agg(
+        F.count_if(predicted & happened).alias("true_defaults"),
+        F.count_if(predicted & ~happened).alias("false_defaults"),
+        F.count_if(~predicted & ~happened).alias("true_paid"),
+        F.count_if(~predicted & happened).alias("false_paid"),
     )
-    return present_scores(scored).groupBy(*by).agg(*counts)
 
 
 def classification_report(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -36,31 +33,28 @@ def classification_report(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     A measure with nothing to divide by is 0. Accuracy stands in the column of F1.
     """
 
-    def measures(right: str, wrongly_in: str, wrongly_out: str) -> str:
-        return f"""struct(
-            coalesce(try_divide({right}, {right} + {wrongly_in}), 0d) AS p,
-            coalesce(try_divide({right}, {right} + {wrongly_out}), 0d) AS r,
-            coalesce(try_divide(2 * {right}, 2 * {right} + {wrongly_in} + {wrongly_out}), 0d) AS f,
-            {right} + {wrongly_out} AS n)"""
-
-    classes = confusion_counts(scored, by).selectExpr(
-        *by,
-        f"{measures('true_paid', 'false_paid', 'false_defaults')} AS a",
-        f"{measures('true_defaults', 'false_defaults', 'false_paid')} AS b",
-        "true_paid + true_defaults AS correct",
-        "true_paid + true_defaults + false_paid + false_defaults AS n",
-    )
-    return classes.selectExpr(
-        *by,
-        """stack(5,
-            'Paid', a.p, a.r, a.f, a.n,
-            'Default', b.p, b.r, b.f, b.n,
-            'accuracy', NULL, NULL, correct / n, n,
-            'macro avg', (a.p + b.p) / 2, (a.r + b.r) / 2, (a.f + b.f) / 2, n,
-            'weighted avg', (a.p * a.n + b.p * b.n) / n, (a.r * a.n + b.r * b.n) / n,
-                (a.f * a.n + b.f * b.n) / n, n
-        ) AS (row_label, precision_score, recall_score, f1_score, support)""",
+    def measures(right: Column, predicted: Column, actual: Column) -> list[Column]:
+        ratios = [(right, predicted), (right, actual), (2 * right, predicted + actual)]
+        return [F.zeroifnull(F.try_divide(part, whole)) for part, whole in ratios]
+
+    def row(label: str, scores: Sequence[Column | None], support: Column) -> Column:
+        cells = zip(_REPORT_COLUMNS, [label, *scores, support])
+        return F.struct([F.lit(value).alias(name) for name, value in cells])
+
+    true_paid, false_paid = F.col("true_paid"), F.col("false_paid")
+    true_defaults, false_defaults = F.col("true_defaults"), F.col("false_defaults")
+    paid, defaulted = true_paid + false_defaults, true_defaults + false_paid
+    of_paid = measures(true_paid, true_paid + false_paid, paid)
+    of_defaulted = measures(true_defaults, true_defaults + false_defaults, defaulted)
+    size, pairs = paid + defaulted, list(zip(of_paid, of_defaulted))
+    rows = F.array(
+        row("Paid", of_paid, paid),
+        row("Default", of_defaulted, defaulted),
+        row("accuracy", [None, None, (true_paid + true_defaults) / size], size),
+        row("macro avg", [(a + b) / 2 for a, b in pairs], size),
+        row("weighted avg", [(a * paid + b * defaulted) / size for a, b in pairs], size),
     )
+    return confusion_counts(scored, by).select(*by, F.inline(rows))
 
 
 def score_histogram(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -78,23 +72,29 @@ def tier_migration(priced: DataFrame) -> DataFrame:
     """
     patterns = (
         priced.groupBy("loan_id", "actual_default", "loan_amnt")
-        .agg(*named(verdicts="sort_array(collect_list(struct(model_name, risk_tier)))"))
+        .agg(F.sort_array(F.collect_list(F.struct("model_name", "risk_tier"))).alias("verdicts"))
         .groupBy("verdicts")
-        .agg(*named(loans="count(*)", defaults="sum(actual_default)", amount="sum(loan_amnt)"))
-    )
-    move = named(
-        model_a="a.model_name", model_b="b.model_name", tier_a="a.risk_tier", tier_b="b.risk_tier"
-    )
-    figures = named(
-        loan_count="sum(loans)",
-        actual_default_rate="sum(defaults) / sum(loans)",
-        total_amount=total("amount"),
+        .agg(
+            F.count("*").alias("loans"),
+            F.sum("actual_default").alias("defaults"),
+            F.sum("loan_amnt").alias("amount"),
+        )
     )
-    from_tier = over(["model_a", "model_b", "tier_a"])
+    later_verdicts = F.slice("verdicts", F.col("place") + 2, F.size("verdicts"))
+    in_tier_a = F.sum("loan_count").over(Window.partitionBy("model_a", "model_b", "tier_a"))
     return (
-        patterns.selectExpr("*", "posexplode(verdicts) AS (place, a)")
-        .selectExpr("*", "explode(slice(verdicts, place + 2, size(verdicts))) AS b")
-        .groupBy(*move)
-        .agg(*figures)
-        .selectExpr("*", f"loan_count / sum(loan_count) {from_tier} AS share_of_tier_a")
+        patterns.select("*", F.posexplode("verdicts").alias("place", "a"))
+        .withColumn("b", F.explode(later_verdicts))
+        .groupBy(
+            F.col("a.model_name").alias("model_a"),
+            F.col("b.model_name").alias("model_b"),
+            F.col("a.risk_tier").alias("tier_a"),
+            F.col("b.risk_tier").alias("tier_b"),
+        )
+        .agg(
+            F.sum("loans").alias("loan_count"),
+            (F.sum("defaults") / F.sum("loans")).alias("actual_default_rate"),
+            total("amount").alias("total_amount"),
+        )
+        .withColumn("share_of_tier_a", F.col("loan_count") / in_tier_a)
     )

@@ -22,14 +22,9 @@ def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
 def auc_by_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a model ranks badly or is biased: each portfolio's AUC, predicted and actual rate."""
     by = [*MODEL, "portfolio_id"]
-    return ranking.ranking_metrics(scored_book(spark, data_dir), by).selectExpr(
-        *by,
-        "scored_count",
-        "default_count",
-        "mean_prob",
-        "base_rate AS actual_default_rate",
-        "auc",
-    )
+    figures = ("scored_count", "default_count", "mean_prob", "base_rate", "auc")
+    metrics = ranking.ranking_metrics(scored_book(spark, data_dir), by)
+    return metrics.select(*by, *figures).withColumnRenamed("base_rate", "actual_default_rate")
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,11 @@ by default, interpolates precision, and takes one group at a time.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanloom.functions.expressions import SO_FAR, aliased, literal, named, over, with_columns
-from loanloom.functions.numeric import present
+from loanloom.functions.columns import rows_so_far
+from loanloom.functions.numeric import present, total
 from loanloom.operators.lookup import Lookup
 from loanloom.operators.running import ranked, running_totals
 from loanloom.workspace import settled
@@ -20,41 +20,40 @@ AUC_GAP = 0.002
 
 # The bins of `bounded_auc` per unit of log-odds. Doubles span fewer than 800 such units.
 _BINS_PER_UNIT = 1024
-# The pairs of a defaulted and a paid loan can be too many for a whole number.
-_ALL_PAIRS = "double(sum(defaults)) * sum(paid)"
-_AUC = f"try_divide(sum(paid * (defaults_running - defaults / 2)), {_ALL_PAIRS})"
+_POINT_TYPE = "struct<point_no: bigint, threshold: double, fpr: double, tpr: double>"
 
 
 def present_scores(scored: DataFrame) -> DataFrame:
     """The rows whose probability is neither null nor NaN."""
-    return scored.where(f"{present('default_prob')} IS NOT NULL")
+    return scored.where(present("default_prob").isNotNull())
 
 
 def score_curve(
-    scored: DataFrame, by: Sequence[str], weight: str = "1", peek: str | None = None
+    scored: DataFrame, by: Sequence[str], weight: str | None = None, peek: Column | None = None
 ) -> DataFrame:
     """The `defaults` and `paid` loans at each distinct score, running from the riskiest down."""
-    counts = present_scores(scored).groupBy(*by, "default_prob").agg(*named(**_outcomes(weight)))
-    return running_totals(counts, by, "-default_prob", ["defaults", "paid"], peek)
+    counts = present_scores(scored).groupBy(*by, "default_prob").agg(*_outcome_counts(weight))
+    return running_totals(counts, by, F.negative("default_prob"), ["defaults", "paid"], peek)
 
 
-def ranking_metrics(scored: DataFrame, by: Sequence[str], weight: str = "1") -> DataFrame:
+def ranking_metrics(scored: DataFrame, by: Sequence[str], weight: str | None = None) -> DataFrame:
     """Per group: counts, `mean_prob`, `base_rate`, and the exact `auc` and `avg_precision`.
 
-    Each row counts `weight` times. Ties count half in the AUC, and enter the precision together.
+    Ties count half in the AUC, and enter the precision together. With `weight`, a row counts as
+    often as that column says.
     """
-    size = "sum(defaults + paid)"
-    precision = "defaults_running / (defaults_running + paid_running)"
-    figures = named(
-        scored_count=size,
-        default_count="sum(defaults)",
-        paid_count="sum(paid)",
-        mean_prob=f"sum(default_prob * (defaults + paid)) / {size}",
-        base_rate=f"sum(defaults) / {size}",
-        auc=_AUC,
-        avg_precision=f"try_divide(sum(defaults * ({precision})), sum(defaults))",
+    defaults, caught = F.col("defaults"), F.col("defaults_running")
+    loans, precision = defaults + F.col("paid"), caught / (caught + F.col("paid_running"))
+    groups = score_curve(scored, by, weight).groupBy(*by)
+    return groups.agg(
+        F.sum(loans).alias("scored_count"),
+        F.sum(defaults).alias("default_count"),
+        F.sum("paid").alias("paid_count"),
+        (F.sum(F.col("default_prob") * loans) / F.sum(loans)).alias("mean_prob"),
+        (F.sum(defaults) / F.sum(loans)).alias("base_rate"),
+        _auc().alias("auc"),
+        F.try_divide(F.sum(defaults * precision), F.sum(defaults)).alias("avg_precision"),
     )
-    return score_curve(scored, by, weight).groupBy(*by).agg(*figures)
 
 
 def roc_points(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -62,24 +61,18 @@ def roc_points(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
     A score is left out if the curve takes the same step there as at the next lower score.
     """
-    step = "struct(defaults, paid)"
-    is_first = "defaults_running + paid_running = defaults + paid"
+    step = F.struct("defaults", "paid")
+    is_first = F.expr("defaults_running + paid_running = defaults + paid")
     corners = (
-        score_curve(scored, by, peek=step)
-        .where(f"({is_first} OR NOT {step} <=> next) AND defaults_total > 0 AND paid_total > 0")
-        .selectExpr(
-            *by,
-            "default_prob AS threshold",
-            "paid_running / paid_total AS fpr",
-            "defaults_running / defaults_total AS tpr",
-            "1 AS points",
-        )
-    )
-    origin = "struct(0L AS point_no, double(NULL) AS threshold, 0d AS fpr, 0d AS tpr)"
-    point = "struct(points_running AS point_no, threshold, fpr, tpr)"
-    return running_totals(corners, by, "-threshold", ["points"]).selectExpr(
-        *by, f"inline(if(points_running = 1, array({origin}, {point}), array({point})))"
+        _with_rates(score_curve(scored, by, peek=step))
+        .where(is_first | ~step.eqNullSafe(F.col("next")))
+        .select(*by, "default_prob", "fpr", "tpr", F.lit(1).alias("points"))
     )
+    origin = F.struct(F.lit(0), F.lit(None), F.lit(0), F.lit(0)).cast(_POINT_TYPE)
+    point = F.struct("points_running", "default_prob", "fpr", "tpr").cast(_POINT_TYPE)
+    points = F.when(F.col("points_running") == 1, F.array(origin, point)).otherwise(F.array(point))
+    numbered = running_totals(corners, by, F.negative("default_prob"), ["points"])
+    return numbered.select(*by, F.inline(points))
 
 
 def separation(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -88,14 +81,14 @@ def separation(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     Declining from `threshold` up catches the share `tpr` of the defaults and loses the share `fpr`
     of the good loans. No other threshold has a larger gap between the two, the `ks_statistic`.
     """
-    rates = with_columns(
-        score_curve(scored, by).where("defaults_total > 0 AND paid_total > 0"),
-        tpr="defaults_running / defaults_total",
-        fpr="paid_running / paid_total",
+    gap = (F.col("tpr") - F.col("fpr")).alias("ks_statistic")
+    point = F.struct(gap, F.col("default_prob").alias("threshold"), "tpr", "fpr")
+    return (
+        _with_rates(score_curve(scored, by))
+        .groupBy(*by)
+        .agg((2 * _auc() - 1).alias("gini"), F.max(point).alias("widest"))
+        .select(*by, "gini", "widest.*")
     )
-    widest = "max(struct(tpr - fpr AS ks_statistic, default_prob AS threshold, tpr, fpr))"
-    figures = named(gini=f"2 * {_AUC} - 1", widest=widest)
-    return rates.groupBy(*by).agg(*figures).select(*by, "gini", "widest.*")
 
 
 def calibration_deciles(scored: DataFrame, by: Sequence[str], tie_break: str) -> DataFrame:
@@ -104,20 +97,20 @@ def calibration_deciles(scored: DataFrame, by: Sequence[str], tie_break: str) ->
     `captured_share` is the share of all defaults that a band and the riskier ones hold.
     """
     scores = present_scores(scored).select(*by, "default_prob", tie_break, "actual_default")
-    figures = named(
-        loan_count="count(*)",
-        min_prob="min(default_prob)",
-        max_prob="max(default_prob)",
-        mean_prob="avg(default_prob)",
-        default_count="sum(actual_default)",
-        actual_default_rate="avg(actual_default)",
-    )
-    captured = f"sum(default_count) {over(by, 'decile', SO_FAR)}"
+    captured = F.sum("default_count").over(rows_so_far(by, "decile"))
+    all_defaults = F.sum("default_count").over(Window.partitionBy(*by))
     return (
         ranked(scores, by, [F.desc("default_prob"), tie_break])
-        .groupBy(*by, *named(decile="int(10 * rank div group_size) + 1"))
-        .agg(*figures)
-        .selectExpr("*", f"try_divide({captured}, sum(default_count) {over(by)}) AS captured_share")
+        .groupBy(*by, F.expr("int(10 * rank div group_size) + 1").alias("decile"))
+        .agg(
+            F.count("*").alias("loan_count"),
+            F.min("default_prob").alias("min_prob"),
+            F.max("default_prob").alias("max_prob"),
+            F.avg("default_prob").alias("mean_prob"),
+            F.sum("actual_default").alias("default_count"),
+            F.avg("actual_default").alias("actual_default_rate"),
+        )
+        .withColumn("captured_share", F.try_divide(captured, all_defaults))
     )
 
 
@@ -127,36 +120,53 @@ def bounded_auc(scored: DataFrame, by: Sequence[str], max_gap: float = AUC_GAP)
     Scores are counted in narrow bins. Only the pairs inside one bin are in doubt, and not even
     those if all its scores are equal. A group whose scores crowd too closely is sorted after all.
     """
-    inner_bin = f"floor(ln(try_divide(default_prob, 1 - default_prob)) * {_BINS_PER_UNIT})"
+    score = F.col("default_prob")
+    inner_bin = F.floor(F.ln(F.try_divide(score, 1 - score)) * _BINS_PER_UNIT)
     # Scores of 0 and 1 have no log-odds, and get bins at either end.
-    bin_no = f"coalesce({inner_bin}, floor((default_prob - 0.5d) * 1e12))"
-    figures = named(
-        default_count="sum(defaults)",
-        paid_count="sum(paid)",
-        auc=_AUC,
-        gap=f"try_divide(sum(if(is_mixed, double(defaults) * paid, 0)), {_ALL_PAIRS})",
-    )
+    bin_no = F.coalesce(inner_bin, F.floor((score - 0.5) * 1e12))
+    pairs_in_doubt = F.when(F.col("is_mixed"), F.col("defaults").cast("double") * F.col("paid"))
     estimates = settled(
         present_scores(scored)
-        .groupBy(*by, *named(bin=bin_no))
-        .agg(*named(**_outcomes("1"), is_mixed="min(default_prob) < max(default_prob)"))
-        .selectExpr("*", f"sum(defaults) {over(by, 'bin DESC', SO_FAR)} AS defaults_running")
+        .groupBy(*by, bin_no.alias("bin"))
+        .agg(*_outcome_counts(), (F.min(score) < F.max(score)).alias("is_mixed"))
+        .withColumn("defaults_running", F.sum("defaults").over(rows_so_far(by, F.desc("bin"))))
         .groupBy(*by)
-        .agg(*figures)
+        .agg(
+            F.sum("defaults").alias("default_count"),
+            F.sum("paid").alias("paid_count"),
+            _auc().alias("auc"),
+            _share_of_all_pairs(pairs_in_doubt).alias("gap"),
+        )
     )
-    is_crowded = f"coalesce(gap > {literal(max_gap)}, false)"
-    crowded = estimates.where(is_crowded).select(*by)
+    is_crowded = F.zeroifnull("gap") > max_gap
+    crowded = estimates.where(is_crowded)
     if not crowded.isEmpty():
         exact = ranking_metrics(Lookup.of(crowded, by).attach(scored, "left_semi"), by)
-        estimates = estimates.where(f"NOT {is_crowded}").union(
-            with_columns(exact, gap="0d").select(*estimates.columns)
-        )
-    limits = aliased(auc_low="auc - gap / 2", auc_high="auc + gap / 2")
-    return estimates.selectExpr(*by, "default_count", "paid_count", "auc", *limits)
+        exact = exact.withColumn("gap", F.lit(0.0)).select(*estimates.columns)
+        estimates = estimates.where(~is_crowded).union(exact)
+    auc, margin = F.col("auc"), F.col("gap") / 2
+    return estimates.withColumns({"auc_low": auc - margin, "auc_high": auc + margin}).drop("gap")
+
+
+def _outcome_counts(weight: str | None = None) -> list[Column]:
+    times, label = F.col(weight) if weight else 1, F.col("actual_default")
+    return [F.sum(times * label).alias("defaults"), F.sum(times * (1 - label)).alias("paid")]
+
+
+def _with_rates(curve: DataFrame) -> DataFrame:
+    """A `score_curve` with the shares of all defaulted and paid loans from each score up."""
+    return (
+        curve.where("defaults_total > 0 AND paid_total > 0")
+        .withColumn("tpr", F.col("defaults_running") / F.col("defaults_total"))
+        .withColumn("fpr", F.col("paid_running") / F.col("paid_total"))
+    )
+
+
+def _auc() -> Column:
+    """A paid loan is outranked by the defaults above its score, and by half of those at it."""
+    return _share_of_all_pairs(F.col("paid") * (F.col("defaults_running") - F.col("defaults") / 2))
 
 
-def _outcomes(weight: str) -> dict[str, str]:
-    return {
-        "defaults": f"sum({weight} * actual_default)",
-        "paid": f"sum({weight} * (1 - actual_default))",
-    }
+def _share_of_all_pairs(pairs: Column) -> Column:
+    """The pairs of a defaulted and a paid loan can be too many for a whole number."""
+    return F.try_divide(total(pairs), F.sum("defaults").cast("double") * F.sum("paid"))

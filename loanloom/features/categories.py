@@ -1,8 +1,8 @@
 """Numbering the texts of a column, in a way that can be reused on later data."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from loanloom.functions.expressions import named, with_columns
 from loanloom.operators.lookup import Lookup
 from loanloom.operators.running import ranked_labels
 
@@ -19,14 +19,14 @@ def code_table(loans: DataFrame) -> DataFrame:
 
     Texts are taken exactly as they are: case, white space and Unicode form all tell them apart.
     """
-    pairs = ", ".join(f"'{name}', {_category(name)}" for name in CODED_FEATURES)
     counts = (
-        loans.selectExpr(f"stack({len(CODED_FEATURES)}, {pairs}) AS (column_name, category)")
+        loans.select([_category(name).alias(name) for name in CODED_FEATURES])
+        .unpivot([], list(CODED_FEATURES), *_CODE_KEY)
         .groupBy(*_CODE_KEY)
-        .agg(*named(loan_count="count(*)"))
+        .agg(F.count("*").alias("loan_count"))
     )
     ranks = ranked_labels(counts, ["column_name"], "category")
-    return ranks.selectExpr(*_CODE_KEY, "int(rank) AS code", "loan_count")
+    return ranks.select(*_CODE_KEY, F.col("rank").cast("int").alias("code"), "loan_count")
 
 
 def code_lookup(codes: DataFrame) -> Lookup:
@@ -36,13 +36,12 @@ def code_lookup(codes: DataFrame) -> Lookup:
 
 def encode(loans: DataFrame, codes: Lookup) -> DataFrame:
     """Add the coded features. A category that the table doesn't have gets `UNSEEN_CODE`."""
+    code = F.coalesce("code", F.lit(UNSEEN_CODE)).cast("double")
     for name, feature in CODED_FEATURES.items():
-        asking = with_columns(loans, column_name=f"'{name}'", category=_category(name))
-        loans = codes.attach(asking).selectExpr(
-            *loans.columns, f"double(coalesce(code, {UNSEEN_CODE})) AS {feature}"
-        )
+        asking = loans.withColumns({"column_name": F.lit(name), "category": _category(name)})
+        loans = codes.attach(asking).select(*loans.columns, code.alias(feature))
     return loans
 
 
-def _category(name: str) -> str:
-    return f"coalesce({name}, '{NULL_CATEGORY}')"
+def _category(name: str) -> Column:
+    return F.coalesce(name, F.lit(NULL_CATEGORY))

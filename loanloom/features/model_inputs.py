@@ -3,14 +3,15 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loanloom.features.preprocessing import Preprocessor
 from loanloom.features.scaling import Scaler
 from loanloom.functions.draws import DEFAULT_SEED
-from loanloom.functions.expressions import with_columns
-from loanloom.functions.numeric import present
+from loanloom.functions.numeric import present, with_odds_times
 from loanloom.operators.sampling import (
     TEST_SHARE,
     bootstrap_copies,
@@ -45,20 +46,21 @@ class ModelInputs:
         seed: int = DEFAULT_SEED,
         test_share: float = TEST_SHARE,
         fit_on_training_only: bool = False,
-    ) -> "ModelInputs":
+    ) -> Self:
         """Hold out a stratified test set, and balance the rest.
 
         Balancing comes after the split, so no copy of a test loan can reach a model. Medians and
         codes, which never see the label, come from all loans unless `fit_on_training_only`.
         """
         require_columns(loans, [*keys, *LOAN_COLUMNS])
-        own = ", ".join(f"{present(f'double({name})')} AS {name}" for name in OWN_VALUES)
-        loans = loans.selectExpr(*keys, *LOAN_COLUMNS, f"struct({own}) AS own")
+        own = F.struct([present(name).alias(name) for name in OWN_VALUES])
+        loans = loans.select(*keys, *LOAN_COLUMNS, own.alias("own"))
 
         def draw() -> tuple[DataFrame, DataFrame]:
             sides = stratified_split(loans, keys, test_share, seed)
-            train, test = sides.where(IS_TRAINING), with_columns(sides.where(IS_TEST), copies="0L")
-            return train, bootstrap_copies(train, keys, seed).union(test)
+            train, test = sides.where(IS_TRAINING), sides.where(IS_TEST)
+            drawn = bootstrap_copies(train, keys, seed)
+            return train, drawn.unionByName(test.withColumn("copies", F.lit(0)))
 
         if fit_on_training_only:
             train, drawn = draw()
@@ -89,6 +91,16 @@ class ModelInputs:
         """The held-out loans, at their natural default rate."""
         return self.loans.where(IS_TEST).drop("copies")
 
+    def unbalanced(self, scored: DataFrame) -> DataFrame:
+        """`scored` with the balancing taken out of `default_prob` again.
+
+        A model of the balanced set takes defaults to be as common as paid loans. Scaling its odds
+        by the true odds of the training loans keeps the ranking and restores the default rate.
+        """
+        rate = self.loans.where(IS_TRAINING).select(F.avg(LABEL)).first()[0]
+        corrected = with_odds_times(F.col("default_prob"), rate / (1 - rate))
+        return scored.withColumn("default_prob", corrected)
+
     def save(self, output: OutputFolder) -> None:
         """Write the scaled training set, the test set both scaled and not, and the scaler."""
         spark, scaler, test = self.loans.sparkSession, self.scaler, self.test.drop("own")
@@ -103,4 +115,4 @@ class ModelInputs:
 
 def with_own_values(loans: DataFrame) -> DataFrame:
     """Rows of `ModelInputs.loans` with amount, rate and income as they were before filling."""
-    return with_columns(loans, **{name: f"own.{name}" for name in OWN_VALUES})
+    return loans.withColumns({name: F.col("own")[name] for name in OWN_VALUES})

@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanloom.features.categories import CODED_FEATURES, code_lookup, code_table, encode
-from loanloom.functions.expressions import aliased, literal, literals, mapped, named, with_columns
+from loanloom.functions.columns import at_place, mapped, stacked
 from loanloom.functions.numeric import present
 from loanloom.functions.risk import TERM_MONTHS
 from loanloom.operators.lookup import Lookup
@@ -29,13 +31,6 @@ JOB_YEARS = {"< 1 year": 0, "1 year": 1, **{f"{n} years": n for n in range(2, 10
 UNKNOWN_JOB_YEARS = -1
 GRADE_NUMBERS = {grade: number for number, grade in enumerate(GRADES, 1)}
 
-# The features that follow from a loan's own fields alone, null where those don't give them.
-_OWN_FEATURES = {name: present(f"double({name})") for name in NUMERIC_FIELDS} | {
-    "term_num": mapped("term", TERM_MONTHS),
-    "grade_num": f"double({mapped('grade', GRADE_NUMBERS)})",
-    "emp_length_num": f"double({mapped('emp_length', JOB_YEARS, UNKNOWN_JOB_YEARS)})",
-    "monthly_payment_est": present("double(loan_amnt) * (double(int_rate) / 100) / 12"),
-}
 _MEDIANS_SCHEMA = "feature string, median double"
 
 
@@ -47,7 +42,7 @@ class Preprocessor:
     codes: Lookup
 
     @classmethod
-    def fit(cls, loans: DataFrame) -> "Preprocessor":
+    def fit(cls, loans: DataFrame) -> Self:
         """Learn from `loans`. Stops, naming the feature, if one has no value at all."""
         require_columns(loans, LOAN_FIELDS)
         jobs = {
@@ -58,8 +53,11 @@ class Preprocessor:
 
     def with_gaps(self, loans: DataFrame) -> DataFrame:
         """`loans` with all features, null wherever `transform` would put the median."""
-        ratio = _income_to_loan(self.medians["annual_inc"])
-        return with_columns(encode(loans, self.codes), **_OWN_FEATURES, inc_to_loan=ratio)
+        return (
+            encode(loans, self.codes)
+            .withColumns(_own_features())
+            .withColumn("inc_to_loan", _income_to_loan(self.medians["annual_inc"]))
+        )
 
     def transform(
         self,
@@ -72,13 +70,9 @@ class Preprocessor:
 
         Every feature is complete, except those named in `unfilled`, for reports.
         """
-        features = {name: name for name in FEATURES} | {
-            name: f"coalesce({name}, {literal(median)})"
-            for name, median in self.medians.items()
-            if name not in unfilled
-        }
-        needed = loans.selectExpr(*dict.fromkeys([*keys, *LOAN_FIELDS, *keep]))
-        return self.with_gaps(needed).selectExpr(*keys, *aliased(**features), *keep)
+        needed = loans.select(*dict.fromkeys([*keys, *LOAN_FIELDS, *keep]))
+        fills = {name: median for name, median in self.medians.items() if name not in unfilled}
+        return self.with_gaps(needed).select(*keys, *FEATURES, *keep).fillna(fills)
 
     def save(self, output: OutputFolder) -> None:
         """Write the tables `medians` and `category_codes`."""
@@ -90,7 +84,7 @@ class Preprocessor:
         output.tables(spark, tables)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: OutputFolder) -> "Preprocessor":
+    def load(cls, spark: SparkSession, folder: OutputFolder) -> Self:
         """Read back what `save` wrote."""
         medians = spark.read.schema(_MEDIANS_SCHEMA).parquet(folder.location("medians"))
         codes = spark.read.parquet(folder.location("category_codes"))
@@ -99,9 +93,10 @@ class Preprocessor:
 
 def store_features(loans: DataFrame, output: OutputFolder) -> DataFrame:
     """Fit on `loans`, write their table `features`, and confirm that nothing in it is missing."""
+    # One missing feature makes the sum of all of them missing.
+    is_incomplete = present(sum(map(F.col, FEATURES))).isNull()
     features = Preprocessor.fit(loans).transform(loans)
-    is_incomplete = " OR ".join(f"{present(name)} IS NULL" for name in FEATURES)
-    features, seen = measured(features, incomplete=f"count_if({is_incomplete})")
+    features, seen = measured(features, incomplete=F.count_if(is_incomplete))
     stored = output.table("features", features)
     if seen.get["incomplete"]:
         raise DataError(f"{seen.get['incomplete']} loans still lack a feature after filling")
@@ -110,34 +105,46 @@ def store_features(loans: DataFrame, output: OutputFolder) -> DataFrame:
 
 def fill_statistics(loans: DataFrame, preprocessor: Preprocessor) -> DataFrame:
     """Per feature: how many values were filled and with what, and what the finished one is like."""
-    with_gaps = preprocessor.with_gaps(loans.selectExpr(*LOAN_FIELDS))
+    with_gaps = preprocessor.with_gaps(loans.select(*LOAN_FIELDS))
     medians = preprocessor.medians | column_medians(with_gaps, list(CODED_FEATURES.values()))
-    fill = f"array({literals(medians[name] for name in FEATURES)})[place]"
-    figures = named(
-        filled_count="count_if(value IS NULL)",
-        fill_value=fill,
-        mean_value="avg(filled)",
-        std_value="stddev_pop(filled)",
-        min_value="min(filled)",
-        max_value="max(filled)",
-        residual_missing=f"count_if({present('filled')} IS NULL)",
-    )
-    summary = (
-        with_gaps.selectExpr(f"posexplode(array({', '.join(FEATURES)})) AS (place, value)")
-        .selectExpr("*", f"coalesce(value, {fill}) AS filled")
+    fill = at_place(medians[name] for name in FEATURES)
+    return (
+        with_gaps.select(stacked(FEATURES))
+        .withColumn("filled", F.coalesce("value", fill))
         .groupBy("place")
-        .agg(*figures)
+        .agg(
+            at_place(FEATURES).alias("feature"),
+            F.count_if(F.isnull("value")).alias("filled_count"),
+            fill.alias("fill_value"),
+            F.avg("filled").alias("mean_value"),
+            F.stddev_pop("filled").alias("std_value"),
+            F.min("filled").alias("min_value"),
+            F.max("filled").alias("max_value"),
+            F.count_if(present("filled").isNull()).alias("residual_missing"),
+        )
+        .drop("place")
     )
-    return summary.selectExpr(f"array({literals(FEATURES)})[place] AS feature", "* EXCEPT (place)")
+
+
+def _own_features() -> dict[str, Column]:
+    """The features that follow from a loan's own fields alone, null where those don't give them."""
+    numbers = {name: present(name) for name in NUMERIC_FIELDS}
+    return numbers | {
+        "term_num": mapped("term", TERM_MONTHS),
+        "grade_num": mapped("grade", GRADE_NUMBERS).cast("double"),
+        "emp_length_num": mapped("emp_length", JOB_YEARS, UNKNOWN_JOB_YEARS).cast("double"),
+        "monthly_payment_est": numbers["loan_amnt"] * (numbers["int_rate"] / 100) / 12,
+    }
+
+
+def _income_to_loan(usual_income: float) -> Column:
+    return F.try_divide(F.coalesce("annual_inc", F.lit(usual_income)), "loan_amnt")
 
 
 def _feature_medians(loans: DataFrame) -> dict[str, float]:
     """Income over amount comes last, because it is worked out from filled incomes."""
-    medians = column_medians(loans.selectExpr(*aliased(**_OWN_FEATURES)), list(_OWN_FEATURES))
-    ratios = loans.selectExpr(*aliased(inc_to_loan=_income_to_loan(medians["annual_inc"])))
+    own = _own_features()
+    features = loans.withColumns(own)
+    medians = column_medians(features, list(own))
+    ratios = features.select(_income_to_loan(medians["annual_inc"]).alias("inc_to_loan"))
     return medians | column_medians(ratios, ["inc_to_loan"])
-
-
-def _income_to_loan(usual_income: float) -> str:
-    income = f"coalesce({_OWN_FEATURES['annual_inc']}, {literal(usual_income)})"
-    return f"try_divide({income}, {_OWN_FEATURES['loan_amnt']})"

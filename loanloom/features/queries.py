@@ -1,12 +1,12 @@
 """The feature and sampling jobs, run on the tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanloom.features.categories import CODED_FEATURES, UNSEEN_CODE, code_table
 from loanloom.features.model_inputs import ModelInputs
 from loanloom.features.preprocessing import Preprocessor, fill_statistics, store_features
 from loanloom.features.scaling import Scaler
-from loanloom.functions.expressions import with_columns
 from loanloom.operators import sampling
 from loanloom.schema import LABEL, LOAN_KEY
 from loanloom.sinks.outputs import OutputFolder
@@ -45,8 +45,8 @@ def application_features(spark: SparkSession, data_dir: str) -> DataFrame:
     Preprocessor.fit(read_table(spark, data_dir, "loans")).save(folder)
     applications = distinct_applications(read_table(spark, data_dir, "applications"))
     features = Preprocessor.load(spark, folder).transform(applications, ["application_id"], keep=())
-    unseen = " + ".join(f"int({name} = {UNSEEN_CODE})" for name in CODED_FEATURES.values())
-    return with_columns(features, unseen_count=unseen)
+    unseen = sum((F.col(name) == UNSEEN_CODE).cast("int") for name in CODED_FEATURES.values())
+    return features.withColumn("unseen_count", unseen)
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,5 +76,5 @@ def split_and_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loan's side, copies and scaled features; the sets that models take are written."""
     inputs = ModelInputs.prepare(read_table(spark, data_dir, "loans"))
     inputs.save(OutputFolder.scratch(spark, "model-inputs"))
-    scaled = f"{inputs.scaler.scaled_array()} AS scaled"
-    return inputs.loans.selectExpr(*LOAN_KEY, LABEL, "split", "copies", scaled)
+    scaled = inputs.scaler.scaled_array().alias("scaled")
+    return inputs.loans.select(*LOAN_KEY, LABEL, "split", "copies", scaled)

@@ -1,10 +1,11 @@
 """Scaling features to mean 0 and population variance 1."""
 
 from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loanloom.functions.expressions import literal, with_columns
 from loanloom.schema import FEATURES, DataError
 from loanloom.workspace import small_frame
 
@@ -20,33 +21,28 @@ class Scaler:
     deviations: dict[str, float]
 
     @classmethod
-    def fit(cls, features: DataFrame) -> "Scaler":
+    def fit(cls, features: DataFrame) -> Self:
         """Learn from complete features. A constant one gets deviation 1, and so scales to 0."""
-        found = features.selectExpr(
-            *(f"array(avg({name}), stddev_pop({name}), max({name}))" for name in FEATURES)
-        ).first()
+        figures = [F.array(F.avg(name), F.stddev_pop(name), F.max(name)) for name in FEATURES]
         means, deviations = {}, {}
-        for name, (mean, deviation, largest) in zip(FEATURES, found):
+        for name, (mean, deviation, largest) in zip(FEATURES, features.select(figures).first()):
             if mean is None:
                 raise DataError("there are no loans to scale by")
             is_constant = deviation <= _NOISE * abs(largest)
             means[name], deviations[name] = (largest, 1.0) if is_constant else (mean, deviation)
         return cls(means, deviations)
 
-    def scaled(self) -> dict[str, str]:
-        """The expression for every feature's scaled value, in feature order."""
-        return {
-            name: f"(({name} - {literal(self.means[name])}) / {literal(self.deviations[name])})"
-            for name in FEATURES
-        }
+    def scaled(self) -> dict[str, Column]:
+        """Every feature's scaled value, in feature order."""
+        return {name: (F.col(name) - self.means[name]) / self.deviations[name] for name in FEATURES}
 
-    def scaled_array(self) -> str:
-        """The expression for an array of all `scaled` values."""
-        return f"array({', '.join(self.scaled().values())})"
+    def scaled_array(self) -> Column:
+        """An array of all `scaled` values."""
+        return F.array(*self.scaled().values())
 
     def transform(self, features: DataFrame) -> DataFrame:
         """`features` with each feature replaced by its scaled value."""
-        return with_columns(features, **self.scaled())
+        return features.withColumns(self.scaled())
 
     def figures(self, spark: SparkSession) -> DataFrame:
         """The means and deviations as a table."""

@@ -1,6 +1 @@
-"""The rules for single values, as Spark SQL text made of built-in functions.
-
-Each function takes SQL expressions, usually just column names, and returns one. The rules thus fit
-`selectExpr`, `where` and `spark.sql` alike, and a wide projection is parsed in one go instead of
-being put together by hundreds of calls into the JVM.
-"""
+"""The rules for single values, as column expressions made of Spark's built-in functions."""

@@ -1,6 +1,10 @@
 """Reading the text cells of a loan export."""
 
-from loanloom.functions.expressions import literal, literals, mapped
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from loanloom.functions.columns import ColumnOrName, column, mapped
+from loanloom.functions.numeric import present
 from loanloom.schema import GRADES, MISSING_MARKERS, OUTCOMES
 
 PERCENT_FIELDS = ("int_rate", "revol_util")
@@ -29,120 +33,117 @@ _FIRST_ISSUE_YEAR = 1900
 _CSV_CELL = r'"?((?<=")(?:[^"]++|"")*+|[^,]*+)"?'
 
 
-def trimmed(cell: str) -> str:
+def trimmed(cell: ColumnOrName) -> Column:
     """`cell` without Unicode white space at either end."""
-    return f"btrim({cell}, {literal(_WHITE_SPACE)})"
+    return F.btrim(cell, F.lit(_WHITE_SPACE))
 
 
-def is_blank(cell: str) -> str:
+def is_blank(cell: ColumnOrName) -> Column:
     """Whether `cell` is null or exactly a missing marker."""
-    return f"(coalesce({cell}, '') IN ({literals(MISSING_MARKERS)}))"
+    return F.coalesce(cell, F.lit("")).isin(*MISSING_MARKERS)
 
 
-def unless_blank(cell: str) -> str:
+def unless_blank(cell: ColumnOrName) -> Column:
     """`cell`, or null if it is a missing marker."""
-    return f"if({is_blank(cell)}, NULL, {cell})"
+    return F.when(~is_blank(cell), column(cell))
 
 
-def text(cell: str) -> str:
+def text(cell: ColumnOrName) -> Column:
     """The trimmed text of `cell`, null if it is a missing marker."""
     return trimmed(unless_blank(cell))
 
 
-def number(cell: str) -> str:
+def number(cell: ColumnOrName) -> Column:
     """`cell` as a finite decimal number, else null.
 
     A cast alone is too forgiving: it reads `1d`, `0x1p3`, `inf` and `NaN` as numbers. It can be
     trusted with text that starts and ends in a digit and is not hexadecimal. That is nearly every
     cell, so only the rest pay for trimming and a regular expression.
     """
+    cell = column(cell)
     # The colon is the character after 9.
-    starts_plainly = f"({cell} BETWEEN '1' AND '9:' OR {cell} BETWEEN '0' AND '0:')"
-    ends_in_digit = f"contains('0123456789', substring({cell}, -1))"
-    checked = f"regexp_substr({trimmed(cell)}, {literal(_DECIMAL)})"
-    parsed = f"try_cast(if({starts_plainly} AND {ends_in_digit}, {cell}, {checked}) AS double)"
-    # Adding zero times itself leaves a finite number as it is, and makes NaN of an overflow. Spark
-    # parses only once, in a method of its own, which keeps a row's code short enough for the JIT.
-    return f"nanvl({parsed} + 0 * {parsed}, NULL)"
+    starts_plainly = cell.between("1", "9:") | cell.between("0", "0:")
+    ends_in_digit = F.lit("0123456789").contains(F.substring(cell, -1, 1))
+    checked = F.regexp_substr(trimmed(cell), F.lit(_DECIMAL))
+    parsed = F.when(starts_plainly & ends_in_digit, cell).otherwise(checked).try_cast("double")
+    # Adding zero times itself leaves a finite number as it is, and makes NaN of an overflow.
+    return present(parsed + 0 * parsed)
 
 
-def field_number(field: str) -> str:
+def field_number(field: str) -> Column:
     """The `number` in the column `field`. In a percent field, every % sign is ignored."""
-    return number(f"trim(replace({field}, '%'))" if field in PERCENT_FIELDS else field)
+    return number(F.trim(F.replace(field, F.lit("%"))) if field in PERCENT_FIELDS else field)
 
 
-def is_unreadable(field: str) -> str:
+def is_unreadable(field: str) -> Column:
     """Whether the column `field` claims to hold a number that can't be read."""
-    return f"({field_number(field)} IS NULL AND NOT {is_blank(field)})"
+    return field_number(field).isNull() & ~is_blank(field)
 
 
-def outcome(status: str) -> str:
+def outcome(status: ColumnOrName) -> Column:
     """The label of a status text: 1 defaulted, 0 paid, null for open loans and anything else."""
     return mapped(trimmed(status), OUTCOMES)
 
 
-def is_banner(first_cell: str, status: str) -> str:
+def is_banner(first_cell: ColumnOrName, status: ColumnOrName) -> Column:
     """Whether a record is the legal notice that some exports print below their header.
 
     A record with a status is never one, so no loan can be mistaken for a banner.
     """
-    return f"(coalesce({first_cell} RLIKE '(?i)notes|offered', false) AND {is_blank(status)})"
+    return F.coalesce(first_cell, F.lit("")).rlike("(?i)notes|offered") & is_blank(status)
 
 
-def grade(cell: str) -> str:
+def grade(cell: ColumnOrName) -> Column:
     """A grade cell trimmed and in upper case."""
-    return f"upper({text(cell)})"
+    return F.upper(text(cell))
 
 
-def grade_or_other(cleaned_grade: str) -> str:
+def grade_or_other(cleaned_grade: ColumnOrName) -> Column:
     """A cleaned grade if it is one of A to G, else `other`."""
     return mapped(cleaned_grade, dict(zip(GRADES, GRADES)), "other")
 
 
-def job_length(cell: str) -> str:
+def job_length(cell: ColumnOrName) -> Column:
     """A length of employment, trimmed; `Unknown` if none is stated."""
     stated = text(cell)
-    is_unstated = f"{stated} IS NULL OR {stated} IN ({literals(UNSTATED_JOB_LENGTHS)})"
-    return f"if({is_unstated}, 'Unknown', {stated})"
+    return F.when(~stated.isin(*UNSTATED_JOB_LENGTHS), stated).otherwise("Unknown")
 
 
-def home(cell: str) -> str:
+def home(cell: ColumnOrName) -> Column:
     """A kind of home, trimmed and in upper case; `OTHER` if it is rare, `NAN` if it is missing."""
-    kind = f"coalesce(upper({text(cell)}), 'NAN')"
-    is_rare = " OR ".join(f"{kind} = '{rare}'" for rare in RARE_HOMES)
-    return f"if({is_rare}, 'OTHER', {kind})"
+    kind = F.upper(text(cell))
+    return F.when(kind.isin(*RARE_HOMES), "OTHER").otherwise(F.coalesce(kind, F.lit("NAN")))
 
 
-def fico_from_grade(cleaned_grade: str) -> str:
+def fico_from_grade(cleaned_grade: ColumnOrName) -> Column:
     """The usual credit score for a cleaned grade; a sub-grade such as B3 counts as its letter."""
-    letter = f"substring({cleaned_grade}, 1, 1)"
-    return f"double({mapped(letter, FICO_BY_GRADE, FICO_WITHOUT_GRADE)})"
+    letter = F.substring(cleaned_grade, 1, 1)
+    return mapped(letter, FICO_BY_GRADE, FICO_WITHOUT_GRADE).cast("double")
 
 
-def fico_from_band_top(cell: str) -> str:
+def fico_from_band_top(cell: ColumnOrName) -> Column:
     """The bottom of the score band whose top is in `cell`."""
-    return f"({number(cell)} - {FICO_BAND_WIDTH})"
+    return number(cell) - FICO_BAND_WIDTH
 
 
-def issue_month(cell: str) -> str:
+def issue_month(cell: ColumnOrName) -> Column:
     """The first day of a month written like `Mar-2016`, in any case; null if unreadable."""
-    month = f"find_in_set(lower(substring({trimmed(cell)}, 1, 3)), '{_MONTH_NAMES}')"
-    year = f"regexp_extract({trimmed(cell)}, {literal(_ISSUE_YEAR)})"
-    is_readable = f"{year} >= '{_FIRST_ISSUE_YEAR}' AND {month} > 0"
-    return f"if({is_readable}, make_date(int({year}), {month}, 1), NULL)"
+    month = F.find_in_set(F.lower(F.substring(trimmed(cell), 1, 3)), F.lit(_MONTH_NAMES))
+    year = F.regexp_extract(trimmed(cell), _ISSUE_YEAR, 1).try_cast("int")
+    return F.when((month > 0) & (year >= _FIRST_ISSUE_YEAR), F.make_date(year, month, F.lit(1)))
 
 
-def csv_cells(record: str) -> str:
+def csv_cells(record: ColumnOrName) -> Column:
     """The cells of one CSV record, whatever their number, for `csv_cell` to pick from."""
-    quoted = f"regexp_extract_all({record} || ',', {literal(_CSV_CELL + ',')})"
-    return f"""if(contains({record}, '"'), {quoted}, split({record}, ','))"""
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"{_CSV_CELL},"))
+    return F.when(column(record).contains('"'), quoted).otherwise(F.split(record, ","))
 
 
-def csv_cell(cells: str, position: str) -> str:
+def csv_cell(cells: ColumnOrName, position: ColumnOrName) -> Column:
     """The text of the cell at `position`, counting from 1; null beyond the record's end."""
-    return f"""replace(try_element_at({cells}, {position}), '""', '"')"""
+    return F.replace(F.try_element_at(cells, position), F.lit('""'), F.lit('"'))
 
 
-def first_csv_cell(record: str) -> str:
+def first_csv_cell(record: ColumnOrName) -> Column:
     """The first of `csv_cells`, without the work of finding the others."""
-    return f"regexp_extract({record}, {literal(_CSV_CELL)})"
+    return F.regexp_extract(record, _CSV_CELL, 1)

@@ -9,7 +9,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from loanloom.functions.expressions import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 DEFAULT_SEED = 42
 
@@ -21,38 +22,34 @@ class Draws:
     keys: Sequence[str]
     seed: int = DEFAULT_SEED
 
-    def uniform(self, name: str) -> str:
+    def uniform(self, name: str) -> Column:
         """Uniform from 0 up to but excluding 1."""
-        return f"(shiftrightunsigned({self._bits(name)}, 11) / {2**53})"
+        return F.shiftrightunsigned(self._bits(name), 11) / 2**53
 
-    def integer(self, name: str, below: int) -> str:
+    def integer(self, name: str, below: int) -> Column:
         """Uniform among the whole numbers from 0 up to but excluding `below`."""
-        return f"pmod({self._bits(name)}, {below})"
+        return F.pmod(self._bits(name), F.lit(below))
 
-    def normal(self, name: str, mean: float = 0.0, deviation: float = 1.0) -> str:
+    def normal(self, name: str, mean: float = 0.0, deviation: float = 1.0) -> Column:
         """Normal, by the Box-Muller transform."""
-        radius = f"sqrt(-2 * log1p(-{self.uniform(f'{name}/radius')}))"
-        angle = f"2 * pi() * {self.uniform(f'{name}/angle')}"
-        return f"({literal(mean)} + {literal(deviation)} * {radius} * cos({angle}))"
+        radius = F.sqrt(-2 * F.log1p(-self.uniform(f"{name}/radius")))
+        angle = 2 * math.pi * self.uniform(f"{name}/angle")
+        return mean + deviation * radius * F.cos(angle)
 
-    def beta(self, name: str, a: int, b: int) -> str:
+    def beta(self, name: str, a: int, b: int) -> Column:
         """Beta with whole parameters: the a-th smallest of a + b - 1 uniform draws."""
-        draws = ", ".join(self.uniform(f"{name}/{i}") for i in range(a + b - 1))
-        return f"sort_array(array({draws}))[{a - 1}]"
+        draws = [self.uniform(f"{name}/{i}") for i in range(a + b - 1)]
+        return F.sort_array(F.array(*draws))[a - 1]
 
-    def choice(self, name: str, shares: Mapping[str | int, float]) -> str:
+    def choice(self, name: str, shares: Mapping[str | int, float]) -> Column:
         """One of the keys of `shares`, each with its share; the last takes what is left."""
-        *leading, (last, _) = zip(shares, accumulate(shares.values()))
-        cases = " ".join(
-            f"WHEN {self.uniform(name)} < {literal(limit)} THEN {literal(option)}"
-            for option, limit in leading
-        )
-        return f"CASE {cases} ELSE {literal(last)} END"
-
-    def poisson(self, name: str, mean: float, most: int) -> str:
+        draw, (*limits, _) = self.uniform(name), accumulate(shares.values())
+        return F.lit(list(shares))[sum((draw >= limit).cast("int") for limit in limits)]
+
+    def poisson(self, name: str, mean: float, most: int) -> Column:
         """Poisson, with counts above `most` lowered to it."""
         shares = {k: math.exp(-mean) * mean**k / math.factorial(k) for k in range(most + 1)}
         return self.choice(name, shares)
 
-    def _bits(self, name: str) -> str:
-        return f"xxhash64({literal(f'{self.seed}/{name}')}, {', '.join(self.keys)})"
+    def _bits(self, name: str) -> Column:
+        return F.xxhash64(F.lit(f"{self.seed}/{name}"), *self.keys)

@@ -1,67 +1,77 @@
 """Arithmetic that treats null and NaN alike as missing."""
 
-from pyspark.sql import DataFrame
+import math
 
-from loanloom.functions.expressions import literal, with_columns
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from loanloom.functions.columns import ColumnOrName, column
 
-def present(value: str) -> str:
-    """A double with NaN turned into null, which aggregates and comparisons skip."""
-    return f"nanvl({value}, NULL)"
+Number = Column | float
+
+
+def present(value: ColumnOrName) -> Column:
+    """A number as a double, with NaN turned into null, which aggregates and comparisons skip."""
+    return F.nanvl(value, F.expr("double(NULL)"))
 
 
 def without_nan(rows: DataFrame) -> DataFrame:
     """`rows` with NaN turned into null in every double column."""
-    doubles = {name: present(f"`{name}`") for name, kind in rows.dtypes if kind == "double"}
-    return with_columns(rows, **doubles)
+    doubles = [f"`{name}`" for name, kind in rows.dtypes if kind == "double"]
+    return rows.replace(math.nan, None, subset=doubles)
 
 
-def total(value: str) -> str:
+def total(value: ColumnOrName) -> Column:
     """The sum of the present values, 0 if there are none."""
-    return f"coalesce(sum({value}), 0d)"
+    return F.coalesce(F.sum(value), F.lit(0))
 
 
-def round_half_even(value: str, digits: int) -> str:
+def round_half_even(value: ColumnOrName, digits: int) -> Column:
     """Round to `digits` decimals, with ties to even.
 
     Sums of money often land on half a cent, give or take float error that varies with the
     partitioning. Six decimals further down, that error is rounded off first, so a tie stays a tie.
     """
-    return f"(rint(rint(({value}) * 1e{digits + 6}) / 1e6) / 1e{digits})"
+    without_error = F.rint(column(value) * 10.0 ** (digits + 6)) / 1e6
+    return F.rint(without_error) / 10.0**digits
 
 
-def clip(value: str, low: float, high: float) -> str:
+def clip(value: Column, low: float, high: float) -> Column:
     """`value` moved into the range from `low` to `high`; null stays null."""
-    inside = f"least(greatest({value}, {literal(float(low))}), {literal(float(high))})"
-    return f"if({value} IS NULL, NULL, {inside})"
+    return F.when(value < low, float(low)).when(value > high, float(high)).otherwise(value)
 
 
-def logistic(log_odds: str) -> str:
+def logistic(log_odds: Column) -> Column:
     """The probability that belongs to `log_odds`."""
-    return f"(1 / (1 + exp(-({log_odds}))))"
+    return 1 / (1 + F.exp(-log_odds))
+
+
+def with_odds_times(probability: Column, factor: Number) -> Column:
+    """The probability whose odds are `factor` times those of `probability`."""
+    return factor * probability / (1 + (factor - 1) * probability)
 
 
-def magnitude_bin(value: str, fineness: int) -> str:
+def magnitude_bin(value: ColumnOrName, fineness: int) -> Column:
     """A bin number that never falls as `value` rises, for values whose range is unknown.
 
     A bin is about one part in `fineness` of its values wide. The logarithm of any double lies
     between -745 and 710, so there are fewer than 3,000 times `fineness` bins.
     """
-    return f"coalesce(bigint(sign({value})) * floor((ln(abs({value})) + 746) * {fineness}), 0)"
+    distance = F.floor((F.ln(F.abs(value)) + 746) * fineness)
+    return F.coalesce(F.sign(value).cast("long") * distance, F.lit(0))
 
 
-def grid_point(index: str, low: str, high: str, intervals: int) -> str:
+def grid_point(index: Column, low: Number, high: Number, intervals: int) -> Column:
     """Point `index` of the even grid that runs from exactly `low` to exactly `high`."""
-    inner_point = f"{low} + ({index}) * (({high} - {low}) / {intervals})"
-    return f"if({index} = {intervals}, {high}, {inner_point})"
+    return F.when(index == intervals, high).otherwise(low + index * ((high - low) / intervals))
 
 
-def grid_points_reached(value: str, low: str, high: str, intervals: int) -> str:
+def grid_points_reached(value: Column, low: Number, high: Number, intervals: int) -> Column:
     """How many points of that grid lie at or below `value`; null for null.
 
     Division only finds the nearest point. A comparison with that point then decides the side, so
     a value that sits exactly on a point is never misplaced by float error.
     """
-    steps = f"try_divide({value} - {low}, ({high} - {low}) / {intervals})"
-    nearest = f"int(least(greatest(rint({steps}), 0), {intervals}))"
-    return f"({nearest} + int({value} >= {grid_point(nearest, low, high, intervals)}))"
+    steps = F.try_divide(value - low, F.lit((high - low) / intervals))
+    nearest = F.least(F.greatest(F.rint(steps), F.lit(0)), F.lit(intervals)).cast("int")
+    return nearest + (value >= grid_point(nearest, low, high, intervals)).cast("int")

@@ -1,6 +1,10 @@
 """Risk tiers, and what a loan is expected to lose and to earn."""
 
-from loanloom.functions.expressions import mapped
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from loanloom.functions.columns import ColumnOrName, column, mapped
+from loanloom.functions.numeric import Number
 
 TIERS = ("Low", "Medium", "High")
 
@@ -9,26 +13,27 @@ TERM_MONTHS = {"36 months": 36.0, "60 months": 60.0}
 USUAL_MONTHS = 36.0
 
 
-def risk_tier(probability: str, low: str, medium: str) -> str:
+def risk_tier(probability: Column, low: Number, medium: Number) -> Column:
     """Low below `low`, else Medium below `medium`, else High. A missing probability is High."""
-    return f"if({probability} < {low}, 'Low', if({probability} < {medium}, 'Medium', 'High'))"
+    return F.when(probability < low, "Low").when(probability < medium, "Medium").otherwise("High")
 
 
-def tier_order(tier: str) -> str:
+def tier_order(tier: ColumnOrName) -> Column:
     """1 for Low, 2 for Medium, 3 for High."""
     return mapped(tier, {name: place for place, name in enumerate(TIERS, 1)})
 
 
-def term_months(term: str) -> str:
-    """The months that a term text is priced at."""
-    return mapped(term, TERM_MONTHS, USUAL_MONTHS)
+def predicted_default(probability: ColumnOrName) -> Column:
+    """1 if the probability is above one half, else 0; null without a probability."""
+    return (column(probability) > 0.5).cast("int")
 
 
-def expected_loss(probability: str, loss_given_default: str) -> str:
+def expected_loss(probability: ColumnOrName, loss_given_default: Number) -> Column:
     """Probability of default, times the share lost in a default, times `loan_amnt`."""
-    return f"({probability} * ({loss_given_default}) * loan_amnt)"
+    return column(probability) * loss_given_default * F.col("loan_amnt")
 
 
-def expected_revenue(probability: str) -> str:
+def expected_revenue(probability: ColumnOrName) -> Column:
     """Simple interest on all of `loan_amnt` for `term_num` months, earned if the loan is paid."""
-    return f"(loan_amnt * (int_rate / 100) * (term_num / 12) * (1 - {probability}))"
+    interest = F.col("loan_amnt") * (F.col("int_rate") / 100) * (F.col("term_num") / 12)
+    return interest * (1 - column(probability))

@@ -1,9 +1,11 @@
 """Checks on raw exports that show what cleaning would drop, null or estimate."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from loanloom.functions import cells
-from loanloom.functions.expressions import aliased, literals, mapped, named
+from loanloom.functions.columns import at_place, mapped
+from loanloom.functions.numeric import total
 from loanloom.operators.spreading import on_all_cores
 from loanloom.schema import LABEL, NUMERIC_FIELDS
 from loanloom.workspace import settled
@@ -13,55 +15,53 @@ _NUMBER_CELLS = (*NUMERIC_FIELDS, "fico_range_high")
 
 def load_report(exports: DataFrame) -> DataFrame:
     """Per sender and export, every record in exactly one of four kinds, and the default rate."""
-    export = ("portfolio_id", "export_date")
-    flags = aliased(
-        blank=cells.is_blank(LABEL),
-        banner=f"if({cells.is_blank(LABEL)}, {cells.is_banner('loan_amnt', LABEL)}, false)",
-        label=cells.outcome(LABEL),
-    )
-    counts = named(
-        raw_rows="count(*)",
-        banner_rows="count_if(banner)",
-        no_status_rows="count_if(blank AND NOT banner)",
-        no_outcome_rows="count_if(NOT blank AND label IS NULL)",
-        kept_rows="count(label)",
-        default_rate="avg(label)",
+    is_blank, label = cells.is_blank(LABEL), F.col("label")
+    is_banner = is_blank & cells.is_banner("loan_amnt", LABEL)
+    return (
+        exports.withColumn("label", cells.outcome(LABEL))
+        .groupBy("portfolio_id", "export_date")
+        .agg(
+            F.count("*").alias("raw_rows"),
+            F.count_if(is_banner).alias("banner_rows"),
+            F.count_if(is_blank & ~is_banner).alias("no_status_rows"),
+            F.count_if(~is_blank & label.isNull()).alias("no_outcome_rows"),
+            F.count(label).alias("kept_rows"),
+            F.avg(label).alias("default_rate"),
+        )
     )
-    return exports.selectExpr(*export, *flags).groupBy(*export).agg(*counts)
 
 
 def status_census(exports: DataFrame) -> DataFrame:
     """Every trimmed status text with the outcome it gets, and how many rows and loans have it."""
     census = settled(
-        exports.groupBy(*named(status_text=cells.text(LABEL))).agg(
-            *named(row_count="count(*)", loan_count="count(DISTINCT loan_id)")
+        exports.groupBy(cells.text(LABEL).alias("status_text")).agg(
+            F.count("*").alias("row_count"), F.count_distinct("loan_id").alias("loan_count")
         )
     )
-    outcome = mapped(cells.outcome("status_text"), {0: "paid", 1: "default"}, "dropped")
-    return census.withColumn("all_rows", census.selectExpr("sum(row_count)").scalar()).selectExpr(
+    return census.select(
         "status_text",
-        f"{outcome} AS outcome",
+        mapped(cells.outcome("status_text"), {0: "paid", 1: "default"}, "dropped").alias("outcome"),
         "row_count",
         "loan_count",
-        "row_count / all_rows AS row_share",
+        (F.col("row_count") / census.select(F.sum("row_count")).scalar()).alias("row_share"),
     )
 
 
 def bad_numbers(exports: DataFrame) -> DataFrame:
     """One row per cell that should be a number, is not marked as missing, and can't be read."""
-    if_bad = ", ".join(f"if({cells.is_unreadable(name)}, {name}, NULL)" for name in _NUMBER_CELLS)
+    if_bad = [F.when(cells.is_unreadable(name), F.col(name)) for name in _NUMBER_CELLS]
     # Before a plain explode, Spark would work the array out a second time to see if it is empty.
     return (
         on_all_cores(exports, ["row_id"])
-        .selectExpr("row_id", "loan_id", LABEL, f"array({if_bad}) AS bad_cells")
-        .selectExpr("*", "posexplode_outer(bad_cells) AS (place, raw_text)")
+        .withColumn("bad_cells", F.array(if_bad))
+        .select("*", F.posexplode_outer("bad_cells").alias("place", "raw_text"))
         .where("raw_text IS NOT NULL")
-        .selectExpr(
+        .select(
             "row_id",
-            f"array({literals(_NUMBER_CELLS)})[place] AS column_name",
+            at_place(_NUMBER_CELLS).alias("column_name"),
             "loan_id",
             "raw_text",
-            f"{cells.outcome(LABEL)} IS NOT NULL AS row_kept",
+            cells.outcome(LABEL).isNotNull().alias("row_kept"),
         )
     )
 
@@ -71,25 +71,31 @@ def fico_estimate_errors(exports: DataFrame) -> DataFrame:
 
     The three cells take few values, so equal rows are counted first and read only once.
     """
-    scores = (
+    grade, times, fico = cells.grade("grade"), F.col("count"), F.col("fico")
+
+    def rows_with(value: Column) -> Column:
+        return total(F.when(value.isNotNull(), times))
+
+    def mean(value: Column) -> Column:
+        return F.try_divide(F.sum(times * value), rows_with(value))
+
+    return (
         exports.groupBy("grade", "fico_range_low", "fico_range_high")
-        .agg(*named(times="count(*)"))
-        .selectExpr(
-            "times",
-            *aliased(
-                grade_letter=cells.grade_or_other(f"substring({cells.grade('grade')}, 1, 1)"),
-                grade_estimate=cells.fico_from_grade(cells.grade("grade")),
-                fico=cells.number("fico_range_low"),
-                from_band=cells.fico_from_band_top("fico_range_high"),
-            ),
+        .count()
+        .select(
+            times,
+            cells.grade_or_other(F.substring(grade, 1, 1)).alias("grade_letter"),
+            cells.fico_from_grade(grade).alias("grade_estimate"),
+            cells.number("fico_range_low").alias("fico"),
+            cells.fico_from_band_top("fico_range_high").alias("from_band"),
+        )
+        .where(fico.isNotNull())
+        .groupBy("grade_letter", "grade_estimate")
+        .agg(
+            rows_with(fico).alias("row_count"),
+            mean(fico).alias("mean_fico"),
+            mean(F.abs(F.col("grade_estimate") - fico)).alias("grade_abs_error"),
+            rows_with(F.col("from_band")).alias("high_rows"),
+            mean(F.abs(F.col("from_band") - fico)).alias("high_abs_error"),
         )
     )
-    high_rows = "sum(if(from_band IS NULL, 0, times))"
-    errors = named(
-        row_count="sum(times)",
-        mean_fico="sum(times * fico) / sum(times)",
-        grade_abs_error="sum(times * abs(grade_estimate - fico)) / sum(times)",
-        high_rows=high_rows,
-        high_abs_error=f"try_divide(sum(times * abs(from_band - fico)), {high_rows})",
-    )
-    return scores.where("fico IS NOT NULL").groupBy("grade_letter", "grade_estimate").agg(*errors)

@@ -1,12 +1,13 @@
 """From the text cells of an export to typed loans with a 0/1 outcome."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from loanloom.functions import cells
-from loanloom.functions.expressions import aliased
+from loanloom.functions.columns import aliased
 from loanloom.operators.spreading import on_all_cores
 from loanloom.schema import LABEL, LOAN_FIELDS, DataError, require_columns
 from loanloom.sinks.outputs import OutputFolder
@@ -23,50 +24,64 @@ _TEXT_RULES = {
     "home_ownership": cells.home,
     "purpose": cells.unless_blank,
 }
-# The 14 loan fields and the label, each as an expression over the export cell of the same name.
-CLEANED = {name: _TEXT_RULES.get(name, cells.field_number)(name) for name in LOAN_FIELDS} | {
-    LABEL: cells.outcome(LABEL)
-}
-_LOAD_COUNTS = {
-    "raw_rows": "count(*)",
-    "cleaned_rows": f"count({LABEL})",
-    "default_rate": f"avg({LABEL})",
-}
 _LOAD_COUNTS_SCHEMA = "raw_rows bigint, cleaned_rows bigint, default_rate double"
 
 
-def typed_records(exports: DataFrame, keep: Sequence[str] = EXPORT_KEYS) -> DataFrame:
+def cleaned_fields(
+    exports: DataFrame, names: Sequence[str] = tuple(LOAN_FIELDS)
+) -> dict[str, Column]:
+    """Each loan field, read from the export cell of its name; null if there is no such column."""
+    if absent := [name for name in names if name not in exports.columns]:
+        log.warning("the export lacks these fields, which will be null: %s", ", ".join(absent))
+
+    def cleaned(name: str) -> Column:
+        if name in absent:
+            return F.lit(None).cast(LOAN_FIELDS[name])
+        return _TEXT_RULES.get(name, cells.field_number)(name)
+
+    return {name: cleaned(name) for name in names}
+
+
+def typed_records(
+    exports: DataFrame, keep: Sequence[str] = EXPORT_KEYS, names: Sequence[str] = tuple(LOAN_FIELDS)
+) -> DataFrame:
     """Every record as `keep`, the typed loan fields and a label that is null without an outcome.
 
-    Works on streams too. A field that the input lacks is null; a lacking status stops the job.
+    Works on streams too. A lacking status column stops the job.
     """
     require_columns(exports, [*keep, LABEL])
-    absent = {n: f"{kind}(NULL)" for n, kind in LOAN_FIELDS.items() if n not in exports.columns}
-    if absent:
-        log.warning("the export lacks these fields, which will be null: %s", ", ".join(absent))
-    return exports.selectExpr(*keep, *aliased(**CLEANED | absent))
-
-
-def require_readable_percents(exports: DataFrame, keys: Sequence[str] = ("row_id",)) -> None:
-    """Stop at a percent cell that is no number, even in a record that cleaning would drop."""
-    names = [name for name in cells.PERCENT_FIELDS if name in exports.columns]
-    is_unreadable = " OR ".join(["false", *map(cells.is_unreadable, names)])
-    if row := exports.where(is_unreadable).select(*keys, *names).first():
-        raise DataError(f"unreadable percent cell in {row.asDict()}")
+    fields = aliased(cleaned_fields(exports, names))
+    return exports.select(*keep, *fields, cells.outcome(LABEL).alias(LABEL))
 
 
-def store_finished_loans(records: DataFrame, output: OutputFolder) -> DataFrame:
-    """Write the typed `records` that have an outcome as `loans`, and their `load_counts`.
+def store_finished_loans(
+    records: DataFrame,
+    keys: Sequence[str],
+    fields: Mapping[str, Column],
+    output: OutputFolder,
+    strict: bool = False,
+) -> DataFrame:
+    """Write the `fields` of the raw `records` that have an outcome as `loans`, and `load_counts`.
 
-    Open loans, banners and footers fall away. The counts are taken during the write, so the export
-    is read once.
+    Open loans, banners and footers fall away before their other cells are read. The counts are
+    taken during the write, so the export is read once. With `strict`, a percent cell that is no
+    number stops the job before anything is written, even in a record that would be dropped.
     """
-    records, seen = measured(records, **_LOAD_COUNTS)
-    with default_settings(records.sparkSession, SHORT_METHODS):
-        loans = output.table("loans", records.where(f"{LABEL} IS NOT NULL"))
-    counts = [seen.get[name] for name in _LOAD_COUNTS]
+    if strict:
+        _require_readable_percents(records, keys)
+    spark = records.sparkSession
+    labelled, seen = measured(
+        records.withColumn(LABEL, cells.outcome(LABEL)),
+        raw_rows=F.count("*"),
+        cleaned_rows=F.count(LABEL),
+        default_rate=F.avg(LABEL),
+    )
+    finished = labelled.where(F.col(LABEL).isNotNull()).select(*keys, *aliased(fields), LABEL)
+    with default_settings(spark, SHORT_METHODS):
+        loans = output.table("loans", finished)
+    counts = list(seen.get.values())
     log.info("read %s records and kept %s loans, with a default rate of %s", *counts)
-    output.json("load_counts", small_frame(loans.sparkSession, [counts], _LOAD_COUNTS_SCHEMA))
+    output.json("load_counts", small_frame(spark, [counts], _LOAD_COUNTS_SCHEMA))
     return loans
 
 
@@ -74,15 +89,18 @@ def clean_exports(
     exports: DataFrame,
     output: OutputFolder,
     strict: bool = False,
-    fields: Sequence[str] = tuple(LOAN_FIELDS),
+    names: Sequence[str] = tuple(LOAN_FIELDS),
 ) -> DataFrame:
-    """Clean the `fields` of export rows into the stored table `loans`, and return it.
-
-    An unreadable number becomes null. With `strict`, an unreadable percent stops the job before
-    anything is written.
-    """
+    """Clean export rows into the stored table `loans`, with the fields in `names`."""
     require_columns(exports, [*EXPORT_KEYS, LABEL])
-    if strict:
-        require_readable_percents(exports)
-    records = typed_records(on_all_cores(exports, EXPORT_KEYS))
-    return store_finished_loans(records.selectExpr(*EXPORT_KEYS, *fields, LABEL), output)
+    records, fields = on_all_cores(exports, EXPORT_KEYS), cleaned_fields(exports, names)
+    return store_finished_loans(records, EXPORT_KEYS, fields, output, strict)
+
+
+def _require_readable_percents(records: DataFrame, keys: Sequence[str]) -> None:
+    names = [name for name in cells.PERCENT_FIELDS if name in records.columns]
+    is_unreadable = F.lit(False)
+    for name in names:
+        is_unreadable |= cells.is_unreadable(name)
+    if row := records.where(is_unreadable).select(*keys, *names).first():
+        raise DataError(f"unreadable percent cell in {row.asDict()}")

@@ -1,10 +1,12 @@
 """One current record per loan, from exports that list the same loan again and again."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loanloom.functions.expressions import named, with_columns
 from loanloom.ingest.cleaning import typed_records
 from loanloom.operators.spreading import on_all_cores
 from loanloom.schema import LOAN_COLUMNS
@@ -13,21 +15,22 @@ from loanloom.sinks.versioned import KeyedTable, VersionedTable
 from loanloom.workspace import SHORT_METHODS, default_settings, together
 
 # The current record of a loan is the one that is greatest in these columns.
-RECENCY = "export_date, row_id"
+RECENCY = ("export_date", "row_id")
 
 _RECORD = ("row_id", "portfolio_id", "export_date")
 
 
-def latest_records(exports: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per loan, the `RECENCY` columns and `columns` of its current record.
+def latest_records(exports: DataFrame, columns: Sequence[str], *figures: Column) -> DataFrame:
+    """Per loan: `RECENCY` and `columns` of its current record, and aggregate `figures` of all.
 
-    As an aggregate, this thins out a much repeated loan before the shuffle, which a window can't.
+    As an aggregate, this thins out a much repeated loan before the shuffle.
     """
     return (
         exports.where("loan_id IS NOT NULL")
         .groupBy("loan_id")
-        .agg(*named(record=f"max(struct({RECENCY}, {', '.join(columns)}))"))
-        .select("loan_id", "record.*")
+        .agg(F.max(F.struct(*RECENCY, *columns)).alias("record"), *figures)
+        .select("*", "record.*")
+        .drop("record")
     )
 
 
@@ -59,10 +62,10 @@ class CurrentLoans:
         return self._without_id.read(*self._without_id.versions())
 
     def _upsert(self, exports: DataFrame, last_rows: Mapping[str, int]) -> None:
-        records = with_columns(
-            typed_records(exports.where("loan_id IS NOT NULL"), ["loan_id", *_RECORD]),
-            first_export_date="export_date",
-            record_count="1L",
+        records = (
+            typed_records(exports.where("loan_id IS NOT NULL"), ["loan_id", *_RECORD])
+            .withColumn("first_export_date", F.col("export_date"))
+            .withColumn("record_count", F.lit(1).cast("long"))
         )
         merged, first_version = self._table.upserts.last_note(), self._table.upserts.next_version()
         if not last_rows:
@@ -75,36 +78,29 @@ class CurrentLoans:
         taken = self._without_id.last_note()
         news = _news(last_rows, taken)
         self._without_id.write(
-            records.where(" OR ".join(["false", *news.values()])),
+            records.where(reduce(or_, news.values(), F.lit(False))),
             self._without_id.next_version(),
             taken | {export: last_rows[export] for export in news},
         )
 
 
-def _news(last_rows: Mapping[str, int], done: Mapping[str, int]) -> dict[str, str]:
+def _news(last_rows: Mapping[str, int], done: Mapping[str, int]) -> dict[str, Column]:
     """For each export that reaches beyond what is `done`, the condition that picks the rest."""
-    return {
-        export: f"(export_date = DATE '{export}' AND row_id <= {last_row}"
-        + (f" AND row_id > {done[export]})" if export in done else ")")
-        for export, last_row in last_rows.items()
-        if export not in done or last_row > done[export]
-    }
+    row_id, news = F.col("row_id"), {}
+    for export, last_row in last_rows.items():
+        is_landed = (F.col("export_date") == F.lit(export).cast("date")) & (row_id <= last_row)
+        if export not in done:
+            news[export] = is_landed
+        elif last_row > done[export]:
+            news[export] = is_landed & (row_id > done[export])
+    return news
 
 
 def _fold_records(loans: DataFrame) -> DataFrame:
-    figures = named(
-        latest=f"max(struct({RECENCY}, portfolio_id, {', '.join(LOAN_COLUMNS)}))",
-        first_export_date="min(first_export_date)",
-        record_count="sum(record_count)",
-    )
-    return (
-        loans.groupBy("loan_id")
-        .agg(*figures)
-        .selectExpr(
-            "loan_id",
-            *(f"latest.{name}" for name in _RECORD),
-            "first_export_date",
-            "record_count",
-            *(f"latest.{name}" for name in LOAN_COLUMNS),
-        )
+    folded = latest_records(
+        loans,
+        ["portfolio_id", *LOAN_COLUMNS],
+        F.min("first_export_date").alias("first_export_date"),
+        F.sum("record_count").alias("record_count"),
     )
+    return folded.select("loan_id", *_RECORD, "first_export_date", "record_count", *LOAN_COLUMNS)

@@ -7,12 +7,12 @@ hold most of them: each record looks up where its file keeps which column, and i
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions import cells
-from loanloom.functions.expressions import aliased, literals, named, with_columns
-from loanloom.ingest.cleaning import CLEANED, store_finished_loans
+from loanloom.functions.columns import aliased
+from loanloom.ingest.cleaning import cleaned_fields, store_finished_loans
 from loanloom.operators.lookup import Lookup
 from loanloom.operators.running import first_rows
 from loanloom.operators.spreading import on_all_cores
@@ -26,13 +26,11 @@ RECORD_KEYS = ("file_id", "record_no")
 
 _SOURCE_COLUMNS = (*LOAN_COLUMNS, "fico_range_high")
 # The columns that can give a credit score, best first.
-_FICO_SOURCES = ("fico_range_low", "fico_range_high", "grade")
+_FICO_SOURCES = ["fico_range_low", "fico_range_high", "grade"]
 _FILES_TO_LOG = 20
 
 _IS_ACCEPTED = "verdict = 'ok'"
-_IS_BODY = f"({_IS_ACCEPTED} AND record_no > 0)"
-_STATUS_CELL = cells.csv_cell(cells.csv_cells("record_text"), f"positions.{LABEL}")
-_FIRST_CELL = cells.first_csv_cell("record_text")
+_IS_BODY = "verdict = 'ok' AND record_no > 0"
 
 
 def file_layouts(records: DataFrame) -> Lookup:
@@ -40,105 +38,128 @@ def file_layouts(records: DataFrame) -> Lookup:
 
     A file is rejected whole if it has no header, no status column, or a name twice.
     """
-    names = f"transform({cells.csv_cells('record_text')}, name -> lower({cells.trimmed('name')}))"
-    headers = records.where("record_no = 0").selectExpr("file_id", f"{names} AS names")
-    verdict = f"""CASE
-        WHEN names IS NULL THEN 'no_header'
-        WHEN NOT array_contains(names, '{LABEL}') THEN 'no_status'
-        WHEN size(array_distinct(names)) < size(names) THEN 'repeated_name'
-        ELSE 'ok' END"""
-    absent = f"array_except(array({literals(sorted(LOAN_FIELDS))}), names)"
-    fico_sources = f"array_intersect(array({literals(_FICO_SOURCES)}), names)"
-    positions = {
-        name: f"int(nullif(array_position(names, '{name}'), 0))" for name in _SOURCE_COLUMNS
-    }
-    details = {
-        "absent_columns": f"array_join({absent}, ',')",
-        "fico_source": f"coalesce(get({fico_sources}, 0), 'constant')",
-        "positions": f"struct({', '.join(aliased(**positions))})",
-    }
+    header = F.transform(cells.csv_cells("record_text"), lambda name: F.lower(cells.trimmed(name)))
+    headers = records.where("record_no = 0").select("file_id", header.alias("names"))
+    verdict = (
+        F.when(F.isnull("names"), "no_header")
+        .when(~F.array_contains("names", LABEL), "no_status")
+        .when(F.size(F.array_distinct("names")) < F.size("names"), "repeated_name")
+        .otherwise("ok")
+    )
+    best_fico_source = F.get(F.array_intersect(F.lit(_FICO_SOURCES), "names"), 0)
+    positions = [
+        F.nullifzero(F.array_position("names", name)).cast("int").alias(name)
+        for name in _SOURCE_COLUMNS
+    ]
+    details = _if_accepted(
+        absent_columns=F.array_join(F.array_except(F.lit(sorted(LOAN_FIELDS)), "names"), ","),
+        fico_source=F.coalesce(best_fico_source, F.lit("constant")),
+        positions=F.struct(positions),
+    )
     layouts = (
         records.select("file_id")
         .distinct()
         .join(headers, "file_id", "left")
-        .selectExpr("*", f"{verdict} AS verdict")
-        .selectExpr("file_id", "verdict", *aliased(**_if_accepted(details)))
+        .withColumn("verdict", verdict)
+        .select("file_id", "verdict", *details)
     )
-    return Lookup.of(layouts, ["file_id"])
+    return Lookup.stored(layouts, ["file_id"])
 
 
-def typed_file_records(records: DataFrame, layouts: Lookup, row_cap: int = 0) -> DataFrame:
-    """The records of accepted files, apart from headers and banners, typed like any export.
+def file_cells(records: DataFrame, layouts: Lookup, row_cap: int = 0) -> DataFrame:
+    """The records of accepted files, apart from headers and banners, with each cell in its column.
 
-    A column that a file lacks is null, except for the credit score, which is estimated from the
-    top of its band or else from the grade. `row_cap` keeps only that many records of each file,
-    counting open loans too; 0 keeps all.
+    `row_cap` keeps only that many records of each file, counting open loans too; 0 keeps all.
     """
     if row_cap < 0:
         raise ValueError("row_cap can't be negative")
-    is_banner = cells.is_banner(_FIRST_CELL, _STATUS_CELL)
-    body = layouts.attach(records).where(f"{_IS_BODY} AND NOT {is_banner}")
+    body = layouts.attach(records).where(_IS_BODY).where(~_is_banner(_status_cell()))
     if row_cap:
         body = first_rows(body, ["file_id"], "record_no", row_cap)
+    picked = {name: cells.csv_cell("cells", f"positions.{name}") for name in _SOURCE_COLUMNS}
+    return body.withColumn("cells", cells.csv_cells("record_text")).withColumns(picked)
 
-    source_cells = {name: cells.csv_cell("cells", f"positions.{name}") for name in _SOURCE_COLUMNS}
-    fields = CLEANED | {
-        name: f"if(positions.{name} IS NULL, NULL, {CLEANED[name]})"
-        for name in ("emp_length", "home_ownership")
-    }
-    fields["fico_range_low"] = f"""CASE fico_source
-        WHEN 'fico_range_low' THEN {CLEANED["fico_range_low"]}
-        WHEN 'fico_range_high' THEN {cells.fico_from_band_top("fico_range_high")}
-        ELSE {cells.fico_from_grade(CLEANED["grade"])} END"""
-    split = with_columns(body, cells=cells.csv_cells("record_text"))
-    return with_columns(split, **source_cells).selectExpr(*RECORD_KEYS, *aliased(**fields))
 
+def trial_load(records: DataFrame, row_cap: int) -> DataFrame:
+    """The loans that `load_files` would keep of the first `row_cap` records of each file."""
+    rows = file_cells(records, file_layouts(records), row_cap)
+    fields = aliased(_file_fields(rows) | {LABEL: cells.outcome(LABEL)})
+    return rows.select(*RECORD_KEYS, *fields).dropna(subset=[LABEL])
 
-def load_files(records: DataFrame, output: OutputFolder, row_cap: int = 0) -> DataFrame:
+
+def load_files(
+    records: DataFrame, output: OutputFolder, row_cap: int = 0, strict: bool = False
+) -> DataFrame:
     """Load export files into the stored table `loans`, and return it.
 
     Also writes `files`, with the verdict and the absent columns of each file, and logs the first
-    files that have a problem.
+    files that have a problem. With `strict`, an unreadable percent cell stops the load.
     """
     layouts = file_layouts(records)
-    typed = typed_file_records(on_all_cores(records, RECORD_KEYS), layouts, row_cap)
-    jobs = {
-        "loans": lambda: store_finished_loans(typed, output),
-        "files": lambda: _log_problems(output.table("files", layouts.table.drop("positions"))),
-    }
-    return together(records.sparkSession, jobs)["loans"]
+
+    def store_loans() -> DataFrame:
+        rows = file_cells(on_all_cores(records, RECORD_KEYS), layouts, row_cap)
+        return store_finished_loans(rows, RECORD_KEYS, _file_fields(rows), output, strict)
+
+    def report_files() -> None:
+        _log_problems(output.table("files", layouts.table.drop("positions")))
+
+    return together(records.sparkSession, {"loans": store_loans, "files": report_files})["loans"]
 
 
 def audit_files(records: DataFrame) -> DataFrame:
     """Per file: its verdict and, if it is accepted, what it lacks and what a load would keep."""
-    file = ("file_id", "verdict", "absent_columns", "fico_source")
-    flags = aliased(
-        banner=f"if({_IS_BODY}, {cells.is_banner(_FIRST_CELL, 'status')}, NULL)",
-        label=cells.outcome("status"),
+    is_body = F.expr(_IS_BODY)
+    counts = _if_accepted(
+        banner_records=F.count_if("is_banner"),
+        raw_records=F.count_if(~F.col("is_banner")),
+        kept_records=F.count("label"),
+        default_rate=F.avg("label"),
     )
-    counts = {
-        "banner_records": "count_if(banner)",
-        "raw_records": "count_if(NOT banner)",
-        "kept_records": "count(label)",
-        "default_rate": "avg(label)",
-    }
     return (
         file_layouts(records)
         .attach(on_all_cores(records, RECORD_KEYS))
-        .selectExpr("*", f"if({_IS_BODY}, {_STATUS_CELL}, NULL) AS status")
-        .selectExpr(*file, *flags)
-        .groupBy(*file)
-        .agg(*named(**_if_accepted(counts)))
+        .withColumn("status", F.when(is_body, _status_cell()))
+        .withColumn("is_banner", F.when(is_body, _is_banner(F.col("status"))))
+        .withColumn("label", cells.outcome("status"))
+        .groupBy("file_id", "verdict", "absent_columns", "fico_source")
+        .agg(*counts)
     )
 
 
-def _if_accepted(figures: dict[str, str]) -> dict[str, str]:
-    return {name: f"if({_IS_ACCEPTED}, {figure}, NULL)" for name, figure in figures.items()}
+def _file_fields(rows: DataFrame) -> dict[str, Column]:
+    """The loan fields of `file_cells`.
+
+    A column that a file lacks is null, except for the credit score, which is estimated from the
+    top of its band or else from the grade.
+    """
+    fields, fico_source = cleaned_fields(rows), F.col("fico_source")
+    for name in ("emp_length", "home_ownership"):
+        fields[name] = F.when(F.isnotnull(f"positions.{name}"), fields[name])
+    fields["fico_range_low"] = (
+        F.when(fico_source == "fico_range_low", fields["fico_range_low"])
+        .when(fico_source == "fico_range_high", cells.fico_from_band_top("fico_range_high"))
+        .otherwise(cells.fico_from_grade(fields["grade"]))
+    )
+    return fields
+
+
+def _status_cell() -> Column:
+    return cells.csv_cell(cells.csv_cells("record_text"), f"positions.{LABEL}")
+
+
+def _is_banner(status: Column) -> Column:
+    return cells.is_banner(cells.first_csv_cell("record_text"), status)
+
+
+def _if_accepted(**figures: Column) -> list[Column]:
+    return [F.when(F.expr(_IS_ACCEPTED), figure).alias(name) for name, figure in figures.items()]
 
 
 def _log_problems(files: DataFrame) -> None:
-    problems = files.where(f"NOT {_IS_ACCEPTED} OR absent_columns != ''")
-    for file in problems.orderBy(F.expr(_IS_ACCEPTED), "file_id").take(_FILES_TO_LOG):
+    is_accepted = F.expr(_IS_ACCEPTED)
+    problems = files.where(~is_accepted | (F.col("absent_columns") != ""))
+    for file in problems.orderBy(is_accepted, "file_id").take(_FILES_TO_LOG):
         if file.verdict == "ok":
             log.warning("file %s lacks these columns: %s", file.file_id, file.absent_columns)
         else:

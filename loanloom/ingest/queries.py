@@ -5,9 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from loanloom.ingest import audits
 from loanloom.ingest.cleaning import clean_exports
 from loanloom.ingest.current_loans import CurrentLoans
-from loanloom.ingest.export_files import audit_files, file_layouts, load_files, typed_file_records
+from loanloom.ingest.export_files import audit_files, load_files, trial_load
 from loanloom.ingest.servicing import LoanStatuses, roll_rates
-from loanloom.schema import LABEL
 from loanloom.sinks.outputs import OutputFolder
 from loanloom.sources.tables import read_table
 
@@ -26,8 +25,7 @@ def load_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capped_export_load(spark: SparkSession, data_dir: str, row_cap: int = 100) -> DataFrame:
     """A trial load: the finished loans among the first `row_cap` records of each file."""
-    records = read_table(spark, data_dir, "export_records")
-    return typed_file_records(records, file_layouts(records), row_cap).dropna(subset=[LABEL])
+    return trial_load(read_table(spark, data_dir, "export_records"), row_cap)
 
 
 def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,19 +5,16 @@ two structs null. Both structs sort by recency, so a loan's state is simply the
 and neither order nor repeats make a difference.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from loanloom.functions import cells
-from loanloom.functions.expressions import aliased, mapped, named, over
+from loanloom.functions.columns import mapped
 from loanloom.ingest.current_loans import RECENCY
 from loanloom.operators.lookup import Lookup
 from loanloom.schema import LABEL
 from loanloom.sinks.outputs import OutputFolder
-from loanloom.sinks.versioned import KeyedTable, VersionedTable
-
-# A feed row says nothing about a loan unless it has all of these.
-IS_USABLE_UPDATE = f"loan_id IS NOT NULL AND status_at IS NOT NULL AND NOT {cells.is_blank(LABEL)}"
-UPDATE = f"struct(status_at, update_id, {cells.trimmed(LABEL)} AS status_text)"
+from loanloom.sinks.versioned import VersionedTable
 
 # The stage of repayment that each status text stands for.
 STAGES = {
@@ -37,53 +34,57 @@ _RECORD_TYPE = "struct<export_date: date, row_id: bigint, grade: string, status_
 _UPDATE_TYPE = "struct<status_at: timestamp_ntz, update_id: bigint, status_text: string>"
 
 
+def is_usable_update() -> Column:
+    """Whether a feed row says anything about a loan: it needs the loan, a time and a status."""
+    return F.isnotnull("loan_id") & F.isnotnull("status_at") & ~cells.is_blank(LABEL)
+
+
+def update_of_row() -> Column:
+    """A usable feed row as the struct `update`."""
+    return F.struct("status_at", "update_id", cells.trimmed(LABEL).alias("status_text"))
+
+
 def export_states(exports: DataFrame) -> DataFrame:
     """What each export record says about its loan."""
-    return exports.where("loan_id IS NOT NULL").selectExpr(
+    return exports.where("loan_id IS NOT NULL").select(
         "loan_id",
-        f"struct({RECENCY}, grade, {cells.text(LABEL)} AS status_text) AS record",
-        f"CAST(NULL AS {_UPDATE_TYPE}) AS update",
+        F.struct(*RECENCY, "grade", cells.text(LABEL).alias("status_text")).alias("record"),
+        F.lit(None).cast(_UPDATE_TYPE).alias("update"),
     )
 
 
 def update_states(updates: DataFrame) -> DataFrame:
-    """What each usable feed row says about its loan."""
-    return updates.where(IS_USABLE_UPDATE).selectExpr(
-        "loan_id", f"CAST(NULL AS {_RECORD_TYPE}) AS record", f"{UPDATE} AS update"
+    """What each feed row says about its loan, if anything."""
+    return updates.select(
+        "loan_id",
+        F.lit(None).cast(_RECORD_TYPE).alias("record"),
+        F.when(is_usable_update(), update_of_row()).alias("update"),
     )
 
 
 def fold_states(states: DataFrame) -> DataFrame:
     """One row per loan, with its latest record and its latest update."""
-    return states.groupBy("loan_id").agg(*named(record="max(record)", update="max(update)"))
-
-
-def applies(update: str) -> str:
-    """Whether a loan's latest `update` is news, compared with its `record`.
-
-    An update from before the export is already reflected there. If the latest update is that old,
-    so are all others, which is why no other needs to be kept.
-    """
-    return f"date({update}.status_at) >= record.export_date"
+    latest = [F.max(name).alias(name) for name in ("record", "update")]
+    return states.groupBy("loan_id").agg(*latest)
 
 
-def status_after(update: str) -> str:
+def status_after(update: Column) -> Column:
     """The status text of a loan, given its `record` and its latest `update`."""
-    return f"if({applies(update)}, {update}.status_text, record.status_text)"
+    return F.coalesce(_if_news(update)["status_text"], "record.status_text")
 
 
 def roll_rates(exports: DataFrame, updates: DataFrame) -> DataFrame:
     """How many loans have moved from each stage at their last export to each stage now."""
-    move = named(
-        from_stage=mapped("record.status_text", STAGES, "other"),
-        to_stage=mapped(status_after("update"), STAGES, "other"),
-    )
+    started_there = F.sum("loan_count").over(Window.partitionBy("from_stage"))
     return (
         fold_states(export_states(exports).union(update_states(updates)))
         .where("record IS NOT NULL")
-        .groupBy(*move)
-        .agg(*named(loan_count="count(*)"))
-        .selectExpr("*", f"loan_count / sum(loan_count) {over(['from_stage'])} AS roll_rate")
+        .groupBy(
+            mapped("record.status_text", STAGES, "other").alias("from_stage"),
+            mapped(status_after(F.col("update")), STAGES, "other").alias("to_stage"),
+        )
+        .agg(F.count("*").alias("loan_count"))
+        .withColumn("roll_rate", F.col("loan_count") / started_there)
     )
 
 
@@ -94,7 +95,7 @@ class LoanStatuses:
     """
 
     def __init__(self, spark: SparkSession, output: OutputFolder):
-        self._table = KeyedTable(spark, output.location("loan_statuses"), fold_states)
+        self._table = VersionedTable(spark, output.location("loan_statuses"))
         self._unmatched = VersionedTable(spark, output.location("unmatched_updates"))
 
     def refresh(self, exports: DataFrame, updates: DataFrame) -> DataFrame:
@@ -103,22 +104,33 @@ class LoanStatuses:
         Feed rows for unknown or null loans are set aside.
         """
         states = export_states(exports).union(update_states(updates))
-        self._table.upsert(states, self._table.upserts.next_version())
-        loans = self._table.compact().where("record IS NOT NULL")
+        if self._table.versions():
+            states = states.union(self._table.latest())
+        self._table.publish(fold_states(states), self._table.next_version())
+        stored = self._table.latest()
 
-        strangers = updates.select("loan_id").distinct().join(loans, "loan_id", "left_anti")
-        unmatched = Lookup.of(strangers, ["loan_id"]).attach(updates, "left_semi")
+        strangers = Lookup.stored(stored.where("record IS NULL").select("loan_id"), ["loan_id"])
+        unmatched = strangers.attach(updates, "left_semi")
         self._unmatched.write(unmatched, self._unmatched.next_version())
 
-        status = aliased(
-            update_id=f"if({applies('update')}, update.update_id, NULL)",
-            status_text=status_after("update"),
-            status_date=f"if({applies('update')}, date(update.status_at), record.export_date)",
-            loan_status=cells.outcome(status_after("update")),
-            export_loan_status=cells.outcome("record.status_text"),
+        news, status = _if_news(F.col("update")), status_after(F.col("update"))
+        return stored.where("record IS NOT NULL").select(
+            "loan_id",
+            news["update_id"].alias("update_id"),
+            status.alias("status_text"),
+            F.coalesce(news["status_at"].cast("date"), "record.export_date").alias("status_date"),
+            cells.outcome(status).alias(LABEL),
+            cells.outcome("record.status_text").alias("export_loan_status"),
         )
-        return loans.selectExpr("loan_id", *status)
 
     def unmatched_updates(self) -> DataFrame:
         """The feed rows that were set aside, each once."""
         return self._unmatched.read(*self._unmatched.versions()).distinct()
+
+
+def _if_news(update: Column) -> Column:
+    """A loan's latest `update`, unless it is from before the export and so reflected there.
+
+    If the latest update is that old, so are all others, which is why no other needs to be kept.
+    """
+    return F.when(update["status_at"].cast("date") >= F.col("record.export_date"), update)

@@ -2,16 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from loanloom.functions.expressions import literal, named
-from loanloom.functions.numeric import logistic
 from loanloom.models.scorecard import Scorecard
 from loanloom.schema import LABEL
 
 _BINS_PER_UNIT = 128
-_NEWTON_STEPS = 30
-_BISECTION_STEPS = 100
 _TOLERANCE = 1e-10
 
 
@@ -23,67 +22,47 @@ def calibrated_intercepts(scorecard: Scorecard, loans: DataFrame, by: Sequence[s
     search runs on the bins, whose number follows the spread of the scores and not the size of the
     group. A group without both outcomes has no such intercept.
     """
-    bin_figures = named(
-        loans="count(*)",
-        mean="avg(log_odds)",
-        variance="var_pop(log_odds)",
-        defaults=f"sum({LABEL})",
-        predicted="sum(default_prob)",
-    )
-    group_figures = {
-        "loan_count": "sum(loans)",
-        "default_count": "sum(defaults)",
-        "mean_prob_before": "sum(predicted) / sum(loans)",
-    }
-    has_both_outcomes = "default_count > 0 AND default_count < loan_count"
     return (
         scorecard.score(loans)
-        .groupBy(*by, *named(bin=f"floor(log_odds * {_BINS_PER_UNIT})"))
-        .agg(*bin_figures)
+        .groupBy(*by, F.floor(F.col("log_odds") * _BINS_PER_UNIT))
+        .agg(
+            F.count("*").alias("loans"),
+            F.avg("log_odds").alias("mean"),
+            F.var_pop("log_odds").alias("variance"),
+            F.sum(LABEL).alias("defaults"),
+            F.sum("default_prob").alias("predicted"),
+        )
         .groupBy(*by)
-        .agg(*named(**group_figures, bins="collect_list(struct(loans, mean, variance))"))
-        .selectExpr("*", f"if({has_both_outcomes}, {_matching_shift()}, NULL) AS shift")
-        .selectExpr(
-            *by,
-            *group_figures,
-            f"{literal(scorecard.intercept)} + shift AS intercept",
-            "exp(shift) AS odds_factor",
+        .agg(
+            F.sum("loans").alias("loan_count"),
+            F.sum("defaults").alias("default_count"),
+            (F.sum("predicted") / F.sum("loans")).alias("mean_prob_before"),
+            F.collect_list(F.struct("loans", "mean", "variance")).alias("bins"),
         )
+        .withColumn("shift", _matching_shift(F.col("bins"), F.col("default_count")))
+        .withColumn("intercept", scorecard.intercept + F.col("shift"))
+        .withColumn("odds_factor", F.exp("shift"))
+        .drop("bins", "shift")
     )
 
 
-def _matching_shift() -> str:
-    """The change in log-odds at which a group's `bins` predict its `default_count`.
-
-    The search keeps a `guess` between a `low` and a `high` limit, and starts from the shift that
-    would be right if all loans had the mean probability.
-    """
-    target = "ln(default_count / (loan_count - default_count))"
-    low, high = f"{target} - array_max(bins.mean) - 1", f"{target} - array_min(bins.mean) + 1"
-    rough = f"{target} - ln(try_divide(mean_prob_before, 1 - mean_prob_before))"
-    start = _search_state(low, high, f"least(greatest({rough}, {low}), {high})", "false")
-    steps = f"sequence(1, {_NEWTON_STEPS + _BISECTION_STEPS})"
-    advance = f"(state, step) -> if(state.done, state, {_improved()})"
-    return f"aggregate({steps}, {start}, {advance}).guess"
-
-
-def _improved() -> str:
-    """The next state: by Newton's method, or by halving if that strays or is slow."""
-    p = logistic("bin.mean + state.guess")
-    parts = f"transform(bins, bin -> struct(bin.loans, bin.variance, {p} AS p))"
-    slope = "part.p * (1 - part.p)"
-    mean_p = f"part.p + part.variance / 2 * {slope} * (1 - 2 * part.p)"
-    added = f"array(sums[0] + part.loans * ({mean_p}), sums[1] + part.loans * {slope})"
+def _matching_shift(bins: Column, default_count: Column) -> Column:
+    """The change in log-odds at which a group's `bins` predict its `default_count`, by halving."""
 
-    excess = "(sums[0] - default_count)"
-    low = f"if({excess} < 0, state.guess, state.low)"
-    high = f"if({excess} < 0, state.high, state.guess)"
-    newton = f"(state.guess - try_divide({excess}, sums[1]))"
-    is_usable = f"step <= {_NEWTON_STEPS} AND {newton} >= {low} AND {newton} <= {high}"
-    guess = f"if({is_usable}, {newton}, ({low} + {high}) / 2)"
-    moved = _search_state(low, high, guess, f"abs({guess} - state.guess) < {literal(_TOLERANCE)}")
-    return f"aggregate({parts}, array(0d, 0d), (sums, part) -> {added}, sums -> {moved})"
+    def solve(loans: np.ndarray, means: np.ndarray, variances: np.ndarray, defaults: int) -> float:
+        if not 0 < defaults < loans.sum():
+            return np.nan
+        target = np.log(defaults / (loans.sum() - defaults))
+        shift, step = target - means.max() - 1, np.ptp(means) + 2
+        while (step := step / 2) > _TOLERANCE:
+            p = np.exp(-np.logaddexp(0, -(means + shift + step)))
+            mean_p = p + variances / 2 * p * (1 - p) * (1 - 2 * p)
+            if loans @ mean_p < defaults:
+                shift += step
+        return shift
 
+    @F.pandas_udf("double")
+    def shifts(*figures: pd.Series) -> pd.Series:
+        return pd.Series(map(solve, *figures), dtype=float)
 
-def _search_state(low: str, high: str, guess: str, done: str) -> str:
-    return f"struct({low} AS low, {high} AS high, {guess} AS guess, {done} AS done)"
+    return shifts(bins["loans"], bins["mean"], bins["variance"], default_count)

@@ -1,13 +1,14 @@
 """A forest trained on the whole book, saved with its preprocessing, to score new applications."""
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanloom.decisions.pricing import Policy, price
 from loanloom.features.preprocessing import Preprocessor
 from loanloom.functions.draws import DEFAULT_SEED
-from loanloom.functions.expressions import with_columns
 from loanloom.models.forest import ForestModel, ForestSettings
 from loanloom.operators.sampling import bootstrap_copies, one_row_per_copy
 from loanloom.schema import LABEL, LOAN_KEY
@@ -26,7 +27,7 @@ class ApplicationScorer:
     @classmethod
     def fit(
         cls, loans: DataFrame, settings: ForestSettings = ForestSettings(), seed: int = DEFAULT_SEED
-    ) -> "ApplicationScorer":
+    ) -> Self:
         """Train on all `loans`, balanced."""
         preprocessor = Preprocessor.fit(loans)
         drawn = bootstrap_copies(loans, LOAN_KEY, seed)
@@ -36,9 +37,9 @@ class ApplicationScorer:
 
     def score(self, applications: DataFrame, policy: Policy = Policy()) -> DataFrame:
         """Each application once, with probability, tier, and expected loss on its own amount."""
-        own = with_columns(distinct_applications(applications), own_amount="loan_amnt")
+        own = distinct_applications(applications).withColumn("own_amount", F.col("loan_amnt"))
         features = self.preprocessor.transform(own, ["application_id"], keep=["own_amount"])
-        scored = with_columns(self.forest.score(features), loan_amnt="own_amount")
+        scored = self.forest.score(features).withColumn("loan_amnt", F.col("own_amount"))
         return price(scored, policy).select(
             "application_id", "loan_amnt", "default_prob", "risk_tier", "el"
         )
@@ -49,7 +50,7 @@ class ApplicationScorer:
         self.forest.save(spark, output.child("forest"))
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: OutputFolder) -> "ApplicationScorer":
+    def load(cls, spark: SparkSession, folder: OutputFolder) -> Self:
         """Read back what `save` wrote."""
         forest = ForestModel.load(spark, folder.child("forest"))
         return cls(Preprocessor.load(spark, folder), forest)

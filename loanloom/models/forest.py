@@ -9,6 +9,7 @@ import random
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
 import numpy as np
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -19,10 +20,9 @@ from pyspark.sql import functions as F
 from loanloom.functions.draws import DEFAULT_SEED
 from loanloom.schema import FEATURES, LABEL
 from loanloom.sinks.outputs import OutputFolder
-from loanloom.workspace import small_frame, together
+from loanloom.workspace import ROWS_PER_TASK, jobs_to_fill_cluster, small_frame, together
 
 TREES_PER_GROVE = 25
-ROWS_PER_TASK = 250_000
 
 # Column metadata that spares MLlib a pass over the data to count the classes.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -55,14 +55,14 @@ class ForestModel:
         keys: Sequence[str],
         settings: ForestSettings = ForestSettings(),
         seed: int = DEFAULT_SEED,
-    ) -> "ForestModel":
+    ) -> Self:
         """Grow Gini trees on bootstrap samples of rows that `keys` and `copy_no` identify.
 
         MLlib draws its samples by position. The rows are therefore laid out by key, in a number of
         partitions that follows from their count, so that storage and retries can't change a draw.
         """
-        spark, row = balanced.sparkSession, (*keys, "copy_no")
-        tasks = balanced.count() // ROWS_PER_TASK + 1
+        spark, row, size = balanced.sparkSession, (*keys, "copy_no"), balanced.count()
+        tasks = size // ROWS_PER_TASK + 1
         laid_out = balanced.repartition(tasks, *row).sortWithinPartitions(*_ALIKE, *row)
         label = F.col(LABEL).cast("double").alias("label", metadata=_TWO_CLASSES)
         vectors = _with_vector(laid_out).select("features", label).persist()
@@ -72,7 +72,7 @@ class ForestModel:
             trees, name = min(TREES_PER_GROVE, settings.trees - first_tree), f"grove_{number:04d}"
             jobs[name] = partial(_grow, vectors, name, trees, settings, seeds.getrandbits(31))
         # Each grove caches its own binned copy of the rows, so only enough run to fill the cluster.
-        at_once = spark.sparkContext.defaultParallelism // tasks + 1
+        at_once = jobs_to_fill_cluster(spark, size)
         try:
             return cls(together(spark, jobs, at_once))
         finally:
@@ -105,14 +105,14 @@ class ForestModel:
     def save(self, spark: SparkSession, output: OutputFolder) -> None:
         """Write each grove in MLlib's format, and then the table of `contents` that lists them."""
         jobs = {
-            name: partial(grove.write().overwrite().save, output.location(name))
+            name: partial(grove.write().overwrite().save, output.claim(spark, name))
             for name, grove in self.groves.items()
         }
         together(spark, jobs)
         output.table("contents", small_frame(spark, zip(self.groves), _CONTENTS_SCHEMA))
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: OutputFolder) -> "ForestModel":
+    def load(cls, spark: SparkSession, folder: OutputFolder) -> Self:
         """Read back what `save` wrote."""
         contents = spark.read.schema(_CONTENTS_SCHEMA).parquet(folder.location("contents"))
         jobs = {
@@ -144,4 +144,4 @@ def _grow(
 
 
 def _with_vector(features: DataFrame) -> DataFrame:
-    return features.withColumn("features", array_to_vector(F.expr(f"array({', '.join(FEATURES)})")))
+    return features.withColumn("features", array_to_vector(F.array(*FEATURES)))

@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -9,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.features.scaling import Scaler
-from loanloom.functions.expressions import literal, named, with_columns
 from loanloom.functions.numeric import logistic
 from loanloom.schema import FEATURES, LABEL, DataError
 from loanloom.workspace import small_frame
@@ -28,34 +28,33 @@ class LogisticModel:
 
     @classmethod
     def fit(
-        cls, features: DataFrame, scaler: Scaler, c: float = DEFAULT_C, weight: str = "1"
-    ) -> "LogisticModel":
+        cls, features: DataFrame, scaler: Scaler, c: float = DEFAULT_C, weight: str | None = None
+    ) -> Self:
         """Minimise half the sum of squared coefficients plus `c` times the summed log loss.
 
-        Each row counts `weight` times, which is the same as repeating it and reads less. MLlib
-        minimises the mean loss instead, so its penalty is 1 / (c * rows).
+        MLlib minimises the mean loss instead, so its penalty is 1 / (c * rows). A row counts as
+        often as its column `weight` says, which is the same as repeating it and reads less.
         """
-        size, defaults = features.selectExpr(f"sum({weight})", f"sum({weight} * {LABEL})").first()
+        times = F.col(weight) if weight else F.lit(1)
+        size, defaults = features.select(F.sum(times), F.sum(times * F.col(LABEL))).first()
         if not defaults or defaults == size:
             raise DataError("training needs both paid and defaulted loans")
-        vector = array_to_vector(F.expr(scaler.scaled_array())).alias("features")
+        vector = array_to_vector(scaler.scaled_array()).alias("features")
         fitted = LogisticRegression(
+            labelCol=LABEL,
             weightCol="times",
             family="binomial",
             regParam=1 / (c * size),
             standardization=False,
             maxIter=MAX_ITERATIONS,
-        ).fit(features.select(vector, *named(label=LABEL, times=weight)))
+        ).fit(features.select(vector, LABEL, times.alias("times")))
         coefficients = dict(zip(FEATURES, fitted.coefficients.toArray().tolist()))
         return cls(scaler, fitted.intercept, coefficients)
 
     def score(self, features: DataFrame, into: str = "default_prob") -> DataFrame:
         """Add the probability of default to unscaled `features`."""
-        terms = " + ".join(
-            f"{literal(self.coefficients[name])} * {value}"
-            for name, value in self.scaler.scaled().items()
-        )
-        return with_columns(features, **{into: logistic(f"{literal(self.intercept)} + {terms}")})
+        terms = (self.coefficients[name] * value for name, value in self.scaler.scaled().items())
+        return features.withColumn(into, logistic(sum(terms, self.intercept)))
 
     def figures(self, spark: SparkSession) -> DataFrame:
         """Each coefficient, and the factor by which one deviation more multiplies the odds."""

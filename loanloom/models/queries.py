@@ -1,12 +1,13 @@
 """The modelling jobs, run on the tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanloom.decisions.pricing import price
-from loanloom.evaluation.predictions import PREDICTED_DEFAULT
-from loanloom.features.model_inputs import IS_TEST, ModelInputs
+from loanloom.features.model_inputs import IS_TEST, ModelInputs, with_own_values
 from loanloom.features.preprocessing import Preprocessor
 from loanloom.features.scaling import Scaler
+from loanloom.functions.risk import predicted_default
 from loanloom.models import training
 from loanloom.models.calibration import calibrated_intercepts
 from loanloom.models.deployment import ApplicationScorer
@@ -51,12 +52,24 @@ def logistic_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loan's side of the split and, for test loans, what the logistic model predicts."""
     inputs = ModelInputs.prepare(read_table(spark, data_dir, "loans"))
     scored = training.fit_logistic(inputs).score(inputs.loans)
-    return scored.selectExpr(
+    held_out_prob = F.when(F.expr(IS_TEST), F.col("default_prob"))
+    return scored.select(
         "loan_id",
-        f"{LABEL} AS actual_default",
+        F.col(LABEL).alias("actual_default"),
         "split",
-        f"if({IS_TEST}, default_prob, NULL) AS default_prob",
-    ).selectExpr("*", f"{PREDICTED_DEFAULT} AS predicted_default")
+        held_out_prob.alias("default_prob"),
+        predicted_default(held_out_prob).alias("predicted_default"),
+    )
+
+
+def prior_corrected_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test loans, tiered and priced by the logistic model with the balancing undone."""
+    inputs = ModelInputs.prepare(read_table(spark, data_dir, "loans"))
+    scored = training.fit_logistic(inputs).score(inputs.test)
+    corrected = inputs.unbalanced(scored.withColumn("balanced_prob", F.col("default_prob")))
+    figures = ("balanced_prob", "default_prob", "risk_tier", "el", "revenue_est")
+    priced = price(with_own_values(corrected))
+    return priced.select("loan_id", F.col(LABEL).alias("actual_default"), *figures)
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:

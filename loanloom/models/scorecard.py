@@ -2,10 +2,11 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from loanloom.functions.expressions import literal, with_columns
 from loanloom.functions.numeric import logistic, present, round_half_even
 from loanloom.operators.quantiles import column_medians
 
@@ -35,25 +36,24 @@ REASONS_GIVEN = 3
 INPUTS = (*LINEAR_INPUTS, "annual_inc")
 
 
-def _contributions(inputs: Mapping[str, str] | None = None) -> dict[str, str]:
+def contributions(inputs: Mapping[str, Column] | None = None) -> dict[str, Column]:
     """What each field adds to the log-odds. A negative income counts as 0.
 
-    A field is read from its expression in `inputs`, if it has one, else from its own column.
+    A field is read from `inputs` if it is there, else from its own column.
     """
-    values = {name: name for name in (*INPUTS, "term")} | dict(inputs or {})
-    income = f"log1p(greatest({values['annual_inc']}, 0) / {INCOME_UNIT})"
+    values = {name: F.col(name) for name in (*INPUTS, "term")} | dict(inputs or {})
+    income = F.greatest(values["annual_inc"], F.lit(0)) / INCOME_UNIT
     return {
-        name: f"{literal(weight)} * ({values[name]} - {neutral})"
-        for name, (weight, neutral) in LINEAR_INPUTS.items()
+        name: weight * (values[name] - neutral) for name, (weight, neutral) in LINEAR_INPUTS.items()
     } | {
-        "annual_inc": f"{literal(INCOME_WEIGHT)} * {income}",
-        "term": f"if({values['term']} = '{LONG_TERM}', {literal(LONG_TERM_WEIGHT)}, 0)",
+        "annual_inc": INCOME_WEIGHT * F.log1p(income),
+        "term": F.when(values["term"] == LONG_TERM, LONG_TERM_WEIGHT).otherwise(0.0),
     }
 
 
-def log_odds(intercept: float, inputs: Mapping[str, str] | None = None) -> str:
-    """The log-odds of default: the intercept and what each field adds."""
-    return f"({literal(float(intercept))} + {' + '.join(_contributions(inputs).values())})"
+def log_odds(intercept: float, inputs: Mapping[str, Column] | None = None) -> Column:
+    """The log-odds of default: the intercept and all `contributions`."""
+    return sum(contributions(inputs).values(), intercept)
 
 
 @dataclass(frozen=True)
@@ -64,21 +64,14 @@ class Scorecard:
     intercept: float = STANDARD_INTERCEPT
 
     @classmethod
-    def fit(cls, loans: DataFrame, intercept: float = STANDARD_INTERCEPT) -> "Scorecard":
+    def fit(cls, loans: DataFrame, intercept: float = STANDARD_INTERCEPT) -> Self:
         """Take the exact medians of `loans`. Stops if an input has no value at all."""
         return cls(column_medians(loans, INPUTS), intercept)
 
-    def _filled_inputs(self) -> dict[str, str]:
-        """The expression for each numeric input, with the median in place of a missing value."""
-        return {
-            name: f"coalesce({present(name)}, {literal(median)})"
-            for name, median in self.medians.items()
-        }
-
     def score(self, loans: DataFrame) -> DataFrame:
         """Add `log_odds` and `default_prob`, leaving the fields unfilled. Works on streams too."""
-        scored = with_columns(loans, log_odds=log_odds(self.intercept, self._filled_inputs()))
-        return with_columns(scored, default_prob=logistic("log_odds"))
+        scored = loans.withColumn("log_odds", log_odds(self.intercept, self._filled_inputs()))
+        return scored.withColumn("default_prob", logistic(F.col("log_odds")))
 
     def decline_reasons(
         self,
@@ -91,22 +84,28 @@ class Scorecard:
         A field is compared with that of a median loan on the short term, and is no reason unless
         it is worse. A missing field is filled with the median, so it is never a reason.
         """
-        usual = {name: literal(median) for name, median in self.medians.items()} | {"term": "''"}
-        own, baseline = _contributions(self._filled_inputs()), _contributions(usual)
-        # Rounding lets fields that add the same tie, and so come in the order of their names.
-        saved = {name: round_half_even(f"{baseline[name]} - {own[name]}", 9) for name in own}
-        fields = ", ".join(f"struct({saved[name]} AS saved, '{name}' AS field)" for name in saved)
-        worst = f"slice(sort_array(array({fields})), 1, {reasons})"
+        median_loan = {name: F.lit(value) for name, value in (self.medians | {"term": ""}).items()}
+        own, usual = contributions(self._filled_inputs()), contributions(median_loan)
+
+        def reason(name: str) -> Column:
+            # Rounding lets fields that add the same tie, and so come in the order of their names.
+            saved = round_half_even(usual[name] - own[name], 9)
+            return F.struct(saved.alias("saved"), F.lit(name).alias("column_name"))
+
+        worst = F.slice(F.sort_array(F.array(*map(reason, own))), 1, reasons)
         return (
             self.score(applications)
-            .where(f"default_prob >= {literal(threshold)}")
-            .selectExpr("application_id", "default_prob", f"posexplode({worst}) AS (place, reason)")
+            .where(F.col("default_prob") >= threshold)
+            .select("application_id", "default_prob", F.posexplode(worst).alias("place", "reason"))
             .where("reason.saved < 0")
-            .selectExpr(
+            .select(
                 "application_id",
                 "default_prob",
-                "place + 1 AS position",
-                "reason.field AS column_name",
-                "-reason.saved AS added_log_odds",
+                (F.col("place") + 1).alias("position"),
+                "reason.column_name",
+                F.negative("reason.saved").alias("added_log_odds"),
             )
         )
+
+    def _filled_inputs(self) -> dict[str, Column]:
+        return {name: F.coalesce(present(name), F.lit(self.medians[name])) for name in INPUTS}

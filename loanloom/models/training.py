@@ -3,18 +3,17 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from loanloom.evaluation.predictions import (
-    PREDICTED_DEFAULT,
-    classification_report,
-    confusion_counts,
-)
+from loanloom.evaluation.predictions import classification_report, confusion_counts
 from loanloom.evaluation.ranking import ranking_metrics, roc_points
 from loanloom.features.model_inputs import IS_TEST, IS_TRAINING, ModelInputs
+from loanloom.functions.columns import at_place, position, stacked
 from loanloom.functions.draws import DEFAULT_SEED
-from loanloom.functions.expressions import literal, named, over, with_columns
+from loanloom.functions.risk import predicted_default
 from loanloom.models.forest import ForestModel, ForestSettings
 from loanloom.models.logistic import DEFAULT_C, LogisticModel
 from loanloom.schema import LABEL, MODEL, DataError
@@ -54,7 +53,7 @@ class TrainedModels:
         inputs: ModelInputs,
         settings: ForestSettings = ForestSettings(),
         seed: int = DEFAULT_SEED,
-    ) -> "TrainedModels":
+    ) -> Self:
         """Fit both models and score the test loans. Stops if either set lacks an outcome."""
         train_rows = _checked_train_rows(inputs)
         fits = {
@@ -72,7 +71,7 @@ class TrainedModels:
         scores = self.scored_test.unpivot(
             [*self.inputs.keys, "actual_default"], [LOGISTIC, FOREST], "model_name", "default_prob"
         )
-        return with_columns(scores, predicted_default=PREDICTED_DEFAULT)
+        return scores.withColumn("predicted_default", predicted_default("default_prob"))
 
     def metrics(self) -> DataFrame:
         """Per model: the sizes of both sets, AUC, average precision, and the defaults predicted."""
@@ -80,11 +79,11 @@ class TrainedModels:
         return (
             ranking_metrics(predictions, MODEL)
             .join(confusion_counts(predictions, MODEL), list(MODEL))
-            .selectExpr(
+            .select(
                 *MODEL,
-                f"bigint({self.train_rows}) AS train_rows",
-                "scored_count AS test_size",
-                "default_count AS test_defaults",
+                F.lit(self.train_rows).cast("long").alias("train_rows"),
+                F.col("scored_count").alias("test_size"),
+                F.col("default_count").alias("test_defaults"),
                 "auc",
                 "avg_precision",
                 "true_defaults",
@@ -125,31 +124,34 @@ def compare_settings(
     }
     models = together(inputs.loans.sparkSession, fits)
 
-    facts = ("split", "times", "actual_default")
-    scored = with_columns(inputs.loans, times=f"if({IS_TEST}, 1, copies)", actual_default=LABEL)
-    scored, candidates = scored.where("times > 0"), {}
-    for number, ((name, setting), model) in enumerate(models.items()):
-        column = f"candidate_{number}"
-        scored = model.score(scored, into=column)
-        candidates[column] = f"'{name}', {literal(float(setting))}, {column}"
-    stacked = f"stack({len(candidates)}, {', '.join(candidates.values())})"
-    scores = staged(scored.select(*facts, *candidates)).selectExpr(
-        *facts, f"{stacked} AS (model_name, setting, default_prob)"
+    times = F.when(F.expr(IS_TEST), 1).otherwise(F.col("copies"))
+    scored = inputs.loans.withColumn("times", times).where("times > 0")
+    columns = [f"candidate_{number}" for number in range(len(models))]
+    for name, model in zip(columns, models.values()):
+        scored = model.score(scored, into=name)
+    scores = (
+        staged(scored.select("split", "times", LABEL, *columns))
+        .select("split", "times", LABEL, stacked(columns))
+        .withColumnsRenamed({LABEL: "actual_default", "value": "default_prob"})
     )
 
-    candidate = [*MODEL, "setting"]
-    figures = named(
-        train_rows=f"max(scored_count) FILTER (WHERE {IS_TRAINING})",
-        test_size=f"max(scored_count) FILTER (WHERE {IS_TEST})",
-        train_auc=f"max(auc) FILTER (WHERE {IS_TRAINING})",
-        test_auc=f"max(auc) FILTER (WHERE {IS_TEST})",
-    )
-    best_first = over(["test_size"], f"test_auc DESC, model_name != '{LOGISTIC}', setting")
+    def on_side(is_on_side: str, figure: str) -> Column:
+        return F.max(F.when(F.expr(is_on_side), F.col(figure)))
+
+    best_first = (F.desc("test_auc"), F.col("model_name") != LOGISTIC, "setting")
     return (
-        ranking_metrics(scores, [*candidate, "split"], weight="times")
-        .groupBy(*candidate)
-        .agg(*figures)
-        .selectExpr("*", f"row_number() {best_first} = 1 AS is_best")
+        ranking_metrics(scores, ["place", "split"], weight="times")
+        .groupBy(
+            at_place(name for name, _ in models).alias("model_name"),
+            at_place(float(setting) for _, setting in models).alias("setting"),
+        )
+        .agg(
+            on_side(IS_TRAINING, "scored_count").alias("train_rows"),
+            on_side(IS_TEST, "scored_count").alias("test_size"),
+            on_side(IS_TRAINING, "auc").alias("train_auc"),
+            on_side(IS_TEST, "auc").alias("test_auc"),
+        )
+        .withColumn("is_best", position(["test_size"], *best_first) == 1)
     )
 
 

@@ -11,7 +11,7 @@ from loanloom.features.preprocessing import Preprocessor
 from loanloom.features.scaling import Scaler
 from loanloom.models.logistic import DEFAULT_C, LogisticModel
 from loanloom.schema import LABEL, DataError
-from loanloom.workspace import small_frame, together
+from loanloom.workspace import jobs_to_fill_cluster, small_frame, together
 
 log = logging.getLogger(__name__)
 
@@ -31,22 +31,23 @@ def walk_forward(loans: DataFrame, c: float = DEFAULT_C) -> DataFrame:
         year: partial(_year_scores, loans, year, sum(n for y, n in years.items() if y < year), c)
         for year in sorted(years, reverse=True)[:-1]
     }
-    scores = [fold for fold in together(spark, folds).values() if fold is not None]
+    at_once = jobs_to_fill_cluster(spark, sum(years.values()))
+    scores = [fold for fold in together(spark, folds, at_once).values() if fold is not None]
     scored = reduce(DataFrame.union, scores, small_frame(spark, [], _SCORES_SCHEMA))
-    return ranking_metrics(scored, ["test_year", "train_count"]).selectExpr(
+    return ranking_metrics(scored, ["test_year", "train_count"]).select(
         "test_year",
         "train_count",
-        "scored_count AS test_count",
-        "base_rate AS actual_default_rate",
+        F.col("scored_count").alias("test_count"),
+        F.col("base_rate").alias("actual_default_rate"),
         "mean_prob",
         "auc",
     )
 
 
 def _year_scores(loans: DataFrame, year: int, train_count: int, c: float) -> DataFrame | None:
-    first_day, last_day = f"make_date({year}, 1, 1)", f"make_date({year}, 12, 31)"
-    train = loans.where(f"issue_date < {first_day}")
-    test = loans.where(f"issue_date >= {first_day} AND issue_date <= {last_day}")
+    issued, new_year = F.col("issue_date"), F.make_date(F.lit(year), F.lit(1), F.lit(1))
+    train = loans.where(issued < new_year)
+    test = loans.where((issued >= new_year) & (issued < F.add_months(new_year, 12)))
     try:
         preprocessor = Preprocessor.fit(train)
         features = preprocessor.transform(train)

@@ -1,10 +1,12 @@
 """Comparing how groups of rows spread over the tenths of a field."""
 
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from loanloom.functions.expressions import literal, literals, named
+from loanloom.functions.columns import ColumnOrName, at_place, stacked
 from loanloom.functions.numeric import present
 from loanloom.operators.quantiles import RankSearch
 
@@ -14,38 +16,46 @@ MISSING_BAND = BANDS
 LEAST_SHARE = 0.0001
 
 
-def decile_bands(rows: DataFrame, fields: Sequence[str]) -> dict[str, str]:
-    """For each field, the expression that tells in which tenth of `rows` a value falls.
-
-    The band is the number of cut points below the value, and `MISSING_BAND` without a value.
-    """
+def decile_cuts(rows: DataFrame, fields: Sequence[str]) -> dict[str, list[float]]:
+    """For each field, the nine values that cut `rows` into tenths; infinite if it has no value."""
     search = RankSearch(rows, fields)
     ranks = {
-        name: [(k * count + BANDS - 1) // BANDS for k in range(1, BANDS) if count]
+        name: [(k * count + BANDS - 1) // BANDS for k in range(1, BANDS)]
         for name, count in search.counts.items()
     }
-    found = search.find((name, rank) for name in fields for rank in ranks[name])
-
-    def band(name: str) -> str:
-        passed = (f"int({name} > {literal(found[name, rank].low)})" for rank in ranks[name])
-        return f"if({present(name)} IS NULL, {MISSING_BAND}, {' + '.join(['0', *passed])})"
+    found = search.find((name, rank) for name in fields for rank in ranks[name] if rank)
+    return {
+        name: [found[name, rank].low if rank else math.inf for rank in ranks[name]]
+        for name in fields
+    }
 
-    return {name: band(name) for name in fields}
 
+def band_shares(
+    rows: DataFrame, cuts: Mapping[str, Sequence[float]], by: Sequence[str]
+) -> DataFrame:
+    """Per group and `column_name`: the `row_count` and the array of the `shares` of all bands.
 
-def band_shares(rows: DataFrame, bands: Mapping[str, str], by: Sequence[str]) -> DataFrame:
-    """Per group and `column_name`: the `row_count` and the array of the `shares` of all bands."""
-    shares = ", ".join(f"count_if(band = {band}) / count(*)" for band in range(BANDS + 1))
-    return (
-        rows.selectExpr(*by, f"posexplode(array({', '.join(bands.values())})) AS (place, band)")
-        .groupBy(*by, "place")
-        .agg(*named(row_count="count(*)", shares=f"array({shares})"))
-        .selectExpr(*by, f"array({literals(bands)})[place] AS column_name", "row_count", "shares")
+    A value's band is the number of its field's `cuts` below it, and `MISSING_BAND` without a value.
+    """
+    passed = sum((F.col("value") > at_place(cut)).cast("int") for cut in zip(*cuts.values()))
+    band = F.coalesce(passed, F.lit(MISSING_BAND)).alias("band")
+    counts = rows.select(*by, stacked(map(present, cuts))).groupBy(*by, "place", band).count()
+
+    size = F.sum("count")
+    by_band = F.map_from_entries(F.collect_list(F.struct("band", "count")))
+    shares = F.transform(
+        F.lit(list(range(BANDS + 1))), lambda number: F.zeroifnull(by_band[number]) / size
     )
+    groups = counts.groupBy(*by, at_place(cuts).alias("column_name"))
+    return groups.agg(size.alias("row_count"), shares.alias("shares"))
 
 
-def divergence(shares: str, other_shares: str) -> str:
+def divergence(shares: ColumnOrName, other_shares: ColumnOrName) -> Column:
     """How far two arrays of shares lie apart: the sum of (a - b) * ln(a / b) over the bands."""
-    a, b = (f"greatest({share}, {literal(LEAST_SHARE)})" for share in "ab")
-    parts = f"zip_with({shares}, {other_shares}, (a, b) -> ({a} - {b}) * ln({a} / {b}))"
-    return f"aggregate({parts}, 0d, (so_far, part) -> so_far + part)"
+
+    def part(share: Column, other_share: Column) -> Column:
+        a, b = F.greatest(share, F.lit(LEAST_SHARE)), F.greatest(other_share, F.lit(LEAST_SHARE))
+        return (a - b) * F.ln(a / b)
+
+    parts = F.zip_with(shares, other_shares, part)
+    return F.aggregate(parts, F.lit(0.0), lambda so_far, added: so_far + added)

@@ -2,9 +2,10 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from loanloom.functions.expressions import literal, literals, named
+from loanloom.functions.columns import stacked
 from loanloom.functions.numeric import clip
 
 
@@ -17,26 +18,30 @@ def correlations(rows: DataFrame, centres: Mapping[str, float]) -> DataFrame:
     """
     names = list(centres)
     # One row of the matrix per group keeps the aggregate narrow enough for whole-stage codegen.
-    products = ", ".join(f"sum(value * {name})" for name in names)
     matrix = (
-        rows.selectExpr(*(f"{name} - {literal(float(centres[name]))} AS {name}" for name in names))
-        .selectExpr("*", f"posexplode(array({', '.join(names)})) AS (place, value)")
+        rows.select([(F.col(name) - float(centres[name])).alias(name) for name in names])
+        .select("*", stacked(names))
         .groupBy("place")
-        .agg(*named(total="sum(value)", mean="avg(value)", products=f"array({products})"))
-        .selectExpr("sort_array(collect_list(struct(*))) AS sums")
+        .agg(
+            F.sum("value").alias("total"),
+            F.avg("value").alias("mean"),
+            F.array([F.sum(F.col("value") * F.col(name)) for name in names]).alias("products"),
+        )
+        .select(F.sort_array(F.collect_list(F.struct("*"))).alias("sums"))
     )
 
-    def scatter(i: str, j: str) -> str:
-        return f"sums[{i}].products[{j}] - sums[{i}].total * sums[{j}].mean"
+    def scatter(i: Column, j: Column) -> Column:
+        one, other = F.get("sums", i), F.get("sums", j)
+        return one["products"][j] - one["total"] * other["mean"]
 
-    spreads = f"sqrt({scatter('a', 'a')}) * sqrt({scatter('b', 'b')})"
-    pearson = f"try_divide({scatter('a', 'b')}, {spreads})"
+    a, b = F.col("a"), F.col("b")
+    pearson = F.try_divide(scatter(a, b), F.sqrt(scatter(a, a)) * F.sqrt(scatter(b, b)))
     return (
-        matrix.selectExpr("sums", f"explode(sequence(1, {len(names) - 1})) AS a")
-        .selectExpr("*", "explode(sequence(0, a - 1)) AS b")
-        .selectExpr(
-            f"array({literals(names)})[a] AS feature_a",
-            f"array({literals(names)})[b] AS feature_b",
-            f"if(size(sums) > 0, {clip(pearson, -1, 1)}, NULL) AS correlation",
+        matrix.withColumn("a", F.explode(F.sequence(F.lit(1), F.lit(len(names) - 1))))
+        .withColumn("b", F.explode(F.sequence(F.lit(0), a - 1)))
+        .select(
+            F.lit(names)[a].alias("feature_a"),
+            F.lit(names)[b].alias("feature_b"),
+            clip(pearson, -1, 1).alias("correlation"),
         )
     )

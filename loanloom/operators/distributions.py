@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from loanloom.functions.expressions import aliased, literal, mapped, named, over, with_columns
+from loanloom.functions.columns import ColumnOrName, mapped
 from loanloom.functions.numeric import grid_point, grid_points_reached, present
 from loanloom.operators.lookup import Lookup
 from loanloom.operators.quantiles import column_quantiles
@@ -21,76 +22,88 @@ def fill_slots(
     totals: DataFrame, by: Sequence[str], slot: str, slots: int, measures: Sequence[str]
 ) -> DataFrame:
     """Give each group a row for every `slot` below `slots`, with zeros where it had none."""
-    first = f"if(lag({slot}) {over(by, slot)} IS NULL, 0, {slot})"
-    last = f"lead({slot}, 1, {slots}) {over(by, slot)} - 1"
-    own_or_zero = {name: f"if(_slot = {slot}, {name}, 0)" for name in measures}
+    in_order = Window.partitionBy(*by).orderBy(slot)
+    first = F.when(F.lag(slot).over(in_order).isNull(), 0).otherwise(F.col(slot))
+    last = F.lead(slot, default=slots).over(in_order) - 1
+    is_own = F.col("_slot") == F.col(slot)
+    own_or_zero = [F.when(is_own, F.col(name)).otherwise(0).alias(name) for name in measures]
     return (
-        totals.selectExpr("*", f"sequence({first}, {last}) AS _covers")
-        .selectExpr("*", "explode(_covers) AS _slot")
-        .selectExpr(*by, f"_slot AS {slot}", *aliased(**own_or_zero))
+        totals.withColumn("_covered", F.sequence(first, last))
+        .withColumn("_slot", F.explode("_covered"))
+        .select(*by, F.col("_slot").alias(slot), *own_or_zero)
     )
 
 
-def histogram(rows: DataFrame, by: Sequence[str], value: str, bins: int = BINS) -> DataFrame:
+def histogram(
+    rows: DataFrame, by: Sequence[str], value: ColumnOrName, bins: int = BINS
+) -> DataFrame:
     """Equally wide bins between each group's own smallest and largest value, empty ones included.
 
     A bin holds its lower edge, and the last one its upper edge too. A group of equal values gets
     a range of width 1 around them. `density` times bin width adds up to 1 in each group.
     """
-    values = rows.selectExpr(*by, f"{present(value)} AS value").where("value IS NOT NULL")
-    margin = "if(min(value) = max(value), 0.5d, 0d)"
+    values = rows.select(*by, present(value).alias("value")).where("value IS NOT NULL")
+    smallest, largest = F.min("value"), F.max("value")
+    margin = F.when(smallest == largest, 0.5).otherwise(0.0)
     ranges = values.groupBy(*by).agg(
-        *named(low=f"min(value) - {margin}", high=f"max(value) + {margin}", size="count(*)")
+        (smallest - margin).alias("low"),
+        (largest + margin).alias("high"),
+        F.count("*").alias("size"),
     )
-    group = [*by, "low", "high", "size"]
-    bin_no = f"least({grid_points_reached('value', 'low', 'high', bins)}, {bins}) - 1"
+
+    group, grid = [*by, "low", "high", "size"], (F.col("low"), F.col("high"), bins)
+    bin_no = F.least(grid_points_reached(F.col("value"), *grid), F.lit(bins)) - 1
     counts = (
         Lookup.of(ranges, by)
         .attach(values)
-        .groupBy(*group, *named(bin=bin_no))
-        .agg(*named(loan_count="count(*)"))
+        .groupBy(*group, bin_no.alias("bin"))
+        .agg(F.count("*").alias("loan_count"))
     )
-    bin_low, bin_high = (grid_point(edge, "low", "high", bins) for edge in ("bin", "bin + 1"))
-    return fill_slots(counts, group, "bin", bins, ["loan_count"]).selectExpr(
+    bin_low, bin_high = grid_point(F.col("bin"), *grid), grid_point(F.col("bin") + 1, *grid)
+    return fill_slots(counts, group, "bin", bins, ["loan_count"]).select(
         *by,
         "bin",
-        f"{bin_low} AS bin_low",
-        f"{bin_high} AS bin_high",
+        bin_low.alias("bin_low"),
+        bin_high.alias("bin_high"),
         "loan_count",
-        f"try_divide(loan_count / size, {bin_high} - {bin_low}) AS density",
+        F.try_divide(F.col("loan_count") / F.col("size"), bin_high - bin_low).alias("density"),
     )
 
 
-def against_fences(rows: DataFrame, by: str, groups: Sequence[int], value: str) -> DataFrame:
-    """The rows with a present `value`, each with the exact quartiles of its one of a few `groups`.
+def against_fences(rows: DataFrame, by: str, groups: Sequence[int], field: str) -> DataFrame:
+    """The rows with a present `field`, each with the exact quartiles of its one of a few `groups`.
 
     Outliers also get the `side` they lie on, `low` or `high`, and that side's `fence`.
     """
-    members = {f"group_{i}": f"if({by} = {group}, {value}, NULL)" for i, group in enumerate(groups)}
-    found = column_quantiles(with_columns(rows, **members), list(members), list(QUARTILES.values()))
+    value = F.col(field)
+    members = {f"group_{i}": F.when(F.col(by) == group, value) for i, group in enumerate(groups)}
+    found = column_quantiles(rows.withColumns(members), list(members), list(QUARTILES.values()))
     boxes = [found.get(name, [None] * len(QUARTILES)) for name in members]
     quartiles = {
-        name: f"double({mapped(by, dict(zip(groups, figures)))})"
+        name: mapped(by, dict(zip(groups, figures))).cast("double")
         for name, figures in zip(QUARTILES, zip(*boxes))
     }
-    reach, slack = f"{literal(FENCE_DISTANCE)} * (q3 - q1)", literal(FENCE_SLACK)
-    below, above = f"{value} < q1 - {reach} - {slack}", f"{value} > q3 + {reach} + {slack}"
-    return with_columns(
-        with_columns(rows.where(f"{present(value)} IS NOT NULL"), **quartiles),
-        side=f"CASE WHEN {below} THEN 'low' WHEN {above} THEN 'high' END",
-        fence=f"CASE WHEN {below} THEN q1 - {reach} WHEN {above} THEN q3 + {reach} END",
-    )
+
+    q1, q3 = F.col("q1"), F.col("q3")
+    low_fence, high_fence = q1 - FENCE_DISTANCE * (q3 - q1), q3 + FENCE_DISTANCE * (q3 - q1)
+    is_below, is_above = value < low_fence - FENCE_SLACK, value > high_fence + FENCE_SLACK
+    verdict = {
+        "side": F.when(is_below, "low").when(is_above, "high"),
+        "fence": F.when(is_below, low_fence).when(is_above, high_fence),
+    }
+    return rows.where(present(value).isNotNull()).withColumns(quartiles).withColumns(verdict)
 
 
-def box_plot(rows: DataFrame, by: str, groups: Sequence[int], value: str) -> DataFrame:
+def box_plot(rows: DataFrame, by: str, groups: Sequence[int], field: str) -> DataFrame:
     """Exact quartiles, whiskers and outlier counts of each of a few `groups`."""
-    inside = f"if(side IS NULL, {value}, NULL)"
-    figures = named(
-        loan_count="count(*)",
-        **{name: f"max({name})" for name in QUARTILES},
-        whisker_low=f"least(min({inside}), max(q1))",
-        whisker_high=f"greatest(max({inside}), max(q3))",
-        outliers_low="count_if(side = 'low')",
-        outliers_high="count_if(side = 'high')",
+    side = F.col("side")
+    inside = F.when(side.isNull(), F.col(field))
+    fenced = against_fences(rows, by, groups, field)
+    return fenced.groupBy(by).agg(
+        F.count("*").alias("loan_count"),
+        *(F.max(name).alias(name) for name in QUARTILES),
+        F.least(F.min(inside), F.max("q1")).alias("whisker_low"),
+        F.greatest(F.max(inside), F.max("q3")).alias("whisker_high"),
+        F.count_if(side == "low").alias("outliers_low"),
+        F.count_if(side == "high").alias("outliers_high"),
     )
-    return against_fences(rows, by, groups, value).groupBy(by).agg(*figures)

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.functions.expressions import with_columns
 from loanloom.workspace import held_if_small, measured, staged
 
 # A table is broadcast only if its rows, written out as JSON, take at most this many bytes.
@@ -26,14 +26,17 @@ class Lookup:
     can_broadcast: bool
 
     @classmethod
-    def of(cls, table: DataFrame, keys: Sequence[str]) -> "Lookup":
-        """Compute and measure `table`, for any number of joins."""
+    def of(cls, table: DataFrame, keys: Sequence[str]) -> Self:
+        """Compute a table that is usually small, for any number of joins."""
         held = held_if_small(table)
-        if held is not None:
-            return cls(held, keys, can_broadcast=True)
-        table, seen = measured(table, size="sum(octet_length(to_json(struct(*))))")
-        stored = staged(table)
-        return cls(stored, keys, can_broadcast=seen.get["size"] <= BROADCAST_BYTES)
+        return cls.stored(table, keys) if held is None else cls(held, keys, can_broadcast=True)
+
+    @classmethod
+    def stored(cls, table: DataFrame, keys: Sequence[str]) -> Self:
+        """Stage and measure a table that grows with the data, for any number of joins."""
+        size = F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct(*table.columns)))))
+        table, seen = measured(table, size=size)
+        return cls(staged(table), keys, can_broadcast=seen.get["size"] <= BROADCAST_BYTES)
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Add the table's other columns to `rows`.
@@ -43,19 +46,30 @@ class Lookup:
         """
         if self.can_broadcast:
             return _joined(rows, F.broadcast(self.table), self.keys, how)
-        frequent = rows.groupBy(*self.keys).count().orderBy(F.desc("count")).limit(HOT_KEYS)
-        hot = staged(frequent.selectExpr(*self.keys, f"least(count, {SALTS}) AS _salts"))
+        is_hot = self._is_hot(rows)
 
-        def salted(side: DataFrame, salt: str) -> DataFrame:
-            marked = _joined(side, F.broadcast(hot), self.keys, "left").fillna({"_salts": 1})
-            return with_columns(marked, _salt=salt).drop("_salts")
+        def salted(side: DataFrame, salts_if_hot: Column) -> DataFrame:
+            salts = F.when(is_hot, salts_if_hot).otherwise(F.lit([0]))
+            return side.withColumn("_salt", F.explode(salts))
 
-        dealt_out = salted(rows, "spark_partition_id() % _salts")
-        copies = salted(self.table, "explode(sequence(0, _salts - 1))")
+        dealt_out = salted(rows, F.array(F.spark_partition_id() % SALTS))
+        copies = salted(self.table, F.sequence(F.lit(0), F.lit(SALTS - 1)))
         return _joined(dealt_out, copies, [*self.keys, "_salt"], how).drop("_salt")
 
+    def _is_hot(self, rows: DataFrame) -> Column:
+        """Whether a key is among the most frequent in `rows`.
+
+        Keys are told by their hashes, which are short however long a key is. A rare key with the
+        hash of a hot one is only salted without need.
+        """
+        typed = [F.col(key).try_cast(self.table.schema[key].dataType) for key in self.keys]
+        key_hash = F.xxhash64(F.struct(typed))
+        counts = rows.groupBy(key_hash).count().where(F.col("count") > SALTS)
+        return key_hash.isin([hot for hot, _ in counts.orderBy(F.desc("count")).take(HOT_KEYS)])
+
 
 def _joined(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     theirs = {key: f"_looked_up_{key}" for key in keys}
-    same_key = F.expr(" AND ".join(f"{key} <=> {their}" for key, their in theirs.items()))
-    return rows.join(table.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
+    same_key = [F.equal_null(key, their) for key, their in theirs.items()] or F.lit(True)
+    joined = rows.join(table.withColumnsRenamed(theirs), same_key, how)
+    return joined.drop(*theirs.values())

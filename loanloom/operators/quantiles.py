@@ -10,10 +10,10 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanloom.functions.expressions import SO_FAR, literals, named, over, with_columns
+from loanloom.functions.columns import at_place, rows_so_far, stacked
 from loanloom.functions.numeric import magnitude_bin, present
 from loanloom.operators.lookup import Lookup
 from loanloom.operators.running import running_totals
@@ -26,8 +26,6 @@ BINS_PER_PASS = 2**18
 # Many groups get coarser bins, so that counting still shrinks the rows before they are shuffled.
 GROUP_FINENESS = 16
 
-_BIN_FIGURES = {"n": "count(*)", "low": "min(value)", "high": "max(value)"}
-
 
 @dataclass(frozen=True)
 class Span:
@@ -49,43 +47,29 @@ class RankSearch:
 
     def __init__(self, rows: DataFrame, columns: Sequence[str]):
         self._rows = rows
-        first_look = self._count_bins(columns, magnitude_bin("value", COLUMN_FINENESS))
-        self._bins = dict(zip(columns, first_look))
-        self.counts = {column: int(bins["n"].sum()) for column, bins in self._bins.items()}
+        bins = _fetch_bins(_values(rows, [], columns), magnitude_bin("value", COLUMN_FINENESS))
+        self._bins = {name: bins[bins["place"] == place] for place, name in enumerate(columns)}
+        self.counts = {name: int(own["n"].sum()) for name, own in self._bins.items()}
 
     def find(self, wanted: Iterable[tuple[str, int]]) -> dict[tuple[str, int], Span]:
         """For each column and rank, counting from 1, the span of all values equal to that one."""
         found = {(name, rank): _span_at(rank, name, self._bins[name], 0) for name, rank in wanted}
         while wide := list(dict.fromkeys(span for span in found.values() if span.low < span.high)):
-            closer = dict(zip(wide, self._count_inside(wide)))
+            closer = self._bins_inside(wide)
             for (name, rank), span in found.items():
                 if span in closer:
                     found[name, rank] = _span_at(rank, name, closer[span], span.before)
         return found
 
-    def _count_inside(self, spans: Sequence[Span]) -> list[pd.DataFrame]:
-        low = f"array({literals(span.low for span in spans)})[place]"
-        high = f"array({literals(span.high for span in spans)})[place]"
-        bins = max(BINS_PER_PASS // len(spans), 2)
-        bin_no = f"floor((value - {low}) / ({high} - {low}) * {bins})"
-        is_inside = f"value >= {low} AND value <= {high}"
-        return self._count_bins([span.column for span in spans], bin_no, is_inside)
-
-    def _count_bins(
-        self, columns: Sequence[str], bin_no: str, is_wanted: str = "value IS NOT NULL"
-    ) -> list[pd.DataFrame]:
-        """The non-empty bins of each of `columns`, in rising order."""
-        values = ", ".join(present(f"double({name})") for name in columns)
-        bins = (
-            self._rows.selectExpr(f"posexplode(array({values})) AS (place, value)")
-            .where(is_wanted)
-            .groupBy("place", *named(bin=bin_no))
-            .agg(*named(**_BIN_FIGURES))
-            .toArrow()
-            .sort_by("bin")
-            .to_pandas()
+    def _bins_inside(self, spans: Sequence[Span]) -> dict[Span, pd.DataFrame]:
+        low, high = at_place(span.low for span in spans), at_place(span.high for span in spans)
+        value, bins_each = F.col("value"), max(BINS_PER_PASS // len(spans), 2)
+        values = _values(self._rows, [], [span.column for span in spans])
+        bins = _fetch_bins(
+            values.where(value.between(low, high)),
+            F.floor((value - low) / (high - low) * bins_each),
         )
-        return [bins[bins["place"] == place] for place in range(len(columns))]
+        return {span: bins[bins["place"] == place] for place, span in enumerate(spans)}
 
 
 def column_quantiles(
@@ -125,42 +109,57 @@ def group_medians(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) ->
 
     Only the distinct values in the bins around the middle of a group are ever sorted.
     """
-    series = [*by, "place"]
-    holds_middle = "2 * through >= size AND 2 * (through - n) <= size"
-    values = rows.selectExpr(
-        *by, f"posexplode(array({', '.join(map(present, columns))})) AS (place, value)"
-    ).where("value IS NOT NULL")
+    series, values = [*by, "place"], _values(rows, by, columns)
+    value, through, size = F.col("value"), F.col("through"), F.col("size")
+    before = through - F.col("n")
+    holds_middle = (2 * before <= size) & (size <= 2 * through)
+
     middles = (
-        values.groupBy(*series, *named(bin=magnitude_bin("value", GROUP_FINENESS)))
-        .agg(*named(**_BIN_FIGURES))
-        .selectExpr(
-            "*",
-            f"sum(n) {over(series, 'bin', SO_FAR)} AS through",
-            f"sum(n) {over(series)} AS size",
-        )
+        _count_bins(values, series, magnitude_bin(value, GROUP_FINENESS))
+        .withColumn("through", F.sum("n").over(rows_so_far(series, "bin")))
+        .withColumn("size", F.sum("n").over(Window.partitionBy(*series)))
         .where(holds_middle)
         .groupBy(*series, "size")
-        .agg(*named(low="min(low)", high="max(high)", earlier="min(through - n)"))
+        .agg(F.min("low").alias("low"), F.max("high").alias("high"), F.min(before).alias("earlier"))
     )
     near = (
         Lookup.of(middles, series)
         .attach(values)
-        .where("value >= low AND value <= high")
+        .where(value.between(F.col("low"), F.col("high")))
         .groupBy(*series, "size", "earlier", "value")
-        .agg(F.expr("count(*) AS n"))
+        .agg(F.count("*").alias("n"))
     )
-    medians = {name: f"avg(value) FILTER (WHERE place = {i})" for i, name in enumerate(columns)}
+    medians = [
+        F.avg(F.when(F.col("place") == place, value)).alias(name)
+        for place, name in enumerate(columns)
+    ]
     return (
-        with_columns(running_totals(near, series, "value", ["n"]), through="earlier + n_running")
+        running_totals(near, series, value, ["n"])
+        .withColumn("through", F.col("earlier") + F.col("n_running"))
         .where(holds_middle)
         .groupBy(*by)
-        .agg(*named(**medians))
+        .agg(*medians)
+    )
+
+
+def _values(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    return rows.select(*by, stacked(map(present, columns))).where("value IS NOT NULL")
+
+
+def _count_bins(values: DataFrame, by: Sequence[str], bin_no: Column) -> DataFrame:
+    return values.groupBy(*by, bin_no.alias("bin")).agg(
+        F.count("*").alias("n"), F.min("value").alias("low"), F.max("value").alias("high")
     )
 
 
+def _fetch_bins(values: DataFrame, bin_no: Column) -> pd.DataFrame:
+    """The non-empty bins of every column in rising order. `bin_no` bounds their number."""
+    return _count_bins(values, ["place"], bin_no).toArrow().sort_by("bin").to_pandas()
+
+
 def _span_at(rank: int, column: str, bins: pd.DataFrame, before: int) -> Span:
     """The one of `bins` that holds `rank`, given how many values come `before` them all."""
     through = before + bins["n"].cumsum().to_numpy()
     place = through.searchsorted(rank)
-    count, low, high = (bins[figure].iat[place].item() for figure in _BIN_FIGURES)
+    count, low, high = (bins[figure].iat[place].item() for figure in ("n", "low", "high"))
     return Span(column, low, high, int(through[place]) - count, count)

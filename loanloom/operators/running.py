@@ -9,10 +9,10 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanloom.functions.expressions import EARLIER, SO_FAR, aliased, named, over, with_columns
+from loanloom.functions.columns import ColumnOrName, aliased, position, rows_so_far, sum_before
 from loanloom.functions.numeric import magnitude_bin
 from loanloom.operators.lookup import Lookup
 from loanloom.workspace import held_if_small, measured, staged
@@ -28,82 +28,94 @@ _LEADING_BLOCK_FINENESS = 16
 
 
 def running_totals(
-    rows: DataFrame, by: Sequence[str], place: str, weights: Sequence[str], peek: str | None = None
+    rows: DataFrame,
+    by: Sequence[str],
+    place: Column,
+    weights: Sequence[str],
+    peek: ColumnOrName | None = None,
 ) -> DataFrame:
     """Add `<weight>_running`, through the row itself, and `<weight>_total` for each weight.
 
     A group runs by rising `place`, a number that is never null and that no two of its rows share.
-    With `peek`, an expression that is never null, `next` is its value on the group's next row.
+    With `peek`, a column that is never null, `next` is its value on the group's next row.
     """
-    rows, seen = measured(rows, size="count(*)")
-    rows = with_columns(staged(rows), _place=place)
+    rows, seen = measured(rows, size=F.count("*"))
+    rows = staged(rows).withColumn("_place", place)
     if seen.get["size"] > ONE_TASK_ROWS:
         blocks = _in_even_ranges(rows, seen.get["size"])
-        summed = totals_by_block(blocks, by, "int(_range)", "_place", weights, peek)
+        summed = totals_by_block(blocks, by, F.col("_range").cast("int"), ["_place"], weights, peek)
         return summed.drop("_place", "_range")
-    added = {f"{name}_running": f"sum({name}) {over(by, '_place', SO_FAR)}" for name in weights}
-    added |= {f"{name}_total": f"sum({name}) {over(by)}" for name in weights}
-    if peek:
-        added["next"] = f"lead({peek}) {over(by, '_place')}"
-    return with_columns(rows, **added).drop("_place")
+
+    group, so_far, added = Window.partitionBy(*by), rows_so_far(by, "_place"), {}
+    for name in weights:
+        added[f"{name}_running"] = F.sum(name).over(so_far)
+        added[f"{name}_total"] = F.sum(name).over(group)
+    if peek is not None:
+        added["next"] = F.lead(peek).over(group.orderBy("_place"))
+    return rows.withColumns(added).drop("_place")
 
 
 def totals_by_block(
     rows: DataFrame,
     by: Sequence[str],
-    block: str,
-    order: str,
+    block: Column,
+    order: Sequence[str],
     weights: Sequence[str],
-    peek: str | None = None,
+    peek: ColumnOrName | None = None,
 ) -> DataFrame:
     """`running_totals` for groups that run by a known `block`, and by `order` inside each block.
 
     Each block is opened by an extra row that carries the weight of all blocks before it, so the
     rows are shuffled once and nothing is joined.
     """
-    blocks = with_columns(rows, _block=block)
-    inside, opener_first = ["_block", *by], f"_opens DESC, {order}"
-    so_far = over(inside, opener_first, SO_FAR)
+    blocks, inside = rows.withColumn("_block", block), ["_block", *by]
+    opener_first = Window.partitionBy(*inside).orderBy(F.desc("_opens"), *order)
+    group, so_far = Window.partitionBy(*by), rows_so_far(inside, F.desc("_opens"), *order)
 
-    summaries, carried, added = {}, {"_opens": "true"}, {}
+    summaries, carried, added = {}, {"_opens": F.lit(True)}, {}
     for name in weights:
-        summaries[name] = f"sum({name})"
-        carried[name] = _sum_before(name, by, "_block")
-        carried[f"{name}_total"] = f"sum({name}) {over(by)}"
-        added[f"{name}_running"] = f"sum({name}) {so_far}"
-        added[f"{name}_total"] = f"first({name}_total) {so_far}"
-    if peek:
-        summaries["head"] = f"min_by({peek}, struct({order}))"
-        carried["next"] = f"lead(head) {over(by, '_block')}"
-        added["next"] = f"coalesce(lead({peek}) {over(inside, opener_first)}, first(next) {so_far})"
-
-    block_sums = blocks.groupBy(*inside).agg(*named(**summaries))
-    openers = block_sums.selectExpr(*inside, *aliased(**carried))
-    opened = blocks.unionByName(openers, allowMissingColumns=True)
-    return with_columns(opened, **added).where("_opens IS NULL").drop("_block", "_opens")
-
-
-def ranked(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+        summaries[name] = F.sum(name)
+        carried[name] = sum_before(name, by, "_block")
+        carried[f"{name}_total"] = F.sum(name).over(group)
+        added[f"{name}_running"] = F.sum(name).over(so_far)
+        added[f"{name}_total"] = F.first(f"{name}_total").over(so_far)
+    if peek is not None:
+        summaries["head"] = F.min_by(peek, F.struct(*order))
+        carried["next"] = F.lead("head").over(group.orderBy("_block"))
+        added["next"] = F.coalesce(F.lead(peek).over(opener_first), F.first("next").over(so_far))
+
+    openers = blocks.groupBy(*inside).agg(*aliased(summaries)).select(*inside, *aliased(carried))
+    return (
+        blocks.unionByName(openers, allowMissingColumns=True)
+        .withColumns(added)
+        .where("_opens IS NULL")
+        .drop("_block", "_opens")
+    )
+
+
+def ranked(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """Add each row's `rank` in its group, from 0, and the `group_size`, by one sort of all rows.
 
     The sorted rows are staged: range boundaries come from a sample and must not be drawn again.
     """
-    ordered = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
     positioned = staged(
-        with_columns(ordered, _block="spark_partition_id()", _id="monotonically_increasing_id()")
+        rows.repartitionByRange(*by, *order)
+        .sortWithinPartitions(*by, *order)
+        .withColumns({"_block": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
     )
     blocks = (
         positioned.groupBy(*by, "_block")
-        .agg(*named(size="count(*)", first_id="min(_id)"))
-        .selectExpr(
+        .agg(F.count("*").alias("size"), F.min("_id").alias("first_id"))
+        .select(
             *by,
             "_block",
-            f"{_sum_before('size', by, '_block')} - first_id AS _shift",
-            f"sum(size) {over(by)} AS group_size",
+            (sum_before("size", by, "_block") - F.col("first_id")).alias("_shift"),
+            F.sum("size").over(Window.partitionBy(*by)).alias("group_size"),
         )
     )
+    rank = (F.col("_id") + F.col("_shift")).alias("rank")
     shifted = Lookup.of(blocks, [*by, "_block"]).attach(positioned)
-    return shifted.selectExpr(*rows.columns, "_id + _shift AS rank", "group_size")
+    return shifted.select(*rows.columns, rank, "group_size")
 
 
 def ranked_labels(labels: DataFrame, by: Sequence[str], label: str) -> DataFrame:
@@ -111,7 +123,7 @@ def ranked_labels(labels: DataFrame, by: Sequence[str], label: str) -> DataFrame
     few = held_if_small(labels)
     if few is None:
         return ranked(labels, by, [label]).drop("group_size")
-    return with_columns(few, rank=f"row_number() {over(by, label)} - 1L")
+    return few.withColumn("rank", position(by, label).cast("long") - 1)
 
 
 def first_rows(rows: DataFrame, by: Sequence[str], number: str, count: int) -> DataFrame:
@@ -119,26 +131,30 @@ def first_rows(rows: DataFrame, by: Sequence[str], number: str, count: int) -> D
 
     One pass finds the block in which each group reaches `count`. No later row is shuffled.
     """
-    blocks = with_columns(rows, _block=magnitude_bin(number, _LEADING_BLOCK_FINENESS))
+    blocks = rows.withColumn("_block", magnitude_bin(number, _LEADING_BLOCK_FINENESS))
     last_blocks = (
         blocks.groupBy(*by, "_block")
-        .agg(F.expr("count(*) AS size"))
-        .selectExpr(*by, "_block", f"{count} - {_sum_before('size', by, '_block')} AS room")
+        .count()
+        .withColumn("room", count - sum_before("count", by, "_block"))
         .where("room > 0")
         .groupBy(*by)
-        .agg(*named(_last_block="max(_block)", _room="min(room)"))
+        .agg(F.max("_block").alias("_last_block"), F.min("room").alias("_room"))
     )
-    leading = Lookup.of(last_blocks, by).attach(blocks).where("_block <= _last_block")
     return (
-        with_columns(leading, _turn=f"row_number() {over([*by, '_block'], number)}")
+        Lookup.stored(last_blocks, by)
+        .attach(blocks)
+        .where("_block <= _last_block")
+        .withColumn("_turn", position([*by, "_block"], number))
         .where("_block < _last_block OR _turn <= _room")
-        .selectExpr(*rows.columns)
+        .select(*rows.columns)
     )
 
 
 def _in_even_ranges(rows: DataFrame, size: int) -> DataFrame:
-    """Add `_range`, which rises with `_place`. Any bounds give the same totals; a sample makes
-    the ranges about equally full, however the places crowd together.
+    """Add `_range`, which rises with `_place`.
+
+    Any bounds give the same totals. A sample of bounded size makes the ranges about equally full,
+    however the places crowd together.
     """
     ranges = min(size // BLOCK_ROWS + 2, MOST_BLOCKS)
     share = min(ranges * _SAMPLES_PER_BLOCK / size, 1.0)
@@ -146,7 +162,3 @@ def _in_even_ranges(rows: DataFrame, size: int) -> DataFrame:
     bounds = np.sort(sample)[:: len(sample) // ranges + 1]
     splits = np.unique([-np.inf, 0.0, *bounds, np.inf]).tolist()
     return Bucketizer(splits=splits, inputCol="_place", outputCol="_range").transform(rows)
-
-
-def _sum_before(weight: str, by: Sequence[str], order: str) -> str:
-    return f"coalesce(sum({weight}) {over(by, order, EARLIER)}, 0)"

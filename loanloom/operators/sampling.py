@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.draws import DEFAULT_SEED, Draws
-from loanloom.functions.expressions import literal, named, with_columns
 from loanloom.operators.quantiles import RankSearch, Span
 from loanloom.operators.running import totals_by_block
 from loanloom.schema import LABEL, DataError
@@ -45,8 +44,7 @@ def stable_split(
 
     A row's side depends on nothing but its key, so it keeps it while the table grows.
     """
-    ticket = Draws(keys, seed).uniform("split")
-    return with_columns(rows, split=f"if({ticket} < {literal(test_share)}, 'test', 'train')")
+    return _with_split(rows, Draws(keys, seed).uniform("split") < test_share)
 
 
 def stratified_split(
@@ -57,13 +55,13 @@ def stratified_split(
     Each row draws a ticket, and the lowest tickets of a label are its test rows. Only the last
     winning ticket is searched for; the rows themselves are marked where they lie, unshuffled.
     """
-    ticket = Draws(keys, seed).uniform("split")
+    ticket, label = Draws(keys, seed).uniform("split"), F.col(LABEL)
     tickets = {
-        "_paid": f"if({LABEL} = 0, {ticket}, NULL)",
-        "_defaulted": f"if({LABEL} = 1, {ticket}, NULL)",
-        "_neither": f"if({LABEL} IN (0, 1), NULL, 0)",
+        "_paid": F.when(label == 0, ticket),
+        "_defaulted": F.when(label == 1, ticket),
+        "_neither": F.when(label.isin(0, 1), None).otherwise(0.0),
     }
-    ticketed = with_columns(rows, **tickets)
+    ticketed = rows.withColumns(tickets)
     search = RankSearch(ticketed, list(tickets))
     paid, defaulted, neither = search.counts.values()
     if neither:
@@ -72,7 +70,7 @@ def stratified_split(
     is_test = F.lit(False)
     for (_, quota), last in search.find((name, quota) for name, quota in quotas if quota).items():
         is_test |= _wins_place(ticketed, keys, last, places_left=quota - last.before)
-    return ticketed.withColumn("split", F.when(is_test, "test").otherwise("train")).drop(*tickets)
+    return _with_split(ticketed, is_test).drop(*tickets)
 
 
 def bootstrap_copies(rows: DataFrame, keys: Sequence[str], seed: int = DEFAULT_SEED) -> DataFrame:
@@ -81,26 +79,30 @@ def bootstrap_copies(rows: DataFrame, keys: Sequence[str], seed: int = DEFAULT_S
     A row with label 0 is in it once. Rows with label 1 are drawn uniformly with replacement, as
     often as there are rows with label 0, even if that is less often than their own number.
     """
-    paid, defaulted, size = rows.selectExpr(
-        f"count_if({LABEL} = 0)", f"count_if({LABEL} = 1)", "count(*)"
-    ).first()
+    is_paid, is_defaulted = F.col(LABEL) == 0, F.col(LABEL) == 1
+    counts = rows.select(F.count_if(is_paid), F.count_if(is_defaulted), F.count("*"))
+    paid, defaulted, size = counts.first()
     if paid + defaulted < size:
         raise DataError(_BAD_LABEL)
     if not defaulted:
         raise DataError("there is no defaulted loan to draw from")
 
     block = Draws(keys, seed).integer("pool", below=math.isqrt(defaulted))
-    pool = with_columns(rows.where(f"{LABEL} = 1"), one="1")
-    numbered = totals_by_block(pool, [LABEL], block, ", ".join(keys), ["one"])
+    pool = rows.where(is_defaulted).withColumn("_seat", F.lit(1))
+    numbered = totals_by_block(pool, [LABEL], block, keys, ["_seat"])
 
     spark = rows.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, paid // _DRAWS_PER_TASK)
-    drawn = Draws(["id"], seed).integer("bootstrap", below=defaulted)
-    times_drawn = spark.range(paid, numPartitions=tasks).groupBy(*named(one_running=f"{drawn} + 1"))
+    drawn_seat = Draws(["id"], seed).integer("bootstrap", below=defaulted) + 1
+    times_drawn = (
+        spark.range(paid, numPartitions=tasks)
+        .groupBy(drawn_seat.alias("_seat_running"))
+        .agg(F.count("*").alias("copies"))
+    )
     return (
-        numbered.join(times_drawn.count(), "one_running", "left")
-        .selectExpr(*rows.columns, "coalesce(count, 0) AS copies")
-        .union(with_columns(rows.where(f"{LABEL} = 0"), copies="1L"))
+        numbered.join(times_drawn, "_seat_running", "left")
+        .select(*rows.columns, F.zeroifnull("copies").alias("copies"))
+        .unionByName(rows.where(is_paid).withColumn("copies", F.lit(1)))
     )
 
 
@@ -110,13 +112,20 @@ def one_row_per_copy(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     With very few defaults, one loan has a large share of all copies. Such loans are cut into
     chunks and dealt out over the cluster before they are repeated.
     """
-    usual = with_columns(rows.where(f"copies BETWEEN 1 AND {COPIES_PER_CHUNK}"), _first="0L")
-    frequent = with_columns(
-        rows.where(f"copies > {COPIES_PER_CHUNK}"),
-        _first=f"explode(sequence(0, copies - 1, {COPIES_PER_CHUNK}))",
-    ).repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys, "_first")
-    numbers = f"explode(sequence(_first, least(_first + {COPIES_PER_CHUNK}, copies) - 1))"
-    return with_columns(usual.union(frequent), copy_no=numbers).drop("copies", "_first")
+    copies, first = F.col("copies"), F.col("_first")
+    usual = rows.where(copies.between(1, COPIES_PER_CHUNK)).withColumn("_first", F.lit(0))
+    frequent = (
+        rows.where(copies > COPIES_PER_CHUNK)
+        .withColumn("_first", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(COPIES_PER_CHUNK))))
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys, "_first")
+    )
+    numbers = F.sequence(first, F.least(first + COPIES_PER_CHUNK, copies) - 1)
+    chunks = usual.unionByName(frequent)
+    return chunks.withColumn("copy_no", F.explode(numbers)).drop("copies", "_first")
+
+
+def _with_split(rows: DataFrame, is_test: Column) -> DataFrame:
+    return rows.withColumn("split", F.when(is_test, "test").otherwise("train"))
 
 
 def _wins_place(ticketed: DataFrame, keys: Sequence[str], last: Span, places_left: int) -> Column:

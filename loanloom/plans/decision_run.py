@@ -44,7 +44,7 @@ def score_exports(
     policy: Policy = Policy(),
 ) -> DataFrame:
     """Clean raw exports, price them by the scorecard, and return each tier's stored economics."""
-    loans = clean_exports(exports, output, fields=("loan_amnt", "term", *INPUTS))
+    loans = clean_exports(exports, output, names=("loan_amnt", "term", *INPUTS))
     scored = Scorecard.fit(loans, intercept).score(loans).withColumnRenamed(LABEL, "actual_default")
     priced = pricing.price(scored, policy).select(*EXPORT_KEYS, *_SCORED_COLUMNS)
     stored = output.table("scored_loans", priced)

@@ -1,26 +1,22 @@
 """The exploration stage: one table per chart, and all their numbers in one report."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loanloom.features.preprocessing import Preprocessor
+from loanloom.functions.columns import ColumnOrName, column
 from loanloom.ingest.cleaning import clean_exports
 from loanloom.profiling import book
 from loanloom.schema import LABEL
 from loanloom.sinks.outputs import OutputFolder
 
 _BOX_FIGURES = ["q1", "median", "q3", "whisker_low", "whisker_high"]
-# Where each chart's table has the series, the item and the value of the report.
-_REPORTED = {
-    "income_histogram": ("status_label", "string(bin)", "density"),
-    "loan_amount_histogram": ("status_label", "string(bin)", "density"),
-    "rate_boxplot": ("status_label", "figure", "value"),
-    "default_rate_by_emp_length": ("'default_rate'", "emp_length", "default_rate"),
-    "default_rate_by_grade": ("'default_rate'", "grade", "default_rate"),
-    "feature_correlation": ("feature_a", "feature_b", "correlation"),
-}
+_HISTOGRAMS = ("income_histogram", "loan_amount_histogram")
+# The charts of default rates, each with the column that it compares.
+_RATE_CHARTS = {"default_rate_by_emp_length": "emp_length", "default_rate_by_grade": "grade"}
 
 
 def profile_tables(loans: DataFrame) -> dict[str, Callable[[], DataFrame]]:
@@ -48,13 +44,25 @@ def profile_exports(exports: DataFrame, output: OutputFolder) -> DataFrame:
         return book.feature_correlation(preprocessor.transform(loans), preprocessor)
 
     charts = output.tables(spark, {"feature_correlation": correlation, **profile_tables(loans)})
-    boxes = charts["rate_boxplot"]
-    charts["rate_boxplot"] = boxes.unpivot("status_label", _BOX_FIGURES, "figure", "value")
-    overall_rates = loans.selectExpr(f"avg({LABEL}) AS value").selectExpr(
-        "explode(array('default_rate_by_emp_length', 'default_rate_by_grade')) AS chart",
-        "'overall' AS series",
-        "'all' AS item",
-        "value",
-    )
-    numbers = (charts[chart].selectExpr(f"'{chart}'", *parts) for chart, parts in _REPORTED.items())
-    return output.table("report", reduce(DataFrame.union, numbers, overall_rates))
+    overall = loans.agg(F.avg(LABEL).alias("default_rate"))
+    return output.table("report", reduce(DataFrame.union, _chart_numbers(charts, overall)))
+
+
+def _chart_numbers(charts: Mapping[str, DataFrame], overall: DataFrame) -> Iterator[DataFrame]:
+    """The tables of all charts, in the columns of the report."""
+    for chart in _HISTOGRAMS:
+        yield _numbers(chart, charts[chart], "status_label", "bin", "density")
+    boxes = charts["rate_boxplot"].unpivot("status_label", _BOX_FIGURES, "figure", "rate")
+    yield _numbers("rate_boxplot", boxes, "status_label", "figure", "rate")
+    for chart, compared in _RATE_CHARTS.items():
+        yield _numbers(chart, charts[chart], F.lit("default_rate"), compared, "default_rate")
+        yield _numbers(chart, overall, F.lit("overall"), F.lit("all"), "default_rate")
+    pairs = charts["feature_correlation"]
+    yield _numbers("feature_correlation", pairs, "feature_a", "feature_b", "correlation")
+
+
+def _numbers(
+    chart: str, table: DataFrame, series: ColumnOrName, item: ColumnOrName, value: str
+) -> DataFrame:
+    numbers = table.select(F.lit(chart), series, column(item).cast("string"), value)
+    return numbers.toDF("chart", "series", "item", "value")

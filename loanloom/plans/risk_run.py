@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.decisions.pricing import Policy, price
@@ -11,8 +11,8 @@ from loanloom.decisions.reports import BusinessReport, publish_scored_loans
 from loanloom.decisions.thresholds import ThresholdGrid
 from loanloom.evaluation.predictions import score_histogram
 from loanloom.features.model_inputs import IS_TRAINING, ModelInputs, with_own_values
+from loanloom.functions.columns import aliased
 from loanloom.functions.draws import DEFAULT_SEED
-from loanloom.functions.expressions import aliased, literal, literals, with_columns
 from loanloom.functions.numeric import round_half_even
 from loanloom.functions.risk import TIERS
 from loanloom.ingest.export_files import RECORD_KEYS, load_files
@@ -27,12 +27,18 @@ from loanloom.workspace import settled, together
 
 @dataclass(frozen=True)
 class RunSettings:
-    """What a run may vary. `data_source` names the input in the run metrics."""
+    """What a run may vary. `data_source` names the input in the run metrics.
+
+    `row_cap` and `strict` apply to CSV input. With `undo_balancing`, test loans are priced at the
+    book's own default rate instead of the one half that the models were trained on.
+    """
 
     data_source: str
     seed: int = DEFAULT_SEED
     row_cap: int = 0
+    strict: bool = False
     fit_on_training_only: bool = False
+    undo_balancing: bool = False
     forest: ForestSettings = ForestSettings()
     policy: Policy = Policy()
     grid: ThresholdGrid = ThresholdGrid()
@@ -50,12 +56,12 @@ class RiskRun:
     def loans(self) -> DataFrame:
         """Every loan with its side of the split; only test loans have a probability and a price."""
         facts = [*self.inputs.keys, "split", "actual_default", *OWN_VALUES, "term_num", "lgd"]
-        train = with_columns(
-            with_own_values(self.inputs.loans.where(IS_TRAINING)),
-            actual_default=LABEL,
-            lgd=literal(1.0 - self.settings.policy.recovery_rate),
+        train = (
+            with_own_values(self.inputs.loans.where(IS_TRAINING))
+            .withColumnRenamed(LABEL, "actual_default")
+            .withColumn("lgd", F.lit(1.0 - self.settings.policy.recovery_rate))
         )
-        test = with_columns(self.scored_loans, split="'test'")
+        test = self.scored_loans.withColumn("split", F.lit("test"))
         return train.select(*facts).unionByName(
             test.select(*facts, "default_prob", "risk_tier", "el", "revenue_est"),
             allowMissingColumns=True,
@@ -63,17 +69,17 @@ class RiskRun:
 
     def tiers(self) -> DataFrame:
         """The run metrics as a row for each of the three tiers, also for an empty one."""
-        every_tier = f"explode(array({literals(TIERS)}))"
-        return with_columns(self.metrics, risk_tier=every_tier).selectExpr(
-            "risk_tier",
-            "coalesce(risk_tier_counts[risk_tier], 0) AS tier_count",
-            "tier_avg_pd[risk_tier] AS tier_avg_pd",
-            "coalesce(tier_total_el[risk_tier], 0) AS tier_total_el",
+        tier = F.col("risk_tier")
+        return self.metrics.withColumn("risk_tier", F.explode(F.lit(list(TIERS)))).select(
+            tier,
+            F.zeroifnull(F.col("risk_tier_counts")[tier]).alias("tier_count"),
+            F.col("tier_avg_pd")[tier].alias("tier_avg_pd"),
+            F.zeroifnull(F.col("tier_total_el")[tier]).alias("tier_total_el"),
             "dataset_size",
             "default_rate",
             "test_size",
-            f"{LOGISTIC}.auc AS lr_auc",
-            f"{FOREST}.auc AS rf_auc",
+            F.col(LOGISTIC)["auc"].alias("lr_auc"),
+            F.col(FOREST)["auc"].alias("rf_auc"),
             "optimal_threshold",
             "optimal_approval_rate",
             "estimated_net_profit",
@@ -105,28 +111,30 @@ def run_on_book(
     }
     book_figures, (scored_loans, report) = together(spark, last_jobs).values()
 
-    options = aliased(nrows_used=f"nullif({settings.row_cap}L, 0)", seed=literal(settings.seed))
-    metrics = settled(
-        report.metrics()
-        .drop(*MODEL)
-        .withColumnRenamed("scored_count", "test_size")
-        .selectExpr(*options, *aliased(**book_figures), "*")
-        .select(F.lit(settings.data_source).alias("data_source"), "*")
-    )
+    options = {
+        "data_source": F.lit(settings.data_source),
+        "nrows_used": F.lit(settings.row_cap or None).cast("long"),
+        "seed": F.lit(settings.seed),
+    }
+    decided = report.metrics().drop(*MODEL).withColumnRenamed("scored_count", "test_size")
+    metrics = settled(decided.select(*aliased(options | book_figures), "*"))
     output.json("run_metrics", metrics)
     return RiskRun(settings, inputs, scored_loans, metrics)
 
 
 def run_on_export_files(records: DataFrame, output: OutputFolder, settings: RunSettings) -> RiskRun:
     """Load the records of CSV export files, up to the row cap of each, and `run_on_book`."""
-    return run_on_book(load_files(records, output, settings.row_cap), output, settings, RECORD_KEYS)
+    loans = load_files(records, output, settings.row_cap, settings.strict)
+    return run_on_book(loans, output, settings, RECORD_KEYS)
 
 
 def _decide(
     models: TrainedModels, output: OutputFolder, settings: RunSettings
 ) -> tuple[DataFrame, BusinessReport]:
     scored = with_own_values(models.scored_test).withColumnRenamed(FOREST, "default_prob")
-    priced = with_columns(price(scored, settings.policy), model_name=literal(FOREST))
+    if settings.undo_balancing:
+        scored = models.inputs.unbalanced(scored)
+    priced = price(scored, settings.policy).withColumn("model_name", F.lit(FOREST))
     report = BusinessReport.of(priced, settings.grid)
     jobs = {
         "loans": lambda: publish_scored_loans(priced, output, models.inputs.keys)[0],
@@ -136,15 +144,15 @@ def _decide(
     return together(priced.sparkSession, jobs)["loans"], report
 
 
-def _book_figures(inputs: ModelInputs, evaluation: DataFrame) -> dict[str, str]:
-    """The book's size and default rate and each model's quality, as constant expressions."""
+def _book_figures(inputs: ModelInputs, evaluation: DataFrame) -> dict[str, Column]:
+    """The book's size and default rate and each of the two models' quality, as constants."""
 
-    def rounded(share: float) -> str:
-        return round_half_even(literal(share), 4)
+    def rounded(share: float) -> Column:
+        return round_half_even(F.lit(share), 4)
 
-    size, default_rate = inputs.loans.selectExpr("count(*)", f"avg({LABEL})").first()
-    figures = {"dataset_size": f"bigint({size})", "default_rate": rounded(default_rate)}
+    size, default_rate = inputs.loans.select(F.count("*"), F.avg(LABEL)).first()
+    figures = {"dataset_size": F.lit(size).cast("long"), "default_rate": rounded(default_rate)}
     for model in sorted(evaluation.collect()):
-        quality = aliased(auc=rounded(model.auc), avg_precision=rounded(model.avg_precision))
-        figures[model.model_name] = f"struct({', '.join(quality)})"
+        quality = {name: rounded(model[name]) for name in ("auc", "avg_precision")}
+        figures[model.model_name] = F.struct(aliased(quality))
     return figures

@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from loanloom.features.preprocessing import Preprocessor
-from loanloom.functions.expressions import literals, mapped, named, with_columns
+from loanloom.functions.columns import mapped, position
 from loanloom.functions.numeric import clip, present, without_nan
-from loanloom.operators.bands import band_shares, decile_bands, divergence
+from loanloom.operators.bands import band_shares, decile_cuts, divergence
 from loanloom.operators.correlation import correlations
 from loanloom.operators.distributions import against_fences, box_plot, histogram
 from loanloom.operators.running import ranked_labels
@@ -28,27 +29,21 @@ CHARTED_INCOMES = (0, 200_000)
 
 def with_status_label(report: DataFrame, label: str = LABEL) -> DataFrame:
     """`report` with its 0/1 `label` replaced by the label's name, as `status_label`."""
-    in_words = with_columns(report, **{label: mapped(label, STATUS_LABELS)})
+    in_words = report.withColumn(label, mapped(label, STATUS_LABELS))
     return in_words.withColumnRenamed(label, "status_label")
 
 
 def missing_values(loans: DataFrame, columns: Sequence[str] = LOAN_COLUMNS) -> DataFrame:
     """The columns that lack values, null or NaN, with count and percentage, worst first."""
-    gaps = ", ".join(
-        f"struct(-rint(try_divide(10000d * count_if({name} IS NULL), count(*))) AS worst_first,"
-        f" '{name}' AS column_name, count_if({name} IS NULL) AS missing_count)"
-        for name in columns
-    )
+    gaps = [F.count_if(F.isnull(name)).alias(name) for name in columns]
     return (
         without_nan(loans)
-        .selectExpr(f"sort_array(array({gaps})) AS gaps")
-        .selectExpr("posexplode(filter(gaps, gap -> gap.missing_count > 0)) AS (place, gap)")
-        .selectExpr(
-            "gap.column_name",
-            "gap.missing_count",
-            "-gap.worst_first / 100 AS missing_pct",
-            "place + 1 AS position",
-        )
+        .agg(F.count("*").alias("size"), *gaps)
+        .unpivot("size", list(columns), "column_name", "missing_count")
+        .where("missing_count > 0")
+        .withColumn("missing_pct", F.rint(1e4 * F.col("missing_count") / F.col("size")) / 100)
+        .withColumn("position", position(["size"], F.desc("missing_pct"), "column_name"))
+        .drop("size")
     )
 
 
@@ -78,25 +73,24 @@ def rate_outliers(loans: DataFrame, keys: Sequence[str] = LOAN_KEY) -> DataFrame
 
 def default_rates(loans: DataFrame, column: str) -> DataFrame:
     """The default rate for each value of `column`, null included, next to that of all loans."""
-    counts = settled(
-        loans.groupBy(column).agg(*named(loan_count="count(*)", default_count=f"sum({LABEL})"))
-    )
-    overall = counts.selectExpr("sum(default_count) / sum(loan_count)").scalar()
-    rates = with_columns(counts, default_rate="default_count / loan_count")
-    return rates.withColumn("overall_rate", overall)
+    figures = F.count("*").alias("loan_count"), F.sum(LABEL).alias("default_count")
+    counts = settled(loans.groupBy(column).agg(*figures))
+    overall = counts.select(F.sum("default_count") / F.sum("loan_count")).scalar()
+    rate = F.col("default_count") / F.col("loan_count")
+    return counts.withColumns({"default_rate": rate, "overall_rate": overall})
 
 
 def default_rate_by_grade(loans: DataFrame) -> DataFrame:
     """The default rate of each grade from A to G. Other grades only count in the overall rate."""
-    return default_rates(loans, "grade").where(f"grade IN ({literals(GRADES)})")
+    return default_rates(loans, "grade").where(F.col("grade").isin(*GRADES))
 
 
 def default_rate_by_job_length(loans: DataFrame) -> DataFrame:
     """The default rate of each stated job length, numbered in code point order of the texts."""
     rates = default_rates(loans, "emp_length")
-    stated = with_columns(rates, is_stated="emp_length IS NOT NULL").where("is_stated")
-    return ranked_labels(stated, ["is_stated"], "emp_length").selectExpr(
-        "emp_length", "int(rank + 1) AS position", *rates.columns[1:]
+    stated = rates.withColumn("is_stated", F.isnotnull("emp_length")).where("is_stated")
+    return ranked_labels(stated, ["is_stated"], "emp_length").select(
+        "emp_length", (F.col("rank") + 1).cast("int").alias("position"), *rates.columns[1:]
     )
 
 
@@ -112,10 +106,12 @@ def information_values(loans: DataFrame, fields: Sequence[str] = NUMERIC_FIELDS)
     Unlike a correlation, this sees bends and is not swayed by outliers. By the usual reading, below
     0.02 a field is useless on its own, and above 0.3 it is strong. Null without both outcomes.
     """
-    paid, defaulted = (f"first(shares) FILTER (WHERE {LABEL} = {label})" for label in (0, 1))
+
+    def shares_of(label: int) -> Column:
+        return F.first(F.when(F.col(LABEL) == label, F.col("shares")), ignorenulls=True)
+
     return (
-        band_shares(loans, decile_bands(loans, fields), [LABEL])
+        band_shares(loans, decile_cuts(loans, fields), [LABEL])
         .groupBy("column_name")
-        .agg(*named(paid=paid, defaulted=defaulted))
-        .selectExpr("column_name", f"{divergence('paid', 'defaulted')} AS information_value")
+        .agg(divergence(shares_of(0), shares_of(1)).alias("information_value"))
     )

@@ -3,8 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from loanloom.operators.bands import MISSING_BAND, band_shares, decile_bands, divergence
+from loanloom.operators.bands import MISSING_BAND, band_shares, decile_cuts, divergence
 from loanloom.sources.tables import distinct_applications
 
 WATCHED_FIELDS = ("loan_amnt", "int_rate", "annual_inc", "dti", "fico_range_low", "revol_util")
@@ -18,16 +19,15 @@ def monthly_drift(
     The bands are the tenths of the book, and one for missing values. By the usual reading, an
     index below 0.1 is stable and one above 0.25 is a real shift.
     """
-    bands = decile_bands(loans, fields)
-    dated = applications.where("submitted_at IS NOT NULL").selectExpr(
-        "application_id", "trunc(date(submitted_at), 'month') AS submit_month", *fields
-    )
-    months = band_shares(distinct_applications(dated), bands, ["submit_month"])
-    book = band_shares(loans, bands, []).selectExpr("column_name", "shares AS book_shares")
-    return months.join(book, "column_name", "left").selectExpr(
+    cuts = decile_cuts(loans, fields)
+    month = F.trunc(F.to_date("submitted_at"), "month").alias("submit_month")
+    dated = applications.where("submitted_at IS NOT NULL").select("application_id", month, *fields)
+    months = band_shares(distinct_applications(dated), cuts, ["submit_month"])
+    book = band_shares(loans, cuts, []).select("column_name", F.col("shares").alias("book_shares"))
+    return months.join(book, "column_name", "left").select(
         "column_name",
         "submit_month",
-        "row_count AS application_count",
-        f"shares[{MISSING_BAND}] AS missing_share",
-        f"{divergence('shares', 'book_shares')} AS psi",
+        F.col("row_count").alias("application_count"),
+        F.col("shares")[MISSING_BAND].alias("missing_share"),
+        divergence("shares", "book_shares").alias("psi"),
     )

@@ -1,9 +1,9 @@
 """Profiles that start from raw exports: by vintage and by portfolio."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loanloom.functions import cells
-from loanloom.functions.expressions import aliased, named
 from loanloom.functions.numeric import total
 from loanloom.ingest.cleaning import typed_records
 from loanloom.ingest.current_loans import latest_records
@@ -11,11 +11,12 @@ from loanloom.operators.quantiles import group_medians
 from loanloom.schema import LABEL
 from loanloom.workspace import staged
 
-_PROFILED_MEDIANS = {
-    "median_amount": "loan_amnt",
-    "median_rate": "int_rate",
-    "median_income": "annual_inc",
-    "median_dti": "dti",
+# The fields whose medians a portfolio's profile shows, with their names there.
+_MEDIAN_NAMES = {
+    "loan_amnt": "median_amount",
+    "int_rate": "median_rate",
+    "annual_inc": "median_income",
+    "dti": "median_dti",
 }
 
 
@@ -25,45 +26,40 @@ def default_rate_by_vintage(exports: DataFrame) -> DataFrame:
     Each loan counts once, by its current record. A high `open_share` warns that the rate is early.
     The three cells take few values, so loans with equal ones are counted first and read only once.
     """
-    raw = ("issue_d", "grade", LABEL)
-    vintage = aliased(
-        issue_quarter=f"trunc({cells.issue_month('issue_d')}, 'quarter')",
-        grade=cells.grade_or_other(cells.grade("grade")),
-        label=cells.outcome(LABEL),
-    )
-    finished, defaulted = "sum(if(label IS NULL, 0, loans))", "sum(if(label = 1, loans, 0))"
-    figures = named(
-        loan_count="sum(loans)",
-        finished_count=finished,
-        default_count=defaulted,
-        default_rate=f"try_divide({defaulted}, {finished})",
-        open_share=f"(sum(loans) - {finished}) / sum(loans)",
-    )
+    raw, label, loans = ("issue_d", "grade", LABEL), cells.outcome(LABEL), F.col("count")
+    finished, defaulted = total(F.when(label.isNotNull(), loans)), total(label * loans)
     return (
         latest_records(exports, raw)
         .groupBy(*raw)
-        .agg(*named(loans="count(*)"))
-        .selectExpr("loans", *vintage)
-        .groupBy("issue_quarter", "grade")
-        .agg(*figures)
+        .count()
+        .groupBy(
+            F.trunc(cells.issue_month("issue_d"), "quarter").alias("issue_quarter"),
+            cells.grade_or_other(cells.grade("grade")).alias("grade"),
+        )
+        .agg(
+            F.sum(loans).alias("loan_count"),
+            finished.alias("finished_count"),
+            defaulted.alias("default_count"),
+            F.try_divide(defaulted, finished).alias("default_rate"),
+            ((F.sum(loans) - finished) / F.sum(loans)).alias("open_share"),
+        )
     )
 
 
 def portfolio_profile(exports: DataFrame, portfolios: DataFrame) -> DataFrame:
     """Per portfolio, the size, default rate and exact medians of its finished loans."""
-    keys, fields = ["portfolio_id", "loan_id"], list(_PROFILED_MEDIANS.values())
-    records = typed_records(exports, keys).select(*keys, LABEL, *fields)
-    loans = staged(records.where(f"{LABEL} IS NOT NULL"))
-    sizes = {
-        "row_count": "count(*)",
-        "loan_count": "count(DISTINCT loan_id)",
-        "default_rate": f"avg({LABEL})",
-        "total_amount": total("loan_amnt"),
-    }
+    fields = list(_MEDIAN_NAMES)
+    records = typed_records(exports, ["portfolio_id", "loan_id"], fields)
+    loans = staged(records.where(F.col(LABEL).isNotNull()))
+    sizes = loans.groupBy("portfolio_id").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("loan_id").alias("loan_count"),
+        F.avg(LABEL).alias("default_rate"),
+        total("loan_amnt").alias("total_amount"),
+    )
+    medians = group_medians(loans, ["portfolio_id"], fields).withColumnsRenamed(_MEDIAN_NAMES)
     return (
-        loans.groupBy("portfolio_id")
-        .agg(*named(**sizes))
-        .join(group_medians(loans, ["portfolio_id"], fields), "portfolio_id", "left")
-        .join(portfolios.select("portfolio_id", "portfolio_name"), "portfolio_id", "left")
-        .selectExpr("portfolio_id", "portfolio_name", *sizes, *aliased(**_PROFILED_MEDIANS))
+        portfolios.select("portfolio_id", "portfolio_name")
+        .join(sizes, "portfolio_id", "right")
+        .join(medians, "portfolio_id", "left")
     )

@@ -3,8 +3,8 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from loanloom.functions.expressions import literals, named
 from loanloom.functions.numeric import present, without_nan
 from loanloom.operators.distributions import QUARTILES
 from loanloom.schema import LABEL, NUMERIC_FIELDS
@@ -16,30 +16,29 @@ def estimated_medians(
     loans: DataFrame, fields: Sequence[str] = NUMERIC_FIELDS, rank_error: float = 0.001
 ) -> DataFrame:
     """Per field, exact counts and a value whose rank is within `rank_error` of the middle."""
-    figures = ", ".join(
-        f"""struct(
-            '{name}' AS column_name,
-            count({name}) AS value_count,
-            count(*) - count({name}) AS missing_count,
-            percentile_approx({name}, 0.5d, {_accuracy(rank_error)}) AS approx_median)"""
+    figures = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.count(name).alias("value_count"),
+            F.count_if(F.isnull(name)).alias("missing_count"),
+            F.percentile_approx(name, 0.5, _accuracy(rank_error)).alias("approx_median"),
+        )
         for name in fields
-    )
-    summary = without_nan(_in_few_parts(loans)).selectExpr(f"array({figures}) AS figures")
-    return summary.selectExpr("inline(figures)")
+    ]
+    summary = without_nan(_in_few_parts(loans)).agg(F.array(figures).alias("figures"))
+    return summary.select(F.inline("figures"))
 
 
 def estimated_rate_quartiles(loans: DataFrame, rank_error: float = 0.01) -> DataFrame:
     """Per portfolio and outcome, the exact range of the rate and quartiles within `rank_error`."""
-    shares = f"array({literals(QUARTILES.values())})"
-    estimates = f"percentile_approx(int_rate, {shares}, {_accuracy(rank_error)})"
-    figures = named(
-        loan_count="count(*)",
-        min_rate="min(int_rate)",
-        **{name: f"{estimates}[{place}]" for place, name in enumerate(QUARTILES)},
-        max_rate="max(int_rate)",
+    estimates = F.percentile_approx("int_rate", list(QUARTILES.values()), _accuracy(rank_error))
+    rated = _in_few_parts(loans.where(present("int_rate").isNotNull()))
+    return rated.groupBy("portfolio_id", LABEL).agg(
+        F.count("*").alias("loan_count"),
+        F.min("int_rate").alias("min_rate"),
+        *(estimates[place].alias(name) for place, name in enumerate(QUARTILES)),
+        F.max("int_rate").alias("max_rate"),
     )
-    rated = loans.where(f"{present('int_rate')} IS NOT NULL")
-    return _in_few_parts(rated).groupBy("portfolio_id", LABEL).agg(*figures)
 
 
 def _accuracy(rank_error: float) -> int:

@@ -18,6 +18,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def touch(spark: SparkSession, location: str) -> None:
+    """Create an empty file, unless there is one."""
+    file_system, path = _resolve(spark, location)
+    file_system.createNewFile(path)
+
+
 def create_text(spark: SparkSession, location: str, content: str) -> None:
     """Create a small file that readers see either whole or not at all."""
     file_system, draft = _resolve(spark, f"{location}.draft")

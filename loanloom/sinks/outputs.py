@@ -3,11 +3,16 @@
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanloom.sinks import folders
 from loanloom.workspace import new_folder, together
 
+# The folder with one empty file for each output that a job has started to write.
+RECEIPTS = "_receipts"
+
 
 @dataclass(frozen=True)
 class OutputFolder:
@@ -16,7 +21,7 @@ class OutputFolder:
     path: str
 
     @classmethod
-    def scratch(cls, spark: SparkSession, label: str) -> "OutputFolder":
+    def scratch(cls, spark: SparkSession, label: str) -> Self:
         """A new folder in the shared workspace, for callers that only want the result."""
         return cls(new_folder(spark, label))
 
@@ -24,14 +29,27 @@ class OutputFolder:
         """Where the output `name` lies."""
         return f"{self.path.rstrip('/')}/{name}"
 
-    def child(self, name: str) -> "OutputFolder":
+    def child(self, name: str) -> Self:
         """A folder for a group of outputs."""
-        return OutputFolder(self.location(name))
+        return type(self)(self.location(name))
+
+    def claim(self, spark: SparkSession, name: str) -> str:
+        """The `location` of an output that is about to be written.
+
+        Only an earlier output may be replaced. Anything else there, such as an input table that
+        happens to have the same name, stops the job.
+        """
+        location, receipt = self.location(name), self.location(f"{RECEIPTS}/{name}")
+        if folders.exists(spark, location) and not folders.exists(spark, receipt):
+            raise FileExistsError(f"{location} is not an earlier output, so it won't be replaced")
+        folders.touch(spark, receipt)
+        return location
 
     def table(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a Parquet table and return it as stored."""
-        rows.write.mode("overwrite").parquet(self.location(name))
-        return rows.sparkSession.read.schema(rows.schema).parquet(self.location(name))
+        location = self.claim(rows.sparkSession, name)
+        rows.write.parquet(location, mode="overwrite")
+        return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
     def tables(
         self, spark: SparkSession, makers: Mapping[str, Callable[[], DataFrame]]
@@ -45,9 +63,11 @@ class OutputFolder:
 
     def csv(self, name: str, report: DataFrame, order: Sequence[str]) -> None:
         """Write a short report as a single, ordered CSV file with a header."""
+        location = self.claim(report.sparkSession, name)
         single = report.coalesce(1).sortWithinPartitions(*order)
-        single.write.csv(self.location(name), mode="overwrite", header=True, escape='"')
+        single.write.csv(location, mode="overwrite", header=True, escape='"')
 
     def json(self, name: str, report: DataFrame) -> None:
         """Write a short report as a single file with one JSON object per row, nulls included."""
-        report.coalesce(1).write.json(self.location(name), mode="overwrite", ignoreNullFields=False)
+        location = self.claim(report.sparkSession, name)
+        report.coalesce(1).write.json(location, mode="overwrite", ignoreNullFields=False)

@@ -2,15 +2,20 @@
 
 Spark's CSV reader takes one header for all files, and gives each file to a single task once cells
 may hold line breaks. So files are read as lines, split like any text file. A line starts a record
-if an even number of double quotes comes before it in its file. Each split works that out for both
-ways in which it may begin, and a summary of the splits before it then says which one holds.
+if an even number of double quotes comes before it in its file. A task can't know how many came
+before its split, so it counts its lines for both cases, and a summary of the splits then says which
+one holds. Only the records that run over several lines are shuffled.
 """
 
 from collections import Counter
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loanloom.functions.expressions import EARLIER, SO_FAR, literal, named, over, with_columns
+from loanloom.functions.columns import sum_before
 from loanloom.operators.lookup import Lookup
 from loanloom.schema import DataError
 from loanloom.workspace import small_frame, staged
@@ -39,56 +44,80 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         raise DataError(f"several files are named {repeated[0]}")
 
     lines = staged(_counted_lines(text))
-    splits = Lookup.of(_split_beginnings(lines), _SPLIT)
-    numbered = with_columns(
-        splits.attach(lines),
-        record_no=f"records_before + {_records_started('line_no', 'odd_lines')} - 1",
-        is_whole="after_odd = begins_quoted AND flips = 0",
-    )
-    empty_files = small_frame(spark, zip(names), "file_id string").join(
-        splits.table, "file_id", "left_anti"
-    )
+    splits = Lookup.stored(_split_summaries(lines), _SPLIT)
+    record_no = F.col("record_shift") + _starting("even_lines", "odd_lines")
+    numbered = splits.attach(lines).withColumn("record_no", record_no)
+    is_whole = (F.col("parity") == F.col("starting_parity")) & (F.col("quotes") % 2 == 0)
+
+    files = small_frame(spark, zip(names), "file_id string")
+    empty_files = files.join(splits.table, "file_id", "left_anti")
     return (
-        numbered.where("is_whole")
+        numbered.where(is_whole)
         .select(*_RECORD, "line")
-        .union(_joined_lines(numbered.where("NOT is_whole")))
-        .union(empty_files.selectExpr("file_id", "0L", "''"))
-        .selectExpr(*_RECORD, r"trim(TRAILING '\r' FROM line) AS record_text")
+        .union(_joined_lines(numbered.where(~is_whole)))
+        .union(empty_files.select("file_id", F.lit(0), F.lit("")))
+        .select(*_RECORD, F.rtrim("line", F.lit("\r")).alias("record_text"))
     )
 
 
 def _counted_lines(text: DataFrame) -> DataFrame:
-    """Each line with what its split has before it: whether an odd number of quotes, and so on."""
-    lines = text.selectExpr(
-        "_metadata.file_name AS file_id",
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS position",
-        "value AS line",
-        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS flips""",
-    )
-    so_far = over(_SPLIT, "position", SO_FAR)
-    marked = with_columns(
-        lines, after_odd=f"(sum(flips) {so_far} - flips) % 2", line_no=f"count(*) {so_far}"
-    )
-    return with_columns(marked, odd_lines=f"sum(after_odd) {so_far}").drop("position")
+    """Each line with the `parity` of the quotes that its task has read before it.
 
+    `even_lines` and `odd_lines` count the task's lines of either parity, through this one.
+    """
 
-def _split_beginnings(lines: DataFrame) -> DataFrame:
-    """Per split: whether it begins inside a quoted cell, and how many records start before it."""
-    earlier = over(_FILE, "split_start", EARLIER)
-    started = _records_started("line_count", "odd_lines")
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        quotes_read = even_lines = odd_lines = 0
+        for batch in batches:
+            quotes = batch["quotes"].to_numpy()
+            parity = (quotes_read + np.cumsum(quotes, dtype=np.int64) - quotes) % 2
+            yield (
+                batch.append_column("parity", pa.array(parity))
+                .append_column("even_lines", pa.array(even_lines + np.cumsum(1 - parity)))
+                .append_column("odd_lines", pa.array(odd_lines + np.cumsum(parity)))
+            )
+            quotes_read += quotes.sum()
+            even_lines += (1 - parity).sum()
+            odd_lines += parity.sum()
+
+    lines = text.select(
+        F.col("_metadata.file_name").alias("file_id"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").alias("line"),
+        (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))).alias("quotes"),
+    )
+    counters = "parity bigint, even_lines bigint, odd_lines bigint"
+    return lines.mapInArrow(count, f"{lines.schema.toDDL()}, {counters}")
+
+
+def _split_summaries(lines: DataFrame) -> DataFrame:
+    """Per split: the parity of the lines that start a record, and what numbers those records."""
+    parity = F.col("parity")
+    splits = lines.groupBy(*_SPLIT).agg(
+        F.sum("quotes").alias("quotes"),
+        F.min_by(parity, _line_no()).alias("first_parity"),
+        F.sum(1 - parity).alias("even_inside"),
+        F.sum(parity).alias("odd_inside"),
+        F.max("even_lines").alias("even_lines"),
+        F.max("odd_lines").alias("odd_lines"),
+    )
+    starting_parity = (F.col("first_parity") + sum_before("quotes", _FILE, "split_start")) % 2
+    started = _starting("even_inside", "odd_inside")
+    last_record_no = sum_before(started, _FILE, "split_start") + started - 1
     return (
-        lines.groupBy(*_SPLIT)
-        .agg(*named(flips="sum(flips)", line_count="count(*)", odd_lines="sum(after_odd)"))
-        .selectExpr("*", f"coalesce(sum(flips) {earlier}, 0) % 2 AS begins_quoted")
-        .selectExpr(
-            *_SPLIT, "begins_quoted", f"coalesce(sum({started}) {earlier}, 0) AS records_before"
-        )
+        splits.withColumn("starting_parity", starting_parity)
+        .withColumn("record_shift", last_record_no - _starting("even_lines", "odd_lines"))
+        .select(*_SPLIT, "starting_parity", "record_shift")
     )
 
 
-def _records_started(lines: str, odd_lines: str) -> str:
-    return f"if(begins_quoted = 1, {odd_lines}, {lines} - {odd_lines})"
+def _starting(even_count: str, odd_count: str) -> Column:
+    """Of two counts of lines, that of the lines which start a record."""
+    return F.when(F.col("starting_parity") == 0, F.col(even_count)).otherwise(F.col(odd_count))
+
+
+def _line_no() -> Column:
+    return F.col("even_lines") + F.col("odd_lines")
 
 
 def _joined_lines(pieces: DataFrame) -> DataFrame:
@@ -97,10 +126,10 @@ def _joined_lines(pieces: DataFrame) -> DataFrame:
     A stray quote would glue the loans after it into one record, so that stops the job.
     """
     records = pieces.groupBy(*_RECORD)
-    _stop_at_any(records.count().where(f"count > {MOST_LINES_PER_RECORD}"))
-    in_order = "sort_array(collect_list(struct(split_start, line_no, line))).line"
-    joined = staged(records.agg(*named(line=rf"array_join({in_order}, '\n')")))
-    _stop_at_any(joined.where(f"line NOT RLIKE {literal(_WELL_FORMED)}"))
+    _stop_at_any(records.count().where(F.col("count") > MOST_LINES_PER_RECORD))
+    in_order = F.sort_array(F.collect_list(F.struct("split_start", _line_no(), "line")))
+    joined = staged(records.agg(F.array_join(in_order["line"], "\n").alias("line")))
+    _stop_at_any(joined.where(~F.col("line").rlike(_WELL_FORMED)))
     return joined
 
 

@@ -1,9 +1,9 @@
 """An invented loan book of any size, for trying a run or sizing a cluster without real data."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanloom.functions.draws import DEFAULT_SEED, Draws
-from loanloom.functions.expressions import literal, with_columns
 from loanloom.functions.numeric import clip, logistic
 from loanloom.models import scorecard
 from loanloom.schema import LABEL, LOAN_FIELDS
@@ -59,27 +59,27 @@ def synthetic_loans(
     Values go missing after the outcome is drawn, as they do in real exports.
     """
     draws = Draws(["loan_id"], seed)
-    tasks = max(spark.sparkContext.defaultParallelism, size // _LOANS_PER_TASK)
-    borrowers = with_columns(
-        spark.range(size, numPartitions=tasks).toDF("loan_id"),
-        loan_amnt=clip(f"exp({draws.normal('loan_amnt', 9.4, 0.6)})", 1_000, 40_000),
-        annual_inc=clip(f"exp({draws.normal('annual_inc', 10.8, 0.6)})", 20_000, 300_000),
-        dti=f"40 * {draws.beta('dti', 2, 5)}",
-        fico_range_low=f"450 + 400 * {draws.beta('fico_range_low', 5, 3)}",
-        open_acc=f"greatest({draws.poisson('open_acc', 11, most=40)}, 1)",
-        revol_util=f"100 * {draws.beta('revol_util', 2, 3)}",
-        **{name: draws.choice(name, shares) for name, shares in SHARES.items()},
-    )
-    rate = f"{draws.normal('int_rate', 6.0, 1.5)} + 0.4d * dti"
-    complete = with_columns(borrowers, int_rate=clip(rate, 5, 30))
-
-    risk = f"{scorecard.log_odds(intercept)} + {draws.normal('unseen_risk', 0.0, UNSEEN_RISK)}"
+    fields = {name: draws.choice(name, shares) for name, shares in SHARES.items()} | {
+        "loan_amnt": clip(F.exp(draws.normal("loan_amnt", 9.4, 0.6)), 1_000, 40_000),
+        "annual_inc": clip(F.exp(draws.normal("annual_inc", 10.8, 0.6)), 20_000, 300_000),
+        "dti": 40 * draws.beta("dti", 2, 5),
+        "fico_range_low": 450 + 400 * draws.beta("fico_range_low", 5, 3),
+        "open_acc": F.greatest(draws.poisson("open_acc", 11, most=40), F.lit(1)),
+        "revol_util": 100 * draws.beta("revol_util", 2, 3),
+    }
+    rate = clip(draws.normal("int_rate", 6.0, 1.5) + 0.4 * F.col("dti"), 5, 30)
+    risk = scorecard.log_odds(intercept) + draws.normal("unseen_risk", 0.0, UNSEEN_RISK)
     gaps = {
-        name: f"if({draws.uniform(f'{name}/missing')} < {literal(share)}, NULL, {name})"
+        name: F.when(draws.uniform(f"{name}/missing") >= share, F.col(name))
         for name, share in MISSING_SHARES.items()
     }
-    return complete.selectExpr(
-        "loan_id",
-        *(f"{kind}({gaps.get(name, name)}) AS {name}" for name, kind in LOAN_FIELDS.items()),
-        f"int({draws.uniform('outcome')} < {logistic(risk)}) AS {LABEL}",
+    tasks = max(spark.sparkContext.defaultParallelism, size // _LOANS_PER_TASK)
+    return (
+        spark.range(size, numPartitions=tasks)
+        .toDF("loan_id")
+        .withColumns(fields)
+        .withColumn("int_rate", rate)
+        .withColumn(LABEL, (draws.uniform("outcome") < logistic(risk)).cast("int"))
+        .withColumns(gaps)
+        .select("loan_id", *(F.col(name).cast(kind) for name, kind in LOAN_FIELDS.items()), LABEL)
     )

@@ -3,11 +3,11 @@
 import json
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from loanloom.decisions.pricing import Policy, price
-from loanloom.functions.expressions import literal, named
 from loanloom.functions.numeric import total, without_nan
 from loanloom.models.scorecard import APPROVAL_THRESHOLD, CONSUMER_BOOK_INTERCEPT, Scorecard
 from loanloom.schema import LOAN_FIELDS
@@ -18,8 +18,6 @@ from loanloom.streaming.jobs import ReportJob, StreamJob
 
 WINDOW_DAYS = 7
 
-_SUBMIT_DAY = "date(submitted_at) AS submit_day"
-
 
 def pinned_scorecard(
     loans: DataFrame, output: OutputFolder, intercept: float = CONSUMER_BOOK_INTERCEPT
@@ -51,12 +49,12 @@ class ApplicationDecisions(StreamJob):
         self._policy = policy
 
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
-        decisions = price(self._scorecard.score(feed), self._policy).selectExpr(
+        decisions = price(self._scorecard.score(feed), self._policy).select(
             "application_id",
             "submitted_at",
             "default_prob",
             "risk_tier",
-            f"default_prob < {literal(self._threshold)} AS approved",
+            (F.col("default_prob") < self._threshold).alias("approved"),
             "el",
             "revenue_est",
         )
@@ -87,49 +85,43 @@ class TierExposure(ReportJob):
     def _totals(self, feed: DataFrame) -> DataFrame:
         summed = ("default_prob", "loan_amnt", "el")
         priced = price(self._scorecard.score(feed.where("submitted_at IS NOT NULL")), self._policy)
-        days = priced.selectExpr("application_id", _SUBMIT_DAY, "risk_tier", *summed)
+        days = priced.select("application_id", _submit_day(), "risk_tier", *summed)
         return (
             first_arrivals(days, "application_id")
             .groupBy("submit_day", "risk_tier")
-            .agg(*named(applications="count(*)", **{name: total(name) for name in summed}))
+            .agg(F.count("*").alias("applications"), *(total(name).alias(name) for name in summed))
         )
 
     def _report(self, totals: DataFrame) -> DataFrame:
-        starts = f"sequence(date_sub(submit_day, {WINDOW_DAYS - 1}), submit_day)"
-        figures = named(
-            application_count="sum(applications)",
-            avg_pd="sum(default_prob) / sum(applications)",
-            total_amount="sum(loan_amnt)",
-            total_el="sum(el)",
+        starts = F.sequence(F.date_sub("submit_day", WINDOW_DAYS - 1), "submit_day")
+        windows = totals.withColumn("window_start", F.explode(starts))
+        return windows.groupBy("window_start", "risk_tier").agg(
+            F.sum("applications").alias("application_count"),
+            (F.sum("default_prob") / F.sum("applications")).alias("avg_pd"),
+            F.sum("loan_amnt").alias("total_amount"),
+            F.sum("el").alias("total_el"),
         )
-        windows = totals.selectExpr("*", f"explode({starts}) AS window_start")
-        return windows.groupBy("window_start", "risk_tier").agg(*figures)
 
 
 class MissingMonitor(ReportJob):
     """For each day of submission, the loan fields that applications lacked, and how often."""
 
     def _totals(self, feed: DataFrame) -> DataFrame:
-        gaps = without_nan(feed).selectExpr(
-            "application_id", _SUBMIT_DAY, *(f"{name} IS NULL AS {name}" for name in LOAN_FIELDS)
-        )
-        counts = {name: f"count_if({name})" for name in LOAN_FIELDS}
-        return (
-            first_arrivals(gaps, "application_id")
-            .groupBy("submit_day")
-            .agg(*named(application_count="count(*)", **counts))
-        )
+        is_missing = [F.isnull(name).alias(name) for name in LOAN_FIELDS]
+        gaps = without_nan(feed).select("application_id", _submit_day(), *is_missing)
+        counts = [F.count_if(name).alias(name) for name in LOAN_FIELDS]
+        days = first_arrivals(gaps, "application_id").groupBy("submit_day")
+        return days.agg(F.count("*").alias("application_count"), *counts)
 
     def _report(self, totals: DataFrame) -> DataFrame:
         day = ["submit_day", "application_count"]
         return (
             totals.unpivot(day, list(LOAN_FIELDS), "column_name", "missing_count")
             .where("missing_count > 0")
-            .selectExpr(
-                "submit_day",
-                "column_name",
-                "application_count",
-                "missing_count",
-                "missing_count / application_count AS missing_share",
-            )
+            .select("submit_day", "column_name", "application_count", "missing_count")
+            .withColumn("missing_share", F.col("missing_count") / F.col("application_count"))
         )
+
+
+def _submit_day() -> Column:
+    return F.to_date("submitted_at").alias("submit_day")

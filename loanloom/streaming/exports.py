@@ -1,9 +1,9 @@
 """Cleaning export records as they land."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from loanloom.functions.expressions import with_columns
 from loanloom.ingest.cleaning import typed_records
 from loanloom.schema import LABEL, LOAN_COLUMNS
 from loanloom.streaming.jobs import StreamJob
@@ -19,9 +19,10 @@ class ExportCleaning(StreamJob):
     """
 
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
-        records = typed_records(with_columns(feed, raw_status=LABEL), [*_RECORD, "raw_status"])
-        sorted_out = with_columns(records, kind=f"if({LABEL} IS NULL, 'set_aside', 'loans')")
-        return self._append(sorted_out, "records").partitionBy("kind")
+        raw = feed.withColumn("raw_status", F.col(LABEL))
+        kind = F.when(F.isnull(LABEL), "set_aside").otherwise("loans")
+        records = typed_records(raw, [*_RECORD, "raw_status"]).withColumn("kind", kind)
+        return self._append(records, "records").partitionBy("kind")
 
     def result(self) -> DataFrame:
         return self._table("loans").select(*_RECORD, *LOAN_COLUMNS)
@@ -31,4 +32,4 @@ class ExportCleaning(StreamJob):
         return self._table("set_aside").drop("kind", LABEL)
 
     def _table(self, name: str) -> DataFrame:
-        return self._stored("records").where(f"kind = '{name}'")
+        return self._stored("records").where(F.col("kind") == name)

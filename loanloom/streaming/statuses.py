@@ -1,10 +1,10 @@
 """Following the servicing feed, whose updates come late, twice and out of order."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from loanloom.functions import cells
-from loanloom.functions.expressions import named, with_columns
 from loanloom.ingest import servicing
 from loanloom.schema import LABEL
 from loanloom.sinks.outputs import OutputFolder
@@ -23,22 +23,22 @@ class LatestStatus(StreamJob):
         self._table = KeyedTable(spark, output.location("latest_status"), _fold_updates)
 
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
-        usable = feed.where(servicing.IS_USABLE_UPDATE).drop("received_at")
-        updates = first_arrivals(usable, "update_id").selectExpr(
+        usable = feed.where(servicing.is_usable_update()).drop("received_at")
+        updates = first_arrivals(usable, "update_id").select(
             "loan_id",
-            f"{servicing.UPDATE} AS update",
-            f"if({cells.outcome(LABEL)} = 1, status_at, NULL) AS first_default_at",
-            "1L AS update_count",
+            servicing.update_of_row().alias("update"),
+            F.when(cells.outcome(LABEL) == 1, F.col("status_at")).alias("first_default_at"),
+            F.lit(1).cast("long").alias("update_count"),
         )
         return each_batch_once(updates, self._table.upserts, self._table.upsert)
 
     def result(self) -> DataFrame:
-        return self._table.read().selectExpr(
+        return self._table.read().select(
             "loan_id",
             "update.update_id",
             "update.status_at",
             "update.status_text",
-            f"{cells.outcome('update.status_text')} AS {LABEL}",
+            cells.outcome("update.status_text").alias(LABEL),
             "first_default_at",
             "update_count",
         )
@@ -75,9 +75,13 @@ class GradeDefaultRates(StreamJob):
         news = self._store(servicing.update_states(updates), version)
         mentioned = (
             self._states.unfolded(before=version)
-            .join(news.selectExpr("loan_id", "update AS news"), "loan_id")
+            .join(news.select("loan_id", F.col("update").alias("news")), "loan_id")
             .groupBy("loan_id")
-            .agg(*named(record="max(record)", old="max(update)", new="max(greatest(update, news))"))
+            .agg(
+                F.max("record").alias("record"),
+                F.max("update").alias("old"),
+                F.max(F.greatest("update", "news")).alias("new"),
+            )
             .where("record IS NOT NULL")
         )
         so_far = self._rates.latest(before=version).select("grade", *_COUNTS)
@@ -85,25 +89,28 @@ class GradeDefaultRates(StreamJob):
 
 
 def _fold_updates(rows: DataFrame) -> DataFrame:
-    figures = named(
-        update="max(update)",
-        first_default_at="min(first_default_at)",
-        update_count="sum(update_count)",
+    return rows.groupBy("loan_id").agg(
+        F.max("update").alias("update"),
+        F.min("first_default_at").alias("first_default_at"),
+        F.sum("update_count").alias("update_count"),
     )
-    return rows.groupBy("loan_id").agg(*figures)
 
 
 def _counted(loans: DataFrame, **signs: int) -> DataFrame:
-    """What each loan adds to its grade's counts, given the update in each column of `signs`."""
-    labels = {cells.outcome(servicing.status_after(update)): sign for update, sign in signs.items()}
-    return loans.selectExpr(
-        cells.grade_or_other(cells.grade("record.grade")),
-        str(sum(signs.values())),
-        " + ".join(f"if({label} IS NULL, 0, {sign})" for label, sign in labels.items()),
-        " + ".join(f"if({label} = 1, {sign}, 0)" for label, sign in labels.items()),
-    ).toDF("grade", *_COUNTS)
+    """What each loan adds to its grade's counts.
+
+    `signs` names columns of updates: 1 puts in the loan's outcome after that one, -1 takes it out.
+    """
+    finished = defaulted = F.lit(0)
+    for update, sign in signs.items():
+        label = cells.outcome(servicing.status_after(F.col(update)))
+        finished += F.when(label.isNotNull(), sign).otherwise(0)
+        defaulted += F.when(label == 1, sign).otherwise(0)
+    grade = cells.grade_or_other(cells.grade("record.grade"))
+    counts = loans.select(grade, F.lit(sum(signs.values())), finished, defaulted)
+    return counts.toDF("grade", *_COUNTS)
 
 
 def _rates(counts: DataFrame) -> DataFrame:
-    totals = counts.groupBy("grade").agg(*named(**{name: f"sum({name})" for name in _COUNTS}))
-    return with_columns(totals, default_rate="try_divide(default_count, finished_count)")
+    totals = counts.groupBy("grade").agg(*(F.sum(name).alias(name) for name in _COUNTS))
+    return totals.withColumn("default_rate", F.try_divide("default_count", "finished_count"))

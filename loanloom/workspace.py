@@ -10,17 +10,20 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from loanloom.functions.expressions import named
+from loanloom.functions.columns import aliased
 from loanloom.sinks.folders import remove_folder
 
 # A table within both limits is small: it may be held in memory and given to one task.
 SMALL_ROWS = 10_000
 SMALL_BYTES = 8 * 2**20
 
+# Training and scoring give each task about this many rows.
+ROWS_PER_TASK = 250_000
+
 # The JVM never compiles a method of over 8,000 bytes, and the code that cleans a whole record can
 # be longer. With this setting Spark cuts such code into short methods, which run much faster.
 SHORT_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
@@ -101,10 +104,10 @@ def settled(summary: DataFrame) -> DataFrame:
     return staged(summary) if held is None else held
 
 
-def measured(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, Observation]:
+def measured(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, Observation]:
     """`rows` with aggregates attached that its first action works out in passing."""
     observation = Observation()
-    return rows.observe(observation, *named(**aggregates)), observation
+    return rows.observe(observation, *aliased(aggregates)), observation
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -115,6 +118,11 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(table, struct).coalesce(1)
 
 
+def jobs_to_fill_cluster(spark: SparkSession, rows: int) -> int:
+    """How many jobs over that many `rows` keep all cores busy. More would only take up memory."""
+    return max(2 * spark.sparkContext.defaultParallelism // (rows // ROWS_PER_TASK + 1), 1)
+
+
 def together(
     spark: SparkSession, jobs: Mapping[Hashable, Callable[[], Any]], at_once: int = 8
 ) -> dict:

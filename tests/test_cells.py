@@ -9,16 +9,17 @@ from datetime import date
 from itertools import product
 
 import pytest
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from loanloom.functions import cells
-from loanloom.functions.expressions import literal
 from loanloom.functions.numeric import clip, magnitude_bin, round_half_even
 from loanloom.schema import MISSING_MARKERS, OUTCOMES
 from tests.support import spread
 
 
-def evaluate(spark, expression: str, values: list) -> list:
-    return spread(spark, cell=values).selectExpr(expression).toArrow()[0].to_pylist()
+def evaluate(spark, expression: Column, values: list) -> list:
+    return spread(spark, cell=values).select(expression).toArrow()[0].to_pylist()
 
 
 def python_number(cell: str) -> float | None:
@@ -37,7 +38,7 @@ def test_numbers_are_read_strictly_in_every_short_text(spark):
 def test_percent_signs_are_ignored_only_in_percent_fields(spark):
     texts = ["10.65%", " 7 %", "%1%2", "%"]
     rows = spread(spark, int_rate=texts, dti=texts)
-    rates, ratios = rows.selectExpr(*map(cells.field_number, rows.columns)).toArrow().columns
+    rates, ratios = rows.select(*map(cells.field_number, rows.columns)).toArrow().columns
     assert rates.to_pylist() == [10.65, 7.0, 12.0, None]
     assert ratios.to_pylist() == [None] * 4
 
@@ -74,10 +75,9 @@ def test_csv_cells_come_back_as_written(spark, quoting):
         csv.writer(line, quoting=quoting).writerow(row)
         return line.getvalue().removesuffix("\r\n")
 
-    picked = ", ".join(cells.csv_cell(cells.csv_cells("cell"), place) for place in "1234")
-    assert evaluate(spark, f"array({picked})", list(map(record, rows))) == [
-        [*row, None] for row in rows
-    ]
+    picked = [cells.csv_cell(cells.csv_cells("cell"), F.lit(place)) for place in (1, 2, 3, 4)]
+    found = evaluate(spark, F.array(picked), list(map(record, rows)))
+    assert found == [[*row, None] for row in rows]
 
 
 def test_halves_round_to_even(spark):
@@ -87,7 +87,8 @@ def test_halves_round_to_even(spark):
 
 
 def test_clipping_keeps_nulls(spark):
-    assert evaluate(spark, clip("cell", 0, 5), [-1.0, 3.0, 9.0, None]) == [0.0, 3.0, 5.0, None]
+    clipped = clip(F.col("cell"), 0, 5)
+    assert evaluate(spark, clipped, [-1.0, 3.0, 9.0, None]) == [0.0, 3.0, 5.0, None]
 
 
 def test_magnitude_bins_rise_with_any_doubles(spark):
@@ -95,8 +96,3 @@ def test_magnitude_bins_rise_with_any_doubles(spark):
     values = [-value for value in reversed(positive)] + [0.0] + positive
     bins = evaluate(spark, magnitude_bin("cell", 256), values)
     assert bins == sorted(set(bins))
-
-
-@pytest.mark.parametrize("value", [0.1 + 0.2, -1e-320, -7, "it's a \\d", None])
-def test_literals_arrive_unchanged(spark, value):
-    assert spark.range(1).selectExpr(literal(value)).first()[0] == value

@@ -112,6 +112,19 @@ def test_only_held_out_loans_get_a_prediction(spark, medium_dir):
     assert is_as_good_as_the_signal(auc, len(test))
 
 
+def test_undoing_the_balancing_keeps_the_order_and_restores_the_rate(spark, book, medium_dir):
+    found = fetch(queries.prior_corrected_scores(spark, medium_dir), "balanced_prob")
+    every_loan = fetch(book, "loan_id").set_index("loan_id")
+    training_rate = every_loan.drop(found["loan_id"])["loan_status"].mean()
+    balanced_odds = found["balanced_prob"] / (1 - found["balanced_prob"])
+    expected = probability(np.log(balanced_odds * training_rate / (1 - training_rate)))
+    amounts = every_loan["loan_amnt"][found["loan_id"]].to_numpy()
+
+    np.testing.assert_allclose(found["default_prob"], expected)
+    np.testing.assert_allclose(found["el"], expected * 0.6 * amounts)
+    assert found["default_prob"].mean() == pytest.approx(found["actual_default"].mean(), abs=0.02)
+
+
 def test_settings_are_compared_on_one_split(inputs, models):
     compared = training.compare_settings(inputs, [0.005, 0.5], [2, 6], SMALL_FOREST)
     found = fetch(compared, "model_name", "setting").set_index("setting")

@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from loanloom.operators.correlation import correlations
 from loanloom.operators.distributions import histogram
@@ -66,7 +67,8 @@ def test_group_medians_are_exact(spark, awkward, any_size):
 
 
 def test_running_totals_equal_cumulative_sums(spark, awkward, any_size):
-    summed = running_totals(spread(spark, **awkward), ["team"], "-smooth", ["turn"], peek="tied")
+    rows = spread(spark, **awkward)
+    summed = running_totals(rows, ["team"], -F.col("smooth"), ["turn"], peek="tied")
     found = fetch(summed, "smooth")[::-1]
     groups = found.groupby("team", dropna=False)
     assert len(found) == SIZE

@@ -13,6 +13,7 @@ from loanloom.ingest import sql as ingest_sql
 from loanloom.models.forest import ForestSettings
 from loanloom.plans.risk_run import RunSettings, run_on_book
 from loanloom.schema import FEATURES
+from loanloom.sinks.outputs import RECEIPTS
 from tests.support import fetch, json_rows, only_file, pairwise_auc, run_sql, tuples
 
 RUN_OUTPUTS = """
@@ -31,7 +32,7 @@ def command(name: str, output, **options) -> int:
 
 
 def outputs_in(output) -> set[str]:
-    return {path.name for path in Path(output.path).iterdir()}
+    return {path.name for path in Path(output.path).iterdir()} - {RECEIPTS}
 
 
 def test_a_run_on_a_book_writes_outputs_that_agree(spark, book, output):
@@ -79,6 +80,12 @@ def test_a_run_on_csv_files_replaces_that_on_the_synthetic_book(spark, small_dir
     assert spark.read.parquet(output.location("scored_loans")).count() == metrics["test_size"]
 
 
+def test_a_run_can_price_at_the_default_rate_of_the_book(book, output):
+    settings = RunSettings("book", undo_balancing=True, forest=ForestSettings(5, max_depth=3))
+    test = fetch(run_on_book(book, output, settings).scored_loans, "loan_id")
+    assert test["default_prob"].mean() == pytest.approx(test["actual_default"].mean(), abs=0.03)
+
+
 def test_the_decision_layer_follows_its_options(spark, odd_dir, output):
     inputs = {"scores": f"{odd_dir}/loan_scores.parquet", "loans": f"{odd_dir}/loans.parquet"}
     options = {"recovery_rate": 1, "low_limit": 0, "lowest": 0.1, "highest": 0.3, "steps": 3}

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from loanloom.functions.draws import Draws
 from loanloom.operators import sampling
@@ -46,7 +47,7 @@ def test_the_stratified_split_has_exact_counts(spark, paid, defaulted, expected)
 
 
 def test_counts_stay_exact_when_loans_draw_the_same_ticket(spark, monkeypatch):
-    monkeypatch.setattr(Draws, "uniform", lambda self, name: "(pmod(hash(loan_id), 9) / 9)")
+    monkeypatch.setattr(Draws, "uniform", lambda self, name: F.expr("pmod(hash(loan_id), 9) / 9"))
     assert held_out(sampling.stratified_split(labelled(spark, 400, 100), LOAN_KEY)) == (80, 20)
 
 

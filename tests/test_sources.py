@@ -14,11 +14,18 @@ from loanloom.sources import csv_files, synthetic
 from loanloom.workspace import default_settings
 from tests.support import fetch, json_rows, tuples
 
+# Splits of 200 bytes that share tasks, and whose lines are counted a few at a time.
+TINY_SPLITS = {
+    "spark.sql.files.maxPartitionBytes": "200",
+    "spark.sql.files.openCostInBytes": "1",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+}
+
 
 @pytest.mark.parametrize("line_ending", ["\n", "\r\n"])
 def test_records_come_back_whole_wherever_a_file_is_split(spark, tmp_path, line_ending, any_size):
     chance, expected = random.Random(5), []
-    for name, size in {"big.csv": 400, "small.csv": 3}.items():
+    for name, size in {"big.csv": 400, **{f"small{n}.csv": 3 for n in range(9)}}.items():
         records = []
         for _ in range(size):
             line = io.StringIO()
@@ -28,7 +35,7 @@ def test_records_come_back_whole_wherever_a_file_is_split(spark, tmp_path, line_
         (tmp_path / name).write_bytes(line_ending.join(records).encode())
         expected += [(name, number, record) for number, record in enumerate(records)]
 
-    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+    with default_settings(spark, TINY_SPLITS):
         assert tuples(csv_files.read_records(spark, str(tmp_path))) == expected
 
 
@@ -72,6 +79,14 @@ def test_a_folder_of_differing_files_loads_as_one_table(spark, tmp_path, output,
     assert "file a.csv lacks these columns: annual_inc," in caplog.text
 
 
+def test_a_strict_load_names_the_record_with_an_unreadable_percent(spark, tmp_path, output):
+    (tmp_path / "a.csv").write_text("int_rate,loan_status\n9%,Fully Paid\nten,Current\n")
+    records = csv_files.read_records(spark, str(tmp_path / "a.csv"))
+    with pytest.raises(DataError, match="'a.csv', 'record_no': 2, 'int_rate': 'ten'"):
+        load_files(records, output, strict=True)
+    assert load_files(records, output, row_cap=1, strict=True).count() == 1
+
+
 def test_the_synthetic_book_has_its_stated_shape(spark):
     book = synthetic.synthetic_loans(spark, 60_000)
     assert dict(book.dtypes) == {"loan_id": "bigint", **LOAN_FIELDS, "loan_status": "int"}

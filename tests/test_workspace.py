@@ -42,6 +42,16 @@ def test_default_settings_yield_to_the_session_and_leave_no_trace(spark):
     assert (spark.conf.get(own), spark.conf.get(unset, None)) == (before, None)
 
 
+def test_an_output_replaces_only_an_earlier_output(spark, output):
+    spark.range(3).write.parquet(output.location("loans"))
+    with pytest.raises(FileExistsError, match="loans"):
+        output.table("loans", spark.range(1))
+    assert spark.read.parquet(output.location("loans")).count() == 3
+
+    output.table("report", spark.range(5))
+    assert tuples(output.table("report", spark.range(1))) == [(0,)]
+
+
 def test_a_finished_version_is_never_rewritten(spark, output):
     table = VersionedTable(spark, output.path)
     table.write(spark.range(1), 0, {"first": True})
