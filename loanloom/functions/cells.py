@@ -34,8 +34,13 @@ _CSV_CELL = r'"?((?<=")(?:[^"]++|"")*+|[^,]*+)"?'
 
 
 def trimmed(cell: ColumnOrName) -> Column:
-    """`cell` without Unicode white space at either end."""
-    return F.btrim(cell, F.lit(_WHITE_SPACE))
+    """`cell` without Unicode white space at either end.
+
+    Trimming by a set of characters is slow, so text with visible ASCII at both ends skips it.
+    """
+    cell = column(cell)
+    is_bare = cell.between("!", "~") & F.substring(cell, -1, 1).between("!", "~")
+    return F.when(is_bare, cell).otherwise(F.btrim(cell, F.lit(_WHITE_SPACE)))
 
 
 def is_blank(cell: ColumnOrName) -> Column:
@@ -64,8 +69,10 @@ def number(cell: ColumnOrName) -> Column:
     # The colon is the character after 9.
     starts_plainly = cell.between("1", "9:") | cell.between("0", "0:")
     ends_in_digit = F.lit("0123456789").contains(F.substring(cell, -1, 1))
-    checked = F.regexp_substr(trimmed(cell), F.lit(_DECIMAL))
-    parsed = F.when(starts_plainly & ends_in_digit, cell).otherwise(checked).try_cast("double")
+    # A cast that fails is slow, and thousands separators are the usual cause.
+    is_plain = starts_plainly & ends_in_digit & ~cell.contains(",")
+    checked = F.regexp_substr(F.btrim(cell, F.lit(_WHITE_SPACE)), F.lit(_DECIMAL))
+    parsed = F.when(is_plain, cell).otherwise(checked).try_cast("double")
     # Adding zero times itself leaves a finite number as it is, and makes NaN of an overflow.
     return present(parsed + 0 * parsed)
 

@@ -44,17 +44,21 @@ class Lookup:
         If the table is too large to broadcast, its facts about hot keys are repeated once per salt,
         and each partition of `rows` joins another of the copies.
         """
+        theirs = {key: f"_looked_up_{key}" for key in self.keys}
+        matches = [F.col(key).eqNullSafe(F.col(their)) for key, their in theirs.items()]
         if self.can_broadcast:
-            return _joined(rows, F.broadcast(self.table), self.keys, how)
-        is_hot = self._is_hot(rows)
+            table = F.broadcast(self.table)
+        else:
+            is_hot = self._is_hot(rows)
 
-        def salted(side: DataFrame, salts_if_hot: Column) -> DataFrame:
-            salts = F.when(is_hot, salts_if_hot).otherwise(F.lit([0]))
-            return side.withColumn("_salt", F.explode(salts))
+            def salted(salts_if_hot: Column) -> Column:
+                return F.explode(F.when(is_hot, salts_if_hot).otherwise(F.lit([0])))
 
-        dealt_out = salted(rows, F.array(F.spark_partition_id() % SALTS))
-        copies = salted(self.table, F.sequence(F.lit(0), F.lit(SALTS - 1)))
-        return _joined(dealt_out, copies, [*self.keys, "_salt"], how).drop("_salt")
+            rows = rows.withColumn("_salt", salted(F.array(F.spark_partition_id() % SALTS)))
+            table = self.table.withColumn("_copy", salted(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+            matches.append(F.col("_salt") == F.col("_copy"))
+        joined = rows.join(table.withColumnsRenamed(theirs), matches or F.lit(True), how)
+        return joined.drop(*theirs.values(), "_salt", "_copy")
 
     def _is_hot(self, rows: DataFrame) -> Column:
         """Whether a key is among the most frequent in `rows`.
@@ -66,10 +70,3 @@ class Lookup:
         key_hash = F.xxhash64(F.struct(typed))
         counts = rows.groupBy(key_hash).count().where(F.col("count") > SALTS)
         return key_hash.isin([hot for hot, _ in counts.orderBy(F.desc("count")).take(HOT_KEYS)])
-
-
-def _joined(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    theirs = {key: f"_looked_up_{key}" for key in keys}
-    same_key = [F.equal_null(key, their) for key, their in theirs.items()] or F.lit(True)
-    joined = rows.join(table.withColumnsRenamed(theirs), same_key, how)
-    return joined.drop(*theirs.values())
