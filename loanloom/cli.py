@@ -19,6 +19,7 @@ from loanloom.models.scorecard import APPROVAL_THRESHOLD, CONSUMER_BOOK_INTERCEP
 from loanloom.plans import decision_run, risk_run
 from loanloom.plans.profile_run import profile_exports
 from loanloom.schema import DataError
+from loanloom.sinks.folders import size_in_bytes
 from loanloom.sinks.outputs import OutputFolder
 from loanloom.sources.csv_files import read_records
 from loanloom.sources.synthetic import DEFAULT_SIZE, synthetic_loans
@@ -27,6 +28,7 @@ from loanloom.streaming.exports import ExportCleaning
 from loanloom.streaming.feeds import arrivals
 from loanloom.streaming.jobs import StreamJob
 from loanloom.streaming.scores import LiveSweep
+from loanloom.tuning import default_settings, shuffle_settings
 from loanloom.workspace import temporary_workspace
 
 log = logging.getLogger(__name__)
@@ -263,8 +265,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("loanloom").setLevel(logging.INFO)
     spark = SparkSession.builder.appName("loanloom").getOrCreate()
+    inputs = filter(None, (vars(options).get(name) for name in (*_INPUTS, "csv", "landing")))
+    settings = shuffle_settings(spark, sum(size_in_bytes(spark, path) for path in inputs))
     try:
-        with temporary_workspace(spark):
+        with default_settings(spark, settings), temporary_workspace(spark):
             summary = options.job(Commands(spark, options))
             if summary is not None:
                 summary.show(truncate=False)

@@ -1,4 +1,4 @@
-"""Judging hard predictions, and comparing the scores and tiers of models."""
+"""Judging hard predictions and probabilities, and comparing the scores and tiers of models."""
 
 from collections.abc import Sequence
 
@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.evaluation.ranking import present_scores
-from loanloom.functions.numeric import total
+from loanloom.functions.numeric import clip, total
 from loanloom.functions.risk import predicted_default
 from loanloom.operators.distributions import histogram
 from loanloom.profiling.book import with_status_label
 from loanloom.workspace import staged
 
+# Ruling out what then happens would make the log loss infinite, so no chance counts as less.
+LEAST_CHANCE = 1e-15
+
 _REPORT_COLUMNS = ("row_label", "precision_score", "recall_score", "f1_score", "support")
 
 
@@ -57,6 +60,24 @@ def classification_report(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     return confusion_counts(scored, by).select(*by, F.inline(rows))
 
 
+def probability_errors(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group, how near the probabilities come to the outcomes, which ranking measures ignore.
+
+    Expected loss takes probabilities at face value. `brier_skill` is below 0 for a model that does
+    worse at this than giving every loan the group's default rate, however well it ranks.
+    """
+    score, label = F.col("default_prob"), F.col("actual_default")
+    chance_of_outcome = clip(F.when(label == 1, score).otherwise(1 - score), LEAST_CHANCE, 1)
+    brier, rate = F.avg((score - label) ** 2), F.avg(label)
+    groups = present_scores(scored).groupBy(*by)
+    return groups.agg(
+        F.count("*").alias("scored_count"),
+        F.avg(-F.ln(chance_of_outcome)).alias("log_loss"),
+        brier.alias("brier_score"),
+        (1 - F.try_divide(brier, rate * (1 - rate))).alias("brier_skill"),
+    )
+
+
 def score_histogram(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """The density of each group's probabilities among paid and among defaulted loans."""
     groups = [*by, "actual_default"]

@@ -32,6 +32,11 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.bounded_auc(scored_book(spark, data_dir), MODEL)
 
 
+def auc_confidence_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's AUC with its 95% confidence interval, to tell a real change from chance."""
+    return ranking.auc_interval(scored_book(spark, data_dir), MODEL)
+
+
 def roc_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corners of each model's exact ROC curve."""
     return ranking.roc_points(scored_book(spark, data_dir), MODEL)
@@ -52,6 +57,11 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.classification_report(scored_book(spark, data_dir), MODEL)
 
 
+def probability_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's log loss and Brier score: whether its probabilities are fit to price with."""
+    return predictions.probability_errors(scored_book(spark, data_dir), MODEL)
+
+
 def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's probabilities in 40 bins, by actual outcome."""
     return predictions.score_histogram(scored_book(spark, data_dir), MODEL)

@@ -6,12 +6,13 @@ by default, interpolates precision, and takes one group at a time.
 """
 
 from collections.abc import Sequence
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.functions.columns import rows_so_far
-from loanloom.functions.numeric import present, total
+from loanloom.functions.numeric import clip, present, total
 from loanloom.operators.lookup import Lookup
 from loanloom.operators.running import ranked, running_totals
 from loanloom.workspace import settled
@@ -20,6 +21,7 @@ AUC_GAP = 0.002
 
 # The bins of `bounded_auc` per unit of log-odds. Doubles span fewer than 800 such units.
 _BINS_PER_UNIT = 1024
+_HAS_BOTH_OUTCOMES = "defaults_total > 0 AND paid_total > 0"
 _POINT_TYPE = "struct<point_no: bigint, threshold: double, fpr: double, tpr: double>"
 
 
@@ -56,6 +58,31 @@ def ranking_metrics(scored: DataFrame, by: Sequence[str], weight: str | None = N
     )
 
 
+def auc_interval(scored: DataFrame, by: Sequence[str], confidence: float = 0.95) -> DataFrame:
+    """Per group with both outcomes: the AUC, and how far chance in the choice of loans may move it.
+
+    The `standard_error` is that of DeLong et al. (1988), null without two loans of each outcome.
+    It follows from each loan's share of rightly ranked partners, which the curve already holds.
+    """
+    defaults, paid = F.col("defaults"), F.col("paid")
+    paid_below = 1 - (F.col("paid_running") - paid / 2) / F.col("paid_total")
+    defaults_above = (F.col("defaults_running") - defaults / 2) / F.col("defaults_total")
+
+    def variance_of_mean(share: Column, loans: Column) -> Column:
+        spread = F.sum(loans * share**2) / F.sum(loans) - _auc() ** 2
+        return F.try_divide(F.greatest(spread, F.lit(0)), F.sum(loans) - 1)
+
+    variance = variance_of_mean(paid_below, defaults) + variance_of_mean(defaults_above, paid)
+    auc, margin = F.col("auc"), NormalDist().inv_cdf((1 + confidence) / 2) * F.col("standard_error")
+    return (
+        score_curve(scored, by)
+        .where(_HAS_BOTH_OUTCOMES)
+        .groupBy(*by)
+        .agg(_auc().alias("auc"), F.sqrt(variance).alias("standard_error"))
+        .withColumns({"auc_low": clip(auc - margin, 0, 1), "auc_high": clip(auc + margin, 0, 1)})
+    )
+
+
 def roc_points(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """The ROC curve of each group that has both outcomes, from the origin, as point 0, to (1, 1).
 
@@ -156,7 +183,7 @@ def _outcome_counts(weight: str | None = None) -> list[Column]:
 def _with_rates(curve: DataFrame) -> DataFrame:
     """A `score_curve` with the shares of all defaulted and paid loans from each score up."""
     return (
-        curve.where("defaults_total > 0 AND paid_total > 0")
+        curve.where(_HAS_BOTH_OUTCOMES)
         .withColumn("tpr", F.col("defaults_running") / F.col("defaults_total"))
         .withColumn("fpr", F.col("paid_running") / F.col("paid_total"))
     )

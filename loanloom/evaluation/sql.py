@@ -6,15 +6,20 @@ from loanloom.profiling.sql import STATUS_LABEL, histogram
 PRESENT = f"(SELECT * FROM {SCORED} WHERE default_prob IS NOT NULL)"
 
 
+def _mean_rank(by: str) -> str:
+    """A score's rank in its group, with tied scores sharing their mean rank."""
+    return f"""(rank() OVER (PARTITION BY {by} ORDER BY default_prob)
+        + (count(*) OVER (PARTITION BY {by}, default_prob) - 1) / 2)"""
+
+
 def _ranked(by: str) -> str:
-    """The AUC by the rank-sum formula, with tied scores sharing their mean rank."""
+    """The AUC by the rank-sum formula."""
     return f"""(SELECT {by}, count(*) AS scored_count, sum(loan_status)::BIGINT AS default_count,
         scored_count - default_count AS paid_count, avg(default_prob) AS mean_prob,
         avg(loan_status) AS actual_default_rate,
         (sum(mean_rank * loan_status) - default_count * (default_count + 1) / 2)
             / nullif(default_count * paid_count, 0) AS auc
-    FROM (SELECT *, rank() OVER (PARTITION BY {by} ORDER BY default_prob)
-            + (count(*) OVER (PARTITION BY {by}, default_prob) - 1) / 2 AS mean_rank FROM {PRESENT})
+    FROM (SELECT *, {_mean_rank(by)} AS mean_rank FROM {PRESENT})
     GROUP BY {by})"""
 
 
@@ -22,6 +27,31 @@ ROC_AUC = f"SELECT model_name, default_count, paid_count, auc FROM {_ranked('mod
 
 AUC_BY_PORTFOLIO = f"SELECT * EXCLUDE (paid_count) FROM {_ranked('model_name, portfolio_id')}"
 
+AUC_CONFIDENCE_INTERVAL = f"""
+WITH placed AS (
+    SELECT model_name, loan_status,
+        ({_mean_rank("model_name")} - {_mean_rank("model_name, loan_status")})
+            / (count(*) OVER model - count(*) OVER outcome) AS share_outranked
+    FROM {PRESENT}
+    WINDOW model AS (PARTITION BY model_name), outcome AS (PARTITION BY model_name, loan_status)
+    QUALIFY count(*) OVER outcome < count(*) OVER model)
+SELECT model_name, avg(share_outranked) FILTER (loan_status = 1) AS auc,
+    sqrt(var_samp(share_outranked) FILTER (loan_status = 1) / sum(loan_status)
+        + var_samp(share_outranked) FILTER (loan_status = 0) / sum(1 - loan_status))
+        AS standard_error,
+    if(auc < 1.959963985 * standard_error, 0, auc - 1.959963985 * standard_error) AS auc_low,
+    if(auc > 1 - 1.959963985 * standard_error, 1, auc + 1.959963985 * standard_error) AS auc_high
+FROM placed GROUP BY model_name
+"""
+
+PROBABILITY_ACCURACY = f"""
+SELECT model_name, count(*) AS scored_count,
+    -avg(ln(greatest(abs(1 - loan_status - default_prob), 1e-15))) AS log_loss,
+    avg((default_prob - loan_status) ** 2) AS brier_score,
+    1 - brier_score / nullif(var_pop(loan_status), 0) AS brier_skill
+FROM {PRESENT} GROUP BY model_name
+"""
+
 AVERAGE_PRECISION = f"""
 SELECT model_name, count(*) AS scored_count, avg(loan_status) AS base_rate,
     avg(hit_rate) FILTER (loan_status = 1) AS avg_precision

@@ -66,7 +66,9 @@ def bootstrap_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The set itself is written too, with one full loan row per copy.
     """
-    loans = staged(sampling.bootstrap_copies(read_table(spark, data_dir, "loans"), LOAN_KEY))
+    drawn = sampling.bootstrap_copies(read_table(spark, data_dir, "loans"), LOAN_KEY)
+    # Paid loans only pass through, so there is no work to keep for them.
+    loans = staged(drawn.where(F.col(LABEL) == 1)).union(drawn.where(F.col(LABEL) == 0))
     balanced = sampling.one_row_per_copy(loans, LOAN_KEY)
     OutputFolder.scratch(spark, "bootstrap").table("balanced_loans", balanced)
     return loans.select(*LOAN_KEY, LABEL, "copies")

@@ -55,7 +55,7 @@ def unless_blank(cell: ColumnOrName) -> Column:
 
 def text(cell: ColumnOrName) -> Column:
     """The trimmed text of `cell`, null if it is a missing marker."""
-    return trimmed(unless_blank(cell))
+    return F.when(~is_blank(cell), trimmed(cell))
 
 
 def number(cell: ColumnOrName) -> Column:

@@ -11,7 +11,8 @@ from loanloom.functions.columns import aliased
 from loanloom.operators.spreading import on_all_cores
 from loanloom.schema import LABEL, LOAN_FIELDS, DataError, require_columns
 from loanloom.sinks.outputs import OutputFolder
-from loanloom.workspace import SHORT_METHODS, default_settings, measured, small_frame
+from loanloom.tuning import SHORT_METHODS, default_settings
+from loanloom.workspace import measured, small_frame
 
 log = logging.getLogger(__name__)
 

@@ -12,7 +12,8 @@ from loanloom.operators.spreading import on_all_cores
 from loanloom.schema import LOAN_COLUMNS
 from loanloom.sinks.outputs import OutputFolder
 from loanloom.sinks.versioned import KeyedTable, VersionedTable
-from loanloom.workspace import SHORT_METHODS, default_settings, together
+from loanloom.tuning import SHORT_METHODS, default_settings
+from loanloom.workspace import together
 
 # The current record of a loan is the one that is greatest in these columns.
 RECENCY = ("export_date", "row_id")

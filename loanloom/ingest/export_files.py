@@ -136,10 +136,11 @@ def _file_fields(rows: DataFrame) -> dict[str, Column]:
     fields, fico_source = cleaned_fields(rows), F.col("fico_source")
     for name in ("emp_length", "home_ownership"):
         fields[name] = F.when(F.isnotnull(f"positions.{name}"), fields[name])
-    fields["fico_range_low"] = (
-        F.when(fico_source == "fico_range_low", fields["fico_range_low"])
-        .when(fico_source == "fico_range_high", cells.fico_from_band_top("fico_range_high"))
-        .otherwise(cells.fico_from_grade(fields["grade"]))
+    is_band_top = fico_source == "fico_range_high"
+    score_cell = F.when(is_band_top, F.col("fico_range_high")).otherwise(F.col("fico_range_low"))
+    fields["fico_range_low"] = F.coalesce(
+        cells.number(score_cell) - F.when(is_band_top, cells.FICO_BAND_WIDTH).otherwise(0),
+        F.when(fico_source.isin("grade", "constant"), cells.fico_from_grade(fields["grade"])),
     )
     return fields
 

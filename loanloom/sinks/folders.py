@@ -18,6 +18,13 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def size_in_bytes(spark: SparkSession, pattern: str) -> int:
+    """The size of a file, of a folder, or of all that match a glob pattern."""
+    file_system, path = _resolve(spark, pattern)
+    found = file_system.globStatus(path) or ()
+    return sum(file_system.getContentSummary(one.getPath()).getLength() for one in found)
+
+
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty file, unless there is one."""
     file_system, path = _resolve(spark, location)

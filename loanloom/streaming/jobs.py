@@ -13,15 +13,7 @@ from pyspark.sql.types import StructType
 
 from loanloom.sinks.outputs import OutputFolder
 from loanloom.sinks.versioned import VersionedTable
-from loanloom.workspace import SHORT_METHODS, default_settings
-
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+from loanloom.tuning import default_settings, stream_settings
 
 
 class StreamJob(ABC):
@@ -44,7 +36,7 @@ class StreamJob(ABC):
         """Look for new files `every` interval, like "1 minute"; else stop once all are read."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer(feed).option("checkpointLocation", self.output.location("checkpoint"))
-        with default_settings(self.spark, _stream_settings(self.spark)):
+        with default_settings(self.spark, stream_settings(self.spark)):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, feed: DataFrame) -> DataFrame:
@@ -104,11 +96,3 @@ def each_batch_once(
             write(batch, number)
 
     return rows.writeStream.foreachBatch(handle)
-
-
-def _stream_settings(spark: SparkSession) -> dict[str, str]:
-    """Spark never merges the partitions of a state, so a single machine gets just one per core."""
-    context, settings = spark.sparkContext, _STATE_SETTINGS | SHORT_METHODS
-    if context.master.startswith("local"):
-        settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
-    return settings

@@ -24,10 +24,6 @@ SMALL_BYTES = 8 * 2**20
 # Training and scoring give each task about this many rows.
 ROWS_PER_TASK = 250_000
 
-# The JVM never compiles a method of over 8,000 bytes, and the code that cleans a whole record can
-# be longer. With this setting Spark cuts such code into short methods, which run much faster.
-SHORT_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
-
 _PROCESS_FOLDER = f"loanloom-{uuid.uuid4().hex}"
 
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
@@ -65,19 +61,6 @@ def temporary_workspace(spark: SparkSession) -> Iterator[None]:
         remove_folder(spark, folder)
 
 
-@contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Use `settings` for what is started inside, except where the session has its own."""
-    added = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in added:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in added:
-            spark.conf.unset(name)
-
-
 def staged(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into a Parquet table in the shared folder, and read it from there.
 

@@ -10,6 +10,7 @@ from loanloom import workspace
 from loanloom.operators import lookup, quantiles, running, spreading
 from loanloom.sinks.outputs import OutputFolder
 from loanloom.sources.tables import read_table
+from loanloom.tuning import default_settings
 from tests import odd_tables
 from tests.support import local_session
 
@@ -64,7 +65,7 @@ def as_if_huge(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    with workspace.default_settings(spark, spread_out):
+    with default_settings(spark, spread_out):
         yield
 
 

@@ -11,7 +11,7 @@ import pytest
 from loanloom.ingest.export_files import load_files
 from loanloom.schema import LOAN_FIELDS, DataError
 from loanloom.sources import csv_files, synthetic
-from loanloom.workspace import default_settings
+from loanloom.tuning import default_settings
 from tests.support import fetch, json_rows, tuples
 
 # Splits of 200 bytes that share tasks, and whose lines are counted a few at a time.

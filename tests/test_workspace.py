@@ -34,14 +34,6 @@ def test_a_temporary_workspace_removes_only_what_was_staged_inside(spark):
     assert outside.exists() and not inside.exists()
 
 
-def test_default_settings_yield_to_the_session_and_leave_no_trace(spark):
-    own, unset = "spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes"
-    before = spark.conf.get(own)
-    with workspace.default_settings(spark, {own: "99", unset: "99"}):
-        assert (spark.conf.get(own), spark.conf.get(unset)) == (before, "99")
-    assert (spark.conf.get(own), spark.conf.get(unset, None)) == (before, None)
-
-
 def test_an_output_replaces_only_an_earlier_output(spark, output):
     spark.range(3).write.parquet(output.location("loans"))
     with pytest.raises(FileExistsError, match="loans"):
