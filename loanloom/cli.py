@@ -181,6 +181,10 @@ class Commands:
 
 
 # Options, in the groups that commands share: each with its default and its meaning.
+_COMMON = {
+    "output": ("outputs", "folder for all that the job writes"),
+    "memory": ("4g", "heap of Spark on this machine, unless spark-submit has started it"),
+}
 _SEED = {"seed": (DEFAULT_SEED, "seed of all random choices")}
 _ROW_CAP = {"row-cap": (0, "records to read of each CSV file; 0 for all")}
 _STRICT = {"strict": (False, "stop at an unreadable percent cell")}
@@ -218,7 +222,7 @@ def build_parser() -> ArgumentParser:
         command.set_defaults(job=job)
         for table in inputs:
             command.add_argument(f"--{table}", required=True, help=f"table of {_INPUTS[table]}")
-        for group in ({"output": ("outputs", "folder for all that the job writes")}, *groups):
+        for group in (_COMMON, *groups):
             for option, (default, meaning) in group.items():
                 kind = {"action": "store_true"} if default is False else {"type": type(default)}
                 told = f"{meaning} (default: {default})"
@@ -264,7 +268,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("loanloom").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName("loanloom").getOrCreate()
+    builder = SparkSession.builder.appName("loanloom")
+    spark = builder.config("spark.driver.memory", options.memory).getOrCreate()
     inputs = filter(None, (vars(options).get(name) for name in (*_INPUTS, "csv", "landing")))
     settings = shuffle_settings(spark, sum(size_in_bytes(spark, path) for path in inputs))
     try:

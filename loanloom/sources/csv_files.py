@@ -56,7 +56,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         .select(*_RECORD, "line")
         .union(_joined_lines(numbered.where(~is_whole)))
         .union(empty_files.select("file_id", F.lit(0), F.lit("")))
-        .select(*_RECORD, F.rtrim("line", F.lit("\r")).alias("record_text"))
+        .select(*_RECORD, F.expr(r"trim(TRAILING '\r' FROM line)").alias("record_text"))
     )
 
 

@@ -35,9 +35,9 @@ class StreamJob(ABC):
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Look for new files `every` interval, like "1 minute"; else stop once all are read."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self._writer(feed).option("checkpointLocation", self.output.location("checkpoint"))
+        checkpoint = self.output.location("checkpoint")
         with default_settings(self.spark, stream_settings(self.spark)):
-            return writer.trigger(**trigger).start()
+            return self._writer(feed).trigger(**trigger).start(checkpointLocation=checkpoint)
 
     def catch_up(self, feed: DataFrame) -> DataFrame:
         """Process all that has arrived, and return the result."""
