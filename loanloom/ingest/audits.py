@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from loanloom.functions import cells
 from loanloom.functions.columns import at_place, mapped
 from loanloom.functions.numeric import total
-from loanloom.operators.spreading import on_all_cores
 from loanloom.schema import LABEL, NUMERIC_FIELDS
 from loanloom.workspace import settled
 
@@ -52,8 +51,7 @@ def bad_numbers(exports: DataFrame) -> DataFrame:
     if_bad = [F.when(cells.is_unreadable(name), F.col(name)) for name in _NUMBER_CELLS]
     # Before a plain explode, Spark would work the array out a second time to see if it is empty.
     return (
-        on_all_cores(exports, ["row_id"])
-        .withColumn("bad_cells", F.array(if_bad))
+        exports.withColumn("bad_cells", F.array(if_bad))
         .select("*", F.posexplode_outer("bad_cells").alias("place", "raw_text"))
         .where("raw_text IS NOT NULL")
         .select(

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from loanloom.functions import cells
 from loanloom.functions.columns import aliased
-from loanloom.operators.spreading import on_all_cores
 from loanloom.schema import LABEL, LOAN_FIELDS, DataError, require_columns
 from loanloom.sinks.outputs import OutputFolder
 from loanloom.tuning import SHORT_METHODS, default_settings
@@ -94,8 +93,8 @@ def clean_exports(
 ) -> DataFrame:
     """Clean export rows into the stored table `loans`, with the fields in `names`."""
     require_columns(exports, [*EXPORT_KEYS, LABEL])
-    records, fields = on_all_cores(exports, EXPORT_KEYS), cleaned_fields(exports, names)
-    return store_finished_loans(records, EXPORT_KEYS, fields, output, strict)
+    fields = cleaned_fields(exports, names)
+    return store_finished_loans(exports, EXPORT_KEYS, fields, output, strict)
 
 
 def _require_readable_percents(records: DataFrame, keys: Sequence[str]) -> None:

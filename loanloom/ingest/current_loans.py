@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.ingest.cleaning import typed_records
-from loanloom.operators.spreading import on_all_cores
 from loanloom.schema import LOAN_COLUMNS
 from loanloom.sinks.outputs import OutputFolder
 from loanloom.sinks.versioned import KeyedTable, VersionedTable
@@ -51,7 +50,7 @@ class CurrentLoans:
         ends = exports.groupBy("export_date").max("row_id").collect()
         last_rows = {str(export_date): last_row for export_date, last_row in sorted(ends)}
         jobs = {
-            "loans": lambda: self._upsert(on_all_cores(exports, ["row_id"]), last_rows),
+            "loans": lambda: self._upsert(exports, last_rows),
             "others": lambda: self._set_aside(exports.where("loan_id IS NULL"), last_rows),
         }
         with default_settings(exports.sparkSession, SHORT_METHODS):

@@ -118,7 +118,7 @@ def audit_files(records: DataFrame) -> DataFrame:
     )
     return (
         file_layouts(records)
-        .attach(on_all_cores(records, RECORD_KEYS))
+        .attach(records)
         .withColumn("status", F.when(is_body, _status_cell()))
         .withColumn("is_banner", F.when(is_body, _is_banner(F.col("status"))))
         .withColumn("label", cells.outcome("status"))

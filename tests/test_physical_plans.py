@@ -8,6 +8,7 @@ from loanloom.decisions import queries as decisions
 from loanloom.evaluation import queries as evaluation
 from loanloom.features import queries as features
 from loanloom.ingest.cleaning import typed_records
+from loanloom.ingest.export_files import file_cells, file_layouts
 from loanloom.models import queries as models
 from loanloom.profiling import queries as profiling
 from loanloom.sources.tables import read_table
@@ -32,6 +33,12 @@ def test_cleaning_is_one_scan_that_skips_the_free_texts(spark, small_dir, plan_o
     assert not columns_read(plan) & {"description", "emp_title"}
 
 
+def test_csv_records_are_split_where_they_lie(spark, small_dir, plan_of):
+    records = read_table(spark, small_dir, "export_records")
+    plan = plan_of(file_cells(records, file_layouts(records)))
+    assert not re.search(r"\bExchange|Python", plan)
+
+
 def test_a_sweep_reads_each_table_once_and_only_what_it_prices(spark, small_dir, plan_of):
     plan = plan_of(decisions.optimal_threshold(spark, small_dir))
     needed = "loan_id model_name default_prob loan_amnt int_rate term loan_status"
