@@ -10,8 +10,11 @@ FEATURES = (
 
 
 def present(value: str) -> str:
-    """SQL for a double that is null in place of NaN."""
-    return f"(CASE WHEN NOT isnan({value}) THEN {value} END)"
+    """SQL for a double that is null in place of NaN. No stored double is infinite.
+
+    DuckDB's `isnan` can miss a NaN in a Parquet column whose statistics don't show it.
+    """
+    return f"(CASE WHEN isfinite({value}) THEN {value} END)"
 
 
 def without_nan(table: str) -> str:

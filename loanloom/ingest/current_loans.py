@@ -12,7 +12,7 @@ from loanloom.schema import LOAN_COLUMNS
 from loanloom.sinks.outputs import OutputFolder
 from loanloom.sinks.versioned import KeyedTable, VersionedTable
 from loanloom.tuning import SHORT_METHODS, default_settings
-from loanloom.workspace import together
+from loanloom.workspace import staged, together
 
 # The current record of a loan is the one that is greatest in these columns.
 RECENCY = ("export_date", "row_id")
@@ -68,9 +68,13 @@ class CurrentLoans:
             .withColumn("record_count", F.lit(1).cast("long"))
         )
         merged, first_version = self._table.upserts.last_note(), self._table.upserts.next_version()
+        news = _news(last_rows, merged)
+        if len(news) > 1:
+            # A backlog is sorted out in one scan, so that each upsert reads only its own export.
+            records = staged(records.where(_any_of(news)), partition_by="export_date")
         if not last_rows:
             self._table.upsert(records, first_version, merged)
-        for version, (export, is_new) in enumerate(_news(last_rows, merged).items(), first_version):
+        for version, (export, is_new) in enumerate(news.items(), first_version):
             merged[export] = last_rows[export]
             self._table.upsert(records.where(is_new), version, merged)
 
@@ -78,7 +82,7 @@ class CurrentLoans:
         taken = self._without_id.last_note()
         news = _news(last_rows, taken)
         self._without_id.write(
-            records.where(reduce(or_, news.values(), F.lit(False))),
+            records.where(_any_of(news)),
             self._without_id.next_version(),
             taken | {export: last_rows[export] for export in news},
         )
@@ -96,6 +100,10 @@ def _news(last_rows: Mapping[str, int], done: Mapping[str, int]) -> dict[str, Co
     return news
 
 
+def _any_of(news: Mapping[str, Column]) -> Column:
+    return reduce(or_, news.values(), F.lit(False))
+
+
 def _fold_records(loans: DataFrame) -> DataFrame:
     folded = latest_records(
         loans,

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions import cells
-from loanloom.functions.columns import aliased
 from loanloom.ingest.cleaning import cleaned_fields, store_finished_loans
 from loanloom.operators.lookup import Lookup
 from loanloom.operators.running import first_rows
@@ -80,13 +79,6 @@ def file_cells(records: DataFrame, layouts: Lookup, row_cap: int = 0) -> DataFra
     return body.withColumn("cells", cells.csv_cells("record_text")).withColumns(picked)
 
 
-def trial_load(records: DataFrame, row_cap: int) -> DataFrame:
-    """The loans that `load_files` would keep of the first `row_cap` records of each file."""
-    rows = file_cells(records, file_layouts(records), row_cap)
-    fields = aliased(_file_fields(rows) | {LABEL: cells.outcome(LABEL)})
-    return rows.select(*RECORD_KEYS, *fields).dropna(subset=[LABEL])
-
-
 def load_files(
     records: DataFrame, output: OutputFolder, row_cap: int = 0, strict: bool = False
 ) -> DataFrame:
@@ -98,7 +90,8 @@ def load_files(
     layouts = file_layouts(records)
 
     def store_loans() -> DataFrame:
-        rows = file_cells(on_all_cores(records, RECORD_KEYS), layouts, row_cap)
+        to_read = records if row_cap else on_all_cores(records, RECORD_KEYS)
+        rows = file_cells(to_read, layouts, row_cap)
         return store_finished_loans(rows, RECORD_KEYS, _file_fields(rows), output, strict)
 
     def report_files() -> None:

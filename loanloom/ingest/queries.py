@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loanloom.ingest import audits
 from loanloom.ingest.cleaning import clean_exports
 from loanloom.ingest.current_loans import CurrentLoans
-from loanloom.ingest.export_files import audit_files, load_files, trial_load
+from loanloom.ingest.export_files import audit_files, load_files
 from loanloom.ingest.servicing import LoanStatuses, roll_rates
 from loanloom.sinks.outputs import OutputFolder
 from loanloom.sources.tables import read_table
@@ -25,7 +25,8 @@ def load_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capped_export_load(spark: SparkSession, data_dir: str, row_cap: int = 100) -> DataFrame:
     """A trial load: the finished loans among the first `row_cap` records of each file."""
-    return trial_load(read_table(spark, data_dir, "export_records"), row_cap)
+    records = read_table(spark, data_dir, "export_records")
+    return load_files(records, OutputFolder.scratch(spark, "trial-load"), row_cap)
 
 
 def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -135,6 +135,8 @@ def _grow(
         maxBins=settings.bins,
         featureSubsetStrategy="sqrt",
         impurity="gini",
+        cacheNodeIds=True,
+        checkpointInterval=-1,
         seed=seed,
     ).fit(vectors)
     # A copy leaves the training summary behind, which holds the session and can't go to executors.

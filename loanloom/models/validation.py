@@ -11,7 +11,7 @@ from loanloom.features.preprocessing import Preprocessor
 from loanloom.features.scaling import Scaler
 from loanloom.models.logistic import DEFAULT_C, LogisticModel
 from loanloom.schema import LABEL, DataError
-from loanloom.workspace import jobs_to_fill_cluster, small_frame, together
+from loanloom.workspace import jobs_to_fill_cluster, small_frame, staged, together
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +33,7 @@ def walk_forward(loans: DataFrame, c: float = DEFAULT_C) -> DataFrame:
     }
     at_once = jobs_to_fill_cluster(spark, sum(years.values()))
     scores = [fold for fold in together(spark, folds, at_once).values() if fold is not None]
-    scored = reduce(DataFrame.union, scores, small_frame(spark, [], _SCORES_SCHEMA))
+    scored = staged(reduce(DataFrame.union, scores, small_frame(spark, [], _SCORES_SCHEMA)))
     return ranking_metrics(scored, ["test_year", "train_count"]).select(
         "test_year",
         "train_count",

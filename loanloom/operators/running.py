@@ -129,20 +129,26 @@ def ranked_labels(labels: DataFrame, by: Sequence[str], label: str) -> DataFrame
 def first_rows(rows: DataFrame, by: Sequence[str], number: str, count: int) -> DataFrame:
     """The `count` rows of each group with the lowest `number`, a position that may have gaps.
 
-    One pass finds the block in which each group reaches `count`. No later row is shuffled.
+    One pass finds the block in which each group reaches `count`. No later row is shuffled, and
+    rows beyond the furthest such block of all are skipped by the scan.
     """
     blocks = rows.withColumn("_block", magnitude_bin(number, _LEADING_BLOCK_FINENESS))
-    last_blocks = (
+    last_blocks = Lookup.stored(
         blocks.groupBy(*by, "_block")
-        .count()
-        .withColumn("room", count - sum_before("count", by, "_block"))
+        .agg(F.count("*").alias("size"), F.max(number).alias("_end"))
+        .withColumn("room", count - sum_before("size", by, "_block"))
         .where("room > 0")
         .groupBy(*by)
-        .agg(F.max("_block").alias("_last_block"), F.min("room").alias("_room"))
+        .agg(
+            F.max("_block").alias("_last_block"),
+            F.max("_end").alias("_end"),
+            F.min("room").alias("_room"),
+        ),
+        by,
     )
+    (furthest,) = last_blocks.table.select(F.max("_end")).first()
     return (
-        Lookup.stored(last_blocks, by)
-        .attach(blocks)
+        last_blocks.attach(blocks.where(F.col(number) <= furthest))
         .where("_block <= _last_block")
         .withColumn("_turn", position([*by, "_block"], number))
         .where("_block < _last_block OR _turn <= _room")

@@ -61,7 +61,7 @@ def temporary_workspace(spark: SparkSession) -> Iterator[None]:
         remove_folder(spark, folder)
 
 
-def staged(rows: DataFrame) -> DataFrame:
+def staged(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute `rows` once, into a Parquet table in the shared folder, and read it from there.
 
     Unlike a cache, the table survives lost executors, can be read by column, and tells the
@@ -69,7 +69,7 @@ def staged(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "stage")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 
