@@ -14,8 +14,9 @@ def descend(
     steps: int,
     rate: float,
     lowest: np.ndarray | float = -np.inf,
+    highest: np.ndarray | float = np.inf,
 ) -> np.ndarray:
-    """The weights after `steps` of Adam at a falling `rate`. None goes below its `lowest`."""
+    """The weights after `steps` of Adam at a falling `rate`. Each stays within its limits."""
     weights, mean, square = start, 0.0, 0.0
     for step in range(1, steps + 1):
         slope = gradient(weights)
@@ -23,5 +24,5 @@ def descend(
         square = _SCALE_MEMORY * square + (1 - _SCALE_MEMORY) * slope**2
         scale = np.sqrt(square / (1 - _SCALE_MEMORY**step)) + 1e-8
         move = rate * (1 - (step - 1) / steps) * mean / (1 - _MOMENTUM**step) / scale
-        weights = np.maximum(weights - move, lowest)
+        weights = np.clip(weights - move, lowest, highest)
     return weights

@@ -27,9 +27,12 @@ _SLOT_BITS = 22
 # Besides the whole word, its stems of these many bytes are features, to catch unseen inflections.
 _STEM_BYTES = (4, 5, 6, 7)
 _SENTENCE_ENDS = bytes(byte in b".!?\n" for byte in range(256))
-# The log-odds of a sentence without any cue are at least and at most these. Were they higher, every
-# long enough text would be toxic.
-_LOWEST_BIAS, _FIRST_BIAS = -16.0, -9.0
+_USUAL_WORDS = 300
+# The lowest, first and highest value in a fit: of a weight, of the bias and the leak, and of the
+# dilution. With more dilution, a text said twice would be less toxic than said once.
+_WEIGHT_RANGE = (0.0, 0.0, np.inf)
+_LOGIT_RANGE = (-16.0, -5.0, -4.0)
+_DILUTION_RANGE = (0.0, 0.0, 1.0)
 
 
 @dataclass(frozen=True)
@@ -39,14 +42,15 @@ class Training:
     It reads at most `sample_rows` labelled documents, drawn by the hash of their id. At most
     `most_cues` features become cues: those most clearly `least_lift` times as common in toxic
     documents. The descent holds about `most_entries` occurrences of cues at most, and thins the
-    sample out if it has more. `penalty` is the L1 penalty on the cues' weights.
+    sample out if it has more. The penalties are those on the cues' weights.
     """
 
     sample_rows: int = 40_000
     most_cues: int = 20_000
     least_lift: float = 4.0
     most_entries: int = 1_000_000
-    penalty: float = 0.3
+    l1_penalty: float = 0.1
+    l2_penalty: float = 0.3
     steps: int = 250
 
 
@@ -54,7 +58,8 @@ class Training:
 class _Sentences:
     """The sentences of many texts: the `text` and bytes of each, and the features of their words.
 
-    `slots` has the hashed features, and `owners` the sentence of each.
+    `slots` has the hashed features, and `owners` the sentence of each. `bulk` has the logarithm of
+    each text's number of words, relative to a usual one.
     """
 
     text: np.ndarray
@@ -62,6 +67,7 @@ class _Sentences:
     ends: np.ndarray
     slots: np.ndarray
     owners: np.ndarray
+    bulk: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> Self:
@@ -81,7 +87,8 @@ class _Sentences:
 
         starts, ends = words.starts[bounds[:-1]], (words.starts + words.lengths)[bounds[1:] - 1]
         text = np.searchsorted(offsets, starts, "right") - 1
-        return cls(text, starts - offsets[text], ends - offsets[text], slots, np.concatenate(owners))
+        base, bulk = offsets[text], np.log((np.diff(words.offsets) + 1) / _USUAL_WORDS)
+        return cls(text, starts - base, ends - base, slots, np.concatenate(owners), bulk)
 
     def with_cues(self, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of a sentence and the number of one of the sorted `cues` in it."""
@@ -92,29 +99,34 @@ class _Sentences:
 
 @dataclass(frozen=True)
 class SentenceModel:
-    """A sentence's log-odds of offending: `bias` and the `weights` of the `cues` that it has."""
+    """Only a sentence with `cues` can offend, and its log-odds are `bias` plus their `weights`.
+
+    Long texts use ambiguous words by chance, so `dilution` times its text's bulk is taken off.
+    `leak` is the log-odds that a text is toxic for a reason that no sentence shows.
+    """
 
     cues: np.ndarray
     weights: np.ndarray
-    bias: float
+    bias: float = _LOGIT_RANGE[0]
+    dilution: float = 0.0
+    leak: float = _LOGIT_RANGE[0]
 
     def judge(self, texts: pa.Array) -> pa.Array:
         """The `score` and the `offending` sentences of each binary text."""
         sentences = _Sentences.of(texts)
         sentence, cue = sentences.with_cues(self.cues)
-        logits = self.bias + np.bincount(sentence, self.weights[cue], len(sentences.text))
-        hazards = np.logaddexp(0, logits)
-        scores = -np.expm1(-np.bincount(sentences.text, hazards, len(texts)).astype(float))
-
-        worst = np.zeros(len(texts))
-        np.maximum.at(worst, sentences.text, hazards)
-        own_scores = -np.expm1(-hazards)
-        is_worst = (hazards == worst[sentences.text]) & (scores[sentences.text] >= THRESHOLD)
-        named = np.flatnonzero((own_scores >= THRESHOLD) | (is_worst & (logits > self.bias)))
+        cued, sentence = np.unique(sentence, return_inverse=True)
+        text, evidence = sentences.text[cued], np.bincount(sentence, self.weights[cue])
+        hazards = _hazard(self.bias + evidence - self.dilution * sentences.bulk[text])
+        scores = _chance(_hazard(self.leak) + np.bincount(text, hazards, len(texts)))
+
+        chances, worst = _chance(hazards), np.zeros(len(texts))
+        np.maximum.at(worst, text, chances)
+        named = (scores[text] >= THRESHOLD) & (chances >= np.minimum(worst[text], THRESHOLD))
         offending = arrays.records(
-            start=sentences.starts[named], end=sentences.ends[named], score=own_scores[named]
+            start=sentences.starts[cued[named]], end=sentences.ends[cued[named]], score=chances[named]
         )
-        offending = arrays.lists_by_owner(sentences.text[named], len(texts), offending)
+        offending = arrays.lists_by_owner(text[named], len(texts), offending)
         return arrays.records(score=scores, offending=offending)
 
 
@@ -123,7 +135,7 @@ def toxicity_of(text: Column | str, model: SentenceModel) -> Column:
 
     Those are the ones that reach `THRESHOLD`, or the worst of a text that reaches it only as a
     whole, each with `start` and exclusive `end` in bytes and its `score`. A null text and one
-    without words score 0.
+    without words score only the leak, which stays below the threshold.
     """
     sentence = "struct<start: long, end: long, score: double>"
     return text_function(model.judge, f"struct<score: double, offending: array<{sentence}>>")(text)
@@ -146,7 +158,7 @@ def learn_toxicity(
         sample = steps.write(_sample(docs, labels, training.sample_rows))
         cues = _cues(sample, training)
         entry = "struct<sentence: int, cue: int>"
-        bag = text_function(partial(_bags, cues), f"struct<size: long, entries: array<{entry}>>")
+        bag = text_function(partial(_bags, cues), f"struct<bulk: double, entries: array<{entry}>>")
         bags = steps.write(sample.select("ticket", "toxic", bag("text").alias("bag")))
         entries = bags.agg(F.zeroifnull(F.sum(F.size("bag.entries")))).first()[0]
         thinned = bags.where(F.pmod("ticket", entries // training.most_entries + 1) == 0)
@@ -203,39 +215,49 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _bags(cues: np.ndarray, texts: pa.Array) -> pa.Array:
-    """Each text as its number of sentences and the cues in them."""
+    """Each text as its bulk and the cues in its sentences."""
     sentences = _Sentences.of(texts)
     sentence, cue = sentences.with_cues(cues)
     entries = arrays.records(sentence=sentence.astype(np.int32), cue=cue.astype(np.int32))
-    return arrays.records(
-        size=np.bincount(sentences.text, minlength=len(texts)),
-        entries=arrays.lists_by_owner(sentences.text[sentence], len(texts), entries),
-    )
+    entries = arrays.lists_by_owner(sentences.text[sentence], len(texts), entries)
+    return arrays.records(bulk=sentences.bulk, entries=entries)
 
 
 def _fit(cues: np.ndarray, bags: pa.Table, training: Training) -> SentenceModel:
-    """Maximise the penalised likelihood of the labels under the noisy-or, with no negative weight."""
+    """Maximise the penalised likelihood of the labels under the noisy-or. No weight is negative."""
     if not len(cues):
-        return SentenceModel(cues, np.empty(0), _LOWEST_BIAS)
+        return SentenceModel(cues, np.empty(0))
     lists = bags["entries"].combine_chunks()
     bag = np.repeat(np.arange(len(bags)), lists.value_lengths().to_numpy())
     cue = lists.flatten().field("cue").to_numpy()
     places = bag << 32 | lists.flatten().field("sentence").to_numpy()
     cued, sentence = np.unique(places, return_inverse=True)
     owner, is_toxic = cued >> 32, bags["toxic"].to_numpy() == 1
-    plain = bags["size"].to_numpy() - np.bincount(owner, minlength=len(bags))
-
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        bias = weights[-1]
-        hazards = np.logaddexp(0, bias + np.bincount(sentence, weights[cue], len(cued)))
-        plain_hazard = np.logaddexp(0, bias)
-        totals = np.bincount(owner, hazards, len(bags)) + plain * plain_hazard
-        by_total = np.where(is_toxic, -1 / np.expm1(totals.clip(1e-9, 50)), 1.0)
-        by_logit = by_total[owner] * -np.expm1(-hazards)
-        by_bias = by_logit.sum() + by_total @ plain * -np.expm1(-plain_hazard)
-        return np.append(np.bincount(cue, by_logit[sentence], len(cues)) + training.penalty, by_bias)
-
-    start, lowest = (np.append(np.zeros(len(cues)), bias) for bias in (_FIRST_BIAS, _LOWEST_BIAS))
-    *weights, bias = descend(gradient, start, training.steps, rate=0.3, lowest=lowest)
+    bulk = bags["bulk"].to_numpy()[owner]
+
+    def gradient(parameters: np.ndarray) -> np.ndarray:
+        weights, (bias, dilution, leak) = parameters[:-3], parameters[-3:]
+        hazards = _hazard(bias + np.bincount(sentence, weights[cue]) - dilution * bulk)
+        totals = _hazard(leak) + np.bincount(owner, hazards, len(bags))
+        by_total = np.where(is_toxic, -1 / np.expm1(totals.clip(max=50)), 1.0)
+        by_logit = by_total[owner] * _chance(hazards)
+        by_weight = np.bincount(cue, by_logit[sentence], len(cues))
+        by_weight = by_weight + training.l1_penalty + training.l2_penalty * weights
+        by_leak = by_total.sum() * _chance(_hazard(leak))
+        return np.append(by_weight, [by_logit.sum(), -by_logit @ bulk, by_leak])
+
+    ranges = [*[_WEIGHT_RANGE] * len(cues), _LOGIT_RANGE, _DILUTION_RANGE, _LOGIT_RANGE]
+    lowest, start, highest = np.transpose(ranges)
+    fitted = descend(gradient, start, training.steps, 0.3, lowest, highest)
+    *weights, bias, dilution, leak = fitted.tolist()
     used = np.flatnonzero(weights)
-    return SentenceModel(cues[used], np.array(weights)[used], float(bias))
+    return SentenceModel(cues[used], np.array(weights)[used], bias, dilution, leak)
+
+
+def _hazard(logits: np.ndarray | float) -> np.ndarray:
+    """Minus the logarithm of the chance of being harmless. The noisy-or adds these up."""
+    return np.logaddexp(0, logits)
+
+
+def _chance(hazards: np.ndarray) -> np.ndarray:
+    return -np.expm1(-hazards)

@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -59,8 +60,10 @@ def test_the_offending_sentence_is_located(model):
 
 
 def test_a_score_is_the_noisy_or_of_its_sentences(model):
-    sentences = ["ba zork co", "de fi", "quexw gu"]
-    *parts, whole = model.judge(binary([*sentences, ". ".join(sentences)])).field("score").tolist()
+    plain = replace(model, bias=-12.0, dilution=0.0, leak=-np.inf)
+    sentences = ["ba zorkish co", "de fi", "quexwit gu"]
+    *parts, whole = plain.judge(binary([*sentences, ". ".join(sentences)])).field("score").tolist()
+    assert parts[0] > 0 == parts[1]
     assert whole == pytest.approx(1 - np.prod(1 - np.array(parts)))
 
 
@@ -77,7 +80,8 @@ def test_odd_rows_are_harmless_however_long(odd_docs, no_docs, model):
     kept = drop_toxic(odd_docs, model)
     assert kept.columns == odd_docs.columns and kept.count() == len(ODD_ROWS)
     wordless = odd_docs.where("doc_id BETWEEN 2 AND 5").select(toxicity_of("text", model))
-    assert [tuple(verdict) for (verdict,) in wordless.collect()] == [(0, [])] * 4
+    leak = pytest.approx(1 / (1 + np.exp(-model.leak)))
+    assert [tuple(verdict) for (verdict,) in wordless.collect()] == [(leak, [])] * 4
     assert drop_toxic(no_docs, model).collect() == []
 
 
