@@ -1,24 +1,30 @@
 """Keeping intermediate tables, and running independent jobs side by side."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import cache
 from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from loanloom.functions.columns import aliased
 from loanloom.sinks.folders import remove_folder
 
-# A table within both limits is small: it may be held in memory and given to one task.
+# A table within these limits is small: it may be held in memory and given to one task. Rows are
+# measured on the executors, so that a long one is never fetched.
 SMALL_ROWS = 10_000
+SMALL_ROW_BYTES = 4096
 SMALL_BYTES = 8 * 2**20
 
 # Training and scoring give each task about this many rows.
@@ -32,15 +38,15 @@ _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", defau
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
-    Only a single-machine session may go without the setting; it gets a temporary folder.
+    Only a single-machine session may go without the setting; it gets a temporary folder, which is
+    removed when the process ends.
     """
     context = spark.sparkContext
     if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="loanloom-"))
-    return context.getCheckpointDir()
+    return _local_folder()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -75,10 +81,13 @@ def staged(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
 
 def held_if_small(rows: DataFrame) -> DataFrame | None:
     """`rows` computed and held in memory, or None if they turn out not to be small."""
-    head = rows.limit(SMALL_ROWS + 1).toArrow()
-    if head.num_rows > SMALL_ROWS or head.nbytes > SMALL_BYTES:
+    sized = rows.withColumn("_short", F.octet_length(F.to_json(F.struct("*"))) <= SMALL_ROW_BYTES)
+    if_short = {name: F.when(F.col("_short"), F.col(name)) for name in rows.columns}
+    head = sized.withColumns(if_short).limit(SMALL_ROWS + 1).toArrow()
+    all_short = all(head["_short"].to_pylist())
+    if head.num_rows > SMALL_ROWS or head.nbytes > SMALL_BYTES or not all_short:
         return None
-    return rows.sparkSession.createDataFrame(head, rows.schema).coalesce(1)
+    return rows.sparkSession.createDataFrame(head.drop_columns("_short"), rows.schema).coalesce(1)
 
 
 def settled(summary: DataFrame) -> DataFrame:
@@ -101,9 +110,9 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(table, struct).coalesce(1)
 
 
-def jobs_to_fill_cluster(spark: SparkSession, rows: int) -> int:
-    """How many jobs over that many `rows` keep all cores busy. More would only take up memory."""
-    return max(2 * spark.sparkContext.defaultParallelism // (rows // ROWS_PER_TASK + 1), 1)
+def jobs_to_fill_cluster(spark: SparkSession, tasks: int) -> int:
+    """How many jobs of that many `tasks` keep all cores busy. More would only take up memory."""
+    return max(2 * spark.sparkContext.defaultParallelism // tasks, 1)
 
 
 def together(
@@ -119,3 +128,10 @@ def together(
             for name, job in jobs.items()
         }
         return {name: job.result() for name, job in running.items()}
+
+
+@cache
+def _local_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="loanloom-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder

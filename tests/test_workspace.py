@@ -34,6 +34,12 @@ def test_a_temporary_workspace_removes_only_what_was_staged_inside(spark):
     assert outside.exists() and not inside.exists()
 
 
+def test_a_table_with_one_long_row_is_not_small(spark):
+    labels = spark.range(3).selectExpr("id", "repeat('x', int(id) * 3000) AS label")
+    assert workspace.held_if_small(labels) is None
+    assert tuples(workspace.held_if_small(labels.where("id < 2"))) == [(0, ""), (1, "x" * 3000)]
+
+
 def test_an_output_replaces_only_an_earlier_output(spark, output):
     spark.range(3).write.parquet(output.location("loans"))
     with pytest.raises(FileExistsError, match="loans"):
