@@ -9,7 +9,9 @@ from loanloom.functions.numeric import present, without_nan
 from loanloom.operators.distributions import QUARTILES
 from loanloom.schema import LABEL, NUMERIC_FIELDS
 
-_SKETCHES_PER_CORE = 4
+# One task merges a group's sketches, one from each task of the scan. So the scan has at most this
+# many: enough for thousands of executors, and few enough to merge.
+MOST_SKETCHES = 2**15
 
 
 def estimated_medians(
@@ -25,14 +27,14 @@ def estimated_medians(
         )
         for name in fields
     ]
-    summary = without_nan(_in_few_parts(loans)).agg(F.array(figures).alias("figures"))
+    summary = without_nan(loans.coalesce(MOST_SKETCHES)).agg(F.array(figures).alias("figures"))
     return summary.select(F.inline("figures"))
 
 
 def estimated_rate_quartiles(loans: DataFrame, rank_error: float = 0.01) -> DataFrame:
     """Per portfolio and outcome, the exact range of the rate and quartiles within `rank_error`."""
     estimates = F.percentile_approx("int_rate", list(QUARTILES.values()), _accuracy(rank_error))
-    rated = _in_few_parts(loans.where(present("int_rate").isNotNull()))
+    rated = loans.where(present("int_rate").isNotNull()).coalesce(MOST_SKETCHES)
     return rated.groupBy("portfolio_id", LABEL).agg(
         F.count("*").alias("loan_count"),
         F.min("int_rate").alias("min_rate"),
@@ -44,8 +46,3 @@ def estimated_rate_quartiles(loans: DataFrame, rank_error: float = 0.01) -> Data
 def _accuracy(rank_error: float) -> int:
     """Spark's sketch is good to one part in its accuracy; twice that stays well inside."""
     return round(2 / rank_error)
-
-
-def _in_few_parts(rows: DataFrame) -> DataFrame:
-    """One task merges a group's sketches, one per partition. Tie their number to the cluster."""
-    return rows.coalesce(_SKETCHES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
