@@ -1,8 +1,6 @@
 """One current record per loan, from exports that list the same loan again and again."""
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,8 +35,8 @@ def latest_records(exports: DataFrame, columns: Sequence[str], *figures: Column)
 class CurrentLoans:
     """The stored table of every loan's current, cleaned record, open loans included.
 
-    Each write notes the last `row_id` taken so far from every export. A rerun therefore skips what
-    is done, and of an export that has grown it takes only the records that landed late.
+    The stored upserts keep the `row_id` of every record, and so tell exactly what is merged. Any
+    part of any export can therefore arrive at any time, and as often as it likes.
     """
 
     def __init__(self, spark: SparkSession, output: OutputFolder):
@@ -46,62 +44,61 @@ class CurrentLoans:
         self._without_id = VersionedTable(spark, output.location("without_loan_id"))
 
     def merge(self, exports: DataFrame) -> DataFrame:
-        """Upsert the exports one at a time, and return the stored table."""
-        ends = exports.groupBy("export_date").max("row_id").collect()
-        last_rows = {str(export_date): last_row for export_date, last_row in sorted(ends)}
+        """Upsert the new records of the exports, one export at a time; returns the stored table."""
+        dates = [str(date) for (date,) in exports.select("export_date").distinct().collect()]
+        records = (
+            typed_records(exports.where("loan_id IS NOT NULL"), ["loan_id", *_RECORD])
+            .withColumn("first_export_date", F.col("export_date"))
+            .withColumn("record_count", F.lit(1).cast("long"))
+        )
         jobs = {
-            "loans": lambda: self._upsert(exports, last_rows),
-            "others": lambda: self._set_aside(exports.where("loan_id IS NULL"), last_rows),
+            "loans": lambda: self._upsert(records, dates),
+            "others": lambda: self._set_aside(exports.where("loan_id IS NULL"), dates),
         }
         with default_settings(exports.sparkSession, SHORT_METHODS):
             together(exports.sparkSession, jobs)
-        return self._table.compact()
+        self._table.compact_if_due()
+        return self.read()
+
+    def read(self) -> DataFrame:
+        """The stored table."""
+        return self._table.read()
 
     def without_loan_id(self) -> DataFrame:
         """The raw records that were set aside because they name no loan."""
         return self._without_id.read(*self._without_id.versions())
 
-    def _upsert(self, exports: DataFrame, last_rows: Mapping[str, int]) -> None:
-        records = (
-            typed_records(exports.where("loan_id IS NOT NULL"), ["loan_id", *_RECORD])
-            .withColumn("first_export_date", F.col("export_date"))
-            .withColumn("record_count", F.lit(1).cast("long"))
-        )
-        merged, first_version = self._table.upserts.last_note(), self._table.upserts.next_version()
-        news = _news(last_rows, merged)
-        if len(news) > 1:
-            # A backlog is sorted out in one scan, so that each upsert reads only its own export.
-            records = staged(records.where(_any_of(news)), partition_by="export_date")
-        if not last_rows:
-            self._table.upsert(records, first_version, merged)
-        for version, (export, is_new) in enumerate(news.items(), first_version):
-            merged[export] = last_rows[export]
-            self._table.upsert(records.where(is_new), version, merged)
-
-    def _set_aside(self, records: DataFrame, last_rows: Mapping[str, int]) -> None:
-        taken = self._without_id.last_note()
-        news = _news(last_rows, taken)
-        self._without_id.write(
-            records.where(_any_of(news)),
-            self._without_id.next_version(),
-            taken | {export: last_rows[export] for export in news},
-        )
-
-
-def _news(last_rows: Mapping[str, int], done: Mapping[str, int]) -> dict[str, Column]:
-    """For each export that reaches beyond what is `done`, the condition that picks the rest."""
-    row_id, news = F.col("row_id"), {}
-    for export, last_row in last_rows.items():
-        is_landed = (F.col("export_date") == F.lit(export).cast("date")) & (row_id <= last_row)
-        if export not in done:
-            news[export] = is_landed
-        elif last_row > done[export]:
-            news[export] = is_landed & (row_id > done[export])
-    return news
-
-
-def _any_of(news: Mapping[str, Column]) -> Column:
-    return reduce(or_, news.values(), F.lit(False))
+    def _upsert(self, records: DataFrame, dates: Sequence[str]) -> None:
+        upserts = self._table.upserts
+        # A backlog is sorted out in one scan, so that each upsert reads only its own export.
+        news = staged(_not_yet_in(upserts, records, dates), partition_by="export_date")
+        for date in sorted(dates):
+            export = news.where(F.col("export_date") == F.lit(date).cast("date"))
+            if not export.isEmpty():
+                _append(upserts, export, [date])
+        if not upserts.versions():
+            _append(upserts, news, [])
+
+    def _set_aside(self, records: DataFrame, dates: Sequence[str]) -> None:
+        news = _not_yet_in(self._without_id, records, dates)
+        if not self._without_id.versions() or not news.isEmpty():
+            _append(self._without_id, news, dates)
+
+
+def _append(table: VersionedTable, records: DataFrame, dates: Sequence[str]) -> None:
+    """Commit `records` together with a note of which versions hold each export."""
+    version, holding = table.next_version(), table.last_note()
+    added = {date: [*holding.get(date, []), version] for date in dates}
+    table.write(records, version, holding | added)
+
+
+def _not_yet_in(table: VersionedTable, records: DataFrame, dates: Sequence[str]) -> DataFrame:
+    """The `records` that `table` lacks. Only the ids of the exports of their `dates` are read."""
+    holding = table.last_note()
+    versions = {version for date in dates for version in holding.get(date, [])}
+    if not versions:
+        return records
+    return records.join(table.read(*versions), "row_id", "left_anti").select(records.columns)
 
 
 def _fold_records(loans: DataFrame) -> DataFrame:

@@ -12,9 +12,9 @@ from loanloom.functions import cells
 from loanloom.functions.columns import mapped
 from loanloom.ingest.current_loans import RECENCY
 from loanloom.operators.lookup import Lookup
-from loanloom.schema import LABEL
+from loanloom.schema import LABEL, TABLES
 from loanloom.sinks.outputs import OutputFolder
-from loanloom.sinks.versioned import VersionedTable
+from loanloom.sinks.versioned import KeyedTable, VersionedTable
 
 # The stage of repayment that each status text stands for.
 STAGES = {
@@ -29,6 +29,7 @@ STAGES = {
     "Fully Paid": "paid",
     "Does not meet the credit policy. Status:Fully Paid": "paid",
 }
+OPEN_STATUSES = tuple(text for text, stage in STAGES.items() if stage in ("current", "grace"))
 
 _RECORD_TYPE = "struct<export_date: date, row_id: bigint, grade: string, status_text: string>"
 _UPDATE_TYPE = "struct<status_at: timestamp_ntz, update_id: bigint, status_text: string>"
@@ -68,6 +69,11 @@ def fold_states(states: DataFrame) -> DataFrame:
     return states.groupBy("loan_id").agg(*latest)
 
 
+def current_states(exports: DataFrame, updates: DataFrame) -> DataFrame:
+    """The folded states of whole tables, without storing them."""
+    return fold_states(export_states(exports).union(update_states(updates)))
+
+
 def status_after(update: Column) -> Column:
     """The status text of a loan, given its `record` and its latest `update`."""
     return F.coalesce(_if_news(update)["status_text"], "record.status_text")
@@ -77,7 +83,7 @@ def roll_rates(exports: DataFrame, updates: DataFrame) -> DataFrame:
     """How many loans have moved from each stage at their last export to each stage now."""
     started_there = F.sum("loan_count").over(Window.partitionBy("from_stage"))
     return (
-        fold_states(export_states(exports).union(update_states(updates)))
+        current_states(exports, updates)
         .where("record IS NOT NULL")
         .groupBy(
             mapped("record.status_text", STAGES, "other").alias("from_stage"),
@@ -88,6 +94,19 @@ def roll_rates(exports: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def outcomes(states: DataFrame) -> DataFrame:
+    """From `fold_states`, each exported loan's status and label, now and at its last export."""
+    news, status = _if_news(F.col("update")), status_after(F.col("update"))
+    return states.where("record IS NOT NULL").select(
+        "loan_id",
+        news["update_id"].alias("update_id"),
+        status.alias("status_text"),
+        F.coalesce(news["status_at"].cast("date"), "record.export_date").alias("status_date"),
+        cells.outcome(status).alias(LABEL),
+        cells.outcome("record.status_text").alias("export_loan_status"),
+    )
+
+
 class LoanStatuses:
     """The stored table of each loan's latest export record and latest update.
 
@@ -95,37 +114,29 @@ class LoanStatuses:
     """
 
     def __init__(self, spark: SparkSession, output: OutputFolder):
-        self._table = VersionedTable(spark, output.location("loan_statuses"))
+        self._table = KeyedTable(spark, output.location("loan_statuses"), fold_states)
         self._unmatched = VersionedTable(spark, output.location("unmatched_updates"))
 
     def refresh(self, exports: DataFrame, updates: DataFrame) -> DataFrame:
         """Merge in exports and feed rows, old or new, and return every exported loan's status.
 
-        Feed rows for unknown or null loans are set aside.
+        Feed rows for null or unknown loans are set aside, the latter until their loan is exported.
+        Rows that change nothing write nothing.
         """
-        states = export_states(exports).union(update_states(updates))
-        if self._table.versions():
-            states = states.union(self._table.latest())
-        self._table.publish(fold_states(states), self._table.next_version())
-        stored = self._table.latest()
+        self._table.merge(export_states(exports).union(update_states(updates)))
+        self._table.compact_if_due()
+        stored = self._table.read()
 
+        waiting = updates.select(*TABLES["status_updates"])
+        if self._unmatched.versions():
+            waiting = waiting.union(self._unmatched.latest())
         strangers = Lookup.stored(stored.where("record IS NULL").select("loan_id"), ["loan_id"])
-        unmatched = strangers.attach(updates, "left_semi")
-        self._unmatched.write(unmatched, self._unmatched.next_version())
-
-        news, status = _if_news(F.col("update")), status_after(F.col("update"))
-        return stored.where("record IS NOT NULL").select(
-            "loan_id",
-            news["update_id"].alias("update_id"),
-            status.alias("status_text"),
-            F.coalesce(news["status_at"].cast("date"), "record.export_date").alias("status_date"),
-            cells.outcome(status).alias(LABEL),
-            cells.outcome("record.status_text").alias("export_loan_status"),
-        )
+        self._unmatched.revise(strangers.attach(waiting, "left_semi").distinct())
+        return outcomes(stored)
 
     def unmatched_updates(self) -> DataFrame:
-        """The feed rows that were set aside, each once."""
-        return self._unmatched.read(*self._unmatched.versions()).distinct()
+        """The feed rows that are set aside."""
+        return self._unmatched.latest()
 
 
 def _if_news(update: Column) -> Column:

@@ -3,6 +3,9 @@
 Every change is a numbered folder that counts once it has a marker file. A job that is stopped
 halfway leaves no marker and writes the folder again; one that repeats a finished version finds the
 marker and writes nothing. One job at a time may write to a table.
+
+A run never removes what an earlier one wrote. Storage stays in proportion to the data all the same,
+because a run without news writes nothing, and a new snapshot waits until the news outweigh the old.
 """
 
 import json
@@ -13,8 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from loanloom.sinks import folders
+from loanloom.workspace import staged
 
 UPSERTS_PER_SNAPSHOT = 16
+# The note of an upsert that has one row per key already.
+FOLDED = {"folded": True}
 
 _MARKER = "_COMMITTED"
 
@@ -58,11 +64,28 @@ class VersionedTable:
         self.write(rows, version)
         self.forget(before=max((old for old in self._written if old < version), default=0))
 
+    def revise(self, rows: DataFrame) -> None:
+        """`publish` the distinct `rows`, unless the table consists of just these already."""
+        if self.versions():
+            rows, stored = staged(rows), self.latest()
+            if rows.subtract(stored).union(stored.subtract(rows)).isEmpty():
+                return
+        self.publish(rows, self.next_version())
+
+    def size_in_bytes(self, *versions: int) -> int:
+        """The stored size of the given versions."""
+        return sum(folders.size_in_bytes(self._spark, self._folder(one)) for one in versions)
+
     def read(self, *versions: int) -> DataFrame:
         """All rows of the given versions."""
         reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
         return reader.parquet(*map(self._folder, versions))
 
+    def as_stream(self, version: int) -> DataFrame:
+        """The rows of a version as a stream of one batch."""
+        reader = self._spark.readStream.schema(self.read(version).schema)
+        return reader.parquet(self._folder(version))
+
     def latest(self, before: int | None = None) -> DataFrame:
         """The newest finished version."""
         versions = self.versions(before)
@@ -96,33 +119,45 @@ class KeyedTable:
         self._snapshots = VersionedTable(spark, f"{path.rstrip('/')}/snapshots")
         self._fold = fold
 
-    def upsert(self, rows: DataFrame, version: int, note: dict | None = None) -> None:
-        """Merge in `rows`. Repeating a finished `version` changes nothing."""
-        self.upserts.write(rows, version, note)
+    def upsert(self, rows: DataFrame, version: int) -> None:
+        """Merge in a stream's batch. Repeating a finished `version` changes nothing."""
+        self.upserts.write(rows, version)
         if (version + 1) % UPSERTS_PER_SNAPSHOT == 0:
-            self.compact()
+            self._snapshots.publish(self.read(), version)
+            self.upserts.forget(before=max(self._snapshots.versions(before=version), default=0))
+
+    def merge(self, rows: DataFrame) -> None:
+        """Upsert only what `rows` change, if anything. The fold must make nothing of repeats."""
+        if self.upserts.versions():
+            stored = self.read()
+            news = staged(self._fold(stored.unionByName(rows)).subtract(stored))
+            if news.isEmpty():
+                return
+        else:
+            news = self._fold(rows)
+        self.upserts.write(news, self.upserts.next_version(), FOLDED)
 
     def read(self) -> DataFrame:
         """The table after all finished upserts."""
-        return self._fold(self.unfolded())
-
-    def unfolded(self, before: int | None = None) -> DataFrame:
-        """The rows that fold into the table as it was `before` a version, to filter them first."""
-        snapshot = self._snapshots.versions(before)[-1:]
-        covered = max(snapshot, default=-1)
-        later = [number for number in self.upserts.versions(before) if number > covered]
-        parts = [
-            table.read(*versions)
-            for table, versions in ((self._snapshots, snapshot), (self.upserts, later))
-            if versions
-        ]
-        if not parts:
+        snapshot, later = self._current()
+        parts = ((self._snapshots, snapshot), (self.upserts, later))
+        rows = reduce(DataFrame.unionByName, (table.read(*own) for table, own in parts if own))
+        return rows if self._is_folded(later) else self._fold(rows)
+
+    def compact_if_due(self) -> None:
+        """Write a new snapshot, a plain Parquet table, if the upserts outweigh the last one."""
+        snapshot, later = self._current()
+        if self._is_folded(later):
+            return
+        if self.upserts.size_in_bytes(*later) >= self._snapshots.size_in_bytes(*snapshot):
+            self._snapshots.publish(self.read(), later[-1])
+
+    def _current(self) -> tuple[list[int], list[int]]:
+        """The last snapshot, if there is one, and the upserts since."""
+        snapshot, upserts = self._snapshots.versions()[-1:], self.upserts.versions()
+        if not upserts:
             raise FileNotFoundError("the table has no upserts yet")
-        return reduce(DataFrame.unionByName, parts)
-
-    def compact(self) -> DataFrame:
-        """Fold all upserts into a snapshot, a plain Parquet table, and return it."""
-        version = self.upserts.next_version() - 1
-        self._snapshots.publish(self.read(), version)
-        self.upserts.forget(before=max(self._snapshots.versions(before=version), default=0))
-        return self._snapshots.read(version)
+        return snapshot, [number for number in upserts if number > max(snapshot, default=-1)]
+
+    def _is_folded(self, later: list[int]) -> bool:
+        return not later or (later == [0] and self.upserts.last_note() == FOLDED)
