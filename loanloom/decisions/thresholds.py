@@ -7,6 +7,7 @@ that approves it, and running sums over those few counts give all thresholds.
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -83,7 +84,7 @@ def sweep_of(
     by_step = totals.groupBy(*by, "step").agg(*(F.sum(name).alias(name) for name in sums))
     derived = {
         "threshold": round_half_even(grid.threshold(F.col("step")), 4),
-        "approval_rate": F.col("n_approved") / F.col("scored_count"),
+        "approval_rate": _approval_rate(),
         "net_profit": _net_profit(),
     }
     return (
@@ -96,6 +97,19 @@ def sweep_of(
     )
 
 
+def combined(sweeps: Sequence[DataFrame], by: Sequence[str] = MODEL) -> DataFrame:
+    """The sweep of all loans, from the `sweeps` of their parts on one grid. Ties stay ties."""
+    columns = [*by, "scored_count", *SWEEP_FIGURES]
+    sums = ["scored_count", *_APPROVED_SUMS.values()]
+    return (
+        reduce(DataFrame.union, (part.select(columns) for part in sweeps))
+        .groupBy(*by, "step", "threshold")
+        .agg(*(F.sum(name).alias(name) for name in sums))
+        .withColumns({"approval_rate": _approval_rate(), "net_profit": _net_profit()})
+        .select(columns)
+    )
+
+
 def mark_optimal(
     swept: DataFrame, by: Sequence[str] = MODEL, profit: str = "net_profit"
 ) -> DataFrame:
@@ -190,5 +204,9 @@ def exact_cutoff(priced: DataFrame, by: Sequence[str] = MODEL) -> DataFrame:
     )
 
 
+def _approval_rate() -> Column:
+    return F.col("n_approved") / F.col("scored_count")
+
+
 def _net_profit() -> Column:
     return F.col("total_revenue") - F.col("total_el")

@@ -80,6 +80,42 @@ class ReportJob(StreamJob):
         return self._reports.latest()
 
 
+class BookJob(StreamJob):
+    """A job that judges a feed against a static book, and keeps sums that each batch adds to.
+
+    The book is read on the first start only. It enters the stream with the first batch and stays in
+    the stream's state, so a later batch costs its own size, however large the book is.
+    """
+
+    def __init__(self, spark: SparkSession, output: OutputFolder):
+        super().__init__(spark, output)
+        self._seed = VersionedTable(spark, output.location("book"))
+        self._reports = VersionedTable(spark, output.location("report"))
+
+    @abstractmethod
+    def _book(self) -> DataFrame:
+        """What the job needs to know of every loan."""
+
+    @abstractmethod
+    def _effects(self, feed: DataFrame, book: DataFrame) -> DataFrame:
+        """What the rows of `feed` amount to, given the `book` as a stream."""
+
+    @abstractmethod
+    def _report(self, effects: DataFrame, earlier: list[DataFrame]) -> DataFrame:
+        """The report after a batch of `effects`. `earlier` holds the one before, if any."""
+
+    def _writer(self, feed: DataFrame) -> DataStreamWriter:
+        def publish(effects: DataFrame, number: int) -> None:
+            earlier = [self._reports.latest(before=number)] if number else []
+            self._reports.publish(self._report(effects, earlier), number)
+
+        self._seed.write(self._book(), version=0)
+        return each_batch_once(self._effects(feed, self._seed.as_stream(0)), self._reports, publish)
+
+    def result(self) -> DataFrame:
+        return self._reports.latest()
+
+
 def each_batch_once(
     rows: DataFrame, table: VersionedTable, write: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:

@@ -12,8 +12,9 @@ from loanloom.streaming.applications import (
 )
 from loanloom.streaming.exports import ExportCleaning
 from loanloom.streaming.feeds import replay
+from loanloom.streaming.grades import GradeDefaultRates
 from loanloom.streaming.scores import LiveSweep
-from loanloom.streaming.statuses import GradeDefaultRates, LatestStatus
+from loanloom.streaming.statuses import LatestStatus
 
 
 def stream_clean_exports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,16 +7,16 @@ from loanloom.decisions.pricing import Policy
 from loanloom.decisions.thresholds import SWEEP_FIGURES, ThresholdGrid
 from loanloom.schema import LABEL, MODEL
 from loanloom.sinks.outputs import OutputFolder
-from loanloom.streaming.jobs import ReportJob
+from loanloom.streaming.jobs import BookJob
 
 _PRICING_FACTS = ("loan_id", "loan_amnt", "int_rate", "term", LABEL)
 
 
-class LiveSweep(ReportJob):
+class LiveSweep(BookJob):
     """Each model's sweep over all its scores so far, with the best threshold marked.
 
-    The state is one row of sums per model and step, so earlier scores are never read again. The
-    loans are cached in the order of the join, so that each batch shuffles only its own scores.
+    A score looks its loan up in the state of a stream join. The sweep of a batch is then added to
+    the stored one, so neither earlier scores nor other loans are read again.
     """
 
     def __init__(
@@ -28,21 +28,19 @@ class LiveSweep(ReportJob):
         grid: ThresholdGrid = ThresholdGrid(),
     ):
         super().__init__(spark, output)
-        facts = loans.select(*_PRICING_FACTS)
-        self._loans = facts.repartition("loan_id").sortWithinPartitions("loan_id")
+        self._loans = loans
         self._policy = policy
         self._grid = grid
 
-    def catch_up(self, feed: DataFrame) -> DataFrame:
-        try:
-            return super().catch_up(feed)
-        finally:
-            self._loans.unpersist()
+    def result(self) -> DataFrame:
+        return super().result().select(*MODEL, *SWEEP_FIGURES, "is_optimal")
 
-    def _totals(self, feed: DataFrame) -> DataFrame:
-        priced = pricing.price(pricing.attach_loans(feed, self._loans.persist()), self._policy)
-        return pricing.subtotals(priced, [*MODEL, self._grid.first_approving_step()])
+    def _book(self) -> DataFrame:
+        return self._loans.select(*_PRICING_FACTS)
 
-    def _report(self, totals: DataFrame) -> DataFrame:
-        sweep = thresholds.mark_optimal(thresholds.sweep_of(totals, MODEL, self._grid))
-        return sweep.select(*MODEL, *SWEEP_FIGURES, "is_optimal")
+    def _effects(self, feed: DataFrame, book: DataFrame) -> DataFrame:
+        return pricing.attach_loans(feed.select("loan_id", *MODEL, "default_prob"), book)
+
+    def _report(self, effects: DataFrame, earlier: list[DataFrame]) -> DataFrame:
+        sweep = thresholds.sweep(pricing.price(effects, self._policy), MODEL, self._grid)
+        return thresholds.mark_optimal(thresholds.combined([sweep, *earlier]))

@@ -8,12 +8,10 @@ from loanloom.functions import cells
 from loanloom.ingest import servicing
 from loanloom.schema import LABEL
 from loanloom.sinks.outputs import OutputFolder
-from loanloom.sinks.versioned import KeyedTable, VersionedTable
+from loanloom.sinks.versioned import KeyedTable
 from loanloom.streaming.feeds import first_arrivals
 from loanloom.streaming.jobs import StreamJob, each_batch_once
 
-_COUNTS = ("loan_count", "finished_count", "default_count")
-
 
 class LatestStatus(StreamJob):
     """Keeps each loan's latest status, when it first defaulted, and how many updates it has had."""
@@ -44,73 +42,9 @@ class LatestStatus(StreamJob):
         )
 
 
-class GradeDefaultRates(StreamJob):
-    """Keeps the default rate of each grade current as exported loans finish, default or recover.
-
-    A batch looks up only the loans that it mentions. Each of them takes its old outcome out of the
-    stored counts and puts its new one in. The exports are read on the first start only, and are
-    version 0 of both tables.
-    """
-
-    def __init__(self, spark: SparkSession, output: OutputFolder, exports: DataFrame):
-        super().__init__(spark, output)
-        self._exports = exports
-        self._states = KeyedTable(spark, output.location("loan_statuses"), servicing.fold_states)
-        self._rates = VersionedTable(spark, output.location("report"))
-
-    def _writer(self, feed: DataFrame) -> DataStreamWriter:
-        if not self._rates.versions():
-            loans = self._store(servicing.export_states(self._exports), version=0)
-            self._rates.publish(_rates(_counted(loans, update=1)), version=0)
-        return feed.writeStream.foreachBatch(lambda batch, number: self._apply(batch, number + 1))
-
-    def result(self) -> DataFrame:
-        return self._rates.latest()
-
-    def _store(self, states: DataFrame, version: int) -> DataFrame:
-        self._states.upsert(servicing.fold_states(states), version)
-        return self._states.upserts.read(version)
-
-    def _apply(self, updates: DataFrame, version: int) -> None:
-        news = self._store(servicing.update_states(updates), version)
-        mentioned = (
-            self._states.unfolded(before=version)
-            .join(news.select("loan_id", F.col("update").alias("news")), "loan_id")
-            .groupBy("loan_id")
-            .agg(
-                F.max("record").alias("record"),
-                F.max("update").alias("old"),
-                F.max(F.greatest("update", "news")).alias("new"),
-            )
-            .where("record IS NOT NULL")
-        )
-        so_far = self._rates.latest(before=version).select("grade", *_COUNTS)
-        self._rates.publish(_rates(so_far.union(_counted(mentioned, old=-1, new=1))), version)
-
-
 def _fold_updates(rows: DataFrame) -> DataFrame:
     return rows.groupBy("loan_id").agg(
         F.max("update").alias("update"),
         F.min("first_default_at").alias("first_default_at"),
         F.sum("update_count").alias("update_count"),
     )
-
-
-def _counted(loans: DataFrame, **signs: int) -> DataFrame:
-    """What each loan adds to its grade's counts.
-
-    `signs` names columns of updates: 1 puts in the loan's outcome after that one, -1 takes it out.
-    """
-    finished = defaulted = F.lit(0)
-    for update, sign in signs.items():
-        label = cells.outcome(servicing.status_after(F.col(update)))
-        finished += F.when(label.isNotNull(), sign).otherwise(0)
-        defaulted += F.when(label == 1, sign).otherwise(0)
-    grade = cells.grade_or_other(cells.grade("record.grade"))
-    counts = loans.select(grade, F.lit(sum(signs.values())), finished, defaulted)
-    return counts.toDF("grade", *_COUNTS)
-
-
-def _rates(counts: DataFrame) -> DataFrame:
-    totals = counts.groupBy("grade").agg(*(F.sum(name).alias(name) for name in _COUNTS))
-    return totals.withColumn("default_rate", F.try_divide("default_count", "finished_count"))

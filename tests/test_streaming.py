@@ -1,5 +1,6 @@
 """Streaming jobs must end with the same result after any stop, in any batches."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -15,8 +16,9 @@ from loanloom.streaming.applications import (
 )
 from loanloom.streaming.exports import ExportCleaning
 from loanloom.streaming.feeds import arrivals, replay
+from loanloom.streaming.grades import GradeDefaultRates
 from loanloom.streaming.scores import LiveSweep
-from loanloom.streaming.statuses import GradeDefaultRates, LatestStatus
+from loanloom.streaming.statuses import LatestStatus
 from tests import odd_tables
 from tests.support import assert_same, loans, run_sql
 
@@ -65,6 +67,28 @@ def test_a_job_that_dies_mid_batch_resumes_exactly(
     assert_same(land_and_run(0, 2), run_sql(statement, odd_dir))
 
 
+@pytest.mark.parametrize("kind", [GradeDefaultRates, LiveSweep], ids=lambda kind: kind.__name__)
+def test_a_small_batch_costs_the_same_on_a_tenfold_book(kind, spark, tmp_path, output):
+    followed, costs = JOBS[kind][0], []
+    row = {"update_id": 1, "status_at": datetime(2020, 1, 1), "loan_status": "Default"}
+    row |= {"model_name": "champion", "default_prob": 0.1}
+    for size in (2_000, 20_000):
+        book = spark.range(size).selectExpr(
+            "id AS loan_id", "id AS row_id", "DATE'2019-01-01' AS export_date", "'A' AS grade",
+            "1e4 AS loan_amnt", "9d AS int_rate", "'36 months' AS term",
+            f"{0 if kind is LiveSweep else repr('Current')} AS loan_status",
+        )
+        landing = tmp_path / str(size)
+        for loan in (1, 2):
+            odd_tables.write_file(landing / f"{loan}.parquet", followed, [row | {"loan_id": loan}])
+            job = kind(spark, output.child(str(size)), book)
+            query = job.start(arrivals(spark, str(landing), followed))
+            query.awaitTermination()
+        (batch,) = (batch for batch in query.recentProgress if batch.numInputRows)
+        costs.append((batch.numInputRows, batch.stateOperators[0].numRowsUpdated))
+    assert costs == [(1, 1), (1, 1)]
+
+
 def test_every_record_is_either_kept_or_set_aside_with_its_status(spark, odd_dir, output):
     job = ExportCleaning(spark, output)
     kept = job.catch_up(replay(spark, odd_dir, "loan_exports"))
