@@ -29,8 +29,9 @@ _DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 _ISSUE_YEAR = r"\A[A-Za-z]{3}-([0-9]{4})\z"
 _MONTH_NAMES = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
 _FIRST_ISSUE_YEAR = 1900
-# One CSV cell. The group is the cell without its enclosing quotes.
-_CSV_CELL = r'"?((?<=")(?:[^"]++|"")*+|[^,]*+)"?'
+# One CSV cell: a quoted part if it begins with a double quote, and plain text up to the next comma.
+_QUOTED_PART = r'"((?:[^"]++|"")*+)"'
+_CSV_CELL = rf"(?:{_QUOTED_PART})?+[^,]*+"
 
 
 def trimmed(cell: ColumnOrName) -> Column:
@@ -92,12 +93,17 @@ def outcome(status: ColumnOrName) -> Column:
     return mapped(trimmed(status), OUTCOMES)
 
 
+def is_notice(cell: ColumnOrName) -> Column:
+    """Whether a cell has the words of the legal notice that some exports print."""
+    return F.coalesce(cell, F.lit("")).rlike("(?i)notes|offered")
+
+
 def is_banner(first_cell: ColumnOrName, status: ColumnOrName) -> Column:
     """Whether a record is the legal notice that some exports print below their header.
 
     A record with a status is never one, so no loan can be mistaken for a banner.
     """
-    return F.coalesce(first_cell, F.lit("")).rlike("(?i)notes|offered") & is_blank(status)
+    return is_notice(first_cell) & is_blank(status)
 
 
 def grade(cell: ColumnOrName) -> Column:
@@ -142,15 +148,21 @@ def issue_month(cell: ColumnOrName) -> Column:
 
 def csv_cells(record: ColumnOrName) -> Column:
     """The cells of one CSV record, whatever their number, for `csv_cell` to pick from."""
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"{_CSV_CELL},"))
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CSV_CELL}),"))
     return F.when(column(record).contains('"'), quoted).otherwise(F.split(record, ","))
 
 
 def csv_cell(cells: ColumnOrName, position: ColumnOrName) -> Column:
-    """The text of the cell at `position`, counting from 1; null beyond the record's end."""
-    return F.replace(F.try_element_at(cells, position), F.lit('""'), F.lit('"'))
+    """The text of the cell at `position`, counting from 1; null beyond the record's end.
+
+    A double quote in a cell that doesn't begin with one is plain text.
+    """
+    cell = F.try_element_at(cells, position)
+    quoted = F.replace(F.regexp_extract(cell, rf"\A{_QUOTED_PART}", 1), F.lit('""'), F.lit('"'))
+    unquoted = F.concat(quoted, F.regexp_replace(cell, rf"\A{_QUOTED_PART}", ""))
+    return F.when(cell.startswith('"'), unquoted).otherwise(cell)
 
 
 def first_csv_cell(record: ColumnOrName) -> Column:
     """The first of `csv_cells`, without the work of finding the others."""
-    return F.regexp_extract(record, _CSV_CELL, 1)
+    return F.regexp_extract(record, _CSV_CELL, 0)

@@ -1,28 +1,38 @@
 """Loading CSV export files that each have a layout of their own.
 
-The input is one row per CSV record: `file_id`, `record_no` (0 for the header) and `record_text`.
-`sources.csv_files` makes it from a folder. Records are never grouped by file, since one file may
-hold most of them: each record looks up where its file keeps which column, and is read in place.
+`sources.csv_files` gives the files, from a folder or from a table of their records. Records are
+never grouped by file, since one file may hold most of them: each record looks up where its file
+keeps which column, and is read in place.
 """
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions import cells
+from loanloom.functions.columns import aliased
 from loanloom.ingest.cleaning import cleaned_fields, store_finished_loans
 from loanloom.operators.lookup import Lookup
 from loanloom.operators.running import first_rows
 from loanloom.operators.spreading import on_all_cores
 from loanloom.schema import LABEL, LOAN_COLUMNS, LOAN_FIELDS
 from loanloom.sinks.outputs import OutputFolder
-from loanloom.workspace import together
+from loanloom.sources.csv_files import CsvFiles
+from loanloom.workspace import measured, together
 
 log = logging.getLogger(__name__)
 
 RECORD_KEYS = ("file_id", "record_no")
 
+# The text columns that an export may have.
+RAW_COLUMNS = tuple(
+    """remark id loan_amnt term int_rate grade emp_title emp_length home_ownership annual_inc
+    issue_d loan_status description purpose dti delinq_2yrs fico_range_low fico_range_high open_acc
+    pub_rec revol_util""".split()
+)
+
 _SOURCE_COLUMNS = (*LOAN_COLUMNS, "fico_range_high")
 # The columns that can give a credit score, best first.
 _FICO_SOURCES = ["fico_range_low", "fico_range_high", "grade"]
@@ -32,15 +42,15 @@ _IS_ACCEPTED = "verdict = 'ok'"
 _IS_BODY = "verdict = 'ok' AND record_no > 0"
 
 
-def file_layouts(records: DataFrame) -> Lookup:
-    """One row per file: its `verdict`, and for an accepted one, the `positions` of its columns.
+def file_layouts(files: CsvFiles, columns: Sequence[str] = _SOURCE_COLUMNS) -> Lookup:
+    """One row per file: its `verdict`, and for an accepted one, the `positions` of `columns`.
 
-    A file is rejected whole if it has no header, no status column, or a name twice.
+    A file is rejected whole if it has a flaw, no header, no status column, or a name twice.
     """
     header = F.transform(cells.csv_cells("record_text"), lambda name: F.lower(cells.trimmed(name)))
-    headers = records.where("record_no = 0").select("file_id", header.alias("names"))
     verdict = (
-        F.when(F.isnull("names"), "no_header")
+        F.when(F.isnotnull("flaw"), F.col("flaw"))
+        .when(F.isnull("names"), "no_header")
         .when(~F.array_contains("names", LABEL), "no_status")
         .when(F.size(F.array_distinct("names")) < F.size("names"), "repeated_name")
         .otherwise("ok")
@@ -48,7 +58,7 @@ def file_layouts(records: DataFrame) -> Lookup:
     best_fico_source = F.get(F.array_intersect(F.lit(_FICO_SOURCES), "names"), 0)
     positions = [
         F.nullifzero(F.array_position("names", name)).cast("int").alias(name)
-        for name in _SOURCE_COLUMNS
+        for name in columns
     ]
     details = _if_accepted(
         absent_columns=F.array_join(F.array_except(F.lit(sorted(LOAN_FIELDS)), "names"), ","),
@@ -56,9 +66,7 @@ def file_layouts(records: DataFrame) -> Lookup:
         positions=F.struct(positions),
     )
     layouts = (
-        records.select("file_id")
-        .distinct()
-        .join(headers, "file_id", "left")
+        files.headers.withColumn("names", header)
         .withColumn("verdict", verdict)
         .select("file_id", "verdict", *details)
     )
@@ -80,27 +88,48 @@ def file_cells(records: DataFrame, layouts: Lookup, row_cap: int = 0) -> DataFra
 
 
 def load_files(
-    records: DataFrame, output: OutputFolder, row_cap: int = 0, strict: bool = False
+    files: CsvFiles, output: OutputFolder, row_cap: int = 0, strict: bool = False
 ) -> DataFrame:
     """Load export files into the stored table `loans`, and return it.
 
-    Also writes `files`, with the verdict and the absent columns of each file, and logs the first
-    files that have a problem. With `strict`, an unreadable percent cell stops the load.
+    Also writes `files`, with the verdict and the absent columns of each file, and logs which have a
+    problem. With `strict`, an unreadable percent cell stops the load.
     """
-    layouts = file_layouts(records)
+    layouts, records = file_layouts(files), files.records
 
     def store_loans() -> DataFrame:
-        to_read = records if row_cap else on_all_cores(records, RECORD_KEYS)
+        is_spread = row_cap or files.is_split_evenly
+        to_read = records if is_spread else on_all_cores(records, RECORD_KEYS)
         rows = file_cells(to_read, layouts, row_cap)
         return store_finished_loans(rows, RECORD_KEYS, _file_fields(rows), output, strict)
 
-    def report_files() -> None:
-        _log_problems(output.table("files", layouts.table.drop("positions")))
+    jobs = {"loans": store_loans, "files": lambda: _report_files(layouts, output)}
+    return together(records.sparkSession, jobs)["loans"]
 
-    return together(records.sparkSession, {"loans": store_loans, "files": report_files})["loans"]
 
+def land_files(
+    files: CsvFiles, output: OutputFolder, columns: Sequence[str] = RAW_COLUMNS
+) -> DataFrame:
+    """Store every record of the accepted files as the table `raw_exports`, and return it.
 
-def audit_files(records: DataFrame) -> DataFrame:
+    Cells stay text and untrimmed, and open loans, banners and repeats stay too, so that cleaning
+    rules can change without another read of the files. A cell is null if it is a missing marker or
+    if its file lacks the column. Also writes `files`, like `load_files`.
+    """
+    layouts = file_layouts(files, columns)
+    picked = {name: cells.csv_cell("cells", f"positions.{name}") for name in columns}
+    raw = (
+        layouts.attach(files.records)
+        .where(_IS_BODY)
+        .withColumn("cells", cells.csv_cells("record_text"))
+        .select(F.col("file_id").alias("file_path"), "record_no", *aliased(picked))
+        .withColumns({name: cells.unless_blank(name) for name in columns})
+    )
+    _report_files(layouts, output)
+    return output.table("raw_exports", raw)
+
+
+def audit_files(files: CsvFiles) -> DataFrame:
     """Per file: its verdict and, if it is accepted, what it lacks and what a load would keep."""
     is_body = F.expr(_IS_BODY)
     counts = _if_accepted(
@@ -110,8 +139,8 @@ def audit_files(records: DataFrame) -> DataFrame:
         default_rate=F.avg("label"),
     )
     return (
-        file_layouts(records)
-        .attach(records)
+        file_layouts(files)
+        .attach(files.records)
         .withColumn("status", F.when(is_body, _status_cell()))
         .withColumn("is_banner", F.when(is_body, _is_banner(F.col("status"))))
         .withColumn("label", cells.outcome("status"))
@@ -150,11 +179,18 @@ def _if_accepted(**figures: Column) -> list[Column]:
     return [F.when(F.expr(_IS_ACCEPTED), figure).alias(name) for name, figure in figures.items()]
 
 
-def _log_problems(files: DataFrame) -> None:
-    is_accepted = F.expr(_IS_ACCEPTED)
-    problems = files.where(~is_accepted | (F.col("absent_columns") != ""))
+def _report_files(layouts: Lookup, output: OutputFolder) -> None:
+    is_accepted, lacks_columns = F.expr(_IS_ACCEPTED), F.col("absent_columns") != ""
+    counts = {"rejected": ~is_accepted, "lacking": lacks_columns, "all": F.lit(True)}
+    files, seen = measured(
+        layouts.table.drop("positions"), **{name: F.count_if(rule) for name, rule in counts.items()}
+    )
+    problems = output.table("files", files).where(~is_accepted | lacks_columns)
     for file in problems.orderBy(is_accepted, "file_id").take(_FILES_TO_LOG):
         if file.verdict == "ok":
             log.warning("file %s lacks these columns: %s", file.file_id, file.absent_columns)
         else:
             log.warning("file %s is rejected: %s", file.file_id, file.verdict)
+    if seen.get["rejected"] or seen.get["lacking"]:
+        summary = "%d files are rejected and %d lack columns, of %d; %s lists them all"
+        log.warning(summary, *seen.get.values(), output.location("files"))

@@ -6,9 +6,10 @@ from loanloom.ingest import audits
 from loanloom.ingest.cleaning import clean_exports
 from loanloom.ingest.current_loans import CurrentLoans
 from loanloom.ingest.export_files import audit_files, load_files
+from loanloom.ingest.history import StatusHistory
 from loanloom.ingest.servicing import LoanStatuses, roll_rates
 from loanloom.sinks.outputs import OutputFolder
-from loanloom.sources.tables import read_table
+from loanloom.sources.tables import export_files, read_table
 
 
 def clean_loans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,19 +20,19 @@ def clean_loans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """CSV export files of differing layouts as one stored, typed table of finished loans."""
-    records = read_table(spark, data_dir, "export_records")
-    return load_files(records, OutputFolder.scratch(spark, "load"))
+    files = export_files(spark, data_dir)
+    return load_files(files, OutputFolder.scratch(spark, "load"))
 
 
 def capped_export_load(spark: SparkSession, data_dir: str, row_cap: int = 100) -> DataFrame:
     """A trial load: the finished loans among the first `row_cap` records of each file."""
-    records = read_table(spark, data_dir, "export_records")
-    return load_files(records, OutputFolder.scratch(spark, "trial-load"), row_cap)
+    files = export_files(spark, data_dir)
+    return load_files(files, OutputFolder.scratch(spark, "trial-load"), row_cap)
 
 
 def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each CSV file can be loaded, what it lacks, and how much of it would be kept."""
-    return audit_files(read_table(spark, data_dir, "export_records"))
+    return audit_files(export_files(spark, data_dir))
 
 
 def export_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +69,13 @@ def apply_status_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def loan_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored periods in which each exported loan had one status, by exports and servicing."""
+    return StatusHistory(spark, OutputFolder.scratch(spark, "history")).merge(
+        read_table(spark, data_dir, "loan_exports"), read_table(spark, data_dir, "status_updates")
+    )
+
+
 def status_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often loans roll from one stage of repayment to another, late ones that recover too."""
     return roll_rates(

@@ -226,3 +226,27 @@ SELECT *, loan_count / sum(loan_count) OVER (PARTITION BY from_stage) AS roll_ra
     FROM ({APPLY_STATUS_UPDATES}) now JOIN ({LATEST_EXPORT_RECORDS}) record USING (loan_id)
     GROUP BY 1, 2)
 """
+
+LOAN_STATUS_HISTORY = f"""
+WITH observed AS (
+    SELECT loan_id, export_date::TIMESTAMP AS seen_at, 0 AS rank, row_id AS id, loan_status
+    FROM loan_exports
+    UNION ALL
+    SELECT loan_id, status_at, 1, update_id, loan_status FROM status_updates),
+counting AS (
+    SELECT loan_id, seen_at, {trim("loan_status")} AS status_text
+    FROM observed SEMI JOIN loan_exports USING (loan_id)
+    WHERE seen_at IS NOT NULL AND {unmarked("loan_status")} IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY loan_id, seen_at ORDER BY rank DESC, id DESC) = 1),
+changes AS (
+    SELECT *, lag(status_text) OVER history IS DISTINCT FROM status_text AS is_change
+    FROM counting WINDOW history AS (PARTITION BY loan_id ORDER BY seen_at)),
+numbered AS (
+    SELECT *, count_if(is_change) OVER (PARTITION BY loan_id ORDER BY seen_at)::INT AS period_no
+    FROM changes)
+SELECT loan_id, period_no, status_text, {label("status_text")} AS loan_status,
+    min(seen_at) AS valid_from,
+    lead(min(seen_at)) OVER (PARTITION BY loan_id ORDER BY period_no) AS valid_to,
+    count(*) AS observation_count
+FROM numbered GROUP BY loan_id, period_no, status_text
+"""

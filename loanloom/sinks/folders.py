@@ -25,20 +25,34 @@ def size_in_bytes(spark: SparkSession, pattern: str) -> int:
     return sum(file_system.getContentSummary(one.getPath()).getLength() for one in found)
 
 
-def touch(spark: SparkSession, location: str) -> None:
-    """Create an empty file, unless there is one."""
+def depth(spark: SparkSession, location: str) -> int:
+    """How many names lead from the root to a folder, or to the folder of a file."""
     file_system, path = _resolve(spark, location)
-    file_system.createNewFile(path)
+    return file_system.makeQualified(path).depth() - file_system.getFileStatus(path).isFile()
 
 
-def create_text(spark: SparkSession, location: str, content: str) -> None:
-    """Create a small file that readers see either whole or not at all."""
-    file_system, draft = _resolve(spark, f"{location}.draft")
-    stream = file_system.create(draft, True)
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Write the bytes of one small file into another."""
+    from_system, from_path = _resolve(spark, source)
+    to_system, to_path = _resolve(spark, target)
+    streams = from_system.open(from_path), to_system.create(to_path, True)
+    spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(*streams, 2**16, True)
+
+
+def write_text(spark: SparkSession, location: str, content: str) -> None:
+    """Write a small file, whether or not there is one."""
+    file_system, path = _resolve(spark, location)
+    stream = file_system.create(path, True)
     try:
         stream.write(bytearray(content, "utf-8"))
     finally:
         stream.close()
+
+
+def create_text(spark: SparkSession, location: str, content: str) -> None:
+    """Create a small file that readers see either whole or not at all."""
+    write_text(spark, f"{location}.draft", content)
+    file_system, draft = _resolve(spark, f"{location}.draft")
     if not file_system.rename(draft, _resolve(spark, location)[1]):
         raise OSError(f"could not create {location}")
 

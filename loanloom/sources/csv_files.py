@@ -1,138 +1,232 @@
-"""Reading CSV files as numbered records, with many tasks per file.
+"""Reading a tree of CSV files as numbered records, with many tasks per file and without a copy.
 
 Spark's CSV reader takes one header for all files, and gives each file to a single task once cells
-may hold line breaks. So files are read as lines, split like any text file. A line starts a record
-if an even number of double quotes comes before it in its file. A task can't know how many came
-before its split, so it counts its lines for both cases, and a summary of the splits then says which
-one holds. Only the records that run over several lines are shuffled.
+may hold line breaks. So files are read as lines, split like any text file. A task can't know
+whether its split begins inside a quoted cell. One survey of the files therefore follows every split
+through both cases, and the splits of a file, taken in order, then settle which case holds.
+
+Records are numbered where they lie. Only those that run over several lines are shuffled, and only
+if there are any does a Python helper follow the quotes, seeing two flags per line and no text.
 """
 
-from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanloom.functions.columns import sum_before
+from loanloom.functions import cells
+from loanloom.functions.columns import earlier_rows, rows_so_far, sum_before
 from loanloom.operators.lookup import Lookup
-from loanloom.schema import DataError
-from loanloom.workspace import small_frame, staged
+from loanloom.sinks import folders
+from loanloom.workspace import measured, staged
 
-# A record of more lines than this is taken for a quote that was never closed.
+# One task puts a record together, so a file with a record of more lines than this is rejected.
 MOST_LINES_PER_RECORD = 100_000
 
-_CELL = r'(?:"(?:[^"]++|"")*+"|[^",\n]*+)'
-_WELL_FORMED = rf"\A{_CELL}(?:,{_CELL})*+\r?\z"
+# A double quote opens a cell only as its first character. These match a line that ends inside a
+# quoted cell, if it begins outside of one and if it begins inside.
+_QUOTED = r'(?:[^"]++|"")*+'
+_UP_TO_OPEN_CELL = rf'(?:(?:"{_QUOTED}"|(?!"))[^,]*+,)*+"{_QUOTED}'
+_OPENS = rf"\A{_UP_TO_OPEN_CELL}\z"
+_STAYS_OPEN = rf'\A{_QUOTED}(?:"[^,]*+,{_UP_TO_OPEN_CELL})?\z'
 
+_COURSE = "struct<inside: boolean, id: long, continued: long, run: long, longest: long>"
 _FILE = ("file_id",)
-_SPLIT = ("file_id", "split_start")
 _RECORD = ("file_id", "record_no")
+_RESPLIT = "the files or their splits changed during the job; set spark.sql.files.minPartitionNum"
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The records of a CSV file or of a folder of them, unparsed and without their line endings.
+@dataclass(frozen=True)
+class CsvFiles:
+    """Files as unparsed text, each named by its `file_id`.
 
-    `file_id` is the file's name, `record_no` counts from 0 at its header, and `record_text` is the
-    record. A cell with a double quote, a comma or a line break must be enclosed in double quotes.
-    An empty file has one empty record, so that it is reported like any file without a status.
+    `headers` has every file with its first `record_text`, and the `flaw` that makes it unreadable,
+    if any. `records` has `record_no`, from 0 at the header, and `record_text`.
     """
-    text = spark.read.text(path, lineSep="\n")
-    names = Counter(file.rsplit("/", 1)[-1] for file in text.inputFiles())
-    if repeated := [name for name, times in names.items() if times > 1]:
-        raise DataError(f"several files are named {repeated[0]}")
-
-    lines = staged(_counted_lines(text))
-    splits = Lookup.stored(_split_summaries(lines), _SPLIT)
-    record_no = F.col("record_shift") + _starting("even_lines", "odd_lines")
-    numbered = splits.attach(lines).withColumn("record_no", record_no)
-    is_whole = (F.col("parity") == F.col("starting_parity")) & (F.col("quotes") % 2 == 0)
-
-    files = small_frame(spark, zip(names), "file_id string")
-    empty_files = files.join(splits.table, "file_id", "left_anti")
-    return (
-        numbered.where(is_whole)
-        .select(*_RECORD, "line")
-        .union(_joined_lines(numbered.where(~is_whole)))
-        .union(empty_files.select("file_id", F.lit(0), F.lit("")))
-        .select(*_RECORD, F.expr(r"trim(TRAILING '\r' FROM line)").alias("record_text"))
-    )
 
+    headers: DataFrame
+    records: DataFrame
+    is_split_evenly: bool = True
 
-def _counted_lines(text: DataFrame) -> DataFrame:
-    """Each line with the `parity` of the quotes that its task has read before it.
 
-    `even_lines` and `odd_lines` count the task's lines of either parity, through this one.
-    """
+def stored_csv_files(records: DataFrame) -> CsvFiles:
+    """The files of a table that has one row for each of their records."""
+    firsts = records.where("record_no = 0").select("file_id", "record_text")
+    headers = records.select("file_id").distinct().join(firsts, "file_id", "left")
+    headers = headers.withColumn("flaw", F.lit(None).cast("string"))
+    return CsvFiles(headers, records, is_split_evenly=False)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        quotes_read = even_lines = odd_lines = 0
-        for batch in batches:
-            quotes = batch["quotes"].to_numpy()
-            parity = (quotes_read + np.cumsum(quotes, dtype=np.int64) - quotes) % 2
-            yield (
-                batch.append_column("parity", pa.array(parity))
-                .append_column("even_lines", pa.array(even_lines + np.cumsum(1 - parity)))
-                .append_column("odd_lines", pa.array(odd_lines + np.cumsum(parity)))
-            )
-            quotes_read += quotes.sum()
-            even_lines += (1 - parity).sum()
-            odd_lines += parity.sum()
-
-    lines = text.select(
-        F.col("_metadata.file_name").alias("file_id"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line"),
-        (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))).alias("quotes"),
+
+def read_csv_files(spark: SparkSession, path: str, row_cap: int = 0) -> CsvFiles:
+    """A CSV file, or all files in a folder and below it, each named by its path from there.
+
+    A file has the flaw `unclosed_quote` if it ends inside a quoted cell, or `overlong_record`, and
+    then gives no records. With a `row_cap`, a file gives no more than it takes to be sure of that
+    many beyond its header and banners.
+    """
+    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    file_id = _path_below(spark, path)
+    lines = _lines(text)
+    splits = _settled(_surveyed(lines, row_cap).withColumn("file_id", file_id))
+    splits, seen = measured(splits, continued=F.sum("continued"))
+    splits = staged(splits)
+
+    readable = splits.where("flaw IS NULL")
+    last_record = F.col("notices") + row_cap if row_cap else F.lit(2**62)
+    plan = ["split", "file_id", "before", F.when(F.isnull("flaw"), last_record).alias("last")]
+    if seen.get["continued"]:
+        case = F.col("cases")[F.col("inside")]
+        numbered = _numbered(_followed(lines), splits.select(*plan, "inside"), case["count"])
+        joined = staged(_joined_lines(numbered.where(~case["whole"])))
+        records = numbered.where(case["whole"]).select(*_RECORD, "line").union(joined)
+        firsts = readable.where("start = 0 AND NOT first_opens").select("file_id", "line")
+        firsts = firsts.union(joined.where("record_no = 0").select("file_id", "line"))
+    else:
+        count = F.col("id") - F.col("first_id") + 1
+        records = _numbered(lines, splits.select(*plan, "first_id"), count)
+        firsts = readable.where("start = 0").select("file_id", "line")
+
+    record_text = F.expr(r"trim(TRAILING '\r' FROM coalesce(line, ''))").alias("record_text")
+    listing = spark.createDataFrame(pa.table({"path": pa.array(text.inputFiles(), pa.string())}))
+    headers = (
+        listing.select(file_id)
+        .join(splits.select("file_id", "flaw").distinct(), "file_id", "left")
+        .join(firsts, "file_id", "left")
+        .select("file_id", record_text, "flaw")
     )
-    counters = "parity bigint, even_lines bigint, odd_lines bigint"
-    return lines.mapInArrow(count, f"{lines.schema.toDDL()}, {counters}")
-
-
-def _split_summaries(lines: DataFrame) -> DataFrame:
-    """Per split: the parity of the lines that start a record, and what numbers those records."""
-    parity = F.col("parity")
-    splits = lines.groupBy(*_SPLIT).agg(
-        F.sum("quotes").alias("quotes"),
-        F.min_by(parity, _line_no()).alias("first_parity"),
-        F.sum(1 - parity).alias("even_inside"),
-        F.sum(parity).alias("odd_inside"),
-        F.max("even_lines").alias("even_lines"),
-        F.max("odd_lines").alias("odd_lines"),
+    records = records.select(*_RECORD, record_text)
+    return CsvFiles(headers, staged(records) if row_cap else records)
+
+
+def _path_below(spark: SparkSession, path: str) -> Column:
+    """The `file_id` for the column `path`: the part below the folder that was asked for."""
+    folder = "/".join(takewhile(set("*?[{").isdisjoint, path.split("/")))
+    above = rf"\A(?:[^:/]+:)?(?://[^/]*)?(?:/[^/]+){{{folders.depth(spark, folder or '.')}}}/"
+    below = F.replace(F.regexp_replace("path", above, ""), F.lit("+"), F.lit("%2B"))
+    return F.url_decode(below).alias("file_id")
+
+
+def _lines(text: DataFrame) -> DataFrame:
+    """Each line with an `id` that counts up through its task, and what it does to the quoting."""
+    line, has_quote = F.col("value"), F.col("value").contains('"')
+    where = [f"_metadata.file_{fact}" for fact in ("path", "block_start", "block_length")]
+    return text.select(
+        F.col(where[0]).alias("path"),
+        F.col(where[1]).alias("start"),
+        F.xxhash64(*where, F.spark_partition_id()).alias("split"),
+        F.monotonically_increasing_id().alias("id"),
+        line.alias("line"),
+        (has_quote & line.rlike(_OPENS)).alias("opens"),
+        (~has_quote | line.rlike(_STAYS_OPEN)).alias("stays_open"),
     )
-    starting_parity = (F.col("first_parity") + sum_before("quotes", _FILE, "split_start")) % 2
-    started = _starting("even_inside", "odd_inside")
-    last_record_no = sum_before(started, _FILE, "split_start") + started - 1
-    return (
-        splits.withColumn("starting_parity", starting_parity)
-        .withColumn("record_shift", last_record_no - _starting("even_lines", "odd_lines"))
-        .select(*_SPLIT, "starting_parity", "record_shift")
+
+
+def _surveyed(lines: DataFrame, row_cap: int) -> DataFrame:
+    """Per split: its lines, and its `courses` from outside and from inside a quoted cell."""
+    turn = F.when(F.col("opens") | ~F.col("stays_open"), F.struct("id", "opens", "stays_open"))
+    is_notice = cells.is_notice(cells.first_csv_cell("line")) if row_cap else F.lit(False)
+    splits = lines.groupBy("path", "start", "split").agg(
+        F.count("*").alias("lines"),
+        F.min("id").alias("first_id"),
+        F.min_by("line", "id").alias("line"),
+        F.min_by("opens", "id").alias("first_opens"),
+        F.count_if(is_notice).alias("notices"),
+        F.sort_array(F.collect_list(turn)).alias("turns"),
     )
+    return splits.withColumn("courses", F.array(_course(False), _course(True))).drop("turns")
+
 
+def _course(begins_inside: bool) -> Column:
+    """Whether a split ends `inside`, how many lines are `continued` ones, and their longest run."""
 
-def _starting(even_count: str, odd_count: str) -> Column:
-    """Of two counts of lines, that of the lines which start a record."""
-    return F.when(F.col("starting_parity") == 0, F.col(even_count)).otherwise(F.col(odd_count))
+    def state(*fields: Column) -> Column:
+        return F.struct(*fields).cast(_COURSE)
 
+    def step(so_far: Column, turn: Column) -> Column:
+        more = F.when(so_far["inside"], turn["id"] - so_far["id"]).otherwise(0)
+        inside = F.when(so_far["inside"], turn["stays_open"]).otherwise(turn["opens"])
+        run = F.when(so_far["inside"], so_far["run"] + more).otherwise(0)
+        longest = F.greatest(so_far["longest"], run)
+        return state(inside, turn["id"], so_far["continued"] + more, run, longest)
 
-def _line_no() -> Column:
-    return F.col("even_lines") + F.col("odd_lines")
+    last_line = F.struct(
+        (F.col("first_id") + F.col("lines") - 1).alias("id"),
+        F.lit(False).alias("opens"),
+        F.lit(True).alias("stays_open"),
+    )
+    first = state(F.lit(begins_inside), F.col("first_id") - 1, *[F.lit(0)] * 3)
+    return F.aggregate("turns", first, step, lambda so_far: step(so_far, last_line))
+
+
+def _settled(splits: DataFrame) -> DataFrame:
+    """Add whether each split begins `inside`, the records `before` it, and its file's `flaw`."""
+    from_outside, from_inside = (F.col("courses")[case]["inside"] for case in (0, 1))
+    is_swap = (from_outside & ~from_inside).cast("int")
+    earlier, so_far = earlier_rows(_FILE, "start"), rows_so_far(_FILE, "start")
+    # A split either ends the same way in both cases, or keeps or swaps the way that it began.
+    known = F.when(from_outside == from_inside, from_outside.cast("int") + F.col("swaps"))
+    inside = (F.zeroifnull(F.last(known, ignorenulls=True).over(earlier)) + F.col("swaps")) % 2
+    started, file = F.col("lines") - F.col("continued"), Window.partitionBy(*_FILE)
+    # Splits in which no record starts lie within one record, as long as they follow each other.
+    spanned = F.sum(F.when(started == 0, F.col("lines"))).over(Window.partitionBy(*_FILE, "before"))
+    flaw = F.when(F.max_by("course.inside", "start").over(file), "unclosed_quote").when(
+        F.max("longest").over(file) >= MOST_LINES_PER_RECORD, "overlong_record"
+    )
+    return (
+        splits.withColumn("swaps", sum_before(is_swap, _FILE, "start"))
+        .withColumn("inside", inside.cast("int"))
+        .withColumn("course", F.col("courses")[F.col("inside")])
+        .withColumn("continued", F.col("course.continued"))
+        .withColumn("before", sum_before(started, _FILE, "start"))
+        .withColumn("longest", F.greatest("course.longest", spanned))
+        .withColumns({"flaw": flaw, "notices": F.sum("notices").over(so_far)})
+        .withColumn("continued", F.when(F.isnull("flaw"), F.col("continued")))
+    )
 
 
-def _joined_lines(pieces: DataFrame) -> DataFrame:
-    """The records that run over several lines, put together again.
+def _followed(lines: DataFrame) -> DataFrame:
+    """Add `cases`: for each way that its split may begin, a line's `count` and if it is `whole`.
 
-    A stray quote would glue the loans after it into one record, so that stops the job.
+    The count is that of the records which start in the split, up to this line.
     """
-    records = pieces.groupBy(*_RECORD)
-    _stop_at_any(records.count().where(F.col("count") > MOST_LINES_PER_RECORD))
-    in_order = F.sort_array(F.collect_list(F.struct("split_start", _line_no(), "line")))
-    joined = staged(records.agg(F.array_join(in_order["line"], "\n").alias("line")))
-    _stop_at_any(joined.where(~F.col("line").rlike(_WELL_FORMED)))
-    return joined
 
+    @F.arrow_udf("array<struct<count: long, whole: boolean>>")
+    def follow(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        cases = np.array([[0], [1]])
+        split, inside, count = None, cases, cases
+        for batch in batches:
+            splits, opens, stays_open = (np.asarray(column).astype(np.int64) for column in batch)
+            rows = np.arange(len(splits))
+            is_first = np.append(splits[0] != split, splits[1:] != splits[:-1])
+            is_known = is_first | (opens == stays_open)
+            swaps = np.cumsum(opens * ~is_known)
+            known = np.hstack([inside, np.where(cases, stays_open, opens) + swaps])
+            after = (known[:, np.maximum.accumulate(is_known * (rows + 1))] + swaps) % 2
+            starts = 1 - np.where(is_first, cases, np.hstack([inside, after[:, :-1]]))
+            started = np.cumsum(starts, axis=1)
+            shifts = np.hstack([count, starts - started])
+            counts = started + shifts[:, np.maximum.accumulate(is_first * (rows + 1))]
+            fields = counts.T.ravel(), (starts > after).T.ravel()
+            both = pa.StructArray.from_arrays(fields, ["count", "whole"])
+            yield pa.ListArray.from_arrays(np.arange(0, len(both) + 1, 2, np.int32), both)
+            split, inside, count = splits[-1], after[:, -1:], counts[:, -1:]
+
+    return lines.withColumn("cases", follow.asNondeterministic()("split", "opens", "stays_open"))
+
+
+def _numbered(lines: DataFrame, plan: DataFrame, count: Column) -> DataFrame:
+    """The wanted lines with their `record_no`, from the `count` of records within a split."""
+    planned = Lookup.stored(plan, ["split"]).attach(lines)
+    before = F.coalesce("before", F.raise_error(_RESPLIT))
+    is_wanted = F.col("record_no") <= F.coalesce("last", F.lit(-1))
+    return planned.withColumn("record_no", before + F.zeroifnull(count) - 1).where(is_wanted)
 
-def _stop_at_any(broken: DataFrame) -> None:
-    if record := broken.select(*_RECORD).orderBy(*_RECORD).first():
-        raise DataError(f"record {record.record_no} of {record.file_id} has a stray double quote")
+
+def _joined_lines(pieces: DataFrame) -> DataFrame:
+    """The records that run over several lines, put together again."""
+    in_order = F.sort_array(F.collect_list(F.struct("start", "id", "line")))
+    return pieces.groupBy(*_RECORD).agg(F.array_join(in_order["line"], "\n").alias("line"))

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanloom.sources.csv_files import CsvFiles, stored_csv_files
+
 
 def table_path(data_dir: str, table: str) -> str:
     """Where `table` lies in a data folder: one Parquet file, or a folder of them."""
@@ -13,6 +15,11 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
 
+def export_files(spark: SparkSession, data_dir: str) -> CsvFiles:
+    """The CSV files whose records a data folder holds."""
+    return stored_csv_files(read_table(spark, data_dir, "export_records"))
+
+
 def distinct_applications(applications: DataFrame) -> DataFrame:
     """Each application once; the feed sends some again, unchanged."""
     return applications.dropDuplicates(["application_id"])

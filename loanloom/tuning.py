@@ -46,6 +46,8 @@ def shuffle_settings(spark: SparkSession, input_bytes: int) -> dict[str, str]:
     return {
         _SHUFFLE_PARTITIONS: str(max(partitions, _least_partitions(spark))),
         "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+        # Files are then split alike in every scan, however many executors there are just then.
+        "spark.sql.files.minPartitionNum": str(_least_partitions(spark)),
     }
 
 

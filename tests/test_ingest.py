@@ -8,11 +8,12 @@ import pytest
 from loanloom.ingest import sql
 from loanloom.ingest.cleaning import clean_exports
 from loanloom.ingest.current_loans import CurrentLoans
+from loanloom.ingest.history import StatusHistory
 from loanloom.ingest.servicing import LoanStatuses
 from loanloom.schema import DataError
-from loanloom.sinks import folders, versioned
+from loanloom.sinks import folders
 from loanloom.sources.tables import read_table
-from tests.support import assert_same, json_rows, run_sql, table, tuples
+from tests.support import assert_same, json_rows, run_sql, stored_files, table, tuples
 
 # Export records made up for the tests; the last has a broken rate and no outcome.
 RECORDS = [
@@ -50,16 +51,33 @@ def test_only_the_status_column_is_required(spark, output):
         clean_exports(records.drop("loan_status"), output)
 
 
+@pytest.mark.parametrize(
+    "parts",
+    [
+        ["export_date = '2019-07-15'", "row_id < 200", "true"],
+        ["portfolio_id % 2 = 0", "portfolio_id % 2 != 0"],
+        ["row_id >= 250", "row_id BETWEEN 100 AND 249", "row_id < 100"],
+        [
+            "pmod(hash(row_id), 4) < 2",
+            "pmod(hash(row_id), 4) IN (1, 2)",
+            "pmod(hash(row_id), 4) > 1",
+        ],
+    ],
+    ids=["by date", "by sender", "backwards", "overlapping"],
+)
 def test_exports_merge_to_the_same_table_in_any_order_and_however_often(
-    spark, exports, odd_dir, output, monkeypatch
+    spark, exports, odd_dir, output, parts
 ):
-    monkeypatch.setattr(versioned, "UPSERTS_PER_SNAPSHOT", 2)
-    for arrived in ("export_date = '2019-07-15'", "row_id < 200", "true", "true"):
+    for arrived in parts:
         current = CurrentLoans(spark, output)
         merged = current.merge(exports.where(arrived))
     assert_same(merged, run_sql(sql.MERGE_LATEST_EXPORTS, odd_dir))
     assert_same(current.without_loan_id(), exports.where("loan_id IS NULL"))
 
+    before = stored_files(output)
+    CurrentLoans(spark, output).merge(exports)
+    assert stored_files(output) == before
+
 
 def test_a_stopped_merge_resumes_without_losing_or_doubling(
     spark, exports, odd_dir, output, monkeypatch
@@ -73,18 +91,29 @@ def test_a_stopped_merge_resumes_without_losing_or_doubling(
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(folders, "create_text", stop_in_second_export)
-        CurrentLoans(spark, output).merge(exports)
+        CurrentLoans(spark, output).merge(exports.where("portfolio_id % 2 = 0"))
 
     resumed = CurrentLoans(spark, output)
     assert_same(resumed.merge(exports), run_sql(sql.MERGE_LATEST_EXPORTS, odd_dir))
     assert_same(resumed.without_loan_id(), exports.where("loan_id IS NULL"))
 
 
+def test_a_small_merge_leaves_the_snapshot_alone(spark, exports, odd_dir, output):
+    CurrentLoans(spark, output).merge(exports.where("row_id != 7"))
+    merged = CurrentLoans(spark, output).merge(exports)
+    assert_same(merged, run_sql(sql.MERGE_LATEST_EXPORTS, odd_dir))
+    assert len(list(Path(output.location("current_loans/snapshots")).glob("v*"))) == 1
+
+
 def test_applying_updates_in_parts_or_again_changes_nothing(spark, exports, odd_dir, output):
     updates = read_table(spark, odd_dir, "status_updates")
-    statuses = LoanStatuses(spark, output)
-    for arrived in ("update_id % 2 = 0", "update_id % 2 = 1", "true"):
-        refreshed = statuses.refresh(exports, updates.where(arrived))
+    for known, arrived in (("row_id < 100", "update_id % 2 = 0"), ("true", "update_id % 2 = 1")):
+        LoanStatuses(spark, output).refresh(exports.where(known), updates.where(arrived))
+    before = stored_files(output)
+    for _ in range(2):
+        statuses = LoanStatuses(spark, output)
+        refreshed = statuses.refresh(exports, updates)
+    assert stored_files(output) == before
     assert_same(refreshed, run_sql(sql.APPLY_STATUS_UPDATES, odd_dir))
     strangers = "SELECT DISTINCT * FROM status_updates ANTI JOIN loan_exports USING (loan_id)"
     assert_same(statuses.unmatched_updates(), run_sql(strangers, odd_dir))
@@ -97,6 +126,58 @@ def test_an_update_waits_for_the_export_of_its_loan(spark, output):
     updates = table(spark, "status_updates", [update | {"loan_status": "Default"}])
     statuses = LoanStatuses(spark, output)
     assert statuses.refresh(exports.limit(0), updates).isEmpty()
+    assert statuses.unmatched_updates().count() == 1
     assert tuples(statuses.refresh(exports, updates.limit(0))) == [
         (5, 9, "Default", date(2019, 1, 1), 1, None)
     ]
+    assert statuses.unmatched_updates().isEmpty()
+
+
+def test_a_late_observation_corrects_the_periods_of_its_loan(spark, output):
+    def updates(*events):
+        rows = (
+            {
+                "update_id": day,
+                "loan_id": 5,
+                "status_at": datetime(2019, 1, day),
+                "loan_status": text,
+            }
+            for day, text in events
+        )
+        return table(spark, "status_updates", rows)
+
+    record = {"row_id": 99, "loan_id": 5, "export_date": date(2019, 1, 2), "loan_status": "Issued"}
+    exports, history = table(spark, "loan_exports", [record]), StatusHistory(spark, output)
+    first = history.merge(exports, updates((2, "Current"), (4, "n/a"), (9, " Current ")))
+    assert tuples(first) == [(5, 1, "Current", None, datetime(2019, 1, 2), None, 2)]
+    assert tuples(history.merge(exports.limit(0), updates((6, "Default")))) == [
+        (5, 1, "Current", None, datetime(2019, 1, 2), datetime(2019, 1, 6), 1),
+        (5, 2, "Default", 1, datetime(2019, 1, 6), datetime(2019, 1, 9), 1),
+        (5, 3, "Current", None, datetime(2019, 1, 9), None, 1),
+    ]
+    assert tuples(history.as_of(datetime(2019, 1, 6)), "loan_status") == [(1,)]
+    assert tuples(history.ignored(), "is_update", "id") == [(True, 4)]
+
+
+def test_the_history_is_the_same_in_parts_after_a_stop_and_again(
+    spark, exports, odd_dir, output, monkeypatch
+):
+    updates, create_text = read_table(spark, odd_dir, "status_updates"), folders.create_text
+
+    def stop_before_the_periods(session, location, content):
+        if "status_periods" in location:
+            raise InterruptedError
+        create_text(session, location, content)
+
+    StatusHistory(spark, output).merge(
+        exports.where("row_id < 150"), updates.where("update_id > 99")
+    )
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(folders, "create_text", stop_before_the_periods)
+        StatusHistory(spark, output).merge(exports, updates.where("update_id % 2 = 0"))
+    resumed = StatusHistory(spark, output)
+    assert_same(resumed.merge(exports, updates), run_sql(sql.LOAN_STATUS_HISTORY, odd_dir))
+
+    before = stored_files(output)
+    StatusHistory(spark, output).merge(exports, updates)
+    assert stored_files(output) == before

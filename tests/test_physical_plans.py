@@ -11,7 +11,9 @@ from loanloom.ingest.cleaning import typed_records
 from loanloom.ingest.export_files import file_cells, file_layouts
 from loanloom.models import queries as models
 from loanloom.profiling import queries as profiling
-from loanloom.sources.tables import read_table
+from loanloom.sources.csv_files import read_csv_files
+from loanloom.sources.tables import export_files, read_table
+from loanloom.tuning import default_settings
 
 
 @pytest.fixture
@@ -34,11 +36,18 @@ def test_cleaning_is_one_scan_that_skips_the_free_texts(spark, small_dir, plan_o
 
 
 def test_csv_records_are_split_where_they_lie(spark, small_dir, plan_of):
-    records = read_table(spark, small_dir, "export_records")
-    plan = plan_of(file_cells(records, file_layouts(records)))
+    files = export_files(spark, small_dir)
+    plan = plan_of(file_cells(files.records, file_layouts(files)))
     assert not re.search(r"\bExchange|Python", plan)
 
 
+def test_plain_csv_files_are_read_in_place_without_python(spark, tmp_path, plan_of):
+    (tmp_path / "a.csv").write_text('emp_title,loan_status\n5" pipe fitter,"Default"\n')
+    files = read_csv_files(spark, str(tmp_path))
+    plan = plan_of(file_cells(files.records, file_layouts(files)))
+    assert "Scan text" in plan and not re.search(r"\bExchange|Python", plan)
+
+
 def test_a_sweep_reads_each_table_once_and_only_what_it_prices(spark, small_dir, plan_of):
     plan = plan_of(decisions.optimal_threshold(spark, small_dir))
     needed = "loan_id model_name default_prob loan_amnt int_rate term loan_status"
@@ -52,6 +61,21 @@ def test_rows_are_marked_where_they_lie(spark, small_dir, plan_of, query):
     assert "Exchange" not in plan_of(query(spark, small_dir))
 
 
+@pytest.mark.parametrize("query", [profiling.approx_fill_medians, profiling.approx_rate_quartiles])
+def test_sketches_keep_every_task_of_the_scan_however_few_cores_there_are(
+    spark, book, tmp_path, query
+):
+    book.repartition(40).write.parquet(str(tmp_path / "loans.parquet"))
+    context, one_file_per_task = spark.sparkContext, {"spark.sql.files.minPartitionNum": "999"}
+    with default_settings(spark, one_file_per_task):
+        sketches = query(spark, str(tmp_path))
+        context.setJobGroup(query.__name__, "")
+        sketches.collect()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(query.__name__))
+    assert max(tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds) == 40
+
+
 def test_the_watch_list_is_cut_short_before_its_shuffle(spark, small_dir, plan_of):
     assert "row_number(), 10, Partial" in plan_of(decisions.top_expected_losses(spark, small_dir))
 

@@ -7,10 +7,12 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
-from loanloom.ingest.export_files import load_files
+from loanloom.ingest.export_files import land_files, load_files
 from loanloom.schema import LOAN_FIELDS, DataError
 from loanloom.sources import csv_files, synthetic
+from loanloom.sources.csv_files import read_csv_files
 from loanloom.tuning import default_settings
 from tests.support import fetch, json_rows, tuples
 
@@ -22,33 +24,79 @@ TINY_SPLITS = {
 }
 
 
-@pytest.mark.parametrize("line_ending", ["\n", "\r\n"])
-def test_records_come_back_whole_wherever_a_file_is_split(spark, tmp_path, line_ending, any_size):
+@pytest.mark.parametrize(
+    ("line_ending", "characters"), [("\n", 'é,"\n'), ("\r\n", 'é,"\n'), ("\n", 'é,"')]
+)
+def test_records_come_back_whole_wherever_a_file_is_split(
+    spark, tmp_path, line_ending, characters, any_size
+):
     chance, expected = random.Random(5), []
     for name, size in {"big.csv": 400, **{f"small{n}.csv": 3 for n in range(9)}}.items():
         records = []
         for _ in range(size):
             line = io.StringIO()
             lengths = chance.choices([0, 1, 2, 5, 300], [9, 9, 9, 9, 1], k=3)
-            csv.writer(line).writerow("".join(chance.choices('\u00e9,"\n', k=k)) for k in lengths)
+            csv.writer(line).writerow("".join(chance.choices(characters, k=k)) for k in lengths)
             records.append(line.getvalue().removesuffix("\r\n"))
         (tmp_path / name).write_bytes(line_ending.join(records).encode())
         expected += [(name, number, record) for number, record in enumerate(records)]
 
     with default_settings(spark, TINY_SPLITS):
-        assert tuples(csv_files.read_records(spark, str(tmp_path))) == expected
+        files = read_csv_files(spark, str(tmp_path))
+        assert tuples(files.records) == expected
+        assert tuples(files.headers) == [(name, text, None) for name, n, text in expected if not n]
 
 
-@pytest.mark.parametrize(
-    "rest",
-    ['3,"4\n' + "5,6\n" * 20, '3,"4\n5,6\n', '3,4" wide\n5,6\n7,8" high\n9,10\n'],
-    ids=["never closed", "open at the end", "inside two cells"],
-)
-def test_a_stray_quote_stops_the_read_instead_of_losing_records(spark, tmp_path, monkeypatch, rest):
+def test_stray_quotes_are_read_as_pythons_csv_reader_does(spark, tmp_path, output):
+    chance = random.Random(7)
+    body = "".join(chance.choices(['"', '""', ",", "\n", "x", "y "], k=4000)) + '\nz",z\n'
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text(f"remark,loan_status,id\n{body}")
+    expected = [
+        (number, *(cell or None for cell in [*row, "", "", ""][:3]))
+        for number, row in enumerate(csv.reader(io.StringIO(body)), 1)
+    ]
+    with default_settings(spark, TINY_SPLITS):
+        landed = land_files(read_csv_files(spark, str(tmp_path / "in")), output)
+    assert tuples(landed, "record_no", "remark", "loan_status", "id") == expected
+
+
+def test_a_broken_file_is_rejected_alone_and_names_may_repeat(
+    spark, tmp_path, output, monkeypatch, caplog
+):
     monkeypatch.setattr(csv_files, "MOST_LINES_PER_RECORD", 10)
-    (tmp_path / "broken.csv").write_text(f"a,b\n1,2\n{rest}")
-    with pytest.raises(DataError, match="record 2 of broken.csv"):
-        csv_files.read_records(spark, str(tmp_path))
+    bodies = {
+        "long.csv": ('"' + "\n" * 20 + '",Default\n', "overlong_record"),
+        "open.csv": ('x,Default\n"y,Default\n', "unclosed_quote"),
+        "q 1+é/loans.csv": ('5" pipe fitter,Default\n', "ok"),
+        "q=2/deep/loans.csv": ('"two\nlines",Fully Paid\n', "ok"),
+    }
+    for name, (body, _) in bodies.items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_text(f"emp_title,loan_status\n{body}")
+    loaded = load_files(read_csv_files(spark, str(tmp_path / "in")), output)
+    assert tuples(loaded, "file_id", "loan_status") == list(zip(list(bodies)[2:], [1, 0]))
+    verdicts = tuples(spark.read.parquet(output.location("files")), "file_id", "verdict")
+    assert verdicts == [(name, verdict) for name, (_, verdict) in bodies.items()]
+    assert "2 files are rejected and 2 lack columns, of 4" in caplog.text
+
+
+def test_a_capped_read_stores_only_the_first_records(spark, tmp_path, output):
+    (tmp_path / "a.csv").write_text("id,loan_status\n" + "Notes\n" * 60 + "7,Default\n" * 900)
+    with default_settings(spark, TINY_SPLITS):
+        files = read_csv_files(spark, str(tmp_path / "*.csv"), row_cap=30)
+    assert files.records.count() == 1 + 60 + 30
+    loaded = load_files(files, output, row_cap=30)
+    assert tuples(loaded, "file_id", "record_no") == [("a.csv", n) for n in range(61, 91)]
+
+
+def test_files_that_are_split_anew_stop_the_job(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("loan_status\n" + "Default\n" * 900)
+    files = read_csv_files(spark, str(tmp_path))
+    with default_settings(spark, TINY_SPLITS), pytest.raises(
+        PySparkException, match="splits changed"
+    ):
+        files.records.collect()
 
 
 def test_a_folder_of_differing_files_loads_as_one_table(spark, tmp_path, output, caplog):
@@ -64,7 +112,7 @@ def test_a_folder_of_differing_files_loads_as_one_table(spark, tmp_path, output,
         pack = gzip.compress if name.endswith(".gz") else bytes
         (tmp_path / "in" / name).write_bytes(pack(content.encode()))
 
-    loaded = load_files(csv_files.read_records(spark, str(tmp_path / "in")), output)
+    loaded = load_files(read_csv_files(spark, str(tmp_path / "in")), output)
 
     assert tuples(loaded, "file_id", "record_no", "int_rate", "fico_range_low", "loan_status") == [
         ("a.csv", 2, 9.0, 700.0, 0),
@@ -81,10 +129,10 @@ def test_a_folder_of_differing_files_loads_as_one_table(spark, tmp_path, output,
 
 def test_a_strict_load_names_the_record_with_an_unreadable_percent(spark, tmp_path, output):
     (tmp_path / "a.csv").write_text("int_rate,loan_status\n9%,Fully Paid\nten,Current\n")
-    records = csv_files.read_records(spark, str(tmp_path / "a.csv"))
+    files = read_csv_files(spark, str(tmp_path / "a.csv"))
     with pytest.raises(DataError, match="'a.csv', 'record_no': 2, 'int_rate': 'ten'"):
-        load_files(records, output, strict=True)
-    assert load_files(records, output, row_cap=1, strict=True).count() == 1
+        load_files(files, output, strict=True)
+    assert load_files(files, output, row_cap=1, strict=True).count() == 1
 
 
 def test_the_synthetic_book_has_its_stated_shape(spark):
