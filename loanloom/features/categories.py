@@ -1,5 +1,7 @@
 """Numbering the texts of a column, in a way that can be reused on later data."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,12 +21,22 @@ def code_table(loans: DataFrame) -> DataFrame:
 
     Texts are taken exactly as they are: case, white space and Unicode form all tell them apart.
     """
-    counts = (
-        loans.select([_category(name).alias(name) for name in CODED_FEATURES])
-        .unpivot([], list(CODED_FEATURES), *_CODE_KEY)
-        .groupBy(*_CODE_KEY)
+    return codes_of(category_counts(loans))
+
+
+def category_counts(loans: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The `loan_count` of each category of the coded columns, within groups `by` other columns."""
+    return (
+        loans.select(*by, *(_category(name).alias(name) for name in CODED_FEATURES))
+        .unpivot(list(by), list(CODED_FEATURES), *_CODE_KEY)
+        .groupBy(*by, *_CODE_KEY)
         .agg(F.count("*").alias("loan_count"))
     )
+
+
+def codes_of(counts: DataFrame) -> DataFrame:
+    """The `code_table` of the loans behind any rows of `category_counts`."""
+    counts = counts.groupBy(*_CODE_KEY).agg(F.sum("loan_count").alias("loan_count"))
     ranks = ranked_labels(counts, ["column_name"], "category")
     return ranks.select(*_CODE_KEY, F.col("rank").cast("int").alias("code"), "loan_count")
 

@@ -20,12 +20,22 @@ from loanloom.operators.sampling import (
 )
 from loanloom.schema import LABEL, LOAN_COLUMNS, LOAN_KEY, OWN_VALUES, require_columns
 from loanloom.sinks.outputs import OutputFolder
-from loanloom.workspace import staged, together
+from loanloom.workspace import measured, staged, together
 
 IS_TRAINING = "split = 'train'"
 IS_TEST = "split = 'test'"
 
 
+@dataclass(frozen=True)
+class Census:
+    """The size of a book, and whether both its sets have both outcomes."""
+
+    loans: int
+    default_rate: float
+    balanced_rows: int
+    has_all_outcomes: bool
+
+
 @dataclass(frozen=True)
 class ModelInputs:
     """A book made ready for training.
@@ -37,6 +47,7 @@ class ModelInputs:
     loans: DataFrame
     keys: Sequence[str]
     preprocessor: Preprocessor
+    census: Census
 
     @classmethod
     def prepare(
@@ -69,7 +80,14 @@ class ModelInputs:
             jobs = {"draw": draw, "fit": lambda: Preprocessor.fit(loans)}
             (_, drawn), preprocessor = together(loans.sparkSession, jobs).values()
         features = preprocessor.transform(drawn, keys, [LABEL, "split", "copies", "own"])
-        return cls(staged(features), keys, preprocessor)
+        features, seen = measured(
+            features,
+            loans=F.count("*"),
+            default_rate=F.avg(LABEL),
+            balanced_rows=F.sum("copies"),
+            has_all_outcomes=F.size(F.collect_set(F.concat("split", LABEL))) == 4,
+        )
+        return cls(staged(features), keys, preprocessor, Census(**seen.get))
 
     @cached_property
     def scaler(self) -> Scaler:

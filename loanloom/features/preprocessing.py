@@ -2,17 +2,25 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanloom.features.categories import CODED_FEATURES, code_lookup, code_table, encode
+from loanloom.features.categories import (
+    CODED_FEATURES,
+    category_counts,
+    code_lookup,
+    code_table,
+    codes_of,
+    encode,
+)
 from loanloom.functions.columns import at_place, mapped, stacked
 from loanloom.functions.numeric import present
 from loanloom.functions.risk import TERM_MONTHS
 from loanloom.operators.lookup import Lookup
-from loanloom.operators.quantiles import column_medians
+from loanloom.operators.quantiles import column_medians, column_quantiles, medians_before
 from loanloom.schema import (
     FEATURES,
     GRADES,
@@ -24,7 +32,7 @@ from loanloom.schema import (
     require_columns,
 )
 from loanloom.sinks.outputs import OutputFolder
-from loanloom.workspace import measured, small_frame, together
+from loanloom.workspace import measured, settled, small_frame, together
 
 # Years in the job for each length that exports state, and the value for any other text.
 JOB_YEARS = {"< 1 year": 0, "1 year": 1, **{f"{n} years": n for n in range(2, 10)}, "10+ years": 10}
@@ -51,6 +59,32 @@ class Preprocessor:
         }
         return cls(**together(loans.sparkSession, jobs))
 
+    @classmethod
+    def fit_before(cls, loans: DataFrame, period: str, limits: Sequence[int]) -> dict[int, Self]:
+        """For each of `limits`, the `fit` on the loans whose `period` lies before it.
+
+        That takes the passes of a single fit. A limit is left out if a feature has no value yet.
+        """
+        spark, own = loans.sparkSession, _own_features()
+        features = loans.withColumns(own)
+        found = medians_before(features, list(own), period, limits) if limits else {}
+        medians = {limit: known for limit, known in found.items() if len(known) == len(own)}
+        if not medians:
+            return {}
+        ratios = {
+            f"ratio_{limit}": F.when(F.col(period) < limit, _income_to_loan(known["annual_inc"]))
+            for limit, known in medians.items()
+        }
+        ratios = column_quantiles(features.withColumns(ratios), list(ratios), [0.5])
+        counts = settled(category_counts(loans, [period]))
+
+        def fitted(limit: int) -> Self:
+            codes = code_lookup(codes_of(counts.where(F.col(period) < limit)))
+            return cls(medians[limit] | {"inc_to_loan": ratios[f"ratio_{limit}"][0]}, codes)
+
+        complete = (limit for limit in medians if f"ratio_{limit}" in ratios)
+        return together(spark, {limit: partial(fitted, limit) for limit in complete})
+
     def with_gaps(self, loans: DataFrame) -> DataFrame:
         """`loans` with all features, null wherever `transform` would put the median."""
         return (

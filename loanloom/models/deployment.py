@@ -1,5 +1,6 @@
 """A forest trained on the whole book, saved with its preprocessing, to score new applications."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -7,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.decisions.pricing import Policy, price
+from loanloom.features.model_inputs import ModelInputs
 from loanloom.features.preprocessing import Preprocessor
 from loanloom.functions.draws import DEFAULT_SEED
 from loanloom.models.forest import ForestModel, ForestSettings
-from loanloom.operators.sampling import bootstrap_copies, one_row_per_copy
-from loanloom.schema import LABEL, LOAN_KEY
+from loanloom.models.training import fit_forest
+from loanloom.schema import LOAN_KEY
 from loanloom.sinks.outputs import OutputFolder
 from loanloom.sources.tables import distinct_applications
-from loanloom.workspace import staged
 
 
 @dataclass(frozen=True)
@@ -26,14 +27,15 @@ class ApplicationScorer:
 
     @classmethod
     def fit(
-        cls, loans: DataFrame, settings: ForestSettings = ForestSettings(), seed: int = DEFAULT_SEED
+        cls,
+        loans: DataFrame,
+        settings: ForestSettings = ForestSettings(),
+        seed: int = DEFAULT_SEED,
+        keys: Sequence[str] = LOAN_KEY,
     ) -> Self:
-        """Train on all `loans`, balanced."""
-        preprocessor = Preprocessor.fit(loans)
-        drawn = bootstrap_copies(loans, LOAN_KEY, seed)
-        features = staged(preprocessor.transform(drawn, keep=[LABEL, "copies"]))
-        balanced = one_row_per_copy(features, LOAN_KEY)
-        return cls(preprocessor, ForestModel.fit(balanced, LOAN_KEY, settings, seed))
+        """Train on all `loans`, which `keys` identify, balanced."""
+        inputs = ModelInputs.prepare(loans, keys, seed, test_share=0)
+        return cls(inputs.preprocessor, fit_forest(inputs, settings, seed))
 
     def score(self, applications: DataFrame, policy: Policy = Policy()) -> DataFrame:
         """Each application once, with probability, tier, and expected loss on its own amount."""
@@ -47,10 +49,9 @@ class ApplicationScorer:
     def save(self, spark: SparkSession, output: OutputFolder) -> None:
         """Write the medians, the category codes and the forest."""
         self.preprocessor.save(output)
-        self.forest.save(spark, output.child("forest"))
+        self.forest.save(spark, output)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: OutputFolder) -> Self:
         """Read back what `save` wrote."""
-        forest = ForestModel.load(spark, folder.child("forest"))
-        return cls(Preprocessor.load(spark, folder), forest)
+        return cls(Preprocessor.load(spark, folder), ForestModel.load(folder))

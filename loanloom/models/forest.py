@@ -1,17 +1,9 @@
-"""The random forest, grown by MLlib.
+"""The random forest, grown by MLlib: rows are binned once, and all trees share each pass."""
 
-The trees of a forest are independent, so it is grown as several groves side by side, each from all
-the rows, and their votes are averaged. That is the same model, and trains faster: every task ships
-split statistics for each open node, and groves fill the cluster with fewer tasks per node.
-"""
-
-import random
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 from typing import Self
 
-import numpy as np
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -20,61 +12,76 @@ from pyspark.sql import functions as F
 from loanloom.functions.draws import DEFAULT_SEED
 from loanloom.schema import FEATURES, LABEL
 from loanloom.sinks.outputs import OutputFolder
-from loanloom.workspace import ROWS_PER_TASK, jobs_to_fill_cluster, small_frame, together
+from loanloom.workspace import ROWS_PER_TASK, small_frame
 
-TREES_PER_GROVE = 25
+# A small set is spread over up to this many tasks, as far as each gets so many rows. Every task
+# ships split statistics for all open nodes, so smaller tasks would cost more than they gain.
+_FEW_TASKS, _LEAST_TASK_ROWS = 8, 10_000
 
 # Column metadata that spares MLlib a pass over the data to count the classes.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 # Loans that are alike in these features take much the same way down most trees, so handling them
 # one after the other finds the nodes in the processor's caches.
 _ALIKE = ("grade_num", "term_num", "fico_range_low", "int_rate")
-_CONTENTS_SCHEMA = "grove string"
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The size of a random forest. Splits are sought among `bins` quantiles of a feature."""
+    """The size of a random forest. Splits are sought among `bins` quantiles of a feature.
+
+    A pass splits as many nodes as fit into `task_memory_mb`, so more memory means fewer passes.
+    """
 
     trees: int = 200
     max_depth: int = 10
     min_leaf_rows: int = 20
-    bins: int = 32
+    bins: int = 128
+    task_memory_mb: int = 256
 
 
 @dataclass(frozen=True)
 class ForestModel:
     """A random forest. It trains and scores on the same unscaled features."""
 
-    groves: dict[str, RandomForestClassificationModel]
+    trees: RandomForestClassificationModel
 
     @classmethod
     def fit(
         cls,
         balanced: DataFrame,
         keys: Sequence[str],
+        size: int,
         settings: ForestSettings = ForestSettings(),
         seed: int = DEFAULT_SEED,
     ) -> Self:
-        """Grow Gini trees on bootstrap samples of rows that `keys` and `copy_no` identify.
+        """Grow Gini trees on bootstrap samples of `size` rows that `keys` and `copy_no` identify.
 
         MLlib draws its samples by position. The rows are therefore laid out by key, in a number of
-        partitions that follows from their count, so that storage and retries can't change a draw.
+        partitions that follows from their count alone, so a seed gives one model on any cluster.
         """
-        spark, row, size = balanced.sparkSession, (*keys, "copy_no"), balanced.count()
-        tasks = size // ROWS_PER_TASK + 1
-        laid_out = balanced.repartition(tasks, *row).sortWithinPartitions(*_ALIKE, *row)
+        row = (*keys, "copy_no")
+        laid_out = balanced.repartition(
+            forest_tasks(size), *row
+        ).sortWithinPartitions(*_ALIKE, *row)
         label = F.col(LABEL).cast("double").alias("label", metadata=_TWO_CLASSES)
         vectors = _with_vector(laid_out).select("features", label).persist()
-
-        seeds, jobs = random.Random(seed), {}
-        for number, first_tree in enumerate(range(0, settings.trees, TREES_PER_GROVE)):
-            trees, name = min(TREES_PER_GROVE, settings.trees - first_tree), f"grove_{number:04d}"
-            jobs[name] = partial(_grow, vectors, name, trees, settings, seeds.getrandbits(31))
-        # Each grove caches its own binned copy of the rows, so only enough run to fill the cluster.
-        at_once = jobs_to_fill_cluster(spark, size)
+        learner = RandomForestClassifier(
+            rawPredictionCol="",
+            predictionCol="",
+            numTrees=settings.trees,
+            maxDepth=settings.max_depth,
+            minInstancesPerNode=settings.min_leaf_rows,
+            maxBins=settings.bins,
+            maxMemoryInMB=settings.task_memory_mb,
+            featureSubsetStrategy="sqrt",
+            impurity="gini",
+            cacheNodeIds=True,
+            checkpointInterval=-1,
+            seed=seed,
+        )
         try:
-            return cls(together(spark, jobs, at_once))
+            # A copy leaves the training summary behind, which holds the session and can't travel.
+            return cls(learner.fit(vectors).copy())
         finally:
             vectors.unpersist()
 
@@ -85,62 +92,31 @@ class ForestModel:
         """
         cores = features.sparkSession.sparkContext.defaultParallelism
         dealt_out = features.repartition(max(cores, features.count() // ROWS_PER_TASK))
-        scored, votes, trees = _with_vector(dealt_out.sortWithinPartitions(*_ALIKE)), F.lit(0.0), 0
-        for name, grove in self.groves.items():
-            scored = grove.transform(scored)
-            votes += vector_to_array(name)[1] * grove.getNumTrees
-            trees += grove.getNumTrees
-        return scored.withColumn(into, votes / trees).drop("features", *self.groves)
+        scored = self.trees.transform(_with_vector(dealt_out.sortWithinPartitions(*_ALIKE)))
+        return scored.withColumn(
+            into, vector_to_array("probability")[1]
+        ).drop("features", "probability")
 
     def importances(self, spark: SparkSession, top: int = len(FEATURES)) -> DataFrame:
         """The `top` features by their share of the decrease in impurity, ties by name."""
-        weights = np.sum(
-            [g.featureImportances.toArray() * g.getNumTrees for g in self.groves.values()], axis=0
-        )
-        shares = zip(FEATURES, (weights / (weights.sum() or 1)).tolist())
+        shares = zip(FEATURES, self.trees.featureImportances.toArray().tolist())
         ranked = sorted(shares, key=lambda share: (-share[1], share[0]))[:top]
         rows = [(position, *share) for position, share in enumerate(ranked, 1)]
         return small_frame(spark, rows, "position int, feature string, importance double")
 
     def save(self, spark: SparkSession, output: OutputFolder) -> None:
-        """Write each grove in MLlib's format, and then the table of `contents` that lists them."""
-        jobs = {
-            name: partial(grove.write().overwrite().save, output.claim(spark, name))
-            for name, grove in self.groves.items()
-        }
-        together(spark, jobs)
-        output.table("contents", small_frame(spark, zip(self.groves), _CONTENTS_SCHEMA))
+        """Write the output `forest`, in MLlib's format."""
+        self.trees.write().overwrite().save(output.claim(spark, "forest"))
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: OutputFolder) -> Self:
+    def load(cls, folder: OutputFolder) -> Self:
         """Read back what `save` wrote."""
-        contents = spark.read.schema(_CONTENTS_SCHEMA).parquet(folder.location("contents"))
-        jobs = {
-            name: partial(RandomForestClassificationModel.load, folder.location(name))
-            for (name,) in sorted(contents.collect())
-        }
-        return cls(together(spark, jobs))
-
-
-def _grow(
-    vectors: DataFrame, name: str, trees: int, settings: ForestSettings, seed: int
-) -> RandomForestClassificationModel:
-    grove = RandomForestClassifier(
-        probabilityCol=name,
-        rawPredictionCol="",
-        predictionCol="",
-        numTrees=trees,
-        maxDepth=settings.max_depth,
-        minInstancesPerNode=settings.min_leaf_rows,
-        maxBins=settings.bins,
-        featureSubsetStrategy="sqrt",
-        impurity="gini",
-        cacheNodeIds=True,
-        checkpointInterval=-1,
-        seed=seed,
-    ).fit(vectors)
-    # A copy leaves the training summary behind, which holds the session and can't go to executors.
-    return grove.copy()
+        return cls(RandomForestClassificationModel.load(folder.location("forest")))
+
+
+def forest_tasks(size: int) -> int:
+    """Over how many tasks a forest's `size` training rows are spread."""
+    return max(min(size // _LEAST_TASK_ROWS + 1, _FEW_TASKS), size // ROWS_PER_TASK)
 
 
 def _with_vector(features: DataFrame) -> DataFrame:

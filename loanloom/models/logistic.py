@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 from pyspark.ml.classification import LogisticRegression
@@ -12,10 +13,14 @@ from pyspark.sql import functions as F
 from loanloom.features.scaling import Scaler
 from loanloom.functions.numeric import logistic
 from loanloom.schema import FEATURES, LABEL, DataError
+from loanloom.sinks.outputs import OutputFolder
 from loanloom.workspace import small_frame
 
 DEFAULT_C = 0.5
 MAX_ITERATIONS = 500
+# The fit stops once the loss falls by less than this share. The finer one is for pricing single
+# loans, whose outlying fields magnify any error in a coefficient.
+TOLERANCE, FINE_TOLERANCE = 1e-6, 1e-12
 
 
 @dataclass(frozen=True)
@@ -28,7 +33,12 @@ class LogisticModel:
 
     @classmethod
     def fit(
-        cls, features: DataFrame, scaler: Scaler, c: float = DEFAULT_C, weight: str | None = None
+        cls,
+        features: DataFrame,
+        scaler: Scaler,
+        c: float = DEFAULT_C,
+        weight: str | None = None,
+        tolerance: float = TOLERANCE,
     ) -> Self:
         """Minimise half the sum of squared coefficients plus `c` times the summed log loss.
 
@@ -47,6 +57,7 @@ class LogisticModel:
             regParam=1 / (c * size),
             standardization=False,
             maxIter=MAX_ITERATIONS,
+            tol=tolerance,
         ).fit(features.select(vector, LABEL, times.alias("times")))
         coefficients = dict(zip(FEATURES, fitted.coefficients.toArray().tolist()))
         return cls(scaler, fitted.intercept, coefficients)
@@ -61,3 +72,19 @@ class LogisticModel:
         terms = {"intercept": self.intercept, **self.coefficients}
         rows = [(name, value, math.exp(value)) for name, value in terms.items()]
         return small_frame(spark, rows, "feature string, coefficient double, odds_ratio double")
+
+    def save(self, spark: SparkSession, output: OutputFolder) -> None:
+        """Write the tables `scaler` and `logistic_coefficients`."""
+        tables = {"scaler": self.scaler.figures, "logistic_coefficients": self.figures}
+        output.tables(spark, {name: partial(figures, spark) for name, figures in tables.items()})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: OutputFolder) -> Self:
+        """Read back what `save` wrote."""
+
+        def by_feature(table: str, figure: str) -> dict[str, float]:
+            return dict(spark.read.parquet(folder.location(table))["feature", figure].collect())
+
+        scaler = Scaler(by_feature("scaler", "mean"), by_feature("scaler", "deviation"))
+        coefficients = by_feature("logistic_coefficients", "coefficient")
+        return cls(scaler, coefficients.pop("intercept"), coefficients)

@@ -11,6 +11,7 @@ from loanloom.functions.risk import predicted_default
 from loanloom.models import training
 from loanloom.models.calibration import calibrated_intercepts
 from loanloom.models.deployment import ApplicationScorer
+from loanloom.models.isotonic import recalibrate
 from loanloom.models.logistic import LogisticModel
 from loanloom.models.scorecard import CONSUMER_BOOK_INTERCEPT, STANDARD_INTERCEPT, Scorecard
 from loanloom.models.validation import walk_forward
@@ -94,6 +95,12 @@ def walk_forward_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return walk_forward(read_table(spark, data_dir, "loans"))
 
 
+def recalibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outside models' scores, mapped to the default rates they have stood for, and priced."""
+    scores, loans = (read_table(spark, data_dir, table) for table in ("loan_scores", "loans"))
+    return recalibrate(scores, loans, OutputFolder.scratch(spark, "recalibration"))
+
+
 def score_new_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """New applications scored, tiered and priced by the book's forest, as saved and read back."""
     output = OutputFolder.scratch(spark, "applications")

@@ -34,7 +34,9 @@ def fit_forest(
     inputs: ModelInputs, settings: ForestSettings = ForestSettings(), seed: int = DEFAULT_SEED
 ) -> ForestModel:
     """The forest of the balanced training set."""
-    return ForestModel.fit(inputs.balanced, inputs.keys, settings, seed)
+    return ForestModel.fit(
+        inputs.balanced, inputs.keys, inputs.census.balanced_rows, settings, seed
+    )
 
 
 @dataclass(frozen=True)
@@ -157,7 +159,6 @@ def compare_settings(
 
 def _checked_train_rows(inputs: ModelInputs) -> int:
     """The size of the balanced set, once it is sure that both sets have both outcomes."""
-    groups = inputs.loans.groupBy("split", LABEL).sum("copies").collect()
-    if len(groups) < 4:
+    if not inputs.census.has_all_outcomes:
         raise DataError("training and test loans must each include paid and defaulted ones")
-    return sum(copies for *_, copies in groups)
+    return inputs.census.balanced_rows

@@ -1,20 +1,35 @@
-"""Validating the logistic model through time, as it would have been used."""
+"""Validating models on loans that they never saw: through time, and fold by fold."""
 
 import logging
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.evaluation.ranking import ranking_metrics
+from loanloom.features.model_inputs import ModelInputs
 from loanloom.features.preprocessing import Preprocessor
 from loanloom.features.scaling import Scaler
+from loanloom.functions.draws import DEFAULT_SEED
+from loanloom.models.forest import ForestSettings, forest_tasks
 from loanloom.models.logistic import DEFAULT_C, LogisticModel
-from loanloom.schema import LABEL, DataError
-from loanloom.workspace import jobs_to_fill_cluster, small_frame, staged, together
+from loanloom.models.training import FOREST, LOGISTIC, fit_forest, fit_logistic
+from loanloom.operators.sampling import stratified_folds
+from loanloom.schema import LABEL, LOAN_COLUMNS, LOAN_FIELDS, LOAN_KEY, DataError, require_columns
+from loanloom.workspace import (
+    ROWS_PER_TASK,
+    jobs_to_fill_cluster,
+    measured,
+    small_frame,
+    staged,
+    together,
+)
 
 log = logging.getLogger(__name__)
 
+FOLDS = 5
+
 _SCORES_SCHEMA = "test_year int, train_count bigint, actual_default int, default_prob double"
 
 
@@ -22,16 +37,33 @@ def walk_forward(loans: DataFrame, c: float = DEFAULT_C) -> DataFrame:
     """For each year of issue, how a model trained on all earlier loans does on that year's.
 
     Medians, codes and scaling are fitted on the earlier loans too, so nothing leaks backwards. A
-    year is left out if those lack an outcome or all values of a feature.
+    year is left out if those lack an outcome or all values of a feature. `loans` are read once,
+    into a table by year, and all years share the passes that find medians and codes.
     """
     spark = loans.sparkSession
-    dated = loans.where("issue_date IS NOT NULL")
-    years = dict(dated.groupBy(F.year("issue_date")).count().collect())
-    folds = {
-        year: partial(_year_scores, loans, year, sum(n for y, n in years.items() if y < year), c)
-        for year in sorted(years, reverse=True)[:-1]
-    }
-    at_once = jobs_to_fill_cluster(spark, sum(years.values()))
+    dated = loans.select(*LOAN_COLUMNS, F.year("issue_date").alias("year")).dropna(subset="year")
+    dated = staged(dated, partition_by="year")
+    years = dict(dated.groupBy("year").count().collect())
+    test_years = sorted(years, reverse=True)[:-1]
+    preprocessors = Preprocessor.fit_before(dated, "year", test_years)
+    for year in set(test_years) - set(preprocessors):
+        log.warning("%d can't be validated: a feature has no earlier value", year)
+
+    def scores_of(year: int) -> DataFrame | None:
+        train, test = (
+            preprocessors[year].transform(dated.where(is_wanted), keys=[])
+            for is_wanted in (F.col("year") < year, F.col("year") == year)
+        )
+        try:
+            model = LogisticModel.fit(train, Scaler.fit(train), c)
+        except DataError as problem:
+            log.warning("%d can't be validated: %s", year, problem)
+            return None
+        train_count = sum(size for earlier, size in years.items() if earlier < year)
+        return model.score(test).select(F.lit(year), F.lit(train_count), LABEL, "default_prob")
+
+    folds = {year: partial(scores_of, year) for year in preprocessors}
+    at_once = jobs_to_fill_cluster(spark, sum(years.values()) // ROWS_PER_TASK + 1)
     scores = [fold for fold in together(spark, folds, at_once).values() if fold is not None]
     scored = staged(reduce(DataFrame.union, scores, small_frame(spark, [], _SCORES_SCHEMA)))
     return ranking_metrics(scored, ["test_year", "train_count"]).select(
@@ -44,17 +76,31 @@ def walk_forward(loans: DataFrame, c: float = DEFAULT_C) -> DataFrame:
     )
 
 
-def _year_scores(loans: DataFrame, year: int, train_count: int, c: float) -> DataFrame | None:
-    issued, new_year = F.col("issue_date"), F.make_date(F.lit(year), F.lit(1), F.lit(1))
-    train = loans.where(issued < new_year)
-    test = loans.where((issued >= new_year) & (issued < F.add_months(new_year, 12)))
-    try:
-        preprocessor = Preprocessor.fit(train)
-        features = preprocessor.transform(train)
-        model = LogisticModel.fit(features, Scaler.fit(features), c)
-    except DataError as problem:
-        log.warning("%d can't be validated: %s", year, problem)
-        return None
-    return model.score(preprocessor.transform(test)).select(
-        F.lit(year), F.lit(train_count), LABEL, "default_prob"
-    )
+def out_of_fold_scores(
+    loans: DataFrame,
+    keys: Sequence[str] = LOAN_KEY,
+    folds: int = FOLDS,
+    settings: ForestSettings = ForestSettings(),
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Each loan with its own fields, its `fold`, and a probability column for each model.
+
+    Everything that scores a fold is fitted on the other folds: medians, codes, scaling and models.
+    """
+    require_columns(loans, [*keys, *LOAN_COLUMNS])
+    spark = loans.sparkSession
+    dealt = stratified_folds(loans.select(*keys, *LOAN_COLUMNS), keys, folds, seed)
+    dealt, seen = measured(dealt, size=F.count("*"))
+    dealt = staged(dealt)
+
+    def scores_of(fold: int) -> DataFrame:
+        inputs = ModelInputs.prepare(dealt.where(F.col("fold") != fold), keys, seed, test_share=0)
+        held_out = dealt.where(F.col("fold") == fold).withColumn("own", F.struct(*LOAN_FIELDS))
+        scored = inputs.preprocessor.transform(held_out, keys, [LABEL, "fold", "own"])
+        scored = fit_logistic(inputs).score(scored, into=LOGISTIC)
+        scored = fit_forest(inputs, settings, seed).score(scored, into=FOREST)
+        return staged(scored.select(*keys, "fold", LABEL, "own.*", LOGISTIC, FOREST))
+
+    jobs = {fold: partial(scores_of, fold) for fold in range(1, folds + 1)}
+    at_once = jobs_to_fill_cluster(spark, forest_tasks(2 * seen.get["size"]))
+    return reduce(DataFrame.union, together(spark, jobs, at_once).values())

@@ -45,9 +45,11 @@ class RankSearch:
     however they repeat. Two passes usually do for millions of rows, and three for billions.
     """
 
-    def __init__(self, rows: DataFrame, columns: Sequence[str]):
+    def __init__(self, rows: DataFrame, columns: Sequence[str], bins: pd.DataFrame | None = None):
+        """Take the first look at the columns, unless its `bins` are given."""
         self._rows = rows
-        bins = _fetch_bins(_values(rows, [], columns), magnitude_bin("value", COLUMN_FINENESS))
+        if bins is None:
+            bins = _fetch_bins(_values(rows, [], columns), magnitude_bin("value", COLUMN_FINENESS))
         self._bins = {name: bins[bins["place"] == place] for place, name in enumerate(columns)}
         self.counts = {name: int(own["n"].sum()) for name, own in self._bins.items()}
 
@@ -79,21 +81,38 @@ def column_quantiles(
 
     Quantile q lies at place q * (n - 1) of the n sorted values, between its two neighbours.
     """
+    return _quantiles(RankSearch(rows, columns), shares)
 
-    def neighbours(place: float) -> tuple[int, int]:
-        return math.floor(place) + 1, math.ceil(place) + 1
-
-    search = RankSearch(rows, columns)
-    places = {name: [q * (n - 1) for q in shares] for name, n in search.counts.items() if n}
-    found = search.find(
-        (name, rank) for name in places for place in places[name] for rank in neighbours(place)
-    )
 
-    def interpolated(name: str, place: float) -> float:
-        below, above = (found[name, rank].low for rank in neighbours(place))
-        return below if below == above else (1 - place % 1) * below + place % 1 * above
+def medians_before(
+    rows: DataFrame, columns: Sequence[str], period: str, limits: Sequence[int]
+) -> dict[int, dict[str, float]]:
+    """For each of `limits`, the exact medians over the rows whose `period` lies before it.
 
-    return {name: [interpolated(name, place) for place in places[name]] for name in places}
+    All limits share every pass. The first counts each row once, by its period, and is cumulated.
+    A column without any value before a limit is left out there.
+    """
+    series = {f"{name}_{limit}": (name, limit) for name in columns for limit in limits}
+    bin_no = magnitude_bin("value", COLUMN_FINENESS)
+    bins = _count_bins(
+        _values(rows, [period], columns), ["place", period], bin_no
+    ).toArrow().to_pandas()
+    cumulated = pd.concat(
+        bins[(bins["place"] == columns.index(name)) & (bins[period] < limit)]
+        .groupby("bin")
+        .agg({"n": "sum", "low": "min", "high": "max"})
+        .assign(place=place)
+        for place, (name, limit) in enumerate(series.values())
+    )
+    earlier = {
+        key: F.when(F.col(period) < limit, F.col(name)) for key, (name, limit) in series.items()
+    }
+    found = _quantiles(RankSearch(rows.withColumns(earlier), list(series), cumulated), [0.5])
+    medians = {limit: {} for limit in limits}
+    for key, (median,) in found.items():
+        name, limit = series[key]
+        medians[limit][name] = median
+    return medians
 
 
 def column_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
@@ -142,6 +161,22 @@ def group_medians(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) ->
     )
 
 
+def _quantiles(search: RankSearch, shares: Sequence[float]) -> dict[str, list[float]]:
+    def neighbours(place: float) -> tuple[int, int]:
+        return math.floor(place) + 1, math.ceil(place) + 1
+
+    places = {name: [q * (n - 1) for q in shares] for name, n in search.counts.items() if n}
+    found = search.find(
+        (name, rank) for name in places for place in places[name] for rank in neighbours(place)
+    )
+
+    def interpolated(name: str, place: float) -> float:
+        below, above = (found[name, rank].low for rank in neighbours(place))
+        return below if below == above else (1 - place % 1) * below + place % 1 * above
+
+    return {name: [interpolated(name, place) for place in places[name]] for name in places}
+
+
 def _values(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
     return rows.select(*by, stacked(map(present, columns))).where("value IS NOT NULL")
 

@@ -20,6 +20,7 @@ TEST_SHARE = 0.2
 COPIES_PER_CHUNK = 4096
 
 _DRAWS_PER_TASK = 4_000_000
+_MOST_EQUAL_TICKETS = 16
 _BAD_LABEL = f"{LABEL} must be 0 or 1 on every row"
 
 
@@ -55,6 +56,8 @@ def stratified_split(
     Each row draws a ticket, and the lowest tickets of a label are its test rows. Only the last
     winning ticket is searched for; the rows themselves are marked where they lie, unshuffled.
     """
+    if test_share == 0:
+        return _with_split(rows, F.lit(False))
     ticket, label = Draws(keys, seed).uniform("split"), F.col(LABEL)
     tickets = {
         "_paid": F.when(label == 0, ticket),
@@ -73,6 +76,22 @@ def stratified_split(
     return _with_split(ticketed, is_test).drop(*tickets)
 
 
+def stratified_folds(
+    rows: DataFrame, keys: Sequence[str], folds: int, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Add `fold`, from 1. The rows of each label are shuffled and dealt out like cards."""
+    paid, defaulted = _label_counts(rows)
+    if folds < 2 or min(paid, defaulted) < folds:
+        raise DataError("it takes two folds or more, and a paid and a defaulted loan for each")
+    draws = Draws(keys, seed)
+    pile = draws.integer("pile", below=math.isqrt(paid + defaulted))
+    cards = rows.withColumns({"_card": F.lit(1), "_ticket": draws.uniform("fold")})
+    dealt = totals_by_block(cards, [LABEL], pile, ["_ticket", *keys], ["_card"])
+    return dealt.select(
+        *rows.columns, (F.col("_card_running") % folds + 1).cast("int").alias("fold")
+    )
+
+
 def bootstrap_copies(rows: DataFrame, keys: Sequence[str], seed: int = DEFAULT_SEED) -> DataFrame:
     """Add `copies`, how often each row is in a set that has both labels equally often.
 
@@ -80,10 +99,7 @@ def bootstrap_copies(rows: DataFrame, keys: Sequence[str], seed: int = DEFAULT_S
     often as there are rows with label 0, even if that is less often than their own number.
     """
     is_paid, is_defaulted = F.col(LABEL) == 0, F.col(LABEL) == 1
-    counts = rows.select(F.count_if(is_paid), F.count_if(is_defaulted), F.count("*"))
-    paid, defaulted, size = counts.first()
-    if paid + defaulted < size:
-        raise DataError(_BAD_LABEL)
+    paid, defaulted = _label_counts(rows)
     if not defaulted:
         raise DataError("there is no defaulted loan to draw from")
 
@@ -124,6 +140,14 @@ def one_row_per_copy(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return chunks.withColumn("copy_no", F.explode(numbers)).drop("copies", "_first")
 
 
+def _label_counts(rows: DataFrame) -> tuple[int, int]:
+    counts = (F.count_if(F.col(LABEL) == label) for label in (0, 1))
+    paid, defaulted, size = rows.select(*counts, F.count("*")).first()
+    if paid + defaulted < size:
+        raise DataError(_BAD_LABEL)
+    return paid, defaulted
+
+
 def _with_split(rows: DataFrame, is_test: Column) -> DataFrame:
     return rows.withColumn("split", F.when(is_test, "test").otherwise("train"))
 
@@ -136,6 +160,8 @@ def _wins_place(ticketed: DataFrame, keys: Sequence[str], last: Span, places_lef
     ticket = F.col(last.column)
     if places_left == last.count:
         return ticket <= last.low
+    if last.count > _MOST_EQUAL_TICKETS:
+        raise DataError(f"many rows have the same {', '.join(keys)}, which must identify a row")
     cutoff = ticketed.where(ticket == last.low).select(*keys).orderBy(*keys).take(places_left)[-1]
     last_key = F.struct(*(F.lit(cutoff[key]).alias(key) for key in keys))
     return (ticket < last.low) | ((ticket == last.low) & (F.struct(*keys) <= last_key))

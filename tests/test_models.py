@@ -14,13 +14,14 @@ from loanloom.models import queries, training
 from loanloom.models.calibration import calibrated_intercepts
 from loanloom.models.deployment import ApplicationScorer
 from loanloom.models.forest import ForestSettings
+from loanloom.models.isotonic import ScoreMapping
 from loanloom.models.logistic import LogisticModel
 from loanloom.models.scorecard import Scorecard
+from loanloom.models.validation import walk_forward
 from loanloom.schema import FEATURES, DataError
 from loanloom.sources.tables import distinct_applications, read_table
-from tests.support import fetch, loans, newton_fit, pairwise_auc, run_sql, tuples
+from tests.support import fetch, loans, newton_fit, pairwise_auc, run_sql, spread, tuples
 
-# Two groves, of unequal size.
 SMALL_FOREST = ForestSettings(trees=30, max_depth=6)
 
 
@@ -91,7 +92,7 @@ def test_both_models_rank_held_out_loans_well(spark, models, output):
 
 def test_importances_add_up_and_find_the_rate(spark, models):
     found = fetch(models.forest.importances(spark), "position")
-    assert sum(grove.getNumTrees for grove in models.forest.groves.values()) == SMALL_FOREST.trees
+    assert models.forest.trees.getNumTrees == SMALL_FOREST.trees
     assert found["importance"].sum() == pytest.approx(1)
     assert found["importance"].is_monotonic_decreasing
     assert "int_rate" in set(found["feature"][:5])
@@ -158,6 +159,58 @@ def test_each_year_is_judged_by_a_model_of_the_years_before(spark, odd_dir):
         assert year.auc == pytest.approx(pairwise_auc(scores, test["loan_status"]), rel=2e-3)
 
 
+def test_all_years_share_one_read_of_the_book_and_get_exact_medians(spark, book):
+    reads = spark.sparkContext.accumulator(0)
+
+    def count_reads(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    early = book.where("issue_date < '2014-01-01'")
+    assert walk_forward(early.mapInArrow(count_reads, book.schema)).count() == 2
+    assert reads.value == early.count()
+
+    dated = book.selectExpr("*", "year(issue_date) AS year")
+    fitted = Preprocessor.fit_before(dated, "year", [1990, 2013, 2017])
+    assert list(fitted) == [2013, 2017]
+    for year, shared in fitted.items():
+        alone = Preprocessor.fit(dated.where(f"year < {year}"))
+        assert shared.medians == alone.medians
+        assert tuples(shared.codes.table) == tuples(alone.codes.table)
+
+
+def test_recalibration_equals_the_max_min_formula(spark, odd_dir, any_size):
+    found = fetch(queries.recalibrate_scores(spark, odd_dir), "model_name", "loan_id")
+    matched = """FROM loan_scores JOIN loans USING (loan_id)
+        WHERE NOT isnan(default_prob) ORDER BY model_name, loan_id"""
+    matched = run_sql(matched, odd_dir).to_pandas(date_as_object=False)
+    assert list(found["in_fit"]) == list(matched["issue_date"] < "2018-01-01")
+    for name, own in found.groupby("model_name"):
+        fit = matched.loc[own.index[own["in_fit"]]].groupby("default_prob")["loan_status"]
+        if not len(fit):
+            assert own["calibrated_prob"].isna().all() and set(own["risk_tier"]) == {"High"}
+            continue
+        sums, sizes = (np.cumsum([0, *figure]) for figure in (fit.sum(), fit.size()))
+        values = [
+            ((sums[k:] - sums[:k, None]) / (sizes[k:] - sizes[:k, None])).min(axis=1).max()
+            for k in range(1, len(sums))
+        ]
+        expected = np.interp(own["default_prob"], fit.size().index, values)
+        np.testing.assert_allclose(own["calibrated_prob"], expected, atol=1e-12, err_msg=name)
+        np.testing.assert_allclose(own["el"], expected * 0.6 * matched["loan_amnt"][own.index])
+        tiers = np.array(["Low", "Medium", "High"])[np.digitize(expected.round(9), [0.15, 0.35])]
+        assert list(own["risk_tier"]) == list(tiers)
+
+
+def test_a_mapping_is_level_in_pools_and_straight_between_them(spark):
+    past = {"default_prob": [0.2, 0.3, 0.4, 0.4, 0.8], "actual_default": [0, 1, 0, 0, 1]}
+    mapping = ScoreMapping.fit(spread(spark, model_name=["a"] * 5, **past))
+    asked = spread(spark, model_name="aaaaab", default_prob=[0.0, 0.25, 0.35, 0.6, 1.0, 0.5])
+    found = [value for *_, value in tuples(mapping.apply(asked))]
+    assert found == pytest.approx([0, 1 / 6, 1 / 3, 2 / 3, 1, None])
+
+
 def test_the_saved_forest_scores_as_before_and_like_the_scorecard(spark, book, medium_dir, output):
     applications = read_table(spark, medium_dir, "applications")
     scorer = ApplicationScorer.fit(book, SMALL_FOREST)
