@@ -11,21 +11,27 @@ from loanloom.decisions.thresholds import ThresholdGrid
 from loanloom.functions.draws import DEFAULT_SEED
 from loanloom.ingest.cleaning import clean_exports
 from loanloom.ingest.current_loans import CurrentLoans
-from loanloom.ingest.export_files import load_files
+from loanloom.ingest.export_files import RECORD_KEYS, land_files, load_files
+from loanloom.ingest.history import StatusHistory
 from loanloom.ingest.servicing import LoanStatuses
 from loanloom.models.deployment import ApplicationScorer
 from loanloom.models.forest import ForestSettings
+from loanloom.models.isotonic import FIT_BEFORE, recalibrate
 from loanloom.models.scorecard import APPROVAL_THRESHOLD, CONSUMER_BOOK_INTERCEPT, Scorecard
+from loanloom.models.validation import FOLDS
 from loanloom.plans import decision_run, risk_run
+from loanloom.plans.open_book_run import run_on_open_book
 from loanloom.plans.profile_run import profile_exports
-from loanloom.schema import DataError
+from loanloom.plans.validation_run import run_cross_validation
+from loanloom.schema import LOAN_COLUMNS, LOAN_KEY, DataError, require_columns, require_keys
 from loanloom.sinks.folders import size_in_bytes
 from loanloom.sinks.outputs import OutputFolder
-from loanloom.sources.csv_files import read_records
-from loanloom.sources.synthetic import DEFAULT_SIZE, synthetic_loans
+from loanloom.sources.csv_files import CsvFiles, read_csv_files, stored_csv_files
+from loanloom.sources.synthetic import synthetic_loans
 from loanloom.streaming import applications, statuses
 from loanloom.streaming.exports import ExportCleaning
 from loanloom.streaming.feeds import arrivals
+from loanloom.streaming.grades import GradeDefaultRates
 from loanloom.streaming.jobs import StreamJob
 from loanloom.streaming.scores import LiveSweep
 from loanloom.tuning import default_settings, shuffle_settings
@@ -42,6 +48,8 @@ _INPUTS = {
     "updates": "status updates from servicing",
     "applications": "loan applications",
 }
+# What identifies a loan in the output of `load`, in that of `clean`, and in any other book.
+_USUAL_KEYS = (RECORD_KEYS, ("row_id",), LOAN_KEY)
 
 
 class Commands:
@@ -50,14 +58,14 @@ class Commands:
     def __init__(self, spark: SparkSession, options: Namespace):
         self.spark = spark
         self.options = options
-        self.output = OutputFolder(options.output)
+        self.output = OutputFolder(options.output, options.command)
 
     def run(self) -> DataFrame:
         """Profile a book, train and judge both models, and choose the approval threshold."""
         options = self.options
         source = options.csv or options.records or options.loans or "synthetic"
         settings = risk_run.RunSettings(
-            data_source=source.rstrip("/").rsplit("/", 1)[-1],
+            data_source=_last_name(source),
             seed=options.seed,
             row_cap=options.row_cap if options.csv or options.records else 0,
             strict=options.strict,
@@ -68,11 +76,36 @@ class Commands:
             grid=self._grid(),
         )
         if options.csv or options.records:
-            return risk_run.run_on_export_files(self._records(), self.output, settings).tiers()
+            return risk_run.run_on_export_files(self._files(), self.output, settings).tiers()
         if options.loans:
-            return risk_run.run_on_book(self._table("loans"), self.output, settings).tiers()
-        book = synthetic_loans(self.spark, options.size, options.seed)
-        return risk_run.run_on_book(self.output.table("loans", book), self.output, settings).tiers()
+            book, keys = self._book()
+        else:
+            invented = synthetic_loans(self.spark, options.synthetic, options.seed)
+            book, keys = self.output.table("synthetic_loans", invented), LOAN_KEY
+        return risk_run.run_on_book(book, self.output, settings, keys).tiers()
+
+    def run_open(self) -> None:
+        """Train on the finished loans of the live book, and price those that are still open."""
+        run_on_open_book(
+            self._table("exports"), self._table("updates"), self.output, self._policy()
+        )
+
+    def cross_validate(self) -> None:
+        """Score and price every loan of a book by models that were trained on the other folds."""
+        settings = risk_run.RunSettings(
+            _last_name(self.options.loans),
+            self.options.seed,
+            forest=self._forest(),
+            policy=self._policy(),
+            grid=self._grid(),
+        )
+        book, keys = self._book()
+        run_cross_validation(book, self.output, settings, keys, self.options.folds)
+
+    def recalibrate(self) -> None:
+        """Learn what default rates given scores stand for, and tier and price by those."""
+        scores, loans = self._table("scores"), self._table("loans")
+        recalibrate(scores, loans, self.output, self.options.fit_before, self._policy())
 
     def decide(self) -> DataFrame:
         """Tier and price loans by given scores, and choose each model's approval threshold."""
@@ -89,9 +122,13 @@ class Commands:
         """Clean raw exports, and write the tables behind the exploration charts."""
         profile_exports(self._table("exports"), self.output)
 
+    def land(self) -> None:
+        """Store all records of CSV export files as one raw table of text cells."""
+        land_files(self._files(), self.output)
+
     def load(self) -> None:
         """Load CSV export files of differing layouts into one typed table of finished loans."""
-        load_files(self._records(), self.output, self.options.row_cap, self.options.strict)
+        load_files(self._files(), self.output, self.options.row_cap, self.options.strict)
 
     def clean(self) -> None:
         """Turn raw export cells into a typed table of finished loans."""
@@ -107,9 +144,14 @@ class Commands:
         outcomes = stored.refresh(self._table("exports"), self._table("updates"))
         self.output.table("outcomes", outcomes)
 
+    def history(self) -> None:
+        """Merge exports and the servicing feed into every loan's dated status periods."""
+        StatusHistory(self.spark, self.output).merge(self._table("exports"), self._table("updates"))
+
     def train(self) -> None:
         """Train the forest on a whole book, and save it with its preprocessing."""
-        scorer = ApplicationScorer.fit(self._table("loans"), self._forest(), self.options.seed)
+        book, keys = self._book()
+        scorer = ApplicationScorer.fit(book, self._forest(), self.options.seed, keys)
         scorer.save(self.spark, self.output)
 
     def score(self) -> None:
@@ -144,7 +186,7 @@ class Commands:
 
     def stream_grades(self) -> None:
         """Keep each grade's default rate current as status updates arrive."""
-        job = statuses.GradeDefaultRates(self.spark, self.output, self._table("exports"))
+        job = GradeDefaultRates(self.spark, self.output, self._table("exports"))
         self._follow(job, "status_updates")
 
     def stream_sweep(self) -> None:
@@ -162,9 +204,21 @@ class Commands:
     def _table(self, option: str) -> DataFrame:
         return self.spark.read.parquet(getattr(self.options, option))
 
-    def _records(self) -> DataFrame:
-        csv = self.options.csv
-        return read_records(self.spark, csv) if csv else self._table("records")
+    def _book(self) -> tuple[DataFrame, Sequence[str]]:
+        """The table of loans and the columns that are checked to identify them."""
+        book = self._table("loans")
+        usual = next((keys for keys in _USUAL_KEYS if set(keys) <= set(book.columns)), LOAN_KEY)
+        keys = usual if self.options.key == "auto" else self.options.key.split(",")
+        require_columns(book, [*keys, *LOAN_COLUMNS])
+        require_keys(book, keys)
+        return book, keys
+
+    def _files(self) -> CsvFiles:
+        if self.options.csv:
+            return read_csv_files(
+                self.spark, self.options.csv, vars(self.options).get("row_cap", 0)
+            )
+        return stored_csv_files(self._table("records"))
 
     def _scorecard(self) -> Scorecard:
         loans = self._table("loans")
@@ -177,14 +231,19 @@ class Commands:
         return ThresholdGrid(self.options.lowest, self.options.highest, self.options.steps)
 
     def _forest(self) -> ForestSettings:
-        return ForestSettings(self.options.trees, self.options.depth)
+        return ForestSettings(
+            self.options.trees,
+            self.options.depth,
+            bins=self.options.bins,
+            task_memory_mb=self.options.tree_memory,
+        )
 
 
 # Options, in the groups that commands share: each with its default and its meaning.
-_COMMON = {
-    "output": ("outputs", "folder for all that the job writes"),
-    "memory": ("4g", "heap of Spark on this machine, unless spark-submit has started it"),
-}
+_MEMORY = {"memory": ("4g", "heap of Spark on this machine, unless spark-submit has started it")}
+_KEY = {"key": ("auto", "columns that identify a loan, separated by commas")}
+_FOLDS = {"folds": (FOLDS, "number of folds")}
+_FIT_BEFORE = {"fit-before": (FIT_BEFORE, "learn from the loans issued before this date")}
 _SEED = {"seed": (DEFAULT_SEED, "seed of all random choices")}
 _ROW_CAP = {"row-cap": (0, "records to read of each CSV file; 0 for all")}
 _STRICT = {"strict": (False, "stop at an unreadable percent cell")}
@@ -192,7 +251,6 @@ _TRAINING = {
     "fit-on-training-only": (False, "keep test loans out of the medians and category codes"),
     "undo-balancing": (False, "price at the book's default rate, not at the balanced one"),
 }
-_SIZE = {"size": (DEFAULT_SIZE, "loans in the synthetic book, which is used if no input is given")}
 _INTERCEPT = {"intercept": (CONSUMER_BOOK_INTERCEPT, "the scorecard's intercept")}
 _THRESHOLD = {"threshold": (APPROVAL_THRESHOLD, "approve probabilities below this")}
 _POLICY = {
@@ -208,6 +266,8 @@ _GRID = {
 _FOREST = {
     "trees": (ForestSettings.trees, "trees in the forest"),
     "depth": (ForestSettings.max_depth, "greatest depth of a tree"),
+    "bins": (ForestSettings.bins, "quantiles of a feature among which splits are sought"),
+    "tree-memory": (ForestSettings.task_memory_mb, "MB for a task's split statistics in one pass"),
 }
 
 
@@ -219,37 +279,45 @@ def build_parser() -> ArgumentParser:
     def batch(job: Callable, inputs: Sequence[str], *groups: dict) -> ArgumentParser:
         name = job.__name__.replace("_", "-")
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        command.set_defaults(job=job)
+        command.set_defaults(job=job, command=name)
         for table in inputs:
             command.add_argument(f"--{table}", required=True, help=f"table of {_INPUTS[table]}")
-        for group in (_COMMON, *groups):
+        output = {"output": (f"outputs/{name}", "folder for all that the job writes")}
+        for group in (output, _MEMORY, *groups):
             for option, (default, meaning) in group.items():
                 kind = {"action": "store_true"} if default is False else {"type": type(default)}
                 told = f"{meaning} (default: {default})"
                 command.add_argument(f"--{option}", default=default, help=told, **kind)
         return command
 
-    def choose_input(command: ArgumentParser, tables: Sequence[str], required: bool) -> None:
-        choice = command.add_mutually_exclusive_group(required=required)
-        choice.add_argument("--csv", help="a CSV export file, or a folder of them")
+    def choose_input(command: ArgumentParser, tables: Sequence[str]) -> None:
+        choice = command.add_mutually_exclusive_group(required=True)
+        choice.add_argument("--csv", help="a CSV export file, or a folder tree of them")
         for table in tables:
             choice.add_argument(f"--{table}", help=f"table of {_INPUTS[table]}")
+        if "loans" in tables:
+            choice.add_argument("--synthetic", type=int, help="try it on this many invented loans")
 
     def stream(job: Callable, inputs: Sequence[str], *groups: dict) -> None:
         command = batch(job, inputs, *groups)
         command.add_argument("--landing", required=True, help="folder in which Parquet files land")
         command.add_argument("--every", help="like '1 minute'; without it, catch up and stop")
 
-    run_options = (_ROW_CAP, _STRICT, _SIZE, _SEED, _TRAINING, _FOREST, _POLICY, _GRID)
-    choose_input(batch(Commands.run, [], *run_options), ["records", "loans"], required=False)
+    run_options = (_ROW_CAP, _STRICT, _KEY, _SEED, _TRAINING, _FOREST, _POLICY, _GRID)
+    choose_input(batch(Commands.run, [], *run_options), ["records", "loans"])
+    batch(Commands.run_open, ["exports", "updates"], _POLICY)
+    batch(Commands.cross_validate, ["loans"], _KEY, _FOLDS, _SEED, _FOREST, _POLICY, _GRID)
+    batch(Commands.recalibrate, ["scores", "loans"], _FIT_BEFORE, _POLICY)
     batch(Commands.decide, ["scores", "loans"], _POLICY, _GRID)
     batch(Commands.scorecard, ["exports"], _INTERCEPT, _POLICY)
     batch(Commands.profile, ["exports"])
-    choose_input(batch(Commands.load, [], _ROW_CAP, _STRICT), ["records"], required=True)
+    choose_input(batch(Commands.land, []), ["records"])
+    choose_input(batch(Commands.load, [], _ROW_CAP, _STRICT), ["records"])
     batch(Commands.clean, ["exports"], _STRICT)
     batch(Commands.merge, ["exports"])
     batch(Commands.refresh, ["exports", "updates"])
-    batch(Commands.train, ["loans"], _SEED, _FOREST)
+    batch(Commands.history, ["exports", "updates"])
+    batch(Commands.train, ["loans"], _KEY, _SEED, _FOREST)
     score = batch(Commands.score, ["applications"], _POLICY)
     score.add_argument("--model", required=True, help="output folder of the command train")
 
@@ -282,3 +350,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 1
     log.info("outputs are in %s", options.output)
     return 0
+
+
+def _last_name(path: str) -> str:
+    return path.rstrip("/").rsplit("/", 1)[-1]

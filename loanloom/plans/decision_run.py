@@ -10,7 +10,6 @@ from loanloom.ingest.cleaning import EXPORT_KEYS, clean_exports
 from loanloom.models.scorecard import CONSUMER_BOOK_INTERCEPT, INPUTS, Scorecard
 from loanloom.schema import LABEL, MODEL, OWN_VALUES
 from loanloom.sinks.outputs import OutputFolder
-from loanloom.workspace import together
 
 _SCORED_COLUMNS = (*OWN_VALUES, "term_num", *PRICED_COLUMNS)
 
@@ -27,13 +26,11 @@ def decide(
     Returns the headline figures of each model and tier.
     """
     priced = pricing.price(pricing.attach_loans(scores, loans), policy)
+    output.begin_run(priced.sparkSession)
     stored = output.table("scored_loans", priced.select("loan_id", *MODEL, *_SCORED_COLUMNS))
     report = BusinessReport.of(stored, grid)
-    jobs = {
-        "tables": lambda: report.save(output),
-        "metrics": lambda: output.json("run_metrics", report.metrics()),
-    }
-    together(stored.sparkSession, jobs)
+    report.save(output)
+    output.finish_run(report.metrics())
     return report.headlines()
 
 
@@ -44,7 +41,7 @@ def score_exports(
     policy: Policy = Policy(),
 ) -> DataFrame:
     """Clean raw exports, price them by the scorecard, and return each tier's stored economics."""
-    loans = clean_exports(exports, output, names=("loan_amnt", "term", *INPUTS))
+    loans = clean_exports(exports, output.child("inputs"), names=("loan_amnt", "term", *INPUTS))
     scored = Scorecard.fit(loans, intercept).score(loans).withColumnRenamed(LABEL, "actual_default")
     priced = pricing.price(scored, policy).select(*EXPORT_KEYS, *_SCORED_COLUMNS)
     stored = output.table("scored_loans", priced)

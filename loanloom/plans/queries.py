@@ -3,17 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.plans.decision_run import decide, score_exports
+from loanloom.plans.open_book_run import run_on_open_book
 from loanloom.plans.profile_run import profile_exports
 from loanloom.plans.risk_run import RunSettings, run_on_book, run_on_export_files
+from loanloom.plans.validation_run import run_cross_validation
 from loanloom.sinks.outputs import OutputFolder
-from loanloom.sources.tables import read_table
+from loanloom.sources.tables import export_files, read_table
 
 
 def csv_risk_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """From CSV export files to both models and the approval threshold; one row per tier."""
-    records = read_table(spark, data_dir, "export_records")
+    files = export_files(spark, data_dir)
     output = OutputFolder.scratch(spark, "csv-run")
-    return run_on_export_files(records, output, RunSettings("export_records")).tiers()
+    return run_on_export_files(files, output, RunSettings("export_records")).tiers()
 
 
 def book_risk_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +24,18 @@ def book_risk_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_on_book(loans, OutputFolder.scratch(spark, "book-run"), RunSettings("loans")).loans()
 
 
+def open_book_risk_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From exports and servicing to a probability, tier and price for every loan still open."""
+    exports, updates = (read_table(spark, data_dir, t) for t in ("loan_exports", "status_updates"))
+    return run_on_open_book(exports, updates, OutputFolder.scratch(spark, "open-book-run"))
+
+
+def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every loan scored by both models as trained on the other four folds, and priced."""
+    loans = read_table(spark, data_dir, "loans")
+    return run_cross_validation(loans, OutputFolder.scratch(spark, "folds"), RunSettings("loans"))
+
+
 def decision_layer_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the outside models' scores to tier figures and the best threshold of each."""
     scores, loans = (read_table(spark, data_dir, table) for table in ("loan_scores", "loans"))

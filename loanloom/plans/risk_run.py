@@ -22,6 +22,7 @@ from loanloom.plans.profile_run import profile_tables
 from loanloom.profiling.book import feature_correlation
 from loanloom.schema import LABEL, LOAN_KEY, MODEL, OWN_VALUES
 from loanloom.sinks.outputs import OutputFolder
+from loanloom.sources.csv_files import CsvFiles
 from loanloom.workspace import settled, together
 
 
@@ -91,12 +92,13 @@ def run_on_book(
 ) -> RiskRun:
     """Profile typed `loans`, train and judge both models, and price the test loans by the forest.
 
-    Every output replaces that of an earlier run. `run_metrics` is written last.
+    Every output replaces that of an earlier run. `model_metrics.json` says when all are written.
     """
     spark = loans.sparkSession
     inputs = ModelInputs.prepare(
         loans, keys, settings.seed, fit_on_training_only=settings.fit_on_training_only
     )
+    output.begin_run(spark)
     profile = profile_tables(loans) | {
         "feature_correlation": lambda: feature_correlation(inputs.loans, inputs.preprocessor)
     }
@@ -118,13 +120,14 @@ def run_on_book(
     }
     decided = report.metrics().drop(*MODEL).withColumnRenamed("scored_count", "test_size")
     metrics = settled(decided.select(*aliased(options | book_figures), "*"))
-    output.json("run_metrics", metrics)
+    output.finish_run(metrics)
     return RiskRun(settings, inputs, scored_loans, metrics)
 
 
-def run_on_export_files(records: DataFrame, output: OutputFolder, settings: RunSettings) -> RiskRun:
-    """Load the records of CSV export files, up to the row cap of each, and `run_on_book`."""
-    loans = load_files(records, output, settings.row_cap, settings.strict)
+def run_on_export_files(files: CsvFiles, output: OutputFolder, settings: RunSettings) -> RiskRun:
+    """Load CSV export files, up to the row cap of each, and `run_on_book`."""
+    output.begin_run(files.records.sparkSession)
+    loans = load_files(files, output, settings.row_cap, settings.strict)
     return run_on_book(loans, output, settings, RECORD_KEYS)
 
 
@@ -150,7 +153,7 @@ def _book_figures(inputs: ModelInputs, evaluation: DataFrame) -> dict[str, Colum
     def rounded(share: float) -> Column:
         return round_half_even(F.lit(share), 4)
 
-    size, default_rate = inputs.loans.select(F.count("*"), F.avg(LABEL)).first()
+    size, default_rate = inputs.census.loans, inputs.census.default_rate
     figures = {"dataset_size": F.lit(size).cast("long"), "default_rate": rounded(default_rate)}
     for model in sorted(evaluation.collect()):
         quality = {name: rounded(model[name]) for name in ("auc", "avg_precision")}

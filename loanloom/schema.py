@@ -1,8 +1,9 @@
 """The columns of the lender's tables, and the vocabulary that their cells use."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 LOAN_FIELDS = {
     "loan_amnt": "double",
@@ -136,3 +137,12 @@ def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
     absent = [name for name in names if name not in rows.columns]
     if absent:
         raise DataError(f"the input lacks these columns: {', '.join(absent)}")
+
+
+def require_keys(rows: DataFrame, keys: Sequence[str]) -> None:
+    """Stop unless `keys` identify every row. Random draws go by them."""
+    require_columns(rows, keys)
+    size, identified = rows.select(F.count("*"), F.count_distinct(*keys)).first()
+    if identified < size:
+        problem = f"{', '.join(keys)} is null or repeated in {size - identified} of {size} rows"
+        raise DataError(f"{problem}, so it can't serve as their key")

@@ -6,19 +6,23 @@ from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanloom.sinks import folders
 from loanloom.workspace import new_folder, together
 
-# The folder with one empty file for each output that a job has started to write.
+# The folder with one file for each output that a job has started to write, naming that job.
 RECEIPTS = "_receipts"
+# The JSON file that sums a run up, and tells whether it has `finished`.
+RUN_METRICS = "model_metrics"
 
 
 @dataclass(frozen=True)
 class OutputFolder:
-    """Named outputs under one path. Writing a name again replaces that output and nothing else."""
+    """Named outputs under one path. A `job` that writes a name again replaces only that output."""
 
     path: str
+    job: str = ""
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> Self:
@@ -31,18 +35,21 @@ class OutputFolder:
 
     def child(self, name: str) -> Self:
         """A folder for a group of outputs."""
-        return type(self)(self.location(name))
+        return type(self)(self.location(name), self.job)
 
     def claim(self, spark: SparkSession, name: str) -> str:
         """The `location` of an output that is about to be written.
 
-        Only an earlier output may be replaced. Anything else there, such as an input table that
-        happens to have the same name, stops the job.
+        Only an earlier output of the same job may be replaced. Anything else there, such as an
+        input table that happens to have the same name, stops the job.
         """
         location, receipt = self.location(name), self.location(f"{RECEIPTS}/{name}")
-        if folders.exists(spark, location) and not folders.exists(spark, receipt):
+        if not folders.exists(spark, location):
+            folders.write_text(spark, receipt, self.job)
+        elif not folders.exists(spark, receipt):
             raise FileExistsError(f"{location} is not an earlier output, so it won't be replaced")
-        folders.touch(spark, receipt)
+        elif (owner := folders.read_text(spark, receipt)) != self.job:
+            raise FileExistsError(f"{location} is an output of '{owner}', so it won't be replaced")
         return location
 
     def table(self, name: str, rows: DataFrame) -> DataFrame:
@@ -62,12 +69,26 @@ class OutputFolder:
         return together(spark, {name: partial(write, name) for name in makers})
 
     def csv(self, name: str, report: DataFrame, order: Sequence[str]) -> None:
-        """Write a short report as a single, ordered CSV file with a header."""
-        location = self.claim(report.sparkSession, name)
+        """Write a short report as the plain file `<name>.csv`, in order and with a header."""
         single = report.coalesce(1).sortWithinPartitions(*order)
-        single.write.csv(location, mode="overwrite", header=True, escape='"')
+        self._plain_file(name, "csv", single, header=True, escape='"')
 
     def json(self, name: str, report: DataFrame) -> None:
-        """Write a short report as a single file with one JSON object per row, nulls included."""
-        location = self.claim(report.sparkSession, name)
-        report.coalesce(1).write.json(location, mode="overwrite", ignoreNullFields=False)
+        """Write a short report as the plain file `<name>.json`, one object per row, with nulls."""
+        self._plain_file(name, "json", report.coalesce(1), ignoreNullFields=False)
+
+    def begin_run(self, spark: SparkSession) -> None:
+        """Replace an earlier run's metrics, so that a run which stops can't look finished."""
+        folders.write_text(spark, self.claim(spark, f"{RUN_METRICS}.json"), '{"finished":false}\n')
+
+    def finish_run(self, metrics: DataFrame) -> None:
+        """Write the run's metrics, once all its other outputs are written."""
+        self.json(RUN_METRICS, metrics.withColumn("finished", F.lit(True)))
+
+    def _plain_file(self, name: str, kind: str, single: DataFrame, **options: str | bool) -> None:
+        spark = single.sparkSession
+        location, draft = self.claim(spark, f"{name}.{kind}"), new_folder(spark, "report")
+        single.write.save(draft, kind, **options)
+        (part,) = folders.matching(spark, draft, "part-*")
+        folders.copy_file(spark, part, location)
+        folders.remove_folder(spark, draft)

@@ -1,5 +1,6 @@
 """Building small inputs, comparing results, and brute-force versions of the statistics."""
 
+import csv
 import json
 import tempfile
 from collections.abc import Iterable, Mapping
@@ -12,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from loanloom import cli
 from loanloom.schema import TABLES, table_schema
 from loanloom.sinks.outputs import OutputFolder
 from loanloom.workspace import small_frame
@@ -100,15 +102,25 @@ def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
         )
 
 
-def only_file(output: OutputFolder, name: str) -> Path:
-    """The single data file of an output."""
-    (path,) = Path(output.location(name)).glob("part-*")
-    return path
+def command(name: str, output: OutputFolder, **options) -> int:
+    """Run a command of the command line, and return its exit code."""
+    words = [f"--{option.replace('_', '-')}={value}" for option, value in options.items()]
+    return cli.main([name, f"--output={output.path}", *words])
+
+
+def csv_rows(output: OutputFolder, name: str) -> list[dict]:
+    """The rows of a CSV output."""
+    return list(csv.DictReader(Path(output.location(f"{name}.csv")).read_text().splitlines()))
 
 
 def json_rows(output: OutputFolder, name: str) -> list[dict]:
     """The objects of a JSON output."""
-    return [json.loads(line) for line in only_file(output, name).read_text().splitlines()]
+    return list(map(json.loads, Path(output.location(f"{name}.json")).read_text().splitlines()))
+
+
+def stored_files(output: OutputFolder) -> set[Path]:
+    """All Parquet files in an output folder."""
+    return set(Path(output.path).rglob("*.parquet"))
 
 
 def pairwise_auc(scores: Iterable[float], labels: Iterable[int]) -> float:

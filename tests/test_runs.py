@@ -1,38 +1,33 @@
 """The whole runs and the command line, by what they leave in the output folder."""
 
-import csv
 import math
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from loanloom import cli
-from loanloom.decisions.reports import EXTRACT_ROWS
+from loanloom.decisions.reports import EXTRACT_ROWS, BusinessReport
 from loanloom.ingest import sql as ingest_sql
 from loanloom.models.forest import ForestSettings
+from loanloom.plans.decision_run import decide
 from loanloom.plans.risk_run import RunSettings, run_on_book
 from loanloom.schema import FEATURES
 from loanloom.sinks.outputs import RECEIPTS
-from tests.support import fetch, json_rows, only_file, pairwise_auc, run_sql, tuples
+from loanloom.sources.tables import read_table
+from tests.support import command, csv_rows, fetch, json_rows, pairwise_auc, run_sql, tuples
 
 RUN_OUTPUTS = """
     missing_value_report income_histogram loan_amount_histogram rate_boxplot feature_correlation
     default_rate_by_emp_length default_rate_by_grade model_metrics test_predictions roc_points
     classification_report feature_importance logistic_coefficients score_histogram scored_loans
-    scored_loans_extract risk_tier_summary tier_business_summary business_chart_series
-    threshold_sweep run_metrics
+    scored_loans.csv risk_tier_summary tier_business_summary business_chart_series
+    threshold_sweep.csv model_metrics.json
 """.split()
 FEW_TREES = {"trees": 5, "depth": 4}
 
 
-def command(name: str, output, **options) -> int:
-    words = [f"--{option.replace('_', '-')}={value}" for option, value in options.items()]
-    return cli.main([name, f"--output={output.path}", *words])
-
-
 def outputs_in(output) -> set[str]:
-    return {path.name for path in Path(output.path).iterdir()} - {RECEIPTS}
+    return {path.name for path in Path(output.path).glob("[!.]*")} - {RECEIPTS}
 
 
 def test_a_run_on_a_book_writes_outputs_that_agree(spark, book, output):
@@ -44,19 +39,20 @@ def test_a_run_on_a_book_writes_outputs_that_agree(spark, book, output):
     assert every_loan["default_prob"].count() == len(test) == math.ceil(len(every_loan) / 5)
     assert every_loan["annual_inc"].equals(fetch(book, "loan_id")["annual_inc"])
 
-    (metrics,) = json_rows(output, "run_metrics")
+    (metrics,) = json_rows(output, "model_metrics")
     assert (metrics["data_source"], metrics["nrows_used"]) == ("book", None)
+    assert metrics["finished"]
     assert (metrics["dataset_size"], metrics["test_size"]) == (len(every_loan), len(test))
     assert metrics["risk_tier_counts"] == test["risk_tier"].value_counts().to_dict()
     auc = pairwise_auc(test["default_prob"], test["actual_default"])
     assert metrics["random_forest"]["auc"] == round(auc, 4)
 
-    sweep = list(csv.DictReader(only_file(output, "threshold_sweep").read_text().splitlines()))
+    sweep = csv_rows(output, "threshold_sweep")
     best = max(sweep, key=lambda row: float(row["net_profit"]))
     assert [int(row["step"]) for row in sweep] == list(range(50))
     assert metrics["optimal_threshold"] == float(best["threshold"])
 
-    extract_file = str(only_file(output, "scored_loans_extract"))
+    extract_file = output.location("scored_loans.csv")
     extract = spark.read.csv(extract_file, run.scored_loans.schema, header=True)
     assert set(FEATURES) < set(extract.columns)
     assert list(map(tuple, extract.collect())) == tuples(run.scored_loans)[:EXTRACT_ROWS]
@@ -64,8 +60,8 @@ def test_a_run_on_a_book_writes_outputs_that_agree(spark, book, output):
 
 
 def test_a_run_on_csv_files_replaces_that_on_the_synthetic_book(spark, small_dir, tmp_path, output):
-    assert command("run", output, size=3000, **FEW_TREES) == 0
-    assert json_rows(output, "run_metrics")[0]["data_source"] == "synthetic"
+    assert command("run", output, synthetic=3000, **FEW_TREES) == 0
+    assert json_rows(output, "model_metrics")[0]["data_source"] == "synthetic"
 
     folder = tmp_path / "exports"
     folder.mkdir()
@@ -74,7 +70,7 @@ def test_a_run_on_csv_files_replaces_that_on_the_synthetic_book(spark, small_dir
         (folder / f"{file_id}.csv").write_bytes("\n".join(texts).encode())
     assert command("run", output, csv=folder, row_cap=100, seed=7, **FEW_TREES) == 0
 
-    (metrics,) = json_rows(output, "run_metrics")
+    (metrics,) = json_rows(output, "model_metrics")
     assert (metrics["data_source"], metrics["nrows_used"], metrics["seed"]) == ("exports", 100, 7)
     assert metrics["dataset_size"] == run_sql(ingest_sql.CAPPED_EXPORT_LOAD, small_dir).num_rows
     assert spark.read.parquet(output.location("scored_loans")).count() == metrics["test_size"]
@@ -90,10 +86,12 @@ def test_the_decision_layer_follows_its_options(spark, odd_dir, output):
     inputs = {"scores": f"{odd_dir}/loan_scores.parquet", "loans": f"{odd_dir}/loans.parquet"}
     options = {"recovery_rate": 1, "low_limit": 0, "lowest": 0.1, "highest": 0.3, "steps": 3}
     assert command("decide", output, **inputs, **options) == 0
-    sweep = spark.read.csv(output.location("threshold_sweep"), header=True)
+    sweep = spark.read.csv(output.location("threshold_sweep.csv"), header=True)
     without_loss = {(threshold, "0.0") for threshold in ("0.1", "0.2", "0.3")}
     assert set(tuples(sweep, "threshold", "total_el")) == without_loss
-    assert not any("Low" in model["risk_tier_counts"] for model in json_rows(output, "run_metrics"))
+    assert not any(
+        "Low" in model["risk_tier_counts"] for model in json_rows(output, "model_metrics")
+    )
 
 
 @pytest.mark.parametrize(
@@ -101,6 +99,9 @@ def test_the_decision_layer_follows_its_options(spark, odd_dir, output):
     [
         ("clean", {"exports": "loan_exports"}, {"loans", "load_counts"}),
         ("load", {"records": "export_records"}, {"loans", "files"}),
+        ("land", {"records": "export_records"}, {"raw_exports", "files"}),
+        ("recalibrate", {"scores": "loan_scores", "loans": "loans"}, {"score_mapping"}),
+        ("history", {"exports": "loan_exports", "updates": "status_updates"}, {"status_periods"}),
         ("scorecard", {"exports": "loan_exports"}, {"scored_loans", "tier_economics"}),
         ("profile", {"exports": "loan_exports"}, {"report", "missing_value_report"}),
         ("merge", {"exports": "loan_exports"}, {"current_loans", "without_loan_id"}),
@@ -131,9 +132,41 @@ def test_stream_commands_catch_up_and_stop(spark, odd_dir, output, name, followe
     assert any(Path(output.location(written)).rglob("*.parquet"))
 
 
-def test_one_command_trains_and_another_scores(spark, odd_dir, output):
-    model = output.child("model")
-    assert command("train", model, loans=f"{odd_dir}/loans.parquet", **FEW_TREES) == 0
+def test_cleaned_exports_can_be_run_but_not_by_a_repeated_key(spark, small_dir, output, caplog):
+    cleaned, run = output.child("cleaned"), output.child("run")
+    assert command("clean", cleaned, exports=f"{small_dir}/loan_exports.parquet") == 0
+    assert command("run", run, loans=cleaned.location("loans"), key="loan_id") == 1
+    assert "loan_id is null or repeated" in caplog.text
+    assert command("run", run, loans=cleaned.location("loans"), bins=16, **FEW_TREES) == 0
+    assert "row_id" in csv_rows(run, "scored_loans")[0]
+
+
+def test_no_command_replaces_the_table_of_another(spark, odd_dir, output, caplog):
+    exports = f"{odd_dir}/loan_exports.parquet"
+    assert command("clean", output, exports=exports) == 0
+    cleaned = set(Path(output.location("loans")).iterdir())
+    assert command("scorecard", output, exports=exports) == 0
+    assert command("load", output, records=f"{odd_dir}/export_records.parquet") == 1
+    assert "is an output of 'clean'" in caplog.text
+    assert set(Path(output.location("loans")).iterdir()) == cleaned
+
+
+def test_a_rerun_that_stops_does_not_look_finished(spark, odd_dir, output, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    inputs = [read_table(spark, odd_dir, name) for name in ("loan_scores", "loans")]
+    decide(*inputs, output)
+    monkeypatch.setattr(BusinessReport, "save", stop)
+    with pytest.raises(InterruptedError):
+        decide(*inputs, output)
+    assert json_rows(output, "model_metrics") == [{"finished": False}]
+
+
+def test_loaded_exports_train_a_model_that_scores(spark, odd_dir, small_dir, output):
+    loaded, model = output.child("loaded"), output.child("model")
+    assert command("load", loaded, records=f"{small_dir}/export_records.parquet") == 0
+    assert command("train", model, loans=loaded.location("loans"), **FEW_TREES) == 0
     applications = f"{odd_dir}/applications.parquet"
     assert command("score", output, model=model.path, applications=applications) == 0
     scored = fetch(spark.read.parquet(output.location("scored_applications")), "application_id")
