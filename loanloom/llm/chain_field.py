@@ -1,11 +1,10 @@
-"""A linear-chain conditional random field that tags tokens as outside, beginning or inside a span."""
+"""A linear-chain conditional random field for tokens outside, at the start or inside spans."""
 
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 
-from loanloom.llm import arrays
 from loanloom.llm.descent import descend
 
 OUTSIDE, BEGIN, INSIDE = range(3)
@@ -64,7 +63,9 @@ class ChainField:
             scores[tag] = (self.weights[tag] - self.weights[OUTSIDE]).take(features).sum(axis=0)
         return scores
 
-    def expectations(self, scores: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def expectations(
+        self, scores: np.ndarray, offsets: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """By forward-backward: each token's tag probabilities, and each transition's mean count."""
         starts, lengths = offsets[:-1], np.diff(offsets)
         starts, lengths = starts[lengths > 0], lengths[lengths > 0]

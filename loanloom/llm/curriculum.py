@@ -156,7 +156,7 @@ def _in_turn(steps: Steps, sources: DataFrame, schedules: Sequence[Schedule]) ->
 
 
 def _integrated(sources: DataFrame) -> DataFrame:
-    """Add a schedule's `segments` that have any area, each with the area `before` it, and `weight`."""
+    """Add a schedule's area as `weight`, and its `segments` that have any, with that `before`."""
 
     def segment(knot: Column, number: Column) -> Column:
         following = F.col("schedule")[number + 1]

@@ -46,7 +46,7 @@ class Directory:
 
     @classmethod
     def grown(cls, loads: Mapping[int, int], load_depth: int, capacity: int) -> Self:
-        """Split one bucket until all fit, given the `loads` of the prefixes of `load_depth` bits."""
+        """Split a bucket until all fit, given the `loads` of the prefixes of `load_depth` bits."""
         depth, local_depths = 0, [0]
         while depth < load_depth:
             slot_loads = Counter()

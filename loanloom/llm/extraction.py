@@ -1,8 +1,8 @@
 """Extracting the main text of web pages along the paths that each host's pages agree on.
 
-One page alone can mislead: its article may be shorter than a box beside it. But a host's pages share
-a few templates. So every page votes for the path of its best container, Spark counts the votes of
-each host, and the pages are read again along the winning paths.
+One page alone can mislead: its article may be shorter than a box beside it. But a host's pages
+share a few templates. So every page votes for the path of its best container, Spark counts the
+votes of each host, and the pages are read again along the winning paths.
 """
 
 import pyarrow as pa
@@ -73,7 +73,7 @@ def _page(markup: bytes) -> Page:
 def _votes(pages: pa.Array) -> pa.Array:
     """The path of each page's best container. A page without prose has no vote."""
     best = (_page(markup).best() for markup in pages.to_pylist())
-    return pa.array([container.path if container.score else None for container in best], pa.string())
+    return pa.array([box.path if box.score else None for box in best], pa.string())
 
 
 def _extracted(pages: pa.RecordBatch) -> dict:

@@ -252,7 +252,7 @@ class _Reader:
 
 
 def _names(attributes: str) -> tuple[list[str], set[str], bool]:
-    """An element's classes that its host's other pages may share, its words, and if it is hidden."""
+    """An element's classes that other pages may share, its words, and whether it is hidden."""
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
     classes = {
         name for name in values.get("class", "").split() if name.split("-")[0] not in _QUALIFIERS

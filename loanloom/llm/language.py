@@ -61,6 +61,7 @@ class Encoder:
         example = np.zeros(distinct, np.int64)
         example[grams] = starts
         cells, occurrences = np.unique(grams * len(texts) + owners, return_counts=True)
+        damped = np.ceil(np.sqrt(occurrences))
 
         vectors = self.letter_bits(alphabet)
         rotated = [np.roll(vectors, place, axis=1) for place in range(self.letters)]
@@ -70,7 +71,7 @@ class Encoder:
             bound = np.bitwise_xor.reduce([own[letters[at + i]] for i, own in enumerate(rotated)])
             low, high = np.searchsorted(cells, np.array([first, first + len(at)]) * len(texts))
             weights = np.zeros((len(at), len(texts)), np.float32)
-            weights.flat[cells[low:high] - first * len(texts)] = np.ceil(occurrences[low:high] ** 0.5)
+            weights.flat[cells[low:high] - first * len(texts)] = damped[low:high]
             minus = np.unpackbits(bound.view(np.uint8), axis=1).astype(np.float32)
             bundles += weights.sum(axis=0)[:, None] - 2 * (weights.T @ minus)
         return bundles

@@ -13,7 +13,12 @@ class Template:
 
 
 # The sentences that grant a licence by name.
-_GRANTS = ("Licensed under {}", "Released under {}", "Distributed under {}", "This work is licensed under {}")
+_GRANTS = (
+    "Licensed under {}",
+    "Released under {}",
+    "Distributed under {}",
+    "This work is licensed under {}",
+)
 
 # For each licence: its SPDX identifier, its family, and its name in such a sentence.
 _NAMED = (

@@ -31,7 +31,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in 13-word passages of the benchmark, and of which items."""
+    """How many words of each document lie in 13-word passages of which benchmark items."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return find_contamination(docs, benchmark).select(
         "doc_id",
@@ -46,7 +46,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every web page as plain text."""
     extracted = extract_main_text(read_table(spark, data_dir, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +116,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The licence that each document matches best, null if none, and the names of all it matches."""
+    """The licence that each document matches best, null if none, and all that it matches."""
     docs = read_table(spark, data_dir, "documents")
     best = F.get("matches", 0)
     return docs.select("doc_id", licenses_in("text").alias("matches")).select(
@@ -125,7 +127,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.SentenceModel:
-    """The sentence model, learned from the four fifths of a folder's labels that aren't held out."""
+    """The sentence model, learned from the four fifths of the labels that aren't held out."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     return toxicity.learn_toxicity(docs, labels.where(~_in_fold(0, folds=5)))
 

@@ -32,7 +32,8 @@ def planted(lines: Sequence[str], count: int, seed: int) -> list[tuple[str, str,
         before, after = " ".join([*words[:cut], ""]), " ".join(["", *words[cut:]])
         if number % 3 == 0:
             lead, secret, close = _secret(draw)
-            examples.append((before + lead, secret, close + draw.choice(("", "", ".", ",")) + after))
+            close += draw.choice(("", "", ".", ","))
+            examples.append((before + lead, secret, close + after))
         elif number % 3 == 1:
             examples.append((before + _look_alike(draw, words) + after, "", ""))
         else:
@@ -53,7 +54,8 @@ def _secret(draw: random.Random) -> tuple[str, str, str]:
         some(_ALNUM + "+/", 32, 64) + draw.choice(("", "=", "==")),
         some(_HEX, 32, 64),
     )
-    short = some(_ALNUM, 10, 24), some(_HEX, 12, 22), some(_ALNUM[:26], 5, 9) + some("0123456789", 2, 4)
+    memorable = some(string.ascii_lowercase, 5, 9) + some(string.digits, 2, 4)
+    short = some(_ALNUM, 10, 24), some(_HEX, 12, 22), memorable
     kind = draw.random()
     if kind < 0.35:
         return "", draw.choice(self_evident), ""
@@ -62,7 +64,8 @@ def _secret(draw: random.Random) -> tuple[str, str, str]:
         return draw.choice(_SECRET_LEADS), secret, ""
     if kind < 0.52:
         scheme = draw.choice(("postgres", "mysql", "https", "redis"))
-        return f"{scheme}://{some(_ALNUM[:26], 3, 8)}:", draw.choice(short), "@db.example.com/main"
+        user = some(string.ascii_lowercase, 3, 8)
+        return f"{scheme}://{user}:", draw.choice(short), "@db.example.com/main"
     lead = draw.choice(_SECRET_FORMS).format(draw.choice(_SECRET_NAMES))
     return lead, secret, lead[-1] if lead[-1] in "\"'" else ""
 

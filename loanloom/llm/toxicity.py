@@ -93,7 +93,9 @@ class _Sentences:
     def with_cues(self, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of a sentence and the number of one of the sorted `cues` in it."""
         found = np.flatnonzero(np.isin(self.slots, cues, kind="table"))
-        pairs = np.unique(self.owners[found] << _SLOT_BITS | np.searchsorted(cues, self.slots[found]))
+        pairs = np.unique(
+            self.owners[found] << _SLOT_BITS | np.searchsorted(cues, self.slots[found])
+        )
         return pairs >> _SLOT_BITS, pairs & (2**_SLOT_BITS - 1)
 
 
@@ -123,9 +125,8 @@ class SentenceModel:
         chances, worst = _chance(hazards), np.zeros(len(texts))
         np.maximum.at(worst, text, chances)
         named = (scores[text] >= THRESHOLD) & (chances >= np.minimum(worst[text], THRESHOLD))
-        offending = arrays.records(
-            start=sentences.starts[cued[named]], end=sentences.ends[cued[named]], score=chances[named]
-        )
+        starts, ends = sentences.starts[cued[named]], sentences.ends[cued[named]]
+        offending = arrays.records(start=starts, end=ends, score=chances[named])
         offending = arrays.lists_by_owner(text[named], len(texts), offending)
         return arrays.records(score=scores, offending=offending)
 

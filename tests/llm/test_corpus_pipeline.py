@@ -33,7 +33,9 @@ def planted_dir(spark, tmp_path_factory) -> str:
 
 def test_every_planted_case_goes_and_every_clean_document_is_mixed(spark, planted_dir):
     mixed = corpus_pipeline.run(spark, planted_dir).collect()
-    assert sorted((row.doc_id, row.text) for row in mixed if not row.epoch) == list(enumerate(CLEAN))
+    assert sorted(
+        (row.doc_id, row.text) for row in mixed if not row.epoch
+    ) == list(enumerate(CLEAN))
     assert len(mixed) == 1.5 * len(CLEAN)
 
 

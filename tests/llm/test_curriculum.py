@@ -54,7 +54,9 @@ def test_the_order_follows_the_schedules_however_the_rows_lie(spark):
     due = {"a": lambda t: 2 * t - t * t, "b": lambda t: max(2 * t - 1, 0), "c": lambda t: t}
 
     def order(docs):
-        return Curriculum.plan(docs, named_schedules(spark, schedules), budget=0.9).order().collect()
+        return Curriculum.plan(
+            docs, named_schedules(spark, schedules), budget=0.9
+        ).order().collect()
 
     readings = order(corpus_of_rows(spark, rows))
     assert readings == order(corpus_of_rows(spark, rows[::-1]).repartition(5))

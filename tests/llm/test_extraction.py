@@ -45,7 +45,10 @@ def test_the_query_gives_the_sample_articles(spark, medium_dir):
         ("<p>a</div></span><p hidden>no</p><p style='display: none'>no<p>b<!-- open", "a\nb"),
         ("<p>a <span class=ad>no</span><button>no</button><svg/>b<script>open", "a b"),
         ("<form><nav>no</nav><div id=content><p>wrapped</div></form>", "wrapped"),
-        ("<article><h1>T</h1><div class=post-body><p>long enough text</div>", "T\nlong enough text"),
+        (
+            "<article><h1>T</h1><div class=post-body><p>long enough text</div>",
+            "T\nlong enough text",
+        ),
         ("<nav><a href=x>no</a></nav><div class=ad>no</div><footer>no</footer>", ""),
         (f"<p>&#{'0' * 5000}65;&#{'9' * 5000};", "A�"),
         ("<div>" * 50_000 + "deep", "deep"),

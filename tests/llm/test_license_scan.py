@@ -42,7 +42,9 @@ def brute_force(text: str, threshold: float) -> list[tuple]:
 def scan(spark, texts, **options) -> list[list[tuple]]:
     matches = licenses_in("text", **options).alias("matches")
     found = by_id(corpus(spark, texts).select("doc_id", matches))
-    return [[(one["license"], one["dice"]) for one in found[n]["matches"]] for n in range(len(found))]
+    return [
+        [(one["license"], one["dice"]) for one in found[n]["matches"]] for n in range(len(found))
+    ]
 
 
 def test_the_query_finds_the_notices_of_the_sample(spark, medium_dir):

@@ -17,7 +17,8 @@ from tests.llm.corpora import ODD_ROWS, by_id, corpus, prose, stored
 RULES = [
     (
         "assign",
-        r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+        r"""([A-Za-z0-9+/_.=-]+)""",
         6,
     ),
     ("access", r"(AKIA[A-Z0-9]+)", 20),
@@ -119,4 +120,6 @@ def test_odd_rows_teach_and_hold_no_secrets(odd_docs):
 
 
 def test_no_documents_give_no_rows(no_docs):
-    assert no_docs.select(secrets_in("text", learn_tagger(no_docs, sample_lines=30))).collect() == []
+    assert no_docs.select(
+        secrets_in("text", learn_tagger(no_docs, sample_lines=30))
+    ).collect() == []
