@@ -153,14 +153,15 @@ def csv_cells(record: ColumnOrName) -> Column:
 
 
 def csv_cell(cells: ColumnOrName, position: ColumnOrName) -> Column:
-    """The text of the cell at `position`, counting from 1; null beyond the record's end.
+    """The text of the cell at `position`, counting from 1; null beyond the record's end."""
+    return unquoted(F.try_element_at(cells, position))
 
-    A double quote in a cell that doesn't begin with one is plain text.
-    """
-    cell = F.try_element_at(cells, position)
+
+def unquoted(cell: Column) -> Column:
+    """The text of one of `csv_cells`. Double quotes are text unless the cell begins with one."""
     quoted = F.replace(F.regexp_extract(cell, rf"\A{_QUOTED_PART}", 1), F.lit('""'), F.lit('"'))
-    unquoted = F.concat(quoted, F.regexp_replace(cell, rf"\A{_QUOTED_PART}", ""))
-    return F.when(cell.startswith('"'), unquoted).otherwise(cell)
+    rest = F.regexp_replace(cell, rf"\A{_QUOTED_PART}", "")
+    return F.when(cell.startswith('"'), F.concat(quoted, rest)).otherwise(cell)
 
 
 def first_csv_cell(record: ColumnOrName) -> Column:

@@ -47,7 +47,8 @@ def file_layouts(files: CsvFiles, columns: Sequence[str] = _SOURCE_COLUMNS) -> L
 
     A file is rejected whole if it has a flaw, no header, no status column, or a name twice.
     """
-    header = F.transform(cells.csv_cells("record_text"), lambda name: F.lower(cells.trimmed(name)))
+    header = F.transform(cells.csv_cells("record_text"), cells.unquoted)
+    header = F.transform(header, lambda name: F.lower(cells.trimmed(name)))
     verdict = (
         F.when(F.isnotnull("flaw"), F.col("flaw"))
         .when(F.isnull("names"), "no_header")

@@ -77,7 +77,8 @@ def read_csv_files(spark: SparkSession, path: str, row_cap: int = 0) -> CsvFiles
 
     readable = splits.where("flaw IS NULL")
     last_record = F.col("notices") + row_cap if row_cap else F.lit(2**62)
-    plan = ["split", "file_id", "before", F.when(F.isnull("flaw"), last_record).alias("last")]
+    last_record = F.when(F.isnull("flaw"), last_record).otherwise(-1)
+    plan = ["split", "file_id", "before", last_record.alias("last")]
     if seen.get["continued"]:
         case = F.col("cases")[F.col("inside")]
         numbered = _numbered(_followed(lines), splits.select(*plan, "inside"), case["count"])
@@ -220,10 +221,9 @@ def _followed(lines: DataFrame) -> DataFrame:
 
 def _numbered(lines: DataFrame, plan: DataFrame, count: Column) -> DataFrame:
     """The wanted lines with their `record_no`, from the `count` of records within a split."""
-    planned = Lookup.stored(plan, ["split"]).attach(lines)
-    before = F.coalesce("before", F.raise_error(_RESPLIT))
-    is_wanted = F.col("record_no") <= F.coalesce("last", F.lit(-1))
-    return planned.withColumn("record_no", before + F.zeroifnull(count) - 1).where(is_wanted)
+    known = {name: F.coalesce(name, F.raise_error(_RESPLIT)) for name in plan.columns}
+    planned = Lookup.stored(plan, ["split"]).attach(lines).withColumns(known)
+    return planned.withColumn("record_no", F.col("before") + count - 1).where("record_no <= last")
 
 
 def _joined_lines(pieces: DataFrame) -> DataFrame:

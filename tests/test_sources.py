@@ -90,19 +90,18 @@ def test_a_capped_read_stores_only_the_first_records(spark, tmp_path, output):
     assert tuples(loaded, "file_id", "record_no") == [("a.csv", n) for n in range(61, 91)]
 
 
-def test_files_that_are_split_anew_stop_the_job(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("loan_status\n" + "Default\n" * 900)
+@pytest.mark.parametrize("record", ["Default\n", '"De\nfault"\n'])
+def test_files_that_are_split_anew_stop_the_job(spark, tmp_path, record):
+    (tmp_path / "a.csv").write_text("loan_status\n" + record * 200)
     files = read_csv_files(spark, str(tmp_path))
-    with default_settings(spark, TINY_SPLITS), pytest.raises(
-        PySparkException, match="splits changed"
-    ):
+    with default_settings(spark, TINY_SPLITS), pytest.raises(PySparkException, match="changed"):
         files.records.collect()
 
 
 def test_a_folder_of_differing_files_loads_as_one_table(spark, tmp_path, output, caplog):
     files = {
         "a.csv": "\ufeff Loan_Status ,int_rate,FICO_RANGE_HIGH\nNotes offered\nFully Paid,9%,704\n",
-        "b.csv.gz": 'id,grade,loan_status\n"Notes offered"\n, b2,Charged Off\n3,A,Current\n',
+        "b.csv.gz": 'id,"grade","loan_status"\n"Notes offered"\n, b2,Charged Off\n3,A,Current\n',
         "c.csv": "grade\nA\n",
         "d.csv": "loan_status,dti,DTI\nDefault,1,2\n",
         "e.csv": "",
