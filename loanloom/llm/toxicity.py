@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from loanloom.llm import arrays
 from loanloom.llm.batches import chunked, text_function, utf8
 from loanloom.llm.descent import descend
+from loanloom.llm.samples import drawn
 from loanloom.llm.staging import Steps
 
 THRESHOLD = 0.5
@@ -169,15 +170,11 @@ def learn_toxicity(
 
 def _sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
     """The distinct texts of at most `rows` labelled ids, each with a random `ticket`."""
-    drawn = (
-        labels.select("doc_id", F.col("toxic").cast("int"))
-        .where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic")
-        .limit(rows)
-    )
+    known = labels.select("doc_id", F.col("toxic").cast("int")).dropna().where("toxic IN (0, 1)")
+    chosen = drawn(known, F.xxhash64("doc_id", "toxic"), rows)
     return (
         docs.select("doc_id", utf8("text").alias("text"))
-        .join(F.broadcast(drawn), "doc_id")
+        .join(F.broadcast(chosen), "doc_id")
         .groupBy("text")
         .agg(F.max("toxic").alias("toxic"))
         .withColumn("ticket", F.xxhash64("text"))
