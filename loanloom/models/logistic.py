@@ -14,7 +14,7 @@ from loanloom.features.scaling import Scaler
 from loanloom.functions.numeric import logistic
 from loanloom.schema import FEATURES, LABEL, DataError
 from loanloom.sinks.outputs import OutputFolder
-from loanloom.workspace import small_frame
+from loanloom.workspace import measured, small_frame
 
 DEFAULT_C = 0.5
 MAX_ITERATIONS = 500
@@ -32,23 +32,30 @@ class LogisticModel:
     coefficients: dict[str, float]
 
     @classmethod
-    def fit(
+    def fit(cls, features: DataFrame, c: float = DEFAULT_C, tolerance: float = TOLERANCE) -> Self:
+        """Fit a scaler, counting the loans in the same pass, and then `fit_scaled`."""
+        counted, seen = measured(features, size=F.count("*"), defaults=F.sum(LABEL))
+        scaler = Scaler.fit(counted)
+        if seen.get["defaults"] in (0, seen.get["size"]):
+            raise DataError("training needs both paid and defaulted loans")
+        return cls.fit_scaled(features, scaler, seen.get["size"], c, tolerance=tolerance)
+
+    @classmethod
+    def fit_scaled(
         cls,
         features: DataFrame,
         scaler: Scaler,
+        size: int,
         c: float = DEFAULT_C,
         weight: str | None = None,
         tolerance: float = TOLERANCE,
     ) -> Self:
         """Minimise half the sum of squared coefficients plus `c` times the summed log loss.
 
-        MLlib minimises the mean loss instead, so its penalty is 1 / (c * rows). A row counts as
+        MLlib minimises the mean loss instead, so its penalty is 1 / (c * size). A row counts as
         often as its column `weight` says, which is the same as repeating it and reads less.
         """
         times = F.col(weight) if weight else F.lit(1)
-        size, defaults = features.select(F.sum(times), F.sum(times * F.col(LABEL))).first()
-        if not defaults or defaults == size:
-            raise DataError("training needs both paid and defaulted loans")
         vector = array_to_vector(scaler.scaled_array()).alias("features")
         fitted = LogisticRegression(
             labelCol=LABEL,

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from loanloom.decisions.pricing import price
 from loanloom.features.model_inputs import IS_TEST, ModelInputs, with_own_values
 from loanloom.features.preprocessing import Preprocessor
-from loanloom.features.scaling import Scaler
 from loanloom.functions.risk import predicted_default
 from loanloom.models import training
 from loanloom.models.calibration import calibrated_intercepts
@@ -46,7 +45,7 @@ def logistic_regression_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients and odds ratios of the penalised logistic model of the whole book."""
     loans = read_table(spark, data_dir, "loans")
     features = Preprocessor.fit(loans).transform(loans)
-    return LogisticModel.fit(features, Scaler.fit(features)).figures(spark)
+    return LogisticModel.fit(features).figures(spark)
 
 
 def logistic_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:

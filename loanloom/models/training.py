@@ -27,7 +27,8 @@ TOP_FEATURES = 12
 
 def fit_logistic(inputs: ModelInputs, c: float = DEFAULT_C) -> LogisticModel:
     """The logistic model of the balanced training set."""
-    return LogisticModel.fit(inputs.weighted, inputs.scaler, c, weight="copies")
+    size = inputs.census.balanced_rows
+    return LogisticModel.fit_scaled(inputs.weighted, inputs.scaler, size, c, weight="copies")
 
 
 def fit_forest(
@@ -118,8 +119,10 @@ def compare_settings(
 
     `is_best` marks the highest test AUC; ties go to the logistic model, then the smaller setting.
     """
-    _checked_train_rows(inputs)
-    logistic = partial(LogisticModel.fit, inputs.weighted, inputs.scaler, weight="copies")
+    size = _checked_train_rows(inputs)
+    logistic = partial(
+        LogisticModel.fit_scaled, inputs.weighted, inputs.scaler, size, weight="copies"
+    )
     fits = {(LOGISTIC, c): partial(logistic, c) for c in strengths} | {
         (FOREST, depth): partial(fit_forest, inputs, replace(settings, max_depth=depth), seed)
         for depth in depths

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from loanloom.evaluation.ranking import ranking_metrics
 from loanloom.features.model_inputs import ModelInputs
 from loanloom.features.preprocessing import Preprocessor
-from loanloom.features.scaling import Scaler
 from loanloom.functions.draws import DEFAULT_SEED
 from loanloom.models.forest import ForestSettings, forest_tasks
 from loanloom.models.logistic import DEFAULT_C, LogisticModel
@@ -55,7 +54,7 @@ def walk_forward(loans: DataFrame, c: float = DEFAULT_C) -> DataFrame:
             for is_wanted in (F.col("year") < year, F.col("year") == year)
         )
         try:
-            model = LogisticModel.fit(train, Scaler.fit(train), c)
+            model = LogisticModel.fit(train, c)
         except DataError as problem:
             log.warning("%d can't be validated: %s", year, problem)
             return None

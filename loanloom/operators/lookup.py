@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.workspace import held_if_small, measured, staged
+from loanloom.workspace import held_if_small, is_costly, measured, staged
 
 # A table is broadcast only if its rows, written out as JSON, take at most this many bytes.
 BROADCAST_BYTES = 64 * 2**20
@@ -28,7 +28,7 @@ class Lookup:
     @classmethod
     def of(cls, table: DataFrame, keys: Sequence[str]) -> Self:
         """Compute a table that is usually small, for any number of joins."""
-        held = held_if_small(table)
+        held = None if is_costly(table) else held_if_small(table)
         return cls.stored(table, keys) if held is None else cls(held, keys, can_broadcast=True)
 
     @classmethod

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from loanloom.functions.columns import ColumnOrName, aliased, position, rows_so_far, sum_before
 from loanloom.functions.numeric import magnitude_bin
 from loanloom.operators.lookup import Lookup
-from loanloom.workspace import held_if_small, measured, staged
+from loanloom.workspace import held_if_small, is_costly, measured, staged
 
 # A table of at most this many rows needs no blocks.
 ONE_TASK_ROWS = 250_000
@@ -120,6 +120,7 @@ def ranked(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]) ->
 
 def ranked_labels(labels: DataFrame, by: Sequence[str], label: str) -> DataFrame:
     """Add the `rank` of distinct labels, which are usually few, but countless if free text."""
+    labels = staged(labels) if is_costly(labels) else labels
     few = held_if_small(labels)
     if few is None:
         return ranked(labels, by, [label]).drop("group_size")

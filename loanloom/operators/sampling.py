@@ -20,7 +20,8 @@ TEST_SHARE = 0.2
 COPIES_PER_CHUNK = 4096
 
 _DRAWS_PER_TASK = 4_000_000
-_MOST_EQUAL_TICKETS = 16
+# The keys of the rows that tie on the last ticket are fetched, up to this many.
+_MOST_EQUAL_TICKETS = 10_000
 _BAD_LABEL = f"{LABEL} must be 0 or 1 on every row"
 
 

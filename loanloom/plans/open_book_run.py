@@ -9,7 +9,6 @@ from loanloom.decisions import pricing
 from loanloom.decisions.pricing import Policy
 from loanloom.decisions.reports import write_extract
 from loanloom.features.preprocessing import Preprocessor
-from loanloom.features.scaling import Scaler
 from loanloom.functions.columns import aliased
 from loanloom.ingest.cleaning import typed_records
 from loanloom.ingest.current_loans import latest_records
@@ -53,8 +52,7 @@ def run_on_open_book(
 
     finished, saved = book.where(F.isnotnull(LABEL)), output.child("model")
     preprocessor = Preprocessor.fit(finished)
-    features = preprocessor.transform(finished)
-    model = LogisticModel.fit(features, Scaler.fit(features), tolerance=FINE_TOLERANCE)
+    model = LogisticModel.fit(preprocessor.transform(finished), tolerance=FINE_TOLERANCE)
     output.begin_run(spark)
     preprocessor.save(saved)
     model.save(spark, saved)

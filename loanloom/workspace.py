@@ -26,6 +26,8 @@ from loanloom.sinks.folders import remove_folder
 SMALL_ROWS = 10_000
 SMALL_ROW_BYTES = 4096
 SMALL_BYTES = 8 * 2**20
+# What is made from more input than this is staged at once, without a try at holding it.
+COSTLY_INPUT_BYTES = 256 * 2**20
 
 # Training and scoring give each task about this many rows.
 ROWS_PER_TASK = 250_000
@@ -92,8 +94,17 @@ def held_if_small(rows: DataFrame) -> DataFrame | None:
 
 def settled(summary: DataFrame) -> DataFrame:
     """Compute a usually small table once, for several uses: held in memory, or else staged."""
-    held = held_if_small(summary)
-    return staged(summary) if held is None else held
+    if is_costly(summary):
+        summary = staged(summary)
+        return held_if_small(summary) or summary
+    return held_if_small(summary) or staged(summary)
+
+
+def is_costly(rows: DataFrame) -> bool:
+    """Whether `rows` come from too much input to risk computing them twice."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (leaves.apply(number).stats().sizeInBytes() for number in range(leaves.size()))
+    return sum(sizes) > COSTLY_INPUT_BYTES
 
 
 def measured(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, Observation]:

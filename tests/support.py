@@ -11,6 +11,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom import cli
@@ -44,6 +45,8 @@ def local_session() -> SparkSession:
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        # The tests run thousands of tiny jobs, for which optimising the JVM's code never pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="warehouse-"),
         # No result may depend on the zone, so the tests run far from UTC.
@@ -81,6 +84,18 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return _sorted_rows((rows.select(*columns) if columns else rows).toArrow())
 
 
+def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """`rows`, and how many of them all jobs together have read."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), reads
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:

@@ -9,7 +9,6 @@ import pytest
 from loanloom.features import sql as features_sql
 from loanloom.features.model_inputs import ModelInputs
 from loanloom.features.preprocessing import Preprocessor
-from loanloom.features.scaling import Scaler
 from loanloom.models import queries, training
 from loanloom.models.calibration import calibrated_intercepts
 from loanloom.models.deployment import ApplicationScorer
@@ -20,7 +19,16 @@ from loanloom.models.scorecard import Scorecard
 from loanloom.models.validation import walk_forward
 from loanloom.schema import FEATURES, DataError
 from loanloom.sources.tables import distinct_applications, read_table
-from tests.support import fetch, loans, newton_fit, pairwise_auc, run_sql, spread, tuples
+from tests.support import (
+    counting_reads,
+    fetch,
+    loans,
+    newton_fit,
+    pairwise_auc,
+    run_sql,
+    spread,
+    tuples,
+)
 
 SMALL_FOREST = ForestSettings(trees=30, max_depth=6)
 
@@ -58,13 +66,13 @@ def test_the_logistic_fit_is_the_exact_minimiser(spark, tables, request):
 def test_a_constant_feature_gets_no_weight(spark):
     book = loans(spark, [{"dti": float(i), "loan_status": int(i % 7 < i / 9)} for i in range(40)])
     features = Preprocessor.fit(book).transform(book)
-    weights = LogisticModel.fit(features, Scaler.fit(features)).coefficients
+    weights = LogisticModel.fit(features).coefficients
     assert [name for name, weight in weights.items() if weight] == ["dti"]
 
 
 def test_training_stops_if_a_set_lacks_an_outcome(spark, inputs):
     with pytest.raises(DataError, match="both paid and defaulted"):
-        LogisticModel.fit(inputs.loans.where("loan_status = 0"), inputs.scaler)
+        LogisticModel.fit(inputs.loans.where("loan_status = 0"))
     one_default = loans(spark, [{"loan_status": int(i == 0)} for i in range(20)])
     with pytest.raises(DataError, match="must each include"):
         training.TrainedModels.train(ModelInputs.prepare(one_default))
@@ -160,15 +168,9 @@ def test_each_year_is_judged_by_a_model_of_the_years_before(spark, odd_dir):
 
 
 def test_all_years_share_one_read_of_the_book_and_get_exact_medians(spark, book):
-    reads = spark.sparkContext.accumulator(0)
-
-    def count_reads(batches):
-        for batch in batches:
-            reads.add(len(batch))
-            yield batch
-
     early = book.where("issue_date < '2014-01-01'")
-    assert walk_forward(early.mapInArrow(count_reads, book.schema)).count() == 2
+    counted, reads = counting_reads(early)
+    assert walk_forward(counted).count() == 2
     assert reads.value == early.count()
 
     dated = book.selectExpr("*", "year(issue_date) AS year")

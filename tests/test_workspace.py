@@ -8,7 +8,7 @@ import pytest
 
 from loanloom import workspace
 from loanloom.sinks.versioned import VersionedTable
-from tests.support import tuples
+from tests.support import counting_reads, tuples
 
 
 def cluster_session(settings: dict) -> SimpleNamespace:
@@ -40,6 +40,13 @@ def test_a_table_with_one_long_row_is_not_small(spark):
     assert tuples(workspace.held_if_small(labels.where("id < 2"))) == [(0, ""), (1, "x" * 3000)]
 
 
+def test_a_large_table_from_much_input_is_computed_once(spark, book, monkeypatch):
+    monkeypatch.setattr(workspace, "COSTLY_INPUT_BYTES", 1000)
+    monkeypatch.setattr(workspace, "SMALL_ROWS", 10)
+    counted, reads = counting_reads(book.select("loan_id"))
+    assert workspace.settled(counted).count() == reads.value == book.count()
+
+
 def test_an_output_replaces_only_an_earlier_output(spark, output):
     spark.range(3).write.parquet(output.location("loans"))
     with pytest.raises(FileExistsError, match="loans"):
