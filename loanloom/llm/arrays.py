@@ -38,6 +38,11 @@ def owners_of(offsets: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
 
 
+def owners_at(offsets: np.ndarray, members: np.ndarray) -> np.ndarray:
+    """`owners_of`, for some of the members."""
+    return np.searchsorted(offsets[:-1], members, "right") - 1
+
+
 def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """`counts` consecutive numbers from each of `starts`, all in one array."""
     offsets = offsets_of(counts)
@@ -112,6 +117,12 @@ def slices(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Bina
     return binaries(offsets_of(lengths), data[ranges(starts, lengths)])
 
 
+def equal_slices(data: np.ndarray, starts: np.ndarray, length: int) -> pa.BinaryArray:
+    """`slices` that all have one `length`, which is much faster."""
+    rows = np.lib.stride_tricks.sliding_window_view(data, length)[starts]
+    return binaries(np.arange(len(starts) + 1) * length, rows.ravel())
+
+
 def lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     """`values` cut into lists at `offsets`."""
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values)

@@ -48,6 +48,28 @@ def map_chunks(
     return rows.mapInArrow(by_chunk, schema)
 
 
+def map_groups(
+    rows: DataFrame, group: str, kernel: Callable[[pa.RecordBatch], dict], schema: str
+) -> DataFrame:
+    """The columns that `kernel` makes from batches of whole groups, which must be of bounded size.
+
+    `rows` are partitioned by the number `group`, and sorted so that it rises.
+    """
+
+    def by_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            groups = batch[group].to_numpy()
+            if last_group := int(np.searchsorted(groups, groups[-1])):
+                yield pa.record_batch(kernel(pa.concat_batches([*held, batch[:last_group]])))
+                held = []
+            held.append(batch[last_group:])
+        if held:
+            yield pa.record_batch(kernel(pa.concat_batches(held)))
+
+    return rows.mapInArrow(by_groups, schema)
+
+
 def chunked(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
     """The rows of `batches` in chunks, sized by their binary `text`."""
     for batch in batches:

@@ -18,6 +18,8 @@ _STEP_SETTINGS = {
     # The rows of a hot key are joined by many tasks, even if that takes another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+# Hashes, ranks and positions hardly repeat, so trying a dictionary on them is wasted work.
+_STEP_OPTIONS = {"parquet.enable.dictionary": "false"}
 
 
 class Steps:
@@ -40,7 +42,7 @@ class Steps:
         """Compute `rows` once, and read them from the shared folder."""
         folder = new_folder(self._spark, "step")
         with default_settings(self._spark, _STEP_SETTINGS):
-            rows.write.parquet(folder)
+            rows.write.options(**_STEP_OPTIONS).parquet(folder)
         table = self._spark.read.schema(rows.schema).parquet(folder)
         self._tables.append((table, folder))
         return table

@@ -1,67 +1,38 @@
 """Removing repeated passages with a suffix array that Spark builds by prefix doubling.
 
 A row for every byte would make the shuffles dozens of times larger than the corpus. So the array
-is sparse: it holds the suffixes at minimizers, places that are chosen by the bytes around them and
-are therefore the same in every copy of a passage. No repeat is lost that way. Below, a window is
-a string of `min_length` bytes.
+is sparse: it holds the suffixes at minimizers, which are the same in every copy of a passage. The
+result is exact all the same. Below, a window is a string of `min_length` bytes.
 
 1. Screen. A window can't be a repeat if the fingerprint at its minimizer occurs once. The other
-   windows form the stretches of text that go on.
-2. Double. Suffixes are sorted and ranked by their first bytes. Then each is paired with the rank of
-   the suffix that starts near the end of its known prefix, and the pairs are sorted and reranked.
-   The offset about doubles each time. A suffix leaves once it is unique, and the rounds end when
-   all that still tie do so for `min_length` bytes. These prefixes are repeats.
-3. Finish the ends. A repeat begins and ends between minimizers. The few windows there are compared
-   byte for byte with those whose suffix has the same rank.
+   windows form stretches of text. Of equal stretches, which are repeats as they are, one goes on.
+2. Double. `prefix_doubling` sorts and reranks the stretches' suffixes until each is unique or ties
+   for a window's length. That finds the repeats.
+3. Finish the ends. A repeat begins and ends between minimizers. The windows that the ranks leave
+   open are compared byte for byte with all others whose suffix has the same head.
 """
 
-from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.llm import arrays
-from loanloom.llm.batches import CHUNK_BYTES, map_chunks, utf8
+from loanloom.llm import arrays, spans
+from loanloom.llm.batches import map_chunks, map_groups, utf8
+from loanloom.llm.minimizers import Places, Sampling
+from loanloom.llm.prefix_doubling import START_BITS, Crowds, double_prefixes
+from loanloom.llm.spans import SPANS
 from loanloom.llm.staging import Steps, keyed
 
 MIN_LENGTH = 200
-SHORTEST_MIN_LENGTH = 25
+SHORTEST_MIN_LENGTH, LONGEST_MIN_LENGTH = 25, 1000
 
 # A stretch has at most this many windows. Longer ones are cut, which bounds the rows of each.
-STRETCH_WINDOWS = 2**15
-# The windows of a rank are compared by one task for every so many suffixes that share it.
-PEERS_PER_TASK = 1000
+STRETCH_WINDOWS = 2 ** (START_BITS - 1)
 
-_SEED_BYTES = 4
-_SEED_MULTIPLIER = np.uint32(0x9E3779B1)
-_RANGES = "array<struct<start: int, end: int>>"
-
-
-@dataclass(frozen=True)
-class _Sampling:
-    """Of every `span` bytes in a row one place is chosen, and told by the `head` bytes from it."""
-
-    window: int
-    span: int
-    head: int
-
-
-@dataclass(frozen=True)
-class _Places:
-    """The minimizers of some texts, in order. Positions count from the start of their own `text`.
-
-    The windows from `first` up to `stop` chose the place at `start`; there may be none. `jump` is
-    the last place that the head alone shows to be one.
-    """
-
-    text: np.ndarray
-    start: np.ndarray
-    first: np.ndarray
-    stop: np.ndarray
-    jump: np.ndarray
+_STRETCHES_PER_TASK = 2**26
 
 
 def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
@@ -75,10 +46,11 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     Returns for each row `doc_id`, `n_bytes`, the maximal removed `spans` (`start` and exclusive
     `end`) and the `kept` bytes. A span may end inside a character, so these are binary.
     """
-    if min_length < SHORTEST_MIN_LENGTH:
-        raise ValueError(f"min_length must be at least {SHORTEST_MIN_LENGTH} bytes")
-    coarse = _Sampling(min_length, span=min_length // 2, head=min_length // 2)
-    fine = _Sampling(min_length, span=min_length * 11 // 50, head=min_length * 8 // 25)
+    if not SHORTEST_MIN_LENGTH <= min_length <= LONGEST_MIN_LENGTH:
+        limits = f"at least {SHORTEST_MIN_LENGTH} and at most {LONGEST_MIN_LENGTH}"
+        raise ValueError(f"min_length must be {limits} bytes")
+    coarse = Sampling(min_length, span=min_length * 3 // 5, head=min_length * 2 // 5)
+    fine = Sampling(min_length, span=min_length * 7 // 25, head=min_length * 2 // 5)
 
     docs, key = keyed(docs)
     texts = docs.select(
@@ -87,352 +59,218 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
         utf8("text").alias("bytes"),
     )
     with Steps(docs.sparkSession) as steps:
-        stretches = steps.write(_stretches(texts, coarse))
-        first_ranks, repeats = _double_prefixes(steps, stretches, fine)
-        findings = steps.kept(_with_exact_ends(steps, stretches, first_ranks, repeats, fine))
+        every_stretch = steps.write(_stretches(texts.drop("doc_id"), coarse))
+        stretches = steps.write(_distinct(every_stretch, ["bytes"], ["stretch", "row", "start"]))
+        crowds = Crowds.of(steps, stretches, fine)
+        ranked = double_prefixes(steps, stretches, fine, crowds)
+        surveyed = steps.write(_surveyed(stretches, ranked, fine, crowds))
+        lone = _lone_windows(steps, stretches, surveyed, min_length)
+
+        single = surveyed.where("copies = 1")
+        copied = every_stretch.join(single.select("stretch"), "stretch", "left_anti")
+        proven, open_windows = (single.select("row", F.inline(kind)) for kind in ("proven", "open"))
+        proven = proven.union(copied.select("row", "start", "end"))
+        findings = _gathered("row", proven=proven, open=open_windows, lone=lone)
+        findings = steps.kept(steps.write(findings))
     return map_chunks(
         texts.join(findings, "row", "left"),
         "bytes",
         partial(_cut, window=min_length),
-        f"doc_id long, n_bytes long, spans {_RANGES}, kept binary",
+        f"doc_id long, n_bytes long, spans {SPANS}, kept binary",
     )
 
 
-def _stretches(texts: DataFrame, sampling: _Sampling) -> DataFrame:
-    """The parts of the texts that may hold repeats. Each window lies in at most one of them."""
-    texts = texts.select("row", "bytes")
+def _stretches(texts: DataFrame, sampling: Sampling) -> DataFrame:
+    """The numbered parts of the texts that may hold repeats. No window lies in two of them."""
     fingerprints = map_chunks(
         texts,
         "bytes",
         partial(_fingerprints, sampling=sampling),
         "fingerprint long, row long, start int, end int",
     )
-    # Asking for the unique ones takes no join, so a fingerprint may be in any number of texts.
-    cleared = (
-        fingerprints.groupBy("fingerprint")
-        .agg(F.count("*").alias("copies"), *_least("row", "start", "end"))
-        .where("copies = 1")
-        .groupBy("row")
-        .agg(F.collect_list(F.struct("start", "end")).alias("cleared"))
-    )
+    cleared = _distinct(fingerprints, ["fingerprint"], ["row", "start", "end"]).where("copies = 1")
     stretches = map_chunks(
-        texts.join(cleared, "row", "left"),
+        texts.join(_gathered("row", cleared=cleared), "row", "left"),
         "bytes",
         partial(_uncleared, window=sampling.window, most_windows=STRETCH_WINDOWS),
-        "row long, offset int, bytes binary",
+        "row long, start int, end int, bytes binary",
     )
-    return stretches.withColumn("stretch", F.monotonically_increasing_id())
+    # Spark's ids have 33 bits for the row within its task, and a position has no room for as many.
+    in_task, task = F.col("stretch") % 2**33, F.shiftright("stretch", 33)
+    number = F.when(in_task < _STRETCHES_PER_TASK, task * _STRETCHES_PER_TASK + in_task)
+    number = number.otherwise(F.raise_error("raise spark.sql.shuffle.partitions"))
+    with_ids = stretches.withColumn("stretch", F.monotonically_increasing_id())
+    return with_ids.withColumn("stretch", number)
 
 
-def _double_prefixes(
-    steps: Steps, stretches: DataFrame, sampling: _Sampling
-) -> tuple[DataFrame, DataFrame]:
-    """The suffixes that tie on their heads, and all tied prefixes that are as long as a window.
-
-    A suffix's `rank` stands for its bytes from `start` to `end`. The suffix at `jump` starts among
-    these, so the pair of both ranks stands for all bytes up to that one's end.
-    """
-    suffixes = map_chunks(
-        stretches.select("stretch", "bytes"),
-        "bytes",
-        partial(_suffixes, sampling=sampling),
-        "stretch long, start int, end int, jump int, head binary",
+def _surveyed(
+    stretches: DataFrame, ranked: DataFrame, sampling: Sampling, crowds: Crowds
+) -> DataFrame:
+    """For each stretch what the ranks have `proven`, the windows left `open`, and its `blocks`."""
+    known = _gathered(
+        "stretch", proven=ranked.where("repeated"), unique=ranked.where("NOT repeated")
     )
-    too_short = F.col("end") - F.col("start") < sampling.window
-    tied, undecided = _rerank(steps, suffixes, ["head"], too_short)
-    rounds = [tied]
-    while undecided:
-        ahead = tied.select(
-            "stretch",
-            F.col("start").alias("jump"),
-            F.col("rank").alias("next_rank"),
-            F.col("jump").alias("next_jump"),
-            "end",
-        )
-        pairs = steps.write(
-            tied.select("stretch", "start", "jump", F.col("rank").alias("own_rank"))
-            .join(ahead, ["stretch", "jump"])
-            .drop("jump")
-            .withColumnRenamed("next_jump", "jump")
-        )
-        tied, undecided = _rerank(steps, pairs, ["own_rank", "next_rank"], too_short)
-        steps.release(pairs)
-        rounds.append(tied)
-    return rounds[0], reduce(DataFrame.unionByName, rounds).where(~too_short)
-
-
-def _rerank(
-    steps: Steps, suffixes: DataFrame, keys: list[str], too_short: Column
-) -> tuple[DataFrame, int]:
-    """Sort suffixes by `keys`, and give those that tie a `rank` in that order and their `peers`.
-
-    Equal keys are counted before the sort and joined back after it, so no task gets a whole tie.
-    Also returns how many tied prefixes are still `too_short`.
-    """
-    ranks = steps.write(
-        suffixes.groupBy(*keys)
-        .agg(F.count("*").alias("peers"))
-        .where("peers > 1")
-        .orderBy(*keys)
-        .withColumn("rank", F.monotonically_increasing_id())
+    blocks = "array<struct<head: long, crowded: boolean, open: boolean, first: int, stop: int>>"
+    return map_chunks(
+        stretches.join(known, "stretch", "left"),
+        "bytes",
+        partial(_survey, sampling=sampling, crowds=crowds),
+        f"stretch long, row long, copies long, proven {SPANS}, open {SPANS}, blocks {blocks}",
     )
-    tied, undecided = steps.counted(suffixes.join(ranks, keys).drop(*keys), too_short)
-    steps.release(ranks)
-    return tied, undecided
 
 
-def _with_exact_ends(
-    steps: Steps,
-    stretches: DataFrame,
-    first_ranks: DataFrame,
-    repeats: DataFrame,
-    sampling: _Sampling,
+def _lone_windows(
+    steps: Steps, stretches: DataFrame, surveyed: DataFrame, window: int
 ) -> DataFrame:
-    """For each `row`: the bytes `proven` to repeat, the windows `compared`, and the `lone` ones."""
-    tied = first_ranks.select("stretch", F.struct("start", "rank", "peers").alias("tied"))
-    proven = repeats.select("stretch", F.struct("start", "end").alias("proven"))
-    known = (
-        tied.unionByName(proven, allowMissingColumns=True)
-        .groupBy("stretch")
-        .agg(F.collect_list("tied").alias("tied"), F.collect_list("proven").alias("proven"))
-    )
-    block = "struct<rank: long, peers: long, start: int, end: int, open: boolean>"
-    surveyed = steps.write(
-        map_chunks(
-            stretches.join(known, "stretch"),
-            "bytes",
-            partial(_blocks, sampling=sampling),
-            f"stretch long, row long, proven {_RANGES}, blocks array<{block}>",
-        )
-    )
+    """The `row`, `start` and `end` of runs of open windows that equal no other window.
 
-    # An open window's twin may lie deep inside a proven repeat, so all blocks of its rank take part.
+    A twin may lie inside a proven repeat, so all blocks with the head of an open one take part.
+    They meet whole in one task, unless the head is crowded: then each window is counted on its own.
+    """
     blocks = surveyed.select("stretch", F.inline("blocks"))
-    open_ranks = steps.write(blocks.where("open").select("rank").distinct())
+    open_heads = steps.write(blocks.where("open").select("head").distinct())
     wanted = (
-        blocks.join(open_ranks, "rank", "left_semi")
+        blocks.drop("open")
+        .join(open_heads, "head", "left_semi")
         .groupBy("stretch")
-        .agg(F.collect_list(F.struct("rank", "peers", "start", "end")).alias("blocks"))
-    )
-    length = F.col("end") - F.col("start") + sampling.window - 1
-    compared = steps.write(
-        stretches.join(wanted, "stretch")
-        .select("row", "offset", "bytes", F.inline("blocks"))
-        .select(
-            "row",
-            "rank",
-            "peers",
-            F.substring("bytes", F.col("start") + 1, length).alias("bytes"),
-            *((F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end")),
-        )
+        .agg(F.collect_list(F.struct("head", "crowded", "first", "stop")).alias("blocks"))
     )
-
-    parts = (
-        surveyed.select("row", F.explode("proven").alias("proven")),
-        compared.select("row", F.struct("start", "end").alias("compared")),
-        _lone_windows(compared, sampling),
+    own_part = {
+        "bytes": F.substring(
+            "bytes", F.col("first") + 1, F.col("stop") - F.col("first") + window - 1
+        ),
+        "start": F.col("start") + F.col("first"),
+    }
+    fetched = stretches.join(wanted, "stretch").select(
+        "*", F.inline("blocks")
+    ).withColumns(own_part)
+    blocks = steps.write(_distinct(fetched, ["head", "crowded", "bytes"], ["row", "start"]))
+
+    by_head = blocks.where("NOT crowded").repartition("head").sortWithinPartitions("head")
+    compared = map_groups(
+        by_head, "head", partial(_lone, window=window), "row long, start int, end int"
     )
-    findings = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-    gathered = (F.collect_list(name).alias(name) for name in ("proven", "compared", "lone"))
-    return steps.write(findings.groupBy("row").agg(*gathered))
-
-
-def _lone_windows(blocks: DataFrame, sampling: _Sampling) -> DataFrame:
-    """The windows of `blocks` that equal no other one.
-
-    Blocks travel whole and are cut into windows only in the task that compares them. The windows
-    of a crowded rank are dealt out over many tasks by their content.
-    """
-
-    def window(shift: Column) -> Column:
-        return F.substring("bytes", shift + 1, sampling.window)
-
-    def salt(shift: Column) -> Column:
-        return F.pmod(F.xxhash64(window(shift)), F.ceil(F.col("peers") / PEERS_PER_TASK))
-
-    shifts = F.sequence(F.lit(0), F.length("bytes") - sampling.window)
-    return (
-        blocks.groupBy("rank", "peers", "bytes")
-        .agg(F.count("*").alias("copies"), *_least("row", "start"))
-        .withColumn("salt", F.explode(F.array_distinct(F.transform(shifts, salt))))
-        .repartition("rank", "salt")
-        .withColumn("shift", F.explode(shifts))
-        .where(salt(F.col("shift")) == F.col("salt"))
+    windows = (
+        blocks.where("crowded")
+        .withColumn("shift", F.explode(F.sequence(F.lit(0), F.length("bytes") - window)))
+        .withColumn("bytes", F.substring("bytes", F.col("shift") + 1, window))
         .withColumn("start", F.col("start") + F.col("shift"))
-        .groupBy("rank", "salt", window(F.col("shift")))
-        .agg(F.sum("copies").alias("copies"), *_least("row", "start"))
-        .where("copies = 1")
-        .select("row", F.struct("start", (F.col("start") + 1).alias("end")).alias("lone"))
     )
+    counted = _distinct(windows, ["bytes"], ["row", "start"]).where("copies = 1")
+    return compared.union(counted.select("row", "start", F.col("start") + 1))
 
 
-def _least(*names: str) -> list[Column]:
-    return [F.min(name).alias(name) for name in names]
+def _distinct(rows: DataFrame, keys: list[str], facts: list[str]) -> DataFrame:
+    """Each value of `keys` with its `copies`, and with `facts` that are its own if it has just one.
 
+    Asking only where the single ones are takes no join, so a value may have any number of copies.
+    """
+    copies = F.sum("copies") if "copies" in rows.columns else F.count("*")
+    return rows.groupBy(*keys).agg(copies.alias("copies"), *(F.min(f).alias(f) for f in facts))
 
-def _places(data: np.ndarray, offsets: np.ndarray, sampling: _Sampling) -> _Places:
-    """The minimizers of texts that lie end to end, as far as a whole head follows them."""
-    firsts, starts = _minimizers(data, sampling.span)
-    stops = np.append(firsts[1:], len(data))
-    jumps = starts[np.searchsorted(firsts, starts + sampling.head - sampling.span, "right") - 1]
-    text = np.searchsorted(offsets[:-1], starts, "right") - 1
-    begin, end = offsets[text], offsets[text + 1] - 1
-    inside = (stops > begin) & (starts + sampling.head <= end)
-    positions = starts, np.maximum(firsts, begin), np.minimum(stops, end - sampling.window + 1), jumps
-    return _Places(text[inside], *((at - begin)[inside].astype(np.int32) for at in positions))
 
+def _gathered(key: str, **kinds: DataFrame) -> DataFrame:
+    """For each `key`, one array of the `start` and `end` of its rows in each of `kinds`."""
+    parts = (rows.select(key, F.struct("start", "end").alias(kind)) for kind, rows in kinds.items())
+    united = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return united.groupBy(key).agg(*(F.collect_list(kind).alias(kind) for kind in kinds))
 
-def _minimizers(data: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
-    """From where on the spans choose each place, and the places.
 
-    A span chooses the first of its four-byte seeds that have the lowest hash.
-    """
-    padded = np.concatenate([data, np.zeros(span, np.uint8)])
-    seeds = np.ndarray(len(padded) - _SEED_BYTES, "<u4", padded, strides=(1,))
-    choices = span - _SEED_BYTES + 1
-    firsts, starts, previous = [], [], -1
-    for begin in range(0, len(data), CHUNK_BYTES):
-        hashes = seeds[begin : begin + CHUNK_BYTES + choices - 1] * _SEED_MULTIPLIER
-        lowest = np.arange(begin, begin + len(hashes), dtype=np.uint64)
-        lowest |= hashes.astype(np.uint64) << np.uint64(32)
-        seen = 1
-        while seen < choices:
-            step = min(seen, choices - seen)
-            lowest, seen = np.minimum(lowest[:-step], lowest[step:]), seen + step
-        chosen = lowest.astype(np.int32)
-        changes = np.flatnonzero(chosen != np.append(np.int32(previous), chosen[:-1]))
-        firsts.append(begin + changes)
-        starts.append(chosen[changes].astype(np.int64))
-        previous = chosen[-1]
-    return np.concatenate(firsts), np.concatenate(starts)
-
-
-def _fingerprints(texts: pa.RecordBatch, sampling: _Sampling) -> dict:
+def _fingerprints(texts: pa.RecordBatch, sampling: Sampling) -> dict:
     """For each minimizer, the hash of its head and the range of the windows that chose it."""
-    data, offsets = arrays.end_to_end(texts["bytes"])
-    places = _places(data, offsets, sampling)
+    places = Places.of(texts["bytes"], sampling)
     chosen = places.first < places.stop
-    text = places.text[chosen]
-    starts = offsets[text] + places.start[chosen]
-    hashes = arrays.span_hashes(data, starts, np.full(len(starts), sampling.head))
-    return {
-        "fingerprint": hashes.view(np.int64),
-        "row": texts["row"].take(text),
-        "start": places.first[chosen],
-        "end": places.stop[chosen],
-    }
+    fingerprints = {"fingerprint": places.fingerprints(sampling.head)[chosen]}
+    return fingerprints | _in_rows(texts, places.offsets, places.first[chosen], places.stop[chosen])
 
 
 def _uncleared(texts: pa.RecordBatch, window: int, most_windows: int) -> dict:
     """The bytes under each run of windows that weren't cleared."""
     data, offsets = arrays.end_to_end(texts["bytes"])
-    last_stops = np.maximum(offsets[1:] - window, offsets[:-1])
-    is_window = _flags(len(data), offsets[:-1], last_stops)
-    uncleared = arrays.runs_of(is_window & ~_listed(texts["cleared"], offsets))
-    starts, stops = arrays.cut_ranges(*uncleared, most_windows)
-    text = np.searchsorted(offsets, starts, "right") - 1
-    return {
-        "row": texts["row"].take(text),
-        "offset": (starts - offsets[text]).astype(np.int32),
-        "bytes": arrays.slices(data, starts, stops - starts + window - 1),
+    uncleared = _window_starts(offsets, window) & ~spans.from_lists(texts["cleared"], offsets)
+    starts, stops = arrays.cut_ranges(*arrays.runs_of(uncleared), most_windows)
+    ends = stops - 1 + window
+    return _in_rows(texts, offsets, starts, ends) | {
+        "bytes": arrays.slices(data, starts, ends - starts)
     }
 
 
-def _suffixes(stretches: pa.RecordBatch, sampling: _Sampling) -> dict:
-    """The suffix at each minimizer, with its first bytes."""
-    data, offsets = arrays.end_to_end(stretches["bytes"])
-    places = _places(data, offsets, sampling)
-    heads = np.lib.stride_tricks.sliding_window_view(data, sampling.head)
-    heads = heads[offsets[places.text] + places.start]
-    return {
-        "stretch": stretches["stretch"].take(places.text),
-        "start": places.start,
-        "end": places.start + sampling.head,
-        "jump": places.jump,
-        "head": arrays.binaries(np.arange(len(heads) + 1) * sampling.head, heads.ravel()),
-    }
-
+def _survey(stretches: pa.RecordBatch, sampling: Sampling, crowds: Crowds) -> dict:
+    """A block is the windows that chose one suffix, less those that hold the head of a unique one.
 
-def _blocks(stretches: pa.RecordBatch, sampling: _Sampling) -> dict:
-    """Each stretch's proven bytes, and for each tied suffix the block of windows that may repeat.
-
-    No window may that holds the head of a unique suffix. A block is open if one of its windows has
-    a byte that isn't proven yet.
+    It is open if one of them has a byte that isn't proven yet.
     """
-    data, offsets = arrays.end_to_end(stretches["bytes"])
-    places = _places(data, offsets, sampling)
-    base = offsets[places.text]
-    starts = base + places.start
-
-    tied = stretches["tied"].flatten()
-    tied_starts = _positions(stretches["tied"], "start", offsets)
-    tied = tied.take(np.argsort(tied_starts))
-    is_tied = np.isin(starts, tied_starts, assume_unique=True)
-    unique_ends = np.where(is_tied, len(data), starts + sampling.head)
-    horizon = np.minimum.accumulate(unique_ends[::-1])[::-1] - sampling.window
-
-    first, stop = base + places.first, np.minimum(base + places.stop, horizon)
-    tied = tied.filter((first < stop)[is_tied])
-    text, base, first, stop = (at[is_tied & (first < stop)] for at in (places.text, base, first, stop))
-
-    is_proven = _listed(stretches["proven"], offsets)
+    places = Places.of(stretches["bytes"], sampling)
+    offsets, unique = places.offsets, stretches["unique"]
+    unique_ends = np.repeat(offsets[:-1], unique.value_lengths().fill_null(0))
+    unique_ends = np.sort(np.append(unique_ends + unique.flatten().field("end"), offsets[-1]))
+    horizon = unique_ends[np.searchsorted(unique_ends, places.start + sampling.head)]
+    stop = np.minimum(places.stop, horizon - sampling.window)
+    may_repeat = places.first < stop
+    heads = places.fingerprints(sampling.head)
+    heads, text, first, stop = (own[may_repeat] for own in (heads, places.text, places.first, stop))
+
+    is_proven = spans.from_lists(stretches["proven"], offsets)
     proven_starts, proven_ends = arrays.runs_of(is_proven)
     proven_until = np.append(0, proven_ends)[np.searchsorted(proven_starts, first, "right")]
+    is_open = proven_until < stop - 1 + sampling.window
     blocks = arrays.records(
-        rank=tied.field("rank"),
-        peers=tied.field("peers"),
-        start=(first - base).astype(np.int32),
-        end=(stop - base).astype(np.int32),
-        open=proven_until < stop - 1 + sampling.window,
+        head=heads,
+        crowded=crowds.parts_of(heads) > 1,
+        open=is_open & (stretches["copies"].to_numpy() == 1)[text],
+        first=(first - offsets[text]).astype(np.int32),
+        stop=(stop - offsets[text]).astype(np.int32),
     )
-    return {
-        "stretch": stretches["stretch"],
-        "row": stretches["row"],
-        "proven": _range_lists(is_proven, offsets, stretches["offset"].to_numpy()),
+    open_windows = spans.flagged(offsets[-1], first[is_open], stop[is_open])
+    return {name: stretches[name] for name in ("stretch", "row", "copies")} | {
+        "proven": spans.to_lists(is_proven, offsets, stretches["start"].to_numpy()),
+        "open": spans.to_lists(open_windows, offsets, stretches["start"].to_numpy()),
         "blocks": arrays.lists_by_owner(text, len(stretches), blocks),
     }
 
 
+def _lone(blocks: pa.RecordBatch, window: int) -> dict:
+    """The runs of windows whose bytes occur once among distinct blocks and their copies."""
+    data, offsets = arrays.end_to_end(blocks["bytes"])
+    is_lone = _window_starts(offsets, window)
+    starts = np.flatnonzero(is_lone)
+    numbers = arrays.equal_slices(data, starts, window).dictionary_encode().indices.to_numpy()
+    copies = np.repeat(blocks["copies"].to_numpy(), np.diff(offsets) - window)
+    is_lone[starts] = np.bincount(numbers, copies)[numbers] == 1
+    return _in_rows(blocks, offsets, *arrays.runs_of(is_lone), blocks["start"].to_numpy())
+
+
 def _cut(texts: pa.RecordBatch, window: int) -> dict:
     """Each text's removed spans and remaining bytes."""
     data, offsets = arrays.end_to_end(texts["bytes"])
-    twinned = _listed(texts["compared"], offsets) & ~_listed(texts["lone"], offsets)
-    starts, stops = arrays.runs_of(twinned)
-    removed = _listed(texts["proven"], offsets) | _flags(len(data), starts, stops - 1 + window)
+    proven, is_open, lone = (
+        spans.from_lists(texts[k], offsets) for k in ("proven", "open", "lone")
+    )
+    starts, stops = arrays.runs_of(is_open & ~lone)
+    removed = proven | spans.flagged(len(data), starts, stops - 1 + window)
     stays = ~removed
     stays[offsets[1:] - 1] = False
     kept_sizes = np.add.reduceat(stays, offsets[:-1], dtype=np.int64)
     return {
         "doc_id": texts["doc_id"],
         "n_bytes": np.diff(offsets) - 1,
-        "spans": _range_lists(removed, offsets, np.zeros(len(texts), np.int64)),
+        "spans": spans.to_lists(removed, offsets),
         "kept": arrays.binaries(arrays.offsets_of(kept_sizes), data[stays]),
     }
 
 
-def _positions(lists: pa.ListArray, field: str, offsets: np.ndarray) -> np.ndarray:
-    """A position in each struct of each text's list, counted in the texts laid end to end."""
-    counts = lists.value_lengths().fill_null(0).to_numpy()
-    return np.repeat(offsets[:-1], counts) + lists.flatten().field(field).to_numpy()
-
-
-def _listed(ranges: pa.ListArray, offsets: np.ndarray) -> np.ndarray:
-    """For each position of texts laid end to end, whether one of its text's `ranges` has it."""
-    return _flags(offsets[-1], *(_positions(ranges, edge, offsets) for edge in ("start", "end")))
-
-
-def _flags(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """For each of `size` positions, whether it is in one of the ranges. They may overlap."""
-    edges = np.concatenate([starts, ends])
-    order = np.argsort(edges)
-    is_inside = np.cumsum(np.where(order < len(starts), 1, -1)) > 0
-    return np.repeat(np.append(False, is_inside), np.diff(edges[order], prepend=0, append=size))
+def _window_starts(offsets: np.ndarray, window: int) -> np.ndarray:
+    return spans.flagged(offsets[-1], offsets[:-1], np.maximum(offsets[1:] - window, offsets[:-1]))
 
 
-def _range_lists(flags: np.ndarray, offsets: np.ndarray, origins: np.ndarray) -> pa.ListArray:
-    """The runs of `flags` in each text, whose first byte has the position in `origins`."""
-    starts, ends = arrays.runs_of(flags)
-    text = np.searchsorted(offsets, starts, "right") - 1
-    shift = origins[text] - offsets[text]
-    runs = arrays.records(start=(starts + shift).astype(np.int32), end=(ends + shift).astype(np.int32))
-    return arrays.lists_by_owner(text, len(origins), runs)
+def _in_rows(
+    texts: pa.RecordBatch,
+    offsets: np.ndarray,
+    starts: np.ndarray,
+    ends: np.ndarray,
+    origins: np.ndarray | int = 0,
+) -> dict:
+    """Ranges in texts that lie end to end, as `row`, and `start` and `end` within its text."""
+    text = arrays.owners_at(offsets, starts)
+    start, end = ((at + (origins - offsets[:-1])[text]).astype(np.int32) for at in (starts, ends))
+    return {"row": texts["row"].take(text), "start": start, "end": end}

@@ -7,8 +7,9 @@ from collections import Counter
 
 import pytest
 
-from loanloom.llm import queries, suffix_dedup
+from loanloom.llm import prefix_doubling, queries, suffix_dedup
 from loanloom.llm.suffix_dedup import remove_repeats
+from loanloom.tuning import default_settings
 from tests.llm.corpora import ODD_ROWS, by_id, corpus, edited, prose, stored
 
 
@@ -73,7 +74,7 @@ def test_repeats_are_cut_to_the_byte(spark):
 @pytest.mark.parametrize("length", [25, 60, 200])
 def test_tangled_repeats_also_when_stretches_are_cut_and_ranks_crowded(spark, monkeypatch, length):
     monkeypatch.setattr(suffix_dedup, "STRETCH_WINDOWS", 3 * length)
-    monkeypatch.setattr(suffix_dedup, "PEERS_PER_TASK", 3)
+    monkeypatch.setattr(prefix_doubling, "PART_SUFFIXES", 8)
     draw = random.Random(length)
     pool = prose(5, 4 * length) + "".join(draw.choices("ab", k=6 * length)) + "xyz" * length
 
@@ -83,7 +84,8 @@ def test_tangled_repeats_also_when_stretches_are_cut_and_ranks_crowded(spark, mo
 
     texts = ["".join(piece() for _ in range(draw.randint(1, 4))) for _ in range(70)]
     texts += [edited(prose(6, 2 * length), draw.randint(0, 6), seed) for seed in range(25)]
-    assert_exact(spark, texts, length)
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
+        assert_exact(spark, texts, length)
 
 
 def test_odd_rows_each_count_as_a_text(odd_docs):
