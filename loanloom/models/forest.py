@@ -59,10 +59,8 @@ class ForestModel:
         MLlib draws its samples by position. The rows are therefore laid out by key, in a number of
         partitions that follows from their count alone, so a seed gives one model on any cluster.
         """
-        row = (*keys, "copy_no")
-        laid_out = balanced.repartition(
-            forest_tasks(size), *row
-        ).sortWithinPartitions(*_ALIKE, *row)
+        row, tasks = (*keys, "copy_no"), forest_tasks(size)
+        laid_out = balanced.repartition(tasks, *row).sortWithinPartitions(*_ALIKE, *row)
         label = F.col(LABEL).cast("double").alias("label", metadata=_TWO_CLASSES)
         vectors = _with_vector(laid_out).select("features", label).persist()
         learner = RandomForestClassifier(
@@ -93,9 +91,8 @@ class ForestModel:
         cores = features.sparkSession.sparkContext.defaultParallelism
         dealt_out = features.repartition(max(cores, features.count() // ROWS_PER_TASK))
         scored = self.trees.transform(_with_vector(dealt_out.sortWithinPartitions(*_ALIKE)))
-        return scored.withColumn(
-            into, vector_to_array("probability")[1]
-        ).drop("features", "probability")
+        of_default = vector_to_array("probability")[1]
+        return scored.withColumn(into, of_default).drop("features", "probability")
 
     def importances(self, spark: SparkSession, top: int = len(FEATURES)) -> DataFrame:
         """The `top` features by their share of the decrease in impurity, ties by name."""

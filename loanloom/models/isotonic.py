@@ -91,12 +91,11 @@ class ScoreMapping:
     def _segments(self) -> DataFrame:
         """The straight pieces of each model's curve, once for every cell that they touch."""
         rate, rising = F.col("defaults") / F.col("loans"), Window.partitionBy(*MODEL).orderBy("low")
+        is_lowest = F.row_number().over(rising) == 1
         pools = self.pools.withColumns(
             {
                 "rate": rate,
-                "start": F.when(
-                    F.row_number().over(rising) == 1, -math.inf
-                ).otherwise(F.col("low")),
+                "start": F.when(is_lowest, -math.inf).otherwise(F.col("low")),
                 "next_low": F.lead("low", default=math.inf).over(rising),
                 "next_rate": F.coalesce(F.lead(rate).over(rising), rate),
             }

@@ -94,9 +94,8 @@ def medians_before(
     """
     series = {f"{name}_{limit}": (name, limit) for name in columns for limit in limits}
     bin_no = magnitude_bin("value", COLUMN_FINENESS)
-    bins = _count_bins(
-        _values(rows, [period], columns), ["place", period], bin_no
-    ).toArrow().to_pandas()
+    counted = _count_bins(_values(rows, [period], columns), ["place", period], bin_no)
+    bins = counted.toArrow().to_pandas()
     cumulated = pd.concat(
         bins[(bins["place"] == columns.index(name)) & (bins[period] < limit)]
         .groupby("bin")

@@ -69,9 +69,8 @@ def test_the_live_run_stops_without_a_default(spark, small_dir, output):
 def test_folds_are_even_in_each_outcome_and_ignore_the_order_of_rows(spark, book):
     found = fetch(stratified_folds(book, ["loan_id"], 5), "loan_id")
     sizes = found.groupby(["loan_status", "fold"]).size().unstack()
-    assert list(sizes.columns) == [1, 2, 3, 4, 5] and (
-        sizes.max(axis=1) - sizes.min(axis=1) <= 1
-    ).all()
+    assert list(sizes.columns) == [1, 2, 3, 4, 5]
+    assert (sizes.max(axis=1) - sizes.min(axis=1) <= 1).all()
     assert abs(found["fold"].corr(found["loan_id"])) < 0.05 > abs(found["fold"].autocorr())
     again = stratified_folds(book.repartition(7), ["loan_id"], 5)
     assert list(fetch(again, "loan_id")["fold"]) == list(found["fold"])
@@ -107,6 +106,5 @@ def test_cross_validation_reports_each_fold_and_their_spread(spark, small_dir, o
         spread = metrics[model]["auc_mean"], metrics[model]["auc_deviation"]
         assert spread == pytest.approx((np.mean(aucs), np.std(aucs, ddof=1)))
     assert (metrics["folds"], metrics["scored_count"]) == (3, len(scored))
-    assert [
-        len(csv_rows(output, name)) for name in ("scored_loans", "threshold_sweep")
-    ] == [500, 50]
+    assert len(csv_rows(output, "scored_loans")) == 500
+    assert len(csv_rows(output, "threshold_sweep")) == 50
