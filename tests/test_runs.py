@@ -97,7 +97,7 @@ def test_the_decision_layer_follows_its_options(spark, odd_dir, output):
 @pytest.mark.parametrize(
     ("name", "inputs", "written"),
     [
-        ("clean", {"exports": "loan_exports"}, {"loans", "load_counts"}),
+        ("clean", {"exports": "loan_exports"}, {"loans", "load_counts.json"}),
         ("load", {"records": "export_records"}, {"loans", "files"}),
         ("land", {"records": "export_records"}, {"raw_exports", "files"}),
         ("recalibrate", {"scores": "loan_scores", "loans": "loans"}, {"score_mapping"}),
