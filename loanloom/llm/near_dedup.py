@@ -24,7 +24,7 @@ from loanloom.llm.components import connected_components
 from loanloom.llm.probminhash import Shingles
 from loanloom.llm.staging import Steps, among, columns_of, keyed
 
-# A block holds about this load. A text's load is its bytes and a fixed share, which bounds the rows.
+# A block holds about this load. A text's load is its bytes and a fixed share, to bound the rows.
 BLOCK_LOAD = 2**21
 ROW_LOAD = 2**14
 # One in so many texts of a large circle goes to a second cell too, and ties the cells together.
@@ -84,9 +84,8 @@ def _parents(steps: Steps, docs: DataFrame, key: str, likeness: Likeness) -> Dat
     bands = text_function(partial(_band_keys, likeness=likeness), "array<long>")("text")
     load = F.zeroifnull(F.octet_length("text")).cast("long") + ROW_LOAD
     sketches = steps.write(texts.select("row", load.alias("load"), bands.alias("bands")))
-    suspects = steps.write(sketches.join(_circles(steps, sketches, likeness), "row"))
-    contents = among(texts, "row", suspects).select("row", utf8("text").alias("bytes"))
-    contents = steps.write(suspects.select("row", "bands").join(contents, "row"))
+    suspects = steps.write(sketches.drop("bands").join(_circles(steps, sketches, likeness), "row"))
+    contents = steps.write(among(texts, "row", suspects).select("row", utf8("text").alias("bytes")))
     steps.release(sketches)
 
     def linked(seats: DataFrame) -> DataFrame:
@@ -149,7 +148,9 @@ def _final_seats(steps: Steps, classed: DataFrame) -> DataFrame:
     A circle's strays, those outside its largest class, fill the first blocks, and that class the
     others. A cell is a pair of blocks, of which at least one holds strays.
     """
-    members = steps.write(classed.select("row", "class", "load", F.explode("circles").alias("circle")))
+    members = steps.write(
+        classed.select("row", "class", "load", F.explode("circles").alias("circle"))
+    )
     mixed = steps.write(
         members.groupBy("circle", "class")
         .agg(F.sum("load").alias("load"))
@@ -196,20 +197,27 @@ def _band_keys(texts: pa.Array, likeness: Likeness) -> pa.Array:
 
 def _links(cell: pa.Table, likeness: Likeness) -> pa.Table:
     """Merge the classes of a cell that have similar texts: each merged class, and the least one."""
-    shingles = Shingles.of(cell["bytes"].combine_chunks(), likeness.shingle_words)
-    bands = cell["bands"].combine_chunks().flatten().to_numpy().reshape(len(cell), -1)
-    before = cell["class"].to_numpy()
+    before, threshold = cell["class"].to_numpy(), likeness.threshold - _FLOAT_ERROR
     classes = before.copy()
-    for text in range(1, len(cell)):
-        others = np.flatnonzero(classes[:text] != classes[text])
-        shared_bands = (bands[others] == bands[text]).sum(axis=1)
-        likeliest = np.argsort(-shared_bands)[: np.sum(shared_bands >= likeness.least_bands)]
-        for other in others[likeliest].tolist():
-            pair = classes[text], classes[other]
-            if pair[0] == pair[1]:
-                continue
-            if shingles.similarity(text, other) >= likeness.threshold - _FLOAT_ERROR:
-                classes[classes == max(pair)] = min(pair)
+
+    def unite(*rows: int) -> None:
+        low, high = sorted(classes[row] for row in rows)
+        classes[classes == high] = low
+
+    texts = cell["bytes"].combine_chunks().dictionary_encode()
+    _, firsts, text_of = np.unique(texts.indices, return_index=True, return_inverse=True)
+    for row, text in enumerate(text_of):
+        unite(row, firsts[text])
+    if classes.min() < classes.max():
+        shingles = Shingles.of(texts.dictionary, likeness.shingle_words)
+        for text, bounds in enumerate(shingles.upper_bounds()):
+            is_apart = classes[firsts[:text]] != classes[firsts[text]]
+            hopeful = np.flatnonzero(is_apart & (bounds[:text] >= threshold))
+            for other in hopeful[np.argsort(-bounds[hopeful])].tolist():
+                is_open = classes[firsts[text]] != classes[firsts[other]]
+                if is_open and shingles.similarity(text, other) >= threshold:
+                    unite(firsts[text], firsts[other])
+
     old, first = np.unique(before, return_index=True)
     moved = classes[first] != old
     return pa.table({"row": old[moved], "parent": classes[first][moved]})

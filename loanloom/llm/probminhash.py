@@ -13,6 +13,8 @@ import pyarrow as pa
 
 from loanloom.llm import arrays
 
+_SHINGLES_AT_ONCE = 2048
+
 
 @dataclass(frozen=True)
 class Shingles:
@@ -82,6 +84,28 @@ class Shingles:
             clocks, drawn = arrivals[-1][racing], drawn + len(turns)
         return winners.reshape(count, slots)
 
+    def upper_bounds(self) -> np.ndarray:
+        """For every two of a few texts, a number that their `similarity` doesn't exceed.
+
+        It is the shared shingles' part of all weight, counting the greater weight of each, and is
+        exact without repeated shingles. Two products of matrices give it for all pairs at once.
+        """
+        count, texts = len(self.offsets) - 1, arrays.owners_of(self.offsets)
+        order = np.argsort(self.hashes, kind="stable")
+        is_new = np.append(True, np.diff(self.hashes[order]) != 0)
+        is_shared = ~(is_new & np.roll(is_new, -1))
+        order, numbers = order[is_shared], np.cumsum(is_new[is_shared]) - 1
+        shared, own_weight = np.zeros((2, count, count))
+        for first in range(0, numbers.max(initial=-1) + 1, _SHINGLES_AT_ONCE):
+            part = slice(*np.searchsorted(numbers, [first, first + _SHINGLES_AT_ONCE]))
+            weights = np.zeros((count, numbers[part][-1] - first + 1))
+            weights[texts[order[part]], numbers[part] - first] = self.weights[order[part]]
+            present = np.sign(weights)
+            shared += present @ present.T
+            own_weight += weights @ present.T
+        totals = np.add.reduceat(self.weights, self.offsets[:-1])
+        return (own_weight + own_weight.T - shared) / (totals + totals[:, None] - shared)
+
     def similarity(self, one: int, other: int) -> float:
         """The exact probability Jaccard similarity of two of the texts.
 

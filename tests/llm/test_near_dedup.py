@@ -65,6 +65,7 @@ def test_the_similarity_equals_its_definition_and_signatures_estimate_it():
     for one, other in combinations(range(len(WEIGHTED)), 2):
         expected = by_definition(weights_of(WEIGHTED[one]), weights_of(WEIGHTED[other]))
         assert shingles.similarity(one, other) == pytest.approx(expected)
+        assert shingles.upper_bounds()[one, other] >= expected - 1e-12
         assert np.mean(signatures[one] == signatures[other]) == pytest.approx(expected, abs=0.02)
 
 
@@ -76,7 +77,9 @@ def test_stopping_early_changes_no_signature():
         bits = arrays.scrambled(shingles.hashes[own] + turns * arrays.GOLDEN_GAMMA)
         arrivals = np.cumsum(-np.log(((bits >> 24) + 0.5) / 2**40), axis=0) / shingles.weights[own]
         slots = (bits & 0xFFFFFF) * 32 >> 24
-        first = [np.where(slots == slot, arrivals, np.inf).min(axis=0).argmin() for slot in range(32)]
+        first = [
+            np.where(slots == slot, arrivals, np.inf).min(axis=0).argmin() for slot in range(32)
+        ]
         assert signature.tolist() == shingles.hashes[own][first].tolist()
 
 
@@ -109,7 +112,9 @@ def test_components_of_a_long_shuffled_chain_and_a_star(spark):
 
 
 def test_odd_rows_keep_one_of_each_class(odd_docs):
-    dropped = tally(find_near_copies(odd_docs).where("NOT kept"), "doc_id", "class_id", "class_size")
+    dropped = tally(
+        find_near_copies(odd_docs).where("NOT kept"), "doc_id", "class_id", "class_size"
+    )
     assert dropped == Counter(
         [(1, 1, 2), (None, 1, 2), (3, 2, 3), (None, 2, 3), (2**63 - 1, -(2**63), 2)]
     )
