@@ -29,8 +29,8 @@ class ChainField:
         tags: np.ndarray,
         offsets: np.ndarray,
         feature_count: int,
-        penalty: float = 0.1,
-        steps: int = 80,
+        penalty: float = 0.5,
+        steps: int = 60,
     ) -> Self:
         """Maximise the likelihood of `tags`, less an L2 `penalty`. Chains should be short."""
         used, numbers = np.unique(features, return_inverse=True)
