@@ -135,15 +135,13 @@ def _lone_windows(
         .groupBy("stretch")
         .agg(F.collect_list(F.struct("head", "crowded", "first", "stop")).alias("blocks"))
     )
-    own_part = {
-        "bytes": F.substring(
-            "bytes", F.col("first") + 1, F.col("stop") - F.col("first") + window - 1
-        ),
-        "start": F.col("start") + F.col("first"),
-    }
-    fetched = stretches.join(wanted, "stretch").select(
-        "*", F.inline("blocks")
-    ).withColumns(own_part)
+    first = F.col("first")
+    fetched = (
+        stretches.join(wanted, "stretch")
+        .select("*", F.inline("blocks"))
+        .withColumn("bytes", F.substring("bytes", first + 1, F.col("stop") - first + window - 1))
+        .withColumn("start", F.col("start") + first)
+    )
     blocks = steps.write(_distinct(fetched, ["head", "crowded", "bytes"], ["row", "start"]))
 
     by_head = blocks.where("NOT crowded").repartition("head").sortWithinPartitions("head")
