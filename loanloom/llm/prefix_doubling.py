@@ -11,7 +11,6 @@ hide a repeat from the later rounds, but never invents one.
 
 from dataclasses import dataclass
 from functools import partial, reduce
-from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -46,26 +45,6 @@ class Crowds:
     fingerprints: np.ndarray
     parts: np.ndarray
 
-    @classmethod
-    def of(cls, steps: Steps, stretches: DataFrame, sampling: Sampling) -> Self:
-        """The crowds among the suffixes of a table of `stretch` and `bytes`."""
-        one_in = max(PART_SUFFIXES // _SAMPLES_PER_PART, 1)
-        kernel = partial(_sampled_heads, sampling=sampling, one_in=one_in)
-        heads = map_chunks(
-            stretches.select("stretch", "bytes"), "bytes", kernel, "fingerprint long"
-        )
-        sample, size = steps.counted(heads)
-        commonest = (
-            sample.groupBy("fingerprint")
-            .count()
-            .where(F.col("count") > max(PART_SUFFIXES / one_in, size / MOST_CROWDS))
-            .withColumn("parts", F.col("count") * one_in / PART_SUFFIXES)
-        )
-        found = commonest.toArrow().sort_by("fingerprint")
-        # With powers of two, stretches that share a part of one tie also share one of smaller ties.
-        parts = 2 ** np.ceil(np.log2(found["parts"].to_numpy()))
-        return cls(found["fingerprint"].to_numpy(), parts.astype(np.int64))
-
     def parts_of(self, fingerprints: np.ndarray) -> np.ndarray:
         """Into how many parts the tie of each head is cut."""
         places = np.searchsorted(self.fingerprints, fingerprints)
@@ -73,6 +52,24 @@ class Crowds:
         return np.where(is_listed, np.append(self.parts, 1)[places], 1)
 
 
+def find_crowds(steps: Steps, stretches: DataFrame, sampling: Sampling) -> Crowds:
+    """The crowds among the suffixes of a table of `stretch` and `bytes`."""
+    one_in = max(PART_SUFFIXES // _SAMPLES_PER_PART, 1)
+    kernel = partial(_sampled_heads, sampling=sampling, one_in=one_in)
+    heads = map_chunks(stretches.select("stretch", "bytes"), "bytes", kernel, "fingerprint long")
+    sample, size = steps.counted(heads)
+    commonest = (
+        sample.groupBy("fingerprint")
+        .count()
+        .where(F.col("count") > max(PART_SUFFIXES / one_in, size / MOST_CROWDS))
+        .withColumn("parts", F.col("count") * one_in / PART_SUFFIXES)
+    )
+    found = commonest.toArrow().sort_by("fingerprint")
+    # With powers of two, stretches that share a part of one tie also share one of smaller ties.
+    parts = 2 ** np.ceil(np.log2(found["parts"].to_numpy()))
+    return Crowds(found["fingerprint"].to_numpy(), parts.astype(np.int64))
+
+
 def double_prefixes(
     steps: Steps, stretches: DataFrame, sampling: Sampling, crowds: Crowds
 ) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from loanloom.llm import arrays, spans
 from loanloom.llm.batches import map_chunks, map_groups, utf8
 from loanloom.llm.minimizers import Places, Sampling
-from loanloom.llm.prefix_doubling import START_BITS, Crowds, double_prefixes
+from loanloom.llm.prefix_doubling import START_BITS, Crowds, double_prefixes, find_crowds
 from loanloom.llm.spans import SPANS
 from loanloom.llm.staging import Steps, keyed
 
@@ -61,7 +61,7 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     with Steps(docs.sparkSession) as steps:
         every_stretch = steps.write(_stretches(texts.drop("doc_id"), coarse))
         stretches = steps.write(_distinct(every_stretch, ["bytes"], ["stretch", "row", "start"]))
-        crowds = Crowds.of(steps, stretches, fine)
+        crowds = find_crowds(steps, stretches, fine)
         ranked = double_prefixes(steps, stretches, fine, crowds)
         surveyed = steps.write(_surveyed(stretches, ranked, fine, crowds))
         lone = _lone_windows(steps, stretches, surveyed, min_length)

@@ -1,14 +1,22 @@
 """What the corpus jobs' plans must look like, and what they leave in the shared folder."""
 
 import re
+import subprocess
+import sys
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark import cloudpickle
 
 from loanloom.llm import queries
-from loanloom.llm.decontamination import drop_contaminated
+from loanloom.llm.chain_field import ChainField
+from loanloom.llm.decontamination import Patterns, drop_contaminated
+from loanloom.llm.language import Prototypes
+from loanloom.llm.near_dedup import Likeness
+from loanloom.llm.prefix_doubling import Crowds
 from loanloom.llm.staging import Steps
+from loanloom.llm.toxicity import SentenceModel
 from loanloom.sources.tables import read_table
 
 
@@ -29,6 +37,12 @@ def test_a_filter_searches_each_text_once_where_it_lies(spark, small_dir, capsys
     assert plan.count("by_chunk(") == 1 and "Exchange" not in plan
 
 
+def test_what_tasks_carry_loads_without_the_library(tmp_path):
+    carried = cloudpickle.dumps([ChainField, Crowds, Likeness, Patterns, Prototypes, SentenceModel])
+    script = "import pickle, sys; sys.modules['loanloom'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", script], input=carried, cwd=tmp_path, check=True)
+
+
 def test_only_kept_steps_outlast_their_job(spark):
     with Steps(spark) as steps:
         tables = steps.write(spark.range(1)), steps.kept(steps.write(spark.range(2)))
