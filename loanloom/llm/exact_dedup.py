@@ -22,8 +22,9 @@ KEY_BITS = 60
 BUCKET_BYTES = 256 * 2**20
 # The directory has at most 2 to this power slots, which bounds what the job's own process holds.
 MOST_DEPTH = 17
+# What a link adds to its bucket's load, besides the bytes of its text.
+ENTRY_BYTES = 100
 
-_ENTRY_BYTES = 100
 # Loads are counted this many bits finer than even keys would need, so that uneven ones can split.
 _SPARE_DEPTH = 4
 # Runs of white space, except a single space, which is as it should be and by far the commonest.
@@ -36,9 +37,17 @@ def normalised(text: ColumnOrName) -> Column:
     return F.regexp_replace(text, _WHITE_SPACE, " ").cast("binary")
 
 
+def key_of(digest: str, key_bits: int) -> Column:
+    """The first `key_bits` bits of a hexadecimal digest, as a number."""
+    if not 0 < key_bits <= KEY_BITS:
+        raise ValueError(f"key_bits must be from 1 to {KEY_BITS}")
+    full_key = F.conv(F.substring(digest, 1, KEY_BITS // 4), 16, 10).cast("long")
+    return F.shiftright(full_key, KEY_BITS - key_bits)
+
+
 @dataclass(frozen=True)
 class Directory:
-    """For each value of a key's first `depth` bits, its bucket. Buckets rise with the keys."""
+    """For each value of a key's first `depth` bits, its bucket."""
 
     depth: int
     buckets: tuple[int, ...]
@@ -108,11 +117,8 @@ def _grouped(
     docs: DataFrame, key: str, index_dir: str | None, key_bits: int, bucket_bytes: int
 ) -> DataFrame:
     """Build the index and look up every `row` in it. Only texts that share a key are moved."""
-    if not 0 < key_bits <= KEY_BITS:
-        raise ValueError(f"key_bits must be from 1 to {KEY_BITS}")
     spark = docs.sparkSession
     texts = docs.select(F.col(key).alias("row"), "doc_id", "text")
-    full_key = F.conv(F.substring("text_sha256", 1, KEY_BITS // 4), 16, 10).cast("long")
 
     with Steps(spark) as steps:
         hashed = steps.write(
@@ -121,7 +127,7 @@ def _grouped(
                 "doc_id",
                 F.zeroifnull(F.octet_length("text")).alias("n_bytes"),
                 F.sha2(normalised("text"), 256).alias("text_sha256"),
-            ).withColumn("key", F.shiftright(full_key, KEY_BITS - key_bits))
+            ).withColumn("key", key_of("text_sha256", key_bits))
         )
         keys = steps.write(
             hashed.groupBy("key").agg(
@@ -157,10 +163,10 @@ def _directory(keys: DataFrame, key_bits: int, bucket_bytes: int) -> Directory:
 
     Copies take up one entry however many they are, so a hot text overfills nothing.
     """
-    load = F.sum(_ENTRY_BYTES + F.when(F.col("shared"), F.col("n_bytes")).otherwise(0).cast("long"))
+    load = F.sum(ENTRY_BYTES + F.when(F.col("shared"), F.col("n_bytes")).otherwise(0).cast("long"))
     total = keys.agg(F.zeroifnull(load)).first()[0]
     tasks = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    capacity = min(bucket_bytes, total // tasks + _ENTRY_BYTES)
+    capacity = min(bucket_bytes, total // tasks + ENTRY_BYTES)
     depth = min((total // capacity).bit_length() + _SPARE_DEPTH, MOST_DEPTH, key_bits)
     loads = keys.groupBy(F.shiftright("key", key_bits - depth)).agg(load)
     return Directory.grown(dict(loads.collect()), depth, capacity)
