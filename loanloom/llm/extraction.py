@@ -27,8 +27,9 @@ def extract_main_text(
     A page is read along the most voted of its host's winning paths that it has, and by its own best
     container if it has none, or has no host. Character references are decoded, white space within
     a block becomes one space, and blocks are joined by line feeds; `<br>` also ends a block. Null
-    html gives an empty text. Every row gets a result, whatever its `page_id`, and repeated rows
-    each vote. Other columns are ignored, and no rows give no rows.
+    html gives an empty text. Of an article's own header, the title stays. Every row gets a result,
+    whatever its `page_id`, and repeated rows each vote. Other columns are ignored, and no rows give
+    no rows.
 
     Returns `page_id`, `url`, `text` and the `path` that was used.
     """

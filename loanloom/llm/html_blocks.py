@@ -4,7 +4,8 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass, field
-from itertools import accumulate
+from itertools import accumulate, takewhile
+from typing import NamedTuple
 
 # Elements of HTML, by the part they play for a reader.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -31,13 +32,17 @@ _ENDS = {
 # Words in a class, id or role that name something other than the article.
 _FURNITURE_WORDS = set(
     """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies dialog discussion footer gdpr header
-    masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
+    comments complementary consent contentinfo cookie cookies dialog discussion disqus footer gdpr
+    header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
     recommended related replies reply share sharing sidebar signup social sponsor sponsored
     subscribe toolbar topbar widget""".split()
 )
-# A class that begins with one of these tells of a state or a topic, as in "has-sidebar".
+# These may also describe the layout of an element around the whole page, as in "sidebar-left".
+_LAYOUT_WORDS = {"footer", "form", "header", "menu", "nav", "navbar", "sidebar"}
+# What follows one of these in a name tells of a state or a topic, as in "page-with-sidebar".
 _QUALIFIERS = {"category", "has", "is", "no", "tag", "with", "without"}
+# So does a name that ends in one of these, as in "comments-open".
+_STATES = ("-closed", "-disabled", "-enabled", "-free", "-open")
 _ARTICLE_WORDS = {"article", "body", "content", "entry", "main", "post", "story", "text"}
 
 # A block counts this much less for each container that lies between it and the one being scored.
@@ -58,6 +63,19 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _OVERLONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
+_CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
+_TELLING_ATTRIBUTE = re.compile(r"class|hidden|id|role|style", re.IGNORECASE)
+
+
+class _Names(NamedTuple):
+    """An element's `classes` that other pages may share, and the `words` of all its names.
+
+    It `is_marked` as furniture beyond doubt if it is hidden, or if a whole name says so.
+    """
+
+    classes: tuple[str, ...] = ()
+    words: frozenset[str] = frozenset()
+    is_marked: bool = False
 
 
 @dataclass(eq=False, slots=True)
@@ -65,7 +83,8 @@ class Container:
     """An element that may hold the article, or that marks its content as no part of it.
 
     It has the page's blocks from `first` up to `stop`. `furniture` counts the menus, adverts and
-    the like among itself and the elements around it.
+    the like among itself and the elements around it. In an article's own header, `title_of` is that
+    article.
     """
 
     steps: tuple[str, ...]
@@ -75,6 +94,12 @@ class Container:
     first: int
     stop: int = 0
     prose: float = 0.0
+    title_of: "Container | None" = None
+
+    @property
+    def tag(self) -> str:
+        """The name of its element."""
+        return self.steps[-1].partition(".")[0].rstrip("!")
 
     @property
     def path(self) -> str:
@@ -112,7 +137,7 @@ class Page:
         """The container with the highest score, or the article element that it is the body of."""
         best = around = max(self.containers, key=lambda container: container.score)
         while around and around.furniture == best.furniture:
-            if around.steps[-1].partition(".")[0] == "article":
+            if around.tag == "article":
                 return around
             around = around.parent
         return best
@@ -142,25 +167,23 @@ class Page:
 
 
 def read_page(markup: str) -> Page:
-    """The blocks and the scored containers of a page, in time that grows only with its length."""
-    reader, done = _Reader(), 0
-    for match in _MARKUP.finditer(markup):
-        if match.start() > done:
-            reader.add(markup[done : match.start()])
-        done = match.end()
-        _, is_end, tag, attributes = match.groups()
-        if is_end:
-            reader.close(tag.lower())
-        elif tag:
-            reader.open(tag.lower(), attributes)
-    reader.add(markup[done:])
-    return reader.finish()
+    """The blocks and the scored containers of a page, in time that grows only with its length.
+
+    If what looked like furniture turns out to wrap the page, the page is read once more.
+    """
+    reader = _Reader(wrappers=set())
+    page = reader.read(markup)
+    wrappers = reader.found_wrappers()
+    return _Reader(wrappers).read(markup) if wrappers else page
 
 
 class _Reader:
-    """Keeps the open elements while tags and text come in."""
+    """Keeps the open elements of a page. Those that start at `wrappers` are no furniture."""
 
-    def __init__(self):
+    def __init__(self, wrappers: set[int]):
+        self._wrappers = wrappers
+        self._doubtful: dict[int, Container] = {}
+        self._articles: list[Container] = []
         self._container = Container(("body",), None, furniture=0, is_article=False, first=0)
         self._page = Page(containers=[self._container])
         self._open: list[tuple[str, Container | None, bool]] = []
@@ -170,7 +193,50 @@ class _Reader:
         self._pieces: list[str] = []
         self._unlinked = 0
 
-    def add(self, text: str) -> None:
+    def read(self, markup: str) -> Page:
+        done = 0
+        for match in _MARKUP.finditer(markup):
+            if match.start() > done:
+                self._add(markup[done : match.start()])
+            done = match.end()
+            _, is_end, tag, attributes = match.groups()
+            if is_end:
+                self._close(tag.lower())
+            elif tag:
+                self._start(tag.lower(), attributes, match.start())
+        self._add(markup[done:])
+        self._end_block()
+        while self._open:
+            self._pop()
+        self._container.stop = len(self._page.blocks)
+        return self._page
+
+    def found_wrappers(self) -> set[int]:
+        """Where the doubtful furniture starts that holds the page's layout.
+
+        It has `main` inside. Or, with no article elsewhere, it has most of the text, and an article
+        or further furniture.
+        """
+        if not self._doubtful:
+            return set()
+        containers, around_main, around_parts = self._page.containers, set(), set()
+        for box in reversed(containers[1:]):
+            if box.tag == "main" or box in around_main:
+                around_main.add(box.parent)
+            if box.is_article or box.furniture > box.parent.furniture or box in around_parts:
+                around_parts.add(box.parent)
+        if any(box.is_article and box.prose and not box.furniture for box in containers):
+            around_parts.clear()
+        sizes = (0 if block.is_link else len(block.text) for block in self._page.blocks)
+        chars = [0, *accumulate(sizes)]
+        return {
+            start
+            for start, box in self._doubtful.items()
+            if box in around_main
+            or (box in around_parts and chars[box.stop] - chars[box.first] > chars[-1] / 2)
+        }
+
+    def _add(self, text: str) -> None:
         if self._muted:
             return
         if "&" in text:
@@ -179,44 +245,46 @@ class _Reader:
         if not self._depths["a"]:
             self._unlinked += len(text.strip(" \t\r\n\xa0|·•/>»,-"))
 
-    def open(self, tag: str, attributes: str) -> None:
+    def _start(self, tag: str, attributes: str, at: int) -> None:
         if tag in _BREAKING:
             self._end_block()
         if tag in _VOID or tag in _IGNORED or attributes.endswith(('"/', "'/", " /")):
             return
         if tag == "a":
-            self.close("a")
-        classes, words, is_hidden = _names(attributes) if attributes else ([], set(), False)
-        is_furniture = is_hidden or tag in _FURNITURE or not words.isdisjoint(_FURNITURE_WORDS)
+            self._close("a")
+        classes, words, is_marked = _names(attributes)
+        signs = words & _FURNITURE_WORDS | {tag} & _FURNITURE
+        is_furniture = (is_marked or bool(signs)) and at not in self._wrappers
         container, mutes = None, False
         if tag in _BREAKING:
             ended = _ENDS.get(tag, ())
             while self._open_breaking and (last := self._open_breaking[-1]) in ("p", *ended):
-                self.close(last)
+                self._close(last)
             self._open_breaking.append(tag)
             if is_furniture or tag in _CONTAINERS:
                 is_article = not _ARTICLE_WORDS.isdisjoint({tag, *words})
                 container = self._enter(".".join([tag, *classes]), is_furniture, is_article)
+                if signs == {"header"} and self._articles:
+                    if container.furniture == self._articles[-1].furniture + 1:
+                        container.title_of = self._articles[-1]
+                may_wrap = not is_marked and (tag == "form" or tag in _CONTAINERS)
+                if is_furniture and may_wrap and signs <= _LAYOUT_WORDS:
+                    self._doubtful[at] = container
+                if tag == "article":
+                    self._articles.append(container)
         else:
             mutes = attributes != "/" and (is_furniture or tag in _WIDGETS)
         self._open.append((tag, container, mutes))
         self._depths[tag] += 1
         self._muted += mutes
 
-    def close(self, tag: str) -> None:
+    def _close(self, tag: str) -> None:
         if tag in _BREAKING:
             self._end_block()
         if self._depths[tag]:
             while self._pop() != tag:
                 pass
 
-    def finish(self) -> Page:
-        self._end_block()
-        while self._open:
-            self._pop()
-        self._container.stop = len(self._page.blocks)
-        return self._page
-
     def _enter(self, step: str, is_furniture: bool, is_article: bool) -> Container:
         parent = self._container
         self._container = Container(
@@ -225,6 +293,7 @@ class _Reader:
             furniture=parent.furniture + is_furniture,
             is_article=is_article and not is_furniture,
             first=len(self._page.blocks),
+            title_of=None if is_furniture else parent.title_of,
         )
         self._page.containers.append(self._container)
         return self._container
@@ -236,6 +305,8 @@ class _Reader:
         if tag in _BREAKING:
             self._end_block()
             self._open_breaking.pop()
+        if tag == "article":
+            self._articles.pop()
         if container:
             container.stop, self._container = len(self._page.blocks), container.parent
             if container.furniture == container.parent.furniture:
@@ -246,21 +317,35 @@ class _Reader:
         if not self._pieces:
             return
         if text := " ".join("".join(self._pieces).split()):
-            self._page.blocks.append(Block(text, self._container, is_link=not self._unlinked))
-            self._container.prose += min(self._unlinked, len(text))
+            box = self._container
+            if box.title_of and self._depths["h1"]:
+                box = box.title_of
+            self._page.blocks.append(Block(text, box, is_link=not self._unlinked))
+            box.prose += min(self._unlinked, len(text))
         self._pieces, self._unlinked = [], 0
 
 
-def _names(attributes: str) -> tuple[list[str], set[str], bool]:
-    """An element's classes that other pages may share, its words, and whether it is hidden."""
-    values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
-    classes = {
-        name for name in values.get("class", "").split() if name.split("-")[0] not in _QUALIFIERS
-    }
-    words = re.findall("[a-z]+", " ".join([*classes, values.get("id", ""), values.get("role", "")]))
-    is_hidden = (
+def _names(attributes: str) -> _Names:
+    if not _TELLING_ATTRIBUTE.search(attributes):
+        return _Names()
+    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    classes, ids, roles = (_lasting(values.get(name, "")) for name in ("class", "id", "role"))
+    names = classes | ids | roles
+    words = (takewhile(lambda w: w not in _QUALIFIERS, re.findall("[a-z]+", one)) for one in names)
+    is_marked = (
         "hidden" in values
-        or values.get("aria-hidden") == "true"
-        or bool(_HIDING_STYLE.search(values.get("style", "")))
+        or values.get("aria-hidden", "").lower() == "true"
+        or bool(_HIDING_STYLE.search(values.get("style", "").lower()))
+        or not names.isdisjoint(_FURNITURE_WORDS)
     )
-    return sorted(name for name in classes if not re.search(r"\d", name)), set(words), is_hidden
+    shared = sorted(name for name in classes if not re.search(r"\d", name))
+    return _Names(tuple(shared), frozenset().union(*words), is_marked)
+
+
+def _lasting(names: str) -> set[str]:
+    """The names in an attribute that tell of no state or topic, with "adBox" also as "ad-box"."""
+    return {
+        name
+        for name in f"{names} {_CAMEL_HUMP.sub('-', names)}".lower().split()
+        if name.split("-")[0] not in _QUALIFIERS and not name.endswith(_STATES)
+    }

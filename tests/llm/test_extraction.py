@@ -71,6 +71,34 @@ def test_furniture_around_and_inside_the_article_is_dropped():
     assert own_text(markup) == f"Title\n{prose(2, 40)}\n{prose(4, 20)}"
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<div class="page-with-sidebar"><div class=col>{}</div><div class=sidebar>no</div></div>',
+        '<div class="layout sidebar-left"><div class=x7>{}</div><div class=sidebar>no</div></div>',
+        '<div class="fixed-header"><div class="nav-offset"><main>{}</main></div></div><p>no',
+        "<form><div class=x>{}</div><div class=footer>no</div></form>",
+        '<nav>no</nav><article class="post comments-open">{}</article>',
+        "<div>{}<div class=adBanner>no</div><p id=commentList>no</p><div id=sideBar>no</div></div>",
+    ],
+)
+def test_layouts_that_are_named_like_furniture_keep_their_article(layout):
+    assert own_text(layout.format(f"<p>{prose(1, 60)}</p>")) == prose(1, 60)
+
+
+def test_a_long_sidebar_is_not_taken_for_the_layout():
+    side = f"<p>{prose(1, 500)}</p><div class=widget>no</div>"
+    assert own_text(f"<article>short</article><div class=sidebar-left>{side}</div>") == "short"
+    assert own_text(f"<div class=sidebar>{side}</div>") == ""
+    assert own_text(f"<div class=comment-list>{side}</div>") == ""
+
+
+def test_only_the_title_of_an_articles_own_header_stays():
+    markup = """<header><h1>Site</h1></header><article><header><div><h1>Title</h1></div>
+        <p>Posted today</header><p>Text<aside><header><h1>More</h1></header></aside></article>"""
+    assert own_text(markup) == "Title\nText"
+
+
 def test_a_hosts_vote_overrules_a_misleading_page(spark, any_size):
     def page(number: int, left: int, right: int) -> str:
         return (
