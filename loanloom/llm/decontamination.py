@@ -6,6 +6,7 @@ Where it may not skip, the bucket of that block holds the patterns to try, a has
 words thins them out, and the rest are compared with the text word by word.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import Self
@@ -32,6 +33,8 @@ _BLOCK_WORDS = 3
 _SLOTS_PER_WORD = 16
 # Texts are cut into lanes of this many words, and all lanes take each step together.
 _LANE_WORDS = 128
+# About so many pairs of a stop and a pattern are compared at a time, however full a bucket is.
+_PAIRS_AT_ONCE = 2**18
 
 
 def find_contamination(
@@ -160,22 +163,26 @@ class ShiftTable:
             at, limits = at[at < limits], limits[at < limits]
         return np.concatenate(stops)
 
-    def candidates(self, hashes: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def candidates(self, hashes: np.ndarray, stops: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Pairs of a stop and the first word of a pattern with the same first and last block."""
         keys = _bucket_keys(hashes, stops, self.length, self.block)
         low, high = (np.searchsorted(self.keys, keys, side) for side in ("left", "right"))
-        return np.repeat(stops, high - low), self.firsts[arrays.ranges(low, high - low)]
+        cuts = np.flatnonzero(np.diff(np.cumsum(high - low) // _PAIRS_AT_ONCE)) + 1
+        for at, starts, counts in np.split(np.stack([stops, low, high - low]), cuts, axis=1):
+            yield np.repeat(at, counts), self.firsts[arrays.ranges(starts, counts)]
 
 
 @dataclass(frozen=True)
 class Patterns:
-    """The words of some items, and tables of their windows.
+    """The words of some items, and tables of their distinct windows.
 
     Each length of window has its own table, since the shortest pattern of a table limits its skips.
+    A pattern is known by the word at which it first starts. `holders` has the sorted pairs of a
+    pattern and an item with that window, each pair as one number.
     """
 
     words: pa.Array
-    item_offsets: np.ndarray
+    holders: np.ndarray
     tables: list[ShiftTable]
 
     @classmethod
@@ -183,27 +190,45 @@ class Patterns:
         """The patterns of binary texts."""
         words = Words.of(*arrays.end_to_end(items))
         hashes, sizes = words.hashes(), np.diff(words.offsets)
-        lengths, tables = np.minimum(sizes, window), []
+        spelled = words.spelled(np.arange(len(hashes)))
+        codes = spelled.dictionary_encode().indices.to_numpy()
+        lengths, tables, holders = np.minimum(sizes, window), [], [np.empty(0, np.int64)]
         for length in np.unique(lengths[lengths > 0]).tolist():
             alike = lengths == length
-            firsts = arrays.ranges(words.offsets[:-1][alike], sizes[alike] - length + 1)
-            tables.append(ShiftTable.of(hashes, firsts, length))
-        return cls(words.spelled(np.arange(len(hashes))), words.offsets, tables)
+            starts = arrays.ranges(words.offsets[:-1][alike], sizes[alike] - length + 1)
+            firsts = _first_equals(codes, starts, length)
+            tables.append(ShiftTable.of(hashes, starts[starts == firsts], length))
+            holders.append(firsts << 32 | arrays.owners_at(words.offsets, starts))
+        return cls(spelled, np.unique(np.concatenate(holders)), tables)
 
     def occurrences(self, texts: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The first word in `texts`, the length and the item of every occurrence of a pattern."""
+        """The first word in `texts`, the length and the pattern of every occurrence, in order."""
         hashes, found = texts.hashes(), [np.empty((3, 0), np.int64)]
         for table in self.tables:
-            at, first = table.candidates(hashes, table.stops(hashes, texts.offsets))
-            for step in range(table.length):
-                if not len(at):
-                    break
-                same = pc.equal(texts.spelled(at + step), self.words.take(first + step))
-                same = same.to_numpy(zero_copy_only=False)
-                at, first = at[same], first[same]
-            item = np.searchsorted(self.item_offsets, first, "right") - 1
-            found.append(np.stack([at, np.full_like(at, table.length), item]))
-        return tuple(np.hstack(found))
+            for at, first in table.candidates(hashes, table.stops(hashes, texts.offsets)):
+                for step in range(table.length):
+                    if not len(at):
+                        break
+                    same = pc.equal(texts.spelled(at + step), self.words.take(first + step))
+                    same = same.to_numpy(zero_copy_only=False)
+                    at, first = at[same], first[same]
+                found.append(np.stack([at, np.full_like(at, table.length), first]))
+        found = np.hstack(found)
+        return tuple(found[:, np.argsort(found[0])])
+
+    def items_with(self, patterns: np.ndarray) -> np.ndarray:
+        """The numbers of the items that have any of `patterns`."""
+        patterns = np.unique(patterns)
+        low, high = (np.searchsorted(self.holders, (patterns + more) << 32) for more in (0, 1))
+        return np.unique(self.holders[arrays.ranges(low, high - low)] & 0xFFFFFFFF)
+
+
+def _first_equals(codes: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """For each of `starts`, the first of them at which the same `length` `codes` follow."""
+    size = codes.itemsize
+    windows = arrays.equal_slices(codes.view(np.uint8), starts * size, length * size)
+    numbers = windows.dictionary_encode().indices.to_numpy()
+    return starts[np.unique(numbers, return_index=True)[1][numbers]]
 
 
 def _bucket_keys(hashes: np.ndarray, firsts: np.ndarray, length: int, block: int) -> np.ndarray:
@@ -215,10 +240,13 @@ def _bucket_keys(hashes: np.ndarray, firsts: np.ndarray, length: int, block: int
 def _findings(patterns: Patterns, item_ids: pa.Array, texts: pa.Array) -> pa.Array:
     """For each text: its number of words, those that are hit, and the items that hit them."""
     words = Words.of(*arrays.end_to_end(texts))
-    at, lengths, item = patterns.occurrences(words)
+    at, lengths, found = patterns.occurrences(words)
     hit = np.unique(arrays.ranges(at, lengths))
     hit_text, at_text = (np.searchsorted(words.offsets, word, "right") - 1 for word in (hit, at))
-    named = pa.table({"text": at_text, "id": item_ids.take(item)}).drop_null()
+    affected, starts = np.unique(at_text, return_index=True)
+    items = [patterns.items_with(own) for own in np.split(found, starts)[1:]]
+    owners = np.repeat(affected, np.fromiter(map(len, items), np.int64))
+    named = pa.table({"text": owners, "id": item_ids.take(np.hstack([at[:0], *items]))}).drop_null()
     named = named.group_by(["text", "id"], use_threads=False).aggregate([])
     named = named.sort_by([("text", "ascending"), ("id", "ascending")])
     hit_words = (hit - words.offsets[hit_text]).astype(np.int32)

@@ -86,3 +86,20 @@ def test_odd_rows_are_each_judged(spark, odd_docs, monkeypatch, part_bytes):
 def test_empty_tables(spark, odd_docs, no_docs):
     assert drop_contaminated(odd_docs, benchmark(spark, [])).count() == len(ODD_ROWS)
     assert find_contamination(no_docs, benchmark(spark, [(1, "one")])).collect() == []
+
+
+def test_a_window_that_many_items_repeat_is_compared_once_at_each_word():
+    patterns = Patterns.of(binary(["la " * 40] * 30), 13)
+    text = arrays.Words.of(*arrays.end_to_end(binary(["la " * 1012])))
+    assert sorted(patterns.occurrences(text)[0]) == list(range(1000))
+
+
+def test_items_from_one_form_are_all_named_and_told_apart(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "_PAIRS_AT_ONCE", 50)
+    preamble, form = prose(1, 15), "which of these is number {} among those that you see in a list"
+    items = [(number, f"{preamble} {form.format(number)}") for number in range(200)]
+    texts = [f"{preamble} x " * 20, " x ".join(map(form.format, (7, 150, 999, 7))), prose(2, 30)]
+    found = by_id(find_contamination(corpus(spark, texts), benchmark(spark, items)))
+    assert [len(found[number]["items"]) for number in range(3)] == [200, 2, 0]
+    for number, text in enumerate(texts):
+        assert tuple(found[number].values())[1:] == brute_force(text, items)
