@@ -28,7 +28,7 @@ RULES = [
 
 def base_spans(text: str) -> list[tuple]:
     spans = [
-        (kind, *match.span(1))
+        (kind, *match.span())
         for kind, rule, least in RULES
         for match in re.finditer(rule, text, re.ASCII)
         if len(match[1]) >= least
@@ -66,7 +66,23 @@ def test_the_patterns_count_code_points_and_drop_short_matches(spark, tagger):
     ]
     found = [[span for span in own if span[0] != "tagged"] for own in scan(spark, texts, tagger)]
     assert found == [base_spans(text) for text in texts]
-    assert found[0] == [("assign", 12, 36), ("hex", 12, 36), ("access", 42, 62)]
+    assert found[0] == [("assign", 3, 36), ("hex", 12, 36), ("access", 42, 62)]
+
+
+def test_the_query_reports_an_assignment_from_its_keyword_on(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = {
+        "😀 PassWord: hunter22": ["assign:2:20"],
+        f'"api_key" = "{"0af" * 8}"': ["assign:1:37", "hex:13:37"],
+        f"token=short secret=AKIA{'Z' * 16}": ["assign:12:39", "access:19:39"],
+        None: [],
+    }
+    corpus(spark, cases).write.parquet(str(tmp_path / "documents.parquet"))
+    found = by_id(queries.secret_spans(spark, str(tmp_path)))
+    for number, listed in enumerate(cases.values()):
+        row, joined = found[number], ",".join(listed)
+        assert row["base_sha256"] == hashlib.sha256(joined.encode()).hexdigest()
+        assert all(row[f"n_{kind}"] == joined.count(kind) for kind, *_ in RULES)
 
 
 def test_the_tagger_adds_what_no_pattern_knows(spark, tagger):
