@@ -105,8 +105,24 @@ class Curriculum:
 
     def order(self) -> DataFrame:
         """`doc_id`, `size`, `epoch` and `position` of every reading, sorted by position."""
-        readings = self.readings.select("row", "doc_id", "size", _each_reading())
-        return readings.orderBy("position", "row", "epoch").drop("row")
+        return self._in_order().drop("row")
+
+    def usage(self) -> DataFrame:
+        """What the sorted mix holds of each row of `docs`.
+
+        Besides `doc_id`, `size`, `source_size` and `target`, that is the words `taken` in all
+        epochs, and of its first reading the `first_position` and the `first_turn`, which counts all
+        readings in training order from 1. These two are null for a document that is never read.
+        """
+        with Steps(self.docs.sparkSession) as steps:
+            mix = _with_turns(steps, self._in_order().select("row", "size", "position"))
+            read = mix.groupBy("row").agg(
+                F.sum("size").alias("taken"),
+                F.min("position").alias("first_position"),
+                F.min("turn").alias("first_turn"),
+            )
+            usage = self.readings.drop("positions").join(read, "row", "left")
+            return steps.kept(steps.write(usage.fillna(0, "taken").drop("row")))
 
     def documents(self) -> DataFrame:
         """The mix itself: each document as often as it is taken, sorted by position.
@@ -121,6 +137,10 @@ class Curriculum:
         mixed = mixed.orderBy("position", theirs, "epoch").drop(theirs)
         return mixed if self.key == "doc_id" else mixed.drop(self.key)
 
+    def _in_order(self) -> DataFrame:
+        readings = self.readings.select("row", "doc_id", "size", _each_reading())
+        return readings.orderBy("position", "row", "epoch")
+
 
 def _each_reading() -> Column:
     return F.posexplode("positions").alias(*_ADDED)
@@ -140,18 +160,18 @@ def _by_source(rows: DataFrame, facts: DataFrame) -> DataFrame:
     return rows.join(facts.withColumnRenamed("source", "_source"), same, "left").drop("_source")
 
 
+def _with_turns(steps: Steps, in_order: DataFrame) -> DataFrame:
+    """Add `turn`, from 1, to sorted rows. They are written first, which fixes their ranges."""
+    places = {"part": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    stored = steps.write(in_order.withColumns(places)).withColumn("turn", F.lit(1))
+    numbered = totals_by_block(stored, [], F.col("part"), ["place"], ["turn"])
+    return numbered.select(*in_order.columns, F.col("turn_running").alias("turn"))
+
+
 def _in_turn(steps: Steps, sources: DataFrame, schedules: Sequence[Schedule]) -> DataFrame:
     """Deal `schedules` out to the sorted sources, of which there may be any number."""
-    in_order = steps.write(
-        sources.orderBy(F.asc_nulls_last("source")).select(
-            "source",
-            F.spark_partition_id().alias("part"),
-            F.monotonically_increasing_id().alias("place"),
-            F.lit(1).alias("turn"),
-        )
-    )
-    numbered = totals_by_block(in_order, [], F.col("part"), ["place"], ["turn"])
-    turn = ((F.col("turn_running") - 1) % len(schedules)).cast("int")
+    numbered = _with_turns(steps, sources.select("source").orderBy(F.asc_nulls_last("source")))
+    turn = ((F.col("turn") - 1) % len(schedules)).cast("int")
     return numbered.select("source", F.array(*map(_literal, schedules))[turn].alias("schedule"))
 
 

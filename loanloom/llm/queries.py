@@ -53,14 +53,7 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the standard curriculum takes, and when it first does."""
-    return Curriculum.plan(read_table(spark, data_dir, "documents")).readings.select(
-        "doc_id",
-        "size",
-        "source_size",
-        "target",
-        (F.col("size") * F.size("positions")).alias("taken"),
-        F.get("positions", 0).alias("first_position"),
-    )
+    return Curriculum.plan(read_table(spark, data_dir, "documents")).usage()
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,6 +44,22 @@ def test_the_query_meets_every_target_within_half_a_document(spark, medium_dir):
         assert abs(sum(row["taken"] for row in rows) - target) <= longest / 2
 
 
+def test_the_query_reports_the_mix_as_sorted_for_training(spark, tmp_path, any_size):
+    rows = [(number, "word " * (number % 7), "en", "abc"[number % 3]) for number in range(300)]
+    docs = corpus_of_rows(spark, rows)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    taken, firsts = Counter(), {}
+    for turn, reading in enumerate(Curriculum.plan(docs).documents().collect(), 1):
+        taken[reading.doc_id] += size_of(reading.text)
+        firsts.setdefault(reading.doc_id, (turn, reading.position))
+
+    found = by_id(queries.source_mix(spark, str(tmp_path)))
+    assert len(firsts) < len(found) == len(rows)
+    for doc_id, row in found.items():
+        assert row["taken"] == taken[doc_id]
+        assert (row["first_turn"], row["first_position"]) == firsts.get(doc_id, (None, None))
+
+
 def test_the_order_follows_the_schedules_however_the_rows_lie(spark):
     rows = [(number, "word " * 10, "en", "abcd"[number % 4]) for number in range(1600)]
     schedules = {
