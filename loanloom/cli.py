@@ -267,7 +267,7 @@ _FOREST = {
     "trees": (ForestSettings.trees, "trees in the forest"),
     "depth": (ForestSettings.max_depth, "greatest depth of a tree"),
     "bins": (ForestSettings.bins, "quantiles of a feature among which splits are sought"),
-    "tree-memory": (ForestSettings.task_memory_mb, "MB for a task's split statistics in one pass"),
+    "tree-memory": (ForestSettings.task_memory_mb, "MB for a task's rows and split statistics"),
 }
 
 

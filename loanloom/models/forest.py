@@ -1,44 +1,29 @@
-"""The random forest, grown by MLlib: rows are binned once, and all trees share each pass."""
+"""The random forest: grown by `tree_growth`, and scored, explained and stored as an MLlib model."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.functions.draws import DEFAULT_SEED
-from loanloom.schema import FEATURES, LABEL
+from loanloom.models.tree_growth import ForestSettings, Growth, grow_trees
+from loanloom.schema import FEATURES
+from loanloom.sinks.folders import create_text
 from loanloom.sinks.outputs import OutputFolder
-from loanloom.workspace import ROWS_PER_TASK, small_frame
+from loanloom.workspace import ROWS_PER_TASK, new_folder, small_frame, temporary_workspace
 
-# A small set is spread over up to this many tasks, as far as each gets so many rows. Every task
-# ships split statistics for all open nodes, so smaller tasks would cost more than they gain.
-_FEW_TASKS, _LEAST_TASK_ROWS = 8, 10_000
-
-# Column metadata that spares MLlib a pass over the data to count the classes.
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 # Loans that are alike in these features take much the same way down most trees, so handling them
 # one after the other finds the nodes in the processor's caches.
 _ALIKE = ("grade_num", "term_num", "fico_range_low", "int_rate")
 
 
-@dataclass(frozen=True)
-class ForestSettings:
-    """The size of a random forest. Splits are sought among `bins` quantiles of a feature.
-
-    A pass splits as many nodes as fit into `task_memory_mb`, so more memory means fewer passes.
-    """
-
-    trees: int = 200
-    max_depth: int = 10
-    min_leaf_rows: int = 20
-    bins: int = 128
-    task_memory_mb: int = 256
-
-
 @dataclass(frozen=True)
 class ForestModel:
     """A random forest. It trains and scores on the same unscaled features."""
@@ -56,32 +41,10 @@ class ForestModel:
     ) -> Self:
         """Grow Gini trees on bootstrap samples of `size` rows that `keys` and `copy_no` identify.
 
-        MLlib draws its samples by position. The rows are therefore laid out by key, in a number of
-        partitions that follows from their count alone, so a seed gives one model on any cluster.
+        All draws are hashes of these, so a seed gives one model on any cluster.
         """
-        row, tasks = (*keys, "copy_no"), forest_tasks(size)
-        laid_out = balanced.repartition(tasks, *row).sortWithinPartitions(*_ALIKE, *row)
-        label = F.col(LABEL).cast("double").alias("label", metadata=_TWO_CLASSES)
-        vectors = _with_vector(laid_out).select("features", label).persist()
-        learner = RandomForestClassifier(
-            rawPredictionCol="",
-            predictionCol="",
-            numTrees=settings.trees,
-            maxDepth=settings.max_depth,
-            minInstancesPerNode=settings.min_leaf_rows,
-            maxBins=settings.bins,
-            maxMemoryInMB=settings.task_memory_mb,
-            featureSubsetStrategy="sqrt",
-            impurity="gini",
-            cacheNodeIds=True,
-            checkpointInterval=-1,
-            seed=seed,
-        )
-        try:
-            # A copy leaves the training summary behind, which holds the session and can't travel.
-            return cls(learner.fit(vectors).copy())
-        finally:
-            vectors.unpersist()
+        growth = grow_trees(balanced, (*keys, "copy_no"), size, settings, seed)
+        return cls(_as_mllib_model(balanced.sparkSession, growth))
 
     def score(self, features: DataFrame, into: str = "default_prob") -> DataFrame:
         """Add the probability of default: the mean, over all trees, of its share in the leaf.
@@ -111,9 +74,85 @@ class ForestModel:
         return cls(RandomForestClassificationModel.load(folder.location("forest")))
 
 
-def forest_tasks(size: int) -> int:
-    """Over how many tasks a forest's `size` training rows are spread."""
-    return max(min(size // _LEAST_TASK_ROWS + 1, _FEW_TASKS), size // ROWS_PER_TASK)
+def _as_mllib_model(spark: SparkSession, growth: Growth) -> RandomForestClassificationModel:
+    """The grown trees, handed to MLlib as the tables of a saved model."""
+    settings = growth.settings
+    of_tree = {
+        "impurity": "gini",
+        "maxDepth": settings.max_depth,
+        "minInstancesPerNode": settings.min_leaf_rows,
+        "maxBins": settings.bins,
+        "seed": growth.seed,
+    }
+    of_forest = of_tree | {
+        "numTrees": settings.trees,
+        "featureSubsetStrategy": "sqrt",
+        "rawPredictionCol": "",
+        "predictionCol": "",
+    }
+
+    def metadata(kind: str, parameters: dict) -> str:
+        origin = {"uid": kind, "timestamp": 0, "sparkVersion": spark.version}
+        sizes = {"numFeatures": len(FEATURES), "numClasses": 2, "numTrees": settings.trees}
+        model = {"class": f"org.apache.spark.ml.classification.{kind}ClassificationModel"}
+        return json.dumps(model | origin | sizes | {"paramMap": parameters, "defaultParamMap": {}})
+
+    listed = [(tree, metadata("DecisionTree", of_tree), 1.0) for tree in range(settings.trees)]
+    trees = small_frame(spark, listed, "treeID int, metadata string, weights double")
+    tables = [_node_table(growth, tree) for tree in range(settings.trees)]
+    thresholds = F.array_compact(F.array("threshold")).alias("leftCategoriesOrThreshold")
+    split = F.struct("featureIndex", thresholds, F.lit(-1).alias("numCategories")).alias("split")
+    counts = F.array("paid", "defaulted").alias("impurityStats"), "rawCount"
+    children = "leftChild", "rightChild"
+    node = F.struct("id", "prediction", "impurity", *counts, "gain", *children, split)
+    nodes = spark.createDataFrame(pa.concat_tables(tables)).select("treeID", node.alias("nodeData"))
+    with temporary_workspace(spark):
+        folder = new_folder(spark, "forest")
+        nodes.coalesce(spark.sparkContext.defaultParallelism).write.parquet(f"{folder}/data")
+        trees.write.parquet(f"{folder}/treesMetadata")
+        create_text(spark, f"{folder}/metadata/part-00000", metadata("RandomForest", of_forest))
+        return RandomForestClassificationModel.load(folder)
+
+
+def _node_table(growth: Growth, tree: int) -> pa.Table:
+    """A tree's nodes under MLlib's names, parents first."""
+    nodes = growth.trees[tree]
+    is_kept, is_leaf = _pruned(nodes)
+    paid, defaulted = nodes["paid"].astype(float), nodes["defaulted"].astype(float)
+    size, ids = np.maximum(paid + defaulted, 1), np.cumsum(is_kept, dtype=np.int32) - 1
+    left, right = nodes["left"], nodes["left"] + ~is_leaf
+    mixed = 2 * paid * defaulted / size
+    firsts = np.cumsum([0, *map(len, growth.thresholds)])
+    place = np.where(is_leaf, -1, firsts[nodes["feature"]] + nodes["cut"])
+    columns = {
+        "treeID": np.full(len(nodes), tree, np.int32),
+        "id": ids,
+        "prediction": (defaulted > paid).astype(float),
+        "impurity": mixed / size,
+        "paid": paid,
+        "defaulted": defaulted,
+        "rawCount": nodes["paid"] + nodes["defaulted"],
+        "gain": np.where(is_leaf, -1, (mixed - mixed[left] - mixed[right]).clip(min=0) / size),
+        "leftChild": np.where(is_leaf, -1, ids[left]),
+        "rightChild": np.where(is_leaf, -1, ids[right]),
+        "featureIndex": np.where(is_leaf, -1, nodes["feature"]).astype(np.int32),
+        "threshold": pa.array(np.concatenate([*growth.thresholds, [0.0]])[place], mask=is_leaf),
+    }
+    return pa.table(columns).filter(is_kept)
+
+
+def _pruned(nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which nodes stay and which are leaves. As in MLlib, twin leaves of one class are merged."""
+    is_kept, is_leaf = np.ones(len(nodes), bool), nodes["left"] == np.arange(len(nodes))
+    verdict = nodes["defaulted"] > nodes["paid"]
+    while True:
+        parents = np.flatnonzero(~is_leaf)
+        left = nodes["left"][parents]
+        merges = is_leaf[left] & is_leaf[left + 1] & (verdict[left] == verdict[left + 1])
+        if not merges.any():
+            return is_kept, is_leaf
+        is_leaf[parents[merges]] = True
+        is_kept[left[merges]] = is_kept[left[merges] + 1] = False
 
 
 def _with_vector(features: DataFrame) -> DataFrame:

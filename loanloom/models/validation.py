@@ -11,9 +11,10 @@ from loanloom.evaluation.ranking import ranking_metrics
 from loanloom.features.model_inputs import ModelInputs
 from loanloom.features.preprocessing import Preprocessor
 from loanloom.functions.draws import DEFAULT_SEED
-from loanloom.models.forest import ForestSettings, forest_tasks
+from loanloom.models.forest import ForestSettings
 from loanloom.models.logistic import DEFAULT_C, LogisticModel
 from loanloom.models.training import FOREST, LOGISTIC, fit_forest, fit_logistic
+from loanloom.models.tree_growth import forest_tasks
 from loanloom.operators.sampling import stratified_folds
 from loanloom.schema import LABEL, LOAN_COLUMNS, LOAN_FIELDS, LOAN_KEY, DataError, require_columns
 from loanloom.workspace import (
@@ -101,5 +102,5 @@ def out_of_fold_scores(
         return staged(scored.select(*keys, "fold", LABEL, "own.*", LOGISTIC, FOREST))
 
     jobs = {fold: partial(scores_of, fold) for fold in range(1, folds + 1)}
-    at_once = jobs_to_fill_cluster(spark, forest_tasks(2 * seen.get["size"]))
+    at_once = jobs_to_fill_cluster(spark, forest_tasks(spark, 2 * seen.get["size"]))
     return reduce(DataFrame.union, together(spark, jobs, at_once).values())
