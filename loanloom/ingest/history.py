@@ -14,6 +14,7 @@ from loanloom.operators.running import totals_by_block
 from loanloom.schema import LABEL
 from loanloom.sinks.outputs import OutputFolder
 from loanloom.sinks.versioned import FOLDED, KeyedTable, VersionedTable
+from loanloom.tuning import default_settings, narrow_row_settings
 from loanloom.workspace import staged, together
 
 
@@ -30,6 +31,28 @@ class StatusHistory:
 
         Only the loans with a new observation get new periods, and repeats write nothing.
         """
+        spark, rows = exports.sparkSession, exports.count() + updates.count()
+        if versions := self._observations.upserts.versions():
+            rows += self._observations.upserts.read(*versions).count()
+        with default_settings(spark, narrow_row_settings(spark, rows)):
+            self._merge(exports, updates)
+        return self.periods()
+
+    def periods(self) -> DataFrame:
+        """One row per loan and period. The last period of a loan has no `valid_to`."""
+        return self._periods.read().drop("edition")
+
+    def as_of(self, moment: datetime) -> DataFrame:
+        """The period that each loan was in at a `moment`, if it had been observed by then."""
+        at = F.lit(moment.isoformat()).cast("timestamp_ntz")
+        has_ended = F.coalesce(F.col("valid_to") <= at, F.lit(False))
+        return self.periods().where((F.col("valid_from") <= at) & ~has_ended)
+
+    def ignored(self) -> DataFrame:
+        """The records and updates without a loan, a time or a status, or for an unknown loan."""
+        return self._ignored.latest()
+
+    def _merge(self, exports: DataFrame, updates: DataFrame) -> None:
         seen = _observed(exports, "export_date", "row_id", is_update=False).union(
             _observed(updates, "status_at", "update_id", is_update=True)
         )
@@ -46,21 +69,6 @@ class StatusHistory:
             "ignored": lambda: self._set_aside(seen, exported),
         }
         together(exports.sparkSession, jobs)
-        return self.periods()
-
-    def periods(self) -> DataFrame:
-        """One row per loan and period. The last period of a loan has no `valid_to`."""
-        return self._periods.read().drop("edition")
-
-    def as_of(self, moment: datetime) -> DataFrame:
-        """The period that each loan was in at a `moment`, if it had been observed by then."""
-        at = F.lit(moment.isoformat()).cast("timestamp_ntz")
-        has_ended = F.coalesce(F.col("valid_to") <= at, F.lit(False))
-        return self.periods().where((F.col("valid_from") <= at) & ~has_ended)
-
-    def ignored(self) -> DataFrame:
-        """The records and updates without a loan, a time or a status, or for an unknown loan."""
-        return self._ignored.latest()
 
     def _catch_up(self, stored: DataFrame, exported: DataFrame) -> None:
         """Redo the loans in all upserts of observations that the periods don't reflect yet."""
@@ -114,6 +122,8 @@ def _periods(observations: DataFrame) -> DataFrame:
     reports = observations.select(
         "loan_id", "at", "report.status_text", F.lit(1).alias("left"), _until_1970().alias("back")
     )
+    # Straight after a join on the loan, the windows would run in that join's few partitions.
+    reports = staged(reports)
     firsts = (
         totals_by_block(reports, ["loan_id"], -day, ["back"], ["left"], peek="status_text")
         .where("next IS DISTINCT FROM status_text")

@@ -7,6 +7,7 @@ import pytest
 from loanloom.decisions import queries as decisions
 from loanloom.evaluation import queries as evaluation
 from loanloom.features import queries as features
+from loanloom.ingest import history
 from loanloom.ingest.cleaning import typed_records
 from loanloom.ingest.export_files import file_cells, file_layouts
 from loanloom.models import queries as models
@@ -48,6 +49,27 @@ def test_plain_csv_files_are_read_in_place_without_python(spark, tmp_path, plan_
     assert "Scan text" in plan and not re.search(r"\bExchange|Python", plan)
 
 
+def test_a_history_spreads_one_loans_days_over_tasks(spark, output, monkeypatch, as_if_huge):
+    totals_by_block, shares = history.totals_by_block, []
+
+    def watched(*arguments, **options):
+        totals = totals_by_block(*arguments, **options)
+        sizes = totals.rdd.glom().map(len).collect()
+        shares.append(max(sizes) / sum(sizes))
+        return totals
+
+    monkeypatch.setattr(history, "totals_by_block", watched)
+    one_loan = spark.range(400).selectExpr(
+        "5L AS loan_id",
+        "id AS row_id",
+        "date_add(DATE '2019-01-01', int(id)) AS export_date",
+        "if(id % 2 = 0, 'Current', 'Default') AS loan_status",
+    )
+    updates = one_loan.withColumnsRenamed({"row_id": "update_id", "export_date": "status_at"})
+    assert history.StatusHistory(spark, output).merge(one_loan, updates).count() == 400
+    assert len(shares) == 2 and max(shares) < 0.5
+
+
 def test_a_sweep_reads_each_table_once_and_only_what_it_prices(spark, small_dir, plan_of):
     plan = plan_of(decisions.optimal_threshold(spark, small_dir))
     needed = "loan_id model_name default_prob loan_amnt int_rate term loan_status"

@@ -18,6 +18,12 @@ def test_shuffles_grow_with_the_input(spark):
     assert found == [spark.sparkContext.defaultParallelism, 16_384, tuning.MOST_PARTITIONS]
 
 
+def test_short_rows_get_partitions_by_their_number(spark):
+    name = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    found = [tuning.narrow_row_settings(spark, rows)[name] for rows in (0, 10**8, 10**9)]
+    assert found == [spark.conf.get(PARTITIONS), "201", "2001"]
+
+
 def test_inputs_are_measured_as_files_folders_or_patterns(spark, tmp_path):
     (tmp_path / "a.csv").write_text("123")
     (tmp_path / "b.txt").write_text("45")
