@@ -111,3 +111,9 @@ def test_the_forest_is_the_same_however_the_work_is_cut_up(rows, growth, monkeyp
     assert tree_growth.task_grid(SIZE, 2, cramped) == (6, 1)
     again = grow_trees(rows.repartition(5), ["loan_id"], SIZE, cramped, seed=1)
     assert [tree.tolist() for tree in again.trees] == [tree.tolist() for tree in growth.trees]
+
+
+@pytest.mark.parametrize("size", [1, 10**6, 10**7, 3 * 10**7, 10**10])
+def test_tasks_fill_the_cores_and_read_a_bounded_number_of_rows(size):
+    shards, groups = tree_growth.task_grid(size, 12, ForestSettings())
+    assert size / shards <= 2**21 and shards * groups % 12 == 0
