@@ -16,10 +16,10 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.llm import arrays, spans
+from loanloom.llm import arrays, prefix_doubling, spans
 from loanloom.llm.batches import map_chunks, map_groups, utf8
 from loanloom.llm.minimizers import Places, Sampling
 from loanloom.llm.prefix_doubling import START_BITS, Crowds, double_prefixes, find_crowds
@@ -31,6 +31,8 @@ SHORTEST_MIN_LENGTH, LONGEST_MIN_LENGTH = 25, 1000
 
 # A stretch has at most this many windows. Longer ones are cut, which bounds the rows of each.
 STRETCH_WINDOWS = 2 ** (START_BITS - 1)
+# The windows around a crowded head are compared in pieces of this many.
+PIECE_WINDOWS = 8
 
 _STRETCHES_PER_TASK = 2**26
 
@@ -110,7 +112,8 @@ def _surveyed(
     known = _gathered(
         "stretch", proven=ranked.where("repeated"), unique=ranked.where("NOT repeated")
     )
-    blocks = "array<struct<head: long, crowded: boolean, open: boolean, first: int, stop: int>>"
+    block = "head: long, crowded: boolean, open: boolean, lead: int, first: int, stop: int"
+    blocks = f"array<struct<{block}>>"
     return map_chunks(
         stretches.join(known, "stretch", "left"),
         "bytes",
@@ -125,7 +128,8 @@ def _lone_windows(
     """The `row`, `start` and `end` of runs of open windows that equal no other window.
 
     A twin may lie inside a proven repeat, so all blocks with the head of an open one take part.
-    They meet whole in one task, unless the head is crowded: then each window is counted on its own.
+    They meet whole in one task, unless the head is crowded: then they meet as `_pieces`, under far
+    longer heads. Only where even such a head is crowded is each window counted on its own.
     """
     blocks = surveyed.select("stretch", F.inline("blocks"))
     open_heads = steps.write(blocks.where("open").select("head").distinct())
@@ -133,31 +137,50 @@ def _lone_windows(
         blocks.drop("open")
         .join(open_heads, "head", "left_semi")
         .groupBy("stretch")
-        .agg(F.collect_list(F.struct("head", "crowded", "first", "stop")).alias("blocks"))
+        .agg(F.collect_list(F.struct("head", "crowded", "lead", "first", "stop")).alias("blocks"))
     )
-    first = F.col("first")
-    fetched = (
-        stretches.join(wanted, "stretch")
-        .select("*", F.inline("blocks"))
-        .withColumn("bytes", F.substring("bytes", first + 1, F.col("stop") - first + window - 1))
-        .withColumn("start", F.col("start") + first)
-    )
-    blocks = steps.write(_distinct(fetched, ["head", "crowded", "bytes"], ["row", "start"]))
-
-    by_head = blocks.where("NOT crowded").repartition("head").sortWithinPartitions("head")
+    fetched = stretches.join(wanted, "stretch").select("*", F.inline("blocks"))
+    fetched = _narrowed(fetched, F.col("first"), F.col("stop"), window)
+    blocks = steps.write(_distinct(fetched, ["head", "crowded", "lead", "bytes"], ["row", "start"]))
+
+    pieces = steps.write(_pieces(blocks.where("crowded"), window))
+    crowds = pieces.groupBy("head").count().where(F.col("count") > prefix_doubling.PART_SUFFIXES)
+    crowds = steps.write(crowds.select("head"))
+    few = blocks.where("NOT crowded").select(pieces.columns)
+    few = few.unionByName(pieces.join(crowds, "head", "left_anti"))
+    by_head = few.repartition("head").sortWithinPartitions("head")
     compared = map_groups(
         by_head, "head", partial(_lone, window=window), "row long, start int, end int"
     )
-    windows = (
-        blocks.where("crowded")
-        .withColumn("shift", F.explode(F.sequence(F.lit(0), F.length("bytes") - window)))
-        .withColumn("bytes", F.substring("bytes", F.col("shift") + 1, window))
-        .withColumn("start", F.col("start") + F.col("shift"))
-    )
+    shifts = F.explode(F.sequence(F.lit(0), F.length("bytes") - window))
+    windows = pieces.join(crowds, "head", "left_semi").withColumn("shift", shifts)
+    windows = _narrowed(windows, F.col("shift"), F.col("shift") + 1, window)
     counted = _distinct(windows, ["bytes"], ["row", "start"]).where("copies = 1")
     return compared.union(counted.select("row", "start", F.col("start") + 1))
 
 
+def _pieces(blocks: DataFrame, window: int) -> DataFrame:
+    """The distinct pieces of `blocks`, each with a hash of all that its windows share as `head`.
+
+    A block's first window starts `lead` bytes before its suffix. Pieces are cut by that distance,
+    which is the same for equal windows, so these get the same head.
+    """
+    lead, size = F.col("lead"), F.length("bytes") - window + 1
+    numbers = (F.floor(gap / PIECE_WINDOWS).cast("int") for gap in (lead - size + 1, lead))
+    last = lead - F.col("piece") * PIECE_WINDOWS
+    shared = F.substring("bytes", last + 1, window - PIECE_WINDOWS + 1)
+    pieces = blocks.withColumn("piece", F.explode(F.sequence(*numbers)))
+    pieces = pieces.withColumn("head", F.xxhash64("piece", shared))
+    first, stop = F.greatest(last + 1 - PIECE_WINDOWS, F.lit(0)), F.least(last + 1, size)
+    return _distinct(_narrowed(pieces, first, stop, window), ["head", "bytes"], ["row", "start"])
+
+
+def _narrowed(blocks: DataFrame, first: Column, stop: Column, window: int) -> DataFrame:
+    """`blocks` with the `bytes` and the `start` of only their windows from `first` up to `stop`."""
+    kept = F.substring("bytes", first + 1, stop - first + window - 1)
+    return blocks.withColumns({"bytes": kept, "start": F.col("start") + first})
+
+
 def _distinct(rows: DataFrame, keys: list[str], facts: list[str]) -> DataFrame:
     """Each value of `keys` with its `copies`, and with `facts` that are its own if it has just one.
 
@@ -216,6 +239,7 @@ def _survey(stretches: pa.RecordBatch, sampling: Sampling, crowds: Crowds) -> di
         head=heads,
         crowded=crowds.parts_of(heads) > 1,
         open=is_open & (stretches["copies"].to_numpy() == 1)[text],
+        lead=(places.start[may_repeat] - first).astype(np.int32),
         first=(first - offsets[text]).astype(np.int32),
         stop=(stop - offsets[text]).astype(np.int32),
     )

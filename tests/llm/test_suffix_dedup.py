@@ -88,6 +88,22 @@ def test_tangled_repeats_also_when_stretches_are_cut_and_ranks_crowded(spark, mo
         assert_exact(spark, texts, length)
 
 
+def test_a_common_passage_is_not_compared_window_by_window(spark, monkeypatch):
+    distinct, windows = suffix_dedup._distinct, []
+
+    def counting(rows, keys, facts):
+        if keys == ["bytes"] and "shift" in rows.columns:
+            windows.append(rows.count())
+        return distinct(rows, keys, facts)
+
+    monkeypatch.setattr(suffix_dedup, "_distinct", counting)
+    monkeypatch.setattr(prefix_doubling, "PART_SUFFIXES", 16)
+    passage = prose(7, 80)[:260]
+    texts = [f"{prose(100 + n, 30)}{n:03}{passage}{n:03}{prose(200 + n, 30)}" for n in range(80)]
+    assert_exact(spark, texts, 200)
+    assert len(windows) == 1 and windows[0] <= 2 * 8 * len(texts)
+
+
 def test_odd_rows_each_count_as_a_text(odd_docs):
     expected = brute_force([text for _, text, *_ in ODD_ROWS], 200)
     found = Counter((row.doc_id, bytes(row.kept)) for row in remove_repeats(odd_docs).collect())
