@@ -1,34 +1,35 @@
-"""The random forest: grown by `tree_growth`, and scored, explained and stored as an MLlib model."""
+"""The random forest: grown by `tree_growth`, scored in batches, and stored as an MLlib model."""
 
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.functions.draws import DEFAULT_SEED
 from loanloom.models.tree_growth import ForestSettings, Growth, grow_trees
+from loanloom.models.tree_walk import BinnedRows, TreeWalk, picked
 from loanloom.schema import FEATURES
 from loanloom.sinks.folders import create_text
 from loanloom.sinks.outputs import OutputFolder
-from loanloom.workspace import ROWS_PER_TASK, new_folder, small_frame, temporary_workspace
-
-# Loans that are alike in these features take much the same way down most trees, so handling them
-# one after the other finds the nodes in the processor's caches.
-_ALIKE = ("grade_num", "term_num", "fico_range_low", "int_rate")
+from loanloom.workspace import new_folder, small_frame, temporary_workspace
 
 
 @dataclass(frozen=True)
 class ForestModel:
-    """A random forest. It trains and scores on the same unscaled features."""
+    """A random forest. It trains and scores on the same unscaled features.
+
+    Its `source` is the grown trees or an MLlib model, whose `saved_nodes` may already be known.
+    """
 
-    trees: RandomForestClassificationModel
+    source: Growth | RandomForestClassificationModel
+    saved_nodes: pa.Table | None = None
 
     @classmethod
     def fit(
@@ -43,23 +44,45 @@ class ForestModel:
 
         All draws are hashes of these, so a seed gives one model on any cluster.
         """
-        growth = grow_trees(balanced, (*keys, "copy_no"), size, settings, seed)
-        return cls(_as_mllib_model(balanced.sparkSession, growth))
+        return cls(grow_trees(balanced, (*keys, "copy_no"), size, settings, seed))
+
+    def up_to(self, depth: int) -> Self:
+        """Of a forest from `fit`: the one that the same call grows with that lesser `max_depth`."""
+        return type(self)(self.source.up_to(depth))
+
+    @cached_property
+    def trees(self) -> RandomForestClassificationModel:
+        """The forest as an MLlib model. That is slow to build, so it is only built on demand."""
+        if isinstance(self.source, Growth):
+            return _as_mllib_model(SparkSession.active(), self.source)
+        return self.source
+
+    @cached_property
+    def nodes(self) -> pa.Table:
+        """The nodes of all trees under MLlib's names, in order of `treeID` and `id`."""
+        if isinstance(self.source, Growth):
+            return _grown_nodes(self.source)
+        if self.saved_nodes is not None:
+            return self.saved_nodes
+        spark = SparkSession.active()
+        with temporary_workspace(spark):
+            folder = new_folder(spark, "forest")
+            self.source.save(folder)
+            return _read_nodes(spark, folder)
 
     def score(self, features: DataFrame, into: str = "default_prob") -> DataFrame:
-        """Add the probability of default: the mean, over all trees, of its share in the leaf.
-
-        Walking the trees costs far more than a shuffle, so the rows are first dealt out evenly.
-        """
-        cores = features.sparkSession.sparkContext.defaultParallelism
-        dealt_out = features.repartition(max(cores, features.count() // ROWS_PER_TASK))
-        scored = self.trees.transform(_with_vector(dealt_out.sortWithinPartitions(*_ALIKE)))
-        of_default = vector_to_array("probability")[1]
-        return scored.withColumn(into, of_default).drop("features", "probability")
+        """Add the probability of default: the mean, over all trees, of its share in the leaf."""
+        return features.withColumn(into, _default_probability(self.nodes))
 
     def importances(self, spark: SparkSession, top: int = len(FEATURES)) -> DataFrame:
         """The `top` features by their share of the decrease in impurity, ties by name."""
-        shares = zip(FEATURES, self.trees.featureImportances.toArray().tolist())
+        summed = np.zeros(len(FEATURES))
+        for tree in _by_tree(self.nodes):
+            is_split = tree["leftChild"] >= 0
+            decrease = tree["gain"] * (tree["paid"] + tree["defaulted"])
+            own = np.bincount(tree["featureIndex"][is_split], decrease[is_split], len(FEATURES))
+            summed += own / (own.sum() or 1)
+        shares = zip(FEATURES, (summed / (summed.sum() or 1)).tolist())
         ranked = sorted(shares, key=lambda share: (-share[1], share[0]))[:top]
         rows = [(position, *share) for position, share in enumerate(ranked, 1)]
         return small_frame(spark, rows, "position int, feature string, importance double")
@@ -71,7 +94,73 @@ class ForestModel:
     @classmethod
     def load(cls, folder: OutputFolder) -> Self:
         """Read back what `save` wrote."""
-        return cls(RandomForestClassificationModel.load(folder.location("forest")))
+        path = folder.location("forest")
+        trees = RandomForestClassificationModel.load(path)
+        return cls(trees, _read_nodes(SparkSession.active(), path))
+
+
+def _default_probability(nodes: pa.Table) -> Column:
+    """The forest's vote on a row's features. It adds up as MLlib does, to the same last digit."""
+    splits = nodes.select(["featureIndex", "threshold"]).drop_null()
+    feature, threshold = map(np.asarray, splits.columns)
+    thresholds = [np.unique(threshold[feature == place]) for place in range(len(FEATURES))]
+    width = max(map(len, thresholds)) + 1
+    voters = [_voter(tree, thresholds, width) for tree in _by_tree(nodes)]
+
+    @F.arrow_udf("double")
+    def forest_vote(*features: pa.Array) -> pa.Array:
+        if any(values.null_count for values in features):
+            raise ValueError("a forest scores only complete features")
+        bins = np.column_stack([*map(np.searchsorted, thresholds, map(np.asarray, features))])
+        rows = BinnedRows(bins.astype(np.min_scalar_type(width - 1)))
+        every, votes = np.arange(rows.size), np.zeros((rows.size, 2))
+        for walk, shares in voters:
+            votes += picked(shares, walk.ends(rows, every))
+        return pa.array(votes[:, 1] / votes.sum(axis=1))
+
+    return forest_vote(*(F.col(name).cast("double") for name in FEATURES))
+
+
+def _voter(
+    tree: dict[str, np.ndarray], thresholds: list[np.ndarray], width: int
+) -> tuple[TreeWalk, np.ndarray]:
+    """The walk down a tree, renumbered level by level, and each node's shares of both outcomes."""
+    children = np.column_stack([tree["leftChild"], tree["rightChild"]])
+    is_split, levels = tree["leftChild"] >= 0, [np.zeros(1, int)]
+    while len(parents := levels[-1][is_split[levels[-1]]]):
+        levels.append(children[parents].ravel())
+    order = np.concatenate(levels)
+    left = np.argsort(order)[np.where(is_split, tree["leftChild"], tree["id"])]
+    feature, cut = tree["featureIndex"].clip(min=0), np.full(len(order), width)
+    for place, own in enumerate(thresholds):
+        asks = is_split & (feature == place)
+        cut[asks] = own.searchsorted(tree["threshold"][asks])
+    counts = np.column_stack([tree["paid"], tree["defaulted"]])[order]
+    sizes = counts.sum(axis=1, keepdims=True)
+    walk = TreeWalk(feature[order], cut[order], left[order], len(levels) - 1, width)
+    return walk, counts / np.where(sizes, sizes, 1)
+
+
+def _by_tree(nodes: pa.Table) -> list[dict[str, np.ndarray]]:
+    starts = np.flatnonzero(np.diff(nodes["treeID"].to_numpy())) + 1
+    columns = (np.split(column.to_numpy(), starts) for column in nodes.columns)
+    return [dict(zip(nodes.column_names, tree)) for tree in zip(*columns)]
+
+
+def _read_nodes(spark: SparkSession, folder: str) -> pa.Table:
+    """The `ForestModel.nodes` of a saved MLlib model."""
+    nodes = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+    flat = nodes.select(
+        *("treeID", "id", "gain", "leftChild", "rightChild", "split.featureIndex"),
+        F.get("split.leftCategoriesOrThreshold", 0).alias("threshold"),
+        F.get("impurityStats", 0).alias("paid"),
+        F.get("impurityStats", 1).alias("defaulted"),
+    )
+    return flat.toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")])
+
+
+def _grown_nodes(growth: Growth) -> pa.Table:
+    return pa.concat_tables(_node_table(growth, tree) for tree in range(len(growth.trees)))
 
 
 def _as_mllib_model(spark: SparkSession, growth: Growth) -> RandomForestClassificationModel:
@@ -99,13 +188,12 @@ def _as_mllib_model(spark: SparkSession, growth: Growth) -> RandomForestClassifi
 
     listed = [(tree, metadata("DecisionTree", of_tree), 1.0) for tree in range(settings.trees)]
     trees = small_frame(spark, listed, "treeID int, metadata string, weights double")
-    tables = [_node_table(growth, tree) for tree in range(settings.trees)]
     thresholds = F.array_compact(F.array("threshold")).alias("leftCategoriesOrThreshold")
     split = F.struct("featureIndex", thresholds, F.lit(-1).alias("numCategories")).alias("split")
     counts = F.array("paid", "defaulted").alias("impurityStats"), "rawCount"
     children = "leftChild", "rightChild"
     node = F.struct("id", "prediction", "impurity", *counts, "gain", *children, split)
-    nodes = spark.createDataFrame(pa.concat_tables(tables)).select("treeID", node.alias("nodeData"))
+    nodes = spark.createDataFrame(_grown_nodes(growth)).select("treeID", node.alias("nodeData"))
     with temporary_workspace(spark):
         folder = new_folder(spark, "forest")
         nodes.coalesce(spark.sparkContext.defaultParallelism).write.parquet(f"{folder}/data")
@@ -153,7 +241,3 @@ def _pruned(nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             return is_kept, is_leaf
         is_leaf[parents[merges]] = True
         is_kept[left[merges]] = is_kept[left[merges] + 1] = False
-
-
-def _with_vector(features: DataFrame) -> DataFrame:
-    return features.withColumn("features", array_to_vector(F.array(*FEATURES)))

@@ -118,16 +118,18 @@ def compare_settings(
     """Training and test AUC of a logistic model for each C, and of a forest for each depth.
 
     `is_best` marks the highest test AUC; ties go to the logistic model, then the smaller setting.
+    The forests have their upper levels in common, so they are all grown in the same passes.
     """
     size = _checked_train_rows(inputs)
     logistic = partial(
         LogisticModel.fit_scaled, inputs.weighted, inputs.scaler, size, weight="copies"
     )
-    fits = {(LOGISTIC, c): partial(logistic, c) for c in strengths} | {
-        (FOREST, depth): partial(fit_forest, inputs, replace(settings, max_depth=depth), seed)
-        for depth in depths
-    }
+    fits = {(LOGISTIC, c): partial(logistic, c) for c in strengths}
+    if depths:
+        fits[FOREST] = partial(fit_forest, inputs, replace(settings, max_depth=max(depths)), seed)
     models = together(inputs.loans.sparkSession, fits)
+    deepest = models.pop(FOREST, None)
+    models |= {(FOREST, depth): deepest.up_to(depth) for depth in depths}
 
     times = F.when(F.expr(IS_TEST), 1).otherwise(F.col("copies"))
     scored = inputs.loans.withColumn("times", times).where("times > 0")

@@ -11,8 +11,9 @@ gives one forest, however the rows are stored and on any cluster.
 
 import math
 import sys
+import uuid
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Self
 
@@ -123,6 +124,19 @@ class Growth:
         nodes["left"][parents] = children["left"][::2]
         self.trees[tree] = np.concatenate([nodes, children])
 
+    def up_to(self, depth: int) -> Self:
+        """The very forest that grows with a `max_depth` of only `depth`.
+
+        No draw and no split depends on the levels below it, so that is the top of this one.
+        """
+        if not 0 <= depth <= self.settings.max_depth:
+            raise ValueError(f"the depth must lie between 0 and {self.settings.max_depth}")
+        trees = [nodes[nodes["path"] < 2 ** (depth + 1)] for nodes in self.trees]
+        for nodes in trees:
+            last = np.flatnonzero(nodes["path"] >= 2**depth)
+            nodes["feature"][last], nodes["cut"][last], nodes["left"][last] = 0, _NO_CUT, last
+        return replace(self, settings=replace(self.settings, max_depth=depth), trees=trees)
+
 
 def grow_trees(
     rows: DataFrame, keys: Sequence[str], size: int, settings: ForestSettings, seed: int
@@ -141,6 +155,8 @@ def grow_trees(
         rows.select(ticket, LABEL, *FEATURES)
         .mapInArrow(partial(_binned, growth.thresholds, growth.bin_type, shards), _SHARDS)
         .withColumn("group", F.explode(F.lit(list(range(groups)))))
+        # Equal plans share one cache, which the first forest to finish would take from the others.
+        .withColumn("owner", F.lit(uuid.uuid4().hex))
         .repartitionById(shards * groups, F.col("shard") * groups + F.col("group"))
         .persist()
     )

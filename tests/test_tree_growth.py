@@ -5,6 +5,8 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import functions as F
 
 from loanloom.models import tree_growth
 from loanloom.models.forest import ForestModel, _as_mllib_model
@@ -117,3 +119,38 @@ def test_the_forest_is_the_same_however_the_work_is_cut_up(rows, growth, monkeyp
 def test_tasks_fill_the_cores_and_read_a_bounded_number_of_rows(size):
     shards, groups = tree_growth.task_grid(size, 12, ForestSettings())
     assert size / shards <= 2**21 and shards * groups % 12 == 0
+
+
+@pytest.mark.parametrize("depth", [0, 2])
+def test_the_top_of_a_forest_is_the_forest_of_that_depth(rows, growth, depth):
+    alone = grow_trees(rows, ["loan_id"], SIZE, replace(SETTINGS, max_depth=depth), seed=1)
+    top = growth.up_to(depth)
+    assert top.settings == alone.settings
+    assert [tree.tolist() for tree in top.trees] == [tree.tolist() for tree in alone.trees]
+
+
+@pytest.mark.parametrize("depth, bins", [(0, 16), (11, 700)])
+def test_scores_equal_those_of_mllib_without_a_shuffle(rows, capsys, depth, bins):
+    model = ForestModel.fit(rows, ["loan_id"], SIZE, ForestSettings(20, depth, 1, bins))
+    unusual = F.lit([np.nan, np.inf, -np.inf, *model.source.thresholds[0].tolist()])
+    asked = rows.withColumn(FEATURES[0], F.coalesce(F.get(unusual, "loan_id"), FEATURES[0]))
+    scored = model.score(asked)
+    scored.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    both = model.trees.transform(scored.withColumn("features", array_to_vector(F.array(*FEATURES))))
+    found = both.select("default_prob", vector_to_array("probability")[1]).collect()
+    assert len(found) == SIZE and all(own == theirs for own, theirs in found)
+
+
+def test_a_forest_keeps_its_cached_rows_when_an_equal_one_ends(rows, monkeypatch):
+    one_pass, stumps, levels = tree_growth._one_pass, replace(SETTINGS, max_depth=1), []
+
+    def after_another_forest(binned, *others):
+        monkeypatch.undo()
+        grow_trees(rows, ["loan_id"], SIZE, stumps, seed=1)
+        levels.append(binned.storageLevel)
+        return one_pass(binned, *others)
+
+    monkeypatch.setattr(tree_growth, "_one_pass", after_another_forest)
+    grow_trees(rows, ["loan_id"], SIZE, stumps, seed=1)
+    assert [level.useMemory for level in levels] == [True]
