@@ -14,7 +14,6 @@ from loanloom.functions.draws import DEFAULT_SEED
 from loanloom.models.forest import ForestSettings
 from loanloom.models.logistic import DEFAULT_C, LogisticModel
 from loanloom.models.training import FOREST, LOGISTIC, fit_forest, fit_logistic
-from loanloom.models.tree_growth import forest_tasks
 from loanloom.operators.sampling import stratified_folds
 from loanloom.schema import LABEL, LOAN_COLUMNS, LOAN_FIELDS, LOAN_KEY, DataError, require_columns
 from loanloom.workspace import (
@@ -97,10 +96,15 @@ def out_of_fold_scores(
         inputs = ModelInputs.prepare(dealt.where(F.col("fold") != fold), keys, seed, test_share=0)
         held_out = dealt.where(F.col("fold") == fold).withColumn("own", F.struct(*LOAN_FIELDS))
         scored = inputs.preprocessor.transform(held_out, keys, [LABEL, "fold", "own"])
-        scored = fit_logistic(inputs).score(scored, into=LOGISTIC)
-        scored = fit_forest(inputs, settings, seed).score(scored, into=FOREST)
+        fits = {
+            LOGISTIC: partial(fit_logistic, inputs),
+            FOREST: partial(fit_forest, inputs, settings, seed),
+        }
+        for name, model in together(spark, fits).items():
+            scored = model.score(scored, into=name)
         return staged(scored.select(*keys, "fold", LABEL, "own.*", LOGISTIC, FOREST))
 
     jobs = {fold: partial(scores_of, fold) for fold in range(1, folds + 1)}
-    at_once = jobs_to_fill_cluster(spark, forest_tasks(spark, 2 * seen.get["size"]))
+    # However large a fold is, a second one fills the cores during its short stages.
+    at_once = max(jobs_to_fill_cluster(spark, seen.get["size"] // ROWS_PER_TASK + 1), 2)
     return reduce(DataFrame.union, together(spark, jobs, at_once).values())

@@ -1,10 +1,13 @@
 """The run on the live book against an exact fit, and the laws of cross-validation."""
 
+from threading import Barrier
+
 import numpy as np
 import pytest
 
 from loanloom.features import sql as features_sql
 from loanloom.ingest import sql as ingest_sql
+from loanloom.models import validation
 from loanloom.models.forest import ForestSettings
 from loanloom.models.training import FOREST, LOGISTIC
 from loanloom.models.validation import out_of_fold_scores
@@ -94,6 +97,23 @@ def test_a_fold_has_no_say_in_its_own_models(book):
     np.testing.assert_allclose(scores(changed), scores(book), rtol=1e-6)
 
 
+def test_the_models_of_small_folds_are_fitted_side_by_side(spark, small_dir, monkeypatch):
+    all_started = Barrier(4, timeout=120)
+
+    def waiting(fit):
+        def started(*arguments):
+            all_started.wait()
+            return fit(*arguments)
+
+        return started
+
+    for name in ("fit_logistic", "fit_forest"):
+        monkeypatch.setattr(validation, name, waiting(getattr(validation, name)))
+    book = read_table(spark, small_dir, "loans")
+    scored = out_of_fold_scores(book, folds=2, settings=ForestSettings(2, max_depth=1))
+    assert scored.dropna(subset=[LOGISTIC, FOREST]).count() == book.count()
+
+
 def test_cross_validation_reports_each_fold_and_their_spread(spark, small_dir, output):
     options = {"loans": f"{small_dir}/loans.parquet", "folds": 3, "trees": 4, "depth": 3}
     assert command("cross-validate", output, **options) == 0
