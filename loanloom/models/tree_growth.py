@@ -15,6 +15,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import batched
 from typing import Self
 
 import numpy as np
@@ -24,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.functions.draws import Draws
+from loanloom.models.tree_walk import BinnedRows, TreeWalk, picked
 from loanloom.schema import FEATURES, LABEL, DataError
 
 # Tasks carry this module's code with them, so executors need not have it installed.
@@ -87,6 +89,11 @@ class Growth:
         """The smallest type that holds a bin's number."""
         return np.min_scalar_type(self.settings.bins - 1)
 
+    @property
+    def cell_type(self) -> np.dtype:
+        """The smallest type that numbers the bins of both outcomes."""
+        return np.min_scalar_type(2 * self.settings.bins - 1)
+
     def salt(self, tree: int) -> np.uint64:
         """What makes a tree's draws its own."""
         return np.random.SeedSequence([self.seed % 2**64, tree]).generate_state(1, np.uint64)[0]
@@ -259,43 +266,59 @@ def _counted(
             for part in batch[name]:
                 column += part.as_buffer()
     shard = [*map(np.frombuffer, packed.values(), (np.uint64, np.uint8, growth.bin_type))]
-    for tree in trees:
-        if growth.trees[tree]["is_open"].any():
-            counts = pa.compress(_outcome_counts(growth, tree, *shard).tobytes(), _CODEC, True)
-            yield pa.record_batch({"tree": np.int32([tree]), "counts": [counts]})
+    growing = [tree for tree in trees if growth.trees[tree]["is_open"].any()]
+    for tree, counts in _outcome_counts(growth, growing, *shard):
+        counts = pa.compress(counts.tobytes(), _CODEC, True)
+        yield pa.record_batch({"tree": np.int32([tree]), "counts": [counts]})
 
 
 def _outcome_counts(
-    growth: Growth, tree: int, tickets: np.ndarray, labels: np.ndarray, bins: np.ndarray
-) -> np.ndarray:
-    """The rows of a tree's bootstrap sample by candidate feature, due node, outcome and bin."""
-    nodes, (due, candidates) = growth.trees[tree], growth.due(tree)
-    feature, cut, left = (nodes[name].copy() for name in ("feature", "cut", "left"))
-    depth, width = int(nodes["path"][due].max()).bit_length() - 1, growth.settings.bins
-    # The rows of all other nodes are counted in one spare slot at the end.
-    slots = np.full(len(nodes), len(due))
-    slots[due] = np.arange(len(due))
-    candidates = np.pad(candidates, ((0, 1), (0, 0))).T.copy()
-    counts = np.zeros((CANDIDATES, (len(due) + 1) * 2 * width), np.int32)
-
-    salt = growth.salt(tree)
-    for start in range(0, len(tickets), _CHUNK_ROWS):
-        drawn, times = _bootstrap(tickets[start : start + _CHUNK_ROWS], salt)
-        drawn += start
-        first, node = drawn * len(FEATURES), np.zeros(len(drawn), np.int64)
-        for _ in range(depth):
-            at = _picked(feature, node)
-            at += first
-            goes_right = _picked(bins, at) > _picked(cut, node)
-            node = _picked(left, node)
-            node += goes_right
-        slot = _picked(slots, node)
-        cell = (2 * slot + _picked(labels, drawn)) * width
-        for own_counts, own_candidates in zip(counts, candidates):
-            at = _picked(own_candidates, slot)
+    growth: Growth, trees: Sequence[int], tickets: np.ndarray, labels: np.ndarray, bins: np.ndarray
+) -> Iterator[tuple[int, np.ndarray]]:
+    """For each tree, its bootstrap sample's rows by candidate feature, due node, outcome and bin.
+
+    As many trees share the preparation of a chunk as have their counts in a quarter of the memory.
+    """
+    settings, bins = growth.settings, bins.reshape(-1, len(FEATURES))
+    most_nodes = max((int(growth.trees[tree]["is_open"].sum()) for tree in trees), default=1)
+    tree_bytes = CANDIDATES * most_nodes * 2 * settings.bins * np.dtype(np.int32).itemsize
+    for some in batched(trees, max(settings.task_memory_mb * 2**20 // 4 // tree_bytes, 1)):
+        tallies = {tree: _Tally(growth, tree) for tree in some}
+        for start in range(0, len(tickets), _CHUNK_ROWS):
+            chunk = slice(start, start + _CHUNK_ROWS)
+            rows = BinnedRows(bins[chunk])
+            cells = bins[chunk] + settings.bins * labels[chunk, None].astype(growth.cell_type)
+            for tally in tallies.values():
+                tally.add(rows, tickets[chunk], cells.ravel())
+        for tree in some:
+            counts = tallies.pop(tree).counts
+            yield tree, counts.reshape(CANDIDATES, -1, 2, settings.bins)[:, :-1]
+
+
+class _Tally:
+    """The counts of a tree's due nodes. The rows of all others go to one spare slot at the end."""
+
+    def __init__(self, growth: Growth, tree: int):
+        nodes, (due, candidates) = growth.trees[tree], growth.due(tree)
+        depth, width = int(nodes["path"][due].max()).bit_length() - 1, growth.settings.bins
+        slots = np.full(len(nodes), len(due))
+        slots[due] = np.arange(len(due))
+        self._salt = growth.salt(tree)
+        self._walk = TreeWalk(nodes["feature"], nodes["cut"], nodes["left"], depth, width)
+        self._starts = slots * 2 * width
+        self._candidates = np.pad(candidates, ((0, 1), (0, 0)))[slots].T.copy()
+        self.counts = np.zeros((CANDIDATES, (len(due) + 1) * 2 * width), np.int32)
+
+    def add(self, rows: BinnedRows, tickets: np.ndarray, cells: np.ndarray) -> None:
+        """Count `rows`. For each row and feature, `cells` has the place among a node's counts."""
+        drawn, times = _bootstrap(tickets, self._salt)
+        node = self._walk.ends(rows, drawn)
+        first, start = drawn * len(FEATURES), picked(self._starts, node)
+        for counts, candidates in zip(self.counts, self._candidates):
+            at = picked(candidates, node)
             at += first
-            np.add.at(own_counts, cell + _picked(bins, at), times)
-    return counts.reshape(CANDIDATES, -1, 2, width)[:, :-1]
+            np.add(start, picked(cells, at), out=at)
+            np.add.at(counts, at, times)
 
 
 def _best_splits(counts: np.ndarray, min_leaf_rows: int) -> np.ndarray:
@@ -317,7 +340,7 @@ def _bootstrap(tickets: np.ndarray, salt: np.uint64) -> tuple[np.ndarray, np.nda
     """Which rows are in the sample of the tree with that `salt`, and how many times."""
     draws = _draws(tickets, salt)
     drawn = np.flatnonzero(draws >= _POISSON_LIMITS[0])
-    reached = _picked(draws, drawn) >= _POISSON_LIMITS[:, None]
+    reached = picked(draws, drawn) >= _POISSON_LIMITS[:, None]
     return drawn, reached.view(np.uint8).sum(axis=0, dtype=np.uint8).astype(np.int32)
 
 
@@ -329,8 +352,3 @@ def _draws(numbers: np.ndarray, salt: np.uint64) -> np.ndarray:
     mixed *= np.uint64(0x94D049BB133111EB)
     mixed >>= np.uint64(32)
     return mixed.astype(np.uint32)
-
-
-def _picked(values: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """`values[places]`, faster for places that are known to exist."""
-    return values.take(places, mode="wrap")

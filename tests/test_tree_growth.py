@@ -154,3 +154,26 @@ def test_a_forest_keeps_its_cached_rows_when_an_equal_one_ends(rows, monkeypatch
     monkeypatch.setattr(tree_growth, "_one_pass", after_another_forest)
     grow_trees(rows, ["loan_id"], SIZE, stumps, seed=1)
     assert [level.useMemory for level in levels] == [True]
+
+
+@pytest.mark.parametrize("memory_mb", [1, 256])
+def test_trees_that_share_a_chunk_count_as_each_row_would_walk(monkeypatch, memory_mb):
+    monkeypatch.setattr(tree_growth, "_CHUNK_ROWS", 333)
+    draw, settings = np.random.default_rng(1), ForestSettings(3, 11, 1, 200, memory_mb)
+    tickets = draw.integers(2**63 - 1, size=800, dtype=np.uint64)
+    labels = draw.integers(2, size=800, dtype=np.uint8)
+    bins = draw.integers([1, 2, 7, *[200] * 13], size=(800, len(FEATURES)), dtype=np.uint8)
+    growth = tree_growth.Growth.of_roots(settings, 1, [])
+    while trees := [tree for tree, nodes in enumerate(growth.trees) if nodes["is_open"].any()]:
+        for tree, counts in list(tree_growth._outcome_counts(growth, trees, tickets, labels, bins)):
+            nodes, (due, candidates) = growth.trees[tree], growth.due(tree)
+            sample = np.repeat(*tree_growth._bootstrap(tickets, growth.salt(tree)))
+            at, expected = np.zeros(len(sample), int), np.zeros_like(counts)
+            for _ in range(settings.max_depth):
+                at = nodes["left"][at] + (bins[sample, nodes["feature"][at]] > nodes["cut"][at])
+            for (slot, place), feature in np.ndenumerate(candidates):
+                own = sample[at == due[slot]]
+                np.add.at(expected[place, slot], (labels[own], bins[own, feature]), 1)
+            np.testing.assert_array_equal(counts, expected)
+            growth.split(tree, tree_growth._best_splits(counts, settings.min_leaf_rows))
+    assert max(nodes["path"].max() for nodes in growth.trees) >= 2**settings.max_depth
