@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
-from loanloom.models import tree_growth
+from loanloom.models import forest, tree_growth
 from loanloom.models.forest import ForestModel, _as_mllib_model
 from loanloom.models.tree_growth import ForestSettings, grow_trees
 from loanloom.schema import FEATURES, LABEL
@@ -177,3 +177,10 @@ def test_trees_that_share_a_chunk_count_as_each_row_would_walk(monkeypatch, memo
             np.testing.assert_array_equal(counts, expected)
             growth.split(tree, tree_growth._best_splits(counts, settings.min_leaf_rows))
     assert max(nodes["path"].max() for nodes in growth.trees) >= 2**settings.max_depth
+
+
+def test_importances_equal_those_of_mllib_without_building_its_model(spark, growth, monkeypatch):
+    expected = _as_mllib_model(spark, growth).featureImportances.toArray()
+    monkeypatch.delattr(forest, "_as_mllib_model")
+    found = dict(ForestModel(growth).importances(spark)["feature", "importance"].collect())
+    np.testing.assert_allclose([found[name] for name in FEATURES], expected, atol=1e-14)
