@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.functions.draws import DEFAULT_SEED
-from loanloom.models.tree_growth import ForestSettings, Growth, grow_trees
+from loanloom.models.tree_growth import MOST_COPIES, ForestSettings, Growth, grow_trees
 from loanloom.models.tree_walk import BinnedRows, TreeWalk, picked
 from loanloom.schema import FEATURES
 from loanloom.sinks.folders import create_text
@@ -44,7 +44,8 @@ class ForestModel:
 
         All draws are hashes of these, so a seed gives one model on any cluster.
         """
-        return cls(grow_trees(balanced, (*keys, "copy_no"), size, settings, seed))
+        bundle = F.xxhash64(*keys, F.floor(F.col("copy_no") / MOST_COPIES))
+        return cls(grow_trees(balanced, (*keys, "copy_no"), size, settings, seed, bundle))
 
     def up_to(self, depth: int) -> Self:
         """Of a forest from `fit`: the one that the same call grows with that lesser `max_depth`."""

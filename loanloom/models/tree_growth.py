@@ -7,6 +7,9 @@ summed, and only each node's best split reaches the driver.
 How often a row is in a tree's bootstrap sample is a hash of its key, and its node is found again in
 every pass, so nothing is stored per row and tree. All counts are whole numbers. A seed therefore
 gives one forest, however the rows are stored and on any cluster.
+
+Balancing repeats the defaulted loans. Their copies are drawn one by one, but a loan is stored, sent
+down the trees and counted once for several copies, with the sum of their draws.
 """
 
 import math
@@ -15,13 +18,13 @@ import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import batched
+from itertools import accumulate, batched, pairwise
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.functions.draws import Draws
@@ -38,6 +41,8 @@ NODE = np.dtype(
     [(name, np.int64) for name in ("feature", "cut", "left", "path", "paid", "defaulted")]
     + [("is_open", bool)]
 )
+# Up to this many equal rows are counted as one. The sum of their draws then fits into a byte.
+MOST_COPIES = 16
 
 _NO_CUT = 2**31 - 1
 _LEAST_TASK_ROWS = 2_000
@@ -50,7 +55,7 @@ _ROW_BYTES, _BIN_BYTES = 128, 96
 _POISSON_LIMITS = np.cumsum([2**32 / math.e / math.factorial(k) for k in range(12)]).astype("u4")
 _CODEC = "zstd"
 
-_SHARDS = "shard int, tickets binary, labels binary, bins binary"
+_SHARDS = "shard int, tickets binary, labels binary, bins binary, copies binary"
 _SPLITS = "tree int, splits binary"
 
 
@@ -146,9 +151,17 @@ class Growth:
 
 
 def grow_trees(
-    rows: DataFrame, keys: Sequence[str], size: int, settings: ForestSettings, seed: int
+    rows: DataFrame,
+    keys: Sequence[str],
+    size: int,
+    settings: ForestSettings,
+    seed: int,
+    bundle: Column | None = None,
 ) -> Growth:
-    """Gini trees on bootstrap samples of all `size` labelled `rows`, which `keys` identify."""
+    """Gini trees on bootstrap samples of all `size` labelled `rows`, which `keys` identify.
+
+    `bundle` is a hash that a few successive copies of a row share. It only saves work.
+    """
     if min(settings.trees, settings.min_leaf_rows, settings.bins - 1) < 1:
         raise ValueError("a forest needs a tree, a row in each leaf and two bins")
     if not 0 <= settings.max_depth <= 30:
@@ -157,10 +170,11 @@ def grow_trees(
     growth = Growth.of_roots(settings, seed, _thresholds(rows, draws, size, settings.bins))
     tasks = forest_tasks(spark, size)
     shards, groups = task_grid(size, tasks, settings)
-    ticket = draws.integer("forest", below=2**63 - 1).alias("ticket")
+    ticket = draws.integer("forest", below=2**63 - 1)
+    shard = F.pmod(ticket if bundle is None else bundle, F.lit(shards)).cast("int")
     binned = (
-        rows.select(ticket, LABEL, *FEATURES)
-        .mapInArrow(partial(_binned, growth.thresholds, growth.bin_type, shards), _SHARDS)
+        rows.select(shard.alias("shard"), ticket.alias("ticket"), LABEL, *FEATURES)
+        .mapInArrow(partial(_binned, growth.thresholds, growth.bin_type), _SHARDS)
         .withColumn("group", F.explode(F.lit(list(range(groups)))))
         # Equal plans share one cache, which the first forest to finish would take from the others.
         .withColumn("owner", F.lit(uuid.uuid4().hex))
@@ -212,20 +226,33 @@ def _thresholds(rows: DataFrame, draws: Draws, size: int, bins: int) -> list[np.
 
 
 def _binned(
-    thresholds: list[np.ndarray], bin_type: np.dtype, shards: int, batches: Iterator[pa.RecordBatch]
+    thresholds: list[np.ndarray], bin_type: np.dtype, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Each batch of rows as one packed row for every shard that its tickets fall into."""
+    """Each batch of rows as one packed row for every shard in it.
+
+    Equal neighbours keep their tickets, and are otherwise one row with a number of `copies`.
+    """
     for batch in batches:
-        tickets, labels = np.asarray(batch["ticket"]), np.asarray(batch[LABEL], np.uint8)
+        batch = batch.sort_by("shard")
+        shards, tickets = np.asarray(batch["shard"]), np.asarray(batch["ticket"])
+        labels = np.asarray(batch[LABEL], np.uint8)
         values = (np.asarray(batch[name], float) for name in FEATURES)
-        bins = np.column_stack([*map(np.searchsorted, thresholds, values)]).astype(bin_type)
-        order = np.argsort(tickets % shards)
-        numbers, starts = np.unique(tickets[order] % shards, return_index=True)
-        packed = {
-            name: [part.tobytes() for part in np.split(column[order], starts[1:])]
-            for name, column in {"tickets": tickets, "labels": labels, "bins": bins}.items()
-        }
-        yield pa.record_batch({"shard": numbers.astype(np.int32)} | packed)
+        bins = np.array([*map(np.searchsorted, thresholds, values)], bin_type)
+        firsts = _first_copies([shards, labels, *bins])
+        copies = np.diff(firsts, append=len(tickets)).astype(np.uint8)
+        numbers, starts = np.unique(shards[firsts], return_index=True)
+        merged = {"labels": labels[firsts], "bins": bins.T[firsts], "copies": copies}
+        parts = {"tickets": np.split(tickets, firsts[starts[1:]])}
+        parts |= {name: np.split(column, starts[1:]) for name, column in merged.items()}
+        packed = {name: [part.tobytes() for part in own] for name, own in parts.items()}
+        yield pa.record_batch({"shard": numbers} | packed)
+
+
+def _first_copies(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """Where each run of up to `MOST_COPIES` rows begins that are equal in all `columns`."""
+    is_new = np.append(True, np.any([column[1:] != column[:-1] for column in columns], axis=0))
+    places = np.arange(len(is_new))
+    return np.flatnonzero((places - np.maximum.accumulate(places * is_new)) % MOST_COPIES == 0)
 
 
 def _one_pass(binned: DataFrame, growth: Growth, groups: int, tasks: int) -> list:
@@ -259,13 +286,13 @@ def _counted(
 ) -> Iterator[pa.RecordBatch]:
     """The compressed `_outcome_counts` of one shard, for each tree of its task's group."""
     growth, trees = cloudpickle.loads(shared.value), ()
-    packed = {name: bytearray() for name in ("tickets", "labels", "bins")}
+    packed = {name: bytearray() for name in ("tickets", "labels", "bins", "copies")}
     for batch in batches:
         trees = range(batch["group"][0].as_py(), len(growth.trees), groups)
         for name, column in packed.items():
             for part in batch[name]:
                 column += part.as_buffer()
-    shard = [*map(np.frombuffer, packed.values(), (np.uint64, np.uint8, growth.bin_type))]
+    shard = [*map(np.frombuffer, packed.values(), (np.uint64, np.uint8, growth.bin_type, np.uint8))]
     growing = [tree for tree in trees if growth.trees[tree]["is_open"].any()]
     for tree, counts in _outcome_counts(growth, growing, *shard):
         counts = pa.compress(counts.tobytes(), _CODEC, True)
@@ -273,28 +300,48 @@ def _counted(
 
 
 def _outcome_counts(
-    growth: Growth, trees: Sequence[int], tickets: np.ndarray, labels: np.ndarray, bins: np.ndarray
+    growth: Growth,
+    trees: Sequence[int],
+    tickets: np.ndarray,
+    labels: np.ndarray,
+    bins: np.ndarray,
+    copies: np.ndarray | int = 1,
 ) -> Iterator[tuple[int, np.ndarray]]:
     """For each tree, its bootstrap sample's rows by candidate feature, due node, outcome and bin.
 
-    As many trees share the preparation of a chunk as have their counts in a quarter of the memory.
+    A row has as many successive `tickets` as `copies`. As many trees share the preparation of a
+    chunk as have their counts in a quarter of the memory.
     """
     settings, bins = growth.settings, bins.reshape(-1, len(FEATURES))
+    chunks = list(_chunks(tickets, np.broadcast_to(copies, len(labels))))
     most_nodes = max((int(growth.trees[tree]["is_open"].sum()) for tree in trees), default=1)
     tree_bytes = CANDIDATES * most_nodes * 2 * settings.bins * np.dtype(np.int32).itemsize
     for some in batched(trees, max(settings.task_memory_mb * 2**20 // 4 // tree_bytes, 1)):
         tallies = {tree: _Tally(growth, tree) for tree in some}
-        for start in range(0, len(tickets), _CHUNK_ROWS):
-            chunk = slice(start, start + _CHUNK_ROWS)
-            rows = BinnedRows(bins[chunk])
-            cells = bins[chunk] + settings.bins * labels[chunk, None].astype(growth.cell_type)
+        for places, own_tickets, ends in chunks:
+            rows = BinnedRows(picked(bins, places))
+            outcome_starts = settings.bins * labels[places].astype(growth.cell_type)
+            cells = (rows.bins.reshape(len(FEATURES), -1) + outcome_starts).ravel()
             for tally in tallies.values():
-                tally.add(rows, tickets[chunk], cells.ravel())
+                tally.add(rows, cells, *_bootstrap(own_tickets, tally.salt, ends))
         for tree in some:
             counts = tallies.pop(tree).counts
             yield tree, counts.reshape(CANDIDATES, -1, 2, settings.bins)[:, :-1]
 
 
+def _chunks(
+    tickets: np.ndarray, copies: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, list[int]]]:
+    """The places of some rows at a time, with their tickets and `ends` for `_bootstrap`."""
+    firsts = np.cumsum(copies, dtype=np.intp) - copies
+    most_first = np.argsort(MOST_COPIES - copies, kind="stable")
+    for start in range(0, len(copies), _CHUNK_ROWS):
+        places = most_first[start : start + _CHUNK_ROWS]
+        first, own = firsts[places], copies[places]
+        layers = [tickets[first[own > copy] + copy] for copy in range(own[0])]
+        yield places, np.concatenate(layers), list(accumulate(map(len, layers)))
+
+
 class _Tally:
     """The counts of a tree's due nodes. The rows of all others go to one spare slot at the end."""
 
@@ -303,20 +350,21 @@ class _Tally:
         depth, width = int(nodes["path"][due].max()).bit_length() - 1, growth.settings.bins
         slots = np.full(len(nodes), len(due))
         slots[due] = np.arange(len(due))
-        self._salt = growth.salt(tree)
+        self.salt = growth.salt(tree)
         self._walk = TreeWalk(nodes["feature"], nodes["cut"], nodes["left"], depth, width)
         self._starts = slots * 2 * width
         self._candidates = np.pad(candidates, ((0, 1), (0, 0)))[slots].T.copy()
         self.counts = np.zeros((CANDIDATES, (len(due) + 1) * 2 * width), np.int32)
 
-    def add(self, rows: BinnedRows, tickets: np.ndarray, cells: np.ndarray) -> None:
-        """Count `rows`. For each row and feature, `cells` has the place among a node's counts."""
-        drawn, times = _bootstrap(tickets, self._salt)
+    def add(
+        self, rows: BinnedRows, cells: np.ndarray, drawn: np.ndarray, times: np.ndarray
+    ) -> None:
+        """Count the `drawn` rows. By feature and row, `cells` has the place in a node's counts."""
         node = self._walk.ends(rows, drawn)
-        first, start = drawn * len(FEATURES), picked(self._starts, node)
-        for counts, candidates in zip(self.counts, self._candidates):
-            at = picked(candidates, node)
-            at += first
+        start = picked(self._starts, node)
+        for counts, columns in zip(self.counts, self._candidates * rows.size):
+            at = picked(columns, node)
+            at += drawn
             np.add(start, picked(cells, at), out=at)
             np.add.at(counts, at, times)
 
@@ -336,12 +384,23 @@ def _best_splits(counts: np.ndarray, min_leaf_rows: int) -> np.ndarray:
     return np.column_stack([candidate, cut, *totals[:, :, 0], *lefts[:, node, best]])
 
 
-def _bootstrap(tickets: np.ndarray, salt: np.uint64) -> tuple[np.ndarray, np.ndarray]:
-    """Which rows are in the sample of the tree with that `salt`, and how many times."""
-    draws = _draws(tickets, salt)
-    drawn = np.flatnonzero(draws >= _POISSON_LIMITS[0])
-    reached = picked(draws, drawn) >= _POISSON_LIMITS[:, None]
-    return drawn, reached.view(np.uint8).sum(axis=0, dtype=np.uint8).astype(np.int32)
+def _bootstrap(
+    tickets: np.ndarray, salt: np.uint64, ends: Sequence[int] = ()
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which rows are in the sample of the tree with that `salt`, and how many times.
+
+    The tickets of all first copies may be followed by those of the second ones, and so on, each up
+    to one of `ends`. The rows with the most copies must then come first.
+    """
+    times = np.empty(len(tickets), np.uint8)
+    for start in range(0, len(tickets), _CHUNK_ROWS):
+        draws = _draws(tickets[start : start + _CHUNK_ROWS], salt)
+        reached = draws >= _POISSON_LIMITS[_POISSON_LIMITS <= draws.max(), None]
+        np.add.reduce(reached.view(np.uint8), out=times[start : start + _CHUNK_ROWS])
+    for start, end in pairwise(ends):
+        times[: end - start] += times[start:end]
+    drawn = np.flatnonzero(times[: min(ends, default=None)] > 0)
+    return drawn, picked(times, drawn).astype(np.int32)
 
 
 def _draws(numbers: np.ndarray, salt: np.uint64) -> np.ndarray:

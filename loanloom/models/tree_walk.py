@@ -20,14 +20,15 @@ _BIT_LEVELS = 8
 class BinnedRows:
     """Some rows, each with a bin for every feature.
 
-    For each feature and cut, a line of `above` has a bit for each row: is its bin above the cut?
+    `bins` has one feature after the other. For each feature and cut, a line of `above` has a bit
+    for each row: is its bin above the cut?
     """
 
     def __init__(self, bins: np.ndarray):
-        (self.size, self.features), self.bins = bins.shape, bins.ravel()
+        (self.size, self.features), self.bins = bins.shape, bins.T.ravel()
         words = math.ceil(self.size / 64)
         columns = np.zeros((self.features, 64 * words), bins.dtype)
-        columns[:, : self.size] = bins.T
+        columns[:, : self.size] = self.bins.reshape(self.features, self.size)
         digits = [int(highest).bit_length() for highest in columns.max(axis=1, initial=0)]
         self._firsts = np.cumsum([0, *(2**count for count in digits)])
         self.above = np.empty((self._firsts[-1], words), np.uint64)
@@ -67,8 +68,8 @@ class TreeWalk:
         """The node that each of the rows at the `chosen` places reaches."""
         node = picked(self._nodes, picked(self._turns(rows), chosen))
         for _ in range(self._further):
-            at = picked(self._feature, node)
-            at += chosen * rows.features
+            at = picked(self._feature * rows.size, node)
+            at += chosen
             goes_right = picked(rows.bins, at) > picked(self._cut, node)
             node = picked(self._left, node)
             node += goes_right

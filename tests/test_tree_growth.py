@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from loanloom.models import forest, tree_growth
 from loanloom.models.forest import ForestModel, _as_mllib_model
 from loanloom.models.tree_growth import ForestSettings, grow_trees
+from loanloom.operators.sampling import one_row_per_copy
 from loanloom.schema import FEATURES, LABEL
 from tests.support import fetch
 
@@ -184,3 +185,25 @@ def test_importances_equal_those_of_mllib_without_building_its_model(spark, grow
     monkeypatch.delattr(forest, "_as_mllib_model")
     found = dict(ForestModel(growth).importances(spark)["feature", "importance"].collect())
     np.testing.assert_allclose([found[name] for name in FEATURES], expected, atol=1e-14)
+
+
+def test_copies_of_a_loan_are_stored_once_and_grow_the_same_forest(rows, monkeypatch):
+    copies = F.when(F.col("loan_id") == 0, 700).otherwise(1 + F.col(LABEL) * F.col("loan_id") % 9)
+    balanced = one_row_per_copy(rows.drop("copy_no").withColumn("copies", copies), ["loan_id"])
+    size, one_pass, shards = balanced.count(), tree_growth._one_pass, []
+    cramped = replace(SETTINGS, task_memory_mb=1)
+    monkeypatch.setattr(tree_growth, "_ROW_BYTES", 2**9)
+    monkeypatch.setattr(tree_growth, "_CHUNK_ROWS", 97)
+    scattered = balanced.sortWithinPartitions(F.xxhash64("loan_id", "copy_no"))
+    one_by_one = grow_trees(scattered, ["loan_id", "copy_no"], size, cramped, seed=1)
+
+    def watched(binned, *others):
+        sizes = F.sum(F.length("labels")), F.sum(F.length("tickets")) / 8
+        shards[:] = shards or binned.groupBy("shard").agg(*sizes).drop("shard").collect()
+        return one_pass(binned, *others)
+
+    monkeypatch.setattr(tree_growth, "_one_pass", watched)
+    merged = ForestModel.fit(balanced, ["loan_id"], size, cramped, seed=1).source
+    assert [tree.tolist() for tree in merged.trees] == [tree.tolist() for tree in one_by_one.trees]
+    stored, drawn = np.sum(shards, axis=0)
+    assert drawn == size > 2 * SIZE and SIZE <= stored < 1.05 * SIZE
