@@ -47,15 +47,16 @@ MOST_COPIES = 16
 _NO_CUT = 2**31 - 1
 _LEAST_TASK_ROWS = 2_000
 _LEAST_SAMPLE_ROWS = 10_000
-# Rows are counted in chunks that fit the processor's cache.
-_CHUNK_ROWS = 2**16
+# Rows are counted, and tickets drawn, in chunks that fit the processor's cache.
+_CHUNK_ROWS, _CHUNK_TICKETS = 2**16, 2**15
 # What a binned row and a bin of an open node take in a task, with their working copies.
 _ROW_BYTES, _BIN_BYTES = 128, 96
 # A 32-bit draw that reaches k of these limits stands for k, by Poisson's law with mean 1.
 _POISSON_LIMITS = np.cumsum([2**32 / math.e / math.factorial(k) for k in range(12)]).astype("u4")
 _CODEC = "zstd"
 
-_SHARDS = "shard int, tickets binary, labels binary, bins binary, copies binary"
+_PACKED = ("tickets", "labels", "bins", "copies")
+_SHARDS = "shard int, " + ", ".join(f"{name} binary" for name in _PACKED)
 _SPLITS = "tree int, splits binary"
 
 
@@ -176,9 +177,10 @@ def grow_trees(
         rows.select(shard.alias("shard"), ticket.alias("ticket"), LABEL, *FEATURES)
         .mapInArrow(partial(_binned, growth.thresholds, growth.bin_type), _SHARDS)
         .withColumn("group", F.explode(F.lit(list(range(groups)))))
+        .repartitionById(shards * groups, F.col("shard") * groups + F.col("group"))
+        .mapInArrow(_in_blocks, f"{_SHARDS}, group int")
         # Equal plans share one cache, which the first forest to finish would take from the others.
         .withColumn("owner", F.lit(uuid.uuid4().hex))
-        .repartitionById(shards * groups, F.col("shard") * groups + F.col("group"))
         .persist()
     )
     try:
@@ -255,6 +257,24 @@ def _first_copies(columns: Sequence[np.ndarray]) -> np.ndarray:
     return np.flatnonzero((places - np.maximum.accumulate(places * is_new)) % MOST_COPIES == 0)
 
 
+def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The packed rows of one shard, joined into blocks of about a chunk of tickets.
+
+    A shard gets a piece of every batch of the input, so the pieces of all shards grow in number
+    with the square of the input. The blocks, which every pass reads, grow only in proportion.
+    """
+    block = {name: bytearray() for name in _PACKED}
+    for batch in batches:
+        for piece in batch.to_pylist():
+            if len(block["tickets"]) >= _CHUNK_ROWS * np.dtype(np.uint64).itemsize:
+                yield pa.RecordBatch.from_pylist([piece | block], batch.schema)
+                block = {name: bytearray() for name in _PACKED}
+            for name, column in block.items():
+                column += piece[name]
+    if block["tickets"]:
+        yield pa.RecordBatch.from_pylist([piece | block], batch.schema)
+
+
 def _one_pass(binned: DataFrame, growth: Growth, groups: int, tasks: int) -> list:
     """For each tree that has open nodes, its number and the best splits of those that are due."""
     settings = growth.settings
@@ -286,7 +306,7 @@ def _counted(
 ) -> Iterator[pa.RecordBatch]:
     """The compressed `_outcome_counts` of one shard, for each tree of its task's group."""
     growth, trees = cloudpickle.loads(shared.value), ()
-    packed = {name: bytearray() for name in ("tickets", "labels", "bins", "copies")}
+    packed = {name: bytearray() for name in _PACKED}
     for batch in batches:
         trees = range(batch["group"][0].as_py(), len(growth.trees), groups)
         for name, column in packed.items():
@@ -348,13 +368,13 @@ class _Tally:
     def __init__(self, growth: Growth, tree: int):
         nodes, (due, candidates) = growth.trees[tree], growth.due(tree)
         depth, width = int(nodes["path"][due].max()).bit_length() - 1, growth.settings.bins
-        slots = np.full(len(nodes), len(due))
+        slots, size = np.full(len(nodes), len(due)), (len(due) + 1) * 2 * width
         slots[due] = np.arange(len(due))
         self.salt = growth.salt(tree)
         self._walk = TreeWalk(nodes["feature"], nodes["cut"], nodes["left"], depth, width)
-        self._starts = slots * 2 * width
+        self._starts = (slots * 2 * width).astype(np.min_scalar_type(size - 1))
         self._candidates = np.pad(candidates, ((0, 1), (0, 0)))[slots].T.copy()
-        self.counts = np.zeros((CANDIDATES, (len(due) + 1) * 2 * width), np.int32)
+        self.counts = np.zeros((CANDIDATES, size), np.int32)
 
     def add(
         self, rows: BinnedRows, cells: np.ndarray, drawn: np.ndarray, times: np.ndarray
@@ -365,7 +385,7 @@ class _Tally:
         for counts, columns in zip(self.counts, self._candidates * rows.size):
             at = picked(columns, node)
             at += drawn
-            np.add(start, picked(cells, at), out=at)
+            at[:] = start + picked(cells, at)
             np.add.at(counts, at, times)
 
 
@@ -393,10 +413,11 @@ def _bootstrap(
     to one of `ends`. The rows with the most copies must then come first.
     """
     times = np.empty(len(tickets), np.uint8)
-    for start in range(0, len(tickets), _CHUNK_ROWS):
-        draws = _draws(tickets[start : start + _CHUNK_ROWS], salt)
+    for start in range(0, len(tickets), _CHUNK_TICKETS):
+        chunk = slice(start, start + _CHUNK_TICKETS)
+        draws = _draws(tickets[chunk], salt)
         reached = draws >= _POISSON_LIMITS[_POISSON_LIMITS <= draws.max(), None]
-        np.add.reduce(reached.view(np.uint8), out=times[start : start + _CHUNK_ROWS])
+        np.add.reduce(reached.view(np.uint8), out=times[chunk])
     for start, end in pairwise(ends):
         times[: end - start] += times[start:end]
     drawn = np.flatnonzero(times[: min(ends, default=None)] > 0)

@@ -207,3 +207,18 @@ def test_copies_of_a_loan_are_stored_once_and_grow_the_same_forest(rows, monkeyp
     assert [tree.tolist() for tree in merged.trees] == [tree.tolist() for tree in one_by_one.trees]
     stored, drawn = np.sum(shards, axis=0)
     assert drawn == size > 2 * SIZE and SIZE <= stored < 1.05 * SIZE
+
+
+def test_a_pass_reads_few_blocks_however_many_batches_the_rows_came_in(rows, growth, monkeypatch):
+    one_pass, blocks, cramped = tree_growth._one_pass, [], replace(SETTINGS, task_memory_mb=1)
+
+    def watched(binned, *others):
+        blocks[:] = blocks or binned.groupBy("shard", "group").count().collect()
+        return one_pass(binned, *others)
+
+    monkeypatch.setattr(tree_growth, "_one_pass", watched)
+    monkeypatch.setattr(tree_growth, "_ROW_BYTES", 2**11)
+    monkeypatch.setattr(tree_growth, "_CHUNK_ROWS", 400)
+    again = grow_trees(rows.repartition(20), ["loan_id"], SIZE, cramped, seed=1)
+    assert [tree.tolist() for tree in again.trees] == [tree.tolist() for tree in growth.trees]
+    assert [count for *_, count in blocks] == [2] * 6
