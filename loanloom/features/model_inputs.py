@@ -87,7 +87,7 @@ class ModelInputs:
             balanced_rows=F.sum("copies"),
             has_all_outcomes=F.size(F.collect_set(F.concat("split", LABEL))) == 4,
         )
-        return cls(staged(features), keys, preprocessor, Census(**seen.get))
+        return cls(staged(features, for_training=True), keys, preprocessor, Census(**seen.get))
 
     @cached_property
     def scaler(self) -> Scaler:

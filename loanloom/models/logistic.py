@@ -14,7 +14,8 @@ from loanloom.features.scaling import Scaler
 from loanloom.functions.numeric import logistic
 from loanloom.schema import FEATURES, LABEL, DataError
 from loanloom.sinks.outputs import OutputFolder
-from loanloom.workspace import measured, small_frame
+from loanloom.tuning import default_settings, training_scan_settings
+from loanloom.workspace import measured, small_frame, training_tasks
 
 DEFAULT_C = 0.5
 MAX_ITERATIONS = 500
@@ -57,7 +58,7 @@ class LogisticModel:
         """
         times = F.col(weight) if weight else F.lit(1)
         vector = array_to_vector(scaler.scaled_array()).alias("features")
-        fitted = LogisticRegression(
+        learner = LogisticRegression(
             labelCol=LABEL,
             weightCol="times",
             family="binomial",
@@ -65,7 +66,10 @@ class LogisticModel:
             standardization=False,
             maxIter=MAX_ITERATIONS,
             tol=tolerance,
-        ).fit(features.select(vector, LABEL, times.alias("times")))
+        )
+        spark = features.sparkSession
+        with default_settings(spark, training_scan_settings(spark, training_tasks(size))):
+            fitted = learner.fit(features.select(vector, LABEL, times.alias("times")))
         coefficients = dict(zip(FEATURES, fitted.coefficients.toArray().tolist()))
         return cls(scaler, fitted.intercept, coefficients)
 

@@ -185,7 +185,8 @@ def grow_trees(
     )
     try:
         while any(tree["is_open"].any() for tree in growth.trees):
-            for tree, splits in _one_pass(binned, growth, groups, tasks):
+            # Every shard sends counts for each tree, so more shards take more tasks to sum them.
+            for tree, splits in _one_pass(binned, growth, groups, max(tasks, shards)):
                 growth.split(tree, np.frombuffer(splits, np.int64).reshape(-1, 6))
     finally:
         binned.unpersist()

@@ -17,12 +17,12 @@ from loanloom.models.training import FOREST, LOGISTIC, fit_forest, fit_logistic
 from loanloom.operators.sampling import stratified_folds
 from loanloom.schema import LABEL, LOAN_COLUMNS, LOAN_FIELDS, LOAN_KEY, DataError, require_columns
 from loanloom.workspace import (
-    ROWS_PER_TASK,
     jobs_to_fill_cluster,
     measured,
     small_frame,
     staged,
     together,
+    training_tasks,
 )
 
 log = logging.getLogger(__name__)
@@ -41,7 +41,7 @@ def walk_forward(loans: DataFrame, c: float = DEFAULT_C) -> DataFrame:
     """
     spark = loans.sparkSession
     dated = loans.select(*LOAN_COLUMNS, F.year("issue_date").alias("year")).dropna(subset="year")
-    dated = staged(dated, partition_by="year")
+    dated = staged(dated, partition_by="year", for_training=True)
     years = dict(dated.groupBy("year").count().collect())
     test_years = sorted(years, reverse=True)[:-1]
     preprocessors = Preprocessor.fit_before(dated, "year", test_years)
@@ -62,7 +62,7 @@ def walk_forward(loans: DataFrame, c: float = DEFAULT_C) -> DataFrame:
         return model.score(test).select(F.lit(year), F.lit(train_count), LABEL, "default_prob")
 
     folds = {year: partial(scores_of, year) for year in preprocessors}
-    at_once = jobs_to_fill_cluster(spark, sum(years.values()) // ROWS_PER_TASK + 1)
+    at_once = jobs_to_fill_cluster(spark, training_tasks(sum(years.values())))
     scores = [fold for fold in together(spark, folds, at_once).values() if fold is not None]
     scored = staged(reduce(DataFrame.union, scores, small_frame(spark, [], _SCORES_SCHEMA)))
     return ranking_metrics(scored, ["test_year", "train_count"]).select(
@@ -106,5 +106,5 @@ def out_of_fold_scores(
 
     jobs = {fold: partial(scores_of, fold) for fold in range(1, folds + 1)}
     # However large a fold is, a second one fills the cores during its short stages.
-    at_once = max(jobs_to_fill_cluster(spark, seen.get["size"] // ROWS_PER_TASK + 1), 2)
+    at_once = max(jobs_to_fill_cluster(spark, training_tasks(seen.get["size"])), 2)
     return reduce(DataFrame.union, together(spark, jobs, at_once).values())

@@ -5,7 +5,9 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
 
+from loanloom import workspace
 from loanloom.features import sql as features_sql
 from loanloom.features.model_inputs import ModelInputs
 from loanloom.features.preprocessing import Preprocessor
@@ -19,6 +21,7 @@ from loanloom.models.scorecard import Scorecard
 from loanloom.models.validation import walk_forward
 from loanloom.schema import FEATURES, DataError
 from loanloom.sources.tables import distinct_applications, read_table
+from loanloom.tuning import default_settings
 from tests.support import (
     counting_reads,
     fetch,
@@ -70,6 +73,23 @@ def test_a_constant_feature_gets_no_weight(spark):
     assert [name for name, weight in weights.items() if weight] == ["dti"]
 
 
+@pytest.mark.parametrize("own", [{}, {"minPartitionNum": "4"}, {"maxPartitionBytes": "128m"}])
+def test_a_task_of_the_logistic_fit_reads_a_bounded_number_of_loans(spark, monkeypatch, own):
+    fit, task_rows = LogisticRegression.fit, []
+
+    def watched(learner, rows):
+        task_rows.extend(rows.rdd.glom().map(len).collect())
+        return fit(learner, rows)
+
+    monkeypatch.setattr(workspace, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(LogisticRegression, "fit", watched)
+    book = loans(spark, [{"dti": float(i), "loan_status": int(i % 5 == 0)} for i in range(2000)])
+    inputs = ModelInputs.prepare(book)
+    with default_settings(spark, {f"spark.sql.files.{name}": own[name] for name in own}):
+        training.fit_logistic(inputs)
+    assert sum(task_rows) == inputs.weighted.count() and max(task_rows) <= 400
+
+
 def test_training_stops_if_a_set_lacks_an_outcome(spark, inputs):
     with pytest.raises(DataError, match="both paid and defaulted"):
         LogisticModel.fit(inputs.loans.where("loan_status = 0"))
