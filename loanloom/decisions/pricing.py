Let loans share state entries in stream_threshold_sweep

Symptom: stream_threshold_sweep took 2641 CPU seconds a GB on 601,300 loans and 992,145 scores.
Evidence: The stream join used 43 of 47 JVM seconds, mostly in RocksDB gets and puts; 23 of them fell in the first batch, which stores every loan on its own.
Fix: Store the book in entries of about 32 loans, join on the entry and pick the loan from it. A batch still reads only its own entries, and jobs already running resume as they were.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1010 -> 1036 s, shuffle 0.27 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.18 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 169 -> 169 MB; at 6 GB of input CPU 3048 -> 2037 s, shuffle 1.57 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 1.08 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 169 -> 169 MB; with hot keys, at 1 GB of input CPU 888 -> 983 s, shuffle 0.27 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.18 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 169 -> 169 MB.

@@ -21,13 +21,16 @@ class Policy:
     recovery_rate: float = 0.40
 
 
-def attach_loans(scores: DataFrame, loans: DataFrame, how: str = "inner") -> DataFrame:
+def attach_loans(
+    scores: DataFrame, loans: DataFrame, how: str = "inner", on: str = "loan_id"
+) -> DataFrame:
     """Each score with its loan's own, unfilled fields, the label being `actual_default`.
 
-    A loan has one score per model, so the join has no hot key. `scores` may be a stream.
+    A loan has one score per model, so the join has no hot key. `scores` may be a stream. A book
+    that lists several loans in each row is joined `on` the key of those rows.
     """
     facts = loans.withColumnRenamed(LABEL, "actual_default")
-    return without_nan(scores.join(facts, "loan_id", how))
+    return without_nan(scores.join(facts, on, how))
 
 
 def price(scored: DataFrame, policy: Policy = Policy()) -> DataFrame:

@@ -109,7 +109,8 @@ class BookJob(StreamJob):
             earlier = [self._reports.latest(before=number)] if number else []
             self._reports.publish(self._report(effects, earlier), number)
 
-        self._seed.write(self._book(), version=0)
+        if not self._seed.versions():
+            self._seed.write(self._book(), version=0)
         return each_batch_once(self._effects(feed, self._seed.as_stream(0)), self._reports, publish)
 
     def result(self) -> DataFrame:

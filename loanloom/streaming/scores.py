@@ -1,6 +1,7 @@
 """Keeping the approval sweep current while scores arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanloom.decisions import pricing, thresholds
 from loanloom.decisions.pricing import Policy
@@ -8,6 +9,11 @@ from loanloom.decisions.thresholds import SWEEP_FIGURES, ThresholdGrid
 from loanloom.schema import LABEL, MODEL
 from loanloom.sinks.outputs import OutputFolder
 from loanloom.streaming.jobs import BookJob
+from loanloom.workspace import ROWS_PER_TASK
+
+# About so many loans share an entry of the state, since every entry costs four calls into RocksDB.
+# A score reads its whole entry, which therefore stays within one of RocksDB's blocks of 4 KB.
+LOANS_PER_ENTRY = 32
 
 _PRICING_FACTS = ("loan_id", "loan_amnt", "int_rate", "term", LABEL)
 
@@ -16,7 +22,7 @@ class LiveSweep(BookJob):
     """Each model's sweep over all its scores so far, with the best threshold marked.
 
     A score looks its loan up in the state of a stream join. The sweep of a batch is then added to
-    the stored one, so neither earlier scores nor other loans are read again.
+    the stored one, so neither earlier scores nor other entries of the book are read again.
     """
 
     def __init__(
@@ -36,11 +42,40 @@ class LiveSweep(BookJob):
         return super().result().select(*MODEL, *SWEEP_FIGURES, "is_optimal")
 
     def _book(self) -> DataFrame:
-        return self._loans.select(*_PRICING_FACTS)
+        """For each `entry`, out of so many `entries`, a list of each of its loans' facts."""
+        size = self._loans.count()
+        entries = size // LOANS_PER_ENTRY + 1
+        lists = (f"loans.{name}" for name in _PRICING_FACTS)
+        return (
+            _with_entry(self._loans.select(*_PRICING_FACTS), entries)
+            .repartition(size // ROWS_PER_TASK + 1, "entry")
+            .groupBy("entry")
+            .agg(F.collect_list(F.struct(*_PRICING_FACTS)).alias("loans"))
+            .select("entry", F.lit(entries).alias("entries"), *lists)
+        )
 
     def _effects(self, feed: DataFrame, book: DataFrame) -> DataFrame:
-        return pricing.attach_loans(feed.select("loan_id", *MODEL, "default_prob"), book)
+        scores = feed.select("loan_id", *MODEL, "default_prob")
+        # A stream can't change its state's key, so one that began with single loans keeps them.
+        if "entry" not in book.columns:
+            return pricing.attach_loans(scores, book)
+
+        (entries,) = self._seed.latest().select("entries").first() or (1,)
+        scores = _with_entry(scores, entries).withColumnRenamed("loan_id", "scored_id")
+        attached = pricing.attach_loans(scores, book.drop("entries"), on="entry")
+        lists = attached.drop(*scores.columns).columns
+        return (
+            attached.select("*", F.posexplode("loan_id").alias("place", "listed_id"))
+            .where("listed_id = scored_id")
+            .select(*MODEL, "default_prob", *(F.get(name, "place").alias(name) for name in lists))
+        )
 
     def _report(self, effects: DataFrame, earlier: list[DataFrame]) -> DataFrame:
         sweep = thresholds.sweep(pricing.price(effects, self._policy), MODEL, self._grid)
         return thresholds.mark_optimal(thresholds.combined([sweep, *earlier]))
+
+
+def _with_entry(rows: DataFrame, entries: int) -> DataFrame:
+    """The `rows` that name a loan, each with the `entry` that holds it."""
+    entry = F.pmod(F.xxhash64(F.col("loan_id").cast("long")), F.lit(entries))
+    return rows.where("loan_id IS NOT NULL").withColumn("entry", entry)

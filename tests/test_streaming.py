@@ -1,10 +1,12 @@
 """Streaming jobs must end with the same result after any stop, in any batches."""
 
+import math
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 
+from loanloom.decisions import pricing, thresholds
 from loanloom.sinks import versioned
 from loanloom.sources.tables import read_table
 from loanloom.streaming import sql
@@ -20,7 +22,7 @@ from loanloom.streaming.grades import GradeDefaultRates
 from loanloom.streaming.scores import LiveSweep
 from loanloom.streaming.statuses import LatestStatus
 from tests import odd_tables
-from tests.support import assert_same, loans, run_sql
+from tests.support import assert_same, counting_reads, loans, run_sql, table
 
 # Each job with the table that it follows, what else it is made with, and its expected result.
 JOBS = {
@@ -89,6 +91,61 @@ def test_a_small_batch_costs_the_same_on_a_tenfold_book(kind, spark, tmp_path, o
     assert costs == [(1, 1), (1, 1)]
 
 
+def whole_sweep(spark, scores: list[dict], book):
+    """The sweep of all `scores` at once, by a plain join."""
+    scored = pricing.attach_loans(table(spark, "loan_scores", scores), book)
+    return thresholds.mark_optimal(thresholds.sweep(pricing.price(scored))).drop("scored_count")
+
+
+def test_the_sweep_stores_its_book_in_few_entries(spark, tmp_path, output):
+    scores = [{"loan_id": 7, "model_name": "champion", "default_prob": 0.1}]
+    book = loans(spark, [{"loan_amnt": 1e3 + number} for number in range(2_000)])
+    odd_tables.write_file(tmp_path / "landing/0.parquet", "loan_scores", scores)
+    job = LiveSweep(spark, output, book)
+    query = job.start(arrivals(spark, str(tmp_path / "landing"), "loan_scores"))
+    query.awaitTermination()
+    assert query.recentProgress[0].stateOperators[0].numRowsUpdated < 100
+    assert_same(job.result(), whole_sweep(spark, scores, book))
+
+
+@pytest.mark.parametrize("id_type", ["bigint", "int"])
+def test_the_sweep_matches_null_and_repeated_ids_like_a_join(spark, tmp_path, output, id_type):
+    changes = [
+        {"loan_id": None},
+        {"loan_id": -1, "loan_amnt": None, "term": None},
+        {"loan_id": 1, "loan_status": 1, "int_rate": math.nan},
+        {"loan_id": 1, "loan_amnt": 500.0, "term": "60 months"},
+        {"loan_id": 2, "loan_status": None, "loan_amnt": math.nan},
+        *({"loan_amnt": 1e3 + number} for number in range(200)),
+    ]
+    book = loans(spark, changes)
+    book = book.withColumn("loan_id", book["loan_id"].cast(id_type))
+    scores = [
+        {"loan_id": loan, "model_name": model, "default_prob": probability}
+        for loan in (None, -1, 1, 1, 2, 50, 150, 2**40)
+        for model, probability in [("a", 0.2), (None, 0.4), ("b", math.nan), ("b", None)]
+    ]
+    odd_tables.write_file(tmp_path / "landing/0.parquet", "loan_scores", scores)
+    feed = arrivals(spark, str(tmp_path / "landing"), "loan_scores")
+    assert_same(LiveSweep(spark, output, book).catch_up(feed), whole_sweep(spark, scores, book))
+
+
+def test_a_sweep_that_began_with_single_loans_resumes_without_the_book(spark, tmp_path, output):
+    class SingleLoans(LiveSweep):
+        def _book(self):
+            return self._loans.select("loan_id", "loan_amnt", "int_rate", "term", "loan_status")
+
+    book, landing = loans(spark, [{}, {"loan_status": 1}]), tmp_path / "landing"
+    counted, reads = counting_reads(book)
+    scores = [{"loan_id": loan, "model_name": "champion", "default_prob": 0.1} for loan in (0, 1)]
+    jobs = SingleLoans(spark, output, book), LiveSweep(spark, output, counted)
+    for score, job in zip(scores, jobs):
+        odd_tables.write_file(landing / f"{score['loan_id']}.parquet", "loan_scores", [score])
+        result = job.catch_up(arrivals(spark, str(landing), "loan_scores"))
+    assert_same(result, whole_sweep(spark, scores, book))
+    assert reads.value == 0
+
+
 def test_every_record_is_either_kept_or_set_aside_with_its_status(spark, odd_dir, output):
     job = ExportCleaning(spark, output)
     kept = job.catch_up(replay(spark, odd_dir, "loan_exports"))
