Call Python less often in stream_default_rate_by_grade

Symptom: stream_default_rate_by_grade took 1395 CPU seconds a GB on 935,925 loans, 1009 of them in Python.
Evidence: The state stage took 15 to 16 task seconds in every batch, for 1,069,042 events as for 88,225. The cost is the pandas call for each state entry, not the rows.
Fix: Keep about 1024 loans in an entry instead of 256, with Arrow batches cut so that a full one carries no more loans than before. The size is stored with the book, so running jobs keep theirs. A lone update now rewrites a larger entry.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 871 -> 690 s, shuffle 0.48 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 2948 -> 1967 s, shuffle 2.99 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.11 GB, longest task 12 -> 22 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 877 -> 756 s, shuffle 0.48 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -12,6 +12,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from loanloom.functions import cells
@@ -21,9 +22,16 @@ from loanloom.ingest.servicing import is_usable_update
 from loanloom.schema import GRADES, LABEL
 from loanloom.sinks.outputs import OutputFolder
 from loanloom.streaming.jobs import BookJob
+from loanloom.tuning import default_settings
 
-# About so many loans share an entry of the state, since every entry costs a call into Python.
-LOANS_PER_ENTRY = 256
+# About so many loans share an entry of the state, since every entry costs a call into Python. That
+# takes milliseconds, far longer than merging its loans. But even one update rewrites its entry.
+LOANS_PER_ENTRY = 1024
+# Each row of an Arrow batch may bring another entry along, so batches are cut to bound the loans.
+LOANS_PER_ARROW_BATCH = 2_560_000
+
+# A loan must stay in its entry for good. A book without a note on it was dealt out by this size.
+_UNNOTED_LOANS_PER_ENTRY = 256
 
 _GRADES = [*GRADES, "other"]
 _COUNTS = ("loan_count", "finished_count", "default_count")
@@ -39,16 +47,25 @@ class GradeDefaultRates(BookJob):
         super().__init__(spark, output)
         self._exports = exports
 
+    def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
+        rows = str(LOANS_PER_ARROW_BATCH // LOANS_PER_ENTRY)
+        with default_settings(self.spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": rows}):
+            return super().start(feed, every)
+
     def _book(self) -> DataFrame:
         numbers = {grade: number for number, grade in enumerate(_GRADES)}
         grade = mapped(cells.grade_or_other(cells.grade("grade")), numbers)
         records = latest_records(self._exports, ["grade", LABEL])
         return _events(records, "export_date", F.lit(False), F.lit(0), grade)
 
+    def _note(self) -> dict:
+        return {"loans_per_entry": LOANS_PER_ENTRY}
+
     def _effects(self, feed: DataFrame, book: DataFrame) -> DataFrame:
         usable = feed.where(is_usable_update())
         updates = _events(usable, "status_at", F.lit(True), F.col("update_id"), F.lit(_NO_GRADE))
-        entries = self._seed.latest().count() // LOANS_PER_ENTRY + 1
+        entry_size = self._seed.last_note().get("loans_per_entry", _UNNOTED_LOANS_PER_ENTRY)
+        entries = self._seed.latest().count() // entry_size + 1
         return _count_changes(book.union(updates), entries)
 
     def _report(self, effects: DataFrame, earlier: list[DataFrame]) -> DataFrame:
@@ -98,7 +115,8 @@ def _count_changes(events: DataFrame, entries: int) -> DataFrame:
         loans = loans[loans[:, -1] != _NO_GRADE]
         state.update((loans.tobytes(),))
         changes = np.column_stack([range(len(_GRADES)), counts(loans) - counts(before)])
-        yield pd.DataFrame(changes[changes[:, 1:].any(axis=1)], columns=["grade", *_COUNTS])
+        # Spark holds new entries back until a batch of rows is full, so zeros are reported too.
+        yield pd.DataFrame(changes, columns=["grade", *_COUNTS])
 
     # A flood of updates for one loan is thinned out where it is read, before it meets in one task.
     schema = ", ".join(f"{name} long" for name in ("grade", *_COUNTS))
@@ -109,4 +127,5 @@ def _count_changes(events: DataFrame, entries: int) -> DataFrame:
         .applyInPandasWithState(
             apply, schema, "loans binary", "append", GroupStateTimeout.NoTimeout
         )
+        .where(" OR ".join(f"{name} != 0" for name in _COUNTS))
     )

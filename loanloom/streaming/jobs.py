@@ -96,6 +96,10 @@ class BookJob(StreamJob):
     def _book(self) -> DataFrame:
         """What the job needs to know of every loan."""
 
+    def _note(self) -> dict:
+        """What is stored with the book, so that later starts know how the state is laid out."""
+        return {}
+
     @abstractmethod
     def _effects(self, feed: DataFrame, book: DataFrame) -> DataFrame:
         """What the rows of `feed` amount to, given the `book` as a stream."""
@@ -110,7 +114,7 @@ class BookJob(StreamJob):
             self._reports.publish(self._report(effects, earlier), number)
 
         if not self._seed.versions():
-            self._seed.write(self._book(), version=0)
+            self._seed.write(self._book(), version=0, note=self._note())
         return each_batch_once(self._effects(feed, self._seed.as_stream(0)), self._reports, publish)
 
     def result(self) -> DataFrame:

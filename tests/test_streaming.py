@@ -1,7 +1,7 @@
 """Streaming jobs must end with the same result after any stop, in any batches."""
 
 import math
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -22,7 +22,7 @@ from loanloom.streaming.grades import GradeDefaultRates
 from loanloom.streaming.scores import LiveSweep
 from loanloom.streaming.statuses import LatestStatus
 from tests import odd_tables
-from tests.support import assert_same, counting_reads, loans, run_sql, table
+from tests.support import assert_same, counting_reads, loans, run_sql, table, tuples
 
 # Each job with the table that it follows, what else it is made with, and its expected result.
 JOBS = {
@@ -146,6 +146,55 @@ def test_a_sweep_that_began_with_single_loans_resumes_without_the_book(spark, tm
     assert reads.value == 0
 
 
+def open_loans(spark, ids):
+    """Export records of open loans of grade A."""
+    record = {"export_date": date(2019, 1, 1), "grade": "A", "loan_status": "Current"}
+    rows = (record | {"row_id": number, "loan_id": loan} for number, loan in enumerate(ids))
+    return table(spark, "loan_exports", rows)
+
+
+def land_updates(spark, landing: Path, day: int, status: str | None, ids):
+    """The feed, after one more file that gives these loans a status on a day."""
+    update = {"status_at": datetime(2020, 1, day), "loan_status": status, "update_id": day}
+    rows = [update | {"loan_id": loan} for loan in ids]
+    odd_tables.write_file(landing / f"{day}.parquet", "status_updates", rows)
+    return arrivals(spark, str(landing), "status_updates", files_per_batch=1)
+
+
+def test_grade_rates_call_python_once_for_a_thousand_loans(spark, tmp_path, output):
+    feed = land_updates(spark, tmp_path / "landing", 1, "Default", range(0, 10_000, 2))
+    job = GradeDefaultRates(spark, output, open_loans(spark, range(10_000)))
+    query = job.start(feed)
+    query.awaitTermination()
+    assert query.recentProgress[0].stateOperators[0].numRowsUpdated <= 10
+    assert tuples(job.result()) == [("A", 10_000, 5_000, 5_000, 1.0)]
+
+
+def test_grade_rates_count_repeated_ids_once_and_null_ids_never(spark, tmp_path, output):
+    landing = tmp_path / "landing"
+    land_updates(spark, landing, 2, "Default", [1, 1, None, 99])
+    land_updates(spark, landing, 1, "Fully Paid", [1, 2, 2])
+    feed = land_updates(spark, landing, 3, None, [1, 3])
+    job = GradeDefaultRates(spark, output, open_loans(spark, [1, 1, None, 2, 3]))
+    assert tuples(job.catch_up(feed)) == [("A", 3, 2, 1, 0.5)]
+
+
+@pytest.mark.parametrize(("note", "entries"), [({}, 8), ({"loans_per_entry": 100}, 21)])
+def test_grade_rates_resume_with_the_entries_of_their_first_start(
+    spark, tmp_path, output, monkeypatch, note, entries
+):
+    book, landing = open_loans(spark, range(2_000)), tmp_path / "landing"
+    with monkeypatch.context() as first_start:
+        first_start.setattr(GradeDefaultRates, "_note", lambda _: note)
+        feed = land_updates(spark, landing, 1, "Default", range(2_000))
+        GradeDefaultRates(spark, output, book).catch_up(feed)
+    job = GradeDefaultRates(spark, output, book)
+    query = job.start(land_updates(spark, landing, 2, "Fully Paid", range(1_500)))
+    query.awaitTermination()
+    assert query.recentProgress[0].stateOperators[0].numRowsUpdated == entries
+    assert tuples(job.result()) == [("A", 2_000, 2_000, 500, 0.25)]
+
+
 def test_every_record_is_either_kept_or_set_aside_with_its_status(spark, odd_dir, output):
     job = ExportCleaning(spark, output)
     kept = job.catch_up(replay(spark, odd_dir, "loan_exports"))
