@@ -4,10 +4,10 @@ Texts that agree in a band share a bucket, and buckets with the same least row f
 task ever holds a large circle, and its pairs are never listed. Texts meet in cells of bounded size,
 which report only the links that join classes.
 
-1. Each text goes to a random cell of its first circle. That unites nearly every group of copies,
-   however large, for one trip of each text.
-2. Circles that still hold several classes are finished exactly: every text outside the largest
-   class meets all others of the circle, block by block.
+1. Each text goes to a random cell of its first circle, its home. That unites nearly every group of
+   copies, however large, for one trip of each text.
+2. Circles that still hold undecided pairs are finished exactly, block by block. Only their texts
+   travel again.
 """
 
 from dataclasses import dataclass
@@ -88,18 +88,19 @@ def _parents(steps: Steps, docs: DataFrame, key: str, likeness: Likeness) -> Dat
     contents = steps.write(among(texts, "row", suspects).select("row", utf8("text").alias("bytes")))
     steps.release(sketches)
 
-    def linked(seats: DataFrame) -> DataFrame:
+    def linked(seats: DataFrame, seated: DataFrame) -> DataFrame:
         def in_cell(cell: pa.Table) -> pa.Table:
             return _links(cell, likeness)
 
-        cells = seats.join(contents, "row").groupBy("circle", "cell")
+        cells = seats.join(seated, "row").groupBy("circle", "cell")
         return connected_components(steps, cells.applyInArrow(in_cell, "row long, parent long"))
 
-    parents = linked(_first_seats(steps, suspects)).select("row", "parent")
-    seats, undecided = steps.counted(_final_seats(steps, _with_class(suspects, parents)))
+    housed = _with_home(steps, suspects)
+    parents = linked(_first_seats(housed), contents).select("row", "parent")
+    seats, undecided = steps.counted(_final_seats(steps, _with_class(housed, parents)))
     if not undecided:
         return parents
-    merged = linked(seats).select("row", "parent")
+    merged = linked(seats, among(contents, "row", seats)).select("row", "parent")
     moved = parents.join(merged.toDF("parent", "root"), "parent", "left")
     return merged.union(moved.select("row", F.coalesce("root", "parent")))
 
@@ -132,40 +133,49 @@ def _circles(steps: Steps, sketches: DataFrame, likeness: Likeness) -> DataFrame
     )
 
 
-def _first_seats(steps: Steps, suspects: DataFrame) -> DataFrame:
-    """Seat each row in a random `cell` of its first `circle`, and some in a second one."""
-    members = suspects.select("row", "load", F.array_min("circles").alias("circle"))
-    sizes = steps.write(members.groupBy("circle").agg(_blocks(F.sum("load")).alias("cells")))
+def _with_home(steps: Steps, suspects: DataFrame) -> DataFrame:
+    """Add each row's `home`, with the number of its `cells` and the `head`, its least row."""
+    housed = suspects.withColumn("home", F.array_min("circles"))
+    facts = _blocks(F.sum("load")).alias("cells"), F.min("row").alias("head")
+    return housed.join(steps.write(housed.groupBy("home").agg(*facts)), "home")
+
+
+def _first_seats(housed: DataFrame) -> DataFrame:
+    """Seat each row in a random `cell` of its home `circle`, and some in a second one."""
     is_bridge = _draw("bridge", F.lit(_ROWS_PER_BRIDGE)) == 0
     cells = F.array(_draw("cell", F.col("cells")), F.when(is_bridge, _draw("more", F.col("cells"))))
     cell = F.explode(F.array_distinct(F.array_compact(cells))).alias("cell")
-    return members.join(sizes, "circle").select("row", F.col("row").alias("class"), "circle", cell)
+    return housed.select("row", F.col("row").alias("class"), F.col("home").alias("circle"), cell)
 
 
 def _final_seats(steps: Steps, classed: DataFrame) -> DataFrame:
-    """Seat the rows of mixed circles so that any two of different classes share a `cell`.
+    """Seat the rows of mixed circles so that any two of different parties share a `cell`.
 
-    A circle's strays, those outside its largest class, fill the first blocks, and that class the
+    A party's rows need not meet in that circle. Those of one home are a party, as they are compared
+    there. Only a home of several cells has yet to do so, and there each class is a party.
+
+    A circle's strays, those outside its largest party, fill the first blocks, and that party the
     others. A cell is a pair of blocks, of which at least one holds strays.
     """
-    members = steps.write(
-        classed.select("row", "class", "load", F.explode("circles").alias("circle"))
-    )
+    in_split_home = (F.col("circle") == F.col("home")) & (F.col("cells") > 1)
+    party = F.when(in_split_home, F.col("class")).otherwise(F.col("head")).alias("party")
+    in_circles = classed.withColumn("circle", F.explode("circles"))
+    members = steps.write(in_circles.select("row", "class", "load", "circle", party))
     mixed = steps.write(
-        members.groupBy("circle", "class")
+        members.groupBy("circle", "party")
         .agg(F.sum("load").alias("load"))
         .groupBy("circle")
-        .agg(F.sum("load").alias("all"), F.max(F.struct("load", "class")).alias("main"))
+        .agg(F.sum("load").alias("all"), F.max(F.struct("load", "party")).alias("main"))
         .where("all > main.load")
         .select(
             "circle",
-            F.col("main.class").alias("main"),
+            F.col("main.party").alias("main"),
             _blocks(F.col("all") - F.col("main.load")).alias("stray_blocks"),
             _blocks(F.col("main.load")).alias("main_blocks"),
         )
     )
     strays, others, block = F.col("stray_blocks"), F.col("main_blocks"), F.col("block")
-    is_stray = F.col("class") != F.col("main")
+    is_stray = F.col("party") != F.col("main")
     own_block = F.when(is_stray, _draw("block", strays)).otherwise(strays + _draw("block", others))
     partners = F.sequence(F.lit(0), F.when(is_stray, strays + others).otherwise(strays) - 1)
     cell = F.greatest(block, "partner") * strays + F.least(block, "partner")

@@ -15,7 +15,7 @@ from loanloom.llm.near_dedup import drop_near_copies, find_near_copies
 from loanloom.llm.probminhash import Shingles
 from loanloom.llm.staging import Steps
 from loanloom.workspace import small_frame
-from tests.llm.corpora import binary, by_id, corpus, edited, prose, stored, tally
+from tests.llm.corpora import binary, by_id, corpus, corpus_of_rows, edited, prose, stored, tally
 
 
 def weights_of(text: str) -> dict:
@@ -101,6 +101,43 @@ def test_no_link_is_lost_when_groups_span_many_cells(spark, monkeypatch):
     assert {1, 20, 40} < set(Counter(expected).values())
 
 
+@pytest.fixture
+def second_trips(monkeypatch) -> Counter:
+    """How often each row is sent to a cell after its first comparison."""
+    trips, final_seats = Counter(), near_dedup._final_seats
+
+    def counting(*arguments):
+        seats = final_seats(*arguments)
+        trips.update(seat["row"] for seat in seats.collect())
+        return seats
+
+    monkeypatch.setattr(near_dedup, "_final_seats", counting)
+    return trips
+
+
+def test_texts_that_all_met_in_one_cell_are_not_compared_again(spark, second_trips):
+    texts = [f"{prose(pair, 200)} {prose(99, more)}" for pair in range(10) for more in (0, 55)]
+    assert assert_classes(by_id(find_near_copies(corpus(spark, texts))), texts) == [*range(20)]
+    assert not second_trips
+
+
+def test_every_undecided_pair_of_a_circle_gets_a_cell(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_LOAD", 4)
+    draws = random.Random(0)
+    circles = [draws.sample(range(25), draws.randint(1, 3)) for _ in range(90)]
+    rows = [(row, 1, own) for row, own in enumerate(circles)]
+    suspects = small_frame(spark, rows, "row long, load long, circles array<long>")
+    met = set()
+    with Steps(spark) as steps:
+        housed = near_dedup._with_home(steps, suspects)
+        unlinked = housed.withColumn("class", housed["row"])
+        for seats in near_dedup._first_seats(housed), near_dedup._final_seats(steps, unlinked):
+            for *_, cell in seats.groupBy("circle", "cell").agg({"row": "collect_set"}).collect():
+                met.update(combinations(sorted(cell), 2))
+    pairs = combinations(range(len(circles)), 2)
+    assert {(one, other) for one, other in pairs if {*circles[one]} & {*circles[other]}} == met
+
+
 def test_components_of_a_long_shuffled_chain_and_a_star(spark):
     chain = random.Random(0).sample(range(100), 100)
     links = [(max(pair), min(pair)) for pair in zip(chain, chain[1:])]
@@ -123,5 +160,13 @@ def test_odd_rows_keep_one_of_each_class(odd_docs):
     assert kept.count() == odd_docs.count() - 5
 
 
+def test_null_texts_and_repeated_ids_unite_across_cells(spark, monkeypatch, second_trips):
+    monkeypatch.setattr(near_dedup, "BLOCK_LOAD", 2 * near_dedup.ROW_LOAD)
+    rows = [(3, None), (None, ""), (1, prose(1, 30)), (None, prose(1, 30)), (1, "?!")] * 6
+    found = find_near_copies(corpus_of_rows(spark, [(*row, None, None) for row in rows]))
+    assert tally(found.where("kept"), "doc_id", "class_size") == Counter([(3, 12), (1, 12), (1, 6)])
+    assert found.count() == len(rows) and second_trips
+
+
 def test_no_documents_give_no_rows(no_docs):
     assert find_near_copies(no_docs).collect() == []
