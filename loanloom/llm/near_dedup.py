@@ -7,7 +7,8 @@ which report only the links that join classes.
 1. Each text goes to a random cell of its first circle, its home. That unites nearly every group of
    copies, however large, for one trip of each text.
 2. Circles that still hold undecided pairs are finished exactly, block by block. Only their texts
-   travel again.
+   travel again. That work grows with the square of a circle, so crowded ones first lose the texts
+   that have too much of their own to be anyone's copy.
 """
 
 from dataclasses import dataclass
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.llm import arrays
-from loanloom.llm.batches import text_function, utf8
+from loanloom.llm.batches import map_chunks, text_function, utf8
 from loanloom.llm.components import connected_components
 from loanloom.llm.probminhash import Shingles
 from loanloom.llm.staging import Steps, among, columns_of, keyed
@@ -29,6 +30,9 @@ BLOCK_LOAD = 2**21
 ROW_LOAD = 2**14
 # One in so many texts of a large circle goes to a second cell too, and ties the cells together.
 _ROWS_PER_BRIDGE = 8
+# A circle's texts travel once for each block of strays. Finding its loners reads them twice and
+# leaves about one trip, so it pays only beyond so many blocks.
+_FEW_STRAY_BLOCKS = 3
 _FLOAT_ERROR = 1e-9
 
 
@@ -97,7 +101,15 @@ def _parents(steps: Steps, docs: DataFrame, key: str, likeness: Likeness) -> Dat
 
     housed = _with_home(steps, suspects)
     parents = linked(_first_seats(housed), contents).select("row", "parent")
-    seats, undecided = steps.counted(_final_seats(steps, _with_class(housed, parents)))
+    members = steps.write(_members(_with_class(housed, parents)))
+    is_crowded = F.col("stray_blocks") > _FEW_STRAY_BLOCKS
+    mixed, crowded = steps.counted(_mixed_circles(members), is_crowded)
+    if crowded:
+        crowds = members.join(mixed.where(is_crowded), "circle").select("circle", "row")
+        loners = steps.write(_loners(steps, steps.write(crowds), contents, likeness))
+        members = steps.write(members.join(loners, ["circle", "row"], "left_anti"))
+        mixed = steps.write(_mixed_circles(members))
+    seats, undecided = steps.counted(_final_seats(members, mixed))
     if not undecided:
         return parents
     merged = linked(seats, among(contents, "row", seats)).select("row", "parent")
@@ -148,20 +160,21 @@ def _first_seats(housed: DataFrame) -> DataFrame:
     return housed.select("row", F.col("row").alias("class"), F.col("home").alias("circle"), cell)
 
 
-def _final_seats(steps: Steps, classed: DataFrame) -> DataFrame:
-    """Seat the rows of mixed circles so that any two of different parties share a `cell`.
+def _members(classed: DataFrame) -> DataFrame:
+    """Each row in each `circle` of its own, with the `party` of rows that it need not meet there.
 
-    A party's rows need not meet in that circle. Those of one home are a party, as they are compared
-    there. Only a home of several cells has yet to do so, and there each class is a party.
-
-    A circle's strays, those outside its largest party, fill the first blocks, and that party the
-    others. A cell is a pair of blocks, of which at least one holds strays.
+    The rows of one home are a party, as they are compared at home. Only a home of several cells has
+    yet to finish that, and there each class is a party.
     """
     in_split_home = (F.col("circle") == F.col("home")) & (F.col("cells") > 1)
     party = F.when(in_split_home, F.col("class")).otherwise(F.col("head")).alias("party")
     in_circles = classed.withColumn("circle", F.explode("circles"))
-    members = steps.write(in_circles.select("row", "class", "load", "circle", party))
-    mixed = steps.write(
+    return in_circles.select("row", "class", "load", "circle", party)
+
+
+def _mixed_circles(members: DataFrame) -> DataFrame:
+    """The circles of several parties, with the blocks of the `main` party and of the strays."""
+    return (
         members.groupBy("circle", "party")
         .agg(F.sum("load").alias("load"))
         .groupBy("circle")
@@ -174,6 +187,53 @@ def _final_seats(steps: Steps, classed: DataFrame) -> DataFrame:
             _blocks(F.col("main.load")).alias("main_blocks"),
         )
     )
+
+
+def _loners(steps: Steps, crowds: DataFrame, contents: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each `row` of the `crowds` that can't be similar to any other in its `circle`.
+
+    A text shares at most those of its shingles that some other text has. If they are too few even
+    for the least demanding partner in the circle, no comparison is needed.
+    """
+    threshold = likeness.threshold - 2 * _FLOAT_ERROR
+
+    def measure(chunk: pa.RecordBatch) -> dict:
+        shingles = Shingles.of(chunk["bytes"], likeness.shingle_words)
+        sizes = np.diff(shingles.offsets)
+        return {"row": chunk["row"], "size": sizes, "due": shingles.dues(threshold)}
+
+    def tally(chunk: pa.RecordBatch) -> dict:
+        shingles = Shingles.of(chunk["bytes"], likeness.shingle_words)
+        hashes, firsts, holders = np.unique(shingles.hashes, return_index=True, return_counts=True)
+        rows = chunk["row"].take(arrays.owners_at(shingles.offsets, firsts))
+        return {"shingle": hashes.view(np.int64), "holders": holders, "row": rows}
+
+    texts = among(contents, "row", crowds)
+    measures = map_chunks(texts, "bytes", measure, "row long, size long, due double")
+    measured = steps.write(crowds.join(measures, "row"))
+    easiest = steps.write(measured.groupBy("circle").agg(F.min("due").alias("least_due")))
+    private = (
+        map_chunks(texts, "bytes", tally, "shingle long, holders long, row long")
+        .groupBy("shingle")
+        .agg(F.sum("holders").alias("holders"), F.min("row").alias("row"))
+        .where("holders = 1")
+        .groupBy("row")
+        .agg(F.count("*").alias("private"))
+    )
+    return (
+        measured.join(private, "row")
+        .join(easiest, "circle")
+        .where("size - private < due + least_due")
+        .select("circle", "row")
+    )
+
+
+def _final_seats(members: DataFrame, mixed: DataFrame) -> DataFrame:
+    """Seat the rows of `mixed` circles so that any two of different parties share a `cell`.
+
+    A circle's strays, those outside its largest party, fill the first blocks, and that party the
+    others. A cell is a pair of blocks, of which at least one holds strays.
+    """
     strays, others, block = F.col("stray_blocks"), F.col("main_blocks"), F.col("block")
     is_stray = F.col("party") != F.col("main")
     own_block = F.when(is_stray, _draw("block", strays)).otherwise(strays + _draw("block", others))

@@ -106,6 +106,15 @@ class Shingles:
         totals = np.add.reduceat(self.weights, self.offsets[:-1])
         return (own_weight + own_weight.T - shared) / (totals + totals[:, None] - shared)
 
+    def dues(self, threshold: float) -> np.ndarray:
+        """Two texts reach `threshold` only if they share as many shingles as their dues add up to.
+
+        With c shingles shared, at least n1 + n2 - 2c of the weight w1 + w2 - c in `upper_bounds`
+        is not shared, where n counts a text's shingles. That part must not exceed 1 - `threshold`.
+        """
+        totals = np.add.reduceat(self.weights, self.offsets[:-1])
+        return (np.diff(self.offsets) - (1 - threshold) * totals) / (1 + threshold)
+
     def similarity(self, one: int, other: int) -> float:
         """The exact probability Jaccard similarity of two of the texts.
 

@@ -121,6 +121,24 @@ def test_texts_that_all_met_in_one_cell_are_not_compared_again(spark, second_tri
     assert not second_trips
 
 
+def test_a_crowd_of_texts_that_are_not_alike_enough_is_not_compared_in_pairs(spark, second_trips):
+    texts = [f"{prose(1, 100)} {prose(seed, 18)}" for seed in range(10, 610)]
+    # These two share 96 of their 120 shingles, and so lie exactly at the threshold.
+    texts += [f"{prose(1, 100)} " + " ".join(f"{own}{at}" for at in range(12)) for own in "xy"]
+    found = find_near_copies(corpus(spark, texts))
+    assert tally(found.where("NOT kept"), "doc_id", "class_id") == Counter([(601, 600)])
+    assert second_trips.total() < len(texts)
+
+
+def test_similar_texts_share_at_least_their_dues():
+    texts = [*WEIGHTED, *(edited(WEIGHTED[seed % 2], seed, seed) for seed in range(8)), "", ""]
+    texts += [prose(1, words) for words in (30, 36, 40, 50)]
+    shingles, weights = Shingles.of(binary(texts), 5), [weights_of(text) for text in texts]
+    for one, other in combinations(range(len(texts)), 2):
+        dues = shingles.dues(by_definition(weights[one], weights[other]))
+        assert len(weights[one].keys() & weights[other].keys()) >= dues[one] + dues[other] - 1e-9
+
+
 def test_every_undecided_pair_of_a_circle_gets_a_cell(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "BLOCK_LOAD", 4)
     draws = random.Random(0)
@@ -130,8 +148,9 @@ def test_every_undecided_pair_of_a_circle_gets_a_cell(spark, monkeypatch):
     met = set()
     with Steps(spark) as steps:
         housed = near_dedup._with_home(steps, suspects)
-        unlinked = housed.withColumn("class", housed["row"])
-        for seats in near_dedup._first_seats(housed), near_dedup._final_seats(steps, unlinked):
+        members = steps.write(near_dedup._members(housed.withColumn("class", housed["row"])))
+        mixed = steps.write(near_dedup._mixed_circles(members))
+        for seats in near_dedup._first_seats(housed), near_dedup._final_seats(members, mixed):
             for *_, cell in seats.groupBy("circle", "cell").agg({"row": "collect_set"}).collect():
                 met.update(combinations(sorted(cell), 2))
     pairs = combinations(range(len(circles)), 2)
